@@ -1,0 +1,36 @@
+"""Sizes at which operators switch strategy. They change how a result is computed, never the result.
+
+Each can be overridden in the session, for example with ``spark.marketgauge.maxGroupRows``.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class Limit:
+    setting: str
+    default: int
+
+    def of(self, frame: DataFrame) -> int:
+        """The value in force in the frame's session."""
+        return int(frame.sparkSession.conf.get(self.setting, str(self.default)))
+
+
+# The most rows of one group that a task may hold; larger groups are split.
+MAX_GROUP_ROWS = Limit("spark.marketgauge.maxGroupRows", 20_000)
+# The largest table that is sent to every executor, measured as text.
+MAX_BROADCAST_BYTES = Limit("spark.marketgauge.maxBroadcastBytes", 32 * 1024 * 1024)
+# The most rows on each side of a tile in which rows are compared with each other.
+MAX_TILE_ROWS = Limit("spark.marketgauge.maxTileRows", 64)
+# The most unknowns of a linear system that is solved as one dense matrix.
+MAX_DENSE_UNKNOWNS = Limit("spark.marketgauge.maxDenseUnknowns", 2_000)
+
+
+def task_count(frame: DataFrame) -> int:
+    """Partitions for a step that does much work per byte, which adaptive execution would merge too far."""
+    spark = frame.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

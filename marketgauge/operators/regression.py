@@ -1,0 +1,59 @@
+"""Linear and logistic models: fitted by Spark ML, applied as column expressions, and saved as small tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketgauge.functions.columns import row_sum
+from marketgauge.sources.files import Folder
+from marketgauge.sources.sinks import write_table
+from marketgauge.sources.workspace import collect_small, materialize, small_frame
+
+INTERCEPT = "(intercept)"
+RIDGE = 1e-4
+# Coefficients are rounded so that the order in which tasks finish cannot show in a prediction.
+DECIMALS = 5
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A coefficient for each feature column, and one for ``INTERCEPT``."""
+
+    coefficients: dict[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], logistic: bool = False) -> LinearModel:
+        """Fit to rows of the features, a ``label`` and a ``weight``.
+
+        Two almost weightless neutral examples keep the fit defined without any rows, or with only one label.
+        """
+        columns = [*features, "label", "weight"]
+        neutral = [[0.0] * len(features) + [label, 1e-3] for label in ((0.0, 1.0) if logistic else (-1.0, 1.0))]
+        prior = small_frame(examples.sparkSession, neutral, ", ".join(f"{name} double" for name in columns))
+        rows = VectorAssembler(inputCols=features, outputCol="features").transform(prior.union(examples.select(columns)))
+        family = "binomial" if logistic else "gaussian"
+        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE)
+        fitted = estimator.fit(materialize(rows.select("features", "label", "weight")))
+        values = [fitted.intercept, *fitted.coefficients]
+        return cls({name: round(float(value), DECIMALS) for name, value in zip([INTERCEPT, *features], values)})
+
+    @classmethod
+    def load(cls, folder: Folder, name: str) -> LinearModel:
+        return cls(dict(collect_small(folder.spark.read.parquet(str(folder / name)), "a model")))
+
+    def save(self, folder: Folder, name: str) -> None:
+        terms = small_frame(folder.spark, list(self.coefficients.items()), "term string, coefficient double")
+        write_table(terms, folder, name)
+
+    def value(self) -> Column:
+        terms = sorted(self.coefficients.items())
+        return row_sum(F.lit(weight) if name == INTERCEPT else F.col(name) * weight for name, weight in terms)
+
+    def probability(self) -> Column:
+        return 1 / (1 + F.exp(-self.value()))

@@ -1,0 +1,30 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Mapping
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression triples the time to plan a wide survey.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("marketgauge").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's functions travel inside the tasks that use them, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,76 @@
+"""The few file operations that jobs need, on any file system that Spark can write to.
+
+Nothing here deletes. Output that has been replaced is left for the owner's retention policy.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def unique_name(stem: str) -> str:
+    return f"{stem}-{uuid4().hex[:16]}"
+
+
+class Folder:
+    """A path on the cluster's file system; ``folder / "name"`` is a path below it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def create(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that are not hidden; none if the folder does not exist."""
+        file_system, path = self._resolve()
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_to(self, target: Folder) -> None:
+        """Rename to a path that must not exist yet."""
+        file_system, source = self._resolve()
+        _, destination = target._resolve()
+        if file_system.exists(destination):
+            raise FileExistsError(target.path)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not move {self} to {target}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in this folder. It appears under its name only once it is complete."""
+        draft = self / unique_name("_draft")
+        file_system, path = draft._resolve()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+    def read_text(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -1,0 +1,146 @@
+"""Keys and declared schemas of the input tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+# A market is named by all three levels together. Names are compared exactly, and null equals null.
+MARKET = ("state", "county", "location")
+COUNTY = MARKET[:2]
+# The month of fieldwork. There are twelve a year whatever the amount of data, so lists of them are small.
+ROUND = "survey_round"
+MARKET_ROUND = (ROUND, *MARKET)
+
+PILLARS = ("accessibility", "availability", "affordability", "resilience", "infrastructure")
+TOTAL = "total_score"
+
+# Other names that field offices give to the three levels.
+KEY_ALIASES = {
+    **dict(zip(("province", "district", "market"), MARKET)),
+    **dict(zip(("adm1", "adm2", "adm3"), MARKET)),
+}
+
+# The goods and currencies of the standard form, in the order in which they are asked.
+ITEMS = tuple(
+    """
+    maize_grain millet_grain sorghum_grain cassava groundnuts sesame beans onions okra dried_fish goat_meat milk
+    maize_flour wheat_flour rice lentils sugar salt oil tea
+    soap lamp_oil charcoal firewood water_can bed_net blanket cooking_pot tarpaulin sandals notebook pencil
+    matches torch
+    """.split()
+)
+STOCK_SUFFIXES = {
+    **dict.fromkeys("maize_grain sorghum_grain beans maize_flour rice oil lamp_oil".split(), "_stock_current"),
+    **dict.fromkeys("sugar soap charcoal".split(), "_available_stock_current"),
+}
+WHOLESALE_ITEMS = ("maize_grain", "rice", "sugar")
+WHOLESALE_STOCK_ITEMS = ("maize_grain",)
+CURRENCIES = ("usd", "ssp", "sdg", "etb", "ugx", "kes", "cdf", "xaf")
+
+
+class SchemaError(ValueError):
+    """An input lacks columns that a job needs, or names them ambiguously."""
+
+
+def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
+    """Fail, naming every missing column, before any work is started."""
+    present = {name.lower() for name in frame.columns}
+    missing = [name for name in names if name.lower() not in present]
+    if missing:
+        raise SchemaError(f"{table} lacks the columns: {', '.join(missing)}")
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema as it is, or from its DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def subschema(schema: StructType, names: Iterable[str]) -> StructType:
+    return StructType([schema[name] for name in names])
+
+
+def _fields(data_type: DataType, *names: str) -> list[StructField]:
+    return [StructField(name, data_type) for name in names]
+
+
+def _question(name: str, options: str) -> list[StructField]:
+    choices = [*options.split(), "dont_know", "prefer_not_answer"]
+    return _fields(IntegerType(), *[f"{name}__{choice}" for choice in choices])
+
+
+def _item_fields() -> Iterator[StructField]:
+    for item in ITEMS:
+        yield StructField(f"{item}_available", StringType())
+        yield StructField(f"{item}_price_unit_ssp", DoubleType())
+        if item in STOCK_SUFFIXES:
+            yield from _fields(DoubleType(), item + STOCK_SUFFIXES[item], f"{item}_restock_duration")
+        if item in WHOLESALE_ITEMS:
+            yield StructField(f"{item}_wholesale_available", StringType())
+            yield StructField(f"{item}_wholesale_price_unit_ssp", DoubleType())
+        if item in WHOLESALE_STOCK_ITEMS:
+            yield from _fields(DoubleType(), f"{item}_wholesale_stock_current", f"{item}_wholesale_restock_duration")
+
+
+DELIVERY_FIELDS = [
+    *_fields(LongType(), "interview_id"),
+    *_fields(IntegerType(), "revision", ROUND),
+    *_fields(TimestampType(), "received_at", "started_at", "ended_at"),
+    *_fields(LongType(), "enumerator_id", "vendor_id"),
+    *_fields(StringType(), *MARKET),
+    *_fields(DoubleType(), "gps_x", "gps_y"),
+]
+ANSWER_FIELDS = [
+    *_question(
+        "accessibility_physical", "no_issues curfew checkpoints no_transport hazardous_roads hazardous_buildings"
+    ),
+    *_fields(StringType(), "accessibility_social_access"),
+    *_question("accessibility_safety", "no_issues theft harassment fighting"),
+    *_question("affordability_financial", "no_issues cannot_pay fare_too_high no_small_change"),
+    *_fields(StringType(), "affordability_price_volatility"),
+    *_item_fields(),
+    *_fields(StringType(), "food_summary_available", *[f"{currency}_available" for currency in CURRENCIES]),
+    *_fields(DoubleType(), "usd_price_ind"),
+    *_fields(StringType(), "food_supplier_local_single", "food_supplier_imported_single", "nfi_supplier_single"),
+    *_question("resilience_supply_chain", "no_difficulties roads border_closed no_credit supplier_short"),
+    *_fields(StringType(), "infrastructure_storage"),
+    *_question("modalities_which", "cash_local cash_foreign mobile_money voucher credit barter"),
+]
+NON_ANSWERS = frozenset([*(field.name for field in DELIVERY_FIELDS), "remarks", "upload_id", "line_no"])
+
+INTERVIEWS = StructType([*DELIVERY_FIELDS, *ANSWER_FIELDS, *_fields(StringType(), "remarks")])
+UPLOAD_LINES = StructType(
+    [*_fields(LongType(), "upload_id"), *_fields(IntegerType(), "line_no"), *_fields(StringType(), "raw_line")]
+)
+CLEANING_LOG = StructType(
+    [
+        *_fields(LongType(), "log_id", "interview_id"),
+        *_fields(TimestampType(), "logged_at"),
+        *_fields(StringType(), "edit_kind", "question", "new_value", "reason"),
+    ]
+)
+MARKET_LOCATIONS = StructType([*_fields(StringType(), *MARKET, "label"), *_fields(DoubleType(), "x", "y")])
+SCORE_FIELDS = _fields(DoubleType(), *PILLARS, TOTAL)
+MARKET_SCORES = StructType([*_fields(StringType(), *MARKET), *SCORE_FIELDS])
+ROUND_SCORES = StructType(
+    [*subschema(INTERVIEWS, MARKET_ROUND).fields, *_fields(LongType(), "n_interviews"), *SCORE_FIELDS]
+)
+SCORE_CHANGES = StructType(
+    [
+        *subschema(INTERVIEWS, MARKET_ROUND).fields,
+        *_fields(StringType(), "change_kind"),
+        *_fields(DoubleType(), "old_total", "new_total"),
+    ]
+)
+BOUNDARY_COLUMNS = ("feature_id", "layer", "adm0_name", "iso3", "map_lab", "disp_area", "state", "county", "geom")

@@ -1,0 +1,55 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from marketgauge.sources.files import Folder, unique_name
+from marketgauge.sources.schemas import as_schema
+
+MAX_COLLECTED_ROWS = 100_000
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        path = tempfile.mkdtemp(prefix="marketgauge-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> Folder:
+    """The folder that the caller chose, or else a new one in the shared folder."""
+    return Folder(spark, output) if output else shared_folder(spark) / unique_name("output")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def collect_small(frame: DataFrame, what: str) -> list[Row]:
+    """The rows of a table that does not grow with the data, such as settings. Fails if it is large."""
+    rows = frame.take(MAX_COLLECTED_ROWS + 1)
+    if len(rows) > MAX_COLLECTED_ROWS:
+        raise ValueError(f"{what} should be a small table, but has over {MAX_COLLECTED_ROWS} rows")
+    return rows
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a frame. Going through Arrow tells Spark their size and needs no Python workers."""
+    schema = as_schema(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
