@@ -83,9 +83,23 @@ from marketgauge.plans.scoring.markets import (
     rolling_quarter_scores,
 )
 from marketgauge.plans.shortages.patterns import joint_shortages, shortage_spells
-from marketgauge.streaming.intake import stream_correction_match, stream_csv_uploads, stream_latest_interviews
-from marketgauge.streaming.monitoring import stream_daily_intake, stream_fieldwork_sessions, stream_shortage_alerts
-from marketgauge.streaming.scores import stream_round_scores, stream_running_pillars
+from marketgauge.streaming.intake import (
+    CorrectionMatches,
+    LatestInterviews,
+    UploadStream,
+    stream_correction_match,
+    stream_csv_uploads,
+    stream_latest_interviews,
+)
+from marketgauge.streaming.monitoring import (
+    DailyIntake,
+    FieldworkSessions,
+    ShortageAlerts,
+    stream_daily_intake,
+    stream_fieldwork_sessions,
+    stream_shortage_alerts,
+)
+from marketgauge.streaming.scores import RoundScores, RunningPillars, stream_round_scores, stream_running_pillars
 
 JOBS_BY_SUBJECT = {
     "scoring": (
@@ -206,3 +220,15 @@ JOBS_BY_SUBJECT = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
+
+# The streaming jobs as classes, for running them on a live inbox.
+STREAMS = {
+    "stream_csv_uploads": UploadStream,
+    "stream_latest_interviews": LatestInterviews,
+    "stream_correction_match": CorrectionMatches,
+    "stream_daily_intake": DailyIntake,
+    "stream_shortage_alerts": ShortageAlerts,
+    "stream_fieldwork_sessions": FieldworkSessions,
+    "stream_round_scores": RoundScores,
+    "stream_running_pillars": RunningPillars,
+}

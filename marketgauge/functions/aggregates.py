@@ -106,6 +106,11 @@ def group_mode(value: ColumnOrName) -> Column:
     return F.mode(value, deterministic=True)
 
 
+def group_mode_count(value: ColumnOrName) -> Column:
+    """How often the most frequent value occurs; null without values. Use it through ``summarise``."""
+    return F.count(value) - F.array_size(F.array_remove(F.collect_list(value), group_mode(value)))
+
+
 def pearson(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Correlation of two columns without nulls; null, not an error or noise, if either is constant."""
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))

@@ -6,23 +6,16 @@ holes, and a *shape* is an array of polygons. A *box* is ``struct<xmin, ymin, xm
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import ColumnOrName, any_of, array_total, record
+from marketgauge.functions.columns import ColumnOrName, any_of, array_total, bind, record
 
 BOX_SIDES = ("xmin", "ymin", "xmax", "ymax")
 # Areas and lengths below this are rounding noise, left where a cut runs along an outline.
 NOISE = 1e-13
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def ring_edges(ring: Column) -> Column:
     """The edges of a ring, as ``struct<a, b>`` of consecutive vertices."""
     return F.transform(F.slice(ring, 2, F.size(ring)), lambda end, at: record(a=ring[at], b=end))
@@ -118,7 +111,7 @@ def land_extent(clipped: ColumnOrName, box: Column) -> Column:
     """
 
     def directed_edges(ring: Column, number: Column) -> Column:
-        return ring_edges(F.when(_land_sign(_ring_moments(ring), number) < 0, F.reverse(ring)).otherwise(ring))
+        return bind(F.when(_land_sign(_ring_moments(ring), number) < 0, F.reverse(ring)).otherwise(ring), ring_edges)
 
     def along(edge: Column, side: str) -> Column:
         return (edge["a"][side[0]] == box[side]) & (edge["b"][side[0]] == box[side])

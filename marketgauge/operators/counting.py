@@ -59,12 +59,8 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Map
 
 
 def modes_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``n_values``, its most frequent value (``mode``, ties to the lowest) and ``mode_count``."""
-    return counts.groupBy(*keys).agg(
-        F.sum("n").alias("n_values"),
-        F.expr("min(struct(-n, value)).value AS mode"),
-        F.max("n").alias("mode_count"),
-    )
+    """Each group's most frequent value (``mode``, ties to the lowest) and its ``mode_count``."""
+    return counts.groupBy(*keys).agg(F.expr("min(struct(-n, value)).value AS mode"), F.max("n").alias("mode_count"))
 
 
 def exact_quantiles(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import array_total, constant_array, int_array
 from marketgauge.operators.graph import connected_components
+from marketgauge.operators.joins import lookup
 from marketgauge.operators.laplacian import solve_laplacian
 from marketgauge.operators.limits import MAX_DENSE_UNKNOWNS
 from marketgauge.session import send_with_tasks
@@ -29,9 +30,10 @@ def unit_effects(units: DataFrame, n_occasions: int) -> DataFrame:
     Units linked through shared occasions form a group, and the effects of each group average zero.
     """
     dense = n_occasions <= MAX_DENSE_UNKNOWNS.of(units)
-    effects = _eliminate_units(units, n_occasions) if dense else _solve_on_graph(units)
+    effects = materialize(_eliminate_units(units, n_occasions) if dense else _solve_on_graph(units))
     means = effects.groupBy("component").agg(F.avg("effect").alias("mean"))
-    return effects.join(means, "component").selectExpr("unit", "n_cells", "effect - mean AS effect")
+    centred = lookup(effects, means, ["component"], spread_by=["unit"])
+    return centred.selectExpr("unit", "n_cells", "effect - mean AS effect")
 
 
 def _eliminate_units(units: DataFrame, n_occasions: int) -> DataFrame:
@@ -98,4 +100,4 @@ def _solve_on_graph(units: DataFrame) -> DataFrame:
     edges = edges.drop("value")
     solved = connected_components(nodes, edges).join(solve_laplacian(nodes, edges), "node")
     solved = solved.where("node.occasion = -1")
-    return materialize(solved.selectExpr("node.unit", "degree AS n_cells", "value AS effect", "component"))
+    return solved.selectExpr("node.unit", "degree AS n_cells", "value AS effect", "component")

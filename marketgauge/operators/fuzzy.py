@@ -38,7 +38,9 @@ def edit_distance_join(typed: DataFrame, known: DataFrame, keys: Sequence[str],
         distinct = names.select(*keys, "name").dropna().distinct()
         return distinct.select(*keys, name.alias(side), F.explode(tokens).alias("token"))
 
-    pairs = index(typed, "typed", typed_tokens).join(index(known, "known", known_tokens).hint("merge"), [*keys, "token"])
+    # Both indexes are far larger than Spark estimates, so neither may be broadcast.
+    known_index = index(known, "known", known_tokens).hint("merge")
+    pairs = index(typed, "typed", typed_tokens).join(known_index, [*keys, "token"])
     pairs = pairs.select(*keys, "typed", "known", F.levenshtein("typed", "known", max_distance).alias("distance"))
     return pairs.where("distance >= 0").distinct()
 

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.sources.workspace import materialize
+from marketgauge.sources.workspace import save_step
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        edges = materialize(both_directions(edges).where("node <> other").distinct())
+        edges = save_step(both_directions(edges).where("node <> other").distinct())
         if edges.isEmpty():
             break
         draws = [f"struct(xxhash64({end}, {seed}) AS draw, {end} AS id)" for end in ("node", "other")]
@@ -42,12 +42,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and the fewest ``hops`` from any source, for all that can be reached. Edges run both ways."""
-    frontier = materialize(sources.select("node").distinct().withColumn("hops", F.lit(0)))
+    frontier = save_step(sources.select("node").distinct().withColumn("hops", F.lit(0)))
     rings, previous = [frontier], frontier
     while not frontier.isEmpty():
         reached = frontier.join(edges, "node").selectExpr("other AS node", "hops + 1 AS hops").distinct()
         # In an undirected graph, a neighbour that was seen before lies in one of the last two rings.
-        previous, frontier = frontier, materialize(reached.join(frontier.union(previous), "node", "left_anti"))
+        previous, frontier = frontier, save_step(reached.join(frontier.union(previous), "node", "left_anti"))
         rings.append(frontier)
     return reduce(DataFrame.union, rings)
 

@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import quoted
+from marketgauge.functions.aggregates import row_count
+from marketgauge.functions.columns import constant_array, quoted
 from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from marketgauge.sources.workspace import materialize
 
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 4_096
+# Up to this many large groups are written into the plan as a filter; more are found by a join.
+MAX_LISTED_GROUPS = 200
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,12 +77,18 @@ def split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with up to ``max_rows`` rows, and those of larger groups, or None without any.
 
-    The second frame gains ``group_rows``, the size of the row's group. Counting reads the keys only.
+    The second frame gains ``group_rows``, the size of the row's group. Groups are counted by a hash of their
+    keys; should two share one, both are taken for as large as they are together, which does no harm.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_rows"))
-    large = sizes.where(F.col("group_rows") > max_rows)
-    if large.isEmpty():
+    group = F.xxhash64(*keys).alias("_group")
+    large = rows.groupBy(group).agg(row_count().alias("group_rows")).where(F.col("group_rows") > max_rows)
+    listed = large.take(MAX_LISTED_GROUPS + 1)
+    if not listed:
         return rows, None
-    marked = lookup(rows, materialize(large), keys, spread_by)
+    if len(listed) <= MAX_LISTED_GROUPS:
+        sizes = F.map_from_arrays(*[constant_array(column, "bigint") for column in zip(*listed)])
+        marked = rows.withColumn("group_rows", sizes[group])
+    else:
+        marked = lookup(rows.select("*", group), materialize(large), ["_group"], spread_by).drop("_group")
     is_small = F.col("group_rows").isNull()
     return marked.where(is_small).drop("group_rows"), marked.where(~is_small)

@@ -64,7 +64,8 @@ def _group_means(
 def _add_missing_centres(points: DataFrame, features: Sequence[str], centres: list[Centre], k: int) -> list[Centre]:
     """Restart empty groups at the points furthest from any centre, as long as there are such points."""
     while centres and len(centres) < k:
-        distance, *furthest = points.agg(F.max(F.struct(nearest_centre(features, centres)["distance"], *features))).first()[0]
+        remoteness = F.struct(nearest_centre(features, centres)["distance"], *features)
+        distance, *furthest = points.agg(F.max(remoteness)).first()[0]
         if distance < 1e-20:
             break
         centres = [*centres, tuple(furthest)]

@@ -14,7 +14,7 @@ from marketgauge.operators.graph import connected_components, hop_counts
 from marketgauge.operators.joins import split_by_group_size
 from marketgauge.operators.limits import MAX_GROUP_ROWS
 from marketgauge.session import send_with_tasks
-from marketgauge.sources.workspace import materialize
+from marketgauge.sources.workspace import materialize, save_step
 
 send_with_tasks(__name__)
 
@@ -28,13 +28,14 @@ def solve_laplacian(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` holds ``node``, ``degree`` and ``load``; ``edges`` holds ``node`` and ``other`` in both
     directions. If values are fixed only up to a constant, one of the solutions is returned.
     """
-    state = materialize(nodes.selectExpr("node", "degree", "0D AS value", "load AS residual", "load / degree AS step"))
+    state = save_step(nodes.selectExpr("node", "degree", "0D AS value", "load AS residual", "load / degree AS step"))
     size = F.expr("coalesce(sum(residual * residual / degree), 0D)")
     error = first_error = state.agg(size).first()[0]
     while error > TOLERANCE * max(first_error, 1.0):
-        pulls = edges.join(state.selectExpr("node AS other", "step"), "other").groupBy("node").agg(F.sum("step").alias("pull"))
+        neighbours = edges.join(state.selectExpr("node AS other", "step"), "other")
+        pulls = neighbours.groupBy("node").agg(F.sum("step").alias("pull"))
         state = state.join(pulls, "node", "left").withColumn("effect", F.expr("degree * step - zeroifnull(pull)"))
-        state = materialize(state)
+        state = save_step(state)
         length = error / state.agg(F.expr("sum(step * effect)")).first()[0]
         state = state.withColumns(
             {"value": F.col("value") + length * F.col("step"), "residual": F.col("residual") - length * F.col("effect")}

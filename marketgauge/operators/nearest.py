@@ -46,7 +46,8 @@ def nearest_points(origins: DataFrame, targets: DataFrame, keys: Sequence[str],
         coarser = bits
 
     leaves = targets.select("group", _cell(coarser).alias("cell"), F.col("x").alias("to_x"), F.col("y").alias("to_y"))
-    found = frontier.join(leaves, ["group", "cell"]).withColumn("distance_km", great_circle_km("x", "y", "to_x", "to_y"))
+    found = frontier.join(leaves, ["group", "cell"])
+    found = found.withColumn("distance_km", great_circle_km("x", "y", "to_x", "to_y"))
     found = found.withColumn("rank", F.rank().over(Window.partitionBy(*search).orderBy("distance_km")))
     return found.where(F.col("rank") <= k).select("group.*", "x", "y", "to_x", "to_y", "distance_km")
 

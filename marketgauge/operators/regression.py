@@ -36,7 +36,8 @@ class LinearModel:
         columns = [*features, "label", "weight"]
         neutral = [[0.0] * len(features) + [label, 1e-3] for label in ((0.0, 1.0) if logistic else (-1.0, 1.0))]
         prior = small_frame(examples.sparkSession, neutral, ", ".join(f"{name} double" for name in columns))
-        rows = VectorAssembler(inputCols=features, outputCol="features").transform(prior.union(examples.select(columns)))
+        rows = prior.union(examples.select(columns))
+        rows = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
         family = "binomial" if logistic else "gaussian"
         estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE)
         fitted = estimator.fit(materialize(rows.select("features", "label", "weight")))

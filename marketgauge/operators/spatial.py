@@ -79,7 +79,7 @@ def covering_features(points: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def crop_to_boxes(features: DataFrame, windows: DataFrame) -> DataFrame:
-    """``window_id``, ``feature_id``, cropped ``geom``, ``area``, ``x`` and ``y`` wherever a ``window`` box holds land."""
+    """Like ``crop_to_bbox`` for many boxes, each a ``window`` with its ``window_id``, and by ``feature_id``."""
     pairs = overlap_join(windows, split_polygons(features.select("feature_id", "geom")), "window", "box")
     pairs = pairs.repartition(task_count(pairs), "window_id", "feature_id")
     shapes = pairs.groupBy("window_id", "feature_id", "window").agg(

@@ -9,16 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import group_median, group_mode, row_count
+from marketgauge.functions.aggregates import group_median, group_mode, group_mode_count, row_count
 from marketgauge.functions.columns import ColumnOrName, named, text_array
 from marketgauge.operators.counting import count_values, modes_from_counts, quantiles_from_counts
 from marketgauge.operators.joins import join_on, split_by_group_size
 from marketgauge.operators.limits import MAX_GROUP_ROWS
 
+# The aggregates that need their whole group, each with the operator and column that give it from counts.
+FROM_COUNTS = {
+    group_median: (partial(quantiles_from_counts, quantiles={"median": 0.5}), "median"),
+    group_mode: (modes_from_counts, "mode"),
+    group_mode_count: (modes_from_counts, "mode_count"),
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Measure:
@@ -37,7 +45,7 @@ class Measure:
 
     @property
     def needs_whole_group(self) -> bool:
-        return self.aggregate in (group_median, group_mode)
+        return self.aggregate in FROM_COUNTS
 
     def expression(self) -> Column:
         return F.array(*map(self.aggregate, self.values)) if self.is_array else self.aggregate(self.values)
@@ -62,12 +70,9 @@ def measure_by_counting(rows: DataFrame, keys: Sequence[str], name: str, measure
 
 def measure_from_counts(counts: DataFrame, keys: Sequence[str], name: str, measure: Measure) -> DataFrame:
     """A median or mode measure from how often (``n``) the input at each ``position`` has each ``value``."""
-    cells = [*keys, "position"]
-    if measure.aggregate is group_median:
-        found = quantiles_from_counts(counts, cells, {"result": 0.5})
-    else:
-        found = modes_from_counts(counts, cells).withColumnRenamed("mode", "result")
-    found = found.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(position, result))) AS results"))
+    operator, result = FROM_COUNTS[measure.aggregate]
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", result)))
+    found = operator(counts, [*keys, "position"]).groupBy(*keys).agg(by_position.alias("results"))
     results = F.expr(f"transform(sequence(0, {len(measure.inputs) - 1}), at -> results[at])")
     return found.select(*keys, (results if measure.is_array else results[0]).alias(name))
 

@@ -14,7 +14,7 @@ from marketgauge.plans.scoring.scorecard import score_markets
 from marketgauge.sources.files import Folder
 from marketgauge.sources.schemas import MARKET
 from marketgauge.sources.sinks import score_csv_sink, write_table
-from marketgauge.sources.tables import read_table, spread
+from marketgauge.sources.tables import read_spread
 from marketgauge.sources.uploads import (
     FORM,
     LINE,
@@ -44,7 +44,7 @@ def load_uploads(lines: DataFrame, store: UploadStore) -> DataFrame:
 def survey_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load uploaded files with differing headers into one typed survey table, and quarantine the unreadable."""
     store = UploadStore(output_folder(spark, output) / "uploads")
-    return load_uploads(spread(read_table(spark, data_dir, "survey_csv_lines")), store)
+    return load_uploads(read_spread(spark, data_dir, "survey_csv_lines"), store)
 
 
 def score_uploads(lines: DataFrame, folder: Folder, method: Method = STANDARD) -> DataFrame:
@@ -65,4 +65,4 @@ def score_uploads(lines: DataFrame, folder: Folder, method: Method = STANDARD) -
 
 def score_survey_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from survey CSV to score CSV for every uploaded file at once; a bad file stops no other."""
-    return score_uploads(spread(read_table(spark, data_dir, "survey_csv_lines")), output_folder(spark, output))
+    return score_uploads(read_spread(spark, data_dir, "survey_csv_lines"), output_folder(spark, output))

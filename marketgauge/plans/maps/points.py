@@ -24,7 +24,7 @@ from marketgauge.sources.csv_files import load_locations, load_scores
 from marketgauge.sources.files import Folder
 from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL, require_columns
 from marketgauge.sources.sinks import write_table
-from marketgauge.sources.tables import read_locations, read_published_scores, spread
+from marketgauge.sources.tables import read_locations, read_published_scores, read_spread
 from marketgauge.sources.workspace import output_folder
 
 # The top of each map's colour scale.
@@ -124,16 +124,18 @@ def overall_score_map(spark: SparkSession, data_dir: str, output: str | None = N
 
 def pillar_score_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Produce the data of each round's five pillar maps, each pillar on its own colour scale."""
-    scores, locations = spread(read_published_scores(spark, data_dir)), read_locations(spark, data_dir)
+    scores, locations = read_spread(spark, data_dir, "published_scores"), read_locations(spark, data_dir)
     return publish_pillar_maps(scores, locations, output_folder(spark, output), read_style(spark, data_dir))
 
 
 def map_scores(
     spark: SparkSession, scores_path: str, locations_path: str, output: str | None, style: MapStyle = DEFAULT_STYLE
-) -> DataFrame:
+) -> dict[str, DataFrame]:
     """Publish the point tables of all six maps from scores and a market list, each given as CSV or Parquet."""
     scores, locations = load_scores(spark, scores_path), load_locations(spark, locations_path)
     require_columns(scores, [*MARKET, *ALL_SCALES], "the score table")
     folder = output_folder(spark, output)
-    publish_pillar_maps(scores, locations, folder, style)
-    return publish_overall_map(scores, locations, folder, style)
+    return {
+        "overall_map": publish_overall_map(scores, locations, folder, style),
+        "pillar_maps": publish_pillar_maps(scores, locations, folder, style),
+    }

@@ -15,6 +15,7 @@ from marketgauge.functions.columns import named
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.counting import exact_quantiles
 from marketgauge.operators.joins import lookup
+from marketgauge.operators.limits import task_count
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, price_panel
 from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
@@ -39,7 +40,8 @@ def impute_prices(interviews: DataFrame) -> DataFrame:
     levels = cells(panel).groupBy("item", ROUND).agg(F.sum("log").alias("round_sum"), F.count("log").alias("round_n"))
     all_rounds = {f"item_{part}": F.sum(f"round_{part}").over(Window.partitionBy("item")) for part in ("sum", "n")}
     levels = materialize(levels.withColumns(all_rounds).where("item_n > 0"))
-    rows = lookup(cells(panel.repartition(*MARKET)), levels, ["item", ROUND], spread_by=MARKET, how="inner")
+    by_market = panel.repartition(task_count(panel), *MARKET)
+    rows = lookup(cells(by_market), levels, ["item", ROUND], spread_by=MARKET, how="inner")
 
     this_round = _mean_of_others("log", F.col("round_sum"), F.col("round_n"))
     national = F.coalesce(this_round, _mean_of_others("log", F.col("item_sum"), F.col("item_n")), F.lit(0))
@@ -55,9 +57,9 @@ def impute_prices(interviews: DataFrame) -> DataFrame:
 def imputation_errors(prices: DataFrame) -> DataFrame:
     """The mean absolute log error of the estimates, and of guessing the median of the same item and round."""
     observed, cell = prices.where("observed IS NOT NULL"), ["item", ROUND]
-    guesses = exact_quantiles(observed, cell, "observed", {"guess": 0.5})
+    guesses = materialize(exact_quantiles(observed, cell, "observed", {"guess": 0.5}))
     errors = {f"{name}_error": F.expr(f"avg(abs(ln({name} / observed)))") for name in ("estimate", "guess")}
-    return observed.join(guesses, cell).agg(row_count().alias("n_observed"), *named(errors))
+    return lookup(observed, guesses, cell, spread_by=MARKET).agg(row_count().alias("n_observed"), *named(errors))
 
 
 def price_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

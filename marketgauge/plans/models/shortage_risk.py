@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import group_median, group_mode, row_count
-from marketgauge.functions.columns import named, positive_or_null
+from marketgauge.functions.aggregates import group_mode, row_count
+from marketgauge.functions.columns import int_array, named, quoted
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.regression import LinearModel
 from marketgauge.operators.summaries import Measure, summarise, unpack
-from marketgauge.plans.panel import current_interviews, in_round
+from marketgauge.plans.panel import current_interviews, in_round, plausible_prices
 from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.workspace import materialize, output_folder
@@ -21,18 +21,21 @@ STEPS = 10
 
 
 def supply_panel(interviews: DataFrame, form: Questionnaire) -> DataFrame:
-    """Per market and round, arrays of each item's status, shares of answers, stock outlook and price."""
-    answers, absent = list(form.availability.values()), F.lit(None).cast("double")
-    gaps = dict(zip(form.stocks, form.stock_gaps()))
-    prices = {item: positive_or_null(name) for item, name in form.prices.items()}
+    """Per market and round, arrays of each item's status, share unavailable, stock gap and lowest price."""
+    answers = list(form.availability.values())
     measures = {
         "status": Measure(group_mode, answers),
-        "unavailable": Measure(lambda answer: F.expr(f"avg(int(`{answer}` = 'unavailable'))"), answers),
-        "limited": Measure(lambda answer: F.expr(f"avg(int(`{answer}` = 'limited'))"), answers),
-        "gap": Measure(group_median, [gaps.get(item, absent) for item in form.availability]),
-        "price": Measure(group_median, [prices.get(item, absent) for item in form.availability]),
+        "unavailable": Measure(lambda answer: F.expr(f"avg(int({quoted(answer)} = 'unavailable'))"), answers),
+        "gap": Measure(F.avg, form.stock_gaps()),
+        "price": Measure(F.min, plausible_prices(form)),
     }
-    return summarise(interviews, MARKET_ROUND, measures).drop("n_rows")
+
+    def in_item_order(array: str, items: list[str]) -> Column:
+        positions = int_array(items.index(item) if item in items else -1 for item in form.availability)
+        return F.transform(positions, lambda position: F.get(array, position))
+
+    aligned = {"gap": in_item_order("gap", list(form.stocks)), "price": in_item_order("price", list(form.prices))}
+    return summarise(interviews, MARKET_ROUND, measures).drop("n_rows").withColumns(aligned)
 
 
 def risk_examples(panel: DataFrame, form: Questionnaire) -> DataFrame:
@@ -48,10 +51,11 @@ def risk_examples(panel: DataFrame, form: Questionnaire) -> DataFrame:
             "market_shortages": F.try_divide(shortages, F.size(F.array_compact("status"))),
         }
     )
-    arrays = ("status", "unavailable", "limited", "gap", "price", "next_status", "last_price")
+    arrays = ("status", "unavailable", "gap", "price", "next_status", "last_price")
     cells = unpack(panel, "item", form.availability, *arrays).where("status IS NOT NULL")
     derived = {
         "unavailable_so_far": F.avg("unavailable").over(Window.partitionBy(*MARKET, "item").orderBy(ROUND)),
+        "limited": F.expr("int(status = 'limited')"),
         "running_out": F.expr("int(gap < 0)"),
         "price_rise": F.tanh(F.log(F.col("price") / F.col("last_price"))),
     }

@@ -7,30 +7,34 @@ shares, are added up (Li and others, 2022: outlier detection by empirical distri
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import exact_sum, group_median, group_mode
-from marketgauge.functions.columns import array_total, named
+from marketgauge.functions.columns import array_total, bind, named
 from marketgauge.functions.times import interview_minutes
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.near_duplicates import count_shared_hands
+from marketgauge.operators.near_duplicates import count_unshared_hands, with_hands
 from marketgauge.operators.running import counts_below
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.plans.panel import current_interviews, plausible_prices
 from marketgauge.plans.quality.fieldwork import TIME_SLOT, check_positions, overlapping_slots
 from marketgauge.sources.schemas import MARKET_ROUND, ROUND
 from marketgauge.sources.tables import read_locations
-from marketgauge.sources.workspace import materialize
+from marketgauge.sources.workspace import materialize, save_step
 
 IDENTITY = ("interview_id", "enumerator_id", *MARKET_ROUND)
+# The answers are cut into this many parts; one is copied if another interview of that market and round has it too.
+N_PARTS = 6
 # Each signal, and its step on a coarse scale on which higher is more suspicious.
 SIGNAL_STEPS = {
     "minutes": "-floor(ln(minutes) * 10)",
     "overlaps_another": "int(overlaps_another)",
     "distance_km": "floor(ln(1 + distance_km) * 2)",
-    "copied_sixths": "copied_sixths",
+    "copied_parts": "copied_parts",
     "price_deviation": "floor(price_deviation * 50)",
     "answer_deviation": "floor(answer_deviation * 50)",
 }
@@ -39,32 +43,25 @@ SIGNAL_STEPS = {
 def interview_signals(interviews: DataFrame, locations: DataFrame) -> DataFrame:
     """For each interview: its pace, overlap, distance from its market, copied parts, and distance from its peers."""
     form = Questionnaire(interviews.schema)
-    rows = interviews.select(
-        *IDENTITY,
-        *TIME_SLOT[1:],
-        "gps_x",
-        "gps_y",
-        F.array(*plausible_prices(form)).alias("prices"),
-        F.array(*form.availability.values()).alias("answers"),
-    )
-    usual = {
-        "usual_prices": Measure(group_median, plausible_prices(form)),
-        "usual_answers": Measure(group_mode, list(form.availability.values())),
-    }
-    peers = materialize(summarise(interviews, MARKET_ROUND, usual))
-    rows = lookup(rows, peers, MARKET_ROUND, spread_by=["interview_id"])
-    rows = rows.join(overlapping_slots(interviews), list(TIME_SLOT), "left")
+    prices, answers = list(form.prices.values()), list(form.availability.values())
+    rows = with_hands(interviews, MARKET_ROUND, form.answers, N_PARTS)
+    rows = rows.select(*IDENTITY, *TIME_SLOT[1:], "gps_x", "gps_y", "hands", *prices, *answers)
+    rows = save_step(rows.withColumns(dict(zip(prices, plausible_prices(form)))))
+
+    usual = {"usual_prices": Measure(group_median, prices), "usual_answers": Measure(group_mode, answers)}
+    peers = materialize(summarise(rows, MARKET_ROUND, usual))
     own = {
         "minutes": interview_minutes(),
-        "overlaps_another": F.isnotnull("n"),
-        "price_deviation": _mean(F.zip_with("prices", "usual_prices", lambda own, usual: F.abs(F.log(own / usual)))),
-        "answer_deviation": _mean(F.zip_with("answers", "usual_answers", lambda own, usual: (own != usual).cast("int"))),
+        "price_deviation": _mean_difference(prices, "usual_prices", lambda a, b: F.abs(F.log(a / b))),
+        "answer_deviation": _mean_difference(answers, "usual_answers", lambda a, b: (a != b).cast("int")),
     }
-    copied = count_shared_hands(interviews, MARKET_ROUND, "interview_id", form.answers, n_hands=6)
     return (
-        rows.select(*IDENTITY, *named(own))
-        .join(check_positions(interviews, locations), "interview_id")
-        .join(copied.withColumnRenamed("n_shared", "copied_sixths"), "interview_id")
+        lookup(rows, peers, MARKET_ROUND, spread_by=["interview_id"])
+        .select(*IDENTITY, *TIME_SLOT[1:], *named(own))
+        .join(overlapping_slots(rows), list(TIME_SLOT), "left")
+        .join(check_positions(rows, locations), "interview_id")
+        .join(count_unshared_hands(rows, "interview_id"), "interview_id", "left")
+        .withColumns({"overlaps_another": F.isnotnull("n"), "copied_parts": N_PARTS - F.zeroifnull("n_unshared")})
         .select(*IDENTITY, *SIGNAL_STEPS)
     )
 
@@ -93,5 +90,6 @@ def suspect_interview_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_surprise(interview_signals(current_interviews(spark, data_dir), read_locations(spark, data_dir)))
 
 
-def _mean(values: Column) -> Column:
-    return F.try_divide(array_total(values), F.size(F.array_compact(values)))
+def _mean_difference(columns: list[str], usual: str, difference: Callable[[Column, Column], Column]) -> Column:
+    known = F.array_compact(F.zip_with(F.array(*columns), usual, difference))
+    return bind(known, lambda known: F.try_divide(array_total(known), F.size(known)))

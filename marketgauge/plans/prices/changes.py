@@ -11,7 +11,7 @@ from marketgauge.operators.joins import join_on
 from marketgauge.operators.pairs import pair_up
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, in_round, price_panel
-from marketgauge.sources.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND
+from marketgauge.sources.schemas import COUNTY, MARKET, ROUND
 from marketgauge.sources.workspace import materialize
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
-from marketgauge.functions.columns import label_at, named, text_array
+from marketgauge.functions.columns import named, text_array
 from marketgauge.method.questionnaire import Questionnaire
+from marketgauge.operators.summaries import Measure, summarise, unpack
 from marketgauge.sources.schemas import ROUND
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_interviews
@@ -25,10 +26,13 @@ VENDOR_SKETCH_BITS = 14
 def sketch_prices(survey: DataFrame) -> DataFrame:
     """A quantile ``sketch`` and the exact ``n_prices`` for each item, state and survey round."""
     form = Questionnaire(survey.schema)
-    prices = survey.select(ROUND, "state", F.posexplode(F.array(*form.known_prices())).alias("position", "price"))
-    cells = prices.where("price IS NOT NULL").groupBy(ROUND, "state", "position")
-    cells = cells.agg(row_count().alias("n_prices"), F.kll_sketch_agg_double("price", QUANTILE_SKETCH_SIZE).alias("sketch"))
-    return cells.withColumn("item", label_at("position", form.prices)).drop("position")
+    prices = form.known_prices()
+    measures = {
+        "n_prices": Measure(F.count, prices),
+        "sketch": Measure(lambda price: F.kll_sketch_agg_double(price, QUANTILE_SKETCH_SIZE), prices),
+    }
+    states = summarise(survey, [ROUND, "state"], measures).drop("n_rows")
+    return unpack(states, "item", form.prices, *measures).where("n_prices > 0")
 
 
 def price_ranges(sketches: DataFrame) -> DataFrame:
@@ -60,13 +64,15 @@ def count_vendors(survey: DataFrame) -> DataFrame:
     The sketch keeps the lowest hashes of the ids, so neither repeats nor the order of rows can change it.
     """
     bits, level = F.lit(VENDOR_SKETCH_BITS), F.col("group_level")
-    cells = survey.groupBy("state", ROUND).agg(row_count().alias("n"), F.theta_sketch_agg("vendor_id", bits).alias("seen"))
+    seen = F.theta_sketch_agg("vendor_id", bits)
+    cells = survey.groupBy("state", ROUND).agg(row_count().alias("n"), seen.alias("seen"))
     groups = cells.withColumn("group_level", F.explode(text_array(["state_round", "state", "round", "all"]))).groupBy(
         level,
         F.when(level.contains("state"), F.col("state")).alias("state"),
         F.when(level.contains("round"), F.col(ROUND)).alias(ROUND),
     )
-    return groups.agg(*named({"n_rows": F.sum("n"), "n_vendors": F.theta_sketch_estimate(F.theta_union_agg("seen", bits))}))
+    n_vendors = F.theta_sketch_estimate(F.theta_union_agg("seen", bits))
+    return groups.agg(F.sum("n").alias("n_rows"), n_vendors.alias("n_vendors"))
 
 
 def approx_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

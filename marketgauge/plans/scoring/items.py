@@ -7,11 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import group_median, pct_null_as_zero, pct_of_answered, pct_strict
+from marketgauge.functions.aggregates import (
+    group_median,
+    group_mode,
+    group_mode_count,
+    pct_null_as_zero,
+    pct_of_answered,
+    pct_strict,
+)
 from marketgauge.functions.columns import NamePattern, as_column, label_at, named, nan_to_null, select_by_pattern
 from marketgauge.method.questionnaire import OPTION_SEPARATOR, Questionnaire
 from marketgauge.method.standard import AFFORD_PRICE, ITEM_AVAILABILITY, RESILIENCE_RESTOCK
-from marketgauge.operators.counting import modes_from_counts, quantiles_from_counts
+from marketgauge.operators.counting import quantiles_from_counts
 from marketgauge.operators.joins import join_on
 from marketgauge.operators.summaries import Measure, measure_by_counting, summarise, unpack
 from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
@@ -65,17 +72,14 @@ def vendor_stock_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_availability(survey: DataFrame) -> DataFrame:
     """For each market and item: how many answered, the most common answer, its count and its points."""
     form = Questionnaire(survey.schema)
-    answers = survey.select(*MARKET, F.posexplode(F.array(*form.availability.values())).alias("position", "value"))
-    # A null answer stays as a value with count 0, so that items nobody answered keep their row.
-    counts = answers.groupBy(*MARKET, "position", "value").agg(F.count("value").alias("n"))
-    return modes_from_counts(counts, [*MARKET, "position"]).select(
-        *MARKET,
-        label_at("position", form.availability).alias("item"),
-        F.col("n_values").alias("n_answers"),
-        F.col("mode").alias("top_answer"),
-        F.col("mode_count").alias("top_count"),
-        ITEM_AVAILABILITY.item_points(F.col("mode")).alias("points"),
-    )
+    answers = list(form.availability.values())
+    measures = {
+        "n_answers": Measure(F.count, answers),
+        "top_answer": Measure(group_mode, answers),
+        "top_count": Measure(group_mode_count, answers),
+    }
+    items = unpack(summarise(survey, MARKET, measures).drop("n_rows"), "item", form.availability, *measures)
+    return items.fillna({"top_count": 0}).withColumn("points", ITEM_AVAILABILITY.item_points(F.col("top_answer")))
 
 
 def market_item_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,7 @@ def national_medians(survey: DataFrame) -> DataFrame:
     """Each item's exact median over all vendors, per survey round and, with a null round, over all of them."""
     form = Questionnaire(survey.schema)
     prices = survey.select(ROUND, F.posexplode(F.array(*form.known_prices())).alias("position", "value"))
+    # A missing price stays as a value with count 0, so that items without any keep their row.
     per_round = materialize(prices.groupBy("position", ROUND, "value").agg(F.count("value").alias("n")))
     counts = per_round.withColumn(ROUND, F.explode(F.array(ROUND, F.lit(None))))
     cells = ["position", ROUND]

@@ -81,10 +81,10 @@ def pooled_area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_moving_windows(interviews: DataFrame, width: int = 3, method: Method = STANDARD) -> DataFrame:
     """For each survey round, score it and the rounds just before it together, as one survey."""
     own_windows = F.array_intersect(F.sequence(ROUND, F.col(ROUND) + (width - 1)), int_array(survey_rounds(interviews)))
-    windows = interviews.withColumn("end_round", F.explode(own_windows))
-    n_rounds = Measure(lambda survey_round: F.size(F.collect_set(survey_round)), ROUND)
-    scores = score_markets(windows, method, scope=["end_round"], extra={"n_rounds": n_rounds})
-    return scores.withColumnRenamed("n_rows", "n_interviews")
+    windows = interviews.withColumn("asked_in", F.col(ROUND)).withColumn(ROUND, F.explode(own_windows))
+    n_rounds = Measure(lambda asked_in: F.size(F.collect_set(asked_in)), "asked_in")
+    scores = score_markets(windows, method, scope=[ROUND], extra={"n_rounds": n_rounds})
+    return scores.withColumnsRenamed({ROUND: "end_round", "n_rows": "n_interviews"})
 
 
 def rolling_quarter_scores(spark: SparkSession, data_dir: str) -> DataFrame:

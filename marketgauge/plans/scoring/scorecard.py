@@ -17,9 +17,10 @@ from marketgauge.method.indicators import N_PRICED, N_STOCKED, NATIONAL_PRICES,
 from marketgauge.method.pillars import Method, Pillar
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming, Questionnaire
 from marketgauge.method.standard import STANDARD
-from marketgauge.operators.joins import join_on
+from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.summaries import Measure, measure_by_counting, summarise
-from marketgauge.sources.schemas import MARKET, TOTAL, require_columns
+from marketgauge.sources.schemas import MARKET, ROUND, TOTAL, require_columns
+from marketgauge.sources.workspace import materialize
 
 
 class Scorecard:
@@ -55,11 +56,14 @@ class Scorecard:
         if not prices:
             return measured
         national = measure_by_counting(survey, scope, NATIONAL_PRICES, prices[0])
-        if scope:
-            return join_on(measured, national, scope, "left").withColumn(
-                NATIONAL_PRICES, F.coalesce(NATIONAL_PRICES, F.array())
-            )
-        return measured.withColumn(NATIONAL_PRICES, national.scalar())
+        if not scope:
+            return measured.withColumn(NATIONAL_PRICES, national.scalar())
+        if list(scope) == [ROUND]:
+            # One short row per month, however large the survey is.
+            measured = join_on(measured, F.broadcast(national), scope, "left")
+        else:
+            measured = lookup(measured, materialize(national), scope, spread_by=MARKET)
+        return measured.withColumn(NATIONAL_PRICES, F.coalesce(NATIONAL_PRICES, F.array()))
 
     def outputs(self, indicator: Indicator) -> dict[str, Column]:
         return indicator.outputs(F.col(self.columns[indicator]))

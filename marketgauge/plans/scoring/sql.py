@@ -18,6 +18,7 @@ from marketgauge.plans.sql import (
     stock_days,
     top_answers,
 )
+from marketgauge.sources.schemas import ITEMS, STOCK_SUFFIXES
 
 PRICE_POINTS = """CASE WHEN m > n * 1.5 THEN -2 WHEN m > n * 1.25 THEN -1.5 WHEN m > n * 1.1 THEN -1
     WHEN m > n * 0.9 THEN 0 WHEN m > n * 0.75 THEN 1 WHEN m > n * 0.5 THEN 1.5 WHEN m IS NOT NULL THEN 2 END::DOUBLE"""
@@ -237,7 +238,8 @@ counts AS (
     SELECT rule_name, {MARKET}, count(*) FILTER (flag) AS flagged, count(flag) AS known, count(*) AS n
     FROM flags GROUP BY ALL),
 shares AS (
-    SELECT *, {_percent("flagged", "CASE WHEN null_policy = 'as_no' THEN n WHEN null_policy = 'answered' OR known = n THEN known END")} AS pct
+    SELECT *, CASE WHEN null_policy = 'as_no' THEN n WHEN null_policy = 'answered' OR known = n THEN known END AS base,
+        {_percent("flagged", "base")} AS pct
     FROM counts JOIN indicator_rules USING (rule_name))
 SELECT rule_name, {MARKET}, pct,
     IF(pct IS NULL, NULL, points[1 + len([c FOR c IN cuts IF c < pct OR c = pct AND NOT right_closed])]) AS score
@@ -252,6 +254,13 @@ JOIN {prices(_VERSIONS, "interview_id, revision")} USING (interview_id, revision
 LEFT JOIN {stock_days(_VERSIONS, "interview_id, revision")} USING (interview_id, revision, item)
 WHERE answer IS NOT NULL OR coalesce(price, stock_days, restock_days) IS NOT NULL"""
 
+_VENDOR_POINTS = ", ".join(
+    _gap_points(f"nullif({item}{suffix} - {item}_restock_duration, 'NaN')") + f" AS {item}_gap_score"
+    for item in ITEMS
+    if (suffix := STOCK_SUFFIXES.get(item))
+)
+VENDOR_STOCK_SCORES = f"SELECT {_DELIVERY}, {_VENDOR_POINTS} FROM interviews"
+
 MARKET_ITEM_AVAILABILITY = f"SELECT *, {ANSWER_POINTS} AS points FROM {top_answers('interviews', MARKET)}"
 
 NATIONAL_MEDIAN_PRICES = f"""

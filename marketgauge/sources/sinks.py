@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from marketgauge.operators.limits import task_count
 from marketgauge.sources.files import Folder, unique_name
 from marketgauge.sources.schemas import MARKET
 
@@ -35,7 +36,7 @@ def write_table(
 
     With ``merge``, stored partitions that the frame has no rows for stay in the table.
     """
-    _publish(frame.write.format("parquet").partitionBy(*partition_by), folder, name, by_partition=merge)
+    publish(frame.write.format("parquet").partitionBy(*partition_by), folder, name, by_partition=merge)
     return folder.spark.read.schema(frame.schema).parquet(str(folder / name)).select(*frame.columns)
 
 
@@ -47,12 +48,18 @@ def score_csv_sink(
     With ``split_by``, each value of that column gets a subfolder, and a rerun replaces only the
     subfolders that it has rows for.
     """
-    parts = [split_by] if split_by else []
-    writer = order_by_market(scores, [*parts, *keys]).write.format("csv").options(**SCORE_CSV_OPTIONS)
-    _publish(writer.partitionBy(*parts), folder, name, by_partition=bool(parts))
+    if split_by:
+        # Many small files cost more than their bytes suggest, so the number of tasks is set explicitly.
+        order = [F.asc_nulls_last(key) for key in (split_by, *keys)]
+        writer = scores.repartitionByRange(task_count(scores), *order).sortWithinPartitions(split_by, *order[1:]).write
+        writer = writer.partitionBy(split_by)
+    else:
+        writer = order_by_market(scores, keys).write
+    publish(writer.format("csv").options(**SCORE_CSV_OPTIONS), folder, name, by_partition=bool(split_by))
 
 
-def _publish(writer: DataFrameWriter, folder: Folder, name: str, by_partition: bool = False) -> None:
+def publish(writer: DataFrameWriter, folder: Folder, name: str, by_partition: bool = False) -> None:
+    """Run a prepared write and put it in place as ``name``, whole or partition by partition."""
     attempt = unique_name(name)
     staged, target, replaced = folder / "_staged" / attempt, folder / name, folder / "_replaced" / attempt
     writer.save(str(staged))

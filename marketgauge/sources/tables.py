@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import nan_to_null
+from marketgauge.sources.files import Folder
 from marketgauge.sources.schemas import PILLARS, TOTAL
 
+# The usual size of a Parquet row group, which is always read by a single task.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -17,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for heavy work per row. One that is too small to be split is dealt over all cores first."""
+    table = read_table(spark, data_dir, name)
+    if Folder(spark, table_path(data_dir, name)).size() > ROW_GROUP_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism)
+
+
 def read_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of every interview, repeats and revisions included."""
     return read_table(spark, data_dir, "interviews")
@@ -43,9 +55,3 @@ def select_layers(boundaries: DataFrame, *layers: str) -> DataFrame:
 def boundary_layer_scan(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     """The features of one polygon layer: base, states or counties. The filter reaches the scan."""
     return select_layers(read_table(spark, data_dir, "boundaries"), layer)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that has fewer splits than there are cores over all cores. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan

@@ -40,6 +40,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def save_step(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table, for the steps of a loop.
+
+    A checkpoint keeps the size that Spark estimated, and repeated joins raise that to ever higher powers until
+    planning stalls. A table has its true size.
+    """
+    path = str(shared_folder(frame.sparkSession) / unique_name("step"))
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def collect_small(frame: DataFrame, what: str) -> list[Row]:
     """The rows of a table that does not grow with the data, such as settings. Fails if it is large."""
     rows = frame.take(MAX_COLLECTED_ROWS + 1)

@@ -12,7 +12,6 @@ from marketgauge.operators.running import max_after, max_before, with_running
 from marketgauge.sources.files import Folder
 from marketgauge.sources.ledger import BatchTable, KeyedTable
 from marketgauge.sources.schemas import CLEANING_LOG, INTERVIEWS, MARKET, ROUND, UPLOAD_LINES, subschema
-from marketgauge.sources.tables import spread
 from marketgauge.sources.uploads import UploadStore, classify_lines
 from marketgauge.sources.workspace import materialize, output_folder
 from marketgauge.streaming.job import Feed, StreamJob, interview_feed
@@ -28,7 +27,7 @@ class UploadStream(StreamJob):
         self.uploads = UploadStore(folder / "uploads")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.uploads.add(materialize(classify_lines(spread(batch))))
+        self.uploads.add(materialize(classify_lines(batch)))
 
     def result(self) -> DataFrame:
         return self.uploads.read("tally")

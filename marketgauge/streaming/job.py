@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from marketgauge.sources.files import Folder, unique_name
 from marketgauge.sources.schemas import INTERVIEWS, subschema
-from marketgauge.sources.tables import read_table
+from marketgauge.sources.tables import read_spread
 
 # State lives on disk rather than on the heap, and each batch saves only what it changed.
 STATE_SETTINGS = {
@@ -59,11 +59,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def start(self, inbox: Folder, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
-        """Start or resume. ``state_partitions`` is fixed at the first start; ``trigger`` goes to Spark as it is."""
+    def start(
+        self, inbox: Folder, state_partitions: int | None = None, max_files: int | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Start or resume, with at most ``max_files`` per batch. ``trigger`` goes to Spark as it is.
+
+        The number of state partitions, one per core by default, is fixed at the first start.
+        """
         session = _stream_session(self.folder.spark, state_partitions)
+        options = {"recursiveFileLookup": True, **({"maxFilesPerTrigger": max_files} if max_files else {})}
         streams = [
-            session.readStream.schema(feed.schema).option("recursiveFileLookup", True).parquet(str(inbox / feed.name))
+            session.readStream.schema(feed.schema).options(**options).parquet(str(inbox / feed.name))
             for feed in self.feeds
         ]
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.store)
@@ -90,7 +96,7 @@ class StreamJob(ABC):
         for feed in self.feeds:
             (inbox / feed.name).create()
             if not (waiting / feed.name).exists():
-                rows = read_table(self.folder.spark, data_dir, feed.name).select(*feed.schema.names)
+                rows = read_spread(self.folder.spark, data_dir, feed.name).select(*feed.schema.names)
                 draft = waiting / unique_name("_draft")
                 batch = F.pmod(F.xxhash64(*feed.arrives_by), n_batches)
                 rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(draft))

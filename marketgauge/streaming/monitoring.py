@@ -15,6 +15,7 @@ from marketgauge.sources.ledger import BatchTable, KeyedTable
 from marketgauge.sources.schemas import COUNTY, INTERVIEWS
 from marketgauge.sources.workspace import output_folder
 from marketgauge.streaming.job import StreamJob, interview_feed
+from marketgauge.streaming.repeats import first_reports, without_repeats
 
 LATE_AFTER = 72 * HOUR
 SESSION_GAP = 90 * MINUTE
@@ -41,8 +42,7 @@ class DailyIntake(StreamJob):
             "n_late": F.count_if(is_new & (micros_between("ended_at", "received_at") > LATE_AFTER)),
             "last_received_at": F.max("received_at"),
         }
-        versions = deliveries.dropDuplicates(["interview_id", "revision"])
-        return versions.groupBy(utc_date("ended_at").alias("field_day"), "state").agg(*named(counts))
+        return without_repeats(deliveries).groupBy(utc_date("ended_at").alias("field_day"), "state").agg(*named(counts))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch, batch_id)
@@ -56,11 +56,6 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None =
     return DailyIntake(output_folder(spark, output)).replay(data_dir)
 
 
-def first_reports(deliveries: DataFrame, *required: str) -> DataFrame:
-    """Each interview once, as first sent, if it has all the ``required`` columns filled."""
-    return deliveries.where("revision = 1").dropna(subset=list(required)).dropDuplicates(["interview_id"])
-
-
 class ShortageAlerts(StreamJob):
     """Counts answers per county in two-week windows that start every Monday.
 
