@@ -31,11 +31,11 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> D
     return values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float | Column]) -> DataFrame:
     """Each group's ``n_values`` and named quantiles, from rows of ``value`` and ``n``.
 
-    Quantile q lies at position q × (n_values - 1) of the sorted values, interpolated linearly. The band
-    totals show which bands hold those positions, and only these are sorted.
+    Quantile q lies at position q × (n_values - 1) of the sorted values, interpolated linearly; q may itself
+    depend on ``n_values``. The band totals show which bands hold those positions, and only these are sorted.
     """
     counts = counts.withColumn("_band", value_band("value"))
     group = Window.partitionBy(*keys)
@@ -44,7 +44,7 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Map
         {"n_values": F.sum("n").over(group), "_end": F.sum("n").over(group.orderBy("_band"))}
     )
 
-    positions = {name: (F.col("n_values") - 1) * float(q) for name, q in quantiles.items()}
+    positions = {name: (F.col("n_values") - 1) * F.lit(q).cast("double") for name, q in quantiles.items()}
     ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]
     wanted = bands.where(any_of(map(_holds_rank, ranks))).select(
         *keys, "_band", "n_values", F.expr("_end - n AS _offset")

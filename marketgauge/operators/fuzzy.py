@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.operators.limits import task_count
+
 LONGEST_SHORT_NAME = 32
 
 
@@ -35,7 +37,7 @@ def edit_distance_join(typed: DataFrame, known: DataFrame, keys: Sequence[str],
     known_tokens = F.when(length <= LONGEST_SHORT_NAME, deletions).otherwise(pieces(length, F.lit(0)))
 
     def index(names: DataFrame, side: str, tokens: Column) -> DataFrame:
-        distinct = names.select(*keys, "name").dropna().distinct()
+        distinct = names.select(*keys, "name").dropna().distinct().repartition(task_count(names))
         return distinct.select(*keys, name.alias(side), F.explode(tokens).alias("token"))
 
     # Both indexes are far larger than Spark estimates, so neither may be broadcast.

@@ -73,12 +73,13 @@ def salted_join(
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], max_rows: int, spread_by: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], max_rows: int, spread_by: Sequence[str], costly: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with up to ``max_rows`` rows, and those of larger groups, or None without any.
 
     The second frame gains ``group_rows``, the size of the row's group. Groups are counted by a hash of their
     keys; should two share one, both are taken for as large as they are together, which does no harm.
+    Rows that are ``costly`` to compute are materialized if they have to be split.
     """
     group = F.xxhash64(*keys).alias("_group")
     large = rows.groupBy(group).agg(row_count().alias("group_rows")).where(F.col("group_rows") > max_rows)
@@ -90,5 +91,6 @@ def split_by_group_size(
         marked = rows.withColumn("group_rows", sizes[group])
     else:
         marked = lookup(rows.select("*", group), materialize(large), ["_group"], spread_by).drop("_group")
+    marked = materialize(marked) if costly else marked
     is_small = F.col("group_rows").isNull()
     return marked.where(is_small).drop("group_rows"), marked.where(~is_small)

@@ -6,13 +6,13 @@ Every node has the equation ``degree × value − (sum of its neighbours' values
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.operators.graph import connected_components, hop_counts
 from marketgauge.operators.joins import split_by_group_size
-from marketgauge.operators.limits import MAX_GROUP_ROWS
+from marketgauge.operators.limits import MAX_GROUP_ROWS, task_count
 from marketgauge.session import send_with_tasks
 from marketgauge.sources.workspace import materialize, save_step
 
@@ -60,13 +60,14 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("degree"),
         F.zeroifnull(F.sum("value")).alias("load"),
         (F.count("value") > 0).alias("anchored"),
-        F.collect_list(F.when(F.isnull("value"), F.col("other"))).alias("links"),
+        F.sort_array(F.collect_list(F.when(F.isnull("value"), F.col("other")))).alias("links"),
     )
     gaps = materialize(connected_components(equations, links))
     gaps = gaps.join(gaps.where("anchored").select("component").distinct(), "component", "left_semi")
 
     small, large = split_by_group_size(gaps, ["component"], MAX_GROUP_ROWS.of(gaps), spread_by=["node"])
-    filled = small.groupBy("component").applyInPandas(_fill_gap, "node bigint, hops int, value double")
+    small = small.repartition(task_count(small), "component")
+    filled = small.groupBy("component").applyInArrow(_fill_gap, "node bigint, hops int, value double")
     if large is not None:
         large = materialize(large.drop("links"))
         links = materialize(links.join(large, "node", "left_semi"))
@@ -77,11 +78,11 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return known.unionByName(unknown.join(filled, "node", "left"))
 
 
-def _fill_gap(gap: pd.DataFrame) -> pd.DataFrame:
-    gap = gap.sort_values("node")
+def _fill_gap(gap: pa.Table) -> pa.Table:
+    gap = gap.sort_by("node")
     node, degree, load = (gap[name].to_numpy() for name in ("node", "degree", "load"))
-    starts = np.repeat(np.arange(len(node)), gap["links"].map(len))
-    ends = np.searchsorted(node, np.concatenate([np.sort(links) for links in gap["links"]]))
+    links = gap["links"].combine_chunks()
+    starts, ends = links.value_parent_indices().to_numpy(), np.searchsorted(node, links.flatten().to_numpy())
 
     def neighbour_sums(values: np.ndarray) -> np.ndarray:
         return np.bincount(starts, weights=values[ends], minlength=len(node))
@@ -96,4 +97,4 @@ def _fill_gap(gap: pd.DataFrame) -> pd.DataFrame:
         length = error / (step @ effect)
         value, residual = value + length * step, residual - length * effect
         step = residual + (residual @ residual) / error * step
-    return pd.DataFrame({"node": node, "hops": hops, "value": value})
+    return pa.table({"node": node, "hops": hops, "value": value})

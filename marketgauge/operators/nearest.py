@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import named, row_sum
+from marketgauge.functions.columns import int_array, named, row_sum
 from marketgauge.functions.sphere import great_circle_km, unit_vector
 from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
 from marketgauge.sources.workspace import materialize
@@ -34,8 +34,10 @@ def nearest_points(origins: DataFrame, targets: DataFrame, keys: Sequence[str],
     """
     targets = _located(targets, keys).withColumns({"column": _grid_index("x", 180), "row": _grid_index("y", 90)})
     targets = materialize(targets)
-    search = ["group", "x", "y"]
-    frontier = _located(origins, keys).repartition(task_count(origins), *search).withColumn("cell", _cell(0))
+    # Spark cannot reuse a partitioning by doubles, so a hash of the origin keeps each search in one place.
+    search = ["origin", "group", "x", "y"]
+    frontier = _located(origins, keys).withColumns({"origin": F.xxhash64(*search[1:]), "cell": _cell(0)})
+    frontier = frontier.repartition(task_count(origins), "origin")
 
     coarser = 0
     for bits, n_cells in _useful_levels(targets):
@@ -75,16 +77,15 @@ def _useful_levels(targets: DataFrame) -> list[tuple[int, int]]:
     The descent starts at the finest grid in which no group occupies more than a few cells, and ends at the
     first in which no cell holds more than a few targets.
     """
-    few = MAX_TILE_ROWS.of(targets)
-    levels = targets.withColumn("bits", F.explode(F.lit(list(range(STEP_BITS, GRID_BITS + 1, STEP_BITS)))))
+    levels = targets.withColumn("bits", F.explode(int_array(range(STEP_BITS, GRID_BITS + 1, STEP_BITS))))
     cells = levels.groupBy("bits", "group", _cell("bits")).count()
     groups = cells.groupBy("bits", "group").agg(F.count(F.lit(1)).alias("cells"), F.max("count").alias("fullest"))
     sizes = groups.groupBy("bits").agg(F.sum("cells"), F.max("cells"), F.max("fullest")).collect()
 
     chosen: list[tuple[int, int]] = []
     for bits, n_cells, most_cells, fullest in sorted(sizes):
-        chosen = [*(chosen if most_cells > few else []), (bits, n_cells)]
-        if fullest <= few:
+        chosen = [*(chosen if most_cells > 4**STEP_BITS else []), (bits, n_cells)]
+        if fullest <= MAX_TILE_ROWS.of(targets):
             break
     return chosen
 

@@ -51,12 +51,16 @@ class Measure:
         return F.array(*map(self.aggregate, self.values)) if self.is_array else self.aggregate(self.values)
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """One row per group, with ``n_rows`` and a column for each measure."""
+def summarise(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], costly: bool = False) -> DataFrame:
+    """One row per group, with ``n_rows`` and a column for each measure.
+
+    Large groups take a further pass per median or mode measure, over its own columns. That suits a table scan;
+    say that rows are ``costly``, for instance the result of a shuffle, to have them computed only once.
+    """
     if not any(measure.needs_whole_group for measure in measures.values()):
         return _aggregate(rows, keys, measures)
     rows, measures = _project_inputs(rows, keys, measures)
-    small, large = split_by_group_size(rows, keys, MAX_GROUP_ROWS.of(rows), spread_by=rows.columns)
+    small, large = split_by_group_size(rows, keys, MAX_GROUP_ROWS.of(rows), rows.columns, costly)
     # Partial medians of scattered rows are larger than the rows themselves, so shuffle the rows.
     summary = _aggregate(small.repartition(*keys), keys, measures)
     return summary if large is None else summary.unionByName(_summarise_by_counting(large, keys, measures))

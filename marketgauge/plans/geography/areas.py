@@ -15,7 +15,7 @@ from marketgauge.operators.laplacian import fill_from_neighbours
 from marketgauge.operators.pairs import pair_up
 from marketgauge.operators.spatial import with_centroid
 from marketgauge.sources.schemas import COUNTY, TOTAL
-from marketgauge.sources.tables import boundary_layer_scan, read_published_scores, read_table
+from marketgauge.sources.tables import boundary_layer_scan, read_published_scores, read_spread
 from marketgauge.sources.workspace import materialize
 
 
@@ -36,7 +36,7 @@ def measure_areas(boundaries: DataFrame) -> DataFrame:
 
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every boundary feature: size, outline length, extent and the centroid where its label goes."""
-    return measure_areas(read_table(spark, data_dir, "boundaries"))
+    return measure_areas(read_spread(spark, data_dir, "boundaries"))
 
 
 def shared_borders(features: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.sources.files import Folder
 from marketgauge.sources.schemas import BOUNDARY_COLUMNS, require_columns
 from marketgauge.sources.sinks import write_table
-from marketgauge.sources.tables import read_table, select_layers
+from marketgauge.sources.tables import read_spread, select_layers
 from marketgauge.sources.workspace import materialize, output_folder
 
 
@@ -80,13 +80,13 @@ class BaseMap:
 
 def base_map_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and publish the base map: cropped countries, disputed areas, counties, states and the frame."""
-    layers = BaseMap(read_table(spark, data_dir, "boundaries")).publish_layers(output_folder(spark, output))
+    layers = BaseMap(read_spread(spark, data_dir, "boundaries")).publish_layers(output_folder(spark, output))
     return layers.select("map_layer", "feature_id", "area", *BOX_SIDES)
 
 
 def neighbour_label_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Place and word the label of every neighbouring area on the cropped base map."""
-    base_map = BaseMap(read_table(spark, data_dir, "boundaries"), read_style(spark, data_dir))
+    base_map = BaseMap(read_spread(spark, data_dir, "boundaries"), read_style(spark, data_dir))
     return base_map.publish_labels(output_folder(spark, output))
 
 
@@ -105,5 +105,5 @@ def cut_sheets(boundaries: DataFrame, style: MapStyle = DEFAULT_STYLE) -> DataFr
 
 def state_map_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut a base map for every state, and publish the geometry as ``state_sheets``."""
-    sheets = cut_sheets(read_table(spark, data_dir, "boundaries"))
+    sheets = cut_sheets(read_spread(spark, data_dir, "boundaries"))
     return write_table(sheets, output_folder(spark, output), "state_sheets").drop("geom")

@@ -35,7 +35,7 @@ def supply_panel(interviews: DataFrame, form: Questionnaire) -> DataFrame:
         return F.transform(positions, lambda position: F.get(array, position))
 
     aligned = {"gap": in_item_order("gap", list(form.stocks)), "price": in_item_order("price", list(form.prices))}
-    return summarise(interviews, MARKET_ROUND, measures).drop("n_rows").withColumns(aligned)
+    return summarise(interviews, MARKET_ROUND, measures, costly=True).drop("n_rows").withColumns(aligned)
 
 
 def risk_examples(panel: DataFrame, form: Questionnaire) -> DataFrame:

@@ -32,13 +32,13 @@ def price_panel(interviews: DataFrame, form: Questionnaire) -> DataFrame:
     """Arrays of the median ``price``, and of ``n_prices``, in the order of ``form.prices``."""
     prices = plausible_prices(form)
     measures = {"price": Measure(group_median, prices), "n_prices": Measure(F.count, prices)}
-    return summarise(interviews, MARKET_ROUND, measures).drop("n_rows")
+    return summarise(interviews, MARKET_ROUND, measures, costly=True).drop("n_rows")
 
 
 def status_panel(interviews: DataFrame, form: Questionnaire) -> DataFrame:
     """An array of the most common availability answer, ``status``, in the order of ``form.availability``."""
     status = Measure(group_mode, list(form.availability.values()))
-    return summarise(interviews, MARKET_ROUND, {"status": status}).drop("n_rows")
+    return summarise(interviews, MARKET_ROUND, {"status": status}, costly=True).drop("n_rows")
 
 
 def in_round(array: str, offset: int) -> Column:

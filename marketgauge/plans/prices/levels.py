@@ -99,7 +99,7 @@ def retail_margins(interviews: DataFrame) -> DataFrame:
         "median_ratio": Measure(group_median, ratios),
         "n_at_loss": Measure(F.count_if, list(map(operator.lt, retail, wholesale))),
     }
-    states = summarise(interviews, [ROUND, "state"], measures).drop("n_rows")
+    states = summarise(interviews, [ROUND, "state"], measures, costly=True).drop("n_rows")
     return unpack(states, "item", form.wholesale_prices, *measures).where("n_pairs > 0")
 
 

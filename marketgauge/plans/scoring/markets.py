@@ -83,7 +83,7 @@ def score_moving_windows(interviews: DataFrame, width: int = 3, method: Method =
     own_windows = F.array_intersect(F.sequence(ROUND, F.col(ROUND) + (width - 1)), int_array(survey_rounds(interviews)))
     windows = interviews.withColumn("asked_in", F.col(ROUND)).withColumn(ROUND, F.explode(own_windows))
     n_rounds = Measure(lambda asked_in: F.size(F.collect_set(asked_in)), "asked_in")
-    scores = score_markets(windows, method, scope=[ROUND], extra={"n_rounds": n_rounds})
+    scores = score_markets(windows, method, scope=[ROUND], extra={"n_rounds": n_rounds}, costly=True)
     return scores.withColumnsRenamed({ROUND: "end_round", "n_rows": "n_interviews"})
 
 

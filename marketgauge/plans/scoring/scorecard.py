@@ -38,14 +38,15 @@ class Scorecard:
         scope: Sequence[str] = (),
         extra: Mapping[str, Measure] | None = None,
         benchmark: DataFrame | None = None,
+        costly: bool = False,
     ) -> DataFrame:
         """One row per scope and key, from which ``outputs`` and ``pillars`` can be selected.
 
         Each value of the ``scope`` columns is a survey of its own, with its own national prices. These come
-        from the survey itself, or from ``benchmark`` if one is given.
+        from the survey itself, or from ``benchmark`` if one is given. For ``costly``, see ``summarise``.
         """
         require_columns(survey, [*scope, *keys], "the survey")
-        measured = summarise(survey, [*scope, *keys], {**self.measures, **(extra or {})})
+        measured = summarise(survey, [*scope, *keys], {**self.measures, **(extra or {})}, costly)
         return self.with_survey_facts(measured, survey if benchmark is None else benchmark, scope)
 
     def with_survey_facts(self, measured: DataFrame, survey: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -104,11 +105,12 @@ def score_markets(
     keys: Sequence[str] = MARKET,
     scope: Sequence[str] = (),
     extra: Mapping[str, Measure] | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """The scope and keys, ``n_rows``, any ``extra`` measures, the pillars and the total of each market.
 
     Every row of ``survey`` counts. A null indicator makes its pillar and the total null.
     """
     card = Scorecard(survey.schema, method.indicators, method.naming)
-    measured = card.measure(survey, keys, scope, extra)
+    measured = card.measure(survey, keys, scope, extra, costly=costly)
     return card.scores(measured, method, keep=[*scope, *keys, "n_rows", *(extra or {})])

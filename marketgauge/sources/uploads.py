@@ -1,6 +1,6 @@
 """Survey files as they are uploaded: a table of text lines in which every file has its own header.
 
-Each header becomes a small *layout* row that says where the known columns stand. Joined to the file's
+Each distinct header becomes a small *layout* row that says where the known columns stand. Joined to the
 lines, it lets one plan read any number of differently arranged files, and one large file on many tasks.
 """
 
@@ -46,8 +46,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     of price and stock columns in its file. Any other keeps its ``raw_line``.
     """
     is_header = F.col("line_no") == 0
-    layouts = materialize(_layouts(lines.where(is_header)))
-    records = lookup(lines, layouts, ["upload_id"], spread_by=["line_no"]).withColumn("fields", csv_fields("raw_line"))
+    headers = lines.where(is_header).withColumn("header", F.unhex(F.sha2(F.coalesce("raw_line", F.lit("")), 256)))
+    layouts = materialize(_layouts(headers.select("header", "raw_line").dropDuplicates(["header"])))
+    records = lookup(lines, materialize(headers.select("upload_id", "header")), ["upload_id"], spread_by=LINE)
+    records = lookup(records, layouts, ["header"], spread_by=LINE).withColumn("fields", csv_fields("raw_line"))
     records = with_evaluated(records, "fault", _first_fault(is_header))
 
     ok = F.isnull("fault")
@@ -124,7 +126,7 @@ def _first_fault(is_header: Column) -> Column:
     bad_flag = F.exists(_fields_at("flags"), lambda text: ~text.isin(*FLAG_TEXTS))
     bad_number = F.exists(_fields_at("numbers"), lambda text: ~is_plain_number(text))
     faults = [
-        (F.isnull("has_header"), "bad_file", "no header"),
+        (F.isnull("header"), "bad_file", "no header"),
         (F.isnotnull("header_problem"), "bad_file", F.col("header_problem")),
         (is_header, "header", None),
         (F.isnull("raw_line"), "bad_shape", "the line is missing"),
@@ -157,7 +159,6 @@ def _layouts(headers: DataFrame) -> DataFrame:
     ]
     positions = F.transform(text_array(FILE_COLUMNS), lambda name: F.array_position(names, name) - 1)
     layout = {
-        "has_header": F.lit(True),
         "header_problem": first_match(problems),
         "n_fields": F.size(names),
         "positions": positions.cast("array<int>"),
@@ -166,4 +167,4 @@ def _layouts(headers: DataFrame) -> DataFrame:
         N_PRICED: n_priced,
         N_STOCKED: n_stocked,
     }
-    return headers.select("upload_id", *named(layout))
+    return headers.select("header", *named(layout))

@@ -88,7 +88,8 @@ def test_price_levels_are_those_of_a_direct_least_squares_fit(spark, rough_dir):
     market, names = pd.factorize(pd.Series(list(zip(*(cells[key] for key in MARKET)))))
     design = np.hstack([np.eye(len(names))[market], pd.get_dummies(cells["item"] + cells.survey_round.astype(str))])
     effects = np.linalg.lstsq(design, np.log(cells.price))[0][: len(names)]
-    expected = [(*name, n, level) for name, n, level in zip(names, np.bincount(market).tolist(), np.exp(effects - effects.mean()))]
+    levels = np.exp(effects - effects.mean())
+    expected = [(*name, n, level) for name, n, level in zip(names, np.bincount(market).tolist(), levels)]
     assert_same_rows(market_price_levels(spark, rough_dir), expected)
 
 
@@ -126,7 +127,8 @@ def varied_interview(number: int, draw: random.Random) -> dict:
 def test_intervals_agree_with_scoring_actual_resamples(spark, either_limits, size):
     draw = random.Random(size)
     rows = survey(spark, [varied_interview(number, draw) for number in range(size)])
-    every_draw = product(range(size), repeat=size) if size < 5 else (draw.choices(range(size), k=size) for _ in range(400))
+    ids = range(size)
+    every_draw = product(ids, repeat=size) if size < 5 else (draw.choices(ids, k=size) for _ in range(400))
     picks = [(resample, number) for resample, numbers in enumerate(every_draw) for number in numbers]
     resamples = small_frame(spark, picks, "resample int, interview_id bigint").join(rows, "interview_id")
     card = Scorecard(rows.schema, STANDARD.indicators)

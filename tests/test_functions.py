@@ -118,7 +118,8 @@ def test_score_labels(spark):
 
 def test_wrapping_is_greedy_and_never_breaks_a_word(spark):
     draw = random.Random(1)
-    texts = [" \t".join(draw.choice("aé😀") * draw.randint(1, 24) for _ in range(draw.randint(0, 7))) for _ in range(300)]
+    words = [letter * length for letter in "aé😀" for length in range(1, 25)]
+    texts = [" \t".join(draw.choices(words, k=draw.randint(0, 7))) for _ in range(300)]
     expected = [textwrap.fill(" ".join(text.split()), 20, break_long_words=False) for text in texts]
     assert evaluate(spark, labels.wrap_label("v"), [f" {text} " for text in texts], "string") == expected
 

@@ -12,6 +12,7 @@ from marketgauge.plans.intake.cleaning import QUARANTINED, apply_entries, cleani
 from marketgauge.plans.intake.sql import CLEANED_INTERVIEWS
 from marketgauge.plans.intake.uploads import load_uploads, score_uploads
 from marketgauge.plans.quality.answers import broken_rules, survey_rule_violations
+from marketgauge.sources.csv_files import BYTE_ORDER_MARK
 from marketgauge.sources.schemas import CLEANING_LOG, INTERVIEWS, UPLOAD_LINES
 from marketgauge.sources.tables import read_interviews
 from marketgauge.sources.uploads import UploadStore
@@ -39,7 +40,7 @@ FILES = {
         ],
     ),
     2: (
-        '\N{ZERO WIDTH NO-BREAK SPACE}"OIL_Price_Unit_SSP",oil_stock_current,oil_available,tea_available,Market,adm2,Province',
+        BYTE_ORDER_MARK + '"OIL_Price_Unit_SSP",oil_stock_current,oil_available,tea_available,Market,adm2,Province',
         [("-3,1,available,available, M,C,S", "ok")] * 2,
     ),
     3: ("state,location,rice_price_unit_ssp,rice_stock_current", [("S,M,1,1", "bad_file")]),
@@ -67,7 +68,8 @@ def test_each_upload_is_read_by_its_own_header_and_stored_once(lines, folder):
 
     stored = store.read("survey").drop("upload_id", "line_no")
     assert stored.schema == INTERVIEWS
-    answers = stored.select("county", "location", "rice_price_unit_ssp", "oil_price_unit_ssp", "modalities_which__barter")
+    prices = ["rice_price_unit_ssp", "oil_price_unit_ssp"]
+    answers = stored.select("county", "location", *prices, "modalities_which__barter")
     assert_same_rows(answers, [("NA", 'M, "old"', 10.5, None, 1), (None,) * 5, *[("C", " M", None, -3.0, None)] * 2])
     assert_same_rows(store.read("tally").where("upload_id IN (1, 6)"), [(1, 2, 0, 5, 4, 2), (6, 0, 0, 0, 0, 0)])
 
@@ -103,7 +105,8 @@ def test_every_log_entry_gets_the_first_outcome_that_applies(spark, either_limit
     interviews = survey(spark, [interview(number, rice_price_unit_ssp=7.0) for number in (1, 2, 3)])
     judged = judge_entries(small_frame(spark, rows, CLEANING_LOG), interviews)
     assert_same_rows(judged.select("log_id", "outcome"), [(n, entry[-1]) for n, entry in enumerate(entries)])
-    assert_same_rows(apply_entries(interviews, judged).select("interview_id", price, option), [(1, -3.5, None), (3, 7.0, 0)])
+    cleaned = apply_entries(interviews, judged)
+    assert_same_rows(cleaned.select("interview_id", price, option), [(1, -3.5, None), (3, 7.0, 0)])
 
 
 def test_the_cleaned_table_is_the_same_after_a_rerun(spark, rough_dir, folder):
@@ -119,11 +122,18 @@ def test_each_rule_names_the_offending_column(spark):
         ({"county": "  "}, [("missing_key", "county")]),
         ({"started_at": at(1), "ended_at": at(0)}, [("ends_before_start", "ended_at")]),
         ({"oil_price_unit_ssp": 0.0}, [("bad_price", "oil_price_unit_ssp")]),
-        ({"oil_price_unit_ssp": 1.0, "oil_available": "unavailable"}, [("priced_but_unavailable", "oil_price_unit_ssp")]),
+        (
+            {"oil_price_unit_ssp": 1.0, "oil_available": "unavailable"},
+            [("priced_but_unavailable", "oil_price_unit_ssp")],
+        ),
         ({"soap_available_stock_current": -1.0}, [("negative_days", "soap_available_stock_current")]),
         ({"tea_available": "limited "}, [("unknown_answer", "tea_available")]),
         (
-            {"accessibility_safety__no_issues": 1, "accessibility_safety__dont_know": 1, "accessibility_safety__theft": None},
+            {
+                "accessibility_safety__no_issues": 1,
+                "accessibility_safety__dont_know": 1,
+                "accessibility_safety__theft": None,
+            },
             [("contradiction", "accessibility_safety__no_issues")],
         ),
         ({"oil_price_unit_ssp": math.nan, "oil_available": "unavailable", "lamp_oil_price_unit_ssp": 1.0}, []),

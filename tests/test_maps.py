@@ -66,7 +66,8 @@ def test_cropping(spark, variant):
     shapes = features(spark, *[{"map_lab": name, "geom": change(shape)} for name, (shape, _) in CROPPED.items()])
     if variant == "cropped twice":
         shapes = crop_to_bbox(shapes, box).drop("area", "x", "y")
-    measured = crop_to_bbox(shapes, box).select("map_lab", "area", "x", "y", F.inline(F.array(land_extent("geom", box))))
+    extent = F.inline(F.array(land_extent("geom", box)))
+    measured = crop_to_bbox(shapes, box).select("map_lab", "area", "x", "y", extent)
     assert_same_rows(measured, [(name, *map(float, figures)) for name, (_, figures) in CROPPED.items() if figures])
 
 

@@ -89,7 +89,8 @@ def test_shortage_risks_beat_a_constant_and_ignore_the_last_round(spark, larger_
     assert_same_rows(examples.select(*MARKET, "item", "actual", reloaded), risks, tolerance=0)
 
     all_gone = dict.fromkeys(FORM.availability.values(), "unavailable") | dict.fromkeys(FORM.prices.values(), 1.0)
-    with_last_round_changed(read_interviews(spark, larger_dir), all_gone).write.parquet(f"{tmp_path}/interviews.parquet")
+    changed = with_last_round_changed(read_interviews(spark, larger_dir), all_gone)
+    changed.write.parquet(f"{tmp_path}/interviews.parquet")
     assert_same_rows(shortage_risk_model(spark, str(tmp_path)).drop("actual"), risks.drop("actual"), tolerance=0)
 
 
@@ -121,7 +122,8 @@ def test_planted_fakes_rank_first(spark):
     rows += [interview(202, location=None)]
     locations = small_frame(spark, [("S", "C", "M", None, 10.0, 10.0)], MARKET_LOCATIONS)
 
-    ranking = table_of(rank_by_surprise(interview_signals(survey(spark, rows), locations))).sort_values("suspicion_rank")
+    signals = interview_signals(survey(spark, rows), locations)
+    ranking = table_of(rank_by_surprise(signals)).sort_values("suspicion_rank")
     assert sorted(ranking.interview_id) == list(range(203))
     assert set(ranking.interview_id[:2]) == {200, 201}
     assert (ranking.suspicion_rank == ranking.suspicion.rank(method="min", ascending=False)).all()

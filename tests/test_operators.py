@@ -77,7 +77,8 @@ def test_exact_quantiles(spark, draw):
 
 
 def test_summaries(spark, draw, either_limits):
-    rows = [(skewed_key(draw), draw.choice([None, 1.0, draw.random()]), draw.choice([None, *"aBé"])) for _ in range(300)]
+    letters = [None, *"aBé"]
+    rows = [(skewed_key(draw), draw.choice([None, 1.0, draw.random()]), draw.choice(letters)) for _ in range(300)]
     frame = small_frame(spark, rows, "k string, number double, text string")
     nothing = F.lit(None).cast("double")
     measures = {
@@ -131,7 +132,8 @@ def test_running_aggregates(spark, draw):
 def test_counts_below(spark, draw, margin):
     rows = [(skewed_key(draw), draw.randint(-8, 8) / 4) for _ in range(300)]
     expected = {(key, value, sum(k == key and v < value - margin for k, v in rows)) for key, value in rows}
-    assert_same_rows(counts_below(small_frame(spark, rows, "k string, v double"), ["k"], "v", "below", margin), expected)
+    frame = small_frame(spark, rows, "k string, v double")
+    assert_same_rows(counts_below(frame, ["k"], "v", "below", margin), expected)
 
 
 def test_pairs_are_formed_once(spark, draw, either_limits):
@@ -178,7 +180,8 @@ def test_no_close_spelling_is_missed_at_any_length(spark, draw):
     listed = {"".join(draw.choices("abé😀", k=length)) for length in [0, 1, 2, 3, 6, 30, 31, 32, 33, 34, 35, 70] * 2}
     typed = {edited(name) for name in sorted(listed) * 5}
     expected = [(1, a, b, n) for a, b in product(typed, listed) if (n := distance(a, b)) <= 2]
-    frames = [small_frame(spark, [(1, name) for name in [*names, None]], "k int, name string") for names in (typed, listed)]
+    sides = [[(1, name) for name in [*names, None]] for names in (typed, listed)]
+    frames = [small_frame(spark, rows, "k int, name string") for rows in sides]
     assert_same_rows(edit_distance_join(*frames, ["k"], 2), expected)
 
 
@@ -222,14 +225,15 @@ def test_components_of_a_chain_a_star_and_loose_nodes(spark, draw):
     nodes = draw.sample(range(1000), 300)
     edges = [*zip(nodes[:150], nodes[1:151]), *((nodes[151], leaf) for leaf in nodes[151:220])]
     edges += [tuple(draw.sample(nodes[220:], 2)) for _ in range(30)]
-    frames = small_frame(spark, [(n,) for n in nodes], "node bigint"), small_frame(spark, edges, "node long, other long")
+    frames = small_frame(spark, [(n,) for n in nodes], "node long"), small_frame(spark, edges, "node long, other long")
     members = grouped(connected_components(*frames).select("component", "node").collect())
     assert {frozenset(node for node, in group) for group in members.values()} == components_of(nodes, edges)
 
 
 def test_gaps_are_filled_with_the_mean_of_their_neighbours(spark, either_limits):
     values = {0: 10.0, 5: 60.0, 30: 1.0, 32: 3.0}
-    chain, fan, small_gap, adrift = zip(range(5), range(1, 6)), product([2], range(10, 24)), [(30, 31), (31, 32)], (40, 41)
+    chain, fan = zip(range(5), range(1, 6)), product([2], range(10, 24))
+    small_gap, adrift = [(30, 31), (31, 32)], (40, 41)
     edges = [*chain, *fan, *small_gap, adrift]
     nodes = [(node, values.get(node)) for node in {50, *(node for edge in edges for node in edge)}]
     expected = [(node, min(node, 5 - node), 10.0 + 10 * node) for node in range(6)]

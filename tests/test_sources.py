@@ -38,7 +38,8 @@ def test_the_declared_survey_schema_is_that_of_the_table(spark, sample_dir):
 
 def test_survey_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path):
     path = tmp_path / "survey.csv"
-    path.write_text('Town,q.a,q/b,rice_price_unit_ssp,oil_stock_current,note\nNA,TRUE,0,NaN,,"a,\n""b"""\n x ,,NA,7,,""\n')
+    header = "Town,q.a,q/b,rice_price_unit_ssp,oil_stock_current,note\n"
+    path.write_text(header + 'NA,TRUE,0,NaN,,"a,\n""b"""\n x ,,NA,7,,""\n')
     loaded = survey_csv_scan(spark, str(path))
     assert loaded.columns[:3] == ["town", "q__a", "q__b"]
     assert [kind for _, kind in loaded.dtypes] == ["string", "int", "int", "double", "double", "string"]
@@ -100,7 +101,8 @@ def test_plain_polygons_without_ids_are_read(spark, tmp_path):
     lines = [{"type": "Feature", "properties": {"map_lab": name}, "geometry": polygon} for name in "AB"]
     (tmp_path / "layer.geojsonl").write_text("\n".join(map(json.dumps, lines)))
     layer = read_boundary_layer(spark, str(tmp_path / "layer.geojsonl"), "base")
-    assert_same_rows(layer.select("map_lab", "geom"), [(name, [[ring((0.0, 0.0), (1.5, 0.0), (0.0, 1.0))]]) for name in "AB"])
+    triangle = [[ring((0.0, 0.0), (1.5, 0.0), (0.0, 1.0))]]
+    assert_same_rows(layer.select("map_lab", "geom"), [("A", triangle), ("B", triangle)])
     assert layer.select("feature_id").dropna().distinct().count() == 2
 
 
