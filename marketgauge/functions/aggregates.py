@@ -118,5 +118,5 @@ def pearson(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 
 def exact_sum(value: Column) -> Column:
-    """A sum, to twelve decimals, that does not depend on the order in which tasks finish."""
-    return F.sum(value.cast("decimal(18, 12)"))
+    """A sum of the finite values, to twelve decimals, that does not depend on the order in which tasks finish."""
+    return F.zeroifnull(F.sum(value.try_cast("decimal(28, 12)")))

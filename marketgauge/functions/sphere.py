@@ -28,7 +28,7 @@ def great_circle_km(x1: ColumnOrName, y1: ColumnOrName, x2: ColumnOrName, y2: Co
         return F.pow(F.sin(F.radians(as_column(end) - as_column(start)) / 2), 2)
 
     term = haversine(y1, y2) + F.cos(F.radians(y1)) * F.cos(F.radians(y2)) * haversine(x1, x2)
-    return F.asin(F.sqrt(F.least(term, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+    return F.asin(F.sqrt(F.when(term > 1, 1.0).otherwise(term))) * (2 * EARTH_RADIUS_KM)
 
 
 def unit_vector(x: ColumnOrName = "x", y: ColumnOrName = "y") -> list[Column]:

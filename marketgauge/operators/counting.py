@@ -1,7 +1,7 @@
 """Exact quantiles and modes of groups of any size.
 
 Values are counted before the shuffle, and no task ever sees more of a group than the counts of its value
-bands or the distinct values of one narrow band.
+bands or the distinct values of a few narrow bands.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import ColumnOrName, any_of, as_column, named
 from marketgauge.operators.joins import join_on
 
@@ -28,7 +29,7 @@ def value_band(value: ColumnOrName) -> Column:
 def count_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
     """How often (``n``) each non-null ``value`` occurs in each group."""
     values = rows.select(*keys, as_column(value).alias("value")).where("value IS NOT NULL")
-    return values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy(*keys, "value").agg(row_count().alias("n"))
 
 
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float | Column]) -> DataFrame:
@@ -40,9 +41,7 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Map
     counts = counts.withColumn("_band", value_band("value"))
     group = Window.partitionBy(*keys)
     bands = counts.groupBy(*keys, "_band").agg(F.sum("n").alias("n"))
-    bands = bands.withColumns(
-        {"n_values": F.sum("n").over(group), "_end": F.sum("n").over(group.orderBy("_band"))}
-    )
+    bands = bands.withColumns({"n_values": F.sum("n").over(group), "_end": F.sum("n").over(group.orderBy("_band"))})
 
     positions = {name: (F.col("n_values") - 1) * F.lit(q).cast("double") for name, q in quantiles.items()}
     ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]
@@ -51,7 +50,8 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Map
     )
 
     in_band = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    near = join_on(counts, wanted, [*keys, "_band"]).withColumn("_end", F.col("_offset") + F.sum("n").over(in_band))
+    near = join_on(counts, wanted, [*keys, "_band"]).repartition(*keys)
+    near = near.withColumn("_end", F.col("_offset") + F.sum("n").over(in_band))
     return near.groupBy(*keys).agg(
         F.max("n_values").alias("n_values"),
         *named({name: _interpolate(position) for name, position in positions.items()}),

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import array_total, constant_array, int_array
 from marketgauge.operators.graph import connected_components
 from marketgauge.operators.joins import lookup
@@ -96,7 +97,7 @@ def _solve_on_graph(units: DataFrame) -> DataFrame:
     edges = materialize(
         cells.selectExpr("a AS node", "b AS other", "value").union(cells.selectExpr("b", "a", "-value"))
     )
-    nodes = materialize(edges.groupBy("node").agg(F.count(F.lit(1)).alias("degree"), F.sum("value").alias("load")))
+    nodes = materialize(edges.groupBy("node").agg(row_count().alias("degree"), F.sum("value").alias("load")))
     edges = edges.drop("value")
     solved = connected_components(nodes, edges).join(solve_laplacian(nodes, edges), "node")
     solved = solved.where("node.occasion = -1")

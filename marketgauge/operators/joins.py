@@ -13,6 +13,7 @@ from marketgauge.functions.columns import constant_array, quoted
 from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from marketgauge.sources.workspace import materialize
 
+ROW_OVERHEAD_BYTES = 32
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 4_096
 # Up to this many large groups are written into the plan as a filter; more are found by a join.
@@ -36,7 +37,7 @@ def full_join_all(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a table, as text, against the broadcast limit. This runs a job."""
-    size = frame.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    size = frame.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES.of(frame)
 
 
@@ -65,6 +66,8 @@ def salted_join(
     heaviest = facts.groupBy(*keys).count().where(F.col("count") > rows_per_part).orderBy(F.desc("count"))
     n_salts = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(MAX_SALTS))
     salts = F.broadcast(materialize(heaviest.limit(MAX_SALTED_KEYS).select(*keys, n_salts.alias("_salts"))))
+    if salts.isEmpty():
+        return join_on(facts, table, keys, how)
 
     parts = F.coalesce("_salts", F.lit(1))
     facts = join_on(facts, salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))

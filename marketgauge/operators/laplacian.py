@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.functions.aggregates import row_count
 from marketgauge.operators.graph import connected_components, hop_counts
 from marketgauge.operators.joins import split_by_group_size
 from marketgauge.operators.limits import MAX_GROUP_ROWS, task_count
@@ -30,8 +31,12 @@ def solve_laplacian(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     state = save_step(nodes.selectExpr("node", "degree", "0D AS value", "load AS residual", "load / degree AS step"))
     size = F.expr("coalesce(sum(residual * residual / degree), 0D)")
-    error = first_error = state.agg(size).first()[0]
-    while error > TOLERANCE * max(first_error, 1.0):
+    error, n_nodes = state.agg(size, row_count()).first()
+    # Without rounding, as many steps as there are nodes would always do.
+    goal, steps_left = TOLERANCE * max(error, 1.0), 10 * n_nodes
+    while error > goal:
+        if (steps_left := steps_left - 1) < 0:
+            raise ArithmeticError("the system has no solution")
         neighbours = edges.join(state.selectExpr("node AS other", "step"), "other")
         pulls = neighbours.groupBy("node").agg(F.sum("step").alias("pull"))
         state = state.join(pulls, "node", "left").withColumn("effect", F.expr("degree * step - zeroifnull(pull)"))
@@ -57,7 +62,7 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     around = materialize(around)
     links = around.where("value IS NULL").select("node", "other")
     equations = around.groupBy("node").agg(
-        F.count(F.lit(1)).alias("degree"),
+        row_count().alias("degree"),
         F.zeroifnull(F.sum("value")).alias("load"),
         (F.count("value") > 0).alias("anchored"),
         F.sort_array(F.collect_list(F.when(F.isnull("value"), F.col("other")))).alias("links"),

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import int_array, named, row_sum
 from marketgauge.functions.sphere import great_circle_km, unit_vector
 from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
@@ -79,7 +80,7 @@ def _useful_levels(targets: DataFrame) -> list[tuple[int, int]]:
     """
     levels = targets.withColumn("bits", F.explode(int_array(range(STEP_BITS, GRID_BITS + 1, STEP_BITS))))
     cells = levels.groupBy("bits", "group", _cell("bits")).count()
-    groups = cells.groupBy("bits", "group").agg(F.count(F.lit(1)).alias("cells"), F.max("count").alias("fullest"))
+    groups = cells.groupBy("bits", "group").agg(row_count().alias("cells"), F.max("count").alias("fullest"))
     sizes = groups.groupBy("bits").agg(F.sum("cells"), F.max("cells"), F.max("fullest")).collect()
 
     chosen: list[tuple[int, int]] = []
@@ -94,7 +95,7 @@ def _cells(targets: DataFrame, bits: int, parent_bits: int) -> DataFrame:
     """Each occupied cell with its parent, its number of targets and the box around their unit vectors."""
     corners = {f"{axis}_{bound.__name__}": bound(axis) for axis in AXES for bound in (F.min, F.max)}
     cells = targets.groupBy("group", _cell(parent_bits).alias("parent"), _cell(bits).alias("cell"))
-    return cells.agg(F.count(F.lit(1)).alias("n"), *named(corners))
+    return cells.agg(row_count().alias("n"), *named(corners))
 
 
 def _prune(candidates: DataFrame, search: Sequence[str], k: int) -> DataFrame:

@@ -17,6 +17,7 @@ from marketgauge.functions.geometry import (
     polygon_covers,
     shape_extent,
 )
+from marketgauge.operators.joins import salted_join
 from marketgauge.operators.limits import task_count
 
 MIN_AREA = 1e-9
@@ -56,7 +57,8 @@ def overlap_join(left: DataFrame, right: DataFrame, left_box: str, right_box: st
     """Every pair of rows whose boxes meet, once, through an equi-join on grid cells.
 
     A box belongs to the grid level whose cells just exceed it, and two boxes meet on the coarser of their
-    levels. So each touches at most four cells per level, whether it is a point or a country.
+    levels. So each touches at most four cells per level, whether it is a point or a country. Cells that very
+    many ``left`` boxes crowd into are salted.
     """
     left, right = _with_level(left, left_box), _with_level(right, right_box)
     left_levels, right_levels = (frame.agg(F.collect_set("_level")).first()[0] for frame in (left, right))
@@ -65,8 +67,8 @@ def overlap_join(left: DataFrame, right: DataFrame, left_box: str, right_box: st
 
     a, b, level = F.col(left_box), F.col(right_box), F.greatest("_left_level", "_level")
     first_shared_cell = _cell(level, *[_cell_number(F.greatest(a[s], b[s]), level) for s in ("xmin", "ymin")])
-    pairs = left_cells.join(right_cells, "_cell").where(boxes_meet(a, b) & (F.col("_cell") == first_shared_cell))
-    return pairs.drop("_cell", "_left_level", "_level")
+    pairs = salted_join(left_cells, right_cells, ["_cell"], spread_by=[left_box], how="inner")
+    return pairs.where(boxes_meet(a, b) & (F.col("_cell") == first_shared_cell)).drop("_cell", "_left_level", "_level")
 
 
 def covering_features(points: DataFrame, features: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def covering_features(points: DataFrame, features: DataFrame) -> DataFrame:
 
 def crop_to_boxes(features: DataFrame, windows: DataFrame) -> DataFrame:
     """Like ``crop_to_bbox`` for many boxes, each a ``window`` with its ``window_id``, and by ``feature_id``."""
-    pairs = overlap_join(windows, split_polygons(features.select("feature_id", "geom")), "window", "box")
+    pairs = overlap_join(split_polygons(features.select("feature_id", "geom")), windows, "box", "window")
     pairs = pairs.repartition(task_count(pairs), "window_id", "feature_id")
     shapes = pairs.groupBy("window_id", "feature_id", "window").agg(
         F.expr("sort_array(collect_list(struct(part, polygon))).polygon AS geom")

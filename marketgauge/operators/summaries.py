@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import group_median, group_mode, group_mode_count, row_count
@@ -61,8 +61,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
         return _aggregate(rows, keys, measures)
     rows, measures = _project_inputs(rows, keys, measures)
     small, large = split_by_group_size(rows, keys, MAX_GROUP_ROWS.of(rows), rows.columns, costly)
-    # Partial medians of scattered rows are larger than the rows themselves, so shuffle the rows.
-    summary = _aggregate(small.repartition(*keys), keys, measures)
+    summary = _summarise_whole_groups(small, keys, measures)
     return summary if large is None else summary.unionByName(_summarise_by_counting(large, keys, measures))
 
 
@@ -114,6 +113,22 @@ def _project_inputs(
     return rows.select(*columns.values()), restated
 
 
+def _summarise_whole_groups(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Take medians and modes in a window, and pick them up with the other aggregates without a second shuffle.
+
+    As aggregates they would be built, serialised and merged once per group and column, which for groups of a
+    few rows doubles the cost.
+    """
+    group = Window.partitionBy(*keys)
+    windowed = {name: m for name, m in measures.items() if m.aggregate in (group_median, group_mode)}
+    columns, restated = {}, dict(measures)
+    for name, measure in windowed.items():
+        results = {f"_{name}_{at}": measure.aggregate(value).over(group) for at, value in enumerate(measure.inputs)}
+        restated[name] = Measure(F.first, F.array(*results) if measure.is_array else next(iter(results)))
+        columns |= results
+    return _aggregate(rows.withColumns(columns), keys, restated)
+
+
 def _summarise_by_counting(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     ordinary = {name: measure for name, measure in measures.items() if not measure.needs_whole_group}
     summary = _aggregate(rows, keys, ordinary)
