@@ -12,6 +12,7 @@ from marketgauge.plans.sql import (
     answers,
     cells,
     exact_median,
+    known,
     latest,
     prices,
     same,
@@ -255,7 +256,7 @@ LEFT JOIN {stock_days(_VERSIONS, "interview_id, revision")} USING (interview_id,
 WHERE answer IS NOT NULL OR coalesce(price, stock_days, restock_days) IS NOT NULL"""
 
 _VENDOR_POINTS = ", ".join(
-    _gap_points(f"nullif({item}{suffix} - {item}_restock_duration, 'NaN')") + f" AS {item}_gap_score"
+    _gap_points(known(f"{item}{suffix} - {item}_restock_duration")) + f" AS {item}_gap_score"
     for item in ITEMS
     if (suffix := STOCK_SUFFIXES.get(item))
 )

@@ -14,17 +14,22 @@ RETAIL_DAYS = "COLUMNS(lambda c: regexp_matches(c, '_(stock_current|duration)$')
 ANSWERS = """COLUMNS(* EXCLUDE (interview_id, revision, survey_round, received_at, started_at, ended_at,
     enumerator_id, vendor_id, state, county, location, gps_x, gps_y, remarks))"""
 
-SCORES = f"""(SELECT survey_round, {MARKET}, nullif(COLUMNS(* EXCLUDE (survey_round, {MARKET})), 'NaN'::DOUBLE)
-    FROM published_scores)"""
 POSITIONS = f"""(SELECT {MARKET}, x, y FROM market_locations WHERE abs(x) <= 180 AND abs(y) <= 90
     QUALIFY row_number() OVER (PARTITION BY {MARKET} ORDER BY x, y) = 1)"""
 
 
+def known(value: str) -> str:
+    """NaN as null. A comparison with NaN would not do: DuckDB answers it from file statistics, which omit NaN."""
+    return f"IF(isnan({value}), NULL, {value})"
+
+
 def latest(deliveries: str) -> str:
     return f"(FROM {deliveries} QUALIFY row_number() OVER (PARTITION BY interview_id ORDER BY revision DESC) = 1)"
 
 
 CURRENT = latest("interviews")
+SCORES = f"""(SELECT survey_round, {MARKET}, {known(f"COLUMNS(* EXCLUDE (survey_round, {MARKET}))")}
+    FROM published_scores)"""
 
 
 def same(a: str, b: str, keys: str = MARKET) -> str:
@@ -39,7 +44,7 @@ def cells(source: str, keep: str, columns: str) -> str:
 
 
 def prices(source: str, keep: str) -> str:
-    return f"""(SELECT {keep}, replace(name, '_price_unit_ssp', '') AS item, nullif(value, 'NaN'::DOUBLE) AS price
+    return f"""(SELECT {keep}, replace(name, '_price_unit_ssp', '') AS item, {known("value")} AS price
         FROM {cells(source, keep, RETAIL_PRICES)})"""
 
 

@@ -113,11 +113,14 @@ def _with_hot_keys(interviews: pa.Table) -> pa.Table:
 
 
 def _with_blanks(table: pa.Table, keep: Sequence[str], random: np.random.Generator) -> pa.Table:
-    """Blank a few cells of each column. Deliveries of one interview are blanked alike, so copies stay copies."""
+    """Put null or NaN in a few cells. Deliveries of one interview are treated alike, so copies stay copies."""
     is_survey = "revision" in table.column_names
     source_row = np.unique(table["interview_id"], return_inverse=True)[1] if is_survey else np.arange(len(table))
 
     def blanked(column: pa.ChunkedArray) -> pa.ChunkedArray:
-        return pc.if_else(random.random(len(table))[source_row] < (0.001 if is_survey else 0.04), None, column)
+        draws = random.random(len(table))[source_row]
+        if column.type == pa.float64():
+            column = pc.if_else(draws > 0.98, np.nan, column)
+        return pc.if_else(draws < (0.001 if is_survey else 0.04), None, column)
 
     return pa.table({name: table[name] if name in keep else blanked(table[name]) for name in table.column_names})

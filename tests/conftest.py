@@ -46,7 +46,7 @@ def larger_dir() -> str:
 
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The sample tables with extra nulls and repeats, and one market and one enumerator that hold a third."""
+    """The sample tables with extra nulls, NaN and repeats; one market and one enumerator hold a third."""
     return write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))
 
 

@@ -143,12 +143,14 @@ def test_pairs_are_formed_once(spark, draw, either_limits):
     assert_same_rows(pairs.selectExpr("k", "a.id AS a", "b.id AS b"), expected)
 
 
-def test_no_near_duplicate_is_missed(spark, draw, either_limits):
-    cells = [None, math.nan, 0.0, -0.0, 1.0, 2.0]
-    originals = [draw.choices(cells, k=12) for _ in range(4)]
+@pytest.mark.parametrize("n_originals", [4, 100])
+def test_no_near_duplicate_is_missed(spark, draw, either_limits, n_originals):
+    # All originals agree on the first hand of the first deal, so that it is crowded with or without near-duplicates.
+    cells, alike = [None, math.nan, 0.0, -0.0, 1.0, 2.0, 3.0, 4.0], random.Random(0).sample(range(12), 12)[::3]
+    originals = [[1.0 if at in alike else draw.choice(cells) for at in range(12)] for _ in range(n_originals)]
     rows = [
-        (number, draw.choice(["a", None]), *(draw.choice(cells) if draw.random() < 0.15 else c for c in original))
-        for number, original in enumerate(originals * 25)
+        (number, draw.choice(["a", None]), *(draw.choice(cells) if draw.random() < 0.05 else c for c in original))
+        for number, original in enumerate(originals * (200 // n_originals))
     ]
     columns = [f"c{number}" for number in range(12)]
     frame = small_frame(spark, rows, "id int, k string, " + ", ".join(f"{name} double" for name in columns))
