@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,7 @@ class LinearModel:
         prior = small_frame(examples.sparkSession, neutral, ", ".join(f"{name} double" for name in columns))
         rows = prior.union(examples.select(columns))
         rows = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-        family = "binomial" if logistic else "gaussian"
-        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE)
+        estimator = (LogisticRegression if logistic else LinearRegression)(weightCol="weight", regParam=RIDGE)
         fitted = estimator.fit(materialize(rows.select("features", "label", "weight")))
         values = [fitted.intercept, *fitted.coefficients]
         return cls({name: round(float(value), DECIMALS) for name, value in zip([INTERCEPT, *features], values)})

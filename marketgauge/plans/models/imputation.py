@@ -1,12 +1,14 @@
 """An estimate of every price, whether or not a vendor reported it.
 
-A log price is modelled as the item's national level that round, plus how dear the market is in general,
-plus how dear this item is there. Each of the three means leaves the estimated cell out, so the error on the
-observed cells is a true held-out error, at the cost of no more than one pass.
+A log price is modelled as the item's national median that round, plus how dear the market is in general,
+plus how dear this item is there. Each of the three parts leaves the estimated cell out, so the error on the
+observed cells is a true held-out error, without fitting the model once per fold.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from marketgauge.sources.workspace import materialize, output_folder
 UNIT = 1_000_000
 # An effect is pulled towards the more general one as if it had this many further cells that agree with it.
 PRIOR_CELLS = 0.5
+# A price that is off by more than a factor of three counts as off by three, so that slips do little harm.
+MAX_PREMIUM = round(math.log(3) * UNIT)
+ITEM_ROUND = ["item", ROUND]
 
 
 def impute_prices(interviews: DataFrame) -> DataFrame:
@@ -36,16 +41,16 @@ def impute_prices(interviews: DataFrame) -> DataFrame:
     def cells(rows: DataFrame) -> DataFrame:
         return unpack(rows, "item", form.prices, "observed").withColumn("log", F.floor(F.log("observed") * UNIT))
 
-    # One row per item and round, however many markets there are.
-    levels = cells(panel).groupBy("item", ROUND).agg(F.sum("log").alias("round_sum"), F.count("log").alias("round_n"))
-    all_rounds = {f"item_{part}": F.sum(f"round_{part}").over(Window.partitionBy("item")) for part in ("sum", "n")}
-    levels = materialize(levels.withColumns(all_rounds).where("item_n > 0"))
-    by_market = panel.repartition(task_count(panel), *MARKET)
-    rows = lookup(cells(by_market), levels, ["item", ROUND], spread_by=MARKET, how="inner")
+    by_market = cells(panel.repartition(task_count(panel), *MARKET))
+    rows = lookup(by_market, _national_levels(cells(panel)), ITEM_ROUND, spread_by=MARKET, how="inner")
 
-    this_round = _mean_of_others("log", F.col("round_sum"), F.col("round_n"))
+    # Taking a cell out of the lower half moves the lower median up by one place.
+    own, has_others = F.col("log"), F.col("round_n") > F.isnotnull("log").cast("int")
+    this_round = F.when(has_others, F.when(own <= F.col("lower"), F.col("upper")).otherwise(F.col("lower")))
     national = F.coalesce(this_round, _mean_of_others("log", F.col("item_sum"), F.col("item_n")), F.lit(0))
-    rows = rows.withColumn("premium", F.floor(F.col("log") - this_round))
+    premium = own - this_round
+    tamed = F.when(premium > MAX_PREMIUM, MAX_PREMIUM).when(premium < -MAX_PREMIUM, -MAX_PREMIUM).otherwise(premium)
+    rows = rows.withColumn("premium", tamed)
     effect = F.lit(0)
     for scope in (MARKET, (*MARKET, "item")):
         window = Window.partitionBy(*scope)
@@ -56,10 +61,10 @@ def impute_prices(interviews: DataFrame) -> DataFrame:
 
 def imputation_errors(prices: DataFrame) -> DataFrame:
     """The mean absolute log error of the estimates, and of guessing the median of the same item and round."""
-    observed, cell = prices.where("observed IS NOT NULL"), ["item", ROUND]
-    guesses = materialize(exact_quantiles(observed, cell, "observed", {"guess": 0.5}))
+    observed = prices.where("observed IS NOT NULL")
+    guesses = materialize(exact_quantiles(observed, ITEM_ROUND, "observed", {"guess": 0.5}))
     errors = {f"{name}_error": F.expr(f"avg(abs(ln({name} / observed)))") for name in ("estimate", "guess")}
-    return lookup(observed, guesses, cell, spread_by=MARKET).agg(row_count().alias("n_observed"), *named(errors))
+    return lookup(observed, guesses, ITEM_ROUND, spread_by=MARKET).agg(row_count().alias("n_observed"), *named(errors))
 
 
 def price_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,5 +75,17 @@ def price_imputation(spark: SparkSession, data_dir: str, output: str | None = No
     return prices
 
 
+def _national_levels(cells: DataFrame) -> DataFrame:
+    """One row per item and round: its two middle log prices, and the sum and count of the item's in all rounds."""
+    place, last_place = F.floor(F.col("n_values") / 2), F.greatest(F.col("n_values") - 1, F.lit(1))
+    places = {"lower": F.greatest(place - 1, F.lit(0)) / last_place, "upper": place / last_place}
+    middles = exact_quantiles(cells, ITEM_ROUND, "log", places)
+    middles = middles.select(*ITEM_ROUND, *named({name: F.rint(name).cast("bigint") for name in places}))
+
+    rounds = cells.groupBy(*ITEM_ROUND).agg(F.sum("log").alias("round_sum"), F.count("log").alias("round_n"))
+    items = {f"item_{part}": F.sum(f"round_{part}").over(Window.partitionBy("item")) for part in ("sum", "n")}
+    return materialize(rounds.withColumns(items).where("item_n > 0").join(middles, ITEM_ROUND, "left"))
+
+
 def _mean_of_others(own: str, total: Column, count: Column) -> Column:
     return F.try_divide(total - F.zeroifnull(own), count - F.isnotnull(own).cast("int"))

@@ -77,6 +77,23 @@ def test_a_price_has_no_influence_on_its_own_estimate(spark):
     assert len(before) == 5 * 3 and all(0 < estimate < np.inf for estimate in before.values())
 
 
+def test_a_few_wild_prices_do_not_spoil_the_other_estimates(spark):
+    rows = [
+        interview(10 * market + month, location=str(market), survey_round=month, rice_price_unit_ssp=100.0)
+        for market in range(5)
+        for month in range(10)
+    ]
+    rows[0]["rice_price_unit_ssp"] = 1e12
+    assert table_of(impute_prices(survey(spark, rows))).estimate.between(99, 115).all()
+
+
+def test_a_logistic_fit_converges_on_heavily_weighted_patterns(spark):
+    chances = {x / 10: 1 / (1 + np.exp(4 - 0.6 * x)) for x in range(11)}
+    rows = [(x, label, 1e7 * abs(1 - label - chance)) for x, chance in chances.items() for label in (0, 1)]
+    model = LinearModel.fit(small_frame(spark, rows, "x double, label int, weight double"), ["x"], logistic=True)
+    assert list(model.coefficients.values()) == pytest.approx([-4, 6], rel=0.01)
+
+
 def test_shortage_risks_beat_a_constant_and_ignore_the_last_round(spark, larger_dir, folder, tmp_path):
     risks = shortage_risk_model(spark, larger_dir, str(folder))
     tested = table_of(risks).dropna(subset="actual")
