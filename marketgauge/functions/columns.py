@@ -68,6 +68,11 @@ def record(**fields: Column) -> Column:
     return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
 
 
+def fields_of(value: Column) -> Column:
+    """Each field of a struct as a column of its own, with the struct evaluated once. For use in ``select``."""
+    return F.inline(F.array(value))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -41,3 +41,8 @@ def points_from_xy(frame: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Add a ``point`` geometry and its ``srid``, keeping the coordinates. It is null without both."""
     point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
     return frame.withColumns({"point": F.when(F.isnotnull(x) & F.isnotnull(y), point), "srid": F.lit(WGS84_SRID)})
+
+
+def point_coordinates(point: ColumnOrName) -> list[Column]:
+    """The columns ``x`` and ``y`` of a point."""
+    return [as_column(point)[axis].alias(axis) for axis in "xy"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import int_array, record, with_evaluated
+from marketgauge.functions.columns import fields_of, int_array, record, with_evaluated
 from marketgauge.functions.geometry import (
     BOX_SIDES,
     boxes_meet,
@@ -32,7 +32,7 @@ def total_extent(boxes: DataFrame) -> DataFrame:
 
 def layer_bbox(layer: DataFrame, pad: float = 0.0) -> Column:
     """The padded extent of a whole layer, as a constant box whose sides are null if it has no vertices."""
-    sides = total_extent(layer.select(F.inline(F.array(shape_extent("geom"))))).first()
+    sides = total_extent(layer.select(fields_of(shape_extent("geom")))).first()
     return pad_box(record(**{name: F.lit(side).cast("double") for name, side in zip(BOX_SIDES, sides)}), pad)
 
 
@@ -44,7 +44,7 @@ def crop_to_bbox(features: DataFrame, box: Column) -> DataFrame:
 
 def with_centroid(features: DataFrame) -> DataFrame:
     """Add the ``area`` of each ``geom`` and its centroid ``x``, ``y``."""
-    return features.select("*", F.inline(F.array(polygon_centroid("geom"))))
+    return features.select("*", fields_of(polygon_centroid("geom")))
 
 
 def split_polygons(features: DataFrame) -> DataFrame:

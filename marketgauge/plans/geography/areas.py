@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
-from marketgauge.functions.columns import array_total, named
+from marketgauge.functions.columns import array_total, fields_of, named
 from marketgauge.functions.geometry import edge_length, perimeter, ring_edges, shape_extent
 from marketgauge.method.standard import WEAK_BELOW
 from marketgauge.operators.graph import both_directions, connected_components
@@ -30,7 +30,7 @@ def measure_areas(boundaries: DataFrame) -> DataFrame:
         "perimeter": F.when(has_shape, perimeter("geom")),
     }
     return with_centroid(boundaries).select(
-        "feature_id", "layer", *named(figures), "x", "y", F.inline(F.array(shape_extent("geom")))
+        "feature_id", "layer", *named(figures), "x", "y", fields_of(shape_extent("geom"))
     )
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import labels_where, named, with_evaluated
+from marketgauge.functions.columns import fields_of, named, with_evaluated
 from marketgauge.functions.geometry import BOX_SIDES, bbox_polygon, land_extent, pad_box, polygon_centroid, shape_extent
 from marketgauge.functions.labels import fill_missing_label, recode_values, wrap_label
 from marketgauge.functions.sphere import points_from_xy
@@ -20,6 +20,17 @@ from marketgauge.sources.tables import read_spread, select_layers
 from marketgauge.sources.workspace import materialize, output_folder
 
 
+def filter_disputed(areas: DataFrame) -> DataFrame:
+    """The areas that are marked, exactly, as disputed."""
+    return areas.where(F.col("disp_area") == "YES")
+
+
+def filter_neighbours(areas: DataFrame, style: MapStyle) -> DataFrame:
+    """All areas but the home country. One without a name gets the default name first, and so stays."""
+    areas = areas.withColumn("map_lab", fill_missing_label("map_lab", style.unnamed_area))
+    return areas.where(F.col("map_lab") != style.home_country)
+
+
 class BaseMap:
     """The layers under the market points. Creating it checks the boundary table; the countries are cropped once."""
 
@@ -40,32 +51,32 @@ class BaseMap:
 
     def layers(self) -> DataFrame:
         """Every feature of every ``map_layer``, with its attributes, ``geom``, ``area`` and extent."""
-        countries = self.countries.drop("x", "y").select("*", F.inline(F.array(land_extent("geom", self.box))))
-        own_layers = labels_where({"base": F.lit(True), "disputed": F.col("disp_area") == "YES"})
-
+        countries = self.countries.drop("x", "y").select("*", fields_of(land_extent("geom", self.box)))
         inland = select_layers(self.boundaries, "counties", "states")
         inland = with_evaluated(inland, "area", polygon_centroid("geom")["area"]).where(F.col("area") >= MIN_AREA)
-        inland = inland.select("*", F.col("layer").alias("map_layer"), F.inline(F.array(shape_extent("geom"))))
+        inland = inland.select("*", fields_of(shape_extent("geom")))
 
         frame = total_extent(countries).where("xmin IS NOT NULL").withColumn("geom", bbox_polygon(F.struct(*BOX_SIDES)))
-        frame = frame.selectExpr("*", "'frame' AS map_layer", "(xmax - xmin) * (ymax - ymin) AS area")
-        features = countries.withColumn("map_layer", F.explode(own_layers)).unionByName(inland)
-        return features.unionByName(frame, allowMissingColumns=True).drop("layer")
+        frame = frame.selectExpr("*", "(xmax - xmin) * (ymax - ymin) AS area")
+
+        layers = inland
+        for name, layer in {"base": countries, "disputed": filter_disputed(countries), "frame": frame}.items():
+            layers = layers.unionByName(layer.withColumn("layer", F.lit(name)), allowMissingColumns=True)
+        return layers.withColumnRenamed("layer", "map_layer")
 
     def scale_bar_anchor(self) -> DataFrame:
         """The point, just below the counties' lower left corner, at which the scale bar starts."""
-        counties = select_layers(self.boundaries, "counties").select(F.inline(F.array(shape_extent("geom"))))
+        counties = select_layers(self.boundaries, "counties").select(fields_of(shape_extent("geom")))
         anchor = {"x": F.col("xmin"), "y": F.col("ymin") - self.style.scale_bar_drop}
         return total_extent(counties).select(*named(anchor))
 
     def neighbour_labels(self) -> DataFrame:
         """The text and position of a label for each cropped area other than the home country."""
-        areas = self.countries.withColumn("map_lab", fill_missing_label("map_lab", self.style.unnamed_area))
         texts = {
             "lab_wrap": wrap_label("map_lab", self.style.label_width),
             "short_name": recode_values("map_lab", self.style.country_short_names),
         }
-        neighbours = areas.where(F.col("map_lab") != self.style.home_country)
+        neighbours = filter_neighbours(self.countries, self.style)
         return neighbours.select("feature_id", "adm0_name", "iso3", "disp_area", "map_lab", *named(texts), "x", "y")
 
     def publish_layers(self, folder: Folder) -> DataFrame:

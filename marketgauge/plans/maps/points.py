@@ -16,7 +16,7 @@ from marketgauge.functions.labels import (
     pillar_title,
     score_label,
 )
-from marketgauge.functions.sphere import is_position, points_from_xy
+from marketgauge.functions.sphere import is_position, point_coordinates, points_from_xy
 from marketgauge.method.standard import WEIGHTS
 from marketgauge.operators.joins import join_on
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
@@ -42,7 +42,7 @@ def market_positions(locations: DataFrame) -> DataFrame:
     markets = points.groupBy(*MARKET).agg(
         F.min("point").alias("position"), F.sum("n").alias("n_listings"), F.count("point").alias("n_positions")
     )
-    return markets.select(*MARKET, "position.x", "position.y", "n_listings", "n_positions")
+    return markets.select(*MARKET, *point_coordinates("position"), "n_listings", "n_positions")
 
 
 def placed_totals(scores: DataFrame, locations: DataFrame) -> DataFrame:

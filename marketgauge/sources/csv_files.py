@@ -89,12 +89,8 @@ def rename_admin_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
-    """Judge by the ending of the path or of the first file below it."""
-    folder = Folder(spark, path)
-    names = folder.names()
-    if names and "=" in names[0] and not path.endswith(names[0]):
-        return _holds_csv(spark, str(folder / names[0]))
-    return any(name.lower().endswith(CSV_ENDINGS) for name in [folder.path, *names[:1]])
+    """Judge by the ending of a file below the path or, for a pattern, of the path itself."""
+    return (Folder(spark, path).first_data_file() or path).lower().endswith(CSV_ENDINGS)
 
 
 def _read_text_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:

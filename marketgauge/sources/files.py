@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+
 
 def unique_name(stem: str) -> str:
     return f"{stem}-{uuid4().hex[:16]}"
@@ -49,7 +51,16 @@ class Folder:
         file_system, path = self._resolve()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def first_data_file(self) -> str | None:
+        """The name of one file below this folder that is not hidden, found without listing them all."""
+        file_system, path = self._resolve()
+        files = file_system.listFiles(path, True) if file_system.exists(path) else None
+        while files is not None and files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith(HIDDEN):
+                return name
+        return None
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that must not exist yet."""
