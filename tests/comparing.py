@@ -18,7 +18,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
-            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            # Without the option, DuckDB skips range checks that the file's statistics, which omit NaN, satisfy.
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 

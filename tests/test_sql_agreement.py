@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,9 +18,21 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir) -> dict[str, Future]:
+    """The outcome of each selected comparison. They run side by side, because planning uses only one core."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, rough_dir), sql_of(name), rough_dir)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in reversed(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_gives_what_its_sql_gives(spark, rough_dir, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), sql_of(name), rough_dir)
+def test_job_gives_what_its_sql_gives(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
