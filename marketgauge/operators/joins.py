@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import constant_array, quoted
 from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from marketgauge.sources.workspace import materialize
+from marketgauge.sources.workspace import materialize, small_frame
 
 ROW_OVERHEAD_BYTES = 32
 MAX_SALTED_KEYS = 10_000
@@ -60,19 +60,32 @@ def salted_join(
     """Shuffle join that splits the heaviest keys of ``facts`` and copies their ``table`` rows to each part.
 
     Every other key holds less than one row in ``MAX_SALTED_KEYS`` and is joined as it is. The part of a row
-    is a hash of its ``spread_by`` columns, so a retried task sends it to the same place.
+    is a hash of its ``spread_by`` columns, so a retried task sends it to the same place. The keys must have
+    the same types on both sides.
     """
     rows_per_part = MAX_GROUP_ROWS.of(facts)
-    heaviest = facts.groupBy(*keys).count().where(F.col("count") > rows_per_part).orderBy(F.desc("count"))
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(MAX_SALTS))
-    salts = F.broadcast(materialize(heaviest.limit(MAX_SALTED_KEYS).select(*keys, n_salts.alias("_salts"))))
-    if salts.isEmpty():
+    heaviest = _large_groups(facts, keys, rows_per_part).orderBy(F.desc("group_rows")).take(MAX_SALTED_KEYS)
+    if not heaviest:
         return join_on(facts, table, keys, how)
+    sizes = F.broadcast(small_frame(facts.sparkSession, heaviest, "_group bigint, _rows bigint"))
+    n_parts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_part), F.lit(MAX_SALTS))
 
-    parts = F.coalesce("_salts", F.lit(1))
-    facts = join_on(facts, salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
-    table = join_on(table, salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return join_on(facts.drop("_salts"), table.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(sizes, F.xxhash64(*keys) == F.col("_group"), "left").select(*side.columns, salt.alias("_salt"))
+
+    one_part, every_part = F.pmod(F.xxhash64(*spread_by), n_parts), F.explode(F.sequence(F.lit(0), n_parts - 1))
+    return join_on(salted(facts, one_part), salted(table, every_part), [*keys, "_salt"], how).drop("_salt")
+
+
+def left_join_to_many(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left join to a ``table`` that may itself be skewed, which adaptive execution cannot split on that side."""
+    few, many = split_by_group_size(table, keys, MAX_GROUP_ROWS.of(table), spread_by)
+    if many is None:
+        return join_on(rows, table, keys, "left")
+    hot_keys = many.select(*keys).distinct()
+    usual = join_on(join_on(rows, hot_keys, keys, "left_anti"), few, keys, "left")
+    hot = lookup(many.drop("group_rows"), join_on(rows, hot_keys, keys, "left_semi"), keys, spread_by, "inner")
+    return usual.unionByName(hot)
 
 
 def split_by_group_size(
@@ -84,8 +97,8 @@ def split_by_group_size(
     keys; should two share one, both are taken for as large as they are together, which does no harm.
     Rows that are ``costly`` to compute are materialized if they have to be split.
     """
-    group = F.xxhash64(*keys).alias("_group")
-    large = rows.groupBy(group).agg(row_count().alias("group_rows")).where(F.col("group_rows") > max_rows)
+    group = F.xxhash64(*keys)
+    large = _large_groups(rows, keys, max_rows)
     listed = large.take(MAX_LISTED_GROUPS + 1)
     if not listed:
         return rows, None
@@ -93,7 +106,13 @@ def split_by_group_size(
         sizes = F.map_from_arrays(*[constant_array(column, "bigint") for column in zip(*listed)])
         marked = rows.withColumn("group_rows", sizes[group])
     else:
-        marked = lookup(rows.select("*", group), materialize(large), ["_group"], spread_by).drop("_group")
+        large = materialize(large.withColumnRenamed("_group", "_hash"))
+        marked = lookup(rows.withColumn("_hash", group), large, ["_hash"], spread_by).drop("_hash")
     marked = materialize(marked) if costly else marked
     is_small = F.col("group_rows").isNull()
     return marked.where(is_small).drop("group_rows"), marked.where(~is_small)
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).agg(row_count().alias("group_rows"))
+    return sizes.where(F.col("group_rows") > max_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
 from marketgauge.operators.graph import connected_components, hop_counts
-from marketgauge.operators.joins import split_by_group_size
+from marketgauge.operators.joins import lookup, split_by_group_size
 from marketgauge.operators.limits import MAX_GROUP_ROWS, task_count
 from marketgauge.session import send_with_tasks
 from marketgauge.sources.workspace import materialize, save_step
@@ -68,7 +68,7 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.isnull("value"), F.col("other")))).alias("links"),
     )
     gaps = materialize(connected_components(equations, links))
-    gaps = gaps.join(gaps.where("anchored").select("component").distinct(), "component", "left_semi")
+    gaps = lookup(gaps, gaps.where("anchored").select("component").distinct(), ["component"], ["node"], "inner")
 
     small, large = split_by_group_size(gaps, ["component"], MAX_GROUP_ROWS.of(gaps), spread_by=["node"])
     small = small.repartition(task_count(small), "component")

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+SETTING_PREFIX = "spark.marketgauge."
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -21,13 +23,13 @@ class Limit:
 
 
 # The most rows of one group that a task may hold; larger groups are split.
-MAX_GROUP_ROWS = Limit("spark.marketgauge.maxGroupRows", 20_000)
+MAX_GROUP_ROWS = Limit(SETTING_PREFIX + "maxGroupRows", 20_000)
 # The largest table that is sent to every executor, measured as text.
-MAX_BROADCAST_BYTES = Limit("spark.marketgauge.maxBroadcastBytes", 32 * 1024 * 1024)
+MAX_BROADCAST_BYTES = Limit(SETTING_PREFIX + "maxBroadcastBytes", 32 * 1024 * 1024)
 # The most rows on each side of a tile in which rows are compared with each other.
-MAX_TILE_ROWS = Limit("spark.marketgauge.maxTileRows", 64)
+MAX_TILE_ROWS = Limit(SETTING_PREFIX + "maxTileRows", 64)
 # The most unknowns of a linear system that is solved as one dense matrix.
-MAX_DENSE_UNKNOWNS = Limit("spark.marketgauge.maxDenseUnknowns", 2_000)
+MAX_DENSE_UNKNOWNS = Limit(SETTING_PREFIX + "maxDenseUnknowns", 2_000)
 
 
 def task_count(frame: DataFrame) -> int:

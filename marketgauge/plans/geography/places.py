@@ -12,7 +12,7 @@ from marketgauge.functions.columns import first_match, int_array
 from marketgauge.functions.labels import diverging_scale
 from marketgauge.functions.sphere import is_position
 from marketgauge.method.standard import WEAK_BELOW
-from marketgauge.operators.joins import join_on
+from marketgauge.operators.joins import join_on, lookup, salted_join
 from marketgauge.operators.nearest import nearest_points
 from marketgauge.operators.revisions import first_per_key, survey_rounds
 from marketgauge.operators.spatial import covering_features
@@ -22,10 +22,15 @@ from marketgauge.sources.tables import boundary_layer_scan, read_locations, read
 from marketgauge.sources.workspace import materialize
 
 
+def with_county(markets: DataFrame, counties: DataFrame) -> DataFrame:
+    """Add the ``feature_id`` of the county that covers each row's point, the lowest if several do."""
+    covered = materialize(covering_features(markets.where(is_position()), counties))
+    return lookup(markets, covered, ["x", "y"], spread_by=MARKET)
+
+
 def check_counties(locations: DataFrame, counties: DataFrame) -> DataFrame:
     """Each listing with the county feature that covers its point, and whether that is the listed county."""
     names = counties.selectExpr("feature_id", "state AS found_state", "county AS found_county")
-    found = covering_features(locations.where(is_position()), counties).join(names, "feature_id")
     status = first_match(
         [
             (~is_position(), "no_position"),
@@ -33,7 +38,7 @@ def check_counties(locations: DataFrame, counties: DataFrame) -> DataFrame:
             (F.expr("state <=> found_state AND county <=> found_county"), "match"),
         ]
     )
-    rows = locations.join(found, ["x", "y"], "left")
+    rows = lookup(with_county(locations, counties), names, ["feature_id"], spread_by=[*MARKET, "x", "y"])
     return rows.select(*MARKET, "x", "y", *names.columns, status.otherwise("mismatch").alias("status"))
 
 
@@ -44,8 +49,7 @@ def market_county_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colour_counties(scores: DataFrame, locations: DataFrame, counties: DataFrame) -> DataFrame:
     """For every county feature and round, the mean total of the markets that lie inside it."""
-    positions = market_positions(locations).where("x IS NOT NULL")
-    homes = positions.join(covering_features(positions, counties), ["x", "y"]).select(*MARKET, "feature_id")
+    homes = with_county(materialize(market_positions(locations)), counties).select(*MARKET, "feature_id")
     means = join_on(scores, homes, MARKET).groupBy("feature_id", ROUND)
     means = means.agg(F.count(TOTAL).alias("n_scored"), F.avg(TOTAL).alias("mean_total"))
 
@@ -73,7 +77,7 @@ def find_alternatives(scores: DataFrame, locations: DataFrame, k: int = 3) -> Da
     destinations = first_per_key(functional.withColumnsRenamed(to_names), [ROUND, "to_x", "to_y"], *by_name, n=k)
     nearness = F.row_number().over(Window.partitionBy(ROUND, "x", "y").orderBy("distance_km", *by_name))
     best = routes.join(destinations, [ROUND, "to_x", "to_y"]).withColumn("nearness", nearness)
-    return weak.join(best.where(F.col("nearness") <= k), [ROUND, "x", "y"]).select(
+    return salted_join(weak, best.where(F.col("nearness") <= k), [ROUND, "x", "y"], MARKET, "inner").select(
         *MARKET_ROUND, "nearness", *[to_names[key] for key in MARKET], "to_total", "distance_km"
     )
 

@@ -18,14 +18,14 @@ from marketgauge.functions.labels import (
 )
 from marketgauge.functions.sphere import is_position, point_coordinates, points_from_xy
 from marketgauge.method.standard import WEIGHTS
-from marketgauge.operators.joins import join_on
+from marketgauge.operators.joins import join_on, left_join_to_many, lookup
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.sources.csv_files import load_locations, load_scores
 from marketgauge.sources.files import Folder
 from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL, require_columns
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_locations, read_published_scores, read_spread
-from marketgauge.sources.workspace import output_folder
+from marketgauge.sources.workspace import materialize, output_folder
 
 # The top of each map's colour scale.
 TOTAL_SCALE = {TOTAL: 100}
@@ -53,10 +53,9 @@ def placed_totals(scores: DataFrame, locations: DataFrame) -> DataFrame:
 
 def check_market_list(locations: DataFrame, style: MapStyle = DEFAULT_STYLE) -> DataFrame:
     """Each listed market with its display name, its position, and how many others share that position."""
-    markets = market_positions(locations)
-    placed, unplaced = markets.where("x IS NOT NULL"), markets.where("x IS NULL")
-    sharing = placed.groupBy("x", "y").agg((row_count() - 1).alias("n_sharing"))
-    markets = placed.join(sharing, ["x", "y"]).unionByName(unplaced.withColumn("n_sharing", F.lit(0)))
+    markets = materialize(market_positions(locations))
+    shared = markets.where("x IS NOT NULL").groupBy("x", "y").agg((row_count() - 1).alias("n_sharing"))
+    markets = lookup(markets, shared.where("n_sharing > 0"), ["x", "y"], spread_by=MARKET).fillna({"n_sharing": 0})
     name = clean_market_label("location", style.market_replacements)
     return markets.select(*MARKET, name.alias("name"), "x", "y", "n_listings", "n_positions", "n_sharing")
 
@@ -73,7 +72,7 @@ def market_points(spark: SparkSession, data_dir: str, output: str | None = None)
 def score_location_left_join(scores: DataFrame, locations: DataFrame, style: MapStyle = DEFAULT_STYLE) -> DataFrame:
     """Add the display ``name`` and the coordinates, as listed. Each listing gives a row; unlisted markets stay."""
     name = clean_market_label("location", style.market_replacements)
-    return join_on(scores, locations.select(*MARKET, name.alias("name"), "x", "y"), MARKET, "left")
+    return left_join_to_many(scores, locations.select(*MARKET, name.alias("name"), "x", "y"), MARKET, ["x", "y"])
 
 
 def pillar_unpivot(scores: DataFrame, scales: Mapping[str, float]) -> DataFrame:

@@ -16,7 +16,7 @@ from marketgauge.functions.aggregates import exact_sum, group_median, group_mode
 from marketgauge.functions.columns import array_total, bind, named
 from marketgauge.functions.times import interview_minutes
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.operators.joins import lookup
+from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.operators.near_duplicates import count_unshared_hands, with_hands
 from marketgauge.operators.running import counts_below
 from marketgauge.operators.summaries import Measure, summarise
@@ -55,10 +55,11 @@ def interview_signals(interviews: DataFrame, locations: DataFrame) -> DataFrame:
         "price_deviation": _mean_difference(prices, "usual_prices", lambda a, b: F.abs(F.log(a / b))),
         "answer_deviation": _mean_difference(answers, "usual_answers", lambda a, b: (a != b).cast("int")),
     }
+    timed = salted_join(rows, overlapping_slots(rows), TIME_SLOT, spread_by=["interview_id"])
     return (
         lookup(rows, peers, MARKET_ROUND, spread_by=["interview_id"])
-        .select(*IDENTITY, *TIME_SLOT[1:], *named(own))
-        .join(overlapping_slots(rows), list(TIME_SLOT), "left")
+        .select(*IDENTITY, *named(own))
+        .join(timed.select("interview_id", "n"), "interview_id")
         .join(check_positions(rows, locations), "interview_id")
         .join(count_unshared_hands(rows, "interview_id"), "interview_id", "left")
         .withColumns({"overlaps_another": F.isnotnull("n"), "copied_parts": N_PARTS - F.zeroifnull("n_unshared")})
@@ -81,7 +82,7 @@ def rank_by_surprise(signals: DataFrame) -> DataFrame:
         F.expr("max(IF(surprise > 0, struct(surprise, signal), NULL)).signal AS main_signal"),
     )
     scored = materialize(signals.join(scored, "interview_id").withColumn("negated", -F.col("suspicion")))
-    ranked = scored.join(counts_below(scored, [ROUND], "negated", "n_ahead"), [ROUND, "negated"])
+    ranked = salted_join(scored, counts_below(scored, [ROUND], "negated", "n_ahead"), [ROUND, "negated"], IDENTITY)
     return ranked.withColumn("suspicion_rank", F.col("n_ahead") + 1).drop("negated", "n_ahead")
 
 

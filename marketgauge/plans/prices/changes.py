@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import pearson, row_count
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.operators.joins import join_on
+from marketgauge.operators.joins import salted_join
 from marketgauge.operators.pairs import pair_up
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, in_round, price_panel
@@ -43,7 +43,7 @@ def find_price_spikes(interviews: DataFrame, factor: float = 1.5) -> DataFrame:
     spikes = materialize(cells.where(F.col("price") > F.col("baseline") * factor))
 
     nearby = [ROUND, *COUNTY, "item"]
-    return join_on(spikes, spikes.groupBy(*nearby).agg(row_count().alias("n_county_alerts")), nearby)
+    return salted_join(spikes, spikes.groupBy(*nearby).agg(row_count().alias("n_county_alerts")), nearby, MARKET)
 
 
 def price_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from marketgauge.functions.aggregates import group_median, row_count
 from marketgauge.functions.columns import any_of, first_match, labels_where, named, row_sum
 from marketgauge.method.standard import WEAK_BELOW, WEIGHTS
 from marketgauge.operators.areas import AREA, at_every_area_level
-from marketgauge.operators.joins import join_on
+from marketgauge.operators.joins import join_on, salted_join
 from marketgauge.operators.running import counts_below
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL
@@ -73,9 +73,8 @@ def rank_markets(scores: DataFrame) -> DataFrame:
     """Ranks from the weakest market up, within each round and within each state; ties share a rank."""
     scored = scores.where(F.isnotnull(TOTAL)).select(*MARKET_ROUND, TOTAL, weakest_pillar().alias("weakest_pillar"))
     scopes = {"national_rank": [ROUND], "state_rank": [ROUND, "state"]}
-    ranked = scored
-    for name, scope in scopes.items():
-        ranked = join_on(ranked, counts_below(scored, scope, TOTAL, name), [*scope, TOTAL])
+    national, in_state = (counts_below(scored, scope, TOTAL, name) for name, scope in scopes.items())
+    ranked = salted_join(scored, join_on(in_state, national, [ROUND, TOTAL]), [ROUND, "state", TOTAL], spread_by=MARKET)
     return ranked.select(*MARKET_ROUND, TOTAL, *named({name: F.col(name) + 1 for name in scopes}), "weakest_pillar")
 
 

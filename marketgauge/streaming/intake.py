@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.times import HOUR, SECOND, micros_between, period_number
+from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.operators.revisions import latest_revisions
 from marketgauge.operators.running import max_after, max_before, with_running
 from marketgauge.sources.files import Folder
 from marketgauge.sources.ledger import BatchTable, KeyedTable
 from marketgauge.sources.schemas import CLEANING_LOG, INTERVIEWS, MARKET, ROUND, UPLOAD_LINES, subschema
 from marketgauge.sources.uploads import UploadStore, classify_lines
-from marketgauge.sources.workspace import materialize, output_folder
+from marketgauge.sources.workspace import materialize, output_folder, shared_folder
 from marketgauge.streaming.job import Feed, StreamJob, interview_feed
 
 
@@ -24,6 +25,8 @@ class UploadStream(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
+        # Batches are checkpointed, so fail now if the session has nowhere to put them.
+        shared_folder(folder.spark)
         self.uploads = UploadStore(folder / "uploads")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +82,7 @@ def match_corrections(events: DataFrame) -> DataFrame:
     known = moments.where("is_entry").select("interview_id", "at", *around)
 
     entries = events.where("log_id IS NOT NULL").select("log_id", "interview_id", "at")
-    return entries.join(known, ["interview_id", "at"], "left").select(
+    return salted_join(entries, known, ["interview_id", "at"], spread_by=["log_id"]).select(
         "log_id",
         "interview_id",
         F.col("seen.revision").alias("seen_revision"),
@@ -107,9 +110,12 @@ class CorrectionMatches(StreamJob):
         return deliveries.withColumnRenamed("received_at", "at").unionByName(entries, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        news = self.events.append(batch, batch_id)
-        touched = self.events.read().join(news.select("interview_id").distinct(), "interview_id", "left_semi")
-        self.matches.upsert(match_corrections(touched.unionByName(news.where("interview_id IS NULL"))), batch_id)
+        news = self.events.append(batch.distinct(), batch_id)
+        events = self.events.read()
+        logged = events.where("log_id IS NOT NULL").select("interview_id").distinct()
+        touched = materialize(logged.join(news.select("interview_id").distinct(), "interview_id"))
+        relevant = lookup(events, touched, ["interview_id"], spread_by=["log_id", "revision"], how="inner")
+        self.matches.upsert(match_corrections(relevant.unionByName(news.where("interview_id IS NULL"))), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketgauge.operators.limits import SETTING_PREFIX
 from marketgauge.sources.files import Folder, unique_name
 from marketgauge.sources.schemas import INTERVIEWS, subschema
 from marketgauge.sources.tables import read_spread
@@ -110,9 +111,11 @@ class StreamJob(ABC):
 
 
 def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """A session of the stream's own, so that its settings reach no other job."""
+    """A copy of the caller's session, so that the stream's settings reach no other job."""
     session = spark.newSession()
-    for name, value in STATE_SETTINGS.items():
-        session.conf.set(name, value)
+    changed_by_caller = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (STATE_SETTINGS | changed_by_caller).items():
+        if session.conf.isModifiable(name) or name.startswith(SETTING_PREFIX):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
     return session

@@ -107,6 +107,14 @@ def test_lookup_matches_null_keys_and_keeps_every_row(spark, draw, either_limits
     assert_same_rows(joins.lookup(*frames, ["k"], spread_by=["id"], how=how), expected)
 
 
+def test_a_left_join_to_a_skewed_table_keeps_unmatched_rows_once(spark, draw, either_limits):
+    rows = [("hot", "a"), ("hot", "b"), (None, "c"), ("k1", "d"), ("unmatched", "e")]
+    table = [(skewed_key(draw), number % 7) for number in range(200)]
+    expected = [(*row, *found) for row in rows for found in grouped(table).get(row[0], [[None]])]
+    frames = small_frame(spark, rows, "k string, label string"), small_frame(spark, table, "k string, id int")
+    assert_same_rows(joins.left_join_to_many(*frames, ["k"], spread_by=["id"]), expected)
+
+
 @pytest.mark.parametrize("n_large", [2, joins.MAX_LISTED_GROUPS + 1])
 def test_groups_are_split_by_size_however_many_are_large(spark, n_large):
     large_rows = [(key,) for key in range(n_large) for _ in range(3)]
