@@ -7,8 +7,8 @@ from marketgauge.plans.maps.points import map_scores, market_map_table
 from marketgauge.plans.maps.style import MapStyle
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.plans.scoring.scorecard import indicator_scores, score_markets
-from marketgauge.session import build_session
-from marketgauge.sources.schemas import SchemaError
+from marketgauge.runtime.session import build_session
+from marketgauge.schemas import SchemaError
 
 __all__ = [
     "ANSWERED_ONLY",

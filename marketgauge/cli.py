@@ -17,10 +17,10 @@ from marketgauge.plans.maps.points import map_scores
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle
 from marketgauge.plans.scoring.history import round_score_backfill
 from marketgauge.plans.scoring.markets import score_survey
-from marketgauge.session import build_session
-from marketgauge.sources.files import Folder
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.session import build_session
+from marketgauge.schemas import MARKET
 from marketgauge.sources.geojson import read_boundary_layer, write_features
-from marketgauge.sources.schemas import MARKET
 from marketgauge.sources.sinks import write_table
 
 

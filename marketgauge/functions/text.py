@@ -17,14 +17,18 @@ def is_plain_number(text: ColumnOrName) -> Column:
     return as_column(text).rlike(PLAIN_NUMBER)
 
 
+def count_quotes(line: ColumnOrName) -> Column:
+    """The number of double quotes; it is odd if the line leaves a field open."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
 def csv_fields(line: ColumnOrName) -> Column:
     """The fields of one CSV line, however many there are. Null if the line is null or leaves a quote open.
 
     Empty fields are null, quoted or not, and nothing is trimmed. ``from_csv`` cannot serve here, because it
     needs the number of fields in advance and repairs broken lines instead of reporting them.
     """
-    line = as_column(line)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    line, quotes = as_column(line), count_quotes(line)
     quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD)), _unquote)
     fields = F.when(quotes == 0, F.split(line, ",")).when(quotes % 2 == 0, quoted_fields)
     return F.transform(fields, lambda field: F.when(field != "", field))

@@ -35,7 +35,7 @@ from marketgauge.functions.points import (
 )
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.summaries import Measure
-from marketgauge.sources.schemas import SchemaError
+from marketgauge.schemas import SchemaError
 
 # Facts about a whole survey, which stand beside the measurements of each of its markets.
 NATIONAL_PRICES = "national_prices"

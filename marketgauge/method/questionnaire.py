@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructType
 
 from marketgauge.functions.columns import NamePattern, nan_to_null
-from marketgauge.sources.schemas import CURRENCIES, NON_ANSWERS, SchemaError
+from marketgauge.schemas import CURRENCIES, NON_ANSWERS, SchemaError
 
 OPTION_SEPARATOR = "__"
 

@@ -15,9 +15,9 @@ from marketgauge.functions.columns import array_total, constant_array, int_array
 from marketgauge.operators.graph import connected_components
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.laplacian import solve_laplacian
-from marketgauge.operators.limits import MAX_DENSE_UNKNOWNS
-from marketgauge.session import send_with_tasks
-from marketgauge.sources.workspace import materialize
+from marketgauge.runtime.limits import MAX_DENSE_UNKNOWNS
+from marketgauge.runtime.session import send_with_tasks
+from marketgauge.runtime.workspace import materialize
 
 send_with_tasks(__name__)
 

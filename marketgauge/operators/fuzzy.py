@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.operators.limits import task_count
+from marketgauge.runtime.limits import task_count
 
 LONGEST_SHORT_NAME = 32
 

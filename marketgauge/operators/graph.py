@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.sources.workspace import save_step
+from marketgauge.runtime.workspace import save_step
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

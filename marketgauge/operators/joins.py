@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import constant_array, quoted
-from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from marketgauge.sources.workspace import materialize, small_frame
+from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from marketgauge.runtime.workspace import materialize, small_frame
 
 ROW_OVERHEAD_BYTES = 32
 MAX_SALTED_KEYS = 10_000

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import row_count
 from marketgauge.operators.graph import connected_components, hop_counts
 from marketgauge.operators.joins import lookup, split_by_group_size
-from marketgauge.operators.limits import MAX_GROUP_ROWS, task_count
-from marketgauge.session import send_with_tasks
-from marketgauge.sources.workspace import materialize, save_step
+from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
+from marketgauge.runtime.session import send_with_tasks
+from marketgauge.runtime.workspace import materialize, save_step
 
 send_with_tasks(__name__)
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import int_array, named, row_sum
 from marketgauge.functions.sphere import great_circle_km, unit_vector
-from marketgauge.operators.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
-from marketgauge.sources.workspace import materialize
+from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
+from marketgauge.runtime.workspace import materialize
 
 AXES = ("u", "v", "w")
 # The finest grid has 2 ** 36 cells along each axis; a step down splits a cell into at most 4 by 4.

@@ -7,8 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgauge.sources.schemas import ROUND
-from marketgauge.sources.workspace import collect_small
+from marketgauge.runtime.workspace import collect_small
+from marketgauge.schemas import ROUND
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str, n: int = 1) -> DataFrame:

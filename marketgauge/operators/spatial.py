@@ -18,7 +18,7 @@ from marketgauge.functions.geometry import (
     shape_extent,
 )
 from marketgauge.operators.joins import salted_join
-from marketgauge.operators.limits import task_count
+from marketgauge.runtime.limits import task_count
 
 MIN_AREA = 1e-9
 # Grid cells are 2 ** level degrees wide; the finest are about 100 m.

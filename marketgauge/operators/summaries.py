@@ -18,7 +18,7 @@ from marketgauge.functions.aggregates import group_median, group_mode, group_mod
 from marketgauge.functions.columns import ColumnOrName, named, text_array
 from marketgauge.operators.counting import count_values, modes_from_counts, quantiles_from_counts
 from marketgauge.operators.joins import join_on, split_by_group_size
-from marketgauge.operators.limits import MAX_GROUP_ROWS
+from marketgauge.runtime.limits import MAX_GROUP_ROWS
 
 # The aggregates that need their whole group, each with the operator and column that give it from counts.
 FROM_COUNTS = {

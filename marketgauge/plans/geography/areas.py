@@ -14,9 +14,9 @@ from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.laplacian import fill_from_neighbours
 from marketgauge.operators.pairs import pair_up
 from marketgauge.operators.spatial import with_centroid
-from marketgauge.sources.schemas import COUNTY, TOTAL
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import COUNTY, TOTAL
 from marketgauge.sources.tables import boundary_layer_scan, read_published_scores, read_spread
-from marketgauge.sources.workspace import materialize
 
 
 def measure_areas(boundaries: DataFrame) -> DataFrame:

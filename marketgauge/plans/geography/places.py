@@ -17,9 +17,9 @@ from marketgauge.operators.nearest import nearest_points
 from marketgauge.operators.revisions import first_per_key, survey_rounds
 from marketgauge.operators.spatial import covering_features
 from marketgauge.plans.maps.points import TOTAL_SCALE, market_positions, placed_totals
-from marketgauge.sources.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND, TOTAL
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.tables import boundary_layer_scan, read_locations, read_published_scores
-from marketgauge.sources.workspace import materialize
 
 
 def with_county(markets: DataFrame, counties: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.revisions import first_per_key, latest_revisions
 from marketgauge.plans.scoring.scorecard import score_markets
-from marketgauge.sources.schemas import MARKET, TOTAL
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, TOTAL
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import read_interviews, read_table
-from marketgauge.sources.workspace import materialize, output_folder
 
 QUARANTINED = ("no_interview", "bad_question", "bad_value")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from marketgauge.plans.scoring.sql import MARKET_SCORE, scorecard
 from marketgauge.plans.sql import ANSWERS, CURRENT, MARKET, PILLARS, cells, same
-from marketgauge.sources.schemas import ANSWER_FIELDS
+from marketgauge.schemas import ANSWER_FIELDS
 
 _COLUMN_TYPES = f"(SELECT column_name AS name, column_type FROM (DESCRIBE SELECT {ANSWERS} FROM interviews))"
 _ANSWER_TYPES = {field.name: field.dataType.simpleString() for field in ANSWER_FIELDS}

@@ -11,8 +11,9 @@ from marketgauge.method.pillars import Method
 from marketgauge.method.standard import STANDARD
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.scoring.scorecard import score_markets
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import MARKET
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import read_spread
 from marketgauge.sources.uploads import (
@@ -25,7 +26,6 @@ from marketgauge.sources.uploads import (
     rejected_records,
     typed_cell,
 )
-from marketgauge.sources.workspace import materialize, output_folder
 
 
 def load_uploads(lines: DataFrame, store: UploadStore) -> DataFrame:

@@ -15,11 +15,11 @@ from marketgauge.plans.maps.base import BaseMap
 from marketgauge.plans.maps.points import market_map_table
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.plans.scoring.scorecard import Scorecard
+from marketgauge.runtime.workspace import output_folder
+from marketgauge.schemas import MARKET, TOTAL, require_columns
 from marketgauge.sources.ledger import Ledger
-from marketgauge.sources.schemas import MARKET, TOTAL, require_columns
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import read_interviews, read_locations, read_table
-from marketgauge.sources.workspace import output_folder
 
 # A freshly computed score can overshoot the top of its scale by a rounding error.
 SCALE_TOLERANCE = 1e-9

@@ -13,11 +13,11 @@ from marketgauge.functions.labels import fill_missing_label, recode_values, wrap
 from marketgauge.functions.sphere import points_from_xy
 from marketgauge.operators.spatial import MIN_AREA, crop_to_bbox, crop_to_boxes, layer_bbox, total_extent
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import BOUNDARY_COLUMNS, require_columns
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import BOUNDARY_COLUMNS, require_columns
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_spread, select_layers
-from marketgauge.sources.workspace import materialize, output_folder
 
 
 def filter_disputed(areas: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ from marketgauge.functions.sphere import is_position, point_coordinates, points_
 from marketgauge.method.standard import WEIGHTS
 from marketgauge.operators.joins import join_on, left_join_to_many, lookup
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL, require_columns
 from marketgauge.sources.csv_files import load_locations, load_scores
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL, require_columns
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_locations, read_published_scores, read_spread
-from marketgauge.sources.workspace import materialize, output_folder
 
 # The top of each map's colour scale.
 TOTAL_SCALE = {TOTAL: 100}

@@ -7,7 +7,7 @@ box, and all points are then pressed onto the box, which leaves the same area in
 from __future__ import annotations
 
 from marketgauge.plans.scoring.sql import MARKET_SCORE
-from marketgauge.plans.sql import MARKET, PILLAR_WEIGHTS, PILLARS, POSITIONS, SCORES, cells, same
+from marketgauge.plans.sql import MARKET, PILLARS, PILLAR_WEIGHTS, POSITIONS, SCORES, cells, same
 
 EDGES = """(
     WITH polygons AS (SELECT feature_id, generate_subscripts(geom, 1) AS part, unnest(geom) AS rings FROM boundaries),

@@ -6,9 +6,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketgauge.sources.schemas import require_columns
+from marketgauge.runtime.workspace import collect_small
+from marketgauge.schemas import require_columns
 from marketgauge.sources.tables import read_table
-from marketgauge.sources.workspace import collect_small
 
 
 @dataclass(frozen=True)

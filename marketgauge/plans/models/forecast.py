@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import named
 from marketgauge.operators.joins import join_on
-from marketgauge.operators.regression import LinearModel
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL
+from marketgauge.plans.models.regression import LinearModel
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_published_scores
-from marketgauge.sources.workspace import materialize, output_folder
 
 FEATURES = ("to_mean", "to_recent_mean", "season_sin", "season_cos", "last_season_sin", "last_season_cos")
 ROUNDS_PER_YEAR = 12

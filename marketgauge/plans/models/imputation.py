@@ -17,12 +17,12 @@ from marketgauge.functions.columns import named
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.counting import exact_quantiles
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.limits import task_count
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, price_panel
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
+from marketgauge.runtime.limits import task_count
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.sinks import write_table
-from marketgauge.sources.workspace import materialize, output_folder
 
 # Logarithms are held in millionths, as integers: sums are then exact, and so is taking one cell out again.
 UNIT = 1_000_000

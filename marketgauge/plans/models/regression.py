@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import row_sum
-from marketgauge.sources.files import Folder
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import collect_small, materialize, small_frame
 from marketgauge.sources.sinks import write_table
-from marketgauge.sources.workspace import collect_small, materialize, small_frame
 
 INTERCEPT = "(intercept)"
 RIDGE = 1e-4

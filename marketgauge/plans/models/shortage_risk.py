@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import group_mode, row_count
 from marketgauge.functions.columns import int_array, named, quoted
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.operators.regression import LinearModel
 from marketgauge.operators.summaries import Measure, summarise, unpack
+from marketgauge.plans.models.regression import LinearModel
 from marketgauge.plans.panel import current_interviews, in_round, plausible_prices
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.sinks import write_table
-from marketgauge.sources.workspace import materialize, output_folder
 
 FEATURES = ("unavailable", "limited", "unavailable_so_far", "market_shortages", "running_out", "price_rise")
 # Features are rounded to tenths, so training reads one weighted row per pattern instead of one per example.

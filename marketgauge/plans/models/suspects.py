@@ -22,9 +22,9 @@ from marketgauge.operators.running import counts_below
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.plans.panel import current_interviews, plausible_prices
 from marketgauge.plans.quality.fieldwork import TIME_SLOT, check_positions, overlapping_slots
-from marketgauge.sources.schemas import MARKET_ROUND, ROUND
+from marketgauge.runtime.workspace import materialize, save_step
+from marketgauge.schemas import MARKET_ROUND, ROUND
 from marketgauge.sources.tables import read_locations
-from marketgauge.sources.workspace import materialize, save_step
 
 IDENTITY = ("interview_id", "enumerator_id", *MARKET_ROUND)
 # The answers are cut into this many parts; one is copied if another interview of that market and round has it too.

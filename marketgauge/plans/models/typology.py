@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from marketgauge.functions.columns import named
 from marketgauge.method.standard import WEIGHTS
 from marketgauge.operators.kmeans import Centre, fit_centres, nearest_centre
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import MARKET, PILLARS
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import collect_small, materialize, output_folder
+from marketgauge.schemas import MARKET, PILLARS
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_published_scores
-from marketgauge.sources.workspace import collect_small, materialize, output_folder
 
 N_TYPES = 5
 

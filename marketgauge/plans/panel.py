@@ -14,7 +14,7 @@ from marketgauge.functions.columns import positive_or_null
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.revisions import latest_revisions
 from marketgauge.operators.summaries import Measure, summarise
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.tables import read_interviews
 
 

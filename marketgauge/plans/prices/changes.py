@@ -11,8 +11,8 @@ from marketgauge.operators.joins import salted_join
 from marketgauge.operators.pairs import pair_up
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, in_round, price_panel
-from marketgauge.sources.schemas import COUNTY, MARKET, ROUND
-from marketgauge.sources.workspace import materialize
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import COUNTY, MARKET, ROUND
 
 
 def chain_prices(interviews: DataFrame) -> DataFrame:

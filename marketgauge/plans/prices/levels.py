@@ -17,9 +17,9 @@ from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.revisions import survey_rounds
 from marketgauge.operators.summaries import Measure, measure_by_counting, summarise, unpack
 from marketgauge.plans.panel import current_interviews, plausible_prices, price_panel
-from marketgauge.sources.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND
+from marketgauge.runtime.workspace import collect_small, materialize
+from marketgauge.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.tables import read_table
-from marketgauge.sources.workspace import collect_small, materialize
 
 USD_RATE = "usd_price_ind"
 

@@ -12,15 +12,15 @@ from marketgauge.functions.columns import NamePattern, any_of, apply_across, fir
 from marketgauge.functions.sphere import great_circle_km, is_gps_fix
 from marketgauge.functions.times import HOUR, interview_minutes, is_rushed, period_number
 from marketgauge.operators.joins import full_join_all, lookup, split_by_group_size
-from marketgauge.operators.limits import MAX_TILE_ROWS
 from marketgauge.operators.nearest import nearest_points
 from marketgauge.operators.revisions import survey_rounds
 from marketgauge.operators.running import max_before, min_after, sum_after, sum_before, with_running
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.plans.panel import current_interviews
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
+from marketgauge.runtime.limits import MAX_TILE_ROWS
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.tables import read_locations
-from marketgauge.sources.workspace import materialize
 
 TIME_SLOT = ("enumerator_id", "started_at", "ended_at")
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketgauge.operators.fuzzy import edit_distance_join
 from marketgauge.operators.joins import join_on
 from marketgauge.operators.revisions import first_per_key
-from marketgauge.sources.schemas import MARKET
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import MARKET
 from marketgauge.sources.tables import read_interviews, read_locations
-from marketgauge.sources.workspace import materialize
 
 SUGGESTION = ("suggested_county", "suggested_location", "distance")
 

@@ -14,7 +14,7 @@ from marketgauge.operators.areas import AREA, at_every_area_level
 from marketgauge.operators.joins import join_on, salted_join
 from marketgauge.operators.running import counts_below
 from marketgauge.operators.summaries import Measure, summarise
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.tables import read_locations, read_published_scores
 
 # Saved scores have passed through text, so smaller differences mean nothing.

@@ -11,10 +11,10 @@ from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import named, text_array
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.summaries import Measure, summarise, unpack
-from marketgauge.sources.schemas import ROUND
+from marketgauge.runtime.workspace import output_folder
+from marketgauge.schemas import ROUND
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_interviews
-from marketgauge.sources.workspace import output_folder
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A KLL sketch of this size misplaces a quantile by about 0.35% of the prices at most.

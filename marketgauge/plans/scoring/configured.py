@@ -14,10 +14,10 @@ from marketgauge.method.indicators import VendorFlag, VendorShare
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.scoring.scorecard import Scorecard
-from marketgauge.sources.schemas import MARKET
+from marketgauge.runtime.workspace import collect_small, output_folder, small_frame
+from marketgauge.schemas import MARKET
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_interviews, read_table
-from marketgauge.sources.workspace import collect_small, output_folder, small_frame
 
 
 def indicator_from_rule(rule: Row, form: Questionnaire) -> VendorShare:

@@ -11,7 +11,7 @@ from marketgauge.functions.columns import named
 from marketgauge.method import standard
 from marketgauge.method.pillars import Pillar
 from marketgauge.plans.scoring.scorecard import Scorecard, indicator_scores, rate_markets
-from marketgauge.sources.schemas import MARKET
+from marketgauge.schemas import MARKET
 from marketgauge.sources.tables import read_interviews
 
 

@@ -21,10 +21,10 @@ from marketgauge.method.standard import AFFORD_PRICE, ITEM_AVAILABILITY, RESILIE
 from marketgauge.operators.counting import quantiles_from_counts
 from marketgauge.operators.joins import join_on
 from marketgauge.operators.summaries import Measure, measure_by_counting, summarise, unpack
-from marketgauge.sources.schemas import MARKET, MARKET_ROUND, ROUND
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_interviews
-from marketgauge.sources.workspace import materialize, output_folder
 
 DELIVERY = ("interview_id", "revision", *MARKET_ROUND)
 

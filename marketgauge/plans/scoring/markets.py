@@ -14,11 +14,11 @@ from marketgauge.operators.areas import AREA, at_every_area_level
 from marketgauge.operators.revisions import latest_revisions, survey_rounds
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.scoring.scorecard import Scorecard, score_markets
+from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.schemas import MARKET, ROUND, TOTAL
 from marketgauge.sources.csv_files import load_survey, rename_admin_keys
-from marketgauge.sources.schemas import MARKET, ROUND, TOTAL
 from marketgauge.sources.sinks import score_csv_sink
 from marketgauge.sources.tables import read_interviews, table_path
-from marketgauge.sources.workspace import materialize, output_folder
 
 
 def score_survey(

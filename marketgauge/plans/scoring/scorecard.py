@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgauge.functions.columns import named, row_sum
-from marketgauge.method.indicators import N_PRICED, N_STOCKED, NATIONAL_PRICES, Indicator, PriceLevel
+from marketgauge.method.indicators import NATIONAL_PRICES, N_PRICED, N_STOCKED, Indicator, PriceLevel
 from marketgauge.method.pillars import Method, Pillar
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming, Questionnaire
 from marketgauge.method.standard import STANDARD
 from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.summaries import Measure, measure_by_counting, summarise
-from marketgauge.sources.schemas import MARKET, ROUND, TOTAL, require_columns
-from marketgauge.sources.workspace import materialize
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import MARKET, ROUND, TOTAL, require_columns
 
 
 class Scorecard:

@@ -6,9 +6,9 @@ from marketgauge.plans.sql import (
     ANSWERS,
     CURRENT,
     MARKET,
+    PILLARS,
     PILLAR_SUM,
     PILLAR_WEIGHTS,
-    PILLARS,
     answers,
     cells,
     exact_median,
@@ -19,7 +19,7 @@ from marketgauge.plans.sql import (
     stock_days,
     top_answers,
 )
-from marketgauge.sources.schemas import ITEMS, STOCK_SUFFIXES
+from marketgauge.schemas import ITEMS, STOCK_SUFFIXES
 
 PRICE_POINTS = """CASE WHEN m > n * 1.5 THEN -2 WHEN m > n * 1.25 THEN -1.5 WHEN m > n * 1.1 THEN -1
     WHEN m > n * 0.9 THEN 0 WHEN m > n * 0.75 THEN 1 WHEN m > n * 0.5 THEN 1.5 WHEN m IS NOT NULL THEN 2 END::DOUBLE"""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import constant_array, first_match, int_array, label_at
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.operators.limits import task_count
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, in_round, status_panel
-from marketgauge.sources.schemas import MARKET, ROUND
-from marketgauge.sources.workspace import materialize
+from marketgauge.runtime.limits import task_count
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import MARKET, ROUND
 
 
 def find_spells(interviews: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketgauge.sources.files import Folder, unique_name
-from marketgauge.sources.schemas import as_schema
+from marketgauge.runtime.files import Folder, unique_name
+from marketgauge.schemas import as_schema
 
 MAX_COLLECTED_ROWS = 100_000
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgauge.functions.columns import nan_to_null
+from marketgauge.functions.text import count_quotes
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import (
+from marketgauge.runtime.files import Folder
+from marketgauge.schemas import (
     KEY_ALIASES,
     MARKET,
     MARKET_LOCATIONS,
@@ -30,16 +31,13 @@ OPTION_SEPARATORS = "[./]"
 CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
-def survey_csv_scan(
-    spark: SparkSession, path: str, naming: Naming = STANDARD_NAMING, multiline: bool = True
-) -> DataFrame:
-    """Read survey CSV files that share one header, in a single pass.
+def survey_csv_scan(spark: SparkSession, path: str, naming: Naming = STANDARD_NAMING) -> DataFrame:
+    """Read survey CSV files that share one header.
 
     A column gets its type from its name, so one that is empty throughout is still a number. Empty fields
-    are null, and ``NA`` stays text in a text column. Files whose answers hold no line breaks can be read
-    with ``multiline=False``, which lets Spark split a large file over many tasks.
+    are null, and ``NA`` stays text in a text column.
     """
-    text = _read_text_columns(spark, path, multiLine=multiline)
+    text = _read_text_columns(spark, path)
     return text.select(*[_typed_answer(name, naming).alias(name) for name in text.columns])
 
 
@@ -94,7 +92,9 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 
 
 def _read_text_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, **options}
+    """Spark cannot split a file whose fields hold line breaks, so that mode is used only if some field does."""
+    multiline = not spark.read.text(path).where(count_quotes("value") % 2 == 1).isEmpty()
+    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False, **options}
     return _with_plain_names(spark.read.options(**options).csv(path))
 
 
@@ -126,5 +126,5 @@ def _typed_answer(name: str, naming: Naming) -> Column:
     if naming.is_number(name):
         return nan_to_null(given.cast("double"))
     if naming.is_option(name):
-        return given.cast("boolean").cast("int")
+        return F.coalesce(given.try_cast("boolean").cast("double"), given.cast("double")).cast("int")
     return text

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import record
 from marketgauge.functions.sphere import is_position
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import BOUNDARY_COLUMNS
+from marketgauge.runtime.files import Folder
+from marketgauge.schemas import BOUNDARY_COLUMNS
 from marketgauge.sources.sinks import publish
 
 ATTRIBUTES = [name for name in BOUNDARY_COLUMNS if name not in ("feature_id", "layer", "geom")]

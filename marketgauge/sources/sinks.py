@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from marketgauge.operators.limits import task_count
-from marketgauge.sources.files import Folder, unique_name
-from marketgauge.sources.schemas import MARKET
+from marketgauge.runtime.files import Folder, unique_name
+from marketgauge.runtime.limits import task_count
+from marketgauge.schemas import MARKET
 
 SCORE_CSV_OPTIONS = {
     "header": True,

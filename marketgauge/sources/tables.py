@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import nan_to_null
-from marketgauge.sources.files import Folder
-from marketgauge.sources.schemas import PILLARS, TOTAL
+from marketgauge.runtime.files import Folder
+from marketgauge.schemas import PILLARS, TOTAL
 
 # The usual size of a Parquet row group, which is always read by a single task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024

@@ -18,11 +18,11 @@ from marketgauge.functions.text import csv_fields, is_plain_number
 from marketgauge.method.indicators import N_PRICED, N_STOCKED
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.joins import lookup
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import materialize
+from marketgauge.schemas import INTERVIEWS, KEY_ALIASES, MARKET, UPLOAD_LINES, subschema
 from marketgauge.sources.csv_files import BYTE_ORDER_MARK, OPTION_SEPARATORS
-from marketgauge.sources.files import Folder
 from marketgauge.sources.ledger import Ledger
-from marketgauge.sources.schemas import INTERVIEWS, KEY_ALIASES, MARKET, UPLOAD_LINES, subschema
-from marketgauge.sources.workspace import materialize
 
 FORM = Questionnaire(INTERVIEWS)
 # The columns that a file can hold; ids, times and positions are set by the collection server.

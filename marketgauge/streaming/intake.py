@@ -10,11 +10,11 @@ from marketgauge.functions.times import HOUR, SECOND, micros_between, period_num
 from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.operators.revisions import latest_revisions
 from marketgauge.operators.running import max_after, max_before, with_running
-from marketgauge.sources.files import Folder
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import materialize, output_folder, shared_folder
+from marketgauge.schemas import CLEANING_LOG, INTERVIEWS, MARKET, ROUND, UPLOAD_LINES, subschema
 from marketgauge.sources.ledger import BatchTable, KeyedTable
-from marketgauge.sources.schemas import CLEANING_LOG, INTERVIEWS, MARKET, ROUND, UPLOAD_LINES, subschema
 from marketgauge.sources.uploads import UploadStore, classify_lines
-from marketgauge.sources.workspace import materialize, output_folder, shared_folder
 from marketgauge.streaming.job import Feed, StreamJob, interview_feed
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketgauge.operators.limits import SETTING_PREFIX
-from marketgauge.sources.files import Folder, unique_name
-from marketgauge.sources.schemas import INTERVIEWS, subschema
+from marketgauge.runtime.files import Folder, unique_name
+from marketgauge.runtime.limits import SETTING_PREFIX
+from marketgauge.schemas import INTERVIEWS, subschema
+from marketgauge.sources.ledger import KeyedTable
 from marketgauge.sources.tables import read_spread
 
 # State lives on disk rather than on the heap, and each batch saves only what it changed.
@@ -110,6 +111,23 @@ class StreamJob(ABC):
             yield
 
 
+class AggregationJob(StreamJob):
+    """A job that is one streaming aggregation: each batch upserts the groups that it changed."""
+
+    keys: tuple[str, ...]
+    columns: str
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self.table = KeyedTable(folder / "table", self.columns, self.keys)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
 def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
     """A copy of the caller's session, so that the stream's settings reach no other job."""
     session = spark.newSession()

@@ -10,11 +10,11 @@ from marketgauge.functions.columns import as_column, named, text_array
 from marketgauge.functions.times import HOUR, MINUTE, is_rushed, micros_between, period_number, utc_date
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.summaries import Measure, summarise
-from marketgauge.sources.files import Folder
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.workspace import output_folder
+from marketgauge.schemas import COUNTY, INTERVIEWS
 from marketgauge.sources.ledger import BatchTable, KeyedTable
-from marketgauge.sources.schemas import COUNTY, INTERVIEWS
-from marketgauge.sources.workspace import output_folder
-from marketgauge.streaming.job import StreamJob, interview_feed
+from marketgauge.streaming.job import AggregationJob, StreamJob, interview_feed
 from marketgauge.streaming.repeats import first_reports, without_repeats
 
 LATE_AFTER = 72 * HOUR
@@ -23,16 +23,12 @@ MIN_ALERT_ANSWERS = 5
 AVAILABILITY = Questionnaire(INTERVIEWS).availability
 
 
-class DailyIntake(StreamJob):
+class DailyIntake(AggregationJob):
     """Counts each version of an interview once, under the day on which it ended; late rows correct past days."""
 
     feeds = (interview_feed("received_at", "ended_at", "state"),)
-
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        columns = """field_day date, state string, n_new bigint, n_revised bigint, n_late bigint,
-            last_received_at timestamp"""
-        self.days = KeyedTable(folder / "daily_intake", columns, ["field_day", "state"])
+    keys = ("field_day", "state")
+    columns = "field_day date, state string, n_new bigint, n_revised bigint, n_late bigint, last_received_at timestamp"
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         is_new = F.col("revision") == 1
@@ -44,31 +40,22 @@ class DailyIntake(StreamJob):
         }
         return without_repeats(deliveries).groupBy(utc_date("ended_at").alias("field_day"), "state").agg(*named(counts))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
-
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor fieldwork: new interviews, revisions and late arrivals per day and state."""
     return DailyIntake(output_folder(spark, output)).replay(data_dir)
 
 
-class ShortageAlerts(StreamJob):
+class ShortageAlerts(AggregationJob):
     """Counts answers per county in two-week windows that start every Monday.
 
     Each window and county stores its whole list of alerts, so an alert that is refuted drops out of it.
     """
 
     feeds = (interview_feed("ended_at", *COUNTY, *AVAILABILITY.values()),)
-
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        columns = """window_start timestamp, state string, county string,
-            alerts array<struct<item: string, n_answers: bigint, n_unavailable: bigint>>"""
-        self.alerts = KeyedTable(folder / "alerts", columns, ["window_start", *COUNTY])
+    keys = ("window_start", *COUNTY)
+    columns = """window_start timestamp, state string, county string,
+        alerts array<struct<item: string, n_answers: bigint, n_unavailable: bigint>>"""
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         # Windows are counted from the start of 1970 in UTC, four days before a Monday.
@@ -83,13 +70,10 @@ class ShortageAlerts(StreamJob):
             F.arrays_zip(text_array(AVAILABILITY).alias("item"), *counts),
             lambda item: (item["n_answers"] >= MIN_ALERT_ANSWERS) & (item["n_unavailable"] * 2 > item["n_answers"]),
         )
-        return summarise(reports, self.alerts.keys, counts).select(*self.alerts.keys, alerts.alias("alerts"))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.upsert(batch, batch_id)
+        return summarise(reports, self.keys, counts).select(*self.keys, alerts.alias("alerts"))
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select(*self.alerts.keys, F.inline("alerts"))
+        return self.table.read().select(*self.keys, F.inline("alerts"))
 
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

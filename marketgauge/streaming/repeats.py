@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketgauge.session import send_with_tasks
+from marketgauge.runtime.session import send_with_tasks
 
 send_with_tasks(__name__)
 

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.sources.schemas import INTERVIEWS, MARKET
-from marketgauge.sources.workspace import small_frame
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import INTERVIEWS, MARKET
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 SHAPE = "array<array<array<struct<x: double, y: double>>>>"

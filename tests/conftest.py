@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from marketgauge.operators import limits
-from marketgauge.session import build_session
-from marketgauge.sources.files import Folder
+from marketgauge.runtime import limits
+from marketgauge.runtime.files import Folder
+from marketgauge.runtime.session import build_session
 from tests.builders import write_rough_copy
 
 TIGHT_LIMITS = {

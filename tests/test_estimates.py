@@ -21,8 +21,8 @@ from marketgauge.plans.reports.robustness import principal_weights, score_bootst
 from marketgauge.plans.reports.sketches import QUANTILES, approx_price_quantiles, count_vendors
 from marketgauge.plans.scoring.scorecard import Scorecard
 from marketgauge.plans.scoring.sql import STANDARD as STANDARD_SQL
-from marketgauge.sources.schemas import MARKET, PILLARS
-from marketgauge.sources.workspace import small_frame
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import MARKET, PILLARS
 from tests.builders import interview, survey, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 

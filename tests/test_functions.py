@@ -18,7 +18,7 @@ from marketgauge.functions.sphere import great_circle_km, is_gps_fix, is_positio
 from marketgauge.functions.text import csv_fields, is_plain_number
 from marketgauge.functions.times import utc_date
 from marketgauge.method.standard import AFFORD_PRICE, STANDARD
-from marketgauge.sources.workspace import small_frame
+from marketgauge.runtime.workspace import small_frame
 from tests.builders import at, evaluate
 
 # For each cut: the points just below it, on it, and just above it.

@@ -12,11 +12,11 @@ from marketgauge.plans.intake.cleaning import QUARANTINED, apply_entries, cleani
 from marketgauge.plans.intake.sql import CLEANED_INTERVIEWS
 from marketgauge.plans.intake.uploads import load_uploads, score_uploads
 from marketgauge.plans.quality.answers import broken_rules, survey_rule_violations
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import CLEANING_LOG, INTERVIEWS, UPLOAD_LINES
 from marketgauge.sources.csv_files import BYTE_ORDER_MARK
-from marketgauge.sources.schemas import CLEANING_LOG, INTERVIEWS, UPLOAD_LINES
 from marketgauge.sources.tables import read_interviews
 from marketgauge.sources.uploads import UploadStore
-from marketgauge.sources.workspace import small_frame
 from tests.builders import at, interview, survey
 from tests.comparing import assert_matches_sql, assert_same_rows
 

@@ -14,9 +14,9 @@ from marketgauge.plans.maps.base import BaseMap, cut_sheets
 from marketgauge.plans.maps.points import ALL_SCALES, market_points, pillar_unpivot
 from marketgauge.plans.maps.sql import SURVEY_TO_MAP_TABLES
 from marketgauge.plans.maps.style import MapStyle
-from marketgauge.sources.schemas import SchemaError
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import SchemaError
 from marketgauge.sources.tables import read_locations, read_published_scores
-from marketgauge.sources.workspace import small_frame
 from tests.builders import features, rectangle, ring
 from tests.comparing import assert_matches_sql, assert_same_rows
 

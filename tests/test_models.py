@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.operators.regression import LinearModel
 from marketgauge.plans.models.forecast import score_forecast
 from marketgauge.plans.models.imputation import impute_prices, price_imputation
+from marketgauge.plans.models.regression import LinearModel
 from marketgauge.plans.models.shortage_risk import risk_examples, shortage_risk_model, supply_panel
 from marketgauge.plans.models.suspects import interview_signals, rank_by_surprise
 from marketgauge.plans.models.typology import assign_types, market_typology, read_types
 from marketgauge.plans.panel import current_interviews
-from marketgauge.sources.schemas import INTERVIEWS, ITEMS, MARKET, MARKET_LOCATIONS, PILLARS
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import INTERVIEWS, ITEMS, MARKET, MARKET_LOCATIONS, PILLARS
 from marketgauge.sources.tables import read_interviews, read_table
-from marketgauge.sources.workspace import small_frame
 from tests.builders import at, interview, survey
 from tests.comparing import assert_same_rows
 

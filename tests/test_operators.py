@@ -26,7 +26,7 @@ from marketgauge.operators.pairs import pair_up
 from marketgauge.operators.running import counts_below, max_before, min_after, sum_before, with_running
 from marketgauge.operators.spatial import overlap_join
 from marketgauge.operators.summaries import Measure, summarise
-from marketgauge.sources.workspace import small_frame
+from marketgauge.runtime.workspace import small_frame
 from tests.builders import evaluate
 from tests.comparing import assert_same_rows
 

@@ -12,9 +12,9 @@ from marketgauge.operators.joins import full_join_all
 from marketgauge.plans.scoring.configured import check_rules, rate_by_rules
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.plans.scoring.scorecard import indicator_scores, rate_markets, score_markets
+from marketgauge.runtime.workspace import materialize, small_frame
+from marketgauge.schemas import MARKET, SchemaError, as_schema
 from marketgauge.sources.csv_files import rename_admin_keys, score_csv_scan, survey_csv_scan
-from marketgauge.sources.schemas import MARKET, SchemaError, as_schema
-from marketgauge.sources.workspace import materialize, small_frame
 from tests.builders import interview, survey
 from tests.comparing import assert_same_rows
 

@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketgauge.sources import ledger, workspace
+from marketgauge.runtime import workspace
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import INTERVIEWS, MARKET_SCORES, PILLARS, SchemaError
+from marketgauge.sources import ledger
 from marketgauge.sources.csv_files import load_locations, load_scores, rename_admin_keys, survey_csv_scan
 from marketgauge.sources.geojson import read_boundary_layer, write_features
-from marketgauge.sources.schemas import INTERVIEWS, MARKET_SCORES, PILLARS, SchemaError
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import boundary_layer_scan, read_interviews
-from marketgauge.sources.workspace import small_frame
 from tests.builders import ring
 from tests.comparing import assert_same_rows
 
@@ -39,13 +40,19 @@ def test_the_declared_survey_schema_is_that_of_the_table(spark, sample_dir):
 def test_survey_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path):
     path = tmp_path / "survey.csv"
     header = "Town,q.a,q/b,rice_price_unit_ssp,oil_stock_current,note\n"
-    path.write_text(header + 'NA,TRUE,0,NaN,,"a,\n""b"""\n x ,,NA,7,,""\n')
+    path.write_text(header + 'NA,TRUE,0.0,NaN,,"a,\n""b"""\n x ,,NA,7,,""\n')
     loaded = survey_csv_scan(spark, str(path))
     assert loaded.columns[:3] == ["town", "q__a", "q__b"]
     assert [kind for _, kind in loaded.dtypes] == ["string", "int", "int", "double", "double", "string"]
     assert_same_rows(loaded, [("NA", 1, 0, None, None, 'a,\n"b"'), (" x ", None, None, 7.0, None, None)])
 
 
+def test_a_large_survey_file_without_line_breaks_in_fields_is_split(spark, tmp_path):
+    (tmp_path / "survey.csv").write_text("location,note\n" + f'M,"{"x" * 1000}"\n' * 10_000)
+    tasks = survey_csv_scan(spark, str(tmp_path / "survey.csv")).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 10_000
+
+
 def test_key_names_may_be_swapped_but_not_doubled(spark):
     frame = small_frame(spark, [], "Region string, state string, county string, other string")
     assert rename_admin_keys(frame, ["region", "state", "county"]).columns == ["state", "county", "location", "other"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketgauge.catalog import STREAMS
-from marketgauge.sources.schemas import CLEANING_LOG
+from marketgauge.schemas import CLEANING_LOG
 from marketgauge.streaming import sql
 from marketgauge.streaming.intake import CorrectionMatches, LatestInterviews
 from marketgauge.streaming.job import StreamJob
