@@ -25,11 +25,11 @@ def latest_revisions(deliveries: DataFrame) -> DataFrame:
 def latest_revisions_in(deliveries: DataFrame, rounds: Collection[int]) -> DataFrame:
     """The interviews whose highest revision belongs to one of the survey rounds.
 
-    Answers are read for these rounds only. Of the others, two columns show whether a later revision has
-    moved an interview away.
+    Answers are read for these rounds only. Of the others, the ids of the few revised interviews show whether
+    one has been moved away.
     """
     inside = F.col(ROUND).isin(list(rounds))
-    elsewhere = deliveries.where(~inside).groupBy(F.col("interview_id").alias("_id"))
+    elsewhere = deliveries.where(~inside & (F.col("revision") > 1)).groupBy(F.col("interview_id").alias("_id"))
     elsewhere = elsewhere.agg(F.max("revision").alias("_revision"))
     overtaken = F.expr("interview_id = _id AND revision < _revision")
     return latest_revisions(deliveries.where(inside)).join(elsewhere, overtaken, "left_anti")

@@ -65,33 +65,35 @@ def apply_entries(interviews: DataFrame, judged: DataFrame) -> DataFrame:
     return rows.where("removed IS NOT TRUE").selectExpr(*map(edited, interviews.columns))
 
 
-def account_for_entries(interviews: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each entry's outcome and, where it changed a number, the value before and after."""
-    form = Questionnaire(interviews.schema)
-    slot = _question_number(form.numbers)
-    numeric = judged.where((F.col("outcome") == "applied") & (slot > 0)).join(interviews, "interview_id")
-    old_number = nan_to_null(F.element_at(F.array(*form.numbers).cast("array<double>"), slot))
-    numbers = numeric.select("log_id", old_number.alias("old_number"), _new_value().cast("double").alias("new_number"))
+def account_for_entries(deliveries: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each entry's outcome and, where it changed a number, the value in the highest revision and the new one."""
+    form = Questionnaire(deliveries.schema)
+    numeric = judged.withColumn("slot", _question_number(form.numbers)).where("outcome = 'applied' AND slot > 0")
+    edits = numeric.select("interview_id", "log_id", "slot", _new_value().cast("double").alias("new_number"))
+    versions = lookup(deliveries, edits, ["interview_id"], spread_by=["revision"], how="inner")
+    old_number = nan_to_null(F.element_at(F.array(*form.numbers).cast("array<double>"), F.col("slot")))
+    numbers = versions.groupBy("log_id").agg(
+        F.max_by(old_number, "revision").alias("old_number"), F.max("new_number").alias("new_number")
+    )
     return judged.select("log_id", "interview_id", "outcome").join(numbers, "log_id", "left")
 
 
 def cleaning_log_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ``cleaned_interviews`` and the ``quarantined_entries``, and account for every log entry."""
     deliveries, folder = read_interviews(spark, data_dir), output_folder(spark, output)
-    interviews = latest_revisions(deliveries)
     judged = materialize(judge_entries(read_table(spark, data_dir, "cleaning_log"), deliveries))
-    write_table(apply_entries(interviews, judged), folder, "cleaned_interviews")
+    write_table(apply_entries(latest_revisions(deliveries), judged), folder, "cleaned_interviews")
     write_table(judged.where(F.col("outcome").isin(*QUARANTINED)), folder, "quarantined_entries")
-    return account_for_entries(interviews, judged)
+    return account_for_entries(deliveries, judged)
 
 
 def cleaned_market_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the cleaned survey, next to each market's ``raw_total``, and publish ``cleaned_scores`` as CSV."""
     deliveries, folder = read_interviews(spark, data_dir), output_folder(spark, output)
-    judged = judge_entries(read_table(spark, data_dir, "cleaning_log"), deliveries)
-    cleaned = write_table(apply_entries(latest_revisions(deliveries), judged), folder, "cleaned_interviews")
+    judged = materialize(judge_entries(read_table(spark, data_dir, "cleaning_log"), deliveries))
+    cleaned = apply_entries(latest_revisions(deliveries), judged)
     raw = score_markets(deliveries).select(*MARKET, F.col(TOTAL).alias("raw_total"))
-    scores = score_markets(cleaned).withColumnRenamed("n_rows", "n_interviews")
+    scores = score_markets(cleaned, costly=True).withColumnRenamed("n_rows", "n_interviews")
     scores = materialize(join_on(scores, raw, MARKET, "left"))
     score_csv_sink(scores, folder, "cleaned_scores")
     return scores
