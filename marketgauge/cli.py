@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from marketgauge.catalog import JOBS, JOBS_BY_SUBJECT, STREAMS
 from marketgauge.method.overrides import method_with
+from marketgauge.plans.intake.uploads import load_uploads, score_uploads
 from marketgauge.plans.maps.base import BaseMap
 from marketgauge.plans.maps.points import map_scores
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle
@@ -19,9 +20,10 @@ from marketgauge.plans.scoring.history import round_score_backfill
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.session import build_session
-from marketgauge.schemas import MARKET
+from marketgauge.schemas import MARKET, SchemaError
 from marketgauge.sources.geojson import read_boundary_layer, write_features
 from marketgauge.sources.sinks import write_table
+from marketgauge.sources.uploads import UploadStore, read_upload_files
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -30,6 +32,14 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_survey(spark, options.survey, options.output, options.keys, method)
 
 
+def uploads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder of survey CSV files whose headers differ, and score each file on its own."""
+    folder, lines = Folder(spark, options.output), read_upload_files(spark, options.files)
+    write_table(lines.select("upload_id", "file").distinct(), folder, "upload_files")
+    load_uploads(lines, UploadStore(folder / "uploads"))
+    score_uploads(lines, folder)
+
+
 def maps(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a score file and a market list into map layers, as Parquet and as GeoJSON."""
     folder, style = Folder(spark, options.output), MapStyle(options.home_country)
@@ -94,6 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--keys", nargs=3, default=MARKET, help="the survey's names for state, county and location")
     sub.add_argument("--method", type=Path, help="JSON file with changes to the standard method")
 
+    command(uploads, "files")
+
     sub = command(maps, "scores", "locations")
     sub.add_argument("--boundaries", help="Parquet table of polygons; adds the base map")
     sub.add_argument("--label-rules", help="Parquet table of replacements for names")
@@ -119,7 +131,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    if options.action:
-        options.action(build_session(options.master), options)
-    else:
+    if not options.action:
         print(describe_jobs())
+        return
+    try:
+        options.action(build_session(options.master), options)
+    except SchemaError as error:
+        raise SystemExit(f"marketgauge: {error}") from error

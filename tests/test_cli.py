@@ -5,10 +5,14 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pytest
+
 from marketgauge.catalog import JOBS
 from marketgauge.cli import main
+from marketgauge.schemas import MARKET
 from marketgauge.sources.geojson import write_features
 from marketgauge.sources.tables import boundary_layer_scan
+from marketgauge.sources.uploads import UploadStore
 from marketgauge.streaming.monitoring import DailyIntake
 from tests.builders import interview, write_rows
 
@@ -37,6 +41,22 @@ def test_from_survey_and_boundary_files_to_geojson(spark, sample_dir, folder, tm
     assert resilience and all(each["score"] is None or each["fill_pos"] <= 1 for each in resilience)
 
 
+def test_a_survey_with_missing_columns_ends_with_a_plain_message(spark, sample_dir, folder):
+    with pytest.raises(SystemExit, match="lacks the columns: region"):
+        main(["score", f"{sample_dir}/interviews.parquet", "--keys", "region", *MARKET[1:], "--output", str(folder)])
+
+
+def test_uploads_loads_good_files_and_lists_bad_ones(spark, folder, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    (files / "good.csv").write_text("adm1,adm2,adm3,oil_price_unit_ssp,oil_stock_current\nS,C,M,5,1\n")
+    (files / "bad.csv").write_text("name,age\nS,5\n")
+    main(["uploads", str(files), "--output", str(folder)])
+    assert UploadStore(folder / "uploads").read("survey").first().oil_price_unit_ssp == 5
+    rejected, names = (spark.read.parquet(str(folder / name)) for name in ("rejected_files", "upload_files"))
+    assert [Path(row.file).name for row in rejected.join(names, "upload_id").collect()] == ["bad.csv"]
+
+
 def test_run_saves_a_result(spark, sample_dir, folder):
     main(["run", "access_roads", sample_dir, "--output", str(folder)])
     assert spark.read.parquet(str(folder / "results/access_roads")).count() > 0

@@ -16,7 +16,7 @@ from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import CLEANING_LOG, INTERVIEWS, UPLOAD_LINES
 from marketgauge.sources.csv_files import BYTE_ORDER_MARK
 from marketgauge.sources.tables import read_interviews
-from marketgauge.sources.uploads import UploadStore
+from marketgauge.sources.uploads import UploadStore, read_upload_files
 from tests.builders import at, interview, survey
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -74,6 +74,15 @@ def test_each_upload_is_read_by_its_own_header_and_stored_once(lines, folder):
     assert_same_rows(store.read("tally").where("upload_id IN (1, 6)"), [(1, 2, 0, 5, 4, 2), (6, 0, 0, 0, 0, 0)])
 
 
+def test_lines_are_numbered_per_file_even_when_a_file_is_read_in_pieces(spark, tmp_path):
+    sizes = {"small.csv": 3, "large.csv": 12_000}
+    for name, n_lines in sizes.items():
+        (tmp_path / name).write_text("".join(f"{number},{'x' * 1000}\r\n" for number in range(n_lines)))
+    in_place = F.count_if(F.substring_index("raw_line", ",", 1).cast("int") == F.col("line_no"))
+    files = read_upload_files(spark, str(tmp_path)).groupBy("upload_id").agg(in_place, F.count("raw_line"))
+    assert_same_rows(files.drop("upload_id"), [(n_lines, n_lines) for n_lines in sizes.values()])
+
+
 def test_each_upload_is_scored_with_its_own_items(spark, lines, folder):
     scores = score_uploads(lines, folder)
     assert_same_rows(scores.where("upload_id = 2").select("n_rows", "availability"), [(2, 60.0)])
