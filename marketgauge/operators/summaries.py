@@ -50,11 +50,15 @@ class Measure:
     def expression(self) -> Column:
         return F.array(*map(self.aggregate, self.values)) if self.is_array else self.aggregate(self.values)
 
+    def read_from(self, results: str, offset: int) -> Column:
+        """This measure's part of an array that holds the results of several, one after the other."""
+        return F.slice(results, offset + 1, len(self.values)) if self.is_array else F.get(results, offset)
+
 
 def summarise(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], costly: bool = False) -> DataFrame:
     """One row per group, with ``n_rows`` and a column for each measure.
 
-    Large groups take a further pass per median or mode measure, over its own columns. That suits a table scan;
+    Large groups take a few further passes, each over its own columns. That suits a table scan;
     say that rows are ``costly``, for instance the result of a shuffle, to have them computed only once.
     """
     if not any(measure.needs_whole_group for measure in measures.values()):
@@ -130,12 +134,18 @@ def _summarise_whole_groups(rows: DataFrame, keys: Sequence[str], measures: Mapp
 
 
 def _summarise_by_counting(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    ordinary = {name: measure for name, measure in measures.items() if not measure.needs_whole_group}
-    summary = _aggregate(rows, keys, ordinary)
+    """One pass for the ordinary aggregates, one for all medians together, and one for each mode measure."""
+    passes: dict[str, Measure] = {}
+    results = {}
     for name, measure in measures.items():
-        if name in ordinary:
-            continue
-        summary = join_on(summary, measure_by_counting(rows, keys, name, measure), keys, "left")
-        if measure.is_array:
-            summary = summary.withColumn(name, F.coalesce(name, F.array_repeat(F.lit(None), len(measure.inputs))))
-    return summary
+        if measure.needs_whole_group:
+            source = "_medians" if measure.aggregate is group_median else f"_counted_{name}"
+            shared = passes.setdefault(source, Measure(measure.aggregate, []))
+            results[name] = measure.read_from(source, offset=len(shared.inputs))
+            shared.inputs.extend(measure.inputs)
+
+    summary = _aggregate(rows, keys, {name: measure for name, measure in measures.items() if name not in results})
+    for source, measure in passes.items():
+        summary = join_on(summary, measure_by_counting(rows, keys, source, measure), keys, "left")
+        summary = summary.withColumn(source, F.coalesce(source, F.array_repeat(F.lit(None), len(measure.inputs))))
+    return summary.withColumns(results).drop(*passes)
