@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
@@ -47,6 +49,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: fl
     assert_same_rows(actual, expected, tolerance)
 
 
+def run_side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run a check for the ``name`` of each selected test that uses this fixture, and keep the outcomes.
+
+    On small tables a job is mostly planning, which uses one core.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in [test.callspec.params["name"] for test in reversed(tests)]}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from marketgauge.catalog import JOBS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_side_by_side
 
 
 def sql_of(name: str) -> str | None:
@@ -20,14 +20,10 @@ def sql_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, rough_dir) -> dict[str, Future]:
-    """The outcome of each selected comparison. They run side by side, because planning uses only one core."""
-
     def compare(name: str) -> None:
         assert_matches_sql(JOBS[name](spark, rough_dir), sql_of(name), rough_dir)
 
-    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in reversed(selected)}
+    return run_side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketgauge.catalog import STREAMS
+from marketgauge.runtime.workspace import output_folder
 from marketgauge.schemas import CLEANING_LOG
 from marketgauge.streaming import sql
 from marketgauge.streaming.intake import CorrectionMatches, LatestInterviews
@@ -16,7 +17,7 @@ from marketgauge.streaming.job import StreamJob
 from marketgauge.streaming.monitoring import DailyIntake, FieldworkSessions, ShortageAlerts
 from marketgauge.streaming.scores import RoundScores, RunningPillars
 from tests.builders import START, at, interview, write_rows
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_side_by_side
 
 DAY = 24 * 60
 FILE_NUMBERS = count()
@@ -91,14 +92,23 @@ def test_a_correction_waits_for_its_interview_and_can_be_overtaken(folder):
     assert_same_rows(deliver(job, revisions), [(1, 5, 2, 0, True), unmatched])
 
 
+@pytest.fixture(scope="module")
+def crashes(request, spark, sample_dir):
+    def crash_and_resume(name: str) -> None:
+        class Crashing(STREAMS[name]):
+            def store(self, batch, batch_id):
+                super().store(batch, batch_id)
+                if batch_id == 1:
+                    raise InterruptedError
+
+        folder = output_folder(spark, None)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            Crashing(folder).replay(sample_dir)
+        assert_matches_sql(STREAMS[name](folder).replay(sample_dir), getattr(sql, name.upper()), sample_dir)
+
+    return run_side_by_side(request, crash_and_resume)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(name, sample_dir, folder):
-    class Crashing(STREAMS[name]):
-        def store(self, batch, batch_id):
-            super().store(batch, batch_id)
-            if batch_id == 1:
-                raise InterruptedError
-
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        Crashing(folder).replay(sample_dir)
-    assert_matches_sql(STREAMS[name](folder).replay(sample_dir), getattr(sql, name.upper()), sample_dir)
+def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(crashes, name):
+    crashes[name].result()
