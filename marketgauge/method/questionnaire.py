@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructType
 
 from marketgauge.functions.columns import NamePattern, nan_to_null
-from marketgauge.schemas import CURRENCIES, NON_ANSWERS, SchemaError
+from marketgauge.schemas import CURRENCIES, MULTIPLE_CHOICE, NON_ANSWERS, SchemaError
 
 OPTION_SEPARATOR = "__"
 
@@ -32,6 +32,7 @@ class Naming:
     wholesale: str = "wholesale"
     summary: str = "summary"
     currencies: tuple[str, ...] = CURRENCIES
+    multiple_choice: tuple[str, ...] = MULTIPLE_CHOICE
 
     @cached_property
     def patterns(self) -> dict[str, NamePattern]:
@@ -48,6 +49,10 @@ class Naming:
     def is_option(self, name: str) -> bool:
         return OPTION_SEPARATOR in name
 
+    def is_flag(self, name: str) -> bool:
+        """Whether a CSV column holds 0/1. The separator alone does not tell: exports use it for grouped text too."""
+        return any(question + OPTION_SEPARATOR in name for question in self.multiple_choice)
+
     def is_number(self, name: str) -> bool:
         return self.price in name or name.endswith((self.stock, self.restock, self.exchange_rate))
 

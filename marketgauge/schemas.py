@@ -117,6 +117,7 @@ ANSWER_FIELDS = [
     *_fields(StringType(), "infrastructure_storage"),
     *_question("modalities_which", "cash_local cash_foreign mobile_money voucher credit barter"),
 ]
+MULTIPLE_CHOICE = tuple(dict.fromkeys(field.name.split("__")[0] for field in ANSWER_FIELDS if "__" in field.name))
 NON_ANSWERS = frozenset([*(field.name for field in DELIVERY_FIELDS), "remarks", "upload_id", "line_no"])
 
 INTERVIEWS = StructType([*DELIVERY_FIELDS, *ANSWER_FIELDS, *_fields(StringType(), "remarks")])

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketgauge.functions.columns import nan_to_null
+from marketgauge.functions.columns import fields_of, nan_to_null
 from marketgauge.functions.text import count_quotes
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
 from marketgauge.runtime.files import Folder
+from marketgauge.runtime.limits import MAX_UNSPLIT_FILE_BYTES
+from marketgauge.runtime.workspace import materialize
 from marketgauge.schemas import (
     KEY_ALIASES,
     MARKET,
@@ -24,6 +26,7 @@ from marketgauge.schemas import (
     SchemaError,
     require_columns,
 )
+from marketgauge.sources.lines import numbered_lines, whole_records
 from marketgauge.sources.tables import without_nan_scores
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -91,11 +94,19 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return (Folder(spark, path).first_data_file() or path).lower().endswith(CSV_ENDINGS)
 
 
-def _read_text_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """Spark cannot split a file whose fields hold line breaks, so that mode is used only if some field does."""
-    multiline = not spark.read.text(path).where(count_quotes("value") % 2 == 1).isEmpty()
-    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False, **options}
-    return _with_plain_names(spark.read.options(**options).csv(path))
+def _read_text_columns(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Spark's reader cannot split a file whose fields hold line breaks, so a large one is taken apart by lines."""
+    options = {"escape": '"', **options}
+    open_lines = spark.read.text(path).where(count_quotes("value") % 2 == 1)
+    largest = open_lines.select("_metadata.file_size").agg(F.max("file_size")).first()[0] or 0
+    table = spark.read.options(header=True, enforceSchema=False, multiLine=largest > 0, **options).csv(path)
+    if largest > MAX_UNSPLIT_FILE_BYTES.of(table):
+        records = materialize(whole_records(numbered_lines(spark, path)))
+        if records.where("line_no = 0").select("raw_line").distinct().count() > 1:
+            raise SchemaError(f"the files below {path} have different headers")
+        fields = F.from_csv("raw_line", table.schema.toDDL(), options)
+        table = records.where("line_no > 0 AND raw_line <> ''").select(fields_of(fields))
+    return _with_plain_names(table)
 
 
 def _with_plain_names(frame: DataFrame) -> DataFrame:
@@ -125,6 +136,6 @@ def _typed_answer(name: str, naming: Naming) -> Column:
     given = F.nullif(text, F.lit("NA"))
     if naming.is_number(name):
         return nan_to_null(given.cast("double"))
-    if naming.is_option(name):
+    if naming.is_flag(name):
         return F.coalesce(given.try_cast("boolean").cast("double"), given.cast("double")).cast("int")
     return text

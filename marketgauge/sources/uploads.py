@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import first_match, named, quoted, record, text_array, with_evaluated
 from marketgauge.functions.labels import recode_values
 from marketgauge.functions.text import csv_fields, is_plain_number
@@ -24,6 +23,7 @@ from marketgauge.runtime.workspace import materialize
 from marketgauge.schemas import INTERVIEWS, KEY_ALIASES, MARKET, UPLOAD_LINES, subschema
 from marketgauge.sources.csv_files import BYTE_ORDER_MARK, OPTION_SEPARATORS
 from marketgauge.sources.ledger import Ledger
+from marketgauge.sources.lines import numbered_lines
 
 FORM = Questionnaire(INTERVIEWS)
 # The columns that a file can hold; ids, times and positions are set by the collection server.
@@ -41,21 +41,9 @@ STORED_TABLES = {
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files below a path as numbered lines, with the ``file`` name and its hash as ``upload_id``.
-
-    A large file is read in many pieces; each numbers its own lines and is then shifted by those before it.
-    """
-    piece = ["file", "piece"]
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS piece", "value AS raw_line"
-    )
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    pieces = lines.groupBy(*piece).agg(F.min("serial").alias("first"), row_count().alias("n"))
-    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("piece")) - F.col("n")
-    shifts = pieces.select(*piece, (lines_before - F.col("first")).alias("shift"))
-    return lines.join(shifts, piece).selectExpr(
-        "xxhash64(file) AS upload_id", "int(serial + shift) AS line_no", "raw_line", "file"
-    )
+    """The files below a path as upload lines, with the ``file`` name and its hash as ``upload_id``."""
+    lines = numbered_lines(spark, path)
+    return lines.selectExpr("xxhash64(file) AS upload_id", "int(line_no) AS line_no", "raw_line", "file")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.builders import write_rough_copy
 TIGHT_LIMITS = {
     limits.MAX_GROUP_ROWS: 12,
     limits.MAX_BROADCAST_BYTES: 10,
+    limits.MAX_UNSPLIT_FILE_BYTES: 10,
     limits.MAX_TILE_ROWS: 3,
     limits.MAX_DENSE_UNKNOWNS: 2,
 }

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marketgauge.method.questionnaire import Naming
 from marketgauge.runtime import workspace
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import INTERVIEWS, MARKET_SCORES, PILLARS, SchemaError
@@ -37,11 +40,11 @@ def test_the_declared_survey_schema_is_that_of_the_table(spark, sample_dir):
     assert read_interviews(spark, sample_dir).schema == INTERVIEWS
 
 
-def test_survey_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path):
+def test_survey_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path, either_limits):
     path = tmp_path / "survey.csv"
     header = "Town,q.a,q/b,rice_price_unit_ssp,oil_stock_current,note\n"
     path.write_text(header + 'NA,TRUE,0.0,NaN,,"a,\n""b"""\n x ,,NA,7,,""\n')
-    loaded = survey_csv_scan(spark, str(path))
+    loaded = survey_csv_scan(spark, str(path), Naming(multiple_choice=("q",)))
     assert loaded.columns[:3] == ["town", "q__a", "q__b"]
     assert [kind for _, kind in loaded.dtypes] == ["string", "int", "int", "double", "double", "string"]
     assert_same_rows(loaded, [("NA", 1, 0, None, None, 'a,\n"b"'), (" x ", None, None, 7.0, None, None)])
@@ -53,6 +56,14 @@ def test_a_large_survey_file_without_line_breaks_in_fields_is_split(spark, tmp_p
     assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 10_000
 
 
+def test_line_breaks_inside_fields_survive_whether_or_not_the_file_is_split(spark, tmp_path, either_limits):
+    draw = random.Random(8)
+    rows = [(str(number), "x" * 1000 + "".join(draw.choices('a,"\n', k=8))) for number in range(9000)]
+    with (tmp_path / "survey.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("location", "free.text"), *rows])
+    assert_same_rows(survey_csv_scan(spark, str(tmp_path / "survey.csv")), rows)
+
+
 def test_key_names_may_be_swapped_but_not_doubled(spark):
     frame = small_frame(spark, [], "Region string, state string, county string, other string")
     assert rename_admin_keys(frame, ["region", "state", "county"]).columns == ["state", "county", "location", "other"]
