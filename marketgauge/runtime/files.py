@@ -1,10 +1,12 @@
 """The few file operations that jobs need, on any file system that Spark can write to.
 
-Nothing here deletes. Output that has been replaced is left for the owner's retention policy.
+Only a job's own scratch folder is ever deleted. Replaced output is left for the owner's retention policy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,17 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    @contextmanager
+    def scratch(self) -> Iterator[Folder]:
+        """A new folder below this one, which is removed when the block ends."""
+        folder = self / unique_name("scratch")
+        folder.create()
+        try:
+            yield folder
+        finally:
+            file_system, path = folder._resolve()
+            file_system.delete(path, True)
+
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder does not exist."""
         file_system, path = self._resolve()
@@ -84,9 +97,13 @@ class Folder:
         draft.move_to(self / name)
 
     def read_text(self, name: str) -> str:
-        file_system, path = (self / name)._resolve()
+        return (self / name).read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +16,9 @@ from marketgauge.runtime.files import Folder, unique_name
 from marketgauge.schemas import as_schema
 
 MAX_COLLECTED_ROWS = 100_000
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -46,9 +51,26 @@ def save_step(frame: DataFrame) -> DataFrame:
     A checkpoint keeps the size that Spark estimated, and repeated joins raise that to ever higher powers until
     planning stalls. A table has its true size.
     """
-    path = str(shared_folder(frame.sparkSession) / unique_name("step"))
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _save_table(shared_folder(frame.sparkSession), frame)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A function like ``save_step`` whose tables are removed when the block ends."""
+    with shared_folder(spark).scratch() as folder:
+        yield partial(_save_table, folder)
+
+
+def _save_table(folder: Folder, frame: DataFrame) -> DataFrame:
+    """Nothing can need the shuffles behind a written table again, so Spark is told to free them at once."""
+    spark, path = frame.sparkSession, str(folder / unique_name("step"))
+    before = spark.conf.get(FREE_SHUFFLE_FILES)
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def collect_small(frame: DataFrame, what: str) -> list[Row]:
