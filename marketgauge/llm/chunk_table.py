@@ -1,35 +1,49 @@
 """Tokenize a corpus by segmenting each distinct chunk once and joining its ids back by position.
 
-A *chunk* is a word with the white space before it; no token crosses from one into the next. The table of
-distinct chunks has two parts. Its frequent rows, which would be the hot keys of any join, are bounded in number
-and length and are broadcast. All other chunks are shuffled to meet their equals, and their ids are sent back to
-the document and position that they came from. Which part a chunk is in never changes its ids.
+A *chunk* is a word with the white space before it; no token crosses from one into the next. Each block of
+documents is reduced to its distinct chunks and a *layout*, which says what chunk stands at each position. The
+first shuffle brings equal chunks of all blocks together, where they form the table and are segmented. The second
+returns their ids to the layouts. However frequent a word is, it travels once per block, so no key is hot.
+
+Chunks travel in *packets*, small Parquet tables, because a row of its own would be four times a word's size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from marketgauge.llm.arrays import Batches, binary_column, cut_texts, flat_values, list_column, slices
+from xxhash import xxh32_intdigest
+
+from marketgauge.llm.arrays import (
+    Batches,
+    binary_column,
+    cut_texts,
+    even_ranges,
+    flat_values,
+    list_column,
+    offsets_of,
+    slices,
+)
 from marketgauge.llm.corpus import texts_by_id
 from marketgauge.llm.tokenizer_files import ID_TYPE, Tokenizer, ids_column
 from marketgauge.runtime.limits import task_count
-from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
-LAYOUT = "doc_id long, low binary, high binary, rare array<binary>"
-MAX_BROADCAST_CHUNKS = 500_000
-MAX_BROADCAST_CHUNK_BYTES = 32
-SLICE_BYTES = 16 << 20
-ASSEMBLED_BYTES = 1 << 20
+PACKET = "block long, bucket int, task int, content binary"
+# The packets of a layout, numbered below the buckets of chunks.
+DOCUMENTS, POSITIONS, BUCKET_OF_CHUNK = -3, -2, -1
+BLOCK_BYTES = 32 << 20
+# More tasks than buckets share each bucket by block, so that packets stay large. Each then has its own table.
+MAX_BUCKETS = 1_024
+# A task that has gathered more chunks than this starts its table afresh, which costs only time.
+MAX_TABLE_CHUNKS = 2_000_000
+ANSWERED_BYTES, SEGMENTED_CHUNKS, ASSEMBLED_CHUNKS = 8 << 20, 20_000, 500_000
 
 
 def encode_by_chunks(
@@ -37,90 +51,100 @@ def encode_by_chunks(
     tokenizer: Tokenizer,
     before: Sequence[int] = (),
     after: Sequence[int] = (),
-    max_broadcast_chunks: int = MAX_BROADCAST_CHUNKS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id`` and ``ids``: what the tokenizer gives for the whole text, between ``before`` and ``after``."""
-    if max_broadcast_chunks >= 1 << 24:
-        raise ValueError("the broadcast part of the table is numbered in three bytes")
     text = F.when(F.col("text") != "", F.concat(F.lit(tokenizer.chunk_prefix), "text")).otherwise("")
-    texts = texts_by_id(docs).withColumn("text", text)
-    with scratch_tables(docs.sparkSession) as save:
-        frequent = _frequent_chunks(texts, tokenizer, max_broadcast_chunks, save)
-    chunks, ids = (docs.sparkSession.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("chunk", "ids"))
-
-    layouts = save_step(texts.mapInArrow(partial(_lay_out, tokenizer, chunks), LAYOUT))
-    rare = layouts.select("doc_id", F.posexplode("rare").alias("position", "chunk"))
-    rare = _segmented(rare.repartition(task_count(docs), "chunk").sortWithinPartitions("chunk"), tokenizer)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    rare_ids = save_step(rare.drop("chunk").repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare_ids")))
-
-    joined = layouts.drop("rare").join(rare_ids, "doc_id", "left")
-    encoded = joined.mapInArrow(partial(_assemble, ids), "doc_id long, ids binary")
+    # In this order, a task that has to run again forms the same blocks.
+    texts = texts_by_id(docs).withColumn("text", text).sortWithinPartitions("doc_id")
+    n_tasks = task_count(docs)
+    asked = texts.mapInArrow(partial(_lay_out, tokenizer, n_tasks, block_bytes), PACKET)
+    answered = asked.repartitionById(n_tasks, "task").mapInArrow(partial(_segment, tokenizer), PACKET)
+    encoded = answered.groupBy("block").applyInArrow(_assemble, "doc_id long, ids binary")
     opening, closing = (F.lit(np.array(extra, ID_TYPE).tobytes()) for extra in (before, after))
     return encoded.withColumn("ids", F.concat(opening, "ids", closing))
 
 
-def _frequent_chunks(texts: DataFrame, tokenizer: Tokenizer, limit: int, save: Save) -> pa.Table:
-    """At most ``limit`` short chunks with their ids, the most repeated first."""
-    counts = texts.select("text").mapInArrow(partial(_count_repeats, tokenizer), "chunk binary, n long")
-    counts = save(counts.groupBy("chunk").agg(F.floor(8 * F.log2(F.sum("n"))).alias("level")))
-    levels = counts.groupBy("level").count().orderBy(F.desc("level")).collect()
-    fitting = [row.level for row, total in zip(levels, accumulate(row["count"] for row in levels)) if total <= limit]
-    frequent = _segmented(counts.where(F.col("level").isin(fitting)), tokenizer).toArrow()
-    return frequent.sort_by([("level", "descending")])
-
-
-def _chunks(tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = flat_values(texts)
-    return cut_texts(data, offsets, tokenizer.chunk_starts(data))
-
-
-def _count_repeats(tokenizer: Tokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Counts of the short chunks that recur within a slice; one that never does is not worth a broadcast."""
-    for batch in slices(batches, "text", SLICE_BYTES):
-        chunks, counts = pc.value_counts(_chunks(tokenizer, batch["text"])[0]).flatten()
-        wanted = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(chunks), MAX_BROADCAST_CHUNK_BYTES))
-        yield pa.record_batch({"chunk": chunks, "n": counts}).filter(wanted)
-
-
-def _segmented(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the ``ids`` of each row's ``chunk``. Equal chunks lie side by side and are segmented once."""
-
-    def segment(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = batch["chunk"].dictionary_encode()
-            distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            yield batch.append_column("ids", ids_column(tokenizer.encode_chunks(distinct)).take(chunks.indices))
-
-    return rows.mapInArrow(segment, rows.withColumn("ids", F.col("chunk")).schema)
-
-
-def _lay_out(tokenizer: Tokenizer, frequent: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Write each text as its chunks' numbers in the frequent table, from 1; 0 stands for the next ``rare`` one.
-
-    The two low bytes and the high byte of the numbers are kept apart, as the high ones are nearly all zero.
-    """
-    for batch in slices(batches, "text", SLICE_BYTES):
-        chunks, offsets = _chunks(tokenizer, batch["text"])
-        numbers = pc.index_in(chunks, frequent.value).fill_null(-1).to_numpy() + 1
-        rare = np.flatnonzero(numbers == 0)
+def _lay_out(tokenizer: Tokenizer, n_tasks: int, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    n_buckets = min(n_tasks, MAX_BUCKETS)
+    for batch in slices(batches, "text", block_bytes):
+        data, offsets = flat_values(batch["text"])
+        chunks, offsets = cut_texts(data, offsets, tokenizer.chunk_starts(data))
+        distinct, positions = _by_frequency(chunks)
+        buckets = np.fromiter(map(xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint32) % n_buckets
+        packets = {
+            DOCUMENTS: _pack(doc_id=batch["doc_id"], n_chunks=np.diff(offsets)),
+            POSITIONS: _pack(number=positions),
+            BUCKET_OF_CHUNK: _pack(bucket=buckets),
+        }
+        in_order = distinct.take(np.argsort(buckets, kind="stable"))
+        for bucket, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(buckets)))):
+            if start < stop:
+                packets[bucket] = _pack(chunk=in_order[start:stop])
+
+        block = batch["doc_id"][0].as_py()
+        draw = xxh32_intdigest(b"%d" % block)
+        first_task = n_buckets * (draw % (n_tasks // n_buckets))
         yield pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "low": binary_column(numbers.astype("<u2"), offsets),
-            "high": binary_column((numbers >> 16).astype(np.uint8), offsets),
-            "rare": list_column(chunks.take(rare), np.searchsorted(rare, offsets)),
+            "block": [block] * len(packets),
+            "bucket": pa.array(list(packets), pa.int32()),
+            "task": pa.array([draw % n_tasks if bucket < 0 else first_task + bucket for bucket in packets], pa.int32()),
+            "content": list(packets.values()),
         })
 
 
-def _assemble(frequent_ids: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    n_frequent = len(frequent_ids.value)
-    for whole in batches:
-        table, next_rare = pa.concat_arrays([frequent_ids.value, whole["rare_ids"].flatten()]), n_frequent
-        for batch in slices([whole], "low", ASSEMBLED_BYTES):
-            low, offsets = flat_values(batch["low"], "<u2")
-            rows = (flat_values(batch["high"])[0].astype(np.int32) << 16 | low) - 1
-            rare = np.flatnonzero(rows < 0)
-            rows[rare] = next_rare + np.arange(len(rare))
-            next_rare += len(rare)
-            ids, chunk_offsets = flat_values(table.take(rows))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": binary_column(ids, chunk_offsets[offsets])})
+def _by_frequency(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct chunks, and each position's number among them. Frequent ones get low numbers, which compress."""
+    encoded = chunks.dictionary_encode()
+    positions = encoded.indices.to_numpy()
+    order = np.argsort(-np.bincount(positions), kind="stable")
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.arange(len(order))
+    return encoded.dictionary.take(order), numbers[positions]
+
+
+def _segment(tokenizer: Tokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Replace the chunks in each packet by their ids, segmenting only those that are not in the table yet."""
+    known = known_ids = nothing = pa.array([], pa.binary())
+    for batch in slices(batches, "content", ANSWERED_BYTES):
+        is_layout = batch["bucket"].to_numpy() < 0
+        yield batch.filter(is_layout)
+        batch = batch.filter(~is_layout)
+        if len(known) > MAX_TABLE_CHUNKS:
+            known = known_ids = nothing
+
+        asked = [_unpack(packet)["chunk"] for packet in batch["content"]]
+        table = pa.concat_arrays([known, *asked]).dictionary_encode()
+        new, rows, known = table.dictionary[len(known) :].cast(pa.string()), table.indices[len(known) :], table.dictionary
+        parts = (new[at : at + SEGMENTED_CHUNKS].to_pylist() for at in range(0, len(new), SEGMENTED_CHUNKS))
+        known_ids = pa.concat_arrays([known_ids, *(ids_column(tokenizer.encode_chunks(part)) for part in parts)])
+
+        found = (known_ids.take(rows[start:stop]) for start, stop in pairwise(offsets_of(list(map(len, asked)))))
+        answers = [_pack(ids=list_column(*flat_values(ids, ID_TYPE))) for ids in found]
+        yield batch.drop_columns("content").append_column("content", pa.array(answers, pa.binary()))
+
+
+def _assemble(block: pa.Table) -> pa.Table:
+    documents, positions, buckets, *answers = map(_unpack, block.sort_by("bucket")["content"])
+    ids = [binary_column(each["ids"].values.to_numpy(), each["ids"].offsets.to_numpy()) for each in answers]
+    places = np.argsort(np.argsort(buckets["bucket"].to_numpy(), kind="stable"))
+    table = pa.chunked_array(ids, pa.binary()).combine_chunks().take(places)
+
+    offsets, texts = offsets_of(documents["n_chunks"].to_numpy()), []
+    for first, last in even_ranges(offsets, ASSEMBLED_CHUNKS):
+        joined, bounds = flat_values(table.take(positions["number"][offsets[first] : offsets[last]]))
+        texts.append(binary_column(joined, bounds[offsets[first : last + 1] - offsets[first]]))
+    return pa.table({"doc_id": documents["doc_id"], "ids": pa.chunked_array(texts)})
+
+
+def _pack(**columns: pa.Array | np.ndarray) -> bytes:
+    packet = pa.BufferOutputStream()
+    encoding = "DELTA_LENGTH_BYTE_ARRAY" if "chunk" in columns else "BYTE_STREAM_SPLIT"
+    compact = {"use_dictionary": False, "write_statistics": False, "store_schema": False, "max_rows_per_page": 1 << 20}
+    pq.write_table(pa.table(columns), packet, compression="zstd", column_encoding=encoding, **compact)
+    return packet.getvalue().to_pybytes()
+
+
+def _unpack(packet: pa.BinaryScalar) -> dict[str, pa.Array]:
+    table = pq.ParquetFile(packet.as_buffer()).read(use_threads=False)
+    return {name: table[name].combine_chunks() for name in table.column_names}

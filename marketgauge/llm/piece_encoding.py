@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.llm.arrays import flat_values
-from marketgauge.llm.chunk_table import MAX_BROADCAST_CHUNKS, encode_by_chunks
+from marketgauge.llm.chunk_table import BLOCK_BYTES, encode_by_chunks
 from marketgauge.llm.tokenizer_files import ID_TYPE, PieceTokenizer
 
 
@@ -18,7 +18,7 @@ def encode_pieces(
     tokenizer: PieceTokenizer,
     add_begin: bool = True,
     add_end: bool = True,
-    max_broadcast_chunks: int = MAX_BROADCAST_CHUNKS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, its ``ids`` exactly as the library gives them, and ``n_tokens``.
 
@@ -29,7 +29,7 @@ def encode_pieces(
     treated as in ``one_row_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
     before, after = [tokenizer.model.bos_id()] * add_begin, [tokenizer.model.eos_id()] * add_end
-    encoded = encode_by_chunks(docs, tokenizer, before, after, max_broadcast_chunks)
+    encoded = encode_by_chunks(docs, tokenizer, before, after, block_bytes)
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
 
 

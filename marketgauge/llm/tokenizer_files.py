@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,6 +30,17 @@ MAX_FILE_BYTES = 64 << 20
 SPACE_MARKER = "▁"
 # The split of word-level byte-pair models: contractions, letters, single digits and other signs, without spaces.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+WORD_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+# Latin-1 letters and then punctuation. Such a model splits between the two, and rewrites each character alone.
+PLAIN_WORD = re.compile(r"[ \t-\r]*([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
 
 
 @dataclass(frozen=True)
@@ -69,9 +81,9 @@ class Tokenizer(ABC):
     def chunk_starts(self, data: np.ndarray) -> np.ndarray:
         """Flag UTF-8 bytes before which no token can run on; none if the model gives no such guarantee."""
 
+    @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         """The ids that chunks have inside their texts."""
-        return self.encode(chunks)
 
 
 class PieceTokenizer(Tokenizer):
@@ -130,18 +142,21 @@ class JsonTokenizer(Tokenizer):
 
     @cached_property
     def splits_at_spaces(self) -> bool:
-        """Whether the model starts by splitting at, and dropping, white space."""
+        """Whether this is a word-level model, which drops white space, and no added token can be a plain word."""
         settings = json.loads(self.content)
-        splitter, normaliser = settings["pre_tokenizer"] or {}, settings["normalizer"] or {"normalizers": []}
-        split = splitter.get("pretokenizers", [splitter])[0]
-        squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        harmless = [{"type": "NFC"}, {"type": "Lowercase"}, squeeze]
+        normaliser = settings["normalizer"] or {"normalizers": []}
         return (
-            split == {"type": "Split", "pattern": {"Regex": WORD_SPLIT}, "behavior": "Removed", "invert": True}
-            and all(step in harmless for step in normaliser.get("normalizers", [normaliser]))
-            and all(len(token["content"].split()) == 1 for token in settings["added_tokens"])
+            settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": WORD_SPLITTERS}
+            and all(step in WORD_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
+            and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
         )
 
+    @cached_property
+    def spellings(self) -> list[str]:
+        """What the normaliser and the byte mapping make of each Latin-1 character."""
+        normalised = map(self.model.normalizer.normalize_str if self.model.normalizer else str, map(chr, range(256)))
+        return ["".join(part for part, _ in self.model.pre_tokenizer.pre_tokenize_str(each)) for each in normalised]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -154,6 +169,18 @@ class JsonTokenizer(Tokenizer):
     def chunk_starts(self, data: np.ndarray) -> np.ndarray:
         return run_starts(is_white_space(data)) & self.splits_at_spaces
 
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        """Plain words go straight to the library's merges, which take a third of the time of its whole pipeline."""
+        if not self.splits_at_spaces:
+            return self.encode(chunks)
+        merge, spellings, plain = self.model.model.tokenize, self.spellings, list(map(PLAIN_WORD.fullmatch, chunks))
+        others = iter(self.encode([chunk for chunk, word in zip(chunks, plain) if not word]))
+
+        def ids_of(word: re.Match) -> list[int]:
+            return [token.id for part in word.groups() if part for token in merge(part.translate(spellings))]
+
+        return [ids_of(word) if word else next(others) for word in plain]
+
 
 def load_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Tokenizer:
     """Read the file ``name`` from ``folder``: by default the local folder in the variable ``TOKENIZER_DIR``."""
