@@ -93,14 +93,18 @@ def _lay_out(tokenizer: Tokenizer, n_tasks: int, block_bytes: int, batches: Batc
         })
 
 
-def _by_frequency(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct chunks, and each position's number among them. Frequent ones get low numbers, which compress."""
+def _by_frequency(chunks: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The distinct chunks, and each position's number among them, from 1.
+
+    So that the numbers compress, frequent chunks come first. Those that occur once come last, in the order of
+    the text, and all have the number 0.
+    """
     encoded = chunks.dictionary_encode()
-    positions = encoded.indices.to_numpy()
-    order = np.argsort(-np.bincount(positions), kind="stable")
+    counts = np.bincount(encoded.indices.to_numpy())
+    order = np.argsort(-counts, kind="stable")
     numbers = np.empty(len(order), np.int32)
-    numbers[order] = np.arange(len(order))
-    return encoded.dictionary.take(order), numbers[positions]
+    numbers[order] = np.arange(1, len(order) + 1)
+    return encoded.dictionary.take(order), pa.array(numbers * (counts > 1)).take(encoded.indices)
 
 
 def _segment(tokenizer: Tokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -129,10 +133,13 @@ def _assemble(block: pa.Table) -> pa.Table:
     ids = [binary_column(each["ids"].values.to_numpy(), each["ids"].offsets.to_numpy()) for each in answers]
     places = np.argsort(np.argsort(buckets["bucket"].to_numpy(), kind="stable"))
     table = pa.chunked_array(ids, pa.binary()).combine_chunks().take(places)
+    rows = positions["number"].to_numpy() - 1
+    single = np.flatnonzero(rows < 0)
+    rows[single] = np.arange(len(table) - len(single), len(table))
 
     offsets, texts = offsets_of(documents["n_chunks"].to_numpy()), []
     for first, last in even_ranges(offsets, ASSEMBLED_CHUNKS):
-        joined, bounds = flat_values(table.take(positions["number"][offsets[first] : offsets[last]]))
+        joined, bounds = flat_values(table.take(rows[offsets[first] : offsets[last]]))
         texts.append(binary_column(joined, bounds[offsets[first : last + 1] - offsets[first]]))
     return pa.table({"doc_id": documents["doc_id"], "ids": pa.chunked_array(texts)})
 
@@ -141,7 +148,7 @@ def _pack(**columns: pa.Array | np.ndarray) -> bytes:
     packet = pa.BufferOutputStream()
     encoding = "DELTA_LENGTH_BYTE_ARRAY" if "chunk" in columns else "BYTE_STREAM_SPLIT"
     compact = {"use_dictionary": False, "write_statistics": False, "store_schema": False, "max_rows_per_page": 1 << 20}
-    pq.write_table(pa.table(columns), packet, compression="zstd", column_encoding=encoding, **compact)
+    pq.write_table(pa.table(columns), packet, compression="zstd", compression_level=5, column_encoding=encoding, **compact)
     return packet.getvalue().to_pybytes()
 
 
