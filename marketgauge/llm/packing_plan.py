@@ -18,6 +18,9 @@ import numpy as np
 # The linear program stops this close to its lower bound, as a share of the sequences.
 TOLERANCE = 1e-4
 EPSILON = 1e-9
+# The share of the capacity above which a piece is large, and the number of groups. A lower share optimises more
+# of the pieces, but allows so many configurations that it must round more coarsely.
+GROUPINGS = ((1 / 3, 512), (1 / 5, 128), (1 / 10, 64))
 
 
 class Filling(NamedTuple):
@@ -32,14 +35,10 @@ class Filling(NamedTuple):
 
 
 def plan_sequences(
-    counts: Mapping[int, int], capacity: int, n_groups: int = 96, large_shares: Sequence[float] = (1 / 3, 1 / 5, 1 / 10)
+    counts: Mapping[int, int], capacity: int, groupings: Sequence[tuple[float, int]] = GROUPINGS
 ) -> list[Filling]:
-    """Place ``counts[length]`` pieces of every length, in the fewest sequences that the scheme finds.
-
-    A piece is large if it exceeds a share of the capacity. A small share optimises more pieces but rounds more,
-    so the scheme is run for each of ``large_shares``.
-    """
-    plans = [_linear_grouping(counts, capacity, n_groups, share * capacity) for share in large_shares]
+    """Place ``counts[length]`` pieces of every length, in the fewest sequences that any of the groupings gives."""
+    plans = [_linear_grouping(counts, capacity, n_groups, share * capacity) for share, n_groups in groupings]
     return min(plans, key=lambda plan: sum(filling.count for filling in plan))
 
 
