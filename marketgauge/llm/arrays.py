@@ -104,14 +104,14 @@ def cut_texts(data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray) ->
     return binary_column(data, bounds), np.searchsorted(bounds, offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every run of bytes between ASCII white space, and each text's offsets into them."""
+def word_hashes(texts: pa.Array, number: Callable[[bytes], int] = xxh3_64_intdigest) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit ``number`` of every run of bytes between ASCII white space, and each text's offsets into them."""
     data, offsets = flat_values(texts)
     parts, offsets = cut_texts(data, offsets, run_starts(is_white_space(data)))
     parts = parts.dictionary_encode()
     words = map(bytes.strip, parts.dictionary.to_numpy(zero_copy_only=False))
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)[parts.indices.to_numpy()]
-    blanks = np.flatnonzero(hashes == xxh3_64_intdigest(b""))
+    hashes = np.fromiter(map(number, words), np.uint64)[parts.indices.to_numpy()]
+    blanks = np.flatnonzero(hashes == number(b""))
     return np.delete(hashes, blanks), offsets - np.searchsorted(blanks, offsets)
 
 

@@ -56,14 +56,15 @@ def _contract(batches: Batches, max_links: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
         if sum(links.shape[1] for links in held) > max_links:
-            stars = _stars(np.hstack(held))
+            stars = star_links(np.hstack(held))
             held = [stars[:, -1:]]
             yield pa.record_batch(list(stars[:, :-1]), ["node", "parent"])
     if held:
-        yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "parent"])
+        yield pa.record_batch(list(star_links(np.hstack(held))), ["node", "parent"])
 
 
-def _stars(links: np.ndarray) -> np.ndarray:
+def star_links(links: np.ndarray) -> np.ndarray:
+    """The fewest links (columns) that connect the same nodes: from each to the smallest that it reaches."""
     nodes, ends = np.unique(links.ravel(), return_inverse=True)
     roots = nodes[local_roots(len(nodes), *ends.reshape(2, -1))]
     return np.stack([nodes, roots])[:, nodes != roots]

@@ -8,11 +8,12 @@ time, and a pair is dropped as soon as the posterior chance that it reaches the
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +30,25 @@ from marketgauge.llm.arrays import (
     list_column,
     mix,
     offsets_of,
+    places_within,
     slices,
     sliding,
     word_hashes,
 )
-from marketgauge.llm.components import smallest_reachable
+from marketgauge.llm.components import smallest_reachable, star_links
 from marketgauge.llm.corpus import one_row_per_id, texts_by_id
 from marketgauge.llm.tiles import Tile, compare_tiles, deal_tiles
 from marketgauge.operators.joins import salted_join
+from marketgauge.operators.revisions import first_per_key
 from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
 SKETCH = "node long, n_shingles long, set_digest binary, signature binary, bands array<long>"
 PAIR = "node long, other long"
+TILE_MEMBER = "bucket long, tile long, side int, node long, known long"
+# The bucket leaders that a document is tested against before the groups are first formed.
+FIRST_PARTNERS = 3
+# A document takes one row's room in a tile for every so many shingles.
+SHINGLES_PER_ROW = 1_000
 SLICE_BYTES = 4 << 20
 # Shingles that are hashed together; so many stay in the processor's cache.
 CACHED_SHINGLES = 1 << 16
@@ -60,7 +68,7 @@ class MinHash:
     band_rows: int = 5
     batch_hashes: int = 32
     n_batches: int = 8
-    block_rows: int = 512
+    block_rows: int = 1_024
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -103,11 +111,11 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     texts = texts_by_id(docs).withColumnRenamed("doc_id", "node")
     with scratch_tables(docs.sparkSession) as save:
         sketches = save(texts.mapInArrow(partial(_sketch, settings), SKETCH))
-        equal_sets = sketches.where("n_shingles > 0").groupBy("set_digest", "signature", "bands")
+        equal_sets = sketches.where("n_shingles > 0").groupBy("set_digest", "n_shingles", "signature", "bands")
         distinct = save(equal_sets.agg(F.min("node").alias("node")))
 
-        groups = distinct.select("set_digest", "node").join(_components(distinct, texts, settings, save), "node", "left")
-        groups = save(groups.selectExpr("set_digest", "coalesce(component_id, node) AS component_id"))
+        groups = distinct.join(_components(distinct, texts, settings, save), "node", "left")
+        groups = groups.selectExpr("set_digest", "coalesce(component_id, node) AS component_id")
         labelled = salted_join(sketches.select("node", "n_shingles", "set_digest"), groups, ["set_digest"], ["node"])
         labelled = labelled.selectExpr("node AS doc_id", "n_shingles", "coalesce(component_id, node) AS component_id")
         return save_step(labelled).withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -122,29 +130,30 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 def _components(distinct: DataFrame, texts: DataFrame, settings: MinHash, save: Save) -> DataFrame:
     """Link in two sweeps, so that a large group of near copies is never expanded into its pairs.
 
-    The first tests each member of a bucket against the bucket's smallest id, which joins nearly every group.
-    The second tests all candidates that are still in different groups.
+    The first tests each document against the few bucket leaders with which it shares most bands, and joins nearly
+    every group. The second tests, tile by tile, all candidates that are still in different groups. In both,
+    texts are fetched only for documents that have a surviving pair.
     """
-    members = distinct.select("node", F.explode("bands").alias("bucket"))
+    weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW).alias("weight")
+    members = distinct.select("node", weight, F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
     members = save(salted_join(members, save(buckets.drop("n")), ["bucket"], ["node"], "inner"))
     signatures = distinct.select("node", "signature").join(members.select("node").distinct(), "node")
-    candidates = save(signatures.join(texts, "node").withColumn("text", F.col("text").cast("binary")))
+    candidates, needed = save(signatures.join(texts, "node")), settings.matches_needed()
     signatures, texts = candidates.drop("text"), candidates.drop("signature")
-    needed = settings.matches_needed()
 
-    def verified(survivors: DataFrame) -> DataFrame:
-        return save(_with_both(save(survivors), texts, "text").mapInArrow(partial(_verify, settings), PAIR))
-
-    stars = save(members.select("node", "other").where("node <> other").distinct())
-    links = verified(_with_both(stars, signatures, "signature").mapInArrow(partial(_prune_pairs, needed), PAIR))
+    leaders = members.where("node <> other").groupBy("node", "other").count()
+    stars = save(first_per_key(leaders, ["node"], F.desc("count"), "other", n=FIRST_PARTNERS).drop("count"))
+    survivors = save(_with_both(stars, signatures, "signature").mapInArrow(partial(_prune_pairs, needed), PAIR))
+    links = save(_with_both(survivors, texts, "text").mapInArrow(partial(_verify_pairs, settings), PAIR))
     groups = smallest_reachable(links, save)
 
-    members = members.join(groups, "node", "left").selectExpr("bucket", "node", "coalesce(component_id, node) AS known")
-    tiles = deal_tiles(save(members), ["bucket"], "node", settings.block_rows, save, group="known")
-    survivors = compare_tiles(tiles.join(signatures, "node"), ["bucket"], partial(_prune_tiles, needed), PAIR)
-    more_links = verified(survivors.distinct())
-    return groups if more_links.isEmpty() else smallest_reachable(more_links.union(groups), save)
+    members = members.join(groups, "node", "left").withColumn("known", F.coalesce("component_id", "node"))
+    members = save(members.select("bucket", "node", "known", "weight"))
+    tiles = deal_tiles(members, ["bucket"], "node", settings.block_rows, save, group="known")
+    tiles = compare_tiles(tiles.join(signatures, "node"), ["bucket"], partial(_prune_tiles, needed), TILE_MEMBER)
+    links = save(compare_tiles(tiles.join(candidates, "node"), ["bucket"], partial(_verify_tiles, settings, needed), PAIR))
+    return groups if links.isEmpty() else smallest_reachable(links.union(groups), save)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -221,31 +230,58 @@ def _prune_pairs(needed: list[int], batches: Batches) -> Iterator[pa.RecordBatch
         yield batch.select(["node", "other"]).take(surviving_pairs(ours, theirs, rows, rows, needed)[0])
 
 
-def _prune_tiles(needed: list[int], batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
-    signatures, nodes, known = _signatures(batch["signature"]), batch["node"].to_numpy(), batch["known"].to_numpy()
+def _tile_survivors(
+    needed: list[int], batch: pa.RecordBatch, tiles: Iterator[Tile]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tile with survivors between different groups: their rows, and the pairs as places among those."""
+    signatures, known = _signatures(batch["signature"]), batch["known"].to_numpy()
     for rows, columns in tiles:
         apart = np.less if rows == columns else np.not_equal
         left, right = np.nonzero(apart.outer(known[rows], known[columns]))
         left, right = surviving_pairs(signatures[rows], signatures[columns], left, right, needed)
-        ends = nodes[rows][left], nodes[columns][right]
-        yield {"node": np.maximum(*ends), "other": np.minimum(*ends)}
+        if len(left):
+            members, pairs = np.unique(np.append(left + rows.start, right + columns.start), return_inverse=True)
+            yield members, pairs.reshape(2, -1)
 
 
-def _shingles(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+def _prune_tiles(needed: list[int], batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
+    columns = {name: batch[name].to_numpy() for name in ("bucket", "tile", "side", "node", "known")}
+    for members, _ in _tile_survivors(needed, batch, tiles):
+        yield {name: column[members] for name, column in columns.items()}
 
 
-def _verify(settings: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs that reach the threshold on the words themselves, in exact arithmetic."""
-    threshold = Fraction(str(settings.threshold))
-    last_text, ours = None, set()
-    for batch in slices(batches, "text", SLICE_BYTES):
-        linked = []
-        for text, other_text in zip(batch["text"].to_pylist(), batch["other_text"].to_pylist()):
-            if text != last_text:
-                last_text, ours = text, _shingles(text, settings.shingle_words)
-            theirs = _shingles(other_text, settings.shingle_words)
-            shared = len(ours & theirs)
-            linked.append(shared >= threshold * (len(ours) + len(theirs) - shared))
-        yield batch.select(["node", "other"]).filter(linked)
+def _verify_tiles(
+    settings: MinHash, needed: list[int], batch: pa.RecordBatch, tiles: Iterator[Tile]
+) -> Iterator[dict[str, np.ndarray]]:
+    for members, pairs in _tile_survivors(needed, batch, tiles):
+        links = pairs[:, reaching_threshold(settings, batch["text"].take(members), *pairs)]
+        yield dict(zip(("node", "other"), star_links(batch["known"].to_numpy()[members[links]])))
+
+
+def _verify_pairs(settings: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", SLICE_BYTES // 16):
+        texts, rows = pa.concat_arrays([batch["text"], batch["other_text"]]), np.arange(len(batch))
+        yield batch.select(["node", "other"]).filter(reaching_threshold(settings, texts, rows, rows + len(batch)))
+
+
+def reaching_threshold(settings: MinHash, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether ``texts[left]`` and ``texts[right]``, whose sets differ, are linked. ``left`` must ascend.
+
+    Words and shingles are numbered rather than hashed, and the comparison is in integers, so it is exact.
+    """
+    words, offsets = word_hashes(pc.ascii_lower(texts), defaultdict(count().__next__).__getitem__)
+    shingles = sliding(lambda a, b: np.unique(a << 32 | b, return_inverse=True)[1], words, settings.shingle_words)
+    n_windows = np.maximum(np.diff(offsets) - settings.shingle_words + 1, 0)
+    owners = np.repeat(np.arange(len(texts)), n_windows)
+    entries = np.sort(owners << 32 | shingles[offsets[owners] + places_within(n_windows)].astype(np.int64))
+    entries = entries[np.diff(entries, prepend=-1) > 0]
+    sizes = np.bincount(entries >> 32, minlength=len(texts))
+    sets = np.split(entries & 0xFFFFFFFF, np.cumsum(sizes[:-1]))
+
+    shared, is_ours = np.zeros(len(left), np.int64), np.zeros(len(shingles) + 1, bool)
+    for ours, (start, stop) in zip(sets, pairwise(offsets_of(np.bincount(left)).tolist())):
+        is_ours[ours] = True
+        shared[start:stop] = [np.count_nonzero(is_ours[sets[partner]]) for partner in right[start:stop].tolist()]
+        is_ours[ours] = False
+    part, whole = Fraction(settings.threshold).limit_denominator(1_000_000).as_integer_ratio()
+    return (shared > 0) & (whole * shared >= part * (sizes[left] + sizes[right] - shared))

@@ -28,14 +28,16 @@ def deal_tiles(
     """Repeat each row of ``members`` for every tile that it is in, adding ``tile`` and ``side``.
 
     Members with the same ``group`` need not meet. A bucket with a single group gives no rows, and the blocks
-    of a bucket's largest group meet only the other blocks, so a huge known group costs linear work.
+    of a bucket's largest group meet only the other blocks, so a huge known group costs linear work. If there
+    is a column ``weight``, a member counts as that many rows, which keeps blocks of large members small.
     """
+    n_rows = F.sum("weight") if "weight" in members.columns else F.count("*")
     if group:
-        groups = members.groupBy(*bucket, group).count()
+        groups = members.groupBy(*bucket, group).agg(n_rows.alias("count"))
         largest = [F.max("count").alias("n_main"), F.max_by(group, "count").alias("main")]
         sizes = groups.groupBy(*bucket).agg(F.sum("count").alias("n"), *largest)
     else:
-        sizes = members.groupBy(*bucket).agg(F.count("*").alias("n"), F.lit(1).alias("n_main"))
+        sizes = members.groupBy(*bucket).agg(n_rows.alias("n"), F.lit(1).alias("n_main"))
     sized = salted_join(members, save(sizes.where("n > n_main")), bucket, [member], "inner")
 
     n_apart = F.when(F.col("n_main") > block_rows, F.col("n_main")).otherwise(0)
