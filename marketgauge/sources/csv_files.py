@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from marketgauge.functions.columns import fields_of, nan_to_null
-from marketgauge.functions.text import count_quotes
+from marketgauge.functions.columns import nan_to_null, quoted, with_evaluated
+from marketgauge.functions.text import record_fields
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
 from marketgauge.runtime.files import Folder
-from marketgauge.runtime.limits import MAX_UNSPLIT_FILE_BYTES
-from marketgauge.runtime.workspace import materialize
 from marketgauge.schemas import (
     KEY_ALIASES,
     MARKET,
     MARKET_LOCATIONS,
-    MARKET_SCORES,
     PILLARS,
+    ROUND,
     ROUND_SCORES,
     TOTAL,
     SchemaError,
     require_columns,
 )
-from marketgauge.sources.lines import numbered_lines, whole_records
+from marketgauge.sources.lines import fault_at_line, numbered_lines, whole_records
 from marketgauge.sources.tables import without_nan_scores
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -38,25 +36,24 @@ def survey_csv_scan(spark: SparkSession, path: str, naming: Naming = STANDARD_NA
     """Read survey CSV files that share one header.
 
     A column gets its type from its name, so one that is empty throughout is still a number. Empty fields
-    are null, and ``NA`` stays text in a text column.
+    are null, and ``NA`` stays text in a text column. Every line that is not empty is in some row, whatever
+    stray quotes there are. An unreadable number ends the job with its file, line and column.
     """
-    text = _read_text_columns(spark, path)
-    return text.select(*[_typed_answer(name, naming).alias(name) for name in text.columns])
+    records, cells = _read_records(spark, path)
+    return records.select(*[_typed_answer(name, cell, naming).alias(name) for name, cell in cells.items()])
 
 
-def location_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def location_csv_scan(spark: SparkSession, path: str, keys: Sequence[str] = MARKET) -> DataFrame:
     """Read a market list with its coordinates; ``NA`` is null."""
-    text = _with_known_keys(_read_text_columns(spark, path, nullValue="NA"))
-    require_columns(text, [*MARKET, "x", "y"], "the market list")
-    return _cast_declared(text, MARKET_LOCATIONS)
+    records, cells = _read_records(spark, path)
+    return records.select(_declared(_with_known_keys(cells, keys), MARKET_LOCATIONS, ["label"], "the market list"))
 
 
-def score_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def score_csv_scan(spark: SparkSession, path: str, keys: Sequence[str] = MARKET) -> DataFrame:
     """Read saved scores; ``NA`` is null. Columns are found by name, in any order."""
-    text = _with_known_keys(_read_text_columns(spark, path, nullValue="NA"))
-    text = text.withColumnsRenamed(_score_aliases(text.columns))
-    require_columns(text, MARKET_SCORES.names, "the score file")
-    return _cast_declared(text, ROUND_SCORES)
+    records, cells = _read_records(spark, path)
+    cells = _with_known_keys(_renamed(cells, _score_aliases(cells)), keys)
+    return records.select(_declared(cells, ROUND_SCORES, [ROUND, "n_interviews"], "the score file"))
 
 
 def load_survey(spark: SparkSession, path: str, naming: Naming = STANDARD_NAMING) -> DataFrame:
@@ -66,14 +63,15 @@ def load_survey(spark: SparkSession, path: str, naming: Naming = STANDARD_NAMING
     return _with_plain_names(spark.read.parquet(path))
 
 
-def load_locations(spark: SparkSession, path: str) -> DataFrame:
-    """A market list from CSV or Parquet."""
-    return location_csv_scan(spark, path) if _holds_csv(spark, path) else spark.read.parquet(path)
+def load_locations(spark: SparkSession, path: str, keys: Sequence[str] = MARKET) -> DataFrame:
+    """A market list from CSV or Parquet, whose keys have the library's names or else those in ``keys``."""
+    return location_csv_scan(spark, path, keys) if _holds_csv(spark, path) else _read_keyed(spark, path, keys)
 
 
-def load_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Saved scores from CSV or Parquet, with NaN as null."""
-    return without_nan_scores(score_csv_scan(spark, path) if _holds_csv(spark, path) else spark.read.parquet(path))
+def load_scores(spark: SparkSession, path: str, keys: Sequence[str] = MARKET) -> DataFrame:
+    """Saved scores from CSV or Parquet, with NaN as null; for ``keys``, see ``load_locations``."""
+    read = score_csv_scan if _holds_csv(spark, path) else _read_keyed
+    return without_nan_scores(read(spark, path, keys))
 
 
 def rename_admin_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,31 +92,51 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return (Folder(spark, path).first_data_file() or path).lower().endswith(CSV_ENDINGS)
 
 
-def _read_text_columns(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Spark's reader cannot split a file whose fields hold line breaks, so a large one is taken apart by lines."""
-    options = {"escape": '"', **options}
-    open_lines = spark.read.text(path).where(count_quotes("value") % 2 == 1)
-    largest = open_lines.select("_metadata.file_size").agg(F.max("file_size")).first()[0] or 0
-    table = spark.read.options(header=True, enforceSchema=False, multiLine=largest > 0, **options).csv(path)
-    if largest > MAX_UNSPLIT_FILE_BYTES.of(table):
-        records = materialize(whole_records(numbered_lines(spark, path)))
-        if records.where("line_no = 0").select("raw_line").distinct().count() > 1:
-            raise SchemaError(f"the files below {path} have different headers")
-        fields = F.from_csv("raw_line", table.schema.toDDL(), options)
-        table = records.where("line_no > 0 AND raw_line <> ''").select(fields_of(fields))
-    return _with_plain_names(table)
+def _read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    table = spark.read.parquet(path)
+    return table if set(MARKET) <= set(table.columns) else rename_admin_keys(table, keys)
+
+
+def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
+    """The records below the header, and the text of each column by its name; fields that a record lacks are null.
+
+    Spark's own reader gives a whole file to one task if fields may hold line breaks, so files are read by line.
+    """
+    records = whole_records(numbered_lines(spark, path)).where("raw_line <> ''")
+    records = with_evaluated(records, "fields", record_fields(F.col("raw_line")))
+    headers = records.where("line_no = 0").select("fields").distinct().take(2)
+    if len(headers) != 1:
+        raise SchemaError(f"the files below {path} have {'different headers' if headers else 'no header'}")
+    names = [_plain_name(name or f"_c{at}") for at, name in enumerate(headers[0].fields)]
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise SchemaError(f"the header of {path} repeats the columns: {', '.join(repeated)}")
+
+    fits = F.expr(f"forall(slice(fields, {len(names) + 1}, size(fields)), field -> field IS NULL)")
+    fields = F.when(fits, F.col("fields")).otherwise(fault_at_line("there are more fields than the header names"))
+    records = with_evaluated(records.where("line_no > 0"), "cells", fields)
+    return records, {name: F.expr(f"get(cells, {at})") for at, name in enumerate(names)}
+
+
+def _plain_name(name: str) -> str:
+    return re.sub(OPTION_SEPARATORS, "__", name.replace(BYTE_ORDER_MARK, "")).lower()
 
 
 def _with_plain_names(frame: DataFrame) -> DataFrame:
-    names = [re.sub(OPTION_SEPARATORS, "__", name.replace(BYTE_ORDER_MARK, "")).lower() for name in frame.columns]
+    names = list(map(_plain_name, frame.columns))
     return frame if names == frame.columns else frame.toDF(*names)
 
 
-def _with_known_keys(frame: DataFrame) -> DataFrame:
-    return frame.withColumnsRenamed({alias: key for alias, key in KEY_ALIASES.items() if key not in frame.columns})
+def _renamed(cells: Mapping[str, Column], new_names: Mapping[str, str]) -> dict[str, Column]:
+    return {new_names.get(name, name): cell for name, cell in cells.items()}
 
 
-def _score_aliases(names: Sequence[str]) -> dict[str, str]:
+def _with_known_keys(cells: Mapping[str, Column], keys: Sequence[str]) -> dict[str, Column]:
+    own = {key.lower(): level for key, level in zip(keys, MARKET)}
+    usual = {alias: key for alias, key in KEY_ALIASES.items() if key not in cells}
+    return _renamed(cells, own if own.keys() <= cells.keys() else usual)
+
+
+def _score_aliases(names: Iterable[str]) -> dict[str, str]:
     """Older score files name their columns ``<prefix>_<pillar>_pillar_score`` and ``<prefix>_score``."""
     aliases = {}
     for name in names:
@@ -127,15 +145,28 @@ def _score_aliases(names: Sequence[str]) -> dict[str, str]:
     return aliases
 
 
-def _cast_declared(text: DataFrame, schema: StructType) -> DataFrame:
-    return text.select(*[F.col(field.name).cast(field.dataType) for field in schema if field.name in text.columns])
+def _declared(cells: Mapping[str, Column], schema: StructType, optional: Sequence[str], table: str) -> list[Column]:
+    if missing := [name for name in schema.names if name not in cells and name not in optional]:
+        raise SchemaError(f"{table} lacks the columns: {', '.join(missing)}")
+
+    def typed(field: StructField) -> Column:
+        cell = cells[field.name]
+        is_text = field.dataType == StringType()
+        return F.nullif(cell, F.lit("NA")) if is_text else _checked(field.name, cell, cell.try_cast(field.dataType))
 
+    return [typed(field).alias(field.name) for field in schema if field.name in cells]
 
-def _typed_answer(name: str, naming: Naming) -> Column:
-    text = F.nullif(F.col(name), F.lit(""))
-    given = F.nullif(text, F.lit("NA"))
+
+def _typed_answer(name: str, cell: Column, naming: Naming) -> Column:
     if naming.is_number(name):
-        return nan_to_null(given.cast("double"))
+        return nan_to_null(_checked(name, cell, cell.try_cast("double")))
     if naming.is_flag(name):
-        return F.coalesce(given.try_cast("boolean").cast("double"), given.cast("double")).cast("int")
-    return text
+        flag = F.coalesce(cell.try_cast("boolean").cast("int"), cell.try_cast("double").try_cast("int"))
+        return _checked(name, cell, flag)
+    return F.nullif(cell, F.lit(""))
+
+
+def _checked(name: str, cell: Column, number: Column) -> Column:
+    """The number read from a cell, which may be null only if the cell is empty or ``NA``."""
+    problem = F.concat(F.lit(f"{name} should be a number, but is "), cell)
+    return F.coalesce(number, F.when(~cell.isin("", "NA"), fault_at_line(problem)))

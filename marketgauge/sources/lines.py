@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
-from marketgauge.functions.text import count_quotes
+from marketgauge.functions.columns import named
+from marketgauge.functions.text import can_continue_field, leaves_field_open
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.running import min_after, sum_before, with_running
-from marketgauge.runtime.workspace import materialize
+from marketgauge.operators.running import Running, max_before, sum_before, with_running
+from marketgauge.runtime.workspace import materialize, save_step
+
+PLACE = ["file", "line_no"]
+# A record is put together in one task, so a longer one is refused.
+MAX_RECORD_LINES = 10_000
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +26,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS piece", "value AS raw_line"
     )
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    lines = save_step(lines.withColumn("serial", F.monotonically_increasing_id()))
     pieces = lines.groupBy(*piece).agg(F.min("serial").alias("first"), row_count().alias("n"))
     lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("piece")) - F.col("n")
     shifts = materialize(pieces.select(*piece, (lines_before - F.col("first")).alias("shift")))
@@ -31,16 +36,47 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def whole_records(lines: DataFrame) -> DataFrame:
     """Join the numbered lines of each CSV record that has line breaks inside quotes, under its first number.
 
-    Lines with an odd number of quotes open and close such records in turn; no other line is regrouped.
+    A quote opens a field only at its start, and the next lone quote must close it, before a comma or the end of
+    a line. Otherwise the field was never closed, and each of the lines stays a record of its own.
     """
-    place = ["file", "line_no"]
-    marks = materialize(lines.where(count_quotes("raw_line") % 2 == 1).select(*place))
-    around = {"marks_before": sum_before(F.lit(1)), "next_mark": min_after("line_no")}
-    marks = with_running(marks, ["file"], ["line_no"], F.shiftright("line_no", 14), around)
-    spans = marks.where("marks_before % 2 = 0").selectExpr(
-        "file", "line_no AS first", "explode(sequence(line_no, coalesce(next_mark, line_no))) AS line_no"
-    )
-    tagged = lookup(lines, materialize(spans), place, spread_by=["line_no"])
+    line = F.col("raw_line")
+    flags = {
+        "opens": leaves_field_open(line),
+        "continues": can_continue_field(line),
+        "reopens": leaves_field_open(F.concat(F.lit('"'), line)),
+    }
+    marks = save_step(lines.where(line.contains('"')).select(*PLACE, *named(flags)))
+    if marks.where("opens").isEmpty():
+        return lines
+
+    tagged = lookup(lines, materialize(_lines_of_spans(marks)), PLACE, spread_by=["line_no"])
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"], "\n")
     joined = tagged.where("first IS NOT NULL").groupBy("file", "first").agg(text)
-    return tagged.where("first IS NULL").select(*place, "raw_line").union(joined)
+    return tagged.where("first IS NULL").select(*PLACE, "raw_line").union(joined)
+
+
+def fault_at_line(problem: Column | str) -> Column:
+    """End the job with a message that names the row's file and line."""
+    return F.raise_error(F.format_string("%s, line %d: %s", "file", F.col("line_no") + 1, F.lit(problem)))
+
+
+def _lines_of_spans(marks: DataFrame) -> DataFrame:
+    """The ``first`` line of its record for every line of a record that has several.
+
+    Whether a line starts inside a field depends on all lines before it. But each line either keeps that state,
+    flips it, or ends in the same one whatever came before, so the last such line and the flips since decide.
+    """
+
+    def running(rows: DataFrame, **columns: Running) -> DataFrame:
+        return materialize(with_running(rows, ["file"], ["line_no"], F.shiftright("line_no", 14), columns))
+
+    marks = running(marks, flips=sum_before(F.expr("int(opens AND continues AND NOT reopens)")))
+    reset = F.expr("IF(NOT continues OR opens = reopens, struct(line_no, int(opens) + flips AS parity), NULL)")
+    goes_on = F.expr("continues AND (zeroifnull(reset.parity) + flips) % 2 = 1")
+    marks = running(marks, reset=max_before(reset)).withColumn("goes_on", goes_on)
+    marks = running(marks, first=max_before(F.expr("IF(opens AND NOT goes_on, line_no, NULL)")))
+
+    too_long = fault_at_line(f"this closes a quoted field of over {MAX_RECORD_LINES} lines")
+    first = F.when(F.expr(f"line_no - first < {MAX_RECORD_LINES}"), F.col("first")).otherwise(too_long)
+    last_lines = marks.where("goes_on AND NOT reopens")
+    return last_lines.select("file", "first", F.explode(F.sequence(first, "line_no")).alias("line_no"))

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,11 +13,9 @@ from marketgauge.runtime.session import build_session
 from tests.builders import write_rough_copy
 
 TIGHT_LIMITS = {
-    limits.MAX_GROUP_ROWS: 12,
-    limits.MAX_BROADCAST_BYTES: 10,
-    limits.MAX_UNSPLIT_FILE_BYTES: 10,
-    limits.MAX_TILE_ROWS: 3,
-    limits.MAX_DENSE_UNKNOWNS: 2,
+    limits.MAX_GROUP_ROWS.setting: 12,
+    limits.MAX_BROADCAST_BYTES.setting: 10,
+    limits.MAX_TILE_ROWS.setting: 3,
 }
 
 
@@ -35,14 +34,31 @@ def spark() -> Iterator[SparkSession]:
     yield session
 
 
+def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,11 +75,8 @@ def folder(spark: SparkSession, tmp_path) -> Folder:
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the code paths that are meant for huge groups."""
-    for limit, value in TIGHT_LIMITS.items():
-        spark.conf.set(limit.setting, value)
-    yield
-    for limit in TIGHT_LIMITS:
-        spark.conf.unset(limit.setting)
+    with session_settings(spark, TIGHT_LIMITS):
+        yield
 
 
 @pytest.fixture(params=["usual limits", "tight limits"])
