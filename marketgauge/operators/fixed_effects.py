@@ -10,18 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import array_total, constant_array, int_array
-from marketgauge.operators.graph import connected_components
 from marketgauge.operators.joins import lookup
-from marketgauge.operators.laplacian import solve_laplacian
-from marketgauge.runtime.limits import MAX_DENSE_UNKNOWNS
 from marketgauge.runtime.session import send_with_tasks
 from marketgauge.runtime.workspace import materialize
 
 send_with_tasks(__name__)
 
 UNITS_PER_BLOCK = 1024
+# The system has a row and a column per occasion, however many units there are. This allows 0.5 GB.
+MAX_OCCASIONS = 8_000
 
 
 def unit_effects(units: DataFrame, n_occasions: int) -> DataFrame:
@@ -30,8 +28,9 @@ def unit_effects(units: DataFrame, n_occasions: int) -> DataFrame:
     A row of ``units`` holds the array of its distinct ``occasions``, numbered from 0, and their ``values``.
     Units linked through shared occasions form a group, and the effects of each group average zero.
     """
-    dense = n_occasions <= MAX_DENSE_UNKNOWNS.of(units)
-    effects = materialize(_eliminate_units(units, n_occasions) if dense else _solve_on_graph(units))
+    if n_occasions > MAX_OCCASIONS:
+        raise ValueError(f"{n_occasions} occasions are more than the {MAX_OCCASIONS} that can be fitted together")
+    effects = materialize(_eliminate_units(units, n_occasions))
     means = effects.groupBy("component").agg(F.avg("effect").alias("mean"))
     centred = lookup(effects, means, ["component"], spread_by=["unit"])
     return centred.selectExpr("unit", "n_cells", "effect - mean AS effect")
@@ -87,18 +86,3 @@ def _linked_groups(linked: np.ndarray) -> np.ndarray:
         if np.array_equal(lowest, labels):
             return labels
         labels = lowest[lowest]
-
-
-def _solve_on_graph(units: DataFrame) -> DataFrame:
-    """With the occasion effects negated, the normal equations are those of the graph of units and occasions."""
-    cells = units.selectExpr("unit", "inline(arrays_zip(occasions, values)) AS (occasion, value)").selectExpr(
-        "struct(unit, -1 AS occasion) AS a", "struct(IF(false, unit, NULL) AS unit, occasion) AS b", "value"
-    )
-    edges = materialize(
-        cells.selectExpr("a AS node", "b AS other", "value").union(cells.selectExpr("b", "a", "-value"))
-    )
-    nodes = materialize(edges.groupBy("node").agg(row_count().alias("degree"), F.sum("value").alias("load")))
-    edges = edges.drop("value")
-    solved = connected_components(nodes, edges).join(solve_laplacian(nodes, edges), "node")
-    solved = solved.where("node.occasion = -1")
-    return solved.selectExpr("node.unit", "degree AS n_cells", "value AS effect", "component")

@@ -1,4 +1,4 @@
-"""Connected components and distances in an undirected graph, given as rows of ``node`` and ``other``."""
+"""Connected components of an undirected graph, given as rows of ``node`` and ``other``."""
 
 from __future__ import annotations
 
@@ -40,18 +40,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _relabel(labels, "component", composed)
 
 
-def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node`` and the fewest ``hops`` from any source, for all that can be reached. Edges run both ways."""
-    frontier = save_step(sources.select("node").distinct().withColumn("hops", F.lit(0)))
-    rings, previous = [frontier], frontier
-    while not frontier.isEmpty():
-        reached = frontier.join(edges, "node").selectExpr("other AS node", "hops + 1 AS hops").distinct()
-        # In an undirected graph, a neighbour that was seen before lies in one of the last two rings.
-        previous, frontier = frontier, save_step(reached.join(frontier.union(previous), "node", "left_anti"))
-        rings.append(frontier)
-    return reduce(DataFrame.union, rings)
-
-
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     names = merge.selectExpr(f"node AS {column}", "merged AS _new")
     return rows.join(names, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")

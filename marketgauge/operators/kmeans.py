@@ -38,9 +38,9 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> list[Cent
         previous, group = group, nearest_centre(features, centres)["group"]
         means, moved_share = _group_means(points, features, group, previous)
         if len(means) == len(centres) and moved_share <= SETTLED_SHARE:
-            break
+            return sorted(centres, key=lambda centre: (sum(centre), centre))
         centres = means
-    return sorted(centres, key=lambda centre: (sum(centre), centre))
+    raise ArithmeticError(f"the groups have not settled after {MAX_STEPS} steps")
 
 
 def _equal_shares(points: DataFrame, features: Sequence[str], k: int) -> Column:

@@ -1,105 +1,112 @@
-"""Linear systems on a graph, in which each node's value is tied to those of its neighbours.
+"""Fill the unknown values of a graph so that each is the mean of its neighbours'.
 
-Every node has the equation ``degree × value − (sum of its neighbours' values) = load``.
+Every unknown node has the equation ``degree × value − (sum of its unknown neighbours) = load``, where the load
+is the sum of its known neighbours. Known nodes cut the graph into *gaps*, and a gap that is too large for a task
+is cut into blocks. The system is solved by conjugate gradients with each block's exact solution as the
+preconditioner, so whole gaps are right after one step. The form by Chronopoulos and Gear (1989) needs only one
+Spark action per step.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
-from marketgauge.operators.graph import connected_components, hop_counts
-from marketgauge.operators.joins import lookup, split_by_group_size
+from marketgauge.operators.graph import connected_components
+from marketgauge.operators.joins import lookup
 from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
 from marketgauge.runtime.session import send_with_tasks
 from marketgauge.runtime.workspace import materialize, save_step
 
 send_with_tasks(__name__)
 
-# Solving stops when the squared residual has shrunk by this factor.
-TOLERANCE = 1e-24
-
-
-def solve_laplacian(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node`` and ``value`` by conjugate gradients, with one distributed product per step.
-
-    ``nodes`` holds ``node``, ``degree`` and ``load``; ``edges`` holds ``node`` and ``other`` in both
-    directions. If values are fixed only up to a constant, one of the solutions is returned.
-    """
-    state = save_step(nodes.selectExpr("node", "degree", "0D AS value", "load AS residual", "load / degree AS step"))
-    size = F.expr("coalesce(sum(residual * residual / degree), 0D)")
-    error, n_nodes = state.agg(size, row_count()).first()
-    # Without rounding, as many steps as there are nodes would always do.
-    goal, steps_left = TOLERANCE * max(error, 1.0), 10 * n_nodes
-    while error > goal:
-        if (steps_left := steps_left - 1) < 0:
-            raise ArithmeticError("the system has no solution")
-        neighbours = edges.join(state.selectExpr("node AS other", "step"), "other")
-        pulls = neighbours.groupBy("node").agg(F.sum("step").alias("pull"))
-        state = state.join(pulls, "node", "left").withColumn("effect", F.expr("degree * step - zeroifnull(pull)"))
-        state = save_step(state)
-        length = error / state.agg(F.expr("sum(step * effect)")).first()[0]
-        state = state.withColumns(
-            {"value": F.col("value") + length * F.col("step"), "residual": F.col("residual") - length * F.col("effect")}
-        ).drop("pull", "effect")
-        previous, error = error, state.agg(size).first()[0]
-        state = state.withColumn("step", F.expr("residual / degree") + error / previous * F.col("step"))
-    return state.select("node", "value")
+# Solving stops when the squared residual has shrunk by this factor; blocks are solved further than the whole.
+TOLERANCE, BLOCK_TOLERANCE = 1e-23, 1e-28
+UNREACHED = 2**30
 
 
 def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each node without a ``value`` the mean of its neighbours' values, known or filled.
 
     ``edges`` run both ways. Returns ``node``, ``hops`` to the nearest known value, and ``value``; both are
-    null where no known value can be reached. Known nodes cut the graph into gaps that do not affect each
-    other: each small gap is solved within a task, and the large ones together across the cluster.
+    null where no known value can be reached.
     """
     unknown = nodes.where("value IS NULL").select("node")
     around = edges.join(unknown, "node").join(nodes.selectExpr("node AS other", "value"), "other")
     around = materialize(around)
-    links = around.where("value IS NULL").select("node", "other")
     equations = around.groupBy("node").agg(
         row_count().alias("degree"),
-        F.zeroifnull(F.sum("value")).alias("load"),
-        (F.count("value") > 0).alias("anchored"),
+        F.zeroifnull(F.sum("value")).alias("residual"),
+        F.when(F.count("value") > 0, 1).otherwise(UNREACHED).alias("hops"),
         F.sort_array(F.collect_list(F.when(F.isnull("value"), F.col("other")))).alias("links"),
     )
-    gaps = materialize(connected_components(equations, links))
-    gaps = lookup(gaps, gaps.where("anchored").select("component").distinct(), ["component"], ["node"], "inner")
-
-    small, large = split_by_group_size(gaps, ["component"], MAX_GROUP_ROWS.of(gaps), spread_by=["node"])
-    small = small.repartition(task_count(small), "component")
-    filled = small.groupBy("component").applyInArrow(_fill_gap, "node bigint, hops int, value double")
-    if large is not None:
-        large = materialize(large.drop("links"))
-        links = materialize(links.join(large, "node", "left_semi"))
-        hops = hop_counts(large.where("anchored"), links).withColumn("hops", F.col("hops") + 1)
-        filled = filled.unionByName(hops.join(solve_laplacian(large, links), "node"))
+    members = materialize(connected_components(equations, around.where("value IS NULL").select("node", "other")))
+    gaps = members.groupBy("component").agg(row_count().alias("size"), F.min("hops").alias("nearest"))
+    members = lookup(members, gaps.where("nearest = 1"), ["component"], ["node"], "inner")
 
+    # Neighbours tend to have close ids, so ranges of ids make good blocks.
+    limit = MAX_GROUP_ROWS.of(nodes)
+    blocks = members.selectExpr(*equations.columns, "component", f"IF(size > {limit}, node DIV {limit}, 0) AS block")
     known = nodes.where("value IS NOT NULL").selectExpr("node", "0 AS hops", "value")
-    return known.unionByName(unknown.join(filled, "node", "left"))
-
-
-def _fill_gap(gap: pa.Table) -> pa.Table:
-    gap = gap.sort_by("node")
-    node, degree, load = (gap[name].to_numpy() for name in ("node", "degree", "load"))
-    links = gap["links"].combine_chunks()
-    starts, ends = links.value_parent_indices().to_numpy(), np.searchsorted(node, links.flatten().to_numpy())
-
-    def neighbour_sums(values: np.ndarray) -> np.ndarray:
-        return np.bincount(starts, weights=values[ends], minlength=len(node))
-
-    hops = gap["anchored"].to_numpy().astype("int32")
-    while not hops.all():
-        hops[(hops == 0) & (neighbour_sums(hops) > 0)] = hops.max() + 1
+    return known.unionByName(unknown.join(_solve(blocks), "node", "left"))
+
+
+def _solve(blocks: DataFrame) -> DataFrame:
+    """Every gap has a known neighbour, so the system is positive definite and the steps converge."""
+    state = blocks.withColumns(dict.fromkeys(["value", "direction", "pull", "correction"], F.lit(0.0)))
+    columns, goal, error, length = state.columns, None, np.inf, 1.0
+    while True:
+        sums = Observation()
+        solved = state.repartition(task_count(state), "component", "block").groupBy("component", "block")
+        state = _with_effect(solved.applyInArrow(_solve_block, state.schema)).observe(
+            sums,
+            F.expr("zeroifnull(sum(residual * correction)) AS error"),
+            F.expr("sum(effect * correction) AS curvature"),
+            F.expr("count_if(hops < hops_before) AS n_nearer"),
+        )
+        state, previous, error = save_step(state), error, sums.get["error"]
+        goal = goal or TOLERANCE * max(error, 1.0)
+        if error > goal:
+            turn = error / previous
+            length = error / (sums.get["curvature"] - turn * error / length)
+            direction, pull = F.col("correction") + turn * F.col("direction"), F.col("effect") + turn * F.col("pull")
+            moved = {"value": F.col("value") + length * direction, "residual": F.col("residual") - length * pull}
+            state = state.withColumns({"direction": direction, "pull": pull, **moved})
+        elif not sums.get["n_nearer"]:
+            return state.select("node", "hops", "value")
+        state = state.select(columns)
+
+
+def _with_effect(state: DataFrame) -> DataFrame:
+    """Send each node's correction and hops to its neighbours: the matrix product, and one step across blocks."""
+    own = f"struct(node, degree * correction AS share, hops, struct({', '.join(state.columns)}) AS row)"
+    sent = "transform(links, other -> struct(other AS node, -correction AS share, hops + 1 AS hops, NULL AS row))"
+    received = state.selectExpr(f"inline(concat(array({own}), {sent})) AS (node, share, hops, row)").groupBy("node")
+    received = received.agg(F.first("row", True).alias("row"), F.sum("share").alias("effect"), F.min("hops"))
+    nearer = {"hops_before": F.col("hops"), "hops": F.col("min(hops)")}
+    return received.select("row.*", "effect", "min(hops)").withColumns(nearer).drop("min(hops)")
+
+
+def _solve_block(block: pa.Table) -> pa.Table:
+    """The ``correction`` that would clear the block's residual if nothing else moved, and its fewest ``hops``."""
+    block = block.sort_by("node")
+    node, degree, load, hops = (block[name].to_numpy() for name in ("node", "degree", "residual", "hops"))
+    links = block["links"].combine_chunks()
+    others = links.flatten().to_numpy()
+    inside = np.isin(others, node)
+    starts, ends = links.value_parent_indices().to_numpy()[inside], np.searchsorted(node, others[inside])
+
+    hops = hops.copy()
+    while (hops[ends] + 1 < hops[starts]).any():
+        np.minimum.at(hops, starts, hops[ends] + 1)
 
     value, residual, step = np.zeros(len(node)), load, load
-    while (error := residual @ residual) > TOLERANCE * (load @ load):
-        effect = degree * step - neighbour_sums(step)
+    while (error := residual @ residual) > BLOCK_TOLERANCE * (load @ load):
+        effect = degree * step - np.bincount(starts, weights=step[ends], minlength=len(node))
         length = error / (step @ effect)
         value, residual = value + length * step, residual - length * effect
         step = residual + (residual @ residual) / error * step
-    return pa.table({"node": node, "hops": hops, "value": value})
+    return pa.table({name: block[name] for name in block.column_names} | {"hops": hops, "correction": value})

@@ -26,12 +26,8 @@ class Limit:
 MAX_GROUP_ROWS = Limit(SETTING_PREFIX + "maxGroupRows", 20_000)
 # The largest table that is sent to every executor, measured as text.
 MAX_BROADCAST_BYTES = Limit(SETTING_PREFIX + "maxBroadcastBytes", 32 * 1024 * 1024)
-# The largest CSV file with line breaks inside fields that one task may read.
-MAX_UNSPLIT_FILE_BYTES = Limit(SETTING_PREFIX + "maxUnsplitFileBytes", 128 * 1024 * 1024)
 # The most rows on each side of a tile in which rows are compared with each other.
 MAX_TILE_ROWS = Limit(SETTING_PREFIX + "maxTileRows", 64)
-# The most unknowns of a linear system that is solved as one dense matrix.
-MAX_DENSE_UNKNOWNS = Limit(SETTING_PREFIX + "maxDenseUnknowns", 2_000)
 
 
 def task_count(frame: DataFrame) -> int:
