@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.operators.pairs import join_in_tiles
 from marketgauge.runtime.limits import task_count
+from marketgauge.runtime.workspace import save_step
 
 LONGEST_SHORT_NAME = 32
 
@@ -38,11 +40,9 @@ def edit_distance_join(typed: DataFrame, known: DataFrame, keys: Sequence[str],
 
     def index(names: DataFrame, side: str, tokens: Column) -> DataFrame:
         distinct = names.select(*keys, "name").dropna().distinct().repartition(task_count(names))
-        return distinct.select(*keys, name.alias(side), F.explode(tokens).alias("token"))
+        return save_step(distinct.select(*keys, name.alias(side), F.explode(tokens).alias("token")))
 
-    # Both indexes are far larger than Spark estimates, so neither may be broadcast.
-    known_index = index(known, "known", known_tokens).hint("merge")
-    pairs = index(typed, "typed", typed_tokens).join(known_index, [*keys, "token"])
+    pairs = join_in_tiles(index(typed, "typed", typed_tokens), index(known, "known", known_tokens), [*keys, "token"])
     pairs = pairs.select(*keys, "typed", "known", F.levenshtein("typed", "known", max_distance).alias("distance"))
     return pairs.where("distance >= 0").distinct()
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import int_array, named, row_sum
 from marketgauge.functions.sphere import great_circle_km, unit_vector
+from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
-from marketgauge.runtime.workspace import materialize
+from marketgauge.runtime.workspace import materialize, save_step
 
 AXES = ("u", "v", "w")
 # The finest grid has 2 ** 36 cells along each axis; a step down splits a cell into at most 4 by 4.
@@ -42,14 +43,16 @@ def nearest_points(origins: DataFrame, targets: DataFrame, keys: Sequence[str],
 
     coarser = 0
     for bits, n_cells in _useful_levels(targets):
-        cells = _cells(targets, bits, coarser)
+        cells, parents = _cells(targets, bits, coarser), frontier.withColumnRenamed("cell", "parent")
         if n_cells * CELL_ROW_BYTES <= MAX_BROADCAST_BYTES.of(cells):
-            cells = F.broadcast(cells)
-        frontier = _prune(frontier.withColumnRenamed("cell", "parent").join(cells, ["group", "parent"]), search, k)
+            candidates = parents.join(F.broadcast(cells), ["group", "parent"])
+        else:
+            candidates = salted_join(save_step(parents), cells, ["group", "parent"], ["origin"], "inner")
+        frontier = _prune(candidates, search, k)
         coarser = bits
 
     leaves = targets.select("group", _cell(coarser).alias("cell"), F.col("x").alias("to_x"), F.col("y").alias("to_y"))
-    found = frontier.join(leaves, ["group", "cell"])
+    found = lookup(frontier, leaves, ["group", "cell"], ["origin"], "inner")
     found = found.withColumn("distance_km", great_circle_km("x", "y", "to_x", "to_y"))
     found = found.withColumn("rank", F.rank().over(Window.partitionBy(*search).orderBy("distance_km")))
     return found.where(F.col("rank") <= k).select("group.*", "x", "y", "to_x", "to_y", "distance_km")

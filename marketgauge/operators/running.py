@@ -36,10 +36,6 @@ def sum_before(value: ColumnOrName) -> Running:
     return Running(F.sum, lambda *parts: row_sum(parts, skip_nulls=True), value)
 
 
-def sum_after(value: ColumnOrName) -> Running:
-    return Running(F.sum, lambda *parts: row_sum(parts, skip_nulls=True), value, after=True)
-
-
 def max_before(value: ColumnOrName) -> Running:
     return Running(F.max, F.greatest, value)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import group_median, row_count
@@ -14,10 +14,10 @@ from marketgauge.functions.times import HOUR, interview_minutes, is_rushed, peri
 from marketgauge.operators.joins import full_join_all, lookup, split_by_group_size
 from marketgauge.operators.nearest import nearest_points
 from marketgauge.operators.revisions import survey_rounds
-from marketgauge.operators.running import max_before, min_after, sum_after, sum_before, with_running
+from marketgauge.operators.running import max_before, min_after, sum_before, with_running
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.plans.panel import current_interviews
-from marketgauge.runtime.limits import MAX_TILE_ROWS
+from marketgauge.runtime.limits import MAX_GROUP_ROWS, MAX_TILE_ROWS
 from marketgauge.runtime.workspace import materialize
 from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.tables import read_locations
@@ -130,10 +130,15 @@ def interview_gps_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_callbacks(interviews: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """One interview in ``one_in``, rounded up, of each market and round: those whose ids have the lowest hashes."""
     tickets = interviews.select(*MARKET_ROUND, "interview_id", F.xxhash64("interview_id", F.lit(seed)).alias("ticket"))
-    others = {"ahead": sum_before(F.lit(1)), "behind": sum_after(F.lit(1))}
-    # The top sixteen bits of the hash cut even the largest market into evenly filled bands.
-    queue = with_running(tickets, MARKET_ROUND, ["ticket", "interview_id"], F.shiftright("ticket", 48), others)
-    queue = queue.withColumn("n_interviews", F.expr("ahead + 1 + behind"))
+    few, many = split_by_group_size(materialize(tickets), MARKET_ROUND, MAX_GROUP_ROWS.of(tickets), ["interview_id"])
+    group, order = Window.partitionBy(*MARKET_ROUND), ["ticket", "interview_id"]
+    places = {"ahead": F.row_number().over(group.orderBy(*order)) - 1, "n_interviews": row_count().over(group)}
+    queue = few.withColumns(places)
+    if many is not None:
+        # The top bits of the hash cut a large market into evenly filled bands of about a thousand rows.
+        band = F.expr("shiftright(ticket, least(63, 74 - int(log2(group_rows))))")
+        many = with_running(many, MARKET_ROUND, order, band, {"ahead": sum_before(F.lit(1))})
+        queue = queue.unionByName(many.withColumnRenamed("group_rows", "n_interviews"))
     drawn = queue.where(F.col("ahead") * one_in < F.col("n_interviews"))
     return drawn.selectExpr(*MARKET_ROUND, "int(ahead + 1) AS draw_no", "n_interviews", "interview_id")
 

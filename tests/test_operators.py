@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import group_median, group_mode, group_mode_count
-from marketgauge.operators import joins
+from marketgauge.operators import joins, kmeans
 from marketgauge.operators.counting import exact_quantiles, value_band
 from marketgauge.operators.fixed_effects import unit_effects
 from marketgauge.operators.fuzzy import edit_distance_join
@@ -22,7 +22,7 @@ from marketgauge.operators.kmeans import fit_centres
 from marketgauge.operators.laplacian import fill_from_neighbours
 from marketgauge.operators.near_duplicates import near_duplicate_pairs
 from marketgauge.operators.nearest import nearest_points
-from marketgauge.operators.pairs import pair_up
+from marketgauge.operators.pairs import join_in_tiles, pair_up
 from marketgauge.operators.running import counts_below, max_before, min_after, sum_before, with_running
 from marketgauge.operators.spatial import overlap_join
 from marketgauge.operators.summaries import Measure, summarise
@@ -151,6 +151,11 @@ def test_pairs_are_formed_once(spark, draw, either_limits):
     assert_same_rows(pairs.selectExpr("k", "a.id AS a", "b.id AS b"), expected)
 
 
+def test_a_join_in_tiles_equals_a_plain_one(spark, tight_limits):
+    left, right = (spark.range(n).selectExpr("IF(id < 60, 0, id) AS k", f"id AS v{n}") for n in (70, 65))
+    assert_same_rows(join_in_tiles(left, right, ["k"]), left.join(right, "k"))
+
+
 @pytest.mark.parametrize("n_originals", [4, 100])
 def test_no_near_duplicate_is_missed(spark, draw, either_limits, n_originals):
     # All originals agree on the first hand of the first deal, so that it is crowded with or without near-duplicates.
@@ -253,7 +258,7 @@ def test_gaps_are_filled_with_the_mean_of_their_neighbours(spark, either_limits)
     assert_same_rows(fill_from_neighbours(small_frame(spark, nodes, "node bigint, value double"), links), expected)
 
 
-def test_unit_effects_are_the_least_squares_ones_centred_per_group(spark, draw, either_limits):
+def test_unit_effects_are_the_least_squares_ones_centred_per_group(spark, draw):
     seen = {0: [0, 1], 1: [0, 1, 2], 2: [2], 3: [3, 4], 4: [3, 4], 5: [5]}
     groups = [[0, 1, 2], [3, 4], [5]]
     rows = [(unit, occasions, [draw.gauss(unit, 1) for _ in occasions]) for unit, occasions in seen.items()]
@@ -269,3 +274,9 @@ def test_kmeans_uses_every_group_it_can_even_when_most_points_are_equal(spark, n
     distinct = [(number / 8, 1 - number / 8) for number in range(n_distinct)]
     points = small_frame(spark, distinct + distinct[:1] * 50, "a double, b double")
     assert_same_rows(fit_centres(points, ["a", "b"], k=5), distinct)
+
+
+def test_kmeans_fails_rather_than_return_unsettled_centres(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        fit_centres(spark.range(40).selectExpr("pow(1.3, id) AS a"), ["a"], k=3)
