@@ -9,7 +9,7 @@ from functools import update_wrapper
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import ColumnOrName
+from marketgauge.functions.columns import ColumnOrName, bind, record
 
 
 class NullPolicy(StrEnum):
@@ -111,6 +111,49 @@ def group_mode_count(value: ColumnOrName) -> Column:
     return F.count(value) - F.array_size(F.array_remove(F.collect_list(value), group_mode(value)))
 
 
+def group_middle(value: ColumnOrName) -> Column:
+    """The number ``n`` of values and those ``around`` the middle, for ``median_without``. Use through ``summarise``."""
+
+    def middle(values: Column) -> Column:
+        centre = F.shiftright(F.size(values), 1)
+        return record(n=F.size(values).cast("bigint"), around=F.array(*[F.get(values, centre + at) for at in (-1, 0, 1)]))
+
+    return bind(F.sort_array(F.collect_list(value).cast("array<double>")), middle)
+
+
+def median_without(own: Column, middle: Column) -> Column:
+    """A group's median, from its ``group_middle``, after taking out one of its values; a null takes out none."""
+    n_left = middle["n"] - own.isNotNull().cast("int")
+
+    def left_at(rank: Column) -> Column:
+        at = (rank - F.floor(middle["n"] / 2) + 1).cast("int")
+        same, next_up = F.get(middle["around"], at), F.get(middle["around"], at + 1)
+        return F.when(own <= same, next_up).otherwise(same)
+
+    return (left_at(F.floor((n_left - 1) / 2)) + left_at(F.floor(n_left / 2))) / 2
+
+
+def group_leaders(value: ColumnOrName) -> Column:
+    """The two most frequent values with their negated counts, for ``mode_without``. Use through ``summarise``."""
+
+    def leaders(values: Column) -> Column:
+        def counted(each: Column) -> Column:
+            return record(negated=(F.size(F.array_remove(values, each)) - F.size(values)).cast("bigint"), value=each)
+
+        return F.slice(F.sort_array(F.transform(F.array_distinct(values), counted)), 1, 2)
+
+    return bind(F.collect_list(value), leaders)
+
+
+def mode_without(own: Column, leaders: Column) -> Column:
+    """A group's mode, from its ``group_leaders``, after taking out one of its values; a null takes out none."""
+
+    def lessened(leader: Column) -> Column:
+        return record(negated=leader["negated"] + leader["value"].eqNullSafe(own).cast("int"), value=leader["value"])
+
+    return F.array_min(F.filter(F.transform(leaders, lessened), lambda leader: leader["negated"] < 0))["value"]
+
+
 def pearson(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Correlation of two columns without nulls; null, not an error or noise, if either is constant."""
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))

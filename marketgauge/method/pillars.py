@@ -27,11 +27,13 @@ class Pillar:
     points_per_priced_item: float = 0
     points_per_stock_item: float = 0
 
+    def divisor(self) -> Column:
+        per_item = {N_PRICED: self.points_per_priced_item, N_STOCKED: self.points_per_stock_item}
+        return row_sum(F.col(count) * each for count, each in per_item.items() if each) + self.fixed_points
+
     def score(self, points: Mapping[Indicator, Column]) -> Column:
         """Null if any of the indicators is."""
-        per_item = {N_PRICED: self.points_per_priced_item, N_STOCKED: self.points_per_stock_item}
-        divisor = row_sum(F.col(count) * each for count, each in per_item.items() if each) + self.fixed_points
-        return row_sum(points[indicator] for indicator in self.indicators) / divisor * self.weight
+        return row_sum(points[indicator] for indicator in self.indicators) / self.divisor() * self.weight
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
-from marketgauge.functions.columns import ColumnOrName, any_of, as_column, named
+from marketgauge.functions.columns import ColumnOrName, any_of, as_column, named, record
 from marketgauge.operators.joins import join_on
+from marketgauge.operators.revisions import first_per_key
 
 BANDS_PER_DOUBLING = 4096
 # Finite doubles other than zero lie between 2 ** -1074 and 2 ** 1024.
@@ -38,12 +39,23 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Map
     Quantile q lies at position q × (n_values - 1) of the sorted values, interpolated linearly; q may itself
     depend on ``n_values``. The band totals show which bands hold those positions, and only these are sorted.
     """
+    positions = {name: (F.col("n_values") - 1) * F.lit(q).cast("double") for name, q in quantiles.items()}
+    return _values_at(counts, keys, positions)
+
+
+def middles_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``middle``, as ``group_middle`` gives it."""
+    positions = {f"_around_{at}": F.floor(F.col("n_values") / 2) + (at - 1.0) for at in range(3)}
+    middle = record(n=F.col("n_values"), around=F.array(*positions))
+    return _values_at(counts, keys, positions).select(*keys, middle.alias("middle"))
+
+
+def _values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
     counts = counts.withColumn("_band", value_band("value"))
     group = Window.partitionBy(*keys)
     bands = counts.groupBy(*keys, "_band").agg(F.sum("n").alias("n"))
     bands = bands.withColumns({"n_values": F.sum("n").over(group), "_end": F.sum("n").over(group.orderBy("_band"))})
 
-    positions = {name: (F.col("n_values") - 1) * F.lit(q).cast("double") for name, q in quantiles.items()}
     ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]
     wanted = bands.where(any_of(map(_holds_rank, ranks))).select(
         *keys, "_band", "n_values", F.expr("_end - n AS _offset")
@@ -63,6 +75,12 @@ def modes_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.expr("min(struct(-n, value)).value AS mode"), F.max("n").alias("mode_count"))
 
 
+def leaders_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``leaders``, as ``group_leaders`` gives them."""
+    leaders = F.expr("sort_array(collect_list(struct(-n AS negated, value))) AS leaders")
+    return first_per_key(counts, keys, F.desc("n"), "value", n=2).groupBy(*keys).agg(leaders)
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: ColumnOrName, quantiles: Mapping[str, float]
 ) -> DataFrame:

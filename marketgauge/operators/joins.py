@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import constant_array, quoted
 from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from marketgauge.runtime.workspace import materialize, small_frame
+from marketgauge.runtime.workspace import materialize, save_step, small_frame
 
 ROW_OVERHEAD_BYTES = 32
 MAX_SALTED_KEYS = 10_000
@@ -95,7 +95,7 @@ def split_by_group_size(
 
     The second frame gains ``group_rows``, the size of the row's group. Groups are counted by a hash of their
     keys; should two share one, both are taken for as large as they are together, which does no harm.
-    Rows that are ``costly`` to compute are materialized if they have to be split.
+    Rows that are ``costly`` to compute are stored once if they have to be split.
     """
     group = F.xxhash64(*keys)
     large = _large_groups(rows, keys, max_rows)
@@ -108,7 +108,7 @@ def split_by_group_size(
     else:
         large = materialize(large.withColumnRenamed("_group", "_hash"))
         marked = lookup(rows.withColumn("_hash", group), large, ["_hash"], spread_by).drop("_hash")
-    marked = materialize(marked) if costly else marked
+    marked = save_step(marked) if costly else marked
     is_small = F.col("group_rows").isNull()
     return marked.where(is_small).drop("group_rows"), marked.where(~is_small)
 

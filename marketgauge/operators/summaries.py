@@ -14,17 +14,33 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import group_median, group_mode, group_mode_count, row_count
+from marketgauge.functions.aggregates import (
+    group_leaders,
+    group_median,
+    group_middle,
+    group_mode,
+    group_mode_count,
+    row_count,
+)
 from marketgauge.functions.columns import ColumnOrName, named, text_array
-from marketgauge.operators.counting import count_values, modes_from_counts, quantiles_from_counts
+from marketgauge.operators.counting import (
+    count_values,
+    leaders_from_counts,
+    middles_from_counts,
+    modes_from_counts,
+    quantiles_from_counts,
+)
 from marketgauge.operators.joins import join_on, split_by_group_size
 from marketgauge.runtime.limits import MAX_GROUP_ROWS
+from marketgauge.runtime.workspace import save_step
 
 # The aggregates that need their whole group, each with the operator and column that give it from counts.
 FROM_COUNTS = {
     group_median: (partial(quantiles_from_counts, quantiles={"median": 0.5}), "median"),
     group_mode: (modes_from_counts, "mode"),
     group_mode_count: (modes_from_counts, "mode_count"),
+    group_middle: (middles_from_counts, "middle"),
+    group_leaders: (leaders_from_counts, "leaders"),
 }
 
 
@@ -55,28 +71,69 @@ class Measure:
         return F.slice(results, offset + 1, len(self.values)) if self.is_array else F.get(results, offset)
 
 
+@dataclass(frozen=True)
+class Pooling:
+    """Groups that overlap, being made of the same ``parts``. ``spread`` repeats a part's row for each of its groups."""
+
+    parts: Sequence[str]
+    spread: Callable[[DataFrame], DataFrame]
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], costly: bool = False) -> DataFrame:
     """One row per group, with ``n_rows`` and a column for each measure.
 
-    Large groups take a few further passes, each over its own columns. That suits a table scan;
-    say that rows are ``costly``, for instance the result of a shuffle, to have them computed only once.
+    The rows of large groups are stored once, and a few passes read their own columns of that table. Say that
+    rows are ``costly``, for instance the result of a shuffle, to have those of small groups stored with them.
     """
     if not any(measure.needs_whole_group for measure in measures.values()):
         return _aggregate(rows, keys, measures)
-    rows, measures = _project_inputs(rows, keys, measures)
+    rows, measures = project_inputs(rows, keys, measures)
     small, large = split_by_group_size(rows, keys, MAX_GROUP_ROWS.of(rows), rows.columns, costly)
-    summary = _summarise_whole_groups(small, keys, measures)
-    return summary if large is None else summary.unionByName(_summarise_by_counting(large, keys, measures))
+    summary = summarise_small_groups(small, keys, measures)
+    if large is None:
+        return summary
+    large = large if costly else save_step(large)
+    plain = _aggregate(large, keys, {name: each for name, each in measures.items() if not each.needs_whole_group})
+    return summary.unionByName(_with_counted(plain, large, keys, measures))
+
 
+def summarise_pooled(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], pool: Pooling) -> DataFrame:
+    """Like ``summarise``, with ``n_parts``, for large groups that overlap. Rows are counted once, part by part.
 
-def measure_by_counting(rows: DataFrame, keys: Sequence[str], name: str, measure: Measure) -> DataFrame:
+    Besides medians and modes, only flag aggregates can be added up in this way.
+    """
+    flags = {name: measure for name, measure in measures.items() if not measure.needs_whole_group}
+    tallies, shares = {"n_rows": row_count()}, {}
+    for name, measure in flags.items():
+        found = []
+        for at, flag in enumerate(measure.inputs):
+            own = {f"{name}_flagged_{at}": F.zeroifnull(F.sum(flag)), f"{name}_known_{at}": F.count(flag)}
+            tallies |= own
+            found.append(measure.aggregate.from_counts(*map(F.sum, [*own, "n_rows"])))
+        shares[name] = F.array(*found) if measure.is_array else found[0]
+    groups = pool.spread(rows.groupBy(*pool.parts).agg(*named(tallies))).groupBy(*keys)
+    summary = groups.agg(*named({"n_rows": F.sum("n_rows"), "n_parts": row_count().cast("int"), **shares}))
+    return _with_counted(summary, rows, keys, measures, pool)
+
+
+def measure_by_counting(
+    rows: DataFrame, keys: Sequence[str], name: str, measure: Measure, pool: Pooling | None = None
+) -> DataFrame:
     """One median or mode measure for groups known to be large. Without keys, the table is the group."""
+    counts = count_inputs(rows, pool.parts if pool else keys, measure)
+    if pool:
+        counts = pool.spread(counts).groupBy(*keys, "position", "value").agg(F.sum("n").alias("n"))
+    return measure_from_counts(counts, keys, name, measure)
+
+
+def count_inputs(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+    """How often (``n``) the measure's input at each ``position`` has each ``value`` in each group."""
     values = rows.select(*keys, F.posexplode(F.array(*measure.inputs)).alias("position", "value"))
-    return measure_from_counts(count_values(values, [*keys, "position"], "value"), keys, name, measure)
+    return count_values(values, [*keys, "position"], "value")
 
 
 def measure_from_counts(counts: DataFrame, keys: Sequence[str], name: str, measure: Measure) -> DataFrame:
-    """A median or mode measure from how often (``n``) the input at each ``position`` has each ``value``."""
+    """A median or mode measure from the result of ``count_inputs``."""
     operator, result = FROM_COUNTS[measure.aggregate]
     by_position = F.map_from_entries(F.collect_list(F.struct("position", result)))
     found = operator(counts, [*keys, "position"]).groupBy(*keys).agg(by_position.alias("results"))
@@ -95,7 +152,7 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Meas
     return rows.groupBy(*keys).agg(*named({"n_rows": row_count(), **aggregates}))
 
 
-def _project_inputs(
+def project_inputs(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> tuple[DataFrame, dict[str, Measure]]:
     """Evaluate each input once, ahead of the shuffle, and restate the measures on the resulting columns."""
@@ -117,7 +174,7 @@ def _project_inputs(
     return rows.select(*columns.values()), restated
 
 
-def _summarise_whole_groups(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def summarise_small_groups(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """Take medians and modes in a window, and pick them up with the other aggregates without a second shuffle.
 
     As aggregates they would be built, serialised and merged once per group and column, which for groups of a
@@ -133,8 +190,10 @@ def _summarise_whole_groups(rows: DataFrame, keys: Sequence[str], measures: Mapp
     return _aggregate(rows.withColumns(columns), keys, restated)
 
 
-def _summarise_by_counting(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """One pass for the ordinary aggregates, one for all medians together, and one for each mode measure."""
+def _with_counted(
+    summary: DataFrame, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], pool: Pooling | None = None
+) -> DataFrame:
+    """Add the measures that need their whole group: one pass for all medians together, and one for each other."""
     passes: dict[str, Measure] = {}
     results = {}
     for name, measure in measures.items():
@@ -144,8 +203,7 @@ def _summarise_by_counting(rows: DataFrame, keys: Sequence[str], measures: Mappi
             results[name] = measure.read_from(source, offset=len(shared.inputs))
             shared.inputs.extend(measure.inputs)
 
-    summary = _aggregate(rows, keys, {name: measure for name, measure in measures.items() if name not in results})
     for source, measure in passes.items():
-        summary = join_on(summary, measure_by_counting(rows, keys, source, measure), keys, "left")
+        summary = join_on(summary, measure_by_counting(rows, keys, source, measure, pool), keys, "left")
         summary = summary.withColumn(source, F.coalesce(source, F.array_repeat(F.lit(None), len(measure.inputs))))
     return summary.withColumns(results).drop(*passes)

@@ -10,7 +10,7 @@ from marketgauge.functions.text import is_plain_number
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.revisions import first_per_key, latest_revisions
-from marketgauge.plans.scoring.scorecard import score_markets
+from marketgauge.plans.scoring.scorecard import score_costly_survey, score_markets
 from marketgauge.runtime.workspace import materialize, output_folder
 from marketgauge.schemas import MARKET, TOTAL
 from marketgauge.sources.sinks import score_csv_sink, write_table
@@ -70,11 +70,11 @@ def account_for_entries(deliveries: DataFrame, judged: DataFrame) -> DataFrame:
     form = Questionnaire(deliveries.schema)
     numeric = judged.withColumn("slot", _question_number(form.numbers)).where("outcome = 'applied' AND slot > 0")
     edits = numeric.select("interview_id", "log_id", "slot", _new_value().cast("double").alias("new_number"))
-    versions = lookup(deliveries, edits, ["interview_id"], spread_by=["revision"], how="inner")
-    old_number = nan_to_null(F.element_at(F.array(*form.numbers).cast("array<double>"), F.col("slot")))
-    numbers = versions.groupBy("log_id").agg(
-        F.max_by(old_number, "revision").alias("old_number"), F.max("new_number").alias("new_number")
-    )
+    # One row per interview first: its deliveries may be countless, but its applied entries are one per answer.
+    answers = F.array(*form.numbers).cast("array<double>").alias("numbers")
+    latest = latest_revisions(deliveries.select("interview_id", "revision", answers))
+    old_number = nan_to_null(F.element_at("numbers", F.col("slot"))).alias("old_number")
+    numbers = edits.join(latest, "interview_id").select("log_id", old_number, "new_number")
     return judged.select("log_id", "interview_id", "outcome").join(numbers, "log_id", "left")
 
 
@@ -93,8 +93,7 @@ def cleaned_market_score(spark: SparkSession, data_dir: str, output: str | None
     judged = materialize(judge_entries(read_table(spark, data_dir, "cleaning_log"), deliveries))
     cleaned = apply_entries(latest_revisions(deliveries), judged)
     raw = score_markets(deliveries).select(*MARKET, F.col(TOTAL).alias("raw_total"))
-    scores = score_markets(cleaned, costly=True).withColumnRenamed("n_rows", "n_interviews")
-    scores = materialize(join_on(scores, raw, MARKET, "left"))
+    scores = materialize(join_on(score_costly_survey(cleaned), raw, MARKET, "left"))
     score_csv_sink(scores, folder, "cleaned_scores")
     return scores
 

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import int_array, row_sum
+from marketgauge.method.indicators import NATIONAL_PRICES
 from marketgauge.method.pillars import Method
 from marketgauge.method.standard import ANSWERED_ONLY, DOCUMENTED, STANDARD
 from marketgauge.operators.areas import AREA, at_every_area_level
+from marketgauge.operators.joins import split_by_group_size
 from marketgauge.operators.revisions import latest_revisions, survey_rounds
-from marketgauge.operators.summaries import Measure
+from marketgauge.operators.summaries import (
+    Measure,
+    Pooling,
+    measure_by_counting,
+    summarise_pooled,
+    summarise_small_groups,
+)
 from marketgauge.plans.scoring.scorecard import Scorecard, score_markets
-from marketgauge.runtime.workspace import materialize, output_folder
-from marketgauge.schemas import MARKET, ROUND, TOTAL
+from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
+from marketgauge.runtime.workspace import materialize, output_folder, save_step
+from marketgauge.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.csv_files import load_survey, rename_admin_keys
 from marketgauge.sources.sinks import score_csv_sink
 from marketgauge.sources.tables import read_interviews, table_path
@@ -69,8 +78,8 @@ def documented_method_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_areas(survey: DataFrame, method: Method = ANSWERED_ONLY) -> DataFrame:
     """Score each county, each state and the country as if all its vendors traded in one market."""
     card = Scorecard(survey.schema, method.indicators, method.naming)
-    measured = card.measure(at_every_area_level(survey), AREA, benchmark=survey)
-    return card.scores(measured, method, keep=[*AREA, "n_rows"])
+    measured = summarise_pooled(survey, AREA, card.measures, Pooling(COUNTY, at_every_area_level))
+    return card.scores(card.with_survey_facts(measured, survey), method, keep=[*AREA, "n_rows"])
 
 
 def pooled_area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +88,27 @@ def pooled_area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_moving_windows(interviews: DataFrame, width: int = 3, method: Method = STANDARD) -> DataFrame:
-    """For each survey round, score it and the rounds just before it together, as one survey."""
-    own_windows = F.array_intersect(F.sequence(ROUND, F.col(ROUND) + (width - 1)), int_array(survey_rounds(interviews)))
-    windows = interviews.withColumn("asked_in", F.col(ROUND)).withColumn(ROUND, F.explode(own_windows))
-    n_rounds = Measure(lambda asked_in: F.size(F.collect_set(asked_in)), "asked_in")
-    scores = score_markets(windows, method, scope=[ROUND], extra={"n_rounds": n_rounds}, costly=True)
-    return scores.withColumnsRenamed({ROUND: "end_round", "n_rows": "n_interviews"})
+    """For each survey round, score it and the rounds just before it together, as one survey.
+
+    A small market's rows are shuffled once and repeated only inside their task. Those of a large market, and
+    the national prices, are counted per round, and the counts are added up.
+    """
+    card = Scorecard(interviews.schema, method.indicators, method.naming)
+    card, inputs = card.on_stored_inputs(interviews, MARKET_ROUND)
+    own_windows = F.array_intersect(F.sequence(ROUND, F.col(ROUND) + (width - 1)), int_array(survey_rounds(inputs)))
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("asked_in", F.col(ROUND)).withColumn(ROUND, F.explode(own_windows))
+
+    small, large = split_by_group_size(inputs, MARKET, MAX_GROUP_ROWS.of(inputs), inputs.columns)
+    measures = {**card.measures, "n_parts": Measure(lambda asked_in: F.size(F.collect_set(asked_in)), "asked_in")}
+    measured = summarise_small_groups(in_windows(small.repartition(task_count(small), *MARKET)), MARKET_ROUND, measures)
+    if large is not None:
+        pooled = summarise_pooled(save_step(large), MARKET_ROUND, card.measures, Pooling(MARKET_ROUND, in_windows))
+        measured = measured.unionByName(pooled)
+    national = measure_by_counting(inputs, [ROUND], NATIONAL_PRICES, card.prices, Pooling([ROUND], in_windows))
+    scores = card.scores(card.with_facts(measured, national, [ROUND]), method, [*MARKET_ROUND, "n_rows", "n_parts"])
+    return scores.withColumnsRenamed({ROUND: "end_round", "n_rows": "n_interviews", "n_parts": "n_rounds"})
 
 
 def rolling_quarter_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ counted in a second pass over the price columns, and reach each market as a sing
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from marketgauge.method.pillars import Method, Pillar
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming, Questionnaire
 from marketgauge.method.standard import STANDARD
 from marketgauge.operators.joins import join_on, lookup
-from marketgauge.operators.summaries import Measure, measure_by_counting, summarise
-from marketgauge.runtime.workspace import materialize
+from marketgauge.operators.summaries import Measure, measure_by_counting, project_inputs, summarise
+from marketgauge.runtime.workspace import materialize, save_step
 from marketgauge.schemas import MARKET, ROUND, TOTAL, require_columns
 
 
@@ -30,6 +31,21 @@ class Scorecard:
         self.form = Questionnaire(schema, naming)
         self.columns = {indicator: f"_measure_{at}" for at, indicator in enumerate(dict.fromkeys(indicators))}
         self.measures = {column: indicator.measure(self.form) for indicator, column in self.columns.items()}
+        self.price_column = next((name for each, name in self.columns.items() if isinstance(each, PriceLevel)), None)
+
+    @property
+    def prices(self) -> Measure | None:
+        """The median prices, if an indicator compares them with the national ones."""
+        return self.measures.get(self.price_column)
+
+    def on_stored_inputs(self, survey: DataFrame, keep: Sequence[str]) -> tuple[Scorecard, DataFrame]:
+        """Store just what is measured of a costly survey, and return that table with a scorecard that reads it.
+
+        The group sizes, the measures and the national prices then all come from one computation of the survey.
+        """
+        card = copy(self)
+        inputs, card.measures = project_inputs(survey, keep, self.measures)
+        return card, save_step(inputs)
 
     def measure(
         self,
@@ -38,25 +54,27 @@ class Scorecard:
         scope: Sequence[str] = (),
         extra: Mapping[str, Measure] | None = None,
         benchmark: DataFrame | None = None,
-        costly: bool = False,
     ) -> DataFrame:
         """One row per scope and key, from which ``outputs`` and ``pillars`` can be selected.
 
         Each value of the ``scope`` columns is a survey of its own, with its own national prices. These come
-        from the survey itself, or from ``benchmark`` if one is given. For ``costly``, see ``summarise``.
+        from the survey itself, or from ``benchmark`` if one is given.
         """
         require_columns(survey, [*scope, *keys], "the survey")
-        measured = summarise(survey, [*scope, *keys], {**self.measures, **(extra or {})}, costly)
+        measured = summarise(survey, [*scope, *keys], {**self.measures, **(extra or {})})
         return self.with_survey_facts(measured, survey if benchmark is None else benchmark, scope)
 
     def with_survey_facts(self, measured: DataFrame, survey: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """Add the national prices and, unless the rows bring their own, the numbers of items on the form."""
+        """``with_facts``, with the national prices counted from ``survey``."""
+        national = measure_by_counting(survey, scope, NATIONAL_PRICES, self.prices) if self.prices else None
+        return self.with_facts(measured, national, scope)
+
+    def with_facts(self, measured: DataFrame, national: DataFrame | None, scope: Sequence[str] = ()) -> DataFrame:
+        """Add each scope's national prices and, unless the rows bring their own, the numbers of items on the form."""
         counts = {N_PRICED: len(self.form.prices), N_STOCKED: len(self.form.stocks)}
         measured = measured.withColumns({name: F.lit(n) for name, n in counts.items() if name not in measured.columns})
-        prices = [self.measures[name] for indicator, name in self.columns.items() if isinstance(indicator, PriceLevel)]
-        if not prices:
+        if national is None:
             return measured
-        national = measure_by_counting(survey, scope, NATIONAL_PRICES, prices[0])
         if not scope:
             return measured.withColumn(NATIONAL_PRICES, national.scalar())
         if list(scope) == [ROUND]:
@@ -105,12 +123,18 @@ def score_markets(
     keys: Sequence[str] = MARKET,
     scope: Sequence[str] = (),
     extra: Mapping[str, Measure] | None = None,
-    costly: bool = False,
 ) -> DataFrame:
     """The scope and keys, ``n_rows``, any ``extra`` measures, the pillars and the total of each market.
 
     Every row of ``survey`` counts. A null indicator makes its pillar and the total null.
     """
     card = Scorecard(survey.schema, method.indicators, method.naming)
-    measured = card.measure(survey, keys, scope, extra, costly=costly)
+    measured = card.measure(survey, keys, scope, extra)
     return card.scores(measured, method, keep=[*scope, *keys, "n_rows", *(extra or {})])
+
+
+def score_costly_survey(survey: DataFrame, method: Method = STANDARD, scope: Sequence[str] = ()) -> DataFrame:
+    """``score_markets`` for rows that took a shuffle to make, such as the latest revisions. It runs only once."""
+    keys = [*scope, *MARKET]
+    card, inputs = Scorecard(survey.schema, method.indicators, method.naming).on_stored_inputs(survey, keys)
+    return card.scores(card.measure(inputs, scope=scope), method, keep=[*keys, F.col("n_rows").alias("n_interviews")])

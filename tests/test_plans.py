@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from marketgauge.catalog import JOBS
 from marketgauge.functions.aggregates import group_median
 from marketgauge.operators.joins import salted_join
+from marketgauge.operators.pairs import join_in_tiles
 from marketgauge.operators.summaries import Measure, summarise
+from marketgauge.plans.intake.cleaning import account_for_entries
+from marketgauge.plans.panel import current_interviews
+from marketgauge.plans.scoring.history import affected_rounds, score_rounds
 from marketgauge.plans.scoring.scorecard import score_markets
+from marketgauge.runtime.workspace import small_frame
 from marketgauge.sources.tables import boundary_layer_scan, read_interviews
+from tests.conftest import session_settings
+from tests.event_log import recorded
 
 
 @pytest.fixture
@@ -51,14 +58,29 @@ def test_the_layer_filter_reaches_the_scan(spark, sample_dir, plan_of):
 
 
 def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"row_number\(\), 1, Partial", plan_of(JOBS["callback_sample"](spark, sample_dir)))
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(current_interviews(spark, sample_dir)))
 
 
 @pytest.mark.parametrize(
     "name", ["survey_coverage", "market_ranking", "county_score_map", "nearest_functional_market", "copied_interviews"]
 )
-def test_no_job_joins_without_a_key_or_sorts_in_one_task(spark, sample_dir, plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(JOBS[name](spark, sample_dir)))
+def test_no_job_joins_without_a_key_or_sorts_in_one_task(spark, sample_dir, plan_of, tmp_path, name):
+    with recorded(spark, tmp_path / "log") as earlier_steps:
+        result = JOBS[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin", "".join(earlier_steps.plans))
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(result))
+
+
+def test_large_markets_are_read_from_the_survey_once(spark, sample_dir, tight_limits, plan_of):
+    scores = score_markets(read_interviews(spark, sample_dir))
+    main_plan = plan_of(scores).split("===== Subqueries =====")[0]
+    # Besides the national prices: the small markets from the survey, and four passes over the stored large ones.
+    assert (main_plan.count("interviews.parquet"), count_nodes(main_plan, "Scan parquet")) == (1, 5)
+
+
+def test_revisions_are_resolved_once_for_a_round_of_scores(spark, sample_dir, plan_of):
+    plan = plan_of(score_rounds(current_interviews(spark, sample_dir)))
+    assert "interviews.parquet" not in plan and "revision" not in plan
 
 
 def test_a_hot_group_is_counted_instead_of_gathered(spark, plan_of):
@@ -68,12 +90,37 @@ def test_a_hot_group_is_counted_instead_of_gathered(spark, plan_of):
     assert medians.where("k = 0").first()["median"] == 12_499.5
 
 
-def test_a_salted_join_spreads_a_hot_key_over_all_tasks(spark, tight_limits):
+@pytest.fixture
+def plain_shuffles(spark, tight_limits):
+    """No broadcast, and no merging or splitting of partitions, can hide where the rows go."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, settings):
+        yield
+
+
+def rows_per_task(frame) -> list[int]:
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("spread_by, fullest", [("id", range(800)), ("k", [2000])], ids=["salted", "constant salt"])
+def test_a_salted_join_spreads_a_hot_key_over_all_tasks(spark, plain_shuffles, plan_of, spread_by, fullest):
     facts, table = spark.range(2000).selectExpr("id", "int(id < 0) AS k"), spark.range(3).selectExpr("int(id) AS k")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = salted_join(facts, table.hint("merge"), ["k"], spread_by=["id"])
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert sum(sizes) == 2000 and max(sizes) < 800
+    joined = salted_join(facts, table, ["k"], [spread_by])
+    assert count_nodes(plan_of(joined), "SortMergeJoin") == 1
+    assert sum(sizes := rows_per_task(joined)) == 2000 and max(sizes) in fullest
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_all_tasks(spark, plain_shuffles):
+    left, right = (spark.range(200).selectExpr("int(id < 0) AS k", f"id AS {name}") for name in "ab")
+    assert sum(sizes := rows_per_task(join_in_tiles(left, right, ["k"]))) == 40_000 and max(sizes) < 16_000
+
+
+def test_the_repeats_of_one_interview_never_gather_in_a_task(spark, plain_shuffles, tmp_path):
+    ids = spark.range(3_000).selectExpr("IF(id % 3 = 0, 0, id % 300) AS interview_id")
+    deliveries = ids.selectExpr("*", "1 AS revision", "1 AS survey_round", "double(interview_id) AS oil_price_unit_ssp")
+    entry = [(1, 0, "oil_price_unit_ssp", "change", "5", "applied")]
+    schema = "log_id long, interview_id long, question string, edit_kind string, new_value string, outcome string"
+    with recorded(spark, tmp_path / "log") as run:
+        assert account_for_entries(deliveries, small_frame(spark, entry, schema)).collect() == [(1, 0, "applied", 0, 5)]
+        assert affected_rounds(deliveries, deliveries.withColumn("revision", F.lit(2))) == [1]
+    assert run.most_rows_shuffled_to_a_task < 500

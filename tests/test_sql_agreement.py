@@ -33,7 +33,14 @@ def test_job_gives_what_its_sql_gives(comparisons, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["indicator_table", "market_item_availability", "survey_csv_load", "price_outliers", "interview_gps_check"],
+    [
+        "indicator_table",
+        "market_item_availability",
+        "rolling_quarter_scores",
+        "survey_csv_load",
+        "price_outliers",
+        "interview_gps_check",
+    ],
 )
 def test_result_is_the_same_when_groups_count_as_huge(spark, rough_dir, tight_limits, name):
     assert_matches_sql(JOBS[name](spark, rough_dir), sql_of(name), rough_dir)
