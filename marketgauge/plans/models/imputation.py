@@ -1,21 +1,23 @@
 """An estimate of every price, whether or not a vendor reported it.
 
 A log price is modelled as the item's national median that round, plus how dear the market is in general,
-plus how dear this item is there. Each of the three parts leaves the estimated cell out, so the error on the
-observed cells is a true held-out error, without fitting the model once per fold.
+plus how dear this item is there. Each part is a median, so slips do little harm, and each leaves the estimated
+cell out. An estimate is thus the same whether or not its cell has a price, and the error on the observed cells is
+a true held-out error, without fitting the model once per fold.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import row_count
-from marketgauge.functions.columns import named
+from marketgauge.functions.aggregates import median_without, row_count
+from marketgauge.functions.columns import named, record
 from marketgauge.method.questionnaire import Questionnaire
-from marketgauge.operators.counting import exact_quantiles
+from marketgauge.operators.counting import count_values, exact_quantiles, middles_from_counts
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, price_panel
@@ -44,19 +46,16 @@ def impute_prices(interviews: DataFrame) -> DataFrame:
     by_market = cells(panel.repartition(task_count(panel), *MARKET))
     rows = lookup(by_market, _national_levels(cells(panel)), ITEM_ROUND, spread_by=MARKET, how="inner")
 
-    # Taking a cell out of the lower half moves the lower median up by one place.
-    own, has_others = F.col("log"), F.col("round_n") > F.isnotnull("log").cast("int")
-    this_round = F.when(has_others, F.when(own <= F.col("lower"), F.col("upper")).otherwise(F.col("lower")))
-    national = F.coalesce(this_round, _mean_of_others("log", F.col("item_sum"), F.col("item_n")), F.lit(0))
+    own = F.col("log")
+    this_round = median_without(own, F.col("middle"))
+    in_other_rounds = F.try_divide(F.col("item_sum") - F.zeroifnull(own), F.col("item_n") - own.isNotNull().cast("int"))
     premium = own - this_round
     tamed = F.when(premium > MAX_PREMIUM, MAX_PREMIUM).when(premium < -MAX_PREMIUM, -MAX_PREMIUM).otherwise(premium)
-    rows = rows.withColumn("premium", tamed)
-    effect = F.lit(0)
-    for scope in (MARKET, (*MARKET, "item")):
-        window = Window.partitionBy(*scope)
-        total = F.zeroifnull(F.sum("premium").over(window)) + effect * PRIOR_CELLS
-        effect = _mean_of_others("premium", total, F.count("premium").over(window) + PRIOR_CELLS)
-    return rows.select(*MARKET_ROUND, "item", "observed", F.exp((national + effect) / UNIT).alias("estimate"))
+    national = F.coalesce(this_round, in_other_rounds, F.lit(0))
+    parts = {"national": national, "premium": tamed, "effect": F.lit(0)}
+    rows = rows.select(*MARKET_ROUND, "item", "observed", *named(parts))
+    rows = _with_effect(_with_effect(rows, MARKET), [*MARKET, "item"])
+    return rows.selectExpr(*MARKET_ROUND, "item", "observed", f"exp((national + effect) / {UNIT}) AS estimate")
 
 
 def imputation_errors(prices: DataFrame) -> DataFrame:
@@ -76,16 +75,20 @@ def price_imputation(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _national_levels(cells: DataFrame) -> DataFrame:
-    """One row per item and round: its two middle log prices, and the sum and count of the item's in all rounds."""
-    place, last_place = F.floor(F.col("n_values") / 2), F.greatest(F.col("n_values") - 1, F.lit(1))
-    places = {"lower": F.greatest(place - 1, F.lit(0)) / last_place, "upper": place / last_place}
-    middles = exact_quantiles(cells, ITEM_ROUND, "log", places)
-    middles = middles.select(*ITEM_ROUND, *named({name: F.rint(name).cast("bigint") for name in places}))
-
+    """One row per item and round: its middle log prices, and the sum and count of the item's in all rounds."""
+    middles = middles_from_counts(count_values(cells, ITEM_ROUND, "log"), ITEM_ROUND)
     rounds = cells.groupBy(*ITEM_ROUND).agg(F.sum("log").alias("round_sum"), F.count("log").alias("round_n"))
     items = {f"item_{part}": F.sum(f"round_{part}").over(Window.partitionBy("item")) for part in ("sum", "n")}
     return materialize(rounds.withColumns(items).where("item_n > 0").join(middles, ITEM_ROUND, "left"))
 
 
-def _mean_of_others(own: str, total: Column, count: Column) -> Column:
-    return F.try_divide(total - F.zeroifnull(own), count - F.isnotnull(own).cast("int"))
+def _with_effect(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Refine each ``effect`` by the median premium of the scope's other cells: at most one per item and round."""
+    in_order = Window.partitionBy(*scope).orderBy(F.asc_nulls_last("premium"))
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({"n": F.count("premium").over(group), "rank": F.row_number().over(in_order) - 1})
+    around = [F.max(F.expr(f"IF(rank = n DIV 2 + {at}, premium, NULL)")).over(group) for at in (-1, 0, 1)]
+    rows = rows.withColumn("middle", record(n=F.col("n"), around=F.array(*around)))
+    n_others = F.col("n") - F.isnotnull("premium").cast("int")
+    evidence = F.zeroifnull(median_without(F.col("premium"), F.col("middle"))) * n_others
+    return rows.withColumn("effect", (evidence + F.col("effect") * PRIOR_CELLS) / (n_others + PRIOR_CELLS))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.plans.models.forecast import score_forecast
-from marketgauge.plans.models.imputation import impute_prices, price_imputation
+from marketgauge.plans.models.imputation import imputation_errors, impute_prices, price_imputation
 from marketgauge.plans.models.regression import LinearModel
 from marketgauge.plans.models.shortage_risk import risk_examples, shortage_risk_model, supply_panel
 from marketgauge.plans.models.suspects import interview_signals, rank_by_surprise
 from marketgauge.plans.models.typology import assign_types, market_typology, read_types
 from marketgauge.plans.panel import current_interviews
-from marketgauge.runtime.workspace import small_frame
+from marketgauge.runtime.workspace import save_step, small_frame
 from marketgauge.schemas import INTERVIEWS, ITEMS, MARKET, MARKET_LOCATIONS, PILLARS
 from marketgauge.sources.tables import read_interviews, read_table
 from tests.builders import at, interview, survey
@@ -77,6 +77,27 @@ def test_a_price_has_no_influence_on_its_own_estimate(spark):
     assert len(before) == 5 * 3 and all(0 < estimate < np.inf for estimate in before.values())
 
 
+@pytest.mark.parametrize("others, median", [((100, 200, 400), 200), ((100, 400), 200), ((100, 100, 100, 400), 100)])
+def test_an_estimate_is_the_median_of_the_others_with_or_without_an_own_price(spark, others, median):
+    rows = []
+    for month, own in enumerate([None, 1.0, 100.0, 200.0, 999.0]):
+        prices = {f"own {month}": own, **{str(number): price for number, price in enumerate(others)}}
+        for market, price in prices.items():
+            rows.append(interview(len(rows), survey_round=month, location=market, rice_price_unit_ssp=price))
+    estimates = table_of(impute_prices(survey(spark, rows)).where("location LIKE 'own%'")).estimate
+    assert list(set(estimates)) == [pytest.approx(median, rel=1e-5)]
+
+
+def test_estimates_keep_their_lead_when_a_tenth_of_the_prices_are_tenfold_off(spark, larger_dir):
+    def soiled(name: str):
+        draw = F.pmod(F.xxhash64("interview_id", F.lit(name)), 20)
+        return F.col(name) * F.when(draw == 0, 10.0).when(draw == 1, 0.1).otherwise(1.0)
+
+    interviews = current_interviews(spark, larger_dir).withColumns({name: soiled(name) for name in FORM.prices.values()})
+    errors = imputation_errors(save_step(impute_prices(interviews))).first()
+    assert errors.estimate_error <= 0.7 * errors.guess_error
+
+
 def test_a_few_wild_prices_do_not_spoil_the_other_estimates(spark):
     rows = [
         interview(10 * market + month, location=str(market), survey_round=month, rice_price_unit_ssp=100.0)
