@@ -46,6 +46,16 @@ class Naming:
             "restock": NamePattern(ends_with=self.restock, exclude=not_retail),
         }
 
+    @cached_property
+    def endings(self) -> dict[str, tuple[str, ...]]:
+        """What follows a good's name in the column of each measure; the plainest ending comes first."""
+        return {
+            "availability": (self.availability,),
+            "price": (self.price,),
+            "stock": (self.stock, self.availability + self.stock),
+            "restock": ("_restock" + self.restock.removeprefix("_restock"),),
+        }
+
     def is_option(self, name: str) -> bool:
         return OPTION_SEPARATOR in name
 

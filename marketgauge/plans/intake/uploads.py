@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import array_total
 from marketgauge.method.indicators import N_PRICED, N_STOCKED
 from marketgauge.method.pillars import Method
+from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
 from marketgauge.method.standard import STANDARD
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.scoring.scorecard import score_markets
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.workspace import materialize, output_folder
 from marketgauge.schemas import MARKET
+from marketgauge.sources.ledger import Ledger
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import read_spread
 from marketgauge.sources.uploads import (
-    FORM,
     LINE,
     UploadStore,
-    accepted_records,
     classify_lines,
     rejected_files,
     rejected_records,
     typed_cell,
+    with_numbered_goods,
 )
 
 
-def load_uploads(lines: DataFrame, store: UploadStore) -> DataFrame:
+def load_uploads(
+    lines: DataFrame, store: UploadStore, keys: Sequence[str] = MARKET, naming: Naming = STANDARD_NAMING
+) -> DataFrame:
     """Add the uploads to the store, and return a receipt for every record: its status and a few check figures."""
-    classified = materialize(classify_lines(lines))
+    classified = materialize(classify_lines(lines, keys, naming).drop("goods", "asked"))
     store.add(classified)
-
-    prices = FORM.prices.values()
-    records = classified.where("status <> 'header'").select(
-        *LINE, "status", *map(typed_cell, MARKET), "filled_fields", *map(typed_cell, prices)
-    )
-    price_sum = F.when(F.coalesce(*prices).isNotNull(), array_total(F.array(*prices)))
-    return records.withColumn("price_sum", price_sum).drop(*prices)
+    price_sum = F.when(F.array_size("prices") > 0, array_total("prices")).alias("price_sum")
+    records = classified.where("status <> 'header'")
+    return records.select(*LINE, "status", *map(typed_cell, MARKET), "filled_fields", price_sum)
 
 
 def survey_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,19 +48,34 @@ def survey_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return load_uploads(read_spread(spark, data_dir, "survey_csv_lines"), store)
 
 
-def score_uploads(lines: DataFrame, folder: Folder, method: Method = STANDARD) -> DataFrame:
-    """Score each upload as a survey of its own: its header gives the items, its records the national prices.
+def score_each_upload(lines: DataFrame, folder: Folder, method: Method, keys: Sequence[str]) -> DataFrame:
+    """Score each upload as a survey of its own: its header gives the goods, its records the national prices.
 
-    Publishes ``upload_scores`` with one CSV folder per upload, ``rejected_files`` and ``rejected_records``.
+    Publishes the ``rejected_files`` and ``rejected_records`` of these uploads.
     """
-    classified = materialize(classify_lines(lines))
+    classified = materialize(classify_lines(lines, keys, method.naming).drop("other_goods", "prices", "asked"))
     write_table(rejected_files(classified), folder, "rejected_files")
     write_table(rejected_records(classified), folder, "rejected_records")
 
     item_counts = {name: Measure(F.max, name) for name in (N_PRICED, N_STOCKED)}
-    survey = accepted_records(classified, keep=["upload_id", *item_counts])
-    scores = materialize(score_markets(survey, method, scope=["upload_id"], extra=item_counts).drop(*item_counts))
-    score_csv_sink(scores, folder, "upload_scores", split_by="upload_id")
+    survey = with_numbered_goods(classified, method.naming)
+    return score_markets(survey, method, scope=["upload_id"], extra=item_counts).drop(*item_counts)
+
+
+def score_uploads(
+    lines: DataFrame, folder: Folder, method: Method = STANDARD, keys: Sequence[str] = MARKET
+) -> DataFrame:
+    """Score the uploads, and publish ``upload_scores`` with one CSV folder for each that has any.
+
+    Every upload that came in loses its earlier scores, even if it has none now; other uploads keep theirs.
+    """
+    scores = materialize(score_each_upload(lines, folder, method, keys))
+    ledger = Ledger(folder / "_scores")
+    stored = ledger.read(ledger.state().get("parts", []), scores.schema)
+    others = stored.join(lines.select("upload_id").distinct(), "upload_id", "left_anti")
+    parts = [ledger.write(scores.unionByName(others), "scores")]
+    ledger.record({"parts": parts})
+    score_csv_sink(ledger.read(parts, scores.schema), folder, "upload_scores", split_by="upload_id")
     return scores
 
 

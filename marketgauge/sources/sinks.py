@@ -34,7 +34,8 @@ def write_table(
 ) -> DataFrame:
     """Publish a Parquet table and return it as stored, so that later steps do not compute it again.
 
-    With ``merge``, stored partitions that the frame has no rows for stay in the table.
+    With ``merge``, stored partitions that the frame has no rows for stay in the table. Each partition is
+    then renamed on its own, which suits a few, such as survey rounds or map layers.
     """
     publish(frame.write.format("parquet").partitionBy(*partition_by), folder, name, by_partition=merge)
     return folder.spark.read.schema(frame.schema).parquet(str(folder / name)).select(*frame.columns)
@@ -45,8 +46,7 @@ def score_csv_sink(
 ) -> None:
     """Publish scores as CSV with a header and ``NA`` for null, sorted by market across the part files.
 
-    With ``split_by``, each value of that column gets a subfolder, and a rerun replaces only the
-    subfolders that it has rows for.
+    With ``split_by``, each value of that column gets a subfolder. Either way, one rename replaces it all.
     """
     if split_by:
         # Many small files cost more than their bytes suggest, so the number of tasks is set explicitly.
@@ -55,7 +55,7 @@ def score_csv_sink(
         writer = writer.partitionBy(split_by)
     else:
         writer = order_by_market(scores, keys).write
-    publish(writer.format("csv").options(**SCORE_CSV_OPTIONS), folder, name, by_partition=bool(split_by))
+    publish(writer.format("csv").options(**SCORE_CSV_OPTIONS), folder, name)
 
 
 def publish(writer: DataFrameWriter, folder: Folder, name: str, by_partition: bool = False) -> None:

@@ -1,22 +1,24 @@
 """Survey files as they are uploaded: a table of text lines in which every file has its own header.
 
-Each distinct header becomes a small *layout* row that says where the known columns stand. Joined to the
-lines, it lets one plan read any number of differently arranged files, and one large file on many tasks.
+Each distinct header becomes a small *layout* row that says which goods it asks about and where its columns
+stand. Joined to the lines, it lets one plan read any number of differently arranged files, and one large file
+on many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from marketgauge.functions.columns import first_match, named, quoted, record, text_array, with_evaluated
+from marketgauge.functions.columns import any_of, bind, first_match, named, quoted, record, text_array, with_evaluated
 from marketgauge.functions.labels import recode_values
 from marketgauge.functions.text import csv_fields, is_plain_number
 from marketgauge.method.indicators import N_PRICED, N_STOCKED
-from marketgauge.method.questionnaire import Questionnaire
+from marketgauge.method.questionnaire import STANDARD_NAMING, Naming, Questionnaire
 from marketgauge.operators.joins import lookup
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.workspace import materialize
@@ -32,9 +34,14 @@ LINE = ("upload_id", "line_no")
 REJECTIONS = ("bad_file", "bad_shape", "bad_value")
 FLAG_TEXTS = ("0", "1", "TRUE", "FALSE")
 STATUS_COUNTS = {f"n_{status}": status for status in ("ok", *REJECTIONS)}
+MEASURES = {"availability": StringType(), "price": DoubleType(), "stock": DoubleType(), "restock": DoubleType()}
+GOOD_MEASURES = StructType(
+    [*subschema(UPLOAD_LINES, LINE), *(StructField(*field) for field in {"item": StringType(), **MEASURES}.items())]
+)
 
 STORED_TABLES = {
     "survey": StructType([*subschema(UPLOAD_LINES, LINE), *INTERVIEWS]),
+    "other_goods": GOOD_MEASURES,
     "quarantine": StructType([*UPLOAD_LINES, StructField("status", StringType()), StructField("reason", StringType())]),
     "tally": StructType([StructField(name, LongType()) for name in ("upload_id", *STATUS_COUNTS, "n_markets")]),
 }
@@ -46,15 +53,18 @@ def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr("xxhash64(file) AS upload_id", "int(line_no) AS line_no", "raw_line", "file")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, keys: Sequence[str] = MARKET, naming: Naming = STANDARD_NAMING) -> DataFrame:
     """Give each line a ``status``: header, ok, or the first of ``REJECTIONS`` that applies, with a ``reason``.
 
-    An ok line gets its ``cells`` in the order of ``FILE_COLUMNS``, its ``filled_fields``, and the numbers
-    of price and stock columns in its file. Any other keeps its ``raw_line``.
+    An ok line gets its ``cells`` in the order of ``FILE_COLUMNS``, its ``filled_fields``, the numbers of price
+    and stock columns in its file, and the ``MEASURES`` of the file's ``goods``. ``other_goods`` are those of them
+    for which the standard form lacks a column, and ``prices`` are all their prices. A usable header gets the goods
+    that it ``asked`` about, with a null for each measure that it lacks. Any other line keeps its ``raw_line``.
+    ``keys`` are further names for state, county and location.
     """
     is_header = F.col("line_no") == 0
     headers = lines.where(is_header).withColumn("header", F.unhex(F.sha2(F.coalesce("raw_line", F.lit("")), 256)))
-    layouts = materialize(_layouts(headers.select("header", "raw_line").dropDuplicates(["header"])))
+    layouts = materialize(_layouts(headers.select("header", "raw_line").dropDuplicates(["header"]), keys, naming))
     records = lookup(lines, materialize(headers.select("upload_id", "header")), ["upload_id"], spread_by=LINE)
     records = lookup(records, layouts, ["header"], spread_by=LINE).withColumn("fields", csv_fields("raw_line"))
     records = with_evaluated(records, "fault", _first_fault(is_header))
@@ -66,6 +76,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "raw_line": F.when(~ok, F.col("raw_line")),
         "cells": F.when(ok, _fields_at("positions")),
         "filled_fields": F.when(ok, F.size(F.array_compact("fields"))),
+        "goods": F.when(ok, F.transform("asked", _read_good)),
+        "other_goods": F.when(ok, F.transform(F.filter("asked", lambda good: ~good["on_form"]), _read_good)),
+        "prices": F.when(ok, F.array_compact(_fields_at("asked.price")).cast("array<double>")),
+        "asked": F.when(is_header & F.isnull("header_problem"), F.col("asked")),
     }
     return records.select(*LINE, *named(kept), N_PRICED, N_STOCKED)
 
@@ -78,9 +92,30 @@ def typed_cell(name: str) -> Column:
     return F.expr(f"CAST({cell} AS {INTERVIEWS[name].dataType.simpleString()}) AS {quoted(name)}")
 
 
-def accepted_records(classified: DataFrame, keep: Iterable[str] = LINE) -> DataFrame:
-    """The ok lines as typed survey rows."""
-    return classified.where("status = 'ok'").select(*keep, *map(typed_cell, INTERVIEWS.names))
+def accepted_records(classified: DataFrame) -> DataFrame:
+    """The ok lines as typed rows of the standard form."""
+    return classified.where("status = 'ok'").select(*LINE, *map(typed_cell, INTERVIEWS.names))
+
+
+def good_measures(classified: DataFrame, goods: str = "goods") -> DataFrame:
+    """The ok lines in long form: a row for each good of which a line has any measure."""
+    return classified.select(*LINE, F.inline(goods)).dropna(how="all", subset=list(MEASURES))
+
+
+def with_numbered_goods(classified: DataFrame, naming: Naming = STANDARD_NAMING) -> DataFrame:
+    """The ok lines as one survey in which each file's goods are called ``good0``, ``good1`` and so on.
+
+    Files are scored on their own, so a number need not mean the same good in two of them.
+    """
+    records = classified.where("status = 'ok'")
+    n_goods, n_stocked = (count or 1 for count in records.agg(F.max(F.size("goods")), F.max(N_STOCKED)).first())
+    goods = [
+        F.expr(f"get(goods, {at}).{role}").alias(f"good{at}{endings[0]}")
+        for role, endings in naming.endings.items()
+        for at in range(n_goods if role in ("availability", "price") else n_stocked)
+    ]
+    questions = [name for name in FILE_COLUMNS if STANDARD_NAMING.role(name) in ("option", "choice")]
+    return records.select("upload_id", N_PRICED, N_STOCKED, *map(typed_cell, questions), *goods)
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:
@@ -101,7 +136,7 @@ def tally_uploads(classified: DataFrame) -> DataFrame:
 
 
 class UploadStore:
-    """The typed ``survey``, the ``quarantine`` and the ``tally`` of all uploads so far, which change together."""
+    """The typed ``survey``, its ``other_goods``, the ``quarantine`` and the ``tally``, which change together."""
 
     def __init__(self, folder: Folder) -> None:
         self.ledger = Ledger(folder)
@@ -114,11 +149,13 @@ class UploadStore:
             classified = lookup(classified, stored, ["upload_id"], spread_by=["line_no"]).where("stored IS NULL")
         tables = {
             "survey": accepted_records(classified),
+            "other_goods": good_measures(classified, "other_goods"),
             "quarantine": rejected_records(classified),
             "tally": tally_uploads(classified),
         }
         for name, rows in tables.items():
-            state.setdefault(name, []).append(self.ledger.write(rows, name))
+            earlier = self.ledger.compacted(state.get(name, []), STORED_TABLES[name], "upload_id")
+            state[name] = [*earlier, self.ledger.write(rows, name)]
         self.ledger.record(state)
 
     def read(self, table: str) -> DataFrame:
@@ -129,6 +166,11 @@ def _fields_at(positions: str) -> Column:
     return F.transform(positions, lambda position: F.get("fields", position))
 
 
+def _read_good(asked: Column) -> Column:
+    measures = {role: F.get("fields", asked[role]).cast(data_type) for role, data_type in MEASURES.items()}
+    return record(item=asked["item"], **measures)
+
+
 def _first_fault(is_header: Column) -> Column:
     bad_flag = F.exists(_fields_at("flags"), lambda text: ~text.isin(*FLAG_TEXTS))
     bad_number = F.exists(_fields_at("numbers"), lambda text: ~is_plain_number(text))
@@ -145,33 +187,56 @@ def _first_fault(is_header: Column) -> Column:
     return first_match((found, record(status=F.lit(status), reason=F.lit(why))) for found, status, why in faults)
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
+def _goods_asked(naming: Naming) -> Column:
+    """The retail goods among the ``names``, those with a stock column first, with the place of each measure."""
+    any_ending = "|".join(re.escape(ending) for endings in naming.endings.values() for ending in endings)
+    retail_good = rf"(?s)\A(?!.*(?:{re.escape(naming.wholesale)}|{re.escape(naming.summary)}))(.+?)(?:{any_ending})\z"
+    items = F.transform("names", lambda name: F.regexp_extract(name, retail_good, 1))
+
+    def good(item: Column) -> Column:
+        columns = {role: [F.concat(item, F.lit(end)) for end in endings] for role, endings in naming.endings.items()}
+        places = {role: F.greatest(*map(_place_of, names), F.lit(None)) for role, names in columns.items()}
+        off_form = any_of(F.array_contains("off_form", name) for names in columns.values() for name in names)
+        return record(unstocked=places["stock"].isNull(), item=item, on_form=~off_form, **places)
+
+    return F.sort_array(F.transform(F.array_except(items, text_array(["", *naming.currencies])), good))
+
+
+def _place_of(name: Column) -> Column:
+    return bind(F.array_position("names", name).cast("int"), lambda number: F.when(number > 0, number - 1))
+
+
+def _layouts(headers: DataFrame, keys: Sequence[str], naming: Naming) -> DataFrame:
+    aliases = KEY_ALIASES | {key.lower(): level for key, level in zip(keys, MARKET, strict=True)}
     plain = F.lower(F.regexp_replace(F.replace("raw_line", F.lit(BYTE_ORDER_MARK)), OPTION_SEPARATORS, "__"))
-    headers = with_evaluated(headers, "names", F.transform(csv_fields(plain), lambda n: recode_values(n, KEY_ALIASES)))
+    headers = with_evaluated(headers, "names", F.transform(csv_fields(plain), lambda n: recode_values(n, aliases)))
+    headers = with_evaluated(headers, "off_form", F.array_except("names", text_array(FILE_COLUMNS)))
+    headers = with_evaluated(headers, "asked", _goods_asked(naming))
     names = F.col("names")
 
-    def count_of(columns: Iterable[str]) -> Column:
-        return F.size(F.array_intersect(text_array(columns), names))
-
-    def positions_of(columns: Iterable[str]) -> Column:
+    def positions_of(columns: Iterable[str], endings: Sequence[str] = ()) -> Column:
         wanted = text_array(columns)
-        return F.array_compact(F.transform(names, lambda name, at: F.when(F.array_contains(wanted, name), at)))
 
-    n_priced, n_stocked = count_of(FORM.prices.values()), count_of(FORM.stocks.values())
+        def position(name: Column, at: Column) -> Column:
+            return F.when(F.array_contains(wanted, name) | any_of(map(name.endswith, endings)), at)
+
+        return F.array_compact(F.transform(names, position))
+
+    n_priced, n_stocked = (F.size(F.array_compact(f"asked.{role}")) for role in ("price", "stock"))
     problems = [
         (names.isNull(), "the header is unreadable"),
-        (count_of(MARKET) < len(MARKET), "the header lacks a key column"),
+        (F.size(F.array_intersect(text_array(MARKET), names)) < len(MARKET), "the header lacks a key column"),
         (n_priced == 0, "the header has no retail price column"),
         (n_stocked == 0, "the header has no retail stock column"),
     ]
-    positions = F.transform(text_array(FILE_COLUMNS), lambda name: F.array_position(names, name) - 1)
+    number_endings = [naming.endings[role][0] for role in ("price", "stock", "restock")]
     layout = {
         "header_problem": first_match(problems),
         "n_fields": F.size(names),
-        "positions": positions.cast("array<int>"),
+        "positions": F.transform(text_array(FILE_COLUMNS), _place_of),
         "flags": positions_of(FORM.flags),
-        "numbers": positions_of(name for name in FORM.numbers if name not in FORM.flags),
+        "numbers": positions_of((name for name in FORM.numbers if name not in FORM.flags), number_endings),
         N_PRICED: n_priced,
         N_STOCKED: n_stocked,
     }
-    return headers.select("header", *named(layout))
+    return headers.select("header", "asked", *named(layout))

@@ -91,6 +91,22 @@ def test_each_upload_is_scored_with_its_own_items(spark, lines, folder):
     assert_same_rows(spark.read.parquet(str(folder / "rejected_files")), reasons)
 
 
+def test_a_rerun_withdraws_the_scores_of_an_upload_without_ok_records_and_keeps_the_others(spark, lines, folder):
+    score_uploads(lines, folder)
+    broken = small_frame(spark, [(2, 0, HEADER), (2, 1, "cut off")], UPLOAD_LINES)
+    assert score_uploads(broken, folder).isEmpty()
+    assert (folder / "upload_scores").names() == ["upload_id=1"]
+
+
+def test_goods_that_the_standard_form_lacks_are_typed_counted_and_stored(spark, folder):
+    texts = [f"{HEADER},fuel_price_unit_ssp,tea_stock_current", "S,C,M,1,1,1,2.5,4", "S,C,M,1,1,1,dear,"]
+    store = UploadStore(folder)
+    receipts = load_uploads(small_frame(spark, [(1, *line) for line in enumerate(texts)], UPLOAD_LINES), store)
+    assert_same_rows(receipts.select("status", "price_sum"), [("ok", 3.5), ("bad_value", None)])
+    others = store.read("other_goods").select("item", "price", "stock")
+    assert_same_rows(others, [("fuel", 2.5, None), ("tea", None, 4.0)])
+
+
 def test_every_log_entry_gets_the_first_outcome_that_applies(spark, either_limits):
     price, option = "rice_price_unit_ssp", "modalities_which__barter"
     entries = [

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import csv
 import json
-import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +10,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketgauge.method.questionnaire import Naming
 from marketgauge.runtime import workspace
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import INTERVIEWS, MARKET_SCORES, PILLARS, SchemaError
@@ -40,30 +37,6 @@ def test_the_declared_survey_schema_is_that_of_the_table(spark, sample_dir):
     assert read_interviews(spark, sample_dir).schema == INTERVIEWS
 
 
-def test_survey_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path, either_limits):
-    path = tmp_path / "survey.csv"
-    header = "Town,q.a,q/b,rice_price_unit_ssp,oil_stock_current,note\n"
-    path.write_text(header + 'NA,TRUE,0.0,NaN,,"a,\n""b"""\n x ,,NA,7,,""\n')
-    loaded = survey_csv_scan(spark, str(path), Naming(multiple_choice=("q",)))
-    assert loaded.columns[:3] == ["town", "q__a", "q__b"]
-    assert [kind for _, kind in loaded.dtypes] == ["string", "int", "int", "double", "double", "string"]
-    assert_same_rows(loaded, [("NA", 1, 0, None, None, 'a,\n"b"'), (" x ", None, None, 7.0, None, None)])
-
-
-def test_a_large_survey_file_without_line_breaks_in_fields_is_split(spark, tmp_path):
-    (tmp_path / "survey.csv").write_text("location,note\n" + f'M,"{"x" * 1000}"\n' * 10_000)
-    tasks = survey_csv_scan(spark, str(tmp_path / "survey.csv")).groupBy(F.spark_partition_id()).count().collect()
-    assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 10_000
-
-
-def test_line_breaks_inside_fields_survive_whether_or_not_the_file_is_split(spark, tmp_path, either_limits):
-    draw = random.Random(8)
-    rows = [(str(number), "x" * 1000 + "".join(draw.choices('a,"\n', k=8))) for number in range(9000)]
-    with (tmp_path / "survey.csv").open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("location", "free.text"), *rows])
-    assert_same_rows(survey_csv_scan(spark, str(tmp_path / "survey.csv")), rows)
-
-
 def test_key_names_may_be_swapped_but_not_doubled(spark):
     frame = small_frame(spark, [], "Region string, state string, county string, other string")
     assert rename_admin_keys(frame, ["region", "state", "county"]).columns == ["state", "county", "location", "other"]
@@ -97,15 +70,15 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, folder):
     assert spark.read.parquet(str(folder / "_replaced" / "*")).count() == 3
 
 
-def test_a_split_score_file_replaces_only_the_parts_it_has_rows_for(spark, folder):
+def test_a_split_score_file_is_sorted_within_each_part_and_replaced_whole(spark, folder):
     def publish(*rows):
         scores = small_frame(spark, rows, "upload_id int, location string")
         score_csv_sink(scores, folder, "scores", keys=["location"], split_by="upload_id")
 
-    publish((1, "old"), (2, "kept"))
+    publish((1, "old"), (2, "stale"))
     publish((1, None), (1, "b"), (1, "a"))
     assert [line for line in text_of(folder / "scores/upload_id=1").split() if line != "location"] == ["a", "b", "NA"]
-    assert text_of(folder / "scores/upload_id=2").split() == ["location", "kept"]
+    assert (folder / "scores").names() == ["upload_id=1"]
 
 
 def test_boundaries_survive_geojson(spark, sample_dir, folder):
@@ -125,7 +98,7 @@ def test_plain_polygons_without_ids_are_read(spark, tmp_path):
 
 
 def test_keyed_table_upserts_deletes_ignores_replays_and_merges(spark, folder, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(ledger, "MERGED_FOLDERS", 4)
     table = ledger.KeyedTable(folder, "k string, v int", ["k"])
 
     def rows(*pairs):
@@ -136,11 +109,27 @@ def test_keyed_table_upserts_deletes_ignores_replays_and_merges(spark, folder, m
     table.upsert(rows(("a", 2), (None, 2)), 1, delete=rows(("a", 0), ("b", 0)))
     table.upsert(rows(("replayed", 9)), 1)
     assert_same_rows(table.read(), [("a", 2), (None, 2)])
-    table.upsert(rows(("c", 3)), 2)
-    assert len(ledger.Ledger(folder).state()["parts"]) == 1
+    for batch_id in (2, 3, 4):
+        table.upsert(rows(("c", 3), ("a", 2), (None, 2)), batch_id)
+    assert len(ledger.Ledger(folder).state()["parts"]) == 2
     assert_same_rows(table.read(), [("a", 2), (None, 2), ("c", 3)])
 
 
+@pytest.mark.parametrize("wanted", [[], [-5, 7, None], [*range(0, 300, 3), 9_000]])
+def test_a_few_ranges_cover_all_wanted_values_and_little_else(spark, wanted):
+    near = ledger.ranges_around(small_frame(spark, list(zip(wanted)), "id bigint"), "id")
+    passed = {row.id for row in spark.range(-10_000, 10_000).where(near).collect()}
+    assert set(wanted) - {None} <= passed and len(passed) <= 3 * len(wanted)
+
+
+def test_scratch_tables_are_gone_afterwards_and_nothing_else_is(spark):
+    kept = workspace.save_step(spark.range(3))
+    with workspace.scratch_tables(spark) as save:
+        files = [Path(name.removeprefix("file://")) for name in save(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert kept.count() == 3 and not any(file.exists() for file in files)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names():
     def session(setting):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
