@@ -5,32 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.functions.aggregates import row_count
+from marketgauge.functions.aggregates import group_median, row_count
+from marketgauge.functions.columns import named, text_array
 from marketgauge.functions.times import HOUR, SECOND, micros_between, period_number
 from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.operators.revisions import latest_revisions
 from marketgauge.operators.running import max_after, max_before, with_running
+from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.runtime.files import Folder
-from marketgauge.runtime.workspace import materialize, output_folder, shared_folder
-from marketgauge.schemas import CLEANING_LOG, INTERVIEWS, MARKET, ROUND, UPLOAD_LINES, subschema
-from marketgauge.sources.ledger import BatchTable, KeyedTable
-from marketgauge.sources.uploads import UploadStore, classify_lines
-from marketgauge.streaming.job import Feed, StreamJob, interview_feed
+from marketgauge.runtime.workspace import collect_small, materialize, output_folder, shared_folder
+from marketgauge.schemas import CLEANING_LOG, MARKET, ROUND, UPLOAD_LINES, subschema
+from marketgauge.sources.ledger import BatchTable, KeyedTable, ranges_around
+from marketgauge.sources.tables import read_table
+from marketgauge.sources.uploads import GOOD_MEASURES, MEASURES, UploadStore, classify_lines, good_measures
+from marketgauge.streaming.job import STANDARD_SURVEY, Feed, StreamJob, Survey
+
+UPLOADS = Feed("survey_csv_lines", UPLOAD_LINES, arrives_by=("upload_id",))
+LOG_ENTRIES = Feed("cleaning_log", subschema(CLEANING_LOG, ["log_id", "interview_id", "logged_at"]), ("log_id",))
+ANSWER_COUNTS = dict(zip(("n_availability", "n_prices", "n_stock", "n_restock"), MEASURES))
 
 
 class UploadStream(StreamJob):
     """Loads survey files as they arrive. The store skips known uploads, so a repeated batch adds nothing."""
 
-    feeds = (Feed("survey_csv_lines", UPLOAD_LINES, arrives_by=("upload_id",)),)
+    feeds = (UPLOADS,)
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
+        super().__init__(folder, survey)
         # Batches are checkpointed, so fail now if the session has nowhere to put them.
         shared_folder(folder.spark)
         self.uploads = UploadStore(folder / "uploads")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.uploads.add(materialize(classify_lines(batch)))
+        classified = classify_lines(batch, self.survey.keys, self.survey.method.naming)
+        self.uploads.add(materialize(classified.drop("goods", "prices", "asked")))
 
     def result(self) -> DataFrame:
         return self.uploads.read("tally")
@@ -41,15 +49,52 @@ def stream_csv_uploads(spark: SparkSession, data_dir: str, output: str | None =
     return UploadStream(output_folder(spark, output)).replay(data_dir)
 
 
+class ItemRegister(StreamJob):
+    """Keeps the ``measures`` of all goods in long form, and a ``register`` of the goods that each upload asks about."""
+
+    feeds = (UPLOADS,)
+
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
+        super().__init__(folder, survey)
+        shared_folder(folder.spark)
+        counts = ", ".join(f"{name} bigint" for name in ANSWER_COUNTS)
+        columns = f"upload_id bigint, item string, in_catalog boolean, {counts}, median_price double"
+        self.measures = BatchTable(folder / "measures", GOOD_MEASURES, sort_by="item")
+        self.register = BatchTable(folder / "register", columns, sort_by="upload_id")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        classified = classify_lines(batch, self.survey.keys, self.survey.method.naming)
+        measures = self.measures.append(good_measures(classified), batch_id)
+        figures = {name: Measure(F.count, role) for name, role in ANSWER_COUNTS.items()}
+        answered = summarise(measures, ["upload_id", "item"], {**figures, "median_price": Measure(group_median, "price")})
+
+        asked = classified.where("line_no = 0").select("upload_id", F.inline("asked"))
+        results = {name: F.when(F.isnotnull(role), F.zeroifnull(name)) for name, role in ANSWER_COUNTS.items()}
+        results["in_catalog"] = F.array_contains(text_array(self.survey.catalog), F.col("item"))
+        goods = asked.join(answered, ["upload_id", "item"], "left")
+        self.register.append(goods.select("upload_id", "item", *named(results), "median_price"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.register.read()
+
+
+def stream_item_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a register of the goods that each arriving survey file asks about, new goods included."""
+    catalog = [row.item for row in collect_small(read_table(spark, data_dir, "item_catalog"), "the item catalog")]
+    return ItemRegister(output_folder(spark, output), Survey(catalog=catalog)).replay(data_dir)
+
+
 class LatestInterviews(StreamJob):
     """Keeps each interview's highest revision whole in ``current``, and a short log of all arrivals."""
 
-    feeds = (interview_feed(),)
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        return (self.survey.feed(),)
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self.current = KeyedTable(folder / "interviews", INTERVIEWS, ["interview_id"], version="revision")
-        self.arrivals = BatchTable(folder / "arrivals", interview_feed("received_at").schema)
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
+        super().__init__(folder, survey)
+        self.current = KeyedTable(folder / "interviews", survey.schema, ["interview_id"], version="revision")
+        self.arrivals = BatchTable(folder / "arrivals", survey.feed("received_at").schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.arrivals.append(batch, batch_id)
@@ -66,7 +111,7 @@ class LatestInterviews(StreamJob):
 
 def stream_latest_interviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of each interview's current version while repeats and revisions arrive out of order."""
-    return LatestInterviews(output_folder(spark, output)).replay(data_dir)
+    return LatestInterviews(output_folder(spark, output), Survey.stored_in(spark, data_dir)).replay(data_dir)
 
 
 def match_corrections(events: DataFrame) -> DataFrame:
@@ -94,14 +139,14 @@ def match_corrections(events: DataFrame) -> DataFrame:
 class CorrectionMatches(StreamJob):
     """Keeps the events of both streams, and matches an interview's entries anew whenever either side adds to it."""
 
-    feeds = (
-        interview_feed("received_at"),
-        Feed("cleaning_log", subschema(CLEANING_LOG, ["log_id", "interview_id", "logged_at"]), arrives_by=("log_id",)),
-    )
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        return self.survey.feed("received_at"), LOG_ENTRIES
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self.events = BatchTable(folder / "events", "interview_id bigint, at timestamp, revision int, log_id bigint")
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
+        super().__init__(folder, survey)
+        event = "interview_id bigint, at timestamp, revision int, log_id bigint"
+        self.events = BatchTable(folder / "events", event, sort_by="interview_id", reduce=lambda rows: rows.distinct())
         columns = "log_id bigint, interview_id bigint, seen_revision int, wait_seconds bigint, overtaken boolean"
         self.matches = KeyedTable(folder / "matches", columns, ["log_id"])
 
@@ -111,7 +156,7 @@ class CorrectionMatches(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         news = self.events.append(batch.distinct(), batch_id)
-        events = self.events.read()
+        events = self.events.read().where(ranges_around(news, "interview_id"))
         logged = events.where("log_id IS NOT NULL").select("interview_id").distinct()
         touched = materialize(logged.join(news.select("interview_id").distinct(), "interview_id"))
         relevant = lookup(events, touched, ["interview_id"], spread_by=["log_id", "revision"], how="inner")

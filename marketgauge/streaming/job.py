@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from marketgauge.method.pillars import Method
+from marketgauge.method.questionnaire import Questionnaire
+from marketgauge.method.standard import STANDARD
 from marketgauge.runtime.files import Folder, unique_name
 from marketgauge.runtime.limits import SETTING_PREFIX
-from marketgauge.schemas import INTERVIEWS, subschema
+from marketgauge.schemas import INTERVIEWS, ITEMS, MARKET, subschema
 from marketgauge.sources.ledger import KeyedTable
-from marketgauge.sources.tables import read_spread
+from marketgauge.sources.tables import read_interviews, read_spread
 
 # State lives on disk rather than on the heap, and each batch saves only what it changed.
 STATE_SETTINGS = {
@@ -35,19 +38,47 @@ class Feed:
     arrives_by: tuple[str, ...]
 
 
-def interview_feed(*columns: str) -> Feed:
-    """The stream of deliveries with their id, revision and the given columns, or with all columns."""
-    delivery = ("interview_id", "revision")
-    return Feed("interviews", subschema(INTERVIEWS, [*delivery, *columns]) if columns else INTERVIEWS, delivery)
+@dataclass(frozen=True)
+class Survey:
+    """What differs from one country's stream to another's.
+
+    ``schema`` is that of the interviews, with the library's key names; the goods are found in it. ``keys`` are
+    the names that arriving files use for state, county and location. ``catalog`` lists the known goods.
+    """
+
+    schema: StructType = field(default_factory=lambda: INTERVIEWS)
+    method: Method = STANDARD
+    keys: Sequence[str] = MARKET
+    catalog: Sequence[str] = ITEMS
+
+    @classmethod
+    def stored_in(cls, spark: SparkSession, data_dir: str) -> Survey:
+        return cls(read_interviews(spark, data_dir).schema)
+
+    @property
+    def form(self) -> Questionnaire:
+        return Questionnaire(self.schema, self.method.naming)
+
+    def feed(self, *columns: str) -> Feed:
+        """The stream of deliveries with their id, revision and the given columns, or with all columns."""
+        delivery = ("interview_id", "revision")
+        return Feed("interviews", subschema(self.schema, [*delivery, *columns]) if columns else self.schema, delivery)
+
+
+STANDARD_SURVEY = Survey()
 
 
 class StreamJob(ABC):
     """Reads the Parquet files that appear below ``<inbox>/<feed name>`` and keeps its tables in ``folder``."""
 
-    feeds: tuple[Feed, ...]
-
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
         self.folder = folder
+        self.survey = survey
+
+    @property
+    @abstractmethod
+    def feeds(self) -> tuple[Feed, ...]:
+        """The streams that the job reads."""
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps. It gets one stream per feed."""
@@ -70,11 +101,14 @@ class StreamJob(ABC):
         """
         session = _stream_session(self.folder.spark, state_partitions)
         options = {"recursiveFileLookup": True, **({"maxFilesPerTrigger": max_files} if max_files else {})}
-        streams = [
-            session.readStream.schema(feed.schema).options(**options).parquet(str(inbox / feed.name))
-            for feed in self.feeds
-        ]
-        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.store)
+        own_names = dict(zip(MARKET, self.survey.keys))
+
+        def read(feed: Feed) -> DataFrame:
+            schema = StructType([StructField(own_names.get(each.name, each.name), each.dataType) for each in feed.schema])
+            files = session.readStream.schema(schema).options(**options).parquet(str(inbox / feed.name))
+            return files.toDF(*feed.schema.names)
+
+        writer = self.transform(*map(read, self.feeds)).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", str(self.folder / "checkpoint"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -117,8 +151,8 @@ class AggregationJob(StreamJob):
     keys: tuple[str, ...]
     columns: str
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
+        super().__init__(folder, survey)
         self.table = KeyedTable(folder / "table", self.columns, self.keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

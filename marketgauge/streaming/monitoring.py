@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import as_column, named, text_array
 from marketgauge.functions.times import HOUR, MINUTE, is_rushed, micros_between, period_number, utc_date
-from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.workspace import output_folder
-from marketgauge.schemas import COUNTY, INTERVIEWS
-from marketgauge.sources.ledger import BatchTable, KeyedTable
-from marketgauge.streaming.job import AggregationJob, StreamJob, interview_feed
+from marketgauge.schemas import COUNTY
+from marketgauge.sources.ledger import BatchTable, KeyedTable, ranges_around
+from marketgauge.streaming.job import STANDARD_SURVEY, AggregationJob, Feed, StreamJob, Survey
 from marketgauge.streaming.repeats import first_reports, without_repeats
 
 LATE_AFTER = 72 * HOUR
 SESSION_GAP = 90 * MINUTE
 MIN_ALERT_ANSWERS = 5
-AVAILABILITY = Questionnaire(INTERVIEWS).availability
 
 
 class DailyIntake(AggregationJob):
     """Counts each version of an interview once, under the day on which it ended; late rows correct past days."""
 
-    feeds = (interview_feed("received_at", "ended_at", "state"),)
     keys = ("field_day", "state")
     columns = "field_day date, state string, n_new bigint, n_revised bigint, n_late bigint, last_received_at timestamp"
 
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        return (self.survey.feed("received_at", "ended_at", "state"),)
+
     def transform(self, deliveries: DataFrame) -> DataFrame:
         is_new = F.col("revision") == 1
         counts = {
@@ -52,22 +53,25 @@ class ShortageAlerts(AggregationJob):
     Each window and county stores its whole list of alerts, so an alert that is refuted drops out of it.
     """
 
-    feeds = (interview_feed("ended_at", *COUNTY, *AVAILABILITY.values()),)
     keys = ("window_start", *COUNTY)
     columns = """window_start timestamp, state string, county string,
         alerts array<struct<item: string, n_answers: bigint, n_unavailable: bigint>>"""
 
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        return (self.survey.feed("ended_at", *COUNTY, *self.survey.form.availability.values()),)
+
     def transform(self, deliveries: DataFrame) -> DataFrame:
         # Windows are counted from the start of 1970 in UTC, four days before a Monday.
         fortnight = F.window("ended_at", "14 days", "7 days", startTime="4 days")
         reports = first_reports(deliveries, "ended_at").withColumn("window_start", fortnight["start"])
-        answers = list(AVAILABILITY.values())
+        answers = list(self.survey.form.availability.values())
         counts = {
             "n_answers": Measure(F.count, answers),
             "n_unavailable": Measure(lambda answer: F.count_if(as_column(answer) == "unavailable"), answers),
         }
         alerts = F.filter(
-            F.arrays_zip(text_array(AVAILABILITY).alias("item"), *counts),
+            F.arrays_zip(text_array(self.survey.form.availability).alias("item"), *counts),
             lambda item: (item["n_answers"] >= MIN_ALERT_ANSWERS) & (item["n_unavailable"] * 2 > item["n_answers"]),
         )
         return summarise(reports, self.keys, counts).select(*self.keys, alerts.alias("alerts"))
@@ -78,7 +82,7 @@ class ShortageAlerts(AggregationJob):
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when most vendors in a county report an item unavailable within a moving two weeks."""
-    return ShortageAlerts(output_folder(spark, output)).replay(data_dir)
+    return ShortageAlerts(output_folder(spark, output), Survey.stored_in(spark, data_dir)).replay(data_dir)
 
 
 def session_pieces(interviews: DataFrame) -> DataFrame:
@@ -110,21 +114,25 @@ class FieldworkSessions(StreamJob):
     Spark's session windows cannot serve: without a watermark they can only emit all sessions after every batch.
     """
 
-    feeds = (interview_feed("enumerator_id", "started_at", "ended_at"),)
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        return (self.survey.feed("enumerator_id", "started_at", "ended_at"),)
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, survey: Survey = STANDARD_SURVEY) -> None:
+        super().__init__(folder, survey)
         columns = """enumerator_id bigint, first_start timestamp, last_start timestamp, n_interviews bigint,
             n_rushed bigint"""
         self.pieces = BatchTable(folder / "pieces", columns)
-        self.sessions = KeyedTable(folder / "sessions", columns, ["enumerator_id", "first_start"])
+        keys = ["enumerator_id", "first_start"]
+        self.sessions = KeyedTable(folder / "sessions", columns, keys, sort_by="enumerator_id")
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         return first_reports(deliveries, "enumerator_id", "started_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         news = self.pieces.append(session_pieces(batch), batch_id)
-        stored = self.sessions.read(matching=news.select("enumerator_id").distinct())
+        stored = self.sessions.read(ranges_around(news, "enumerator_id"))
+        stored = stored.join(news.select("enumerator_id").distinct(), "enumerator_id", "left_semi")
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(news.withColumn("is_new", F.lit(True)))
         figures = {
             "first_start": F.min("first_start"),

@@ -15,6 +15,34 @@ SELECT upload_id, count(*) FILTER (status = 'ok') AS n_ok, count(*) FILTER (stat
     count(DISTINCT row({MARKET})) FILTER (status = 'ok') AS n_markets
 FROM (SELECT DISTINCT upload_id FROM survey_csv_lines) LEFT JOIN {RECORDS} USING (upload_id) GROUP BY ALL"""
 
+_ANSWER_COUNTS = ", ".join(
+    f"sum(n_answers) FILTER (ending LIKE '%{ending}')::BIGINT AS n_{name}"
+    for name, ending in {"availability": "available", "prices": "ssp", "stock": "current", "restock": "duration"}.items()
+)
+STREAM_ITEM_REGISTER = f"""
+WITH names AS (
+    SELECT upload_id, unnest(string_split(lower(translate(raw_line, '"' || chr(65279), '')), ',')) AS name
+    FROM survey_csv_lines WHERE line_no = 0),
+asked AS (
+    SELECT upload_id, name, unnest(regexp_extract(name,
+        '^(.+?)_(available|price_unit_ssp|(?:available_)?stock_current|restock_duration)$', ['item', 'ending']))
+    FROM names WHERE name NOT SIMILAR TO '.*(wholesale|summary).*'),
+usable AS (
+    SELECT upload_id FROM asked GROUP BY ALL
+    HAVING bool_or(name IN ('state', 'province', 'adm1')) AND bool_or(name IN ('county', 'district', 'adm2'))
+        AND bool_or(name IN ('location', 'market', 'adm3'))
+        AND bool_or(ending LIKE '%ssp') AND bool_or(ending LIKE '%current')),
+given AS (SELECT upload_id, unnest(map_keys(answers)) AS name, unnest(map_values(answers)) AS value
+    FROM {RECORDS} WHERE status = 'ok'),
+measured AS (
+    SELECT upload_id, item, ending, count(value) AS n_answers,
+        median(TRY_CAST(value AS DOUBLE)) FILTER (ending LIKE '%ssp') AS price
+    FROM asked JOIN usable USING (upload_id) LEFT JOIN given USING (upload_id, name)
+    WHERE item NOT IN ('', 'usd', 'ssp', 'sdg', 'etb', 'ugx', 'kes', 'cdf', 'xaf') GROUP BY ALL)
+SELECT upload_id, item, item IN (SELECT item FROM item_catalog) AS in_catalog, {_ANSWER_COUNTS},
+    max(price) AS median_price
+FROM measured GROUP BY upload_id, item"""
+
 STREAM_LATEST_INTERVIEWS = f"""
 SELECT interview_id, revision, survey_round, received_at, {MARKET}, n_revisions, first_received_at
 FROM {CURRENT} JOIN (

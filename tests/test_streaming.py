@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketgauge.catalog import STREAMS
 from marketgauge.runtime.workspace import output_folder
@@ -16,8 +17,9 @@ from marketgauge.streaming.intake import CorrectionMatches, LatestInterviews
 from marketgauge.streaming.job import StreamJob
 from marketgauge.streaming.monitoring import DailyIntake, FieldworkSessions, ShortageAlerts
 from marketgauge.streaming.scores import RoundScores, RunningPillars
-from tests.builders import START, at, interview, write_rows
+from tests.builders import START, at, interview, survey, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, run_side_by_side
+from tests.event_log import recorded
 
 DAY = 24 * 60
 FILE_NUMBERS = count()
@@ -92,6 +94,37 @@ def test_a_correction_waits_for_its_interview_and_can_be_overtaken(folder):
     assert_same_rows(deliver(job, revisions), [(1, 5, 2, 0, True), unmatched])
 
 
+def test_thirty_batches_neither_pile_up_folders_nor_read_more_as_the_history_grows(spark, folder, tmp_path):
+    job, rows_read = CorrectionMatches(folder), []
+    for batch_id in range(30):
+        ids = spark.range(1_000 * batch_id, 1_000 * (batch_id + 1), numPartitions=1)
+        versions = ids.selectExpr("id AS interview_id", "timestamp(0) AS at", "1 AS revision", "bigint(NULL) AS log_id")
+        events = versions.union(ids.where("id % 50 = 0").selectExpr("id - 500", "timestamp(9)", "NULL", "id"))
+        if batch_id not in (2, 29):
+            job.events.append(events, batch_id)
+            continue
+        with recorded(spark, tmp_path / f"log-{batch_id}") as run:
+            job.store(events, batch_id)
+        rows_read.append(run.rows_read)
+    assert_same_rows(job.result().select("seen_revision", "wait_seconds"), [(1, 9)] * 40)
+    assert len(job.events.parts()) < 12 and job.events.read().count() == 30 * 1_020
+    assert rows_read[1] < 1.5 * rows_read[0]
+
+
+def test_a_batch_of_scores_reads_no_more_after_twenty_rounds_than_after_two(spark, folder, tmp_path):
+    job, rows_read = RoundScores(folder), []
+    calm = survey(spark, [interview(0)]).drop("interview_id")
+    for batch_id, (first, last) in enumerate([(0, 2), (2, 3), (3, 20), (20, 21)]):
+        rows = calm.withColumn("interview_id", F.expr(f"explode(sequence({first}000L, {last}000L - 1))"))
+        own = {"survey_round": "int(interview_id DIV 1000)", "location": "string(interview_id % 50)"}
+        batch = job.transform(rows.withColumns({name: F.expr(value) for name, value in own.items()}))
+        with recorded(spark, tmp_path / f"log-{batch_id}") as run:
+            job.store(batch, batch_id)
+        rows_read.append(run.rows_read)
+    assert job.result().where("n_interviews = 20").count() == 21 * 50
+    assert rows_read[3] < 1.2 * rows_read[1]
+
+
 @pytest.fixture(scope="module")
 def crashes(request, spark, sample_dir):
     def crash_and_resume(name: str) -> None:
