@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import round_half_even
 from marketgauge.functions.columns import ColumnOrName, as_column, first_match
+from marketgauge.schemas import TOTAL
 
 MISSING_TEXT = "NA"
 # The colours at fill positions 0, 0.5 and 1, and the outlines of points without and with a score.
-FILL_STOPS = ("#991C21", "#FFFFBF", "#005F60")
+FILL_STOPS = {"low": "#991C21", "mid": "#FFFFBF", "high": "#005F60"}
 UNSCORED_OUTLINE = "#505050"
 SCORED_OUTLINE = "#FFFFFF"
 
@@ -66,10 +67,15 @@ def pillar_title(pillar: ColumnOrName) -> Column:
     return F.concat(F.initcap(pillar), F.lit(" Pillar"))
 
 
+def legend_title(metric: ColumnOrName) -> Column:
+    """The legend title of any of the six maps."""
+    return F.when(as_column(metric) == TOTAL, "Total Score").otherwise(pillar_title(metric))
+
+
 def diverging_scale(score: ColumnOrName, top: Column | float, tolerance: float = 0.0) -> Column:
     """A score's position, 0 to 1, along ``FILL_STOPS``. Scores off the scale get no fill, like missing ones."""
     score = as_column(score)
-    return F.when(score.between(0 - tolerance, top + tolerance), score / top)
+    return F.when((F.lit(top) > 0) & score.between(0 - tolerance, top + tolerance), F.try_divide(score, F.lit(top)))
 
 
 def missing_score_outline(score: ColumnOrName) -> Column:

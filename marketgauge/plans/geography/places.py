@@ -16,7 +16,7 @@ from marketgauge.operators.joins import join_on, lookup, salted_join
 from marketgauge.operators.nearest import nearest_points
 from marketgauge.operators.revisions import first_per_key, survey_rounds
 from marketgauge.operators.spatial import covering_features
-from marketgauge.plans.maps.points import TOTAL_SCALE, market_positions, placed_totals
+from marketgauge.plans.maps.points import ALL_SCALES, market_positions, placed_totals
 from marketgauge.runtime.workspace import materialize
 from marketgauge.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.tables import boundary_layer_scan, read_locations, read_published_scores
@@ -55,7 +55,7 @@ def colour_counties(scores: DataFrame, locations: DataFrame, counties: DataFrame
 
     rounds = F.explode(int_array(survey_rounds(scores)))
     rows = counties.select("feature_id", rounds.alias(ROUND), *COUNTY).join(means, ["feature_id", ROUND], "left")
-    return rows.fillna({"n_scored": 0}).withColumn("fill_pos", diverging_scale("mean_total", TOTAL_SCALE[TOTAL]))
+    return rows.fillna({"n_scored": 0}).withColumn("fill_pos", diverging_scale("mean_total", ALL_SCALES[TOTAL]))
 
 
 def county_score_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from marketgauge.functions.sphere import points_from_xy
 from marketgauge.method.pillars import Method
 from marketgauge.method.standard import STANDARD
 from marketgauge.plans.maps.base import BaseMap
+from marketgauge.plans.maps.legends import publish_legends, scales_of, single_scheme
 from marketgauge.plans.maps.points import market_map_table
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.plans.scoring.scorecard import Scorecard
 from marketgauge.runtime.workspace import output_folder
-from marketgauge.schemas import MARKET, TOTAL, require_columns
+from marketgauge.schemas import MARKET, require_columns
 from marketgauge.sources.ledger import Ledger
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import read_interviews, read_locations, read_table
@@ -49,7 +50,7 @@ def survey_to_map_tables(
     """Go from raw survey to the data of all six maps: scores, base map and market points.
 
     All inputs are checked before the first write. Publishes ``scores`` (and ``market_scores`` as CSV), the
-    base map with its labels, and ``metric_points`` with one table per metric.
+    base map with its labels, ``metric_points`` with one table per metric, and the ``legends``.
     """
     survey, locations = read_interviews(spark, data_dir), read_locations(spark, data_dir)
     require_columns(survey, MARKET, "the survey")
@@ -69,10 +70,10 @@ def survey_to_map_tables(
 
     def save_points() -> None:
         scores = spark.read.parquet(str(folder / "scores"))
-        scales = {TOTAL: sum(method.weights.values()), **method.weights}
-        points = market_map_table(scores, locations, scales, style, SCALE_TOLERANCE)
+        points = market_map_table(scores, locations, scales_of(method.weights), style, SCALE_TOLERANCE)
         on_map = boxes_meet(point_box(F.col("x"), F.col("y")), base_map.box).eqNullSafe(True)
         write_table(points_from_xy(points.withColumn("on_map", on_map)), folder, "metric_points", ["metric"])
+        publish_legends(single_scheme(spark, method.weights), folder)
 
     run_stages(Ledger(folder / "_progress"), {"scores": save_scores, "base map": save_base_map, "points": save_points})
     points = spark.read.schema(POINT_SCHEMA).parquet(str(folder / "metric_points"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
@@ -12,13 +12,14 @@ from marketgauge.functions.columns import nan_to_null, record
 from marketgauge.functions.labels import (
     clean_market_label,
     diverging_scale,
+    legend_title,
     missing_score_outline,
-    pillar_title,
     score_label,
 )
 from marketgauge.functions.sphere import is_position, point_coordinates, points_from_xy
 from marketgauge.method.standard import WEIGHTS
 from marketgauge.operators.joins import join_on, left_join_to_many, lookup
+from marketgauge.plans.maps.legends import publish_legends, scales_of, single_scheme
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.workspace import materialize, output_folder
@@ -27,9 +28,7 @@ from marketgauge.sources.csv_files import load_locations, load_scores
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_locations, read_published_scores, read_spread
 
-# The top of each map's colour scale.
-TOTAL_SCALE = {TOTAL: 100}
-ALL_SCALES = {**TOTAL_SCALE, **WEIGHTS}
+ALL_SCALES = scales_of(WEIGHTS)
 
 
 def market_positions(locations: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def score_location_left_join(scores: DataFrame, locations: DataFrame, style: Map
     return left_join_to_many(scores, locations.select(*MARKET, name.alias("name"), "x", "y"), MARKET, ["x", "y"])
 
 
-def pillar_unpivot(scores: DataFrame, scales: Mapping[str, float]) -> DataFrame:
+def pillar_unpivot(scores: DataFrame, scales: Mapping[str, float | Column]) -> DataFrame:
     """One row per ``metric``, with its ``score``, null or not, and ``max_score``. Fails if a metric is missing."""
     require_columns(scores, scales, "the score table")
     rows = [record(metric=F.lit(name), score=nan_to_null(name), max_score=F.lit(top)) for name, top in scales.items()]
@@ -85,7 +84,7 @@ def pillar_unpivot(scores: DataFrame, scales: Mapping[str, float]) -> DataFrame:
 def market_map_table(
     scores: DataFrame,
     locations: DataFrame,
-    scales: Mapping[str, float] = ALL_SCALES,
+    scales: Mapping[str, float | Column] = ALL_SCALES,
     style: MapStyle = DEFAULT_STYLE,
     tolerance: float = 0.0,
 ) -> DataFrame:
@@ -94,31 +93,38 @@ def market_map_table(
         "map_label": score_label("name", "score"),
         "fill_pos": diverging_scale("score", F.col("max_score"), tolerance),
         "outline": missing_score_outline("score"),
+        "legend_title": legend_title("metric"),
     }
     return pillar_unpivot(score_location_left_join(scores, locations, style), scales).withColumns(symbols)
 
 
-def publish_overall_map(scores: DataFrame, locations: DataFrame, folder: Folder, style: MapStyle) -> DataFrame:
+def publish_overall_map(
+    scores: DataFrame, locations: DataFrame, folder: Folder, style: MapStyle, weights: Mapping[str, float] = WEIGHTS
+) -> DataFrame:
     """Publish ``overall_map``, divided by survey round if the scores have one."""
     parts = [ROUND] if ROUND in scores.columns else []
-    table = market_map_table(scores, locations, TOTAL_SCALE, style)
-    table = points_from_xy(table.select(*parts, *MARKET, "x", "y", "score", "map_label", "fill_pos", "outline"))
+    table = market_map_table(scores, locations, {TOTAL: scales_of(weights)[TOTAL]}, style)
+    columns = ["x", "y", "score", "map_label", "fill_pos", "outline", "legend_title"]
+    table = points_from_xy(table.select(*parts, *MARKET, *columns))
     return write_table(table.hint("rebalance", *parts), folder, "overall_map", parts).drop("point", "srid")
 
 
-def publish_pillar_maps(scores: DataFrame, locations: DataFrame, folder: Folder, style: MapStyle) -> DataFrame:
+def publish_pillar_maps(
+    scores: DataFrame, locations: DataFrame, folder: Folder, style: MapStyle, weights: Mapping[str, float] = WEIGHTS
+) -> DataFrame:
     """Publish ``pillar_maps``, with a table ``pillar=<name>`` for each pillar."""
     keys = [key for key in MARKET_ROUND if key in scores.columns]
-    table = market_map_table(scores, locations, WEIGHTS, style).withColumnRenamed("metric", "pillar")
-    columns = ["pillar", "x", "y", "score", "max_score", "map_label", "fill_pos", "outline"]
-    table = points_from_xy(table.select(*keys, *columns, pillar_title("pillar").alias("legend_title")))
+    table = market_map_table(scores, locations, weights, style).withColumnRenamed("metric", "pillar")
+    columns = ["pillar", "x", "y", "score", "max_score", "map_label", "fill_pos", "outline", "legend_title"]
+    table = points_from_xy(table.select(*keys, *columns))
     return write_table(table, folder, "pillar_maps", ["pillar"]).drop("point", "srid")
 
 
 def overall_score_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn saved scores and market coordinates into the points, labels and fills of each round's overall map."""
     scores, locations = read_published_scores(spark, data_dir), read_locations(spark, data_dir)
-    return publish_overall_map(scores, locations, output_folder(spark, output), read_style(spark, data_dir))
+    table = publish_overall_map(scores, locations, output_folder(spark, output), read_style(spark, data_dir))
+    return table.drop("legend_title")
 
 
 def pillar_score_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -128,13 +134,23 @@ def pillar_score_maps(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def map_scores(
-    spark: SparkSession, scores_path: str, locations_path: str, output: str | None, style: MapStyle = DEFAULT_STYLE
+    spark: SparkSession,
+    scores_path: str,
+    locations_path: str,
+    output: str | None,
+    style: MapStyle = DEFAULT_STYLE,
+    keys: Sequence[str] = MARKET,
+    weights: Mapping[str, float] = WEIGHTS,
 ) -> dict[str, DataFrame]:
-    """Publish the point tables of all six maps from scores and a market list, each given as CSV or Parquet."""
-    scores, locations = load_scores(spark, scores_path), load_locations(spark, locations_path)
+    """Publish the point tables and ``legends`` of all six maps from scores and a market list, as CSV or Parquet.
+
+    ``weights`` are those that the scores were made with, and set the tops of the scales.
+    """
+    scores, locations = load_scores(spark, scores_path, keys), load_locations(spark, locations_path, keys)
     require_columns(scores, [*MARKET, *ALL_SCALES], "the score table")
     folder = output_folder(spark, output)
+    publish_legends(single_scheme(spark, weights), folder)
     return {
-        "overall_map": publish_overall_map(scores, locations, folder, style),
-        "pillar_maps": publish_pillar_maps(scores, locations, folder, style),
+        "overall_map": publish_overall_map(scores, locations, folder, style, weights),
+        "pillar_maps": publish_pillar_maps(scores, locations, folder, style, weights),
     }
