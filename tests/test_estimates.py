@@ -11,7 +11,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketgauge.functions.aggregates import FlagAggregate, group_median, group_mode
 from marketgauge.method.standard import STANDARD
+from marketgauge.operators import bootstrap
+from marketgauge.operators.joins import join_on
+from marketgauge.operators.summaries import Measure
 from marketgauge.plans.geography import sql as geography_sql
 from marketgauge.plans.geography.areas import county_score_fill
 from marketgauge.plans.prices.levels import market_price_levels
@@ -19,12 +23,14 @@ from marketgauge.plans.prices.sql import MARKET_PRICES
 from marketgauge.plans.quality.fieldwork import draw_callbacks
 from marketgauge.plans.reports.robustness import principal_weights, score_bootstrap_intervals, score_intervals
 from marketgauge.plans.reports.sketches import QUANTILES, approx_price_quantiles, count_vendors
+from marketgauge.plans.scoring.explanations import influence_of_interviews
 from marketgauge.plans.scoring.scorecard import Scorecard
 from marketgauge.plans.scoring.sql import STANDARD as STANDARD_SQL
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import MARKET, PILLARS
 from tests.builders import interview, survey, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.conftest import TIGHT_LIMITS, session_settings
 
 
 def test_callbacks_are_a_repeatable_unbiased_tenth_of_each_group(spark):
@@ -40,7 +46,8 @@ def test_callbacks_are_a_repeatable_unbiased_tenth_of_each_group(spark):
     assert len({row.interview_id for row in draws}) == len(draws)
     ranks = [(row.interview_id - places.index(None) + 0.5) / sizes[None] for row in draws if row.location is None]
     assert abs(np.mean(ranks) - 0.5) < 1.2 / math.sqrt(len(ranks))
-    assert_same_rows(draw_callbacks(interviews.repartition(7)), draws)
+    with session_settings(spark, TIGHT_LIMITS):
+        assert_same_rows(draw_callbacks(interviews.repartition(7)), draws)
 
 
 def test_price_ranges_are_close_and_a_round_can_be_added_alone(spark, folder, tmp_path):
@@ -140,6 +147,33 @@ def test_intervals_agree_with_scoring_actual_resamples(spark, either_limits, siz
     assert score_intervals(rows.repartition(3)).first() == interval
 
 
+def test_resamples_are_the_same_under_any_limit_and_hold_exactly_the_rows_of_their_group(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "SLICE_ROWS", 90)
+    rows = spark.range(700).selectExpr("id % 600 AS id", "IF(id % 600 < 5, NULL, 'hot') AS k")
+    measures = {
+        "median": Measure(group_median, F.sqrt("id")),
+        "mode": Measure(group_mode, F.expr("string(id % 3)")),
+        "n_drawn": Measure(FlagAggregate(lambda flagged, known, rows: known), F.lit(1)),
+    }
+    usual = bootstrap.resampled_measures(rows, ["k"], ["id"], measures, 20).collect()
+    assert len(usual) == 2 * 21 and len({row.median for row in usual}) > 12
+    assert all(row.n_drawn == row.n_rows == (690 if row.k else 10) for row in usual)
+    with session_settings(spark, TIGHT_LIMITS):
+        assert_same_rows(bootstrap.resampled_measures(rows, ["k"], ["id"], measures, 20), usual)
+
+
+def test_each_interviews_influence_is_that_of_scoring_its_market_without_it(spark, either_limits):
+    draw = random.Random(11)
+    sizes = {"one": 1, "two": 2, "five": 5, None: 14}
+    places = [place for place, size in sizes.items() for _ in range(size)]
+    rows = survey(spark, [varied_interview(number, draw) | {"location": place} for number, place in enumerate(places)])
+    others = join_on(rows, rows.selectExpr("location", "interview_id AS left_out"), ["location"])
+    card = Scorecard(rows.schema, STANDARD.indicators)
+    measured = card.measure(others.where("interview_id <> left_out"), ["left_out"], benchmark=rows)
+    expected = [(0, None), *card.scores(measured, STANDARD, ["left_out"]).select("left_out", "total_score").collect()]
+    assert_same_rows(influence_of_interviews(rows).select("interview_id", "total_without"), expected)
+
+
 def test_intervals_come_with_the_standard_total(spark, rough_dir):
     intervals = score_bootstrap_intervals(spark, rough_dir).cache()
     totals = f"SELECT state, county, location, n_rows, total_score FROM {STANDARD_SQL}"
