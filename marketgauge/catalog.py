@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from marketgauge.plans.geography.areas import area_centroids, county_neighbours, county_score_fill, weak_county_regions
+from marketgauge.plans.geography.outlines import dissolve_boundaries
 from marketgauge.plans.geography.places import (
     county_score_map,
     market_county_check,
@@ -10,9 +11,13 @@ from marketgauge.plans.geography.places import (
     score_surface,
 )
 from marketgauge.plans.intake.cleaning import cleaned_market_score, cleaning_log_merge
+from marketgauge.plans.intake.publishing import publish_score_history
 from marketgauge.plans.intake.uploads import score_survey_files, survey_csv_load
+from marketgauge.plans.maps.adapted import adapted_country_maps
 from marketgauge.plans.maps.atlas import survey_to_map_tables
 from marketgauge.plans.maps.base import base_map_layers, neighbour_label_points, state_map_sheets
+from marketgauge.plans.maps.label_layout import map_label_placement
+from marketgauge.plans.maps.legends import map_legends
 from marketgauge.plans.maps.points import market_points, overall_score_map, pillar_score_maps
 from marketgauge.plans.models.forecast import score_forecast
 from marketgauge.plans.models.imputation import price_imputation
@@ -43,6 +48,7 @@ from marketgauge.plans.reports.robustness import (
 )
 from marketgauge.plans.reports.sketches import approx_price_quantiles, approx_vendor_counts
 from marketgauge.plans.scoring.configured import configured_indicators
+from marketgauge.plans.scoring.explanations import interview_influence, score_change_drivers
 from marketgauge.plans.scoring.history import round_score_backfill, round_score_upsert
 from marketgauge.plans.scoring.indicators import (
     access_physical,
@@ -85,10 +91,12 @@ from marketgauge.plans.scoring.markets import (
 from marketgauge.plans.shortages.patterns import joint_shortages, shortage_spells
 from marketgauge.streaming.intake import (
     CorrectionMatches,
+    ItemRegister,
     LatestInterviews,
     UploadStream,
     stream_correction_match,
     stream_csv_uploads,
+    stream_item_register,
     stream_latest_interviews,
 )
 from marketgauge.streaming.monitoring import (
@@ -131,6 +139,8 @@ JOBS_BY_SUBJECT = {
         configured_indicators,
         round_score_backfill,
         round_score_upsert,
+        score_change_drivers,
+        interview_influence,
         item_observations,
         vendor_stock_scores,
         market_item_availability,
@@ -144,6 +154,7 @@ JOBS_BY_SUBJECT = {
         cleaned_market_score,
         survey_csv_load,
         score_survey_files,
+        publish_score_history,
     ),
     "maps": (
         survey_to_map_tables,
@@ -153,6 +164,9 @@ JOBS_BY_SUBJECT = {
         market_points,
         overall_score_map,
         pillar_score_maps,
+        map_legends,
+        map_label_placement,
+        adapted_country_maps,
     ),
     "quality": (
         survey_column_profile,
@@ -193,6 +207,7 @@ JOBS_BY_SUBJECT = {
     "geography": (
         area_centroids,
         county_neighbours,
+        dissolve_boundaries,
         weak_county_regions,
         county_score_fill,
         market_county_check,
@@ -209,6 +224,7 @@ JOBS_BY_SUBJECT = {
     ),
     "streaming": (
         stream_csv_uploads,
+        stream_item_register,
         stream_latest_interviews,
         stream_correction_match,
         stream_daily_intake,
@@ -224,6 +240,7 @@ JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
 # The streaming jobs as classes, for running them on a live inbox.
 STREAMS = {
     "stream_csv_uploads": UploadStream,
+    "stream_item_register": ItemRegister,
     "stream_latest_interviews": LatestInterviews,
     "stream_correction_match": CorrectionMatches,
     "stream_daily_intake": DailyIntake,

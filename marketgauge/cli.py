@@ -8,10 +8,13 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from marketgauge.catalog import JOBS, JOBS_BY_SUBJECT, STREAMS
 from marketgauge.method.overrides import method_with
+from marketgauge.method.pillars import Method
+from marketgauge.method.standard import STANDARD
 from marketgauge.plans.intake.uploads import load_uploads, score_uploads
 from marketgauge.plans.maps.base import BaseMap
 from marketgauge.plans.maps.points import map_scores
@@ -20,24 +23,25 @@ from marketgauge.plans.scoring.history import round_score_backfill
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.session import build_session
-from marketgauge.schemas import MARKET, SchemaError
+from marketgauge.schemas import INTERVIEWS, MARKET, SchemaError
+from marketgauge.sources.csv_files import rename_admin_keys
 from marketgauge.sources.geojson import read_boundary_layer, write_features
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.uploads import UploadStore, read_upload_files
+from marketgauge.streaming.job import Survey
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a survey, given as CSV or Parquet, and write the score file."""
-    method = method_with(json.loads(options.method.read_text()) if options.method else {})
-    score_survey(spark, options.survey, options.output, options.keys, method)
+    score_survey(spark, options.survey, options.output, options.keys, options.method)
 
 
 def uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of survey CSV files whose headers differ, and score each file on its own."""
     folder, lines = Folder(spark, options.output), read_upload_files(spark, options.files)
     write_table(lines.select("upload_id", "file").distinct(), folder, "upload_files")
-    load_uploads(lines, UploadStore(folder / "uploads"))
-    score_uploads(lines, folder)
+    load_uploads(lines, UploadStore(folder / "uploads"), options.keys, options.method.naming)
+    score_uploads(lines, folder, options.method, options.keys)
 
 
 def maps(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -46,7 +50,8 @@ def maps(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.label_rules:
         style = style.with_rules(spark.read.parquet(options.label_rules))
     base_map = BaseMap(spark.read.parquet(options.boundaries), style) if options.boundaries else None
-    layers = map_scores(spark, options.scores, options.locations, options.output, style)
+    weights = options.method.weights
+    layers = map_scores(spark, options.scores, options.locations, options.output, style, options.keys, weights)
     if base_map:
         layers |= {"base_map": base_map.publish_layers(folder), "neighbour_labels": base_map.publish_labels(folder)}
     for name, layer in layers.items():
@@ -62,7 +67,7 @@ def boundaries(spark: SparkSession, options: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the survey rounds that the score history still lacks."""
     rounds = range(options.rounds[0], options.rounds[1] + 1) if options.rounds else None
-    round_score_backfill(spark, options.data, options.output, rounds)
+    round_score_backfill(spark, options.data, options.output, rounds, options.keys, options.method)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,7 +79,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files in an inbox folder."""
-    job = STREAMS[options.job](Folder(spark, options.output))
+    schema = rename_admin_keys(spark.read.parquet(options.like), options.keys).schema if options.like else INTERVIEWS
+    job = STREAMS[options.job](Folder(spark, options.output), Survey(schema, options.method, options.keys))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(Folder(spark, options.inbox), max_files=options.max_files, **trigger).awaitTermination()
 
@@ -86,6 +92,13 @@ def describe_jobs() -> str:
     return "\n".join(lines)
 
 
+def method_file(path: str) -> Method:
+    try:
+        return method_with(json.loads(Path(path).read_text()))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketgauge", description="Score marketplaces from vendor surveys.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default spark-submit decides")
@@ -100,13 +113,16 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(argument)
         return sub
 
-    sub = command(score, "survey")
-    sub.add_argument("--keys", nargs=3, default=MARKET, help="the survey's names for state, county and location")
-    sub.add_argument("--method", type=Path, help="JSON file with changes to the standard method")
+    def adaptable(action: Callable, *arguments: str) -> argparse.ArgumentParser:
+        sub = command(action, *arguments)
+        sub.add_argument("--keys", nargs=3, default=MARKET, help="the files' names for state, county and location")
+        sub.add_argument("--method", type=method_file, default=STANDARD, help="JSON file with changes to the method")
+        return sub
 
-    command(uploads, "files")
+    adaptable(score, "survey")
+    adaptable(uploads, "files")
 
-    sub = command(maps, "scores", "locations")
+    sub = adaptable(maps, "scores", "locations")
     sub.add_argument("--boundaries", help="Parquet table of polygons; adds the base map")
     sub.add_argument("--label-rules", help="Parquet table of replacements for names")
     sub.add_argument("--home-country", default=DEFAULT_STYLE.home_country, help="the area that gets no label")
@@ -114,16 +130,17 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(boundaries, "features")
     sub.add_argument("layer", choices=["base", "states", "counties"])
 
-    sub = command(backfill, "data")
+    sub = adaptable(backfill, "data")
     sub.add_argument("--rounds", nargs=2, type=int, metavar=("FIRST", "LAST"), help="all by default")
 
     sub = command(run)
     sub.add_argument("job", choices=JOBS, metavar="job")
     sub.add_argument("data")
 
-    sub = command(stream)
+    sub = adaptable(stream)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("inbox")
+    sub.add_argument("--like", help="a Parquet survey whose columns, and so whose goods, the interviews have")
     sub.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when caught up')
     sub.add_argument("--max-files", type=int, help="most files per batch")
     return parser
@@ -138,3 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(build_session(options.master), options)
     except SchemaError as error:
         raise SystemExit(f"marketgauge: {error}") from error
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise SystemExit(f"marketgauge: {error.getMessageParameters()['errorMessage']}") from error

@@ -5,16 +5,23 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marketgauge.catalog import JOBS
 from marketgauge.cli import main
-from marketgauge.schemas import MARKET
+from marketgauge.method.standard import RESILIENCE_SUPPLIER_DIVERSITY
+from marketgauge.plans.scoring.history import ScoreHistory
+from marketgauge.schemas import MARKET, MARKET_SCORES
+from marketgauge.sources.csv_files import load_scores
 from marketgauge.sources.geojson import write_features
 from marketgauge.sources.tables import boundary_layer_scan
 from marketgauge.sources.uploads import UploadStore
 from marketgauge.streaming.monitoring import DailyIntake
 from tests.builders import interview, write_rows
+from tests.comparing import assert_same_rows
 
 
 def test_list_names_every_job(capsys):
@@ -41,6 +48,48 @@ def test_from_survey_and_boundary_files_to_geojson(spark, sample_dir, folder, tm
     assert resilience and all(each["score"] is None or each["fill_pos"] <= 1 for each in resilience)
 
 
+def test_other_keys_an_added_good_and_other_weights_reach_scores_streams_and_maps(spark, folder, tmp_path):
+    keys = {"region": "S", "zone": "C", "bazaar": "M"}
+    goods = {"fuel_available": "limited", "fuel_price_afn": 5.0, "fuel_stock_current": 9.0, "fuel_restock_duration": 1.0}
+    suppliers = dict.fromkeys(RESILIENCE_SUPPLIER_DIVERSITY.questions, "yes")
+    row = {name: value for name, value in interview(1).items() if name not in MARKET} | keys | goods | suppliers
+    for name in ("files", "data", "inbox/interviews"):
+        (tmp_path / name).mkdir(parents=True)
+    (tmp_path / "files/survey.csv").write_text(f"{','.join(row)}\n{','.join(map(str, row.values()))}\n")
+    table = pa.Table.from_pylist([row | dict.fromkeys(["revision", "survey_round"], np.int32(1))])
+    for name in ("data/interviews.parquet", "inbox/interviews/0.parquet"):
+        pq.write_table(table, tmp_path / name)
+    (tmp_path / "markets.csv").write_text("Region,Zone,Bazaar,x,y\nS,C,M,1,2\n")
+    pillars = {"availability": {"weight": 60}, "affordability": {"weight": 27}, "resilience": {"fixed_points": 27}}
+    (tmp_path / "method.json").write_text(json.dumps({"naming": {"price": "_price_afn"}, "pillars": pillars}))
+
+    adapted = ["--keys", *keys, "--method", f"{tmp_path}/method.json", "--output"]
+    main(["score", f"{tmp_path}/files", *adapted, str(folder)])
+    main(["uploads", f"{tmp_path}/files", *adapted, str(folder)])
+    main(["backfill", f"{tmp_path}/data", *adapted, str(folder)])
+    main(["maps", str(folder / "market_scores"), f"{tmp_path}/markets.csv", *adapted, str(folder)])
+    like = ["--like", f"{tmp_path}/data/interviews.parquet"]
+    main(["stream", "stream_round_scores", f"{tmp_path}/inbox", *like, *adapted, str(folder / "stream")])
+
+    # 25 + 2/3 of 60 + 21/27 of 27 + 15/30 of 20 + 7, out of 25 + 60 + 27 + 20 + 10.
+    tables = ("overall_map", "pillar_maps", "legends")
+    overall, pillars, legends = (spark.read.parquet(str(folder / name)) for name in tables)
+    assert_same_rows(overall.select("x", "score", "fill_pos", "legend_title"), [(1.0, 103.0, 103 / 142, "Total Score")])
+    available = pillars.where("pillar = 'availability'").select("score", "fill_pos", "legend_title")
+    assert_same_rows(available, [(40.0, 2 / 3, "Availability Pillar")])
+    assert_same_rows(legends.where("metric = 'total_score'").select("stop_value"), [(0.0,), (71.0,), (142.0,)])
+    histories = [ScoreHistory(place / "score_history").read() for place in (folder, folder / "stream")]
+    for scores in (*histories, load_scores(spark, str(folder / "upload_scores"))):
+        assert_same_rows(scores.select("location", "total_score"), [("M", 103.0)])
+
+
+def test_a_word_in_a_number_column_ends_with_a_plain_message(spark, folder, tmp_path):
+    (tmp_path / "scores.csv").write_text(",".join(MARKET_SCORES.names) + "\nS,C,M,1,2,3,4,5,high\n")
+    (tmp_path / "markets.csv").write_text("state,county,location,x,y\n")
+    with pytest.raises(SystemExit, match="scores.csv, line 2: total_score should be a number, but is high"):
+        main(["maps", f"{tmp_path}/scores.csv", f"{tmp_path}/markets.csv", "--output", str(folder)])
+
+
 def test_a_survey_with_missing_columns_ends_with_a_plain_message(spark, sample_dir, folder):
     with pytest.raises(SystemExit, match="lacks the columns: region"):
         main(["score", f"{sample_dir}/interviews.parquet", "--keys", "region", *MARKET[1:], "--output", str(folder)])
