@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import Batches, slices
+from marketgauge.llm.arrays import slices
 from marketgauge.llm.corpus import texts_by_id
 from marketgauge.llm.tokenizer_files import Tokenizer
 from marketgauge.operators.joins import salted_join
+from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.workspace import save_step, scratch_tables
 
@@ -38,19 +39,16 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
     spark, texts = docs.sparkSession, texts_by_id(docs)
     table = Folder(spark, cache) / f"tokenizer={tokenizer.version}"
     table.create()
-
-    def stored() -> DataFrame:
-        return spark.read.schema(CACHED).parquet(str(table))
+    stored = spark.read.schema(CACHED).parquet(str(table)).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     with scratch_tables(spark) as save:
         digests = save(texts.mapInArrow(partial(_digest, tokenizer), "doc_id long, n_bytes long, digest binary"))
-        distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        misses = save(distinct.join(stored(), "digest", "left_anti"))
+        distinct = save(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(stored, "digest", "left"))
+        counts, misses = distinct.select("digest", "n_tokens").dropna(), distinct.where("n_tokens IS NULL")
         if not misses.isEmpty():
-            counted = texts.join(misses, "doc_id").mapInArrow(partial(_count, tokenizer), CACHED)
-            counted.write.mode("append").parquet(str(table))
-
-        counts = save(stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+            counted = save(texts.join(misses, "doc_id").mapInArrow(partial(_count, tokenizer), CACHED))
+            counted.hint("rebalance").write.mode("append").parquet(str(table))
+            counts = counts.union(counted)
         return save_step(salted_join(digests, counts, ["digest"], ["doc_id"]).select("doc_id", "n_bytes", "n_tokens"))
 
 
