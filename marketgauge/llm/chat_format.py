@@ -19,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import Batches, binary_column, flat_values, slices
+from marketgauge.llm.arrays import binary_column, flat_values, slices
 from marketgauge.llm.corpus import text_or_empty
 from marketgauge.llm.tokenizer_files import ID_TYPE, SPACE_MARKER, PieceTokenizer, ids_column
 from marketgauge.operators.running import sum_before, with_running
+from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import save_step
 
 BEGIN, ROLE, TEXT, END = "<s>", "<|role|>", "<|text|>", "</s>"
 CONTROL_STRINGS = (BEGIN, ROLE, TEXT, END, "<unk>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 # A backslash goes after the first character of a control string. The tokenizer would turn its marker into a space.
-ESCAPES = {"\\": "\\\\", SPACE_MARKER: "\\_", **{control: f"{control[0]}\\{control[1:]}" for control in CONTROL_STRINGS}}
+ESCAPES = {"\\": "\\\\", SPACE_MARKER: "\\_"} | {each: f"{each[0]}\\{each[1:]}" for each in CONTROL_STRINGS}
 TO_ESCAPE, ESCAPED = re.compile("|".join(map(re.escape, ESCAPES))), re.compile(r"\\(.)")
 SLICE_BYTES = 1 << 20
 # Turns are summed up in bands of this many turn numbers, so that a huge conversation spreads over tasks.
@@ -98,7 +99,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     Gives ``conv_id``, ``start``, the ``turns`` as role and text, the ``loss_text`` under the mask, both
     unescaped, and the ``rendered`` text with its markers and escapes.
     """
-    schema = "conv_id long, start long, turns array<struct<role string, text string>>, loss_text string, rendered string"
+    turns = "turns array<struct<role: string, text: string>>"
+    schema = f"conv_id long, start long, {turns}, loss_text string, rendered string"
     return formatted.select("conv_id", "start", "ids", "loss_mask").mapInArrow(partial(_read_back, template), schema)
 
 

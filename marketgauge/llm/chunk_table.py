@@ -21,18 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from marketgauge.llm.arrays import (
-    Batches,
-    binary_column,
-    cut_texts,
-    even_ranges,
-    flat_values,
-    list_column,
-    offsets_of,
-    slices,
-)
+from marketgauge.llm.arrays import binary_column, cut_texts, even_ranges, flat_values, list_column, offsets_of, slices
 from marketgauge.llm.corpus import texts_by_id
 from marketgauge.llm.tokenizer_files import ID_TYPE, Tokenizer, ids_column
+from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.limits import task_count
 
 PACKET = "block long, bucket int, task int, content binary"
@@ -119,7 +111,8 @@ def _segment(tokenizer: Tokenizer, batches: Batches) -> Iterator[pa.RecordBatch]
 
         asked = [_unpack(packet)["chunk"] for packet in batch["content"]]
         table = pa.concat_arrays([known, *asked]).dictionary_encode()
-        new, rows, known = table.dictionary[len(known) :].cast(pa.string()), table.indices[len(known) :], table.dictionary
+        new, rows = table.dictionary[len(known) :].cast(pa.string()), table.indices[len(known) :]
+        known = table.dictionary
         parts = (new[at : at + SEGMENTED_CHUNKS].to_pylist() for at in range(0, len(new), SEGMENTED_CHUNKS))
         known_ids = pa.concat_arrays([known_ids, *(ids_column(tokenizer.encode_chunks(part)) for part in parts)])
 
@@ -146,9 +139,17 @@ def _assemble(block: pa.Table) -> pa.Table:
 
 def _pack(**columns: pa.Array | np.ndarray) -> bytes:
     packet = pa.BufferOutputStream()
-    encoding = "DELTA_LENGTH_BYTE_ARRAY" if "chunk" in columns else "BYTE_STREAM_SPLIT"
-    compact = {"use_dictionary": False, "write_statistics": False, "store_schema": False, "max_rows_per_page": 1 << 20}
-    pq.write_table(pa.table(columns), packet, compression="zstd", compression_level=5, column_encoding=encoding, **compact)
+    pq.write_table(
+        pa.table(columns),
+        packet,
+        column_encoding="DELTA_LENGTH_BYTE_ARRAY" if "chunk" in columns else "BYTE_STREAM_SPLIT",
+        compression="zstd",
+        compression_level=5,
+        max_rows_per_page=1 << 20,
+        use_dictionary=False,
+        write_statistics=False,
+        store_schema=False,
+    )
     return packet.getvalue().to_pybytes()
 
 

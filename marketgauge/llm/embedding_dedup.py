@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import Batches, mix
+from marketgauge.llm.arrays import mix
 from marketgauge.llm.components import local_roots, smallest_reachable
 from marketgauge.llm.corpus import one_row_per_id
 from marketgauge.llm.tiles import Tile, compare_tiles, deal_tiles
 from marketgauge.operators.joins import salted_join
+from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import save_step, scratch_tables
 
 BUCKET = ["dimensions", "table", "bucket"]

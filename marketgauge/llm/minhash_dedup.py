@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from marketgauge.llm.arrays import (
-    Batches,
     binary_column,
     even_ranges,
     flat_values,
@@ -40,6 +39,7 @@ from marketgauge.llm.corpus import one_row_per_id, texts_by_id
 from marketgauge.llm.tiles import Tile, compare_tiles, deal_tiles
 from marketgauge.operators.joins import salted_join
 from marketgauge.operators.revisions import first_per_key
+from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
 SKETCH = "node long, n_shingles long, set_digest binary, signature binary, bands array<long>"
@@ -123,8 +123,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
+    docs = one_row_per_id(docs)
     dropped = near_duplicate_groups(docs, settings).where("NOT kept").select("doc_id")
-    return one_row_per_id(docs).join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _components(distinct: DataFrame, texts: DataFrame, settings: MinHash, save: Save) -> DataFrame:
@@ -152,7 +153,8 @@ def _components(distinct: DataFrame, texts: DataFrame, settings: MinHash, save:
     members = save(members.select("bucket", "node", "known", "weight"))
     tiles = deal_tiles(members, ["bucket"], "node", settings.block_rows, save, group="known")
     tiles = compare_tiles(tiles.join(signatures, "node"), ["bucket"], partial(_prune_tiles, needed), TILE_MEMBER)
-    links = save(compare_tiles(tiles.join(candidates, "node"), ["bucket"], partial(_verify_tiles, settings, needed), PAIR))
+    verify = partial(_verify_tiles, settings, needed)
+    links = save(compare_tiles(tiles.join(candidates, "node"), ["bucket"], verify, PAIR))
     return groups if links.isEmpty() else smallest_reachable(links.union(groups), save)
 
 
@@ -164,10 +166,11 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 def _sketch(settings: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
     n_banded, n_compared = settings.n_bands * settings.band_rows, settings.n_batches * settings.batch_hashes
-    multipliers = np.random.default_rng(settings.seed).integers(1 << 32, size=max(n_banded, n_compared), dtype=np.uint32)
+    random = np.random.default_rng(settings.seed)
+    multipliers = random.integers(1 << 32, size=max(n_banded, n_compared), dtype=np.uint32) | 1
     for batch in slices(batches, "text", SLICE_BYTES):
         sets = list(_hashed_sets(batch["text"], settings.shingle_words))
-        minima = _min_hashes(sets, multipliers | 1)
+        minima = _min_hashes(sets, multipliers)
         bands = np.arange(1, settings.n_bands + 1, dtype=np.uint64) + np.zeros((len(sets), 1), np.uint64)
         for row in np.hsplit(minima[:, :n_banded], settings.band_rows):
             bands = mix(bands, row)
@@ -226,7 +229,8 @@ def _signatures(column: pa.Array) -> np.ndarray:
 
 def _prune_pairs(needed: list[int], batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ours, theirs, rows = _signatures(batch["signature"]), _signatures(batch["other_signature"]), np.arange(len(batch))
+        ours, theirs = _signatures(batch["signature"]), _signatures(batch["other_signature"])
+        rows = np.arange(len(batch))
         yield batch.select(["node", "other"]).take(surviving_pairs(ours, theirs, rows, rows, needed)[0])
 
 

@@ -19,19 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from marketgauge.llm.arrays import (
-    Batches,
-    flat_values,
-    merge_spans,
-    mix,
-    offsets_of,
-    places_within,
-    slices,
-    sliding,
-    word_hashes,
-)
+from marketgauge.llm.arrays import flat_values, merge_spans, mix, places_within, slices, sliding, word_hashes
 from marketgauge.llm.corpus import text_or_empty
 from marketgauge.operators.joins import salted_join
+from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import Save
 
 PASSAGE = "doc_id long, start long, length int, anchor long, content binary"
@@ -103,7 +94,9 @@ class Windows:
         return Runs(*(column[fits] for column in columns))
 
 
-def shared_passages(texts: DataFrame, windows: Windows, max_anchor_units: int, save: Save) -> tuple[DataFrame, DataFrame]:
+def shared_passages(
+    texts: DataFrame, windows: Windows, max_anchor_units: int, save: Save
+) -> tuple[DataFrame, DataFrame]:
     """The passages that may hold a repeated window: every occurrence, and every distinct one.
 
     Occurrences have ``doc_id``, ``start``, ``length``, ``anchor``, ``content`` and ``digest``. Distinct passages
@@ -116,7 +109,7 @@ def shared_passages(texts: DataFrame, windows: Windows, max_anchor_units: int, s
     place = [F.min(name).alias(name) for name in ("doc_id", "start")]
     places = runs.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS n"), *place)
     lone = places.where("n = 1").groupBy("doc_id").agg(F.collect_list("start").alias("lone_starts"))
-    sources = texts.join(lone, "doc_id", "left").selectExpr("doc_id", "0L AS start", "binary(text) AS content", "lone_starts")
+    sources = texts.selectExpr("doc_id", "0L AS start", "binary(text) AS content").join(lone, "doc_id", "left")
     return _cut_until_even(sources, windows, max_anchor_units, save)
 
 

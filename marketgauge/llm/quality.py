@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.functions.columns import bind
 from marketgauge.llm.corpus import text_or_empty
 from marketgauge.runtime.workspace import scratch_tables
 
@@ -23,11 +24,6 @@ WINDOW_WORDS = 5
 SAMPLE_ROWS = 1_000
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``use``; Spark would repeat it for every mention and every array element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _words(text: Column) -> Column:
     for control in "\t\n\v\f\r":
         text = F.replace(text, F.lit(control), F.lit(" "))
@@ -35,7 +31,7 @@ def _words(text: Column) -> Column:
 
 
 def _count_copies(values: Column) -> Column:
-    return _given(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+    return bind(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
 def _with_an_equal(starts: Column, key: Callable[[Column], Column]) -> Column:
@@ -48,7 +44,7 @@ def _with_an_equal(starts: Column, key: Callable[[Column], Column]) -> Column:
         return F.filter(ordered, has_equal)["start"]
 
     entries = F.transform(starts, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
-    return _given(F.sort_array(entries), beside_an_equal)
+    return bind(F.sort_array(entries), beside_an_equal)
 
 
 def _count_repeat_words(words: Column) -> Column:
@@ -61,11 +57,11 @@ def _count_repeat_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         suspects = _with_an_equal(starts, lambda start: hashes[start])
         repeats = _with_an_equal(suspects, lambda start: F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " "))
-        return F.when(_count_copies(hashes) > 0, _given(F.sort_array(repeats), covered)).otherwise(0)
+        return F.when(_count_copies(hashes) > 0, bind(F.sort_array(repeats), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
     hashes = F.transform(starts, lambda start: F.xxhash64(*[words[start + at] for at in range(WINDOW_WORDS)]))
-    return F.when(F.size(words) > WINDOW_WORDS, _given(hashes, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, bind(hashes, count)).otherwise(0)
 
 
 def _lines(text: Column) -> Column:
@@ -149,7 +145,7 @@ def cascade_order(estimates: Sequence[Estimate]) -> list[Rule]:
 
 def first_rejection(cascade: Sequence[Rule]) -> Column:
     """The name of the first rule that rejects ``text``, or null. Later rules are not evaluated."""
-    return _given(_words(text_or_empty()), lambda words: _first_rejection(cascade, Measures(text_or_empty(), words)))
+    return bind(_words(text_or_empty()), lambda words: _first_rejection(cascade, Measures(text_or_empty(), words)))
 
 
 def _first_rejection(cascade: Sequence[Rule], measures: Measures) -> Column:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import Batches, even_ranges, flat_values, group_offsets, merge_spans, whole_groups
+from marketgauge.llm.arrays import even_ranges, flat_values, merge_spans
 from marketgauge.llm.corpus import one_row_per_id, texts_by_id, with_text
 from marketgauge.llm.passages import BYTES, Windows, shared_passages, with_removal
 from marketgauge.operators.joins import salted_join
+from marketgauge.runtime.batches import Batches, group_offsets, whole_groups
 from marketgauge.runtime.limits import task_count
 from marketgauge.runtime.workspace import save_step, scratch_tables
 

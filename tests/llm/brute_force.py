@@ -105,7 +105,7 @@ def exact_personal_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, fits in formats for m in re.finditer(pattern, text or "") if fits(m[0])]
+    return [(kind, *m.span()) for kind, shape, fits in formats for m in re.finditer(shape, text or "") if fits(m[0])]
 
 
 def assert_gapless(pieces: Sequence, capacity: int) -> int:
