@@ -115,8 +115,8 @@ def group_middle(value: ColumnOrName) -> Column:
     """The number ``n`` of values and those ``around`` the middle, for ``median_without``. Use through ``summarise``."""
 
     def middle(values: Column) -> Column:
-        centre = F.shiftright(F.size(values), 1)
-        return record(n=F.size(values).cast("bigint"), around=F.array(*[F.get(values, centre + at) for at in (-1, 0, 1)]))
+        around = [F.get(values, F.shiftright(F.size(values), 1) + at) for at in (-1, 0, 1)]
+        return record(n=F.size(values).cast("bigint"), around=F.array(*around))
 
     return bind(F.sort_array(F.collect_list(value).cast("array<double>")), middle)
 

@@ -42,7 +42,8 @@ def measures_without_each(
             kept[name] = Measure(summary, measure.inputs)
             found = F.zip_with(F.array(*measure.inputs), name, without)
         else:
-            kept |= {f"{name}_flagged": Measure(F.sum, measure.inputs), f"{name}_known": Measure(F.count, measure.inputs)}
+            kept[f"{name}_flagged"] = Measure(F.sum, measure.inputs)
+            kept[f"{name}_known"] = Measure(F.count, measure.inputs)
             found = F.array(*[_share_without(name, measure, at) for at in range(len(measure.inputs))])
         results[name] = found if measure.is_array else found[0]
     groups = save_step(summarise(rows, keys, kept))

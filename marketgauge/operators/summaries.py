@@ -94,7 +94,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
         return summary
     large = large if costly else save_step(large)
     plain = _aggregate(large, keys, {name: each for name, each in measures.items() if not each.needs_whole_group})
-    return summary.unionByName(_with_counted(plain, large, keys, measures))
+    return summary.unionByName(_with_counted(plain, large, keys, measures, pool=None))
 
 
 def summarise_pooled(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], pool: Pooling) -> DataFrame:
@@ -191,7 +191,7 @@ def summarise_small_groups(rows: DataFrame, keys: Sequence[str], measures: Mappi
 
 
 def _with_counted(
-    summary: DataFrame, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], pool: Pooling | None = None
+    summary: DataFrame, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], pool: Pooling | None
 ) -> DataFrame:
     """Add the measures that need their whole group: one pass for all medians together, and one for each other."""
     passes: dict[str, Measure] = {}

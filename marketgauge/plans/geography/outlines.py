@@ -39,8 +39,8 @@ def outline_segments(boundaries: DataFrame) -> DataFrame:
 
 def outline_pieces(segments: DataFrame) -> DataFrame:
     """The segments of the counties' outlines, with a ``component`` for each set that hangs together."""
-    ends = {name: F.struct(*OUTLINED, F.col(f"segment.{end}").alias("at")) for name, end in zip(("node", "other"), "ab")}
-    links = segments.where("in_counties").withColumns(ends)
+    node, other = (F.struct(*OUTLINED, F.col(f"segment.{end}").alias("at")) for end in "ab")
+    links = segments.where("in_counties").withColumns({"node": node, "other": other})
     return connected_components(links, links.select("node", "other")).select(*OUTLINED, "segment", "component")
 
 
@@ -69,8 +69,9 @@ def dissolve_boundaries(spark: SparkSession, data_dir: str, output: str | None =
         "outline_length": F.sum(edge_length(F.col("segment"))),
         "n_pieces": F.count_distinct("component"),
     }
+    counties = _in_outlined_areas(select_layers(boundaries, "counties"))
     parts = [
-        _in_outlined_areas(select_layers(boundaries, "counties")).groupBy(*OUTLINED).agg(row_count().alias("n_features")),
+        counties.groupBy(*OUTLINED).agg(row_count().alias("n_features")),
         pieces.groupBy(*OUTLINED).agg(*named(figures)),
         segments.groupBy(*OUTLINED).agg(F.count_if(differs).alias("n_mismatched")),
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketgauge.functions.columns import nan_to_null, quoted, with_evaluated
+from marketgauge.functions.columns import nan_to_null, with_evaluated
 from marketgauge.functions.text import record_fields
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
 from marketgauge.runtime.files import Folder

@@ -66,7 +66,8 @@ class ItemRegister(StreamJob):
         classified = classify_lines(batch, self.survey.keys, self.survey.method.naming)
         measures = self.measures.append(good_measures(classified), batch_id)
         figures = {name: Measure(F.count, role) for name, role in ANSWER_COUNTS.items()}
-        answered = summarise(measures, ["upload_id", "item"], {**figures, "median_price": Measure(group_median, "price")})
+        figures["median_price"] = Measure(group_median, "price")
+        answered = summarise(measures, ["upload_id", "item"], figures)
 
         asked = classified.where("line_no = 0").select("upload_id", F.inline("asked"))
         results = {name: F.when(F.isnotnull(role), F.zeroifnull(name)) for name, role in ANSWER_COUNTS.items()}

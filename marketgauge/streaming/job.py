@@ -104,8 +104,8 @@ class StreamJob(ABC):
         own_names = dict(zip(MARKET, self.survey.keys))
 
         def read(feed: Feed) -> DataFrame:
-            schema = StructType([StructField(own_names.get(each.name, each.name), each.dataType) for each in feed.schema])
-            files = session.readStream.schema(schema).options(**options).parquet(str(inbox / feed.name))
+            fields = [StructField(own_names.get(each.name, each.name), each.dataType) for each in feed.schema]
+            files = session.readStream.schema(StructType(fields)).options(**options).parquet(str(inbox / feed.name))
             return files.toDF(*feed.schema.names)
 
         writer = self.transform(*map(read, self.feeds)).writeStream.outputMode("update").foreachBatch(self.store)

@@ -15,9 +15,10 @@ SELECT upload_id, count(*) FILTER (status = 'ok') AS n_ok, count(*) FILTER (stat
     count(DISTINCT row({MARKET})) FILTER (status = 'ok') AS n_markets
 FROM (SELECT DISTINCT upload_id FROM survey_csv_lines) LEFT JOIN {RECORDS} USING (upload_id) GROUP BY ALL"""
 
+_ENDINGS = {"availability": "available", "prices": "ssp", "stock": "current", "restock": "duration"}
 _ANSWER_COUNTS = ", ".join(
     f"sum(n_answers) FILTER (ending LIKE '%{ending}')::BIGINT AS n_{name}"
-    for name, ending in {"availability": "available", "prices": "ssp", "stock": "current", "restock": "duration"}.items()
+    for name, ending in _ENDINGS.items()
 )
 STREAM_ITEM_REGISTER = f"""
 WITH names AS (

@@ -87,7 +87,12 @@ EXAMPLES = {
     "weak_county_regions": Example(
         {
             "boundaries": COUNTIES,
-            "published_scores": [score("A", 90), score("A", 8, 2), score("B", nan, county="D"), score("C", 50, county="E")],
+            "published_scores": [
+                score("A", 90),
+                score("A", 8, 2),
+                score("B", nan, county="D"),
+                score("C", 50, county="E"),
+            ],
         },
         "feature_id region_id n_features n_unscored own_score",
         [(1, 1, 2, 1, 49.0), (2, 1, 2, 1, None), (4, 4, 1, 1, None), (5, 5, 1, 1, None)],

@@ -41,13 +41,13 @@ EXAMPLES = {
         ],
     ),
     "admin_score_rollup": Example(
-        {"published_scores": [score("A", 20), score("B", 50), score("C", nan, county=None), score("D", 110, state="T")]},
+        {"published_scores": [score("A", 20), score("B", 50), score("C", nan, county=None), score("D", 89, state="T")]},
         "area_level state county n_markets n_scored n_weak mean_total median_total",
         [
             ("county", "S", "C", 2, 2, 1, 35.0, 35.0),
             ("county", "S", None, 1, 0, 0, None, None),
             ("state", "S", None, 3, 2, 1, 35.0, 35.0),
-            ("country", None, None, 4, 3, 1, 60.0, 50.0),
+            ("country", None, None, 4, 3, 1, 53.0, 50.0),
         ],
         "NOT state <=> 'T'",
     ),
@@ -64,7 +64,7 @@ EXAMPLES = {
         [("A", 1, 1, "availability"), ("B", 1, 1, None), ("C", 3, 2, "infrastructure")],
     ),
     "score_trends": Example(
-        {"published_scores": [score(None, total, n) for n, total in {1: 60, 2: 50, 3: 40, 5: 30, 6: nan, 7: 20}.items()]},
+        {"published_scores": [score(None, t, n) for n, t in {1: 60, 2: 50, 3: 40, 5: 30, 6: nan, 7: 20}.items()]},
         "survey_round previous_round score_change mean_3_rounds falling_streak",
         [
             (1, None, None, 60.0, 0),

@@ -50,7 +50,8 @@ def test_from_survey_and_boundary_files_to_geojson(spark, sample_dir, folder, tm
 
 def test_other_keys_an_added_good_and_other_weights_reach_scores_streams_and_maps(spark, folder, tmp_path):
     keys = {"region": "S", "zone": "C", "bazaar": "M"}
-    goods = {"fuel_available": "limited", "fuel_price_afn": 5.0, "fuel_stock_current": 9.0, "fuel_restock_duration": 1.0}
+    goods = {"fuel_available": "limited", "fuel_price_afn": 5.0}
+    goods |= {"fuel_stock_current": 9.0, "fuel_restock_duration": 1.0}
     suppliers = dict.fromkeys(RESILIENCE_SUPPLIER_DIVERSITY.questions, "yes")
     row = {name: value for name, value in interview(1).items() if name not in MARKET} | keys | goods | suppliers
     for name in ("files", "data", "inbox/interviews"):

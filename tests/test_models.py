@@ -93,7 +93,8 @@ def test_estimates_keep_their_lead_when_a_tenth_of_the_prices_are_tenfold_off(sp
         draw = F.pmod(F.xxhash64("interview_id", F.lit(name)), 20)
         return F.col(name) * F.when(draw == 0, 10.0).when(draw == 1, 0.1).otherwise(1.0)
 
-    interviews = current_interviews(spark, larger_dir).withColumns({name: soiled(name) for name in FORM.prices.values()})
+    prices = {name: soiled(name) for name in FORM.prices.values()}
+    interviews = current_interviews(spark, larger_dir).withColumns(prices)
     errors = imputation_errors(save_step(impute_prices(interviews))).first()
     assert errors.estimate_error <= 0.7 * errors.guess_error
 

@@ -14,7 +14,7 @@ from marketgauge.runtime import workspace
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import INTERVIEWS, MARKET_SCORES, PILLARS, SchemaError
 from marketgauge.sources import ledger
-from marketgauge.sources.csv_files import load_locations, load_scores, rename_admin_keys, survey_csv_scan
+from marketgauge.sources.csv_files import load_locations, load_scores, rename_admin_keys
 from marketgauge.sources.geojson import read_boundary_layer, write_features
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import boundary_layer_scan, read_interviews
