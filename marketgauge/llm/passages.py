@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketgauge.llm.arrays import flat_values, merge_spans, mix, places_within, slices, sliding, word_hashes
 from marketgauge.llm.corpus import text_or_empty
-from marketgauge.operators.joins import salted_join
+from marketgauge.operators.joins import lookup
 from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import Save
 
@@ -124,7 +124,7 @@ def _cut_until_even(sources: DataFrame, windows: Windows, max_units: int, save:
     if windows.gram == windows.width or crowded.isEmpty():
         return occurrences, distinct
     crowded = save(crowded)
-    marked = [save(salted_join(table, crowded, ["anchor"], ["doc_id", "start"])) for table in (occurrences, distinct)]
+    marked = [lookup(table, crowded, ["anchor"], ["doc_id", "start"]) for table in (occurrences, distinct)]
     again = marked[0].where("crowd IS NOT NULL").withColumn("lone_starts", F.lit(None).cast("array<int>"))
     longer = replace(windows, gram=windows.width - (windows.width - windows.gram) // 4)
     settled = [table.where("crowd IS NULL").drop("crowd") for table in marked]

@@ -58,7 +58,7 @@ def repeated_word_spans(
         firsts = reference.where("copies > 1").selectExpr("digest", "struct(doc_id, start) AS first")
         copies = salted_join(places, firsts, ["digest"], ["doc_id", "start"], "inner")
         later_copies = copies.where("struct(doc_id, start) > first").select("doc_id", "start", "end")
-        return save_step(busy.union(quiet).union(later_copies))
+        return save_step(busy.union(quiet)).union(save_step(later_copies))
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 20, **sizes: int) -> DataFrame:

@@ -44,7 +44,7 @@ def repeated_byte_spans(docs: DataFrame, min_bytes: int = 200, max_anchor_bytes:
         places = occurrences.selectExpr("digest", "doc_id", "start", "start + length AS end")
         copied = distinct.where("copies > 1").select("digest")
         copies = salted_join(places, copied, ["digest"], ["doc_id", "start"], "left_semi")
-        return save_step(sorted_out.unionByName(copies.drop("digest")))
+        return save_step(sorted_out).union(save_step(copies.drop("digest")))
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, max_anchor_bytes: int = MAX_ANCHOR_BYTES) -> DataFrame:
