@@ -49,6 +49,8 @@ TILE_MEMBER = "bucket long, tile long, side int, node long, known long"
 FIRST_PARTNERS = 3
 # A document takes one row's room in a tile for every so many shingles.
 SHINGLES_PER_ROW = 1_000
+# Beyond this many blocks, counting a bucket's shingles is cheaper than comparing all its signatures.
+CROWDED_BLOCKS = 4
 SLICE_BYTES = 4 << 20
 # Shingles that are hashed together; so many stay in the processor's cache.
 CACHED_SHINGLES = 1 << 16
@@ -138,7 +140,7 @@ def _components(distinct: DataFrame, texts: DataFrame, settings: MinHash, save:
     weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW).alias("weight")
     members = distinct.select("node", weight, F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
-    members = save(salted_join(members, save(buckets.drop("n")), ["bucket"], ["node"], "inner"))
+    members = save(salted_join(members, save(buckets), ["bucket"], ["node"], "inner"))
     signatures = distinct.select("node", "signature").join(members.select("node").distinct(), "node")
     candidates, needed = save(signatures.join(texts, "node")), settings.matches_needed()
     signatures, texts = candidates.drop("text"), candidates.drop("signature")
@@ -150,14 +152,38 @@ def _components(distinct: DataFrame, texts: DataFrame, settings: MinHash, save:
     groups = smallest_reachable(links, save)
 
     members = members.join(groups, "node", "left").withColumn("known", F.coalesce("component_id", "node"))
-    members = save(members.select("bucket", "node", "known", "weight"))
-    tiles = deal_tiles(members, ["bucket"], "node", settings.block_rows, save, group="known")
+    members = without_loners(save(members.select("bucket", "n", "node", "known", "weight")), texts, settings, save)
+    tiles = deal_tiles(members.drop("n"), ["bucket"], "node", settings.block_rows, save, group="known")
     tiles = compare_tiles(tiles.join(signatures, "node"), ["bucket"], partial(_prune_tiles, needed), TILE_MEMBER)
     verify = partial(_verify_tiles, settings, needed)
     links = save(compare_tiles(tiles.join(candidates, "node"), ["bucket"], verify, PAIR))
     return groups if links.isEmpty() else smallest_reachable(links.union(groups), save)
 
 
+def without_loners(members: DataFrame, texts: DataFrame, settings: MinHash, save: Save) -> DataFrame:
+    """Thin out the buckets that boilerplate has crowded, at linear cost and without losing a link.
+
+    A link needs the threshold's share of a document's shingles in the other. So a member of crowded buckets
+    leaves them if fewer of its shingles occur in any of their members outside its own ``known`` group.
+    """
+    is_crowded = F.col("n") > CROWDED_BLOCKS * settings.block_rows
+    if members.where(is_crowded).isEmpty():
+        return members
+
+    def list_shingles(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            sets = [shingles.view(np.int64) for shingles in _hashed_sets(batch["text"], settings.shingle_words)]
+            yield batch.select(["node", "known"]).append_column("shingles", pa.array(sets))
+
+    crowd = members.where(is_crowded).select("node", "known").distinct().join(texts, "node")
+    shingles = save(crowd.mapInArrow(list_shingles, "node long, known long, shingles array<long>"))
+    shingles = shingles.select("node", "known", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.expr("min(known) < max(known) AS is_shared")).where("is_shared")
+    counts = salted_join(shingles, shared, ["shingle"], ["node"]).groupBy("node")
+    hopeful = counts.agg((F.count("is_shared") / F.count("*") >= settings.threshold).alias("may_link"))
+    return save(members.join(hopeful, "node", "left").where(~is_crowded | F.col("may_link")).drop("may_link"))
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add ``column`` for the node and ``other_<column>`` for the other, which may be the centre of a huge star."""
     others = table.selectExpr("node AS other", f"{column} AS other_{column}")

@@ -12,7 +12,7 @@ import pytest
 
 from marketgauge.llm.components import smallest_reachable
 from marketgauge.llm.embedding_dedup import StableHashes, embedding_groups
-from marketgauge.llm.minhash_dedup import MinHash, near_duplicate_groups, surviving_pairs
+from marketgauge.llm.minhash_dedup import MinHash, near_duplicate_groups, surviving_pairs, without_loners
 from marketgauge.llm.tiles import deal_tiles
 from marketgauge.runtime.workspace import save_step, small_frame
 from tests.comparing import assert_same_rows
@@ -64,6 +64,17 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark):
     assert_same_rows(found, brute_force.near_duplicate_groups(texts))
 
 
+def test_a_bucket_crowded_by_boilerplate_keeps_only_documents_that_could_still_link(spark):
+    texts = {node: f"{prose(40, 'notice')} {prose(60, node)}" for node in range(30)}
+    # 30 is a near copy of 0 and known to be; 31 is one of 1 and not yet.
+    texts |= {30: edited(texts[0], 1, 0), 31: edited(texts[1], 1, 0)}
+    rows = [(7, len(texts), node, 0 if node == 30 else node) for node in texts] + [(8, 2, 5, 5), (8, 2, 6, 6)]
+    members = small_frame(spark, rows, "bucket long, n long, node long, known long")
+    table = small_frame(spark, list(texts.items()), "node long, text string")
+    kept = without_loners(members, table, MinHash(block_rows=5), save_step)
+    assert_same_rows(kept.select("bucket", "node"), [(7, 1), (7, 31), (8, 5), (8, 6)])
+
+
 @pytest.mark.parametrize("similarity, least, most", [(0.75, 1, 1), (0.9, 1, 1), (0.5, 0, 0.001), (0.1, 0, 0)])
 def test_the_posterior_test_spares_links_and_prunes_dissimilar_pairs(similarity, least, most):
     draw, rows = np.random.default_rng(2), np.arange(5_000)
