@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgauge.method.questionnaire import Questionnaire
+from marketgauge.plans.models.fake_risk import agreed_verdicts, fake_interview_risk
 from marketgauge.plans.models.forecast import score_forecast
 from marketgauge.plans.models.imputation import imputation_errors, impute_prices, price_imputation
 from marketgauge.plans.models.regression import LinearModel
@@ -166,3 +167,18 @@ def test_planted_fakes_rank_first(spark):
     assert sorted(ranking.interview_id) == list(range(203))
     assert set(ranking.interview_id[:2]) == {200, 201}
     assert (ranking.suspicion_rank == ranking.suspicion.rank(method="min", ascending=False)).all()
+
+
+def test_most_calls_decide_a_verdict_and_a_tie_gives_none(spark):
+    calls = [(1, True), (1, True), (1, False), (2, True), (2, False), (3, None), (4, False), (4, None)]
+    assert_same_rows(agreed_verdicts(small_frame(spark, calls, "interview_id long, is_fake boolean")), [(1, 1), (4, 0)])
+
+
+def test_the_risk_of_a_fake_beats_a_constant_on_held_out_call_backs(spark, larger_dir, folder):
+    risks = table_of(fake_interview_risk(spark, larger_dir, str(folder)))
+    tested = risks[risks.held_out].dropna(subset="verdict")
+    error = ((tested.risk - tested.verdict) ** 2).mean()
+    assert risks.interview_id.is_unique and risks.risk.between(0, 1).all()
+    assert report(folder, "fake_risk_errors").model_error == pytest.approx(error)
+    # Only ten held-out interviews are judged fake at this size, and some verdicts are wrong.
+    assert error < 0.8 * tested.verdict.var(ddof=0)
