@@ -10,12 +10,13 @@ Chunks travel in *packets*, small Parquet tables, because a row of its own would
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from marketgauge.llm.tokenizer_files import ID_TYPE, Tokenizer, ids_column
 from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.limits import task_count
 
+ENCODED = "doc_id long, ids binary"
 PACKET = "block long, bucket int, task int, content binary"
 # The packets of a layout, numbered below the buckets of chunks.
 DOCUMENTS, POSITIONS, BUCKET_OF_CHUNK = -3, -2, -1
@@ -44,17 +46,26 @@ def encode_by_chunks(
     before: Sequence[int] = (),
     after: Sequence[int] = (),
     block_bytes: int = BLOCK_BYTES,
+    decode: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
-    """``doc_id`` and ``ids``: what the tokenizer gives for the whole text, between ``before`` and ``after``."""
+    """``doc_id`` and ``ids``: what the tokenizer gives for the whole text, between ``before`` and ``after``.
+
+    With ``decode``, the text that it makes of the ids is added as ``decoded`` before they leave the worker.
+    """
     text = F.when(F.col("text") != "", F.concat(F.lit(tokenizer.chunk_prefix), "text")).otherwise("")
     # In this order, a task that has to run again forms the same blocks.
     texts = texts_by_id(docs).withColumn("text", text).sortWithinPartitions("doc_id")
     n_tasks = task_count(docs)
     asked = texts.mapInArrow(partial(_lay_out, tokenizer, n_tasks, block_bytes), PACKET)
     answered = asked.repartitionById(n_tasks, "task").mapInArrow(partial(_segment, tokenizer), PACKET)
-    encoded = answered.groupBy("block").applyInArrow(_assemble, "doc_id long, ids binary")
-    opening, closing = (F.lit(np.array(extra, ID_TYPE).tobytes()) for extra in (before, after))
-    return encoded.withColumn("ids", F.concat(opening, "ids", closing))
+    opening, closing = (np.array(extra, ID_TYPE).tobytes() for extra in (before, after))
+
+    def finish(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids in _assemble(pa.Table.from_batches(block)):
+            ids = pc.binary_join_element_wise(opening, ids, closing, b"")
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids} | ({"decoded": decode(ids)} if decode else {}))
+
+    return answered.groupBy("block").applyInArrow(finish, f"{ENCODED}, decoded string" if decode else ENCODED)
 
 
 def _lay_out(tokenizer: Tokenizer, n_tasks: int, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -121,7 +132,8 @@ def _segment(tokenizer: Tokenizer, batches: Batches) -> Iterator[pa.RecordBatch]
         yield batch.drop_columns("content").append_column("content", pa.array(answers, pa.binary()))
 
 
-def _assemble(block: pa.Table) -> pa.Table:
+def _assemble(block: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The ids of a block's documents and their token ids, a few hundred documents at a time."""
     documents, positions, buckets, *answers = map(_unpack, block.sort_by("bucket")["content"])
     ids = [binary_column(each["ids"].values.to_numpy(), each["ids"].offsets.to_numpy()) for each in answers]
     places = np.argsort(np.argsort(buckets["bucket"].to_numpy(), kind="stable"))
@@ -130,11 +142,10 @@ def _assemble(block: pa.Table) -> pa.Table:
     single = np.flatnonzero(rows < 0)
     rows[single] = np.arange(len(table) - len(single), len(table))
 
-    offsets, texts = offsets_of(documents["n_chunks"].to_numpy()), []
+    offsets = offsets_of(documents["n_chunks"].to_numpy())
     for first, last in even_ranges(offsets, ASSEMBLED_CHUNKS):
         joined, bounds = flat_values(table.take(rows[offsets[first] : offsets[last]]))
-        texts.append(binary_column(joined, bounds[offsets[first : last + 1] - offsets[first]]))
-    return pa.table({"doc_id": documents["doc_id"], "ids": pa.chunked_array(texts)})
+        yield documents["doc_id"][first:last], binary_column(joined, bounds[offsets[first : last + 1] - offsets[first]])
 
 
 def _pack(**columns: pa.Array | np.ndarray) -> bytes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -18,18 +19,21 @@ def encode_pieces(
     tokenizer: PieceTokenizer,
     add_begin: bool = True,
     add_end: bool = True,
+    round_trip: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, its ``ids`` exactly as the library gives them, and ``n_tokens``.
 
     Each distinct marked word of the corpus is segmented once (see ``chunk_table``). If the model has pieces
-    that cross a marker, or rewrites text, the distinct whole texts are the chunks instead.
+    that cross a marker, or rewrites text, the distinct whole texts are the chunks instead. ``round_trip``
+    adds the text ``decoded`` from the ids, without the second Python worker that ``decode_pieces`` would take.
 
     A null or empty text has only the begin and end ids, and no text is cut short. Null and repeated ids are
     treated as in ``one_row_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
     before, after = [tokenizer.model.bos_id()] * add_begin, [tokenizer.model.eos_id()] * add_end
-    encoded = encode_by_chunks(docs, tokenizer, before, after, block_bytes)
+    decode = partial(_decode, tokenizer) if round_trip else None
+    encoded = encode_by_chunks(docs, tokenizer, before, after, block_bytes, decode)
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
 
 
@@ -38,8 +42,11 @@ def decode_pieces(ids: Column | str, tokenizer: PieceTokenizer) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        values, offsets = flat_values(column, ID_TYPE)
-        texts = (tokenizer.decode(values[start:stop]) for start, stop in pairwise(offsets.tolist()))
-        return pa.array(texts, pa.string(), size=len(column))
+        return _decode(tokenizer, column)
 
     return decode(ids)
+
+
+def _decode(tokenizer: PieceTokenizer, column: pa.Array) -> pa.Array:
+    values, offsets = flat_values(column, ID_TYPE)
+    return pa.array([tokenizer.decode(values[start:stop]) for start, stop in pairwise(offsets.tolist())], pa.string())

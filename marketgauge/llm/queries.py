@@ -10,7 +10,7 @@ from marketgauge.llm.minhash_dedup import near_duplicate_groups
 from marketgauge.llm.packing import document_pieces, pack_pieces
 from marketgauge.llm.personal_data import find_personal_data
 from marketgauge.llm.personal_labelers import EXACT_FORMATS
-from marketgauge.llm.piece_encoding import decode_pieces, encode_pieces
+from marketgauge.llm.piece_encoding import encode_pieces
 from marketgauge.llm.quality import quality_report
 from marketgauge.llm.substring_dedup import remove_repeated_words
 from marketgauge.llm.suffix_dedup import remove_repeated_bytes
@@ -32,11 +32,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of ids, with digests of the ids and of the text decoded from them."""
     tokenizer = load_tokenizer(spark, PIECE_MODEL, tokenizer_dir)
-    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", tokenizer), 256).alias("decoded_sha256"),
+    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer, round_trip=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
