@@ -113,7 +113,8 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("symbol_heavy", lambda doc: 100 * doc["n_symbols"] > 10 * doc["word_chars"]),
-    Rule("repeated_lines", lambda doc: 100 * doc["n_dup_lines"] > 30 * doc["n_lines"]),
+    # A sentence or two said again in a short text is no fault, whatever their share.
+    Rule("repeated_lines", lambda doc: (doc["n_dup_lines"] >= 5) & (100 * doc["n_dup_lines"] > 30 * doc["n_lines"])),
     Rule("odd_word_length", lambda doc: ~doc["word_chars"].between(2 * doc["n_words"], 15 * doc["n_words"])),
 )
 

@@ -30,8 +30,9 @@ VERDICTS = [
     (f"{PHRASE} {prose(39, 1)} {PHRASE}", "repeated_phrases"),
     (" ".join(f"word{number}abcd#" for number in range(10)), None),
     (" ".join(f"word{number}abc#" for number in range(10)), "symbol_heavy"),
-    ("\n".join([*(prose(3, n) for n in range(6)), " ", " ", *["menu"] * 4]), None),
-    ("\n".join([*(prose(3, n) for n in range(5)), *["menu"] * 4]), "repeated_lines"),
+    ("\n".join([*(prose(3, n) for n in range(13)), " ", " ", *["menu"] * 7]), None),
+    ("\n".join([*(prose(3, n) for n in range(12)), *["menu"] * 7]), "repeated_lines"),
+    ("\n".join([prose(10, 0), *["menu"] * 5]), None),
     (" ".join("abcdefghijkl"), "odd_word_length"),
 ]
 
