@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -29,10 +30,13 @@ from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.limits import task_count
 
 ENCODED = "doc_id long, ids binary"
-PACKET = "block long, bucket int, task int, content binary"
-# The packets of a layout, numbered below the buckets of chunks.
-DOCUMENTS, POSITIONS, BUCKET_OF_CHUNK = -3, -2, -1
+# A packet goes first to its ``task``, and then to its block's ``home``.
+PACKET = "block long, home int, bucket int, task int, content binary"
+# The packets of a layout have numbers below those of the buckets: these two, and before them its positions.
+DOCUMENTS, BUCKET_OF_CHUNK = -2, -1
+PACKET_POSITIONS = 100_000
 BLOCK_BYTES = 32 << 20
+HOME_STRIDE = 1_000_003
 # More tasks than buckets share each bucket by block, so that packets stay large. Each then has its own table.
 MAX_BUCKETS = 1_024
 # A task that has gathered more chunks than this starts its table afresh, which costs only time.
@@ -65,19 +69,22 @@ def encode_by_chunks(
             ids = pc.binary_join_element_wise(opening, ids, closing, b"")
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids} | ({"decoded": decode(ids)} if decode else {}))
 
-    return answered.groupBy("block").applyInArrow(finish, f"{ENCODED}, decoded string" if decode else ENCODED)
+    blocks = answered.repartitionById(n_tasks, "home").groupBy("home", "block")
+    return blocks.applyInArrow(finish, f"{ENCODED}, decoded string" if decode else ENCODED)
 
 
 def _lay_out(tokenizer: Tokenizer, n_tasks: int, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     n_buckets = min(n_tasks, MAX_BUCKETS)
-    for batch in slices(batches, "text", block_bytes):
+    # Blocks are few and large, so they are dealt in turn; a hash would give some tasks several and others none.
+    for home, batch in zip(count(TaskContext.get().partitionId(), HOME_STRIDE), slices(batches, "text", block_bytes)):
         data, offsets = flat_values(batch["text"])
         chunks, offsets = cut_texts(data, offsets, tokenizer.chunk_starts(data))
         distinct, positions = _by_frequency(chunks)
         buckets = np.fromiter(map(xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint32) % n_buckets
+        parts = [positions[at : at + PACKET_POSITIONS] for at in range(0, len(positions), PACKET_POSITIONS)]
         packets = {
+            **{number: _pack(number=part) for number, part in enumerate(parts, DOCUMENTS - len(parts))},
             DOCUMENTS: _pack(doc_id=batch["doc_id"], n_chunks=np.diff(offsets)),
-            POSITIONS: _pack(number=positions),
             BUCKET_OF_CHUNK: _pack(bucket=buckets),
         }
         in_order = distinct.take(np.argsort(buckets, kind="stable"))
@@ -88,10 +95,12 @@ def _lay_out(tokenizer: Tokenizer, n_tasks: int, block_bytes: int, batches: Batc
         block = batch["doc_id"][0].as_py()
         draw = xxh32_intdigest(b"%d" % block)
         first_task = n_buckets * (draw % (n_tasks // n_buckets))
+        tasks = [(draw + bucket) % n_tasks if bucket < 0 else first_task + bucket for bucket in packets]
         yield pa.record_batch({
             "block": [block] * len(packets),
+            "home": pa.array([home % n_tasks] * len(packets), pa.int32()),
             "bucket": pa.array(list(packets), pa.int32()),
-            "task": pa.array([draw % n_tasks if bucket < 0 else first_task + bucket for bucket in packets], pa.int32()),
+            "task": pa.array(tasks, pa.int32()),
             "content": list(packets.values()),
         })
 
@@ -134,11 +143,12 @@ def _segment(tokenizer: Tokenizer, batches: Batches) -> Iterator[pa.RecordBatch]
 
 def _assemble(block: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The ids of a block's documents and their token ids, a few hundred documents at a time."""
-    documents, positions, buckets, *answers = map(_unpack, block.sort_by("bucket")["content"])
+    packets, n_parts = block.sort_by("bucket")["content"], np.count_nonzero(block["bucket"].to_numpy() < DOCUMENTS)
+    documents, buckets, *answers = map(_unpack, packets[n_parts:])
     ids = [binary_column(each["ids"].values.to_numpy(), each["ids"].offsets.to_numpy()) for each in answers]
     places = np.argsort(np.argsort(buckets["bucket"].to_numpy(), kind="stable"))
     table = pa.chunked_array(ids, pa.binary()).combine_chunks().take(places)
-    rows = positions["number"].to_numpy() - 1
+    rows = pa.chunked_array([_unpack(part)["number"] for part in packets[:n_parts]], pa.int32()).to_numpy() - 1
     single = np.flatnonzero(rows < 0)
     rows[single] = np.arange(len(table) - len(single), len(table))
 
