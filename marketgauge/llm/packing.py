@@ -66,7 +66,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # One length may be that of most pieces, so they are numbered band by band.
     earlier_bands = F.sum("count").over(Window.partitionBy("length").orderBy("band")) - F.col("count")
-    rows = rows.join(band_sizes.select("length", "band", earlier_bands.alias("before")), ["length", "band"])
+    band_starts = band_sizes.select("length", "band", earlier_bands.alias("before"))
+    # This table grows with the tasks and is larger than its files suggest, so Spark must not broadcast it.
+    rows = rows.join(band_starts.hint("merge"), ["length", "band"])
     in_band = F.row_number().over(Window.partitionBy("length", "band").orderBy("row.doc_id", "row.piece"))
     ranked = rows.select("row", "length", (F.col("before") + in_band - 1).alias("rank"))
     place = _place(plan_sequences(counts, capacity), F.col("length"), F.col("rank"))
