@@ -9,22 +9,23 @@ for any tool that looks for them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import cached_property, lru_cache, partial
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketgauge.llm.arrays import binary_column, flat_values, slices
+from marketgauge.llm.arrays import flat_values, offsets_of, slices
 from marketgauge.llm.corpus import text_or_empty
-from marketgauge.llm.tokenizer_files import ID_TYPE, SPACE_MARKER, PieceTokenizer, ids_column
-from marketgauge.operators.running import sum_before, with_running
+from marketgauge.llm.tokenizer_files import ID_TYPE, SPACE_MARKER, PieceTokenizer
+from marketgauge.operators.joins import split_by_group_size
 from marketgauge.runtime.batches import Batches
-from marketgauge.runtime.workspace import save_step
+from marketgauge.runtime.limits import task_count
 
 BEGIN, ROLE, TEXT, END = "<s>", "<|role|>", "<|text|>", "</s>"
 CONTROL_STRINGS = (BEGIN, ROLE, TEXT, END, "<unk>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -32,8 +33,9 @@ CONTROL_STRINGS = (BEGIN, ROLE, TEXT, END, "<unk>", "[INST]", "[/INST]", "<<SYS>
 ESCAPES = {"\\": "\\\\", SPACE_MARKER: "\\_"} | {each: f"{each[0]}\\{each[1:]}" for each in CONTROL_STRINGS}
 TO_ESCAPE, ESCAPED = re.compile("|".join(map(re.escape, ESCAPES))), re.compile(r"\\(.)")
 SLICE_BYTES = 1 << 20
-# Turns are summed up in bands of this many turn numbers, so that a huge conversation spreads over tasks.
-BAND_TURNS = 1_024
+MAX_ROW_TURNS = 2_048
+ROWS_PER_BATCH = 200
+FORMATTED = pa.schema({"conv_id": "int64", "band": "int64", "part": "int64", "ids": "binary", "loss_mask": "binary"})
 
 
 def escape(text: str) -> str:
@@ -59,11 +61,12 @@ class ChatTemplate:
         return {BEGIN: model.bos_id(), END: model.eos_id(), ROLE: model.vocab_size(), TEXT: model.vocab_size() + 1}
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate, part_tokens: int = 32_768) -> DataFrame:
-    """From rows of ``conv_id, turn, role, text`` to ``conv_id, start, ids, loss_mask``, with a mask byte per id.
+def format_conversations(turns: DataFrame, template: ChatTemplate, max_turns: int = MAX_ROW_TURNS) -> DataFrame:
+    """From rows of ``conv_id, turn, role, text`` to each conversation's ``ids`` and ``loss_mask``, a byte per id.
 
-    A conversation is one row, unless it exceeds ``part_tokens``. Then it goes on in further rows, which begin
-    with a turn and have ``start`` ids before them, so that no row grows without bound and nothing is cut off.
+    A conversation is one row, which ``is_whole``, unless it has over ``max_turns`` turns. Then it is spread over
+    tasks by its turn numbers and goes on in further rows, in the order of ``band`` and ``part``. Each row is a
+    sequence of its own that begins with ``<s>``, and nothing is cut off.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are a turn each. Rows without a ``conv_id`` are one conversation. Other columns are ignored,
@@ -74,68 +77,65 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_tokens:
         F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("turn"),
         *[text_or_empty(name).alias(name) for name in ("role", "text")],
     )
-    schema = "conv_id long, turn long, role string, text string, ids binary, loss_mask binary, n_tokens long"
-    encoded = save_step(turns.mapInArrow(partial(_assemble_turns, template), schema))
-    band = F.expr(f"turn DIV {BAND_TURNS}")
-    placed = with_running(encoded, ["conv_id"], ["turn", "role", "text"], band, {"before": sum_before("n_tokens")})
-
-    in_order = F.sort_array(F.collect_list(F.struct("before", "ids", "loss_mask")))
-    parts = placed.groupBy("conv_id", F.expr(f"before DIV {part_tokens} AS part")).agg(in_order.alias("turns"))
-    is_first = F.col("part") == 0
-    opening = {"ids": np.array(template.reserved[BEGIN], ID_TYPE).tobytes(), "loss_mask": b"\0"}
-    return parts.select(
-        "conv_id",
-        F.when(is_first, 0).otherwise(F.col("turns")[0]["before"] + 1).alias("start"),
-        *[
-            F.concat(F.when(is_first, F.lit(first)).otherwise(F.lit(b"")), _end_to_end(f"turns.{name}")).alias(name)
-            for name, first in opening.items()
-        ],
-    )
+
+    def formatted(rows: DataFrame, is_whole: bool) -> DataFrame:
+        rows = rows.withColumn("band", F.expr("0L" if is_whole else f"turn DIV {max_turns}"))
+        rows = rows.repartition(task_count(rows), "conv_id", "band")
+        rows = rows.sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "band", "role", "text")
+        rows = rows.mapInArrow(partial(_assemble, template, max_turns), from_arrow_schema(FORMATTED))
+        return rows.withColumn("is_whole", F.lit(is_whole))
+
+    usual, huge = split_by_group_size(turns, ["conv_id"], max_turns, spread_by=["turn"])
+    return formatted(usual, True) if huge is None else formatted(usual, True).union(formatted(huge, False))
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Decode each row of ``format_conversations`` from its ids and mask alone.
 
-    Gives ``conv_id``, ``start``, the ``turns`` as role and text, the ``loss_text`` under the mask, both
+    Gives ``conv_id``, ``band``, ``part``, the ``turns`` as role and text, the ``loss_text`` under the mask, both
     unescaped, and the ``rendered`` text with its markers and escapes.
     """
     turns = "turns array<struct<role: string, text: string>>"
-    schema = f"conv_id long, start long, {turns}, loss_text string, rendered string"
-    return formatted.select("conv_id", "start", "ids", "loss_mask").mapInArrow(partial(_read_back, template), schema)
+    schema = f"conv_id long, band long, part long, {turns}, loss_text string, rendered string"
+    rows = formatted.select("conv_id", "band", "part", "ids", "loss_mask")
+    return rows.mapInArrow(partial(_read_back, template), schema)
 
 
-def _end_to_end(values: str) -> Column:
-    """The concatenation of an array of binary values; the casts only relabel bytes."""
-    return F.concat_ws("", F.col(values).cast("array<string>")).cast("binary")
+def _assemble(template: ChatTemplate, max_turns: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    reserved, encode = template.reserved, template.tokenizer.encode
 
+    @lru_cache
+    def header(role: str) -> list[int]:
+        return [reserved[ROLE], *encode([escape(role)])[0], reserved[TEXT]]
 
-def _assemble_turns(template: ChatTemplate, batches: Batches) -> Iterator[pa.RecordBatch]:
-    role_id, text_id, end_id = ([template.reserved[marker]] for marker in (ROLE, TEXT, END))
-    for batch in slices(batches, "text", SLICE_BYTES):
-        roles, texts = batch["role"].to_pylist(), batch["text"].to_pylist()
-        encoded = (template.tokenizer.encode([escape(each) for each in column]) for column in (roles, texts))
-        segments = [part for role, text in zip(*encoded) for part in (role_id + role + text_id, text + end_id)]
-        ids, bounds = flat_values(ids_column(segments), ID_TYPE)
-        offsets, text_starts = bounds[::2], bounds[1::2]
+    def sequence(roles: Sequence[str], texts: Sequence[str]) -> tuple[bytes, bytes]:
+        segments = [[reserved[BEGIN]]]
+        for role, ids in zip(roles, encode(list(map(escape, texts)))):
+            segments += [header(role), [*ids, reserved[END]]]
 
         # The mask is the prefix sum of a step up where a trained text starts and a step down after its end.
-        trained = np.array([role in template.loss_roles for role in roles])
-        steps = np.zeros(len(ids) + 1, np.int8)
-        steps[text_starts[trained]], steps[offsets[1:][trained]] = 1, -1
-        added = {
-            "ids": binary_column(ids, offsets),
-            "loss_mask": binary_column(np.cumsum(steps, dtype=np.int8), offsets),
-            "n_tokens": np.diff(offsets),
-        }
-        yield pa.record_batch({name: batch[name] for name in batch.schema.names} | added)
+        bounds, trained = offsets_of(list(map(len, segments))), [role in template.loss_roles for role in roles]
+        steps = np.zeros(bounds[-1] + 1, np.int8)
+        steps[bounds[2::2][trained]], steps[bounds[3::2][trained]] = 1, -1
+        return np.fromiter(chain(*segments), ID_TYPE).tobytes(), np.cumsum(steps[:-1], dtype=np.int8).tobytes()
+
+    def sequences() -> Iterator[tuple]:
+        turns = (turn for batch in slices(batches, "text", SLICE_BYTES) for turn in zip(*batch.to_pydict().values()))
+        for key, own in groupby(turns, lambda turn: turn[:2]):
+            for number, part in enumerate(batched(own, max_turns)):
+                yield *key, number, *sequence(*list(zip(*part))[2:])
+
+    for rows in batched(sequences(), ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*rows)), schema=FORMATTED)
 
 
 def _read_back(template: ChatTemplate, batches: Batches) -> Iterator[pa.RecordBatch]:
     markers = {reserved: marker for marker, reserved in template.reserved.items()}
+    is_marker = np.isin(np.arange(max(markers) + 1), list(markers))
 
     def segments(ids: np.ndarray) -> list[tuple[str, str]]:
         """Each marker with the still escaped text before it."""
-        places = [-1, *np.flatnonzero(np.isin(ids, list(markers))).tolist()]
+        places = [-1, *np.flatnonzero(is_marker[ids]).tolist()]
         return [(template.tokenizer.decode(ids[last + 1 : at]), markers[ids[at]]) for last, at in pairwise(places)]
 
     for batch in slices(batches, "ids", SLICE_BYTES):
@@ -148,4 +148,4 @@ def _read_back(template: ChatTemplate, batches: Batches) -> Iterator[pa.RecordBa
             loss_texts.append("".join(unescape(text) for text, _ in trained))
             rendered.append("".join(text + marker for text, marker in whole))
         decoded = {"turns": turns, "loss_text": loss_texts, "rendered": rendered}
-        yield pa.record_batch({"conv_id": batch["conv_id"], "start": batch["start"]} | decoded)
+        yield pa.record_batch({name: batch[name] for name in ("conv_id", "band", "part")} | decoded)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,7 +34,7 @@ def test_markers_are_spliced_in_and_only_answers_are_trained_on(spark, template,
     user, assistant, question, answer = piece_library.encode(["user", "assistant", "Hello", "Hi <\\/s>"])
     prompt = [1, 32_000, *user, 32_001, *question, 2, 32_000, *assistant, 32_001]
     mask = bytes([0] * len(prompt) + [1] * (len(answer) + 1))
-    assert_same_rows(formatted, [(1, 0, packed([*prompt, *answer, 2]), mask)])
+    assert_same_rows(formatted, [(1, 0, 0, packed([*prompt, *answer, 2]), mask, True)])
     rendered = "<s><|role|>user<|text|>Hello</s><|role|>assistant<|text|>Hi <\\/s></s>"
     assert read_back(formatted, template).first().rendered == rendered
 
@@ -59,10 +57,10 @@ def test_odd_turns_come_back_exactly_and_in_order(spark, template):
 
 
 def test_a_huge_conversation_goes_on_in_further_rows(spark, template):
-    rows = [(1, number, ("user", "assistant")[number % 2], str(number)) for number in range(5_000)]
-    whole = format_conversations(turns(spark, rows), template, part_tokens=10**6).first()
-    parts = sorted(format_conversations(turns(spark, rows), template, part_tokens=1_000).collect())
-    assert len(parts) > 10 and max(len(part.loss_mask) for part in parts) < 1_020
-    assert [part.start for part in parts] == [0, *accumulate(len(part.loss_mask) for part in parts[:-1])]
-    assert b"".join(part.ids for part in parts) == whole.ids
-    assert b"".join(part.loss_mask for part in parts) == whole.loss_mask
+    huge = [(1, number, ("user", "assistant")[number % 2], str(number)) for number in range(-150, 900)]
+    huge += [(1, None, "user", "again")] * 250
+    formatted = format_conversations(turns(spark, [*huge, (2, 0, "a", "b"), (2, 999, "c", "d")]), template, 100)
+    assert_same_rows(formatted.where("is_whole").select("conv_id"), [(2,)])
+    parts = sorted(read_back(formatted.where("NOT is_whole"), template).collect())
+    assert all(len(part.turns) <= 100 and part.rendered.startswith("<s>") for part in parts)
+    assert [tuple(turn) for part in parts for turn in part.turns] == [turn[2:] for turn in huge]
