@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from marketgauge.llm.corpus import one_row_per_id
 from marketgauge.llm.tiles import Tile, compare_tiles, deal_tiles
 from marketgauge.operators.joins import salted_join
 from marketgauge.runtime.batches import Batches
-from marketgauge.runtime.workspace import save_step, scratch_tables
+from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
+MEMBER = "node long, dimensions int, table int, bucket long"
 BUCKET = ["dimensions", "table", "bucket"]
 # A cell is this many times as wide as the distance at the threshold.
 CELL_WIDTH = 4.0
@@ -32,12 +33,15 @@ CHANCE_NEIGHBOURS = 32
 # Factors are rounded to this grid. Their sums are then exact, so every task finds the same bucket for a vector.
 GRID = 2.0**-20
 HASHED_ROWS = 2_048
+# Every table shuffles a copy of the vectors, so only this many are on disk at a time.
+TABLES_PER_PASS = 12
 
 
 @dataclass(frozen=True)
 class StableHashes:
     """``n_tables`` hash functions, each made of ``n_projections`` values ``floor((a . x + b) / width)``."""
 
+    threshold: float
     width: float
     n_projections: int
     n_tables: int
@@ -52,21 +56,22 @@ class StableHashes:
         near, unrelated = _collision_chance(width / radius), _collision_chance(width / math.sqrt(2))
         n_projections = max(1, math.ceil(math.log(max(n_vectors, 1) / CHANCE_NEIGHBOURS, 1 / unrelated)))
         n_tables = math.ceil(math.log(miss_probability) / math.log1p(-(near**n_projections)))
-        return cls(width, n_projections, n_tables, seed)
+        return cls(threshold, width, n_projections, n_tables, seed)
 
-    def buckets(self, unit_vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each vector (row) in each table (column)."""
+    def buckets(self, unit_vectors: np.ndarray, tables: range) -> np.ndarray:
+        """The bucket of each vector (row) in each of some tables (column)."""
+        own = slice(tables.start * self.n_projections, tables.stop * self.n_projections)
         directions, shifts = self._projections(unit_vectors.shape[1])
-        cells = np.floor((_on_grid(unit_vectors) @ directions + shifts) / self.width).astype(np.int64).view(np.uint64)
-        buckets = np.ones((len(cells), self.n_tables), np.uint64)
-        for projection in np.hsplit(cells, self.n_projections):
-            buckets = mix(buckets, projection)
+        cells = np.floor((_on_grid(unit_vectors) @ directions[own].T + shifts[own]) / self.width).astype(np.int64)
+        buckets = np.ones((len(cells), len(tables)), np.uint64)
+        for projection in range(self.n_projections):
+            buckets = mix(buckets, cells[:, projection :: self.n_projections].view(np.uint64))
         return buckets.view(np.int64)
 
     def _projections(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
         if dimensions not in self._drawn:
             random, count = np.random.default_rng([self.seed, dimensions]), self.n_tables * self.n_projections
-            directions = _on_grid(random.standard_normal((dimensions, count)))
+            directions = _on_grid(random.standard_normal((count, dimensions)))
             self._drawn[dimensions] = directions, random.uniform(0, self.width, count)
         return self._drawn[dimensions]
 
@@ -93,11 +98,9 @@ def embedding_groups(
         copies = vectors.where(is_usable).groupBy("embedding")
         distinct = save(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         hashes = StableHashes.sized_for(distinct.count(), threshold, miss_probability, seed)
-        members = save(distinct.mapInArrow(partial(_hash, hashes), "node long, dimensions int, table int, bucket long"))
-
-        tiles = deal_tiles(members, BUCKET, "node", block_rows, save).join(distinct, "node")
-        link = partial(_link, hashes, threshold)
-        found = save(compare_tiles(tiles, BUCKET, link, "node long, other long, n_links long"))
+        tables = range(hashes.n_tables)
+        passes = [tables[at : at + TABLES_PER_PASS] for at in tables[::TABLES_PER_PASS]]
+        found = reduce(DataFrame.union, [_search(distinct, hashes, some, block_rows, save) for some in passes])
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = distinct.join(degrees, "node", "left").join(smallest_reachable(found, save), "node", "left")
         groups = save(groups.where("copies > 1 OR n_links > 0"))
@@ -110,24 +113,30 @@ def embedding_groups(
         return save_step(labelled).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _hash(hashes: StableHashes, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _search(distinct: DataFrame, hashes: StableHashes, tables: range, block_rows: int, save: Save) -> DataFrame:
+    """The links that these tables are the first to find, as rows of ``_link``."""
+    with scratch_tables(distinct.sparkSession) as save_briefly:
+        members = save_briefly(distinct.mapInArrow(partial(_hash, hashes, tables), MEMBER))
+        tiles = deal_tiles(members, BUCKET, "node", block_rows, save_briefly).join(distinct, "node")
+        return save(compare_tiles(tiles, BUCKET, partial(_link, hashes), "node long, other long, n_links long"))
+
+
+def _hash(hashes: StableHashes, tables: range, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in (whole.slice(at, HASHED_ROWS) for whole in batches for at in range(0, len(whole), HASHED_ROWS)):
         lengths = batch["embedding"].value_lengths().to_numpy()
         for dimensions in np.unique(lengths):
             rows = batch.filter(lengths == dimensions)
             vectors, norms = _with_norms(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
-            buckets = hashes.buckets(vectors / norms[:, None]).ravel()
+            buckets = hashes.buckets(vectors / norms[:, None], tables).ravel()
             yield pa.record_batch({
-                "node": np.repeat(rows["node"].to_numpy(), hashes.n_tables),
+                "node": np.repeat(rows["node"].to_numpy(), len(tables)),
                 "dimensions": np.full(len(buckets), dimensions, np.int32),
-                "table": np.tile(np.arange(hashes.n_tables, dtype=np.int32), len(rows)),
+                "table": np.tile(np.array(tables, np.int32), len(rows)),
                 "bucket": buckets,
             })
 
 
-def _link(
-    hashes: StableHashes, threshold: float, batch: pa.RecordBatch, tiles: Iterator[Tile]
-) -> Iterator[dict[str, np.ndarray]]:
+def _link(hashes: StableHashes, batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
     """For each vector with links in a tile: how many, and the smallest ``other`` vector that they lead to."""
     values, offsets = batch["embedding"].values.to_numpy(), batch["embedding"].offsets.to_numpy()
     nodes, copies, tables = (batch[name].to_numpy() for name in ("node", "copies", "table"))
@@ -136,14 +145,14 @@ def _link(
         vectors, norms = _with_norms(values[offsets[tile.start] : offsets[tile.stop]].reshape(len(nodes[tile]), -1))
         n_rows, first_column = rows.stop - tile.start, columns.start - tile.start
         cosines = vectors[:n_rows] @ vectors[first_column:].T / np.outer(norms[:n_rows], norms[first_column:])
-        left, right = np.nonzero(cosines >= threshold)
+        left, right = np.nonzero(cosines >= hashes.threshold)
         once = left < right + first_column
         if not once.any():
             continue
         left, right = left[once], right[once] + first_column
 
         # A pair counts only in the first table that brings it together.
-        for earlier in hashes.buckets(vectors / norms[:, None]).T[: tables[tile.start]]:
+        for earlier in hashes.buckets(vectors / norms[:, None], range(tables[tile.start])).T:
             apart = earlier[left] != earlier[right]
             left, right = left[apart], right[apart]
         if len(left):

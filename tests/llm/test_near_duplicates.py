@@ -120,6 +120,7 @@ def test_the_tables_keep_their_recall_and_small_buckets_at_any_size(n_vectors):
     draw, hashes = np.random.default_rng(4), StableHashes.sized_for(n_vectors, 0.95, miss_probability=0.01)
     vectors = draw.standard_normal((2_000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    buckets, partners = hashes.buckets(vectors), np.array([turned(vector, 0.95, draw) for vector in vectors])
-    assert (buckets == hashes.buckets(partners)).any(axis=1).mean() > 0.97
+    partners = np.array([turned(vector, 0.95, draw) for vector in vectors])
+    buckets, theirs = (hashes.buckets(each, range(hashes.n_tables)) for each in (vectors, partners))
+    assert (buckets == theirs).any(axis=1).mean() > 0.97
     assert (buckets[1:] == buckets[:-1]).mean() <= 100 / n_vectors + 1e-5
