@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketgauge.runtime.session import send_with_tasks
 
@@ -19,9 +18,11 @@ def without_repeats(deliveries: DataFrame) -> DataFrame:
     """The first delivery of each interview id and revision.
 
     On a stream, ``dropDuplicates`` shuffles every row, so a device that resends one interview endlessly would
-    flood a single task. Repeats are therefore thinned out within each task first.
+    flood a single task. Repeats are therefore thinned out within each task first. Streams have no built-in way
+    to do that; only the two key columns leave the JVM for it.
     """
-    return deliveries.mapInArrow(_thin_out, deliveries.schema).dropDuplicates(VERSION)
+    is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()
+    return deliveries.where(is_first(*VERSION)).dropDuplicates(VERSION)
 
 
 def first_reports(deliveries: DataFrame, *required: str) -> DataFrame:
@@ -29,7 +30,6 @@ def first_reports(deliveries: DataFrame, *required: str) -> DataFrame:
     return without_repeats(deliveries.where("revision = 1").dropna(subset=list(required)))
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(np.column_stack([batch[name] for name in VERSION]), axis=0, return_index=True)
-        yield batch.take(firsts)
+def _first_in_batch(ids: pa.Array, revisions: pa.Array) -> pa.Array:
+    _, firsts = np.unique(np.column_stack([ids, revisions]), axis=0, return_index=True)
+    return pa.array(np.isin(np.arange(len(ids)), firsts))
