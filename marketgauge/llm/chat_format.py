@@ -102,16 +102,17 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _assemble(template: ChatTemplate, max_turns: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    reserved, encode = template.reserved, template.tokenizer.encode
+    # Text by text: for a list, however short, the library starts a thread.
+    reserved, encode = template.reserved, template.tokenizer.model.encode
 
     @lru_cache
     def header(role: str) -> list[int]:
-        return [reserved[ROLE], *encode([escape(role)])[0], reserved[TEXT]]
+        return [reserved[ROLE], *encode(escape(role)), reserved[TEXT]]
 
     def sequence(roles: Sequence[str], texts: Sequence[str]) -> tuple[bytes, bytes]:
         segments = [[reserved[BEGIN]]]
-        for role, ids in zip(roles, encode(list(map(escape, texts)))):
-            segments += [header(role), [*ids, reserved[END]]]
+        for role, text in zip(roles, texts):
+            segments += [header(role), [*encode(escape(text)), reserved[END]]]
 
         # The mask is the prefix sum of a step up where a trained text starts and a step down after its end.
         bounds, trained = offsets_of(list(map(len, segments))), [role in template.loss_roles for role in roles]
