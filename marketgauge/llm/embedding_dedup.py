@@ -2,6 +2,9 @@
 
 On unit vectors a cosine threshold is a distance. Each of several tables puts a vector into the bucket given by
 a few quantised Gaussian projections, and only vectors that share a bucket have their cosine computed.
+
+The tables do not hold the vectors, but 32 bytes of signs of further projections (Charikar, 2002). These tell
+chance neighbours apart, so a vector is fetched only to the buckets where it may have a link.
 """
 
 from __future__ import annotations
@@ -16,16 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.llm.arrays import mix
+from marketgauge.llm.arrays import binary_column, flat_values, list_column, mix
 from marketgauge.llm.components import local_roots, smallest_reachable
 from marketgauge.llm.corpus import one_row_per_id
-from marketgauge.llm.tiles import Tile, compare_tiles, deal_tiles
+from marketgauge.llm.tiles import Tile, compare_tiles, screen_tiles, tile_crowded
 from marketgauge.operators.joins import salted_join
 from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
-MEMBER = "node long, dimensions int, table int, bucket long"
-BUCKET = ["dimensions", "table", "bucket"]
+HASHED = "node long, dimensions int, met long, signs binary, buckets array<long>"
+BUCKET = ["bucket", "table", "dimensions"]
 # A cell is this many times as wide as the distance at the threshold.
 CELL_WIDTH = 4.0
 # Projections are added until about this many unrelated vectors share a vector's bucket.
@@ -33,8 +36,13 @@ CHANCE_NEIGHBOURS = 32
 # Factors are rounded to this grid. Their sums are then exact, so every task finds the same bucket for a vector.
 GRID = 2.0**-20
 HASHED_ROWS = 2_048
-# Every table shuffles a copy of the vectors, so only this many are on disk at a time.
+# Every table shuffles a copy of the signs, so only this many are on disk at a time.
 TABLES_PER_PASS = 12
+SIGN_WORDS, WORD_BITS = 4, 64
+# The part of the allowed misses that goes to the sign test; the tables get the rest.
+SIGN_SHARE = 0.1
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -76,12 +84,47 @@ class StableHashes:
         return self._drawn[dimensions]
 
 
+@dataclass(frozen=True)
+class SignTest:
+    """Rules out pairs with over ``limits[n]`` differing bits in the first ``n + 1`` words of their signatures."""
+
+    limits: tuple[int, ...]
+    seed: int
+
+    @classmethod
+    def sized_for(cls, threshold: float, miss_probability: float, seed: int = 0) -> SignTest:
+        """A pair at the threshold fails that rarely. A bit differs with the chance of the pair's angle over pi."""
+        chance = max(math.acos(threshold), 0.01) / math.pi
+        limits = []
+        for n_bits in range(WORD_BITS, (SIGN_WORDS + 1) * WORD_BITS, WORD_BITS):
+            exactly = [math.comb(n_bits, n) * chance**n * (1 - chance) ** (n_bits - n) for n in range(n_bits + 1)]
+            more_than = np.cumsum(exactly[:0:-1])[::-1]
+            limits.append(int(np.count_nonzero(more_than > miss_probability / SIGN_WORDS)))
+        return cls(tuple(limits), seed)
+
+    def signatures(self, unit_vectors: np.ndarray) -> np.ndarray:
+        """For each vector (row), on which side of some random planes it lies. They are not those of the tables."""
+        dimensions = unit_vectors.shape[1]
+        planes = np.random.default_rng([self.seed, dimensions, 1]).standard_normal((dimensions, SIGN_WORDS * WORD_BITS))
+        return np.packbits(_on_grid(unit_vectors) @ _on_grid(planes) > 0, axis=1).view(np.uint64)
+
+    def passing(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> Pairs:
+        """Of the pairs ``signatures[left]`` and ``signatures[right]``, those that stay within every limit."""
+        differing = np.zeros(len(left), np.int16)
+        for word, limit in zip(signatures.T, self.limits):
+            differing += np.bitwise_count(word[left] ^ word[right])
+            close = np.flatnonzero(differing <= limit)
+            left, right, differing = left[close], right[close], differing[close]
+        return left, right
+
+
 def embedding_groups(
     embeddings: DataFrame, threshold: float = 0.95, miss_probability: float = 1e-4, block_rows: int = 512, seed: int = 0
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors are linked if their cosine, in double precision, reaches ``threshold``; no other pair is. The
+    Vectors are linked if their cosine, in double precision, reaches ``threshold``; no other pair is. A pair on
+    the threshold is missed with at most ``miss_probability``, by the tables and the sign test together. The
     component is the smallest id that links lead to, and that vector is kept. Equal vectors are hashed and
     compared once, and count as often as they occur.
 
@@ -97,10 +140,11 @@ def embedding_groups(
     with scratch_tables(embeddings.sparkSession) as save:
         copies = vectors.where(is_usable).groupBy("embedding")
         distinct = save(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        hashes = StableHashes.sized_for(distinct.count(), threshold, miss_probability, seed)
+        hashes = StableHashes.sized_for(distinct.count(), threshold, (1 - SIGN_SHARE) * miss_probability, seed)
+        signs = SignTest.sized_for(threshold, SIGN_SHARE * miss_probability, seed)
         tables = range(hashes.n_tables)
         passes = [tables[at : at + TABLES_PER_PASS] for at in tables[::TABLES_PER_PASS]]
-        found = reduce(DataFrame.union, [_search(distinct, hashes, some, block_rows, save) for some in passes])
+        found = reduce(DataFrame.union, [_search(distinct, hashes, signs, some, block_rows, save) for some in passes])
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = distinct.join(degrees, "node", "left").join(smallest_reachable(found, save), "node", "left")
         groups = save(groups.where("copies > 1 OR n_links > 0"))
@@ -113,29 +157,43 @@ def embedding_groups(
         return save_step(labelled).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _search(distinct: DataFrame, hashes: StableHashes, tables: range, block_rows: int, save: Save) -> DataFrame:
+def _search(
+    distinct: DataFrame, hashes: StableHashes, signs: SignTest, tables: range, block_rows: int, save: Save
+) -> DataFrame:
     """The links that these tables are the first to find, as rows of ``_link``."""
     with scratch_tables(distinct.sparkSession) as save_briefly:
-        members = save_briefly(distinct.mapInArrow(partial(_hash, hashes, tables), MEMBER))
-        tiles = deal_tiles(members, BUCKET, "node", block_rows, save_briefly).join(distinct, "node")
-        return save(compare_tiles(tiles, BUCKET, partial(_link, hashes), "node long, other long, n_links long"))
+        hashed = save_briefly(distinct.mapInArrow(partial(_hash, hashes, signs, tables), HASHED))
+        members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+        members = members.withColumn("table", F.col("table") + tables.start)
+        # Vectors with the same ``met`` have been compared already, which in the first table none have.
+        members = members.withColumn("met", F.when(F.col("table") > 0, F.col("met")).otherwise(F.col("node")))
+        tiles = tile_crowded(members, BUCKET, "node", block_rows, save_briefly)
+        hopeful = screen_tiles(tiles, BUCKET, partial(_screen, signs)).drop("met", "signs").join(distinct, "node")
+        return save(compare_tiles(hopeful, BUCKET, partial(_link, hashes), "node long, other long, n_links long"))
 
 
-def _hash(hashes: StableHashes, tables: range, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _hash(hashes: StableHashes, signs: SignTest, tables: range, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in (whole.slice(at, HASHED_ROWS) for whole in batches for at in range(0, len(whole), HASHED_ROWS)):
         lengths = batch["embedding"].value_lengths().to_numpy()
         for dimensions in np.unique(lengths):
             rows = batch.filter(lengths == dimensions)
             vectors, norms = _with_norms(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
-            buckets = hashes.buckets(vectors / norms[:, None], tables).ravel()
+            unit_vectors, places = vectors / norms[:, None], np.arange(len(rows) + 1)
             yield pa.record_batch({
-                "node": np.repeat(rows["node"].to_numpy(), len(tables)),
-                "dimensions": np.full(len(buckets), dimensions, np.int32),
-                "table": np.tile(np.array(tables, np.int32), len(rows)),
-                "bucket": buckets,
+                "node": rows["node"],
+                "dimensions": np.full(len(rows), dimensions, np.int32),
+                "met": hashes.buckets(unit_vectors, range(1)).ravel(),
+                "signs": binary_column(signs.signatures(unit_vectors).ravel(), places * SIGN_WORDS),
+                "buckets": list_column(hashes.buckets(unit_vectors, tables).ravel(), places * len(tables)),
             })
 
 
+def _screen(signs: SignTest, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Pairs:
+    met, signatures = batch["met"].to_numpy(), flat_values(batch["signs"], np.uint64)[0].reshape(-1, SIGN_WORDS)
+    is_new = met[left] != met[right]
+    return signs.passing(signatures, left[is_new], right[is_new])
+
+
 def _link(hashes: StableHashes, batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
     """For each vector with links in a tile: how many, and the smallest ``other`` vector that they lead to."""
     values, offsets = batch["embedding"].values.to_numpy(), batch["embedding"].offsets.to_numpy()
@@ -155,6 +213,8 @@ def _link(hashes: StableHashes, batch: pa.RecordBatch, tiles: Iterator[Tile]) ->
         for earlier in hashes.buckets(vectors / norms[:, None], range(tables[tile.start])).T:
             apart = earlier[left] != earlier[right]
             left, right = left[apart], right[apart]
+            if not len(left):
+                break
         if len(left):
             ids, ranks = np.unique(nodes[tile], return_inverse=True)
             n_links = np.bincount(ranks[np.append(left, right)], copies[tile][np.append(right, left)], len(ids))

@@ -11,15 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import salted_join
+from marketgauge.llm.arrays import even_ranges, offsets_of, places_within
+from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.runtime.batches import Batches, group_offsets, whole_groups
 from marketgauge.runtime.limits import task_count
 from marketgauge.runtime.workspace import Save
 
+# Pairs that are screened together; so many stay in the processor's cache.
+CACHED_PAIRS = 1 << 15
+
 Tile = tuple[slice, slice]
+# Of the pairs of a batch's rows, given as two arrays, those that may be links.
+Screen = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def deal_tiles(
@@ -45,14 +51,40 @@ def deal_tiles(
     mixed_blocks, main_blocks = F.ceil((F.col("n") - n_apart) / block_rows), F.ceil(n_apart / block_rows)
     draw = F.xxhash64(member)
     block = F.when(is_apart, mixed_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, mixed_blocks))
-    partners = F.sequence(F.lit(0), mixed_blocks + F.when(is_apart, 0).otherwise(main_blocks) - 1)
-    return sized.select(*members.columns, block.alias("block"), F.explode(partners).alias("partner")).selectExpr(
-        *members.columns,
+    return _in_tiles(sized, members.columns, block, mixed_blocks + F.when(is_apart, 0).otherwise(main_blocks))
+
+
+def tile_crowded(members: DataFrame, bucket: Sequence[str], member: str, block_rows: int, save: Save) -> DataFrame:
+    """Like ``deal_tiles``, for when few members are alone: every bucket stays, and only crowded ones are looked up."""
+    crowded = save(members.groupBy(*bucket).agg(F.count("*").alias("n")).where(F.col("n") > block_rows))
+    n_blocks = F.ceil(F.coalesce("n", F.lit(1)) / block_rows)
+    sized = lookup(members, crowded, bucket, [member])
+    return _in_tiles(sized, members.columns, F.pmod(F.xxhash64(member), n_blocks), n_blocks)
+
+
+def _in_tiles(rows: DataFrame, columns: Sequence[str], block: Column, n_partners: Column) -> DataFrame:
+    partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
+    return rows.select(*columns, block.alias("block"), partner.alias("partner")).selectExpr(
+        *columns,
         "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile",
         "int(block > partner) AS side",
     )
 
 
+def screen_tiles(dealt: DataFrame, bucket: Sequence[str], screen: Screen) -> DataFrame:
+    """The rows that pass ``screen`` with any partner in their tile. Many small tiles are screened in one step."""
+    keys = [*bucket, "tile"]
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, keys):
+            has_partner = np.zeros(len(batch), bool)
+            for pairs in _pairs_of(batch, keys):
+                has_partner[np.concatenate(screen(batch, *pairs))] = True
+            yield batch.filter(has_partner)
+
+    return _by_tile(dealt, keys).mapInArrow(run, dealt.schema)
+
+
 def compare_tiles(
     dealt: DataFrame,
     bucket: Sequence[str],
@@ -70,7 +102,23 @@ def compare_tiles(
             if found := list(compare(batch, _tiles_of(batch, keys))):
                 yield pa.record_batch({name: np.concatenate([part[name] for part in found]) for name in found[0]})
 
-    return dealt.repartition(task_count(dealt), *keys).sortWithinPartitions(*keys, "side").mapInArrow(run, schema)
+    return _by_tile(dealt, keys).mapInArrow(run, schema)
+
+
+def _by_tile(dealt: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return dealt.repartition(task_count(dealt), *keys).sortWithinPartitions(*keys, "side")
+
+
+def _pairs_of(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with the later rows of a block that meets itself, or else with those on the tile's second side."""
+    bounds = (group_offsets(batch, names) for names in (keys, [*keys, "side"]))
+    tile_ends, side_ends = (np.repeat(offsets[1:], np.diff(offsets)) for offsets in bounds)
+    rows, meets_itself = np.arange(len(batch)), np.equal(*np.divmod(batch["tile"].to_numpy(), 1 << 32))
+    first_partners = np.where(meets_itself, rows + 1, side_ends)
+    n_partners = tile_ends - first_partners
+    for start, stop in even_ranges(offsets_of(n_partners), CACHED_PAIRS):
+        left = np.repeat(rows[start:stop], n_partners[start:stop])
+        yield left, first_partners[left] + places_within(n_partners[start:stop])
 
 
 def _tiles_of(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[Tile]:

@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 
 from marketgauge.llm.components import smallest_reachable
-from marketgauge.llm.embedding_dedup import StableHashes, embedding_groups
+from marketgauge.llm.embedding_dedup import SignTest, StableHashes, embedding_groups
 from marketgauge.llm.minhash_dedup import MinHash, near_duplicate_groups, surviving_pairs, without_loners
-from marketgauge.llm.tiles import deal_tiles
+from marketgauge.llm.tiles import deal_tiles, screen_tiles, tile_crowded
 from marketgauge.runtime.workspace import save_step, small_frame
 from tests.comparing import assert_same_rows
+from tests.event_log import recorded
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, documents, edited, numbered, prose, untidy, with_clashing_columns
 
@@ -42,6 +43,20 @@ def test_tiles_hold_each_open_pair_once_and_leave_a_huge_known_group_alone(spark
     assert met == Counter(frozenset(pair) for pair in combinations(groups, 2) if max(pair) >= 300)
 
 
+def test_screening_finds_partners_across_the_blocks_of_a_crowded_bucket_only_within_it(spark, either_limits):
+    def neighbours(batch, left, right):
+        nodes = batch["node"].to_numpy()
+        close = abs(nodes[left] - nodes[right]) <= 1
+        return left[close], right[close]
+
+    paired = [(1, node + step) for node in range(0, 100, 10) for step in (0, 1)] + [(2, 7), (2, 8)]
+    alone = [(1, node) for node in range(200, 400, 5)] + [(2, 201), (3, 9)]
+    members = small_frame(spark, paired + alone, "bucket long, node long")
+    dealt = tile_crowded(members, ["bucket"], "node", 8, save_step)
+    assert max(Counter((row.bucket, row.tile) for row in dealt.collect()).values()) < 30
+    assert_same_rows(screen_tiles(dealt, ["bucket"], neighbours).select("bucket", "node"), paired)
+
+
 def test_documents_are_grouped_as_by_comparing_all_pairs(spark):
     original, shared = prose(200, "original"), prose(60, "shared")
     drifting = [prose(150, "drift")]
@@ -115,6 +130,27 @@ def test_vectors_are_linked_and_counted_as_by_comparing_all_pairs(spark):
     assert_same_rows(found, brute_force.embedding_groups(vectors))
 
 
+def test_wide_vectors_are_not_shuffled_once_for_every_table(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    vectors = [vector / np.linalg.norm(vector) for vector in draw.standard_normal((600, 512))]
+    vectors += [turned(vector, 0.97, draw) for vector in vectors[:10]]
+    rows = [(number, vector.tolist()) for number, vector in enumerate(vectors)]
+    table = save_step(small_frame(spark, rows, "vec_id long, embedding array<double>"))
+    with recorded(spark, tmp_path / "events") as run:
+        dropped = embedding_groups(table).where("NOT kept").collect()
+    assert_same_rows(dropped, [(600 + number, 1, number, False) for number in range(10)])
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in run.tasks)
+    assert shuffled < 5 * np.array(vectors).nbytes
+
+
+@pytest.mark.parametrize("cosine, least, most", [(0.95, 0.99, 1), (0.99, 1, 1), (0.6, 0, 0.001), (0, 0, 0)])
+def test_the_sign_test_spares_links_and_rules_out_chance_neighbours(cosine, least, most):
+    draw, signs, rows = np.random.default_rng(6), SignTest.sized_for(0.95, miss_probability=0.01), np.arange(5_000)
+    vectors = [vector / np.linalg.norm(vector) for vector in draw.standard_normal((len(rows), 64))]
+    signatures = signs.signatures(np.array(vectors + [turned(vector, cosine, draw) for vector in vectors]))
+    assert least <= len(signs.passing(signatures, rows, rows + len(rows))[0]) / len(rows) <= most
+
+
 @pytest.mark.parametrize("n_vectors", [10**3, 10**6, 10**9])
 def test_the_tables_keep_their_recall_and_small_buckets_at_any_size(n_vectors):
     draw, hashes = np.random.default_rng(4), StableHashes.sized_for(n_vectors, 0.95, miss_probability=0.01)
