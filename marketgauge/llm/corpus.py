@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.operators.joins import fits_broadcast
+from marketgauge.runtime.workspace import materialize, save_step
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Make ``key`` identify a row. Rows without one are left out; of those sharing one, one stays.
 
     That is the row with the greatest ``content``, with a hash of all columns as the tie-break. Ids are counted
-    first, so a table that has no repeats is not shuffled.
+    first, and only the rows of repeated ones are shuffled, unless those ids are too many to be broadcast.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return rows
+    repeated = save_step(repeated)
+    if not fits_broadcast(repeated):
+        return _greatest_per_id(rows, key, content)
+    single, shared = (rows.join(F.broadcast(repeated), rows[key] == repeated[key], how) for how in ("anti", "semi"))
+    return single.union(materialize(_greatest_per_id(shared, key, content)))
+
+
+def _greatest_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     rank = F.struct(content, F.xxhash64(F.struct("*").cast("string")))
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
