@@ -75,6 +75,27 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return ranked.select("row", place.alias("place")).select("row.*", "place.*")
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """The rows that a trainer reads, from those of ``pack_documents``: one per sequence, of exactly ``capacity`` ids.
+
+    ``length`` counts the ``ids`` before the padding. ``doc_ids`` and ``offsets`` say whose piece begins where, so
+    that attention can be kept within a document. A sequence bounds its own group, and no pieces give no rows. One
+    that exceeds ``capacity`` is an error.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    too_long = F.raise_error(f"the pieces were packed for sequences of over {capacity} tokens")
+    return sequences.select(
+        "sequence_id",
+        "length",
+        F.when(F.col("length") > capacity, too_long).otherwise(padded).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.offset").alias("offsets"),
+    )
+
+
 def _place(plan: list[Filling], length: Column, rank: Column) -> Column:
     """The ``sequence_id`` and ``offset`` of the slot that the plan has for the n-th piece of a length."""
     runs = []

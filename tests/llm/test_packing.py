@@ -9,8 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from marketgauge.llm.packing import pack_documents, pack_pieces
+from marketgauge.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from marketgauge.llm.packing_plan import best_fit, equal_groups, plan_sequences
 from marketgauge.runtime.workspace import small_frame
 from tests.comparing import assert_same_rows
@@ -88,3 +89,16 @@ def test_repeated_pieces_get_a_place_each_and_impossible_ones_are_refused(spark)
     assert len(placed) == 8 and assert_gapless(placed, 10) == 3 and placed[0].band == "extra"
     with pytest.raises(ValueError, match="3 pieces are not from 1 to 10 tokens"):
         pack_pieces(pieces((1, 0, 11), (2, 0, 0), (3, 0, None), (4, 0, 10)), capacity=10)
+
+
+def test_sequences_hold_their_pieces_in_order_and_are_padded_but_never_cut(spark):
+    rows = [(7, 0, 1, 2, packed([70_000, 3])), (8, 0, 0, 1, packed([1])), (None, 1, 0, 4, packed([4, 5, 6, 7]))]
+    pieces = small_frame(spark, rows, "doc_id long, sequence_id long, offset long, length long, ids binary")
+    sequences = assemble_sequences(with_clashing_columns(pieces), capacity=4, pad_id=9).collect()
+    assert sorted(map(tuple, sequences)) == [
+        (0, 3, packed([1, 70_000, 3, 9]), [8, 7], [0, 1]),
+        (1, 4, packed([4, 5, 6, 7]), [None], [0]),
+    ]
+    assert assemble_sequences(pieces.limit(0)).collect() == []
+    with pytest.raises(PySparkException, match="over 3 tokens"):
+        assemble_sequences(pieces, capacity=3).collect()
