@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA --output OUT``.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null, empty and long texts, repeated rows, empty tables and further
@@ -7,16 +7,21 @@ columns are treated as each operator's docstring says.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgauge.llm.minhash_dedup import drop_near_duplicates
-from marketgauge.llm.packing import pack_documents
+from marketgauge.llm.packing import assemble_sequences, pack_documents
 from marketgauge.llm.personal_data import redact_personal_data
 from marketgauge.llm.quality import drop_low_quality
 from marketgauge.llm.queries import WORD_MODEL
 from marketgauge.llm.suffix_dedup import without_repeated_bytes
 from marketgauge.llm.tokenizer_files import load_tokenizer
-from marketgauge.runtime.files import unique_name
+from marketgauge.runtime.files import Folder, unique_name
+from marketgauge.runtime.session import build_session
 from marketgauge.runtime.workspace import output_folder
 from marketgauge.sources.tables import read_table
 
@@ -63,9 +68,32 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     folder, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not (folder / name).exists():
-            draft = folder / unique_name("_draft")
-            stage(spark, docs, sf_dir).write.parquet(str(draft))
-            draft.move_to(folder / name)
-        docs = spark.read.parquet(str(folder / name))
+        docs = _written_once(folder, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _written_once(folder: Folder, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if not (folder / name).exists():
+        draft = folder / unique_name("_draft")
+        compute().write.parquet(str(draft))
+        draft.move_to(folder / name)
+    return folder.spark.read.parquet(str(folder / name))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, write the padded sequences beside their tables, and print the rows of each table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the tables; a stopped run goes on in it")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default spark-submit decides")
+    options = parser.parse_args(arguments)
+
+    spark = build_session(options.master)
+    folder, pieces = Folder(spark, options.output), run(spark, options.data, options.output)
+    _written_once(folder, "sequences", partial(assemble_sequences, pieces))
+    for name in [*dict(STAGES), "sequences"]:
+        print(f"{name:<18}{spark.read.parquet(str(folder / name)).count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()
