@@ -115,7 +115,7 @@ def test_every_stage_takes_an_empty_table(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path, word_library):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path, word_library, capsys):
     # The mail address is made up for the test.
     original, notice, left, right = prose(200, "original"), prose(60, "notice"), prose(90, "left"), prose(90, "right")
     texts = {
@@ -142,3 +142,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path, wo
         assert ids == packed([*word_library.encode(text, add_special_tokens=False).ids, 0])
     assert_gapless(pieces, 2_048)
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(folder)), pieces)
+
+    corpus_pipeline.main([str(tmp_path), "--output", str(folder)])
+    assert ["near_duplicates", "4", "rows"] in [line.split() for line in capsys.readouterr().out.splitlines()]
+    sequences = {row.sequence_id: row.ids for row in spark.read.parquet(str(folder / "sequences")).collect()}
+    assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
