@@ -27,6 +27,7 @@ from marketgauge.schemas import INTERVIEWS, MARKET, SchemaError
 from marketgauge.sources.csv_files import rename_admin_keys
 from marketgauge.sources.geojson import read_boundary_layer, write_features
 from marketgauge.sources.sinks import write_table
+from marketgauge.sources.tables import keyed_by
 from marketgauge.sources.uploads import UploadStore, read_upload_files
 from marketgauge.streaming.job import Survey
 
@@ -73,8 +74,12 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any listed job on a data folder, and write its result to results/<job>."""
     job = JOBS[options.job]
-    arguments = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    write_table(job(spark, options.data, **arguments), Folder(spark, options.output) / "results", options.job)
+    taken = inspect.signature(job).parameters
+    if options.method != STANDARD and "method" not in taken:
+        raise SystemExit(f"marketgauge: {options.job} takes no --method")
+    arguments = {name: getattr(options, name) for name in ("output", "method") if name in taken}
+    with keyed_by(spark, options.keys):
+        write_table(job(spark, options.data, **arguments), Folder(spark, options.output) / "results", options.job)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = adaptable(backfill, "data")
     sub.add_argument("--rounds", nargs=2, type=int, metavar=("FIRST", "LAST"), help="all by default")
 
-    sub = command(run)
+    sub = adaptable(run)
     sub.add_argument("job", choices=JOBS, metavar="job")
     sub.add_argument("data")
 

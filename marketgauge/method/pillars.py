@@ -56,6 +56,9 @@ class Method:
         pillars = (replace(pillar, indicators=tuple(map(change, pillar.indicators))) for pillar in self.pillars)
         return replace(self, pillars=tuple(pillars))
 
+    def pillar(self, name: str) -> Pillar:
+        return {pillar.name: pillar for pillar in self.pillars}[name]
+
     def indicator(self, name: str) -> Indicator:
         return {indicator.name: indicator for indicator in self.indicators}[name]
 

@@ -19,7 +19,7 @@ from marketgauge.runtime.workspace import materialize, output_folder
 from marketgauge.schemas import MARKET
 from marketgauge.sources.ledger import Ledger
 from marketgauge.sources.sinks import score_csv_sink, write_table
-from marketgauge.sources.tables import read_spread
+from marketgauge.sources.tables import market_keys, read_spread
 from marketgauge.sources.uploads import (
     LINE,
     UploadStore,
@@ -42,10 +42,12 @@ def load_uploads(
     return records.select(*LINE, "status", *map(typed_cell, MARKET), "filled_fields", price_sum)
 
 
-def survey_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def survey_csv_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Load uploaded files with differing headers into one typed survey table, and quarantine the unreadable."""
     store = UploadStore(output_folder(spark, output) / "uploads")
-    return load_uploads(read_spread(spark, data_dir, "survey_csv_lines"), store)
+    return load_uploads(read_spread(spark, data_dir, "survey_csv_lines"), store, market_keys(spark), method.naming)
 
 
 def score_each_upload(lines: DataFrame, folder: Folder, method: Method, keys: Sequence[str]) -> DataFrame:
@@ -79,6 +81,9 @@ def score_uploads(
     return scores
 
 
-def score_survey_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_survey_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Go from survey CSV to score CSV for every uploaded file at once; a bad file stops no other."""
-    return score_uploads(read_spread(spark, data_dir, "survey_csv_lines"), output_folder(spark, output))
+    lines = read_spread(spark, data_dir, "survey_csv_lines")
+    return score_uploads(lines, output_folder(spark, output), method, market_keys(spark))

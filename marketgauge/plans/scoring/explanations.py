@@ -56,9 +56,9 @@ def change_drivers(interviews: DataFrame, method: Method = STANDARD) -> DataFram
     )
 
 
-def score_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_change_drivers(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Explain why each market's score moved since it was last surveyed, indicator by indicator."""
-    return change_drivers(current_interviews(spark, data_dir))
+    return change_drivers(current_interviews(spark, data_dir), method)
 
 
 def influence_of_interviews(interviews: DataFrame, method: Method = STANDARD) -> DataFrame:
@@ -91,6 +91,6 @@ def influence_of_interviews(interviews: DataFrame, method: Method = STANDARD) ->
     return rows.select("interview_id", *MARKET_ROUND, TOTAL, *named(results))
 
 
-def interview_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def interview_influence(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show how much each market's score hangs on each interview, so that those which blank or tip it come first."""
-    return influence_of_interviews(current_interviews(spark, data_dir))
+    return influence_of_interviews(current_interviews(spark, data_dir), method)

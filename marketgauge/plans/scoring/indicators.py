@@ -1,6 +1,6 @@
 """Each indicator and each pillar as a job of its own, over every delivered row of the survey.
 
-The questions, bands and points are in ``marketgauge.method.standard``.
+The questions, bands and points are those of ``marketgauge.method.standard``, unless a job is given another method.
 """
 
 from __future__ import annotations
@@ -8,115 +8,120 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgauge.functions.columns import named
-from marketgauge.method import standard
-from marketgauge.method.pillars import Pillar
+from marketgauge.method.pillars import Method
+from marketgauge.method.standard import STANDARD
 from marketgauge.plans.scoring.scorecard import Scorecard, indicator_scores, rate_markets
 from marketgauge.schemas import MARKET
 from marketgauge.sources.tables import read_interviews
 
 
-def access_physical(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rate(survey: DataFrame, indicator: str, method: Method) -> DataFrame:
+    return rate_markets(survey, method.indicator(indicator), naming=method.naming)
+
+
+def access_physical(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 8, by the share of vendors who report barriers to reaching it."""
-    return rate_markets(read_interviews(spark, data_dir), standard.ACCESS_PHYSICAL)
+    return _rate(read_interviews(spark, data_dir), "access_physical", method)
 
 
-def access_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_roads(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 4, by the share of vendors who report hazardous roads."""
-    return rate_markets(read_interviews(spark, data_dir), standard.ACCESS_ROADS)
+    return _rate(read_interviews(spark, data_dir), "access_roads", method)
 
 
-def access_social(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_social(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Give each market 2 points unless a vendor says that some groups are kept out."""
-    return rate_markets(read_interviews(spark, data_dir), standard.ACCESS_SOCIAL)
+    return _rate(read_interviews(spark, data_dir), "access_social", method)
 
 
-def access_safety(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_safety(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 3, by the share of vendors who report safety problems."""
-    return rate_markets(read_interviews(spark, data_dir), standard.ACCESS_SAFETY)
+    return _rate(read_interviews(spark, data_dir), "access_safety", method)
 
 
-def availability_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def availability_points(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, up to 3 per item, by the most common answer on each item's availability."""
-    return rate_markets(read_interviews(spark, data_dir), standard.ITEM_AVAILABILITY)
+    return _rate(read_interviews(spark, data_dir), "availability_points", method)
 
 
-def afford_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def afford_price(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 12, by how its median prices compare with the national medians."""
-    return rate_markets(read_interviews(spark, data_dir), standard.AFFORD_PRICE)
+    return _rate(read_interviews(spark, data_dir), "afford_price", method)
 
 
-def afford_finance(spark: SparkSession, data_dir: str) -> DataFrame:
+def afford_finance(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 9, by the share of vendors whose customers have money problems."""
-    return rate_markets(read_interviews(spark, data_dir), standard.AFFORD_FINANCE)
+    return _rate(read_interviews(spark, data_dir), "afford_finance", method)
 
 
-def afford_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def afford_price_volatility(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 6, by the share of vendors who call prices unstable."""
-    return rate_markets(read_interviews(spark, data_dir), standard.AFFORD_PRICE_VOLATILITY)
+    return _rate(read_interviews(spark, data_dir), "afford_price_volatility", method)
 
 
-def resilience_restock(spark: SparkSession, data_dir: str) -> DataFrame:
+def resilience_restock(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, up to 3 per stock item, by whether stock outlasts the time to restock."""
-    return rate_markets(read_interviews(spark, data_dir), standard.RESILIENCE_RESTOCK)
+    return _rate(read_interviews(spark, data_dir), "resilience_restock", method)
 
 
-def resilience_supplier_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def resilience_supplier_diversity(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 9, by how few vendors depend on one supplier in each category of goods."""
-    return rate_markets(read_interviews(spark, data_dir), standard.RESILIENCE_SUPPLIER_DIVERSITY)
+    return _rate(read_interviews(spark, data_dir), "resilience_supplier_diversity", method)
 
 
-def resilience_supply_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def resilience_supply_chain(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 12, by the share of vendors who have trouble getting supplies."""
-    return rate_markets(read_interviews(spark, data_dir), standard.RESILIENCE_SUPPLY_CHAIN)
+    return _rate(read_interviews(spark, data_dir), "resilience_supply_chain", method)
 
 
-def infra_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def infra_facilities(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 4, by the share of vendors who report unsafe buildings."""
-    return rate_markets(read_interviews(spark, data_dir), standard.INFRA_FACILITIES)
+    return _rate(read_interviews(spark, data_dir), "infra_facilities", method)
 
 
-def infra_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+def infra_storage(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 3, by the share of vendors without storage in the marketplace."""
-    return rate_markets(read_interviews(spark, data_dir), standard.INFRA_STORAGE)
+    return _rate(read_interviews(spark, data_dir), "infra_storage", method)
 
 
-def infra_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def infra_payment(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Rate each market, 0 to 3, by the share of vendors who accept more than cash."""
-    return rate_markets(read_interviews(spark, data_dir), standard.INFRA_PAYMENT)
+    return _rate(read_interviews(spark, data_dir), "infra_payment", method)
 
 
-def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_table(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show the points of all fourteen indicators of each market side by side."""
-    return indicator_scores(read_interviews(spark, data_dir))
+    return indicator_scores(read_interviews(spark, data_dir), method)
 
 
-def explain_pillar(survey: DataFrame, pillar: Pillar) -> DataFrame:
+def explain_pillar(survey: DataFrame, name: str, method: Method = STANDARD) -> DataFrame:
     """One pillar of each market, after the number of rows, the percentages and the points that make it up."""
-    card = Scorecard(survey.schema, pillar.indicators)
+    pillar = method.pillar(name)
+    card = Scorecard(survey.schema, pillar.indicators, method.naming)
     parts = [column for indicator in pillar.indicators for column in named(card.outputs(indicator))]
     return card.measure(survey).select(*MARKET, "n_rows", *parts, *named(card.pillars([pillar])))
 
 
-def pillar_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def pillar_accessibility(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Trace each market's accessibility back to barriers, roads, exclusion and safety."""
-    return explain_pillar(read_interviews(spark, data_dir), standard.ACCESSIBILITY)
+    return explain_pillar(read_interviews(spark, data_dir), "accessibility", method)
 
 
-def pillar_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def pillar_availability(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Trace each market's availability back to its item points."""
-    return explain_pillar(read_interviews(spark, data_dir), standard.AVAILABILITY)
+    return explain_pillar(read_interviews(spark, data_dir), "availability", method)
 
 
-def pillar_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
+def pillar_affordability(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Trace each market's affordability back to price level, money problems and price swings."""
-    return explain_pillar(read_interviews(spark, data_dir), standard.AFFORDABILITY)
+    return explain_pillar(read_interviews(spark, data_dir), "affordability", method)
 
 
-def pillar_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
+def pillar_resilience(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Trace each market's resilience back to stock, suppliers and supply routes."""
-    return explain_pillar(read_interviews(spark, data_dir), standard.RESILIENCE)
+    return explain_pillar(read_interviews(spark, data_dir), "resilience", method)
 
 
-def pillar_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
+def pillar_infrastructure(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Trace each market's infrastructure back to buildings, storage and means of payment."""
-    return explain_pillar(read_interviews(spark, data_dir), standard.INFRASTRUCTURE)
+    return explain_pillar(read_interviews(spark, data_dir), "infrastructure", method)

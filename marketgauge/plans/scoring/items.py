@@ -16,8 +16,9 @@ from marketgauge.functions.aggregates import (
     pct_strict,
 )
 from marketgauge.functions.columns import NamePattern, as_column, label_at, named, nan_to_null, select_by_pattern
+from marketgauge.method.pillars import Method
 from marketgauge.method.questionnaire import OPTION_SEPARATOR, Questionnaire
-from marketgauge.method.standard import AFFORD_PRICE, ITEM_AVAILABILITY, RESILIENCE_RESTOCK
+from marketgauge.method.standard import STANDARD
 from marketgauge.operators.counting import quantiles_from_counts
 from marketgauge.operators.joins import join_on
 from marketgauge.operators.summaries import Measure, measure_by_counting, summarise, unpack
@@ -29,9 +30,9 @@ from marketgauge.sources.tables import read_interviews
 DELIVERY = ("interview_id", "revision", *MARKET_ROUND)
 
 
-def item_measure_pairs(survey: DataFrame, keep: Sequence[str] = MARKET) -> DataFrame:
+def item_measure_pairs(survey: DataFrame, keep: Sequence[str] = MARKET, method: Method = STANDARD) -> DataFrame:
     """The survey in long form: a row for each input row and retail item that has any measure."""
-    form = Questionnaire(survey.schema)
+    form = Questionnaire(survey.schema, method.naming)
     measures = {
         "availability": (form.availability, "string"),
         "price": (form.prices, "double"),
@@ -45,33 +46,35 @@ def item_measure_pairs(survey: DataFrame, keep: Sequence[str] = MARKET) -> DataF
     }
     items = unpack(survey.select(*keep, *named(arrays)), "item", form.items, *measures)
     items = items.withColumns({name: nan_to_null(name) for name in ("price", "stock_days", "restock_days")})
-    gap_score = RESILIENCE_RESTOCK.gap_points(F.col("stock_days") - F.col("restock_days"))
+    gap_score = method.indicator("resilience_restock").gap_points(F.col("stock_days") - F.col("restock_days"))
     return items.dropna(how="all", subset=list(measures)).withColumn("gap_score", gap_score)
 
 
-def item_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def item_observations(
+    spark: SparkSession, data_dir: str, output: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Reshape the survey into availability, price and stock per interview and item, and publish it by round."""
     # Arranging the wide rows by round moves far fewer bytes than arranging the long ones would.
-    survey = read_interviews(spark, data_dir).hint("rebalance", ROUND)
-    return write_table(item_measure_pairs(survey, DELIVERY), output_folder(spark, output), "item_observations", [ROUND])
+    items = item_measure_pairs(read_interviews(spark, data_dir).hint("rebalance", ROUND), DELIVERY, method)
+    return write_table(items, output_folder(spark, output), "item_observations", [ROUND])
 
 
-def append_item_scores(survey: DataFrame) -> DataFrame:
+def append_item_scores(survey: DataFrame, method: Method = STANDARD) -> DataFrame:
     """Add each vendor's own restocking points, as one ``<item>_gap_score`` column per stock item."""
-    form = Questionnaire(survey.schema)
-    gaps = zip(form.stocks, form.stock_gaps())
-    return survey.withColumns({f"{item}_gap_score": RESILIENCE_RESTOCK.gap_points(gap) for item, gap in gaps})
+    form = Questionnaire(survey.schema, method.naming)
+    gaps, restock = zip(form.stocks, form.stock_gaps()), method.indicator("resilience_restock")
+    return survey.withColumns({f"{item}_gap_score": restock.gap_points(gap) for item, gap in gaps})
 
 
-def vendor_stock_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_stock_scores(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show the restocking points of every delivered interview, item by item, before any median is taken."""
-    scored = append_item_scores(read_interviews(spark, data_dir))
+    scored = append_item_scores(read_interviews(spark, data_dir), method)
     return select_by_pattern(scored, NamePattern(ends_with="_gap_score"), keep=DELIVERY)
 
 
-def item_availability(survey: DataFrame) -> DataFrame:
+def item_availability(survey: DataFrame, method: Method = STANDARD) -> DataFrame:
     """For each market and item: how many answered, the most common answer, its count and its points."""
-    form = Questionnaire(survey.schema)
+    form = Questionnaire(survey.schema, method.naming)
     answers = list(form.availability.values())
     measures = {
         "n_answers": Measure(F.count, answers),
@@ -79,17 +82,18 @@ def item_availability(survey: DataFrame) -> DataFrame:
         "top_count": Measure(group_mode_count, answers),
     }
     items = unpack(summarise(survey, MARKET, measures).drop("n_rows"), "item", form.availability, *measures)
-    return items.fillna({"top_count": 0}).withColumn("points", ITEM_AVAILABILITY.item_points(F.col("top_answer")))
+    points = method.indicator("availability_points").item_points(F.col("top_answer"))
+    return items.fillna({"top_count": 0}).withColumn("points", points)
 
 
-def market_item_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_item_availability(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """List which goods are available, limited or unavailable in each market, by the most common answer."""
-    return item_availability(read_interviews(spark, data_dir))
+    return item_availability(read_interviews(spark, data_dir), method)
 
 
-def national_medians(survey: DataFrame) -> DataFrame:
+def national_medians(survey: DataFrame, method: Method = STANDARD) -> DataFrame:
     """Each item's exact median over all vendors, per survey round and, with a null round, over all of them."""
-    form = Questionnaire(survey.schema)
+    form = Questionnaire(survey.schema, method.naming)
     prices = survey.select(ROUND, F.posexplode(F.array(*form.known_prices())).alias("position", "value"))
     # A missing price stays as a value with count 0, so that items without any keep their row.
     per_round = materialize(prices.groupBy("position", ROUND, "value").agg(F.count("value").alias("n")))
@@ -104,49 +108,50 @@ def national_medians(survey: DataFrame) -> DataFrame:
     )
 
 
-def national_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_median_prices(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Give every item's national benchmark price, for each survey round and for the whole survey."""
-    return national_medians(read_interviews(spark, data_dir))
+    return national_medians(read_interviews(spark, data_dir), method)
 
 
-def item_prices(survey: DataFrame) -> DataFrame:
+def item_prices(survey: DataFrame, method: Method = STANDARD) -> DataFrame:
     """For each market and item: the number of prices, their median, the national median and the points."""
-    form = Questionnaire(survey.schema)
+    form = Questionnaire(survey.schema, method.naming)
     prices = form.known_prices()
     median = Measure(group_median, prices)
     markets = summarise(survey, MARKET, {"n_prices": Measure(F.count, prices), "market_median": median})
     national = measure_by_counting(survey, [], "national_median", median)
     packed = markets.drop("n_rows").withColumn("national_median", national.scalar())
     items = unpack(packed, "item", form.prices, "n_prices", "market_median", "national_median")
-    return items.withColumn("points", AFFORD_PRICE.item_points(F.col("market_median"), F.col("national_median")))
+    points = method.indicator("afford_price").item_points(F.col("market_median"), F.col("national_median"))
+    return items.withColumn("points", points)
 
 
-def market_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_item_prices(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show which goods are dear or cheap in each market against the national median."""
-    return item_prices(read_interviews(spark, data_dir))
+    return item_prices(read_interviews(spark, data_dir), method)
 
 
-def item_stock(survey: DataFrame) -> DataFrame:
+def item_stock(survey: DataFrame, method: Method = STANDARD) -> DataFrame:
     """For each market and stock item: how many vendors would run out, the median gap and the median points."""
-    form = Questionnaire(survey.schema)
+    form = Questionnaire(survey.schema, method.naming)
     gaps = form.stock_gaps()
     measures = {
         "n_gaps": Measure(F.count, gaps),
         "n_short": Measure(lambda gap: F.count_if(as_column(gap) < 0), gaps),
         "median_gap": Measure(group_median, gaps),
-        "median_score": RESILIENCE_RESTOCK.measure(form),
+        "median_score": method.indicator("resilience_restock").measure(form),
     }
     return unpack(summarise(survey, MARKET, measures).drop("n_rows"), "item", form.stocks, *measures)
 
 
-def market_item_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_item_stock(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Show which goods each market risks running out of before new stock arrives."""
-    return item_stock(read_interviews(spark, data_dir))
+    return item_stock(read_interviews(spark, data_dir), method)
 
 
-def option_shares(survey: DataFrame) -> DataFrame:
+def option_shares(survey: DataFrame, method: Method = STANDARD) -> DataFrame:
     """For each market and 0/1 option: the counts, and the share under each treatment of missing answers."""
-    options = Questionnaire(survey.schema).options
+    options = Questionnaire(survey.schema, method.naming).options
     measures = {
         "n_answered": Measure(F.count, options),
         "n_selected": Measure(lambda option: F.count_if(as_column(option) > 0), options),
@@ -164,6 +169,6 @@ def option_shares(survey: DataFrame) -> DataFrame:
     )
 
 
-def answer_option_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_option_shares(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Tabulate every multiple-choice option per market, under all three treatments of missing answers."""
-    return option_shares(read_interviews(spark, data_dir))
+    return option_shares(read_interviews(spark, data_dir), method)

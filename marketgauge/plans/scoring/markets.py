@@ -27,7 +27,7 @@ from marketgauge.runtime.workspace import materialize, output_folder, save_step
 from marketgauge.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.csv_files import load_survey, rename_admin_keys
 from marketgauge.sources.sinks import score_csv_sink
-from marketgauge.sources.tables import read_interviews, table_path
+from marketgauge.sources.tables import market_keys, read_interviews, table_path
 
 
 def score_survey(
@@ -48,9 +48,11 @@ def score_survey(
     return scores
 
 
-def market_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def market_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, method: Method = STANDARD
+) -> DataFrame:
     """Score every market on five weighted pillars and their total, and publish the score file."""
-    return score_survey(spark, table_path(data_dir, "interviews"), output)
+    return score_survey(spark, table_path(data_dir, "interviews"), output, market_keys(spark), method)
 
 
 def compare_methods(survey: DataFrame, method: Method, baseline: Method = STANDARD) -> DataFrame:
@@ -111,6 +113,6 @@ def score_moving_windows(interviews: DataFrame, width: int = 3, method: Method =
     return scores.withColumnsRenamed({ROUND: "end_round", "n_rows": "n_interviews", "n_parts": "n_rounds"})
 
 
-def rolling_quarter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_quarter_scores(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Steady the scores of thinly surveyed markets by pooling three survey rounds at a time."""
-    return score_moving_windows(latest_revisions(read_interviews(spark, data_dir)))
+    return score_moving_windows(latest_revisions(read_interviews(spark, data_dir)), method=method)

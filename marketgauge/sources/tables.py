@@ -2,23 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import nan_to_null
 from marketgauge.runtime.files import Folder
-from marketgauge.schemas import PILLARS, TOTAL
+from marketgauge.runtime.limits import SETTING_PREFIX
+from marketgauge.schemas import MARKET, PILLARS, TOTAL
 
 # The usual size of a Parquet row group, which is always read by a single task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+KEYS_SETTING = SETTING_PREFIX + "marketKeys"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def market_keys(spark: SparkSession) -> tuple[str, ...]:
+    """What the tables call state, county and location. A session sets other names with commas between them."""
+    return tuple(spark.conf.get(KEYS_SETTING, ",".join(MARKET)).split(","))
+
+
+@contextmanager
+def keyed_by(spark: SparkSession, keys: Sequence[str]) -> Iterator[None]:
+    """Have the jobs that start in this block read tables with other ``market_keys``."""
+    before = market_keys(spark)
+    spark.conf.set(KEYS_SETTING, ",".join(keys))
+    try:
+        yield
+    finally:
+        spark.conf.set(KEYS_SETTING, ",".join(before))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table, with the library's names for those of the ``market_keys`` that it has."""
+    table, levels = spark.read.parquet(table_path(data_dir, name)), dict(zip(market_keys(spark), MARKET, strict=True))
+    names = [levels.get(column, column) for column in table.columns]
+    return table if names == table.columns else table.toDF(*names)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from marketgauge.plans.scoring.history import ScoreHistory
 from marketgauge.schemas import MARKET, MARKET_SCORES
 from marketgauge.sources.csv_files import load_scores
 from marketgauge.sources.geojson import write_features
-from marketgauge.sources.tables import boundary_layer_scan
+from marketgauge.sources.tables import boundary_layer_scan, market_keys
 from marketgauge.sources.uploads import UploadStore
 from marketgauge.streaming.monitoring import DailyIntake
 from tests.builders import interview, write_rows
@@ -83,6 +83,18 @@ def test_other_keys_an_added_good_and_other_weights_reach_scores_streams_and_map
     for scores in (*histories, load_scores(spark, str(folder / "upload_scores"))):
         assert_same_rows(scores.select("location", "total_score"), [("M", 103.0)])
 
+    def result(job: str):
+        main(["run", job, f"{tmp_path}/data", *adapted, str(folder / "jobs")])
+        return spark.read.parquet(str(folder / "jobs" / "results" / job))
+
+    for job in ("market_score", "rolling_quarter_scores"):
+        assert_same_rows(result(job).select(*MARKET, "total_score"), [("S", "C", "M", 103.0)])
+    assert_same_rows(result("pillar_availability").select("location", "availability"), [("M", 40.0)])
+    assert_same_rows(result("market_item_prices").select("location", "item", "market_median"), [("M", "fuel", 5.0)])
+    with pytest.raises(SystemExit, match="area_centroids takes no --method"):
+        result("area_centroids")
+    assert market_keys(spark) == MARKET
+
 
 def test_a_word_in_a_number_column_ends_with_a_plain_message(spark, folder, tmp_path):
     (tmp_path / "scores.csv").write_text(",".join(MARKET_SCORES.names) + "\nS,C,M,1,2,3,4,5,high\n")
