@@ -64,13 +64,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces are not from 1 to {capacity} tokens long")
 
-    # One length may be that of most pieces, so they are numbered band by band.
-    earlier_bands = F.sum("count").over(Window.partitionBy("length").orderBy("band")) - F.col("count")
-    band_starts = band_sizes.select("length", "band", earlier_bands.alias("before"))
-    # This table grows with the tasks and is larger than its files suggest, so Spark must not broadcast it.
-    rows = rows.join(band_starts.hint("merge"), ["length", "band"])
-    in_band = F.row_number().over(Window.partitionBy("length", "band").orderBy("row.doc_id", "row.piece"))
-    ranked = rows.select("row", "length", (F.col("before") + in_band - 1).alias("rank"))
+    ranked = _ranked_within_length(rows, band_sizes, n_bands)
     place = _place(plan_sequences(counts, capacity), F.col("length"), F.col("rank"))
     return ranked.select("row", place.alias("place")).select("row.*", "place.*")
 
@@ -96,6 +90,21 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
 
 
+def _ranked_within_length(rows: DataFrame, band_sizes: DataFrame, n_bands: int) -> DataFrame:
+    """Number the pieces of each length from 0. One length may be that of most pieces, so this goes band by band.
+
+    Each band has a task of its own; a hash would give some tasks several. Ahead of a band's pieces of one length
+    goes the count of those in earlier bands, so a running sum gives the ranks without a join.
+    """
+    earlier_bands = F.sum("count").over(Window.partitionBy("length").orderBy("band")) - F.col("count")
+    heads = band_sizes.select("length", "band", (earlier_bands - 1).alias("step"))
+    steps = rows.withColumn("step", F.lit(1)).unionByName(heads, allowMissingColumns=True)
+    steps = steps.withColumn("band", F.col("band").cast("int")).repartitionById(n_bands, "band")
+    in_band = Window.partitionBy("length", "band").orderBy(F.isnotnull("row"), "row.doc_id", "row.piece")
+    rank = F.sum("step").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return steps.select("row", "length", rank.alias("rank")).where(F.isnotnull("row"))
+
+
 def _place(plan: list[Filling], length: Column, rank: Column) -> Column:
     """The ``sequence_id`` and ``offset`` of the slot that the plan has for the n-th piece of a length."""
     runs = []

@@ -13,8 +13,11 @@ from pyspark.errors import PySparkException
 
 from marketgauge.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from marketgauge.llm.packing_plan import best_fit, equal_groups, plan_sequences
+from marketgauge.runtime.limits import task_count
 from marketgauge.runtime.workspace import small_frame
 from tests.comparing import assert_same_rows
+from tests.conftest import session_settings
+from tests.event_log import recorded
 from tests.llm.brute_force import assert_gapless, packed
 from tests.llm.builders import ODD_TEXTS, documents, numbered, prose, untidy, with_clashing_columns
 
@@ -91,6 +94,15 @@ def test_repeated_pieces_get_a_place_each_and_impossible_ones_are_refused(spark)
         pack_pieces(pieces((1, 0, 11), (2, 0, 0), (3, 0, None), (4, 0, 10)), capacity=10)
 
 
+def test_pieces_of_one_length_are_spread_evenly_over_the_tasks(spark, tmp_path):
+    pieces = spark.range(8_000).selectExpr("id DIV 100 AS doc_id", "int(id % 100) AS piece", "10L AS length")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, unmerged), recorded(spark, tmp_path / "events") as run:
+        placed = pack_pieces(pieces, capacity=10).collect()
+    assert assert_gapless(placed, 10) == 8_000
+    assert run.most_rows_shuffled_to_a_task < 1.1 * 8_000 / task_count(pieces)
+
+
 def test_sequences_hold_their_pieces_in_order_and_are_padded_but_never_cut(spark):
     rows = [(7, 0, 1, 2, packed([70_000, 3])), (8, 0, 0, 1, packed([1])), (None, 1, 0, 4, packed([4, 5, 6, 7]))]
     pieces = small_frame(spark, rows, "doc_id long, sequence_id long, offset long, length long, ids binary")
