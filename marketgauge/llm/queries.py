@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.functions.columns import record
 from marketgauge.llm.embedding_dedup import embedding_groups
 from marketgauge.llm.minhash_dedup import near_duplicate_groups
 from marketgauge.llm.packing import document_pieces, pack_pieces
+from marketgauge.llm.periodic_runs import RUN_FIELDS, collapse_periodic_runs
 from marketgauge.llm.personal_data import find_personal_data
 from marketgauge.llm.personal_labelers import EXACT_FORMATS
 from marketgauge.llm.piece_encoding import encode_pieces
@@ -16,12 +18,14 @@ from marketgauge.llm.substring_dedup import remove_repeated_words
 from marketgauge.llm.suffix_dedup import remove_repeated_bytes
 from marketgauge.llm.token_counts import count_tokens
 from marketgauge.llm.tokenizer_files import load_tokenizer
+from marketgauge.llm.toxicity import fit_toxicity_model, score_toxicity
 from marketgauge.runtime.workspace import output_folder
 from marketgauge.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_MODEL = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4_096
+N_FOLDS = 5
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +99,34 @@ def suffix_array_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest one, with digests of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, and then that of the shorter period; without a run its columns are null.
+    """
+    ranked = F.transform("runs", lambda run: record(rank=-run["length"], run=run))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", *[run[name] for name in RUN_FIELDS]))
+    return collapse_periodic_runs(docs).withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and its offending spans. A fifth is held out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("spans"),
+    )

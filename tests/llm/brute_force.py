@@ -8,7 +8,9 @@ import re
 import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
+
+import numpy as np
 
 Texts = Mapping[int, str | None]
 
@@ -116,3 +118,40 @@ def assert_gapless(pieces: Sequence, capacity: int) -> int:
         filled[piece.sequence_id] += piece.length
     assert max(filled.values(), default=0) <= capacity
     return len(filled)
+
+
+def periodic_runs(words: Sequence[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, by trying each period at each place."""
+    found, numbers = {}, np.unique(np.array(words, object), return_inverse=True)[1]
+    for period in range(1, len(words) // min_repeats + 1):
+        breaks = np.concatenate([[-1], np.flatnonzero(numbers[period:] != numbers[:-period]), [len(words) - period]])
+        lengths = np.diff(breaks) - 1 + period
+        for at in np.flatnonzero(lengths >= max(min_words, min_repeats * period)):
+            found.setdefault((int(breaks[at]) + 1, int(lengths[at])), period)
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def latin_words(text: str | None) -> list[str]:
+    return re.findall("[a-zÀ-ÿ]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
+
+
+def spelling_groups(words: Iterable[str], min_length: int = 6, min_count: int = 5) -> list[tuple]:
+    """Near words are found by making every possible edit."""
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
+    alphabet = {"", *"".join(counts)}
+    near, forms = {}, {}
+    for word, n in counts.items():
+        edits = product(range(len(word) + 1), alphabet, (0, 1))
+        near[word] = set(filter(counts.get, (word[:at] + new + word[at + cut :] for at, new, cut in edits))) - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 5 * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
