@@ -8,7 +8,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.runtime.workspace import save_step
+from marketgauge.operators.joins import salted_join
+from marketgauge.runtime.workspace import save_step, scratch_tables
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -22,22 +23,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
     lowest hash. The graph shrinks by a constant factor per pass, so even a long chain needs few passes.
     """
-    merges = []
-    for seed in count():
-        edges = save_step(both_directions(edges).where("node <> other").distinct())
-        if edges.isEmpty():
-            break
-        draws = [f"struct(xxhash64({end}, {seed}) AS draw, {end} AS id)" for end in ("node", "other")]
-        merge = edges.groupBy("node").agg(F.expr(f"min(least({', '.join(draws)})).id AS merged"))
-        merges.append(merge)
-        edges = _relabel(_relabel(edges, "node", merge), "other", merge)
-
-    labels = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labels
-    # Composing from the last, smallest mapping backwards keeps the total work linear in the graph.
-    composed = reduce(lambda later, earlier: _relabel(earlier, "merged", later), reversed(merges))
-    return _relabel(labels, "component", composed)
+    merges, labels = [], nodes.withColumn("component", F.col("node"))
+    with scratch_tables(nodes.sparkSession) as save:
+        for seed in count():
+            edges = save(both_directions(edges).where("node <> other").distinct())
+            if edges.isEmpty():
+                break
+            draws = [f"struct(xxhash64({end}, {seed}) AS draw, {end} AS id)" for end in ("node", "other")]
+            merge = edges.groupBy("node").agg(F.expr(f"min(least({', '.join(draws)})).id AS merged"))
+            merges.append(merge)
+            edges = _relabel(_relabel(edges, "node", merge), "other", merge)
+        # Composing from the last, smallest mapping backwards keeps the total work linear in the graph.
+        return _relabel(labels, "component", save_step(reduce(_compose, reversed(merges)))) if merges else labels
+
+
+def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Very many nodes may have merged into one, so the join is salted."""
+    onward = salted_join(earlier, later.toDF("merged", "final"), ["merged"], ["node"])
+    return onward.selectExpr("node", "coalesce(final, merged) AS merged")
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

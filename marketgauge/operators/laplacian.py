@@ -19,7 +19,7 @@ from marketgauge.operators.graph import connected_components
 from marketgauge.operators.joins import lookup
 from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
 from marketgauge.runtime.session import send_with_tasks
-from marketgauge.runtime.workspace import materialize, save_step
+from marketgauge.runtime.workspace import Save, loop_tables, materialize, save_step
 
 send_with_tasks(__name__)
 
@@ -51,10 +51,11 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     limit = MAX_GROUP_ROWS.of(nodes)
     blocks = members.selectExpr(*equations.columns, "component", f"IF(size > {limit}, node DIV {limit}, 0) AS block")
     known = nodes.where("value IS NOT NULL").selectExpr("node", "0 AS hops", "value")
-    return known.unionByName(unknown.join(_solve(blocks), "node", "left"))
+    with loop_tables(nodes.sparkSession) as save:
+        return known.unionByName(unknown.join(save_step(_solve(blocks, save)), "node", "left"))
 
 
-def _solve(blocks: DataFrame) -> DataFrame:
+def _solve(blocks: DataFrame, save: Save) -> DataFrame:
     """Every gap has a known neighbour, so the system is positive definite and the steps converge."""
     state = blocks.withColumns(dict.fromkeys(["value", "direction", "pull", "correction"], F.lit(0.0)))
     columns, goal, error, length = state.columns, None, np.inf, 1.0
@@ -67,7 +68,7 @@ def _solve(blocks: DataFrame) -> DataFrame:
             F.expr("sum(effect * correction) AS curvature"),
             F.expr("count_if(hops < hops_before) AS n_nearer"),
         )
-        state, previous, error = save_step(state), error, sums.get["error"]
+        state, previous, error = save(state), error, sums.get["error"]
         goal = goal or TOLERANCE * max(error, 1.0)
         if error > goal:
             turn = error / previous

@@ -17,7 +17,7 @@ from marketgauge.functions.columns import int_array, named, row_sum
 from marketgauge.functions.sphere import great_circle_km, unit_vector
 from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
-from marketgauge.runtime.workspace import materialize, save_step
+from marketgauge.runtime.workspace import loop_tables, materialize, save_step
 
 AXES = ("u", "v", "w")
 # The finest grid has 2 ** 36 cells along each axis; a step down splits a cell into at most 4 by 4.
@@ -41,15 +41,17 @@ def nearest_points(origins: DataFrame, targets: DataFrame, keys: Sequence[str],
     frontier = _located(origins, keys).withColumns({"origin": F.xxhash64(*search[1:]), "cell": _cell(0)})
     frontier = frontier.repartition(task_count(origins), "origin")
 
-    coarser = 0
-    for bits, n_cells in _useful_levels(targets):
-        cells, parents = _cells(targets, bits, coarser), frontier.withColumnRenamed("cell", "parent")
-        if n_cells * CELL_ROW_BYTES <= MAX_BROADCAST_BYTES.of(cells):
-            candidates = parents.join(F.broadcast(cells), ["group", "parent"])
-        else:
-            candidates = salted_join(save_step(parents), cells, ["group", "parent"], ["origin"], "inner")
-        frontier = _prune(candidates, search, k)
-        coarser = bits
+    coarser, is_stored = 0, False
+    with loop_tables(origins.sparkSession) as save:
+        for bits, n_cells in _useful_levels(targets):
+            cells, parents = _cells(targets, bits, coarser), frontier.withColumnRenamed("cell", "parent")
+            if n_cells * CELL_ROW_BYTES <= MAX_BROADCAST_BYTES.of(cells):
+                candidates = parents.join(F.broadcast(cells), ["group", "parent"])
+            else:
+                candidates = salted_join(save(parents), cells, ["group", "parent"], ["origin"], "inner")
+                is_stored = True
+            frontier, coarser = _prune(candidates, search, k), bits
+        frontier = save_step(frontier) if is_stored else frontier
 
     leaves = targets.select("group", _cell(coarser).alias("cell"), F.col("x").alias("to_x"), F.col("y").alias("to_y"))
     found = lookup(frontier, leaves, ["group", "cell"], ["origin"], "inner")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from threading import Lock
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +21,11 @@ from marketgauge.schemas import as_schema
 MAX_COLLECTED_ROWS = 100_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Save = Callable[[DataFrame], DataFrame]
+
+class Save(Protocol):
+    """Writes a frame as a table, divided by some columns if they are given, and returns it as stored."""
+
+    def __call__(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame: ...
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -45,13 +52,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def save_step(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through a Parquet table, for the steps of a loop.
+def save_step(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table.
 
     A checkpoint keeps the size that Spark estimated, and repeated joins raise that to ever higher powers until
     planning stalls. A table has its true size.
     """
-    return _save_table(shared_folder(frame.sparkSession), frame)
+    return _save_table(shared_folder(frame.sparkSession), frame, partition_by)
 
 
 @contextmanager
@@ -61,15 +68,47 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
         yield partial(_save_table, folder)
 
 
-def _save_table(folder: Folder, frame: DataFrame) -> DataFrame:
+@contextmanager
+def loop_tables(spark: SparkSession) -> Iterator[Save]:
+    """Like ``scratch_tables``, for steps that need only the one before: a table goes once the next is written."""
+    with ExitStack() as latest:
+
+        def save(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(scratch_tables(spark))(frame, partition_by)
+
+        yield save
+
+
+class _ShuffleFreeing:
+    """Keeps a session's setting on for as long as any of its threads is writing a table."""
+
+    def __init__(self) -> None:
+        self._lock, self._writers, self._before = Lock(), Counter(), {}
+
+    @contextmanager
+    def during_write(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._before.setdefault(spark, spark.conf.get(FREE_SHUFFLE_FILES))
+            spark.conf.set(FREE_SHUFFLE_FILES, "true")
+            self._writers[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._writers -= Counter([spark])
+                if spark not in self._writers:
+                    spark.conf.set(FREE_SHUFFLE_FILES, self._before.pop(spark))
+
+
+_SHUFFLE_FREEING = _ShuffleFreeing()
+
+
+def _save_table(folder: Folder, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Nothing can need the shuffles behind a written table again, so Spark is told to free them at once."""
     spark, path = frame.sparkSession, str(folder / unique_name("step"))
-    before = spark.conf.get(FREE_SHUFFLE_FILES)
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
-    try:
-        frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, before)
+    with _SHUFFLE_FREEING.during_write(spark):
+        frame.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

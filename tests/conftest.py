@@ -42,13 +42,16 @@ def data_dir(scale: str) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
+        for name, value in before.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

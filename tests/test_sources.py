@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -130,6 +131,26 @@ def test_scratch_tables_are_gone_afterwards_and_nothing_else_is(spark):
     assert kept.count() == 3 and not any(file.exists() for file in files)
 
 
+def test_a_loop_keeps_only_its_last_table(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    with workspace.loop_tables(spark) as save:
+        first = save(spark.range(3))
+        second = save(first.where("id > 0"))
+        assert second.count() == 2 and not exists(first)
+    assert not exists(second)
+
+
+def test_overlapping_writes_leave_the_shuffle_setting_as_it_was(spark):
+    before, freeing = spark.conf.get(workspace.FREE_SHUFFLE_FILES), workspace._ShuffleFreeing()
+    with ExitStack() as later_write:
+        with freeing.during_write(spark):
+            later_write.enter_context(freeing.during_write(spark))
+        assert spark.conf.get(workspace.FREE_SHUFFLE_FILES) == "true"
+    assert spark.conf.get(workspace.FREE_SHUFFLE_FILES) == before == "false"
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names():
     def session(setting):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
