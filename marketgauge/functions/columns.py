@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+# Adding to an array copies it, so long arrays are built from blocks of this many elements.
+BLOCK_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,36 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def chain_steps(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Pass a value through the steps in turn; each result is evaluated once, as in ``bind``."""
+    return reduce(F.transform, steps, F.array(value))[0]
+
+
+def in_blocks(values: Column, size: int = BLOCK_SIZE) -> Column:
+    """An array cut into arrays of ``size`` elements. The last is shorter, and may be empty."""
+    return F.transform(F.sequence(F.lit(1), F.size(values) + 1, F.lit(size)), lambda at: F.slice(values, at, size))
+
+
+def running_states(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Like ``aggregate``, but keeps every state: ``start``, and then the one after each value."""
+
+    def extend(states: Column, value: Column) -> Column:
+        return F.concat(states, F.transform(F.slice(states, -1, 1), lambda state: step(state, value)))
+
+    def add_block(done: Column, block: Column) -> Column:
+        states = F.aggregate(block, F.slice(F.element_at(done, -1), -1, 1), extend)
+        return F.concat(done, F.array(F.slice(states, 2, BLOCK_SIZE)))
+
+    # The result has the type of the start, so that type must allow for states that are null.
+    first = F.slice(F.array(start, F.lit(None)), 1, 1)
+    return F.flatten(F.aggregate(bind(values, lambda bound: in_blocks(bound)), F.array(first), add_block))
+
+
+def consecutive(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each element but the last with the one after it."""
+    return F.transform(F.slice(values, 2, F.size(values)), lambda following, at: combine(values[at], following))
+
+
 def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once: Spark would copy a projection into each later filter."""
     return frame.withColumn(name, F.explode(F.array(value)))
@@ -127,6 +159,12 @@ def array_total(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
 
 
+def field_totals(parts: Column, names: Sequence[str]) -> Column:
+    """The sums of some fields over an array of structs, as one struct of doubles."""
+    nothing = record(**dict.fromkeys(names, F.lit(0.0)))
+    return F.aggregate(parts, nothing, lambda total, part: record(**{name: total[name] + part[name] for name in names}))
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first true condition, or null; ``otherwise`` may be chained to it."""
     (condition, value), *rest = cases

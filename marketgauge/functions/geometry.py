@@ -6,10 +6,12 @@ holes, and a *shape* is an array of polygons. A *box* is ``struct<xmin, ymin, xm
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import ColumnOrName, any_of, array_total, bind, record
+from marketgauge.functions.columns import ColumnOrName, any_of, array_total, bind, consecutive, field_totals, record
 
 BOX_SIDES = ("xmin", "ymin", "xmax", "ymax")
 # Areas and lengths below this are rounding noise, left where a cut runs along an outline.
@@ -18,7 +20,7 @@ NOISE = 1e-13
 
 def ring_edges(ring: Column) -> Column:
     """The edges of a ring, as ``struct<a, b>`` of consecutive vertices."""
-    return F.transform(F.slice(ring, 2, F.size(ring)), lambda end, at: record(a=ring[at], b=end))
+    return consecutive(ring, lambda a, b: record(a=a, b=b))
 
 
 def extent(vertices: Column) -> Column:
@@ -44,6 +46,22 @@ def boxes_meet(a: Column, b: Column) -> Column:
     return (a["xmin"] <= b["xmax"]) & (b["xmin"] <= a["xmax"]) & (a["ymin"] <= b["ymax"]) & (b["ymin"] <= a["ymax"])
 
 
+def box_within(inner: Column, outer: Column) -> Column:
+    """Whether a box lies inside another; it may touch the sides."""
+    corners = [point_box(inner[f"x{end}"], inner[f"y{end}"]) for end in ("min", "max")]
+    return boxes_meet(corners[0], outer) & boxes_meet(corners[1], outer)
+
+
+def box_lines(box: Column) -> Column:
+    """The four lines around a box: whether each is ``vertical``, its ``limit``, and the sign of the ``inward`` side."""
+    inward = {side: F.lit(1 if side.endswith("min") else -1) for side in BOX_SIDES}
+    return F.array(*[record(vertical=F.lit(side[0] == "x"), limit=box[side], inward=inward[side]) for side in inward])
+
+
+def map_vertices(shape: ColumnOrName, change: Callable[[Column], Column]) -> Column:
+    return F.transform(shape, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, change)))
+
+
 def bbox_polygon(box: Column) -> Column:
     """The shape of a box: one polygon with one counter-clockwise ring."""
     corners = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"), ("xmin", "ymin")]
@@ -59,6 +77,17 @@ def perimeter(shape: ColumnOrName) -> Column:
     return array_total(F.transform(F.flatten(F.transform(F.flatten(shape), ring_edges)), edge_length))
 
 
+def ring_area(ring: Column) -> Column:
+    """The area inside a ring; below zero if it runs clockwise."""
+    return array_total(consecutive(ring, lambda a, b: _turn(ring[0], a, b))) / 2
+
+
+def edge_holds(edge: Column, point: Column) -> Column:
+    """Whether a point lies exactly on an edge."""
+    on_line = _turn(edge["a"], edge["b"], point) == 0
+    return on_line & boxes_meet(extent(F.array(edge["a"], edge["b"])), point_box(point["x"], point["y"]))
+
+
 def polygon_centroid(shape: ColumnOrName) -> Column:
     """``struct<area, x, y>``: the area of shells minus holes, and its centre, which is null without area."""
     total = _add_moments(F.transform(shape, _polygon_moments))
@@ -72,8 +101,7 @@ def polygon_covers(polygon: ColumnOrName, x: Column, y: Column) -> Column:
     point = record(x=x, y=y)
 
     def touches(edge: Column) -> Column:
-        on_line = _turn(edge["a"], edge["b"], point) == 0
-        return on_line & boxes_meet(extent(F.array(edge["a"], edge["b"])), point_box(x, y))
+        return edge_holds(edge, point)
 
     def crosses(edge: Column) -> Column:
         ends_above = edge["b"]["y"] > y
@@ -83,21 +111,21 @@ def polygon_covers(polygon: ColumnOrName, x: Column, y: Column) -> Column:
     return bind(edges, lambda edges: (F.size(F.filter(edges, crosses)) % 2 == 1) | F.exists(edges, touches))
 
 
+def clip_ring(ring: Column, box: Column) -> Column:
+    """The closed part of a ring inside a box; see ``clip_shape``."""
+    return F.aggregate(box_lines(box), ring, _clip_at_line)
+
+
 def clip_shape(shape: ColumnOrName, box: Column) -> Column:
     """The part of a shape inside a box, cut side by side (Sutherland and Hodgman, 1974).
 
     Polygons without area are dropped. Where the box splits a ring, the pieces stay linked by edges of no
     width along its sides; these change neither area nor centroid, and ``land_extent`` ignores them.
+    ``stitching.polygon_parts`` gives the pieces as valid polygons of their own.
     """
-    sides = F.array(
-        *[
-            record(vertical=F.lit(side[0] == "x"), limit=box[side], inward=F.lit(1 if side.endswith("min") else -1))
-            for side in BOX_SIDES
-        ]
-    )
 
     def clip_polygon(polygon: Column) -> Column:
-        rings = F.transform(polygon, lambda ring: F.aggregate(sides, ring, _clip_ring))
+        rings = F.transform(polygon, lambda ring: clip_ring(ring, box))
         return F.filter(rings, lambda ring: F.size(ring) > 0)
 
     return F.filter(F.transform(shape, clip_polygon), lambda polygon: _polygon_moments(polygon)["area"] > NOISE)
@@ -140,9 +168,7 @@ def _turn(origin: Column, a: Column, b: Column) -> Column:
 
 
 def _add_moments(parts: Column) -> Column:
-    names = ("area", "x", "y")
-    nothing = record(**dict.fromkeys(names, F.lit(0.0)))
-    return F.aggregate(parts, nothing, lambda total, part: record(**{n: total[n] + part[n] for n in names}))
+    return field_totals(parts, ("area", "x", "y"))
 
 
 def _ring_moments(ring: Column) -> Column:
@@ -170,7 +196,7 @@ def _polygon_moments(polygon: Column) -> Column:
     return _add_moments(F.transform(F.transform(polygon, _ring_moments), signed))
 
 
-def _clip_ring(ring: Column, side: Column) -> Column:
+def _clip_at_line(ring: Column, side: Column) -> Column:
     """The closed part of a ring on the inner side of one line."""
 
     def depth(vertex: Column) -> Column:

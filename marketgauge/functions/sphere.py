@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import ColumnOrName, as_column
+from marketgauge.functions.columns import ColumnOrName, as_column, bind, chain_steps, consecutive, field_totals, record
 
 EARTH_RADIUS_KM = 6371.0088
 WGS84_SRID = 4326
+SPACE_AXES = ("x", "y", "z")
+# An area below this share of the terms that it was summed from is rounding noise.
+CANCELLED = 1e-14
 
 
 def is_position(x: ColumnOrName = "x", y: ColumnOrName = "y") -> Column:
@@ -46,3 +51,69 @@ def points_from_xy(frame: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 def point_coordinates(point: ColumnOrName) -> list[Column]:
     """The columns ``x`` and ``y`` of a point."""
     return [as_column(point)[axis].alias(axis) for axis in "xy"]
+
+
+def turns_between(x1: Column, x2: Column) -> Column:
+    """1 if the shorter way from one longitude to another crosses 180° eastwards, -1 if westwards, and else 0."""
+    return F.rint((x1 - x2) / 360)
+
+
+def spherical_measures(shape: ColumnOrName) -> Column:
+    """``struct<area_km2, perimeter_km, x, y>`` of shells minus holes, whose edges are the shorter great-circle arcs.
+
+    A ring encloses the smaller of its two sides, in either direction, and may go round a pole or across 180°. The
+    centroid lies in the direction of the surface's mean position in space, and is null without area. A null or
+    empty shape has no measures.
+    """
+    sums = ("area", "terms", "length", *SPACE_AXES)
+
+    def enclosed(ring: Column, number: Column) -> Column:
+        def signed(total: Column) -> Column:
+            left_side = 2 * math.pi * total["turns"] - total["area"]
+            area = left_side - 4 * math.pi * F.rint(left_side / (4 * math.pi))
+            sign = F.signum(area) * F.when(number == 0, 1).otherwise(-1)
+            moments = {axis: sign * total[axis] for axis in SPACE_AXES}
+            return record(area=sign * area, terms=total["terms"], length=total["length"], **moments)
+
+        corners = F.transform(ring, lambda at: record(at=at, space=F.array(*unit_vector(at["x"], at["y"]))))
+        arcs = bind(corners, lambda bound: consecutive(bound, _measure_arc))
+        return bind(field_totals(arcs, (*sums, "turns")), signed)
+
+    def measures(total: Column) -> Column:
+        has_area = total["area"] > CANCELLED * total["terms"]
+        return record(
+            area_km2=F.when(has_area, total["area"] * EARTH_RADIUS_KM**2).otherwise(0.0),
+            perimeter_km=total["length"] * EARTH_RADIUS_KM,
+            x=F.when(has_area, F.degrees(F.atan2(total["y"], total["x"]))),
+            y=F.when(has_area, F.degrees(F.atan2(total["z"], F.hypot(total["x"], total["y"])))),
+        )
+
+    rings = F.flatten(F.transform(shape, lambda polygon: F.transform(polygon, enclosed)))
+    return F.when(F.array_size(shape) > 0, bind(field_totals(rings, sums), measures))
+
+
+def _measure_arc(start: Column, end: Column) -> Column:
+    """An arc's ``length``, the signed ``area`` between it and the equator, and its share of the moments on its left.
+
+    By Stokes' theorem, that share is the normal of its great circle, times its length.
+    """
+    a, b = start["at"], end["at"]
+    turns = turns_between(a["x"], b["x"])
+    half_width, half_height = F.radians(b["x"] - a["x"] + 360 * turns) / 2, F.radians(b["y"] - a["y"]) / 2
+    middle = F.radians(a["y"] + b["y"]) / 2
+    area = 2 * F.atan2(F.sin(half_width) * F.sin(middle), F.cos(half_width) * F.cos(half_height))
+
+    # Taking the step instead of the end keeps the cross product of close vertices precise.
+    origin, step = start["space"], [end["space"][axis] - start["space"][axis] for axis in range(3)]
+    normal = [origin[i] * step[j] - origin[j] * step[i] for i, j in ((1, 2), (2, 0), (0, 1))]
+    cosine = sum(origin[axis] * end["space"][axis] for axis in range(3))
+
+    def with_sine(arc: Column) -> Column:
+        return arc.withField("sine", F.sqrt(sum(arc[axis] * arc[axis] for axis in SPACE_AXES)))
+
+    def measured(arc: Column) -> Column:
+        moments = {axis: F.zeroifnull(F.try_divide(arc[axis] * arc["length"], arc["sine"])) for axis in SPACE_AXES}
+        return record(area=arc["area"], terms=F.abs(arc["area"]), length=arc["length"], turns=turns, **moments)
+
+    arc = record(area=area, **dict(zip(SPACE_AXES, normal)))
+    return chain_steps(arc, with_sine, lambda arc: arc.withField("length", F.atan2(arc["sine"], cosine)), measured)

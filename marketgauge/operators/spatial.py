@@ -17,6 +17,7 @@ from marketgauge.functions.geometry import (
     polygon_covers,
     shape_extent,
 )
+from marketgauge.functions.stitching import polygon_parts
 from marketgauge.operators.joins import salted_join
 from marketgauge.runtime.limits import task_count
 
@@ -90,6 +91,17 @@ def crop_to_boxes(features: DataFrame, windows: DataFrame) -> DataFrame:
     return crop_to_bbox(shapes, F.col("window")).drop("window")
 
 
+def crop_to_parts(polygons: DataFrame) -> DataFrame:
+    """Crop each row's ``polygon`` to its ``window``, into one row per valid part.
+
+    A part is the only polygon of its ``geom``, and has an ``area`` and a centroid ``x``, ``y``. A large country
+    meets many windows, so the pairs are dealt anew before the work.
+    """
+    polygons = polygons.repartition(task_count(polygons), "polygon", "window")
+    parts = polygon_parts(polygons, F.col("window")).withColumn("geom", F.array("polygon")).drop("polygon")
+    return with_centroid(parts).where(F.col("area") >= MIN_AREA)
+
+
 def _with_level(frame: DataFrame, box_column: str) -> DataFrame:
     box = F.col(box_column)
     size = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"], F.lit(2.0**FINEST_LEVEL))

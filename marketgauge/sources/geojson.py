@@ -5,12 +5,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import record
+from marketgauge.functions.geometry import map_vertices
 from marketgauge.functions.sphere import is_position
 from marketgauge.runtime.files import Folder
 from marketgauge.schemas import BOUNDARY_COLUMNS
@@ -31,7 +30,7 @@ def read_boundary_layer(spark: SparkSession, path: str, layer: str) -> DataFrame
     features = spark.read.schema(FEATURE_SCHEMA).json(path, mode="FAILFAST")
     kind, text = F.col("geometry.type"), F.col("geometry.coordinates")
     nested = F.when(kind == "MultiPolygon", text).when(kind == "Polygon", F.concat(F.lit("["), text, F.lit("]")))
-    shape = _map_vertices(F.from_json(nested, "array<array<array<array<double>>>>"), lambda v: record(x=v[0], y=v[1]))
+    shape = map_vertices(F.from_json(nested, "array<array<array<array<double>>>>"), lambda v: record(x=v[0], y=v[1]))
     feature_id = F.coalesce("properties.feature_id", F.xxhash64(F.lit(layer), "properties", "geometry"))
     return features.select(
         feature_id.alias("feature_id"),
@@ -44,7 +43,7 @@ def read_boundary_layer(spark: SparkSession, path: str, layer: str) -> DataFrame
 def write_features(layer: DataFrame, folder: Folder, name: str) -> None:
     """Publish a table as features: polygons if it has ``geom``, else points at ``x``, ``y``."""
     if "geom" in layer.columns:
-        kind, coordinates = "MultiPolygon", _map_vertices(F.col("geom"), lambda v: F.array(v["x"], v["y"]))
+        kind, coordinates = "MultiPolygon", map_vertices(F.col("geom"), lambda v: F.array(v["x"], v["y"]))
     else:
         kind, coordinates = "Point", F.when(is_position(), F.array("x", "y"))
     feature = record(
@@ -53,7 +52,3 @@ def write_features(layer: DataFrame, folder: Folder, name: str) -> None:
         properties=F.struct(*layer.drop("geom").columns),
     )
     publish(layer.select(F.to_json(feature, {"ignoreNullFields": "false"})).write.format("text"), folder, name)
-
-
-def _map_vertices(shape: Column, change: Callable[[Column], Column]) -> Column:
-    return F.transform(shape, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, change)))

@@ -6,7 +6,8 @@ run leaves the earlier result readable. The result that it replaces is kept unde
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -60,9 +61,16 @@ def score_csv_sink(
 
 def publish(writer: DataFrameWriter, folder: Folder, name: str, by_partition: bool = False) -> None:
     """Run a prepared write and put it in place as ``name``, whole or partition by partition."""
+    with publishing(folder, name, by_partition) as staged:
+        writer.save(str(staged))
+
+
+@contextmanager
+def publishing(folder: Folder, name: str, by_partition: bool = False) -> Iterator[Folder]:
+    """A path to write to. All that is below it is put in place as ``name`` if the block ends without an error."""
     attempt = unique_name(name)
     staged, target, replaced = folder / "_staged" / attempt, folder / name, folder / "_replaced" / attempt
-    writer.save(str(staged))
+    yield staged
     if by_partition and target.exists():
         for partition in staged.names():
             _swap(staged / partition, target / partition, replaced / partition)
