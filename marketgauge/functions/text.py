@@ -10,8 +10,6 @@ from marketgauge.functions.columns import ColumnOrName, as_column
 PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 CSV_FIELD = r'((?:"[^"]*+"|[^",]++)*+),'
-INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-QUOTED_FIELD, OPEN_FIELD = f'"{INSIDE_QUOTES}"', rf'"{INSIDE_QUOTES}\z'
 
 
 def is_plain_number(text: ColumnOrName) -> Column:
@@ -36,31 +34,6 @@ def csv_fields(line: ColumnOrName) -> Column:
     return F.transform(fields, lambda field: F.when(field != "", field))
 
 
-def record_fields(record: Column) -> Column:
-    """The fields of a CSV record that may hold stray quotes; an empty field without quotes is null.
-
-    Quotes enclose a field only if they stand at both its ends. Any other quote is ordinary text.
-    """
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
-
-    def value(field: Column) -> Column:
-        is_quoted = field.startswith('"') & field.rlike(rf"\A{QUOTED_FIELD}\z")
-        return F.when(is_quoted, _unquote(field)).when(field != "", field)
-
-    return F.transform(F.when(record.contains('"'), matched).otherwise(F.split(record, ",")), value)
-
-
-def leaves_field_open(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a field that began with a quote."""
-    plain_field = rf"(?!{OPEN_FIELD}|{QUOTED_FIELD}\z)[^,]*+"
-    return line.rlike(rf"\A(?:(?:{QUOTED_FIELD}|{plain_field}),)*+{OPEN_FIELD}")
-
-
-def can_continue_field(line: Column) -> Column:
-    """Whether a line can go on with an open field: its first lone quote, if any, then ends that field."""
-    return line.rlike(rf'\A{INSIDE_QUOTES}(?:"?\z|",)')
-
-
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -9,12 +9,32 @@ from marketgauge.schemas import ANSWER_FIELDS
 _COLUMN_TYPES = f"(SELECT column_name AS name, column_type FROM (DESCRIBE SELECT {ANSWERS} FROM interviews))"
 _ANSWER_TYPES = {field.name: field.dataType.simpleString() for field in ANSWER_FIELDS}
 
-RECORDS = rf"""(
-WITH lines AS (
+_LINES = """(
     SELECT upload_id, line_no, CASE WHEN len(regexp_extract_all(text, '"')) % 2 = 0 THEN [
         nullif(IF(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
         FOR f IN regexp_extract_all(text || ',', '((?:"[^"]*"|[^",])*),', 1)] END AS fields
-    FROM (SELECT *, IF(line_no = 0, replace(raw_line, chr(65279), ''), raw_line) AS text FROM survey_csv_lines)),
+    FROM (SELECT *, IF(line_no = 0, replace(raw_line, chr(65279), ''), raw_line) AS text FROM survey_csv_lines))"""
+
+SURVEY_CSV_SCHEMAS = rf"""
+WITH headers AS (
+    SELECT upload_id, fields AS names FROM {_LINES} JOIN survey_csv_lines USING (upload_id, line_no)
+    WHERE line_no = 0 AND replace(raw_line, chr(65279), '') <> ''),
+cells AS (
+    SELECT upload_id, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS value
+    FROM {_LINES} JOIN headers USING (upload_id) WHERE line_no <> 0 AND len(fields) = len(names))
+SELECT upload_id, column_no::INT AS column_no, column_name, CASE
+    WHEN bool_and(regexp_full_match(value, 'TRUE|FALSE|[Tt]rue|[Ff]alse|T|F')) IS NOT FALSE THEN 'boolean'
+    WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+')) AND count(TRY_CAST(value AS BIGINT)) = count(value)
+        THEN 'bigint'
+    WHEN bool_and(regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+    ELSE 'string' END AS inferred_type, count(value) AS n_values,
+    IF(inferred_type = 'string', NULL, min(TRY_CAST(value AS DOUBLE))) AS min_number,
+    IF(inferred_type = 'string', NULL, max(TRY_CAST(value AS DOUBLE))) AS max_number
+FROM (SELECT upload_id, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name FROM headers)
+LEFT JOIN cells USING (upload_id, column_no) GROUP BY upload_id, column_no, column_name"""
+
+RECORDS = rf"""(
+WITH lines AS {_LINES},
 fields AS (SELECT upload_id, line_no, generate_subscripts(fields, 1) AS place, unnest(fields) AS value FROM lines),
 names AS (
     SELECT upload_id, place, CASE WHEN lower(value) IN ('province', 'adm1') THEN 'state'

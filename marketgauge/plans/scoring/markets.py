@@ -36,13 +36,15 @@ def score_survey(
     output: str | None = None,
     keys: Sequence[str] = MARKET,
     method: Method = STANDARD,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Score a CSV or Parquet survey and publish ``market_scores`` as sorted CSV, replacing an earlier one.
 
     ``keys`` are the survey's own names for state, county and location. A missing key or question, or a
-    survey without price or stock columns, raises ``SchemaError`` before anything is computed.
+    survey without price or stock columns, raises ``SchemaError`` before anything is computed. For ``multi_line``,
+    see ``sources.csv_files``.
     """
-    survey = rename_admin_keys(load_survey(spark, survey_path, method.naming), keys)
+    survey = rename_admin_keys(load_survey(spark, survey_path, method.naming, keys, multi_line), keys)
     scores = materialize(score_markets(survey, method).drop("n_rows"))
     score_csv_sink(scores, output_folder(spark, output), "market_scores")
     return scores

@@ -1,19 +1,25 @@
-"""Surveys, market lists and scores as teams exchange them: CSV files, or Parquet tables in their place."""
+"""Surveys, market lists and scores as teams exchange them: CSV files, or Parquet tables in their place.
+
+CSV goes through Spark's reader, with quotes doubled inside quotes; a quote in the middle of a field is ordinary
+text. With ``multi_line``, a quoted field may hold line breaks, and each file is read by one task, so deliver a large
+table as many files. Without it, every line is a record, and files are split. The size of a file never decides this.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketgauge.functions.columns import nan_to_null, with_evaluated
-from marketgauge.functions.text import record_fields
+from marketgauge.functions.columns import quoted
+from marketgauge.functions.inference import common_type, fitting_types
 from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
 from marketgauge.runtime.files import Folder
 from marketgauge.schemas import (
+    INTERVIEWS,
     KEY_ALIASES,
     MARKET,
     MARKET_LOCATIONS,
@@ -24,42 +30,62 @@ from marketgauge.schemas import (
     SchemaError,
     require_columns,
 )
-from marketgauge.sources.lines import fault_at_line, numbered_lines, whole_records
 from marketgauge.sources.tables import without_nan_scores
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 OPTION_SEPARATORS = "[./]"
 CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
-
-
-def survey_csv_scan(spark: SparkSession, path: str, naming: Naming = STANDARD_NAMING) -> DataFrame:
+# The text of a record that has more or fewer fields than the header. Spark notices that only if it splits them all.
+MISFIT = "_misfit"
+READ_OPTIONS = {"escape": '"', "enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MISFIT}
+FORM_TYPES = {field.name: field.dataType.simpleString() for field in INTERVIEWS}
+
+
+def survey_csv_scan(
+    spark: SparkSession,
+    path: str,
+    naming: Naming = STANDARD_NAMING,
+    keys: Sequence[str] = MARKET,
+    multi_line: bool = True,
+) -> DataFrame:
     """Read survey CSV files that share one header.
 
-    A column gets its type from its name, so one that is empty throughout is still a number. Empty fields
-    are null, and ``NA`` stays text in a text column. Every line that is not empty is in some row, whatever
-    stray quotes there are. An unreadable number ends the job with its file, line and column.
+    A column of the standard form, or one whose name gives it a role, has the type that goes with that, even if it
+    is empty throughout; an unreadable value there ends the job with its file and column. Any other column gets the
+    first of boolean, bigint and double that fits all its values, which takes one more pass, or else stays text, as
+    the market's ``keys`` always do. Empty fields are null. ``NA`` is null too, except in a text column.
     """
-    records, cells = _read_records(spark, path)
-    return records.select(*[_typed_answer(name, cell, naming).alias(name) for name, cell in cells.items()])
+    records, cells = _read_records(spark, path, multi_line)
+    types = {name: _type_by_name(name, naming, keys) for name in cells}
+    types |= _types_by_value(records, {name: cell for name, cell in cells.items() if not types[name]})
+    return records.selectExpr(*[_typed(name, cell, types[name]) for name, cell in cells.items()])
 
 
-def location_csv_scan(spark: SparkSession, path: str, keys: Sequence[str] = MARKET) -> DataFrame:
+def location_csv_scan(
+    spark: SparkSession, path: str, keys: Sequence[str] = MARKET, multi_line: bool = True
+) -> DataFrame:
     """Read a market list with its coordinates; ``NA`` is null."""
-    records, cells = _read_records(spark, path)
-    return records.select(_declared(_with_known_keys(cells, keys), MARKET_LOCATIONS, ["label"], "the market list"))
+    records, cells = _read_records(spark, path, multi_line)
+    return records.selectExpr(_declared(_with_known_keys(cells, keys), MARKET_LOCATIONS, ["label"], "the market list"))
 
 
-def score_csv_scan(spark: SparkSession, path: str, keys: Sequence[str] = MARKET) -> DataFrame:
+def score_csv_scan(spark: SparkSession, path: str, keys: Sequence[str] = MARKET, multi_line: bool = True) -> DataFrame:
     """Read saved scores; ``NA`` is null. Columns are found by name, in any order."""
-    records, cells = _read_records(spark, path)
+    records, cells = _read_records(spark, path, multi_line)
     cells = _with_known_keys(_renamed(cells, _score_aliases(cells)), keys)
-    return records.select(_declared(cells, ROUND_SCORES, [ROUND, "n_interviews"], "the score file"))
+    return records.selectExpr(_declared(cells, ROUND_SCORES, [ROUND, "n_interviews"], "the score file"))
 
 
-def load_survey(spark: SparkSession, path: str, naming: Naming = STANDARD_NAMING) -> DataFrame:
+def load_survey(
+    spark: SparkSession,
+    path: str,
+    naming: Naming = STANDARD_NAMING,
+    keys: Sequence[str] = MARKET,
+    multi_line: bool = True,
+) -> DataFrame:
     """A survey from CSV or Parquet, with ``__`` between each question and its options."""
     if _holds_csv(spark, path):
-        return survey_csv_scan(spark, path, naming)
+        return survey_csv_scan(spark, path, naming, keys, multi_line)
     return _with_plain_names(spark.read.parquet(path))
 
 
@@ -97,24 +123,31 @@ def _read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return table if set(MARKET) <= set(table.columns) else rename_admin_keys(table, keys)
 
 
-def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
-    """The records below the header, and the text of each column by its name; fields that a record lacks are null.
+def _read_records(spark: SparkSession, path: str, multi_line: bool) -> tuple[DataFrame, dict[str, str]]:
+    """The records below the header as text, with their ``file``, and the column that holds each name's cells.
 
-    Spark's own reader gives a whole file to one task if fields may hold line breaks, so files are read by line.
+    Fields that a record lacks are null. Values beyond the header's end the job, and so does a record of the wrong
+    length that spans lines, as a quote that is never closed leaves it.
     """
-    records = whole_records(numbered_lines(spark, path)).where("raw_line <> ''")
-    records = with_evaluated(records, "fields", record_fields(F.col("raw_line")))
-    headers = records.where("line_no = 0").select("fields").distinct().take(2)
-    if len(headers) != 1:
-        raise SchemaError(f"the files below {path} have {'different headers' if headers else 'no header'}")
-    names = [_plain_name(name or f"_c{at}") for at, name in enumerate(headers[0].fields)]
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
+    header = [name or "" for name in reader.csv(path, header=False).first() or ()]
+    names = [_plain_name(name or f"_c{at}") for at, name in enumerate(header)]
+    if not names:
+        raise SchemaError(f"the files below {path} have no header")
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise SchemaError(f"the header of {path} repeats the columns: {', '.join(repeated)}")
 
-    fits = F.expr(f"forall(slice(fields, {len(names) + 1}, size(fields)), field -> field IS NULL)")
-    fields = F.when(fits, F.col("fields")).otherwise(fault_at_line("there are more fields than the header names"))
-    records = with_evaluated(records.where("line_no > 0"), "cells", fields)
-    return records, {name: F.expr(f"get(cells, {at})") for at, name in enumerate(names)}
+    # Spark holds each file's header against the schema, but a schema cannot have two columns without a name.
+    cells, is_checked = [f"c{at}" for at in range(len(names))], header.count("") < 2
+    schema = StructType([StructField(name, StringType()) for name in [*(header if is_checked else cells), MISFIT]])
+    records = reader.csv(path, schema, header=True, enforceSchema=not is_checked)
+    records = records.select("*", "_metadata.file_path").toDF(*cells, MISFIT, "file")
+
+    beyond_header = rf"""\\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(names)}}}[,"]*+\\S"""
+    problem = rf"""CASE WHEN {MISFIT} RLIKE '\\S\\s*\\n\\s*\\S' THEN 'seems to leave a quote open'
+        WHEN {MISFIT} RLIKE '{beyond_header}' THEN 'has more fields than the header names' END"""
+    fault = f"raise_error(concat(file, ': the record ', left({MISFIT}, 80), ' ', {problem}))"
+    return records.where(f"IF({problem} IS NULL, true, isnull(coalesce({fault}, c0)))"), dict(zip(names, cells))
 
 
 def _plain_name(name: str) -> str:
@@ -126,11 +159,11 @@ def _with_plain_names(frame: DataFrame) -> DataFrame:
     return frame if names == frame.columns else frame.toDF(*names)
 
 
-def _renamed(cells: Mapping[str, Column], new_names: Mapping[str, str]) -> dict[str, Column]:
+def _renamed(cells: Mapping[str, str], new_names: Mapping[str, str]) -> dict[str, str]:
     return {new_names.get(name, name): cell for name, cell in cells.items()}
 
 
-def _with_known_keys(cells: Mapping[str, Column], keys: Sequence[str]) -> dict[str, Column]:
+def _with_known_keys(cells: Mapping[str, str], keys: Sequence[str]) -> dict[str, str]:
     own = {key.lower(): level for key, level in zip(keys, MARKET)}
     usual = {alias: key for alias, key in KEY_ALIASES.items() if key not in cells}
     return _renamed(cells, own if own.keys() <= cells.keys() else usual)
@@ -145,28 +178,46 @@ def _score_aliases(names: Iterable[str]) -> dict[str, str]:
     return aliases
 
 
-def _declared(cells: Mapping[str, Column], schema: StructType, optional: Sequence[str], table: str) -> list[Column]:
+def _declared(cells: Mapping[str, str], schema: StructType, optional: Sequence[str], table: str) -> list[str]:
     if missing := [name for name in schema.names if name not in cells and name not in optional]:
         raise SchemaError(f"{table} lacks the columns: {', '.join(missing)}")
 
-    def typed(field: StructField) -> Column:
-        cell = cells[field.name]
-        is_text = field.dataType == StringType()
-        return F.nullif(cell, F.lit("NA")) if is_text else _checked(field.name, cell, cell.try_cast(field.dataType))
+    def value(name: str, kind: str) -> str:
+        cell = cells[name]
+        return f"nullif({cell}, 'NA')" if kind == "string" else _checked(name, cell, f"try_cast({cell} AS {kind})")
+
+    fields = [field for field in schema if field.name in cells]
+    return [f"{value(field.name, field.dataType.simpleString())} AS {field.name}" for field in fields]
+
+
+def _type_by_name(name: str, naming: Naming, keys: Sequence[str]) -> str | None:
+    if name in KEY_ALIASES or name in map(_plain_name, keys) or name.endswith(naming.availability):
+        return "string"
+    return "double" if naming.is_number(name) else "flag" if naming.is_flag(name) else FORM_TYPES.get(name)
+
 
-    return [typed(field).alias(field.name) for field in schema if field.name in cells]
+def _types_by_value(records: DataFrame, cells: Mapping[str, str]) -> dict[str, str]:
+    """A column without any value stays text, which can be compared with whatever a method expects of it."""
+    if not cells:
+        return {}
+    values = records.select(F.posexplode(F.array(*cells.values()))).where("col NOT IN ('', 'NA')")
+    types = dict(values.groupBy("pos").agg(common_type(fitting_types(F.col("col")))).collect())
+    return {name: types.get(at, "string") for at, name in enumerate(cells)}
 
 
-def _typed_answer(name: str, cell: Column, naming: Naming) -> Column:
-    if naming.is_number(name):
-        return nan_to_null(_checked(name, cell, cell.try_cast("double")))
-    if naming.is_flag(name):
-        flag = F.coalesce(cell.try_cast("boolean").cast("int"), cell.try_cast("double").try_cast("int"))
-        return _checked(name, cell, flag)
-    return F.nullif(cell, F.lit(""))
+def _typed(name: str, cell: str, kind: str) -> str:
+    """As SQL text, because a survey has hundreds of columns and each call to the JVM takes its time."""
+    if kind == "string":
+        value = f"nullif({cell}, '')"
+    elif kind == "flag":
+        flag = f"coalesce(int(try_cast({cell} AS boolean)), try_cast(try_cast({cell} AS double) AS int))"
+        value = _checked(name, cell, flag)
+    else:
+        value = _checked(name, cell, f"try_cast({cell} AS {kind})", "a time" if kind == "timestamp" else "a number")
+    return f"{f'nanvl({value}, NULL)' if kind == 'double' else value} AS {quoted(name)}"
 
 
-def _checked(name: str, cell: Column, number: Column) -> Column:
-    """The number read from a cell, which may be null only if the cell is empty or ``NA``."""
-    problem = F.concat(F.lit(f"{name} should be a number, but is "), cell)
-    return F.coalesce(number, F.when(~cell.isin("", "NA"), fault_at_line(problem)))
+def _checked(name: str, cell: str, value: str, wanted: str = "a number") -> str:
+    """The value read from a cell, which may be null only if the cell is empty or ``NA``."""
+    problem = re.sub(r"['\\]", r"\\\g<0>", f": {name} should be {wanted}, but is ")
+    return f"coalesce({value}, IF({cell} NOT IN ('', 'NA'), raise_error(concat(file, '{problem}', {cell})), NULL))"

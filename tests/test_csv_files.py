@@ -10,39 +10,56 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketgauge.method.questionnaire import Naming
-from marketgauge.schemas import SchemaError
-from marketgauge.sources import lines
+from marketgauge.plans.intake.column_types import typed_upload
+from marketgauge.runtime.workspace import small_frame
+from marketgauge.schemas import UPLOAD_LINES, SchemaError
 from marketgauge.sources.csv_files import survey_csv_scan
 from tests.comparing import assert_same_rows
 from tests.conftest import session_settings
+from tests.event_log import recorded
 
 # The text of each record, and the fields that it must give.
-DIRTY_RECORDS = [
-    ('A,sells 5" nails,1\n', ("A", 'sells 5" nails', 1.0)),
-    *[("plain,,2\n", ("plain", None, 2.0))] * 20,
-    ('B,sells 3" pipe,3\r\n', ("B", 'sells 3" pipe', 3.0)),
-    ('C,"two\r\nlines, ""quoted""",4\r\n', ("C", 'two\nlines, "quoted"', 4.0)),
-    ('D,"never closed,5\n', ("D", '"never closed', 5.0)),
-    ("\nE,after an empty line\n", ("E", "after an empty line", None)),
-    ('"F\n\n","ends in a comma\n,",6\n', ("F\n\n", "ends in a comma\n,", 6.0)),
-    ('"\n","\n"\n', ("\n", "\n", None)),
-    ('G,"half" quoted,NA,,\n', ("G", '"half" quoted', None)),
-    ('H,"open to the end,7\n', ("H", '"open to the end', 7.0)),
+STRAY_QUOTES = [
+    ('A,sells 5" nails,1', ("A", 'sells 5" nails', 1.0)),
+    *[("plain,,2", ("plain", None, 2.0))] * 20,
+    ('B,sells 3" pipe,3', ("B", 'sells 3" pipe', 3.0)),
+    ("", None),
+    ("E,after an empty line", ("E", "after an empty line", None)),
+    ('G,"half" quoted,NA,,', ("G", '"half" quoted', None)),
     ("I,no line break,8", ("I", "no line break", 8.0)),
 ]
+LINE_BREAKS = [
+    ('C,"two\nlines, ""quoted""",4', ("C", 'two\nlines, "quoted"', 4.0)),
+    ('"F\n\n","ends in a comma\n,",6', ("F\n\n", "ends in a comma\n,", 6.0)),
+    ('"\n","a lone\rreturn",', ("\n", "a lone\rreturn", None)),
+]
+OPEN_QUOTES = [('D,"never closed,5', ("D", "never closed,5", None)), ('H,"open too', ("H", "open too", None))]
 
 
-def scan(spark, tmp_path, text: str, header: str = "location,remarks,rice_price_unit_ssp\n"):
+def scan(spark, tmp_path, text: str, header: str = "location,remarks,rice_price_unit_ssp\n", **options):
     (tmp_path / "survey.csv").write_text(header + text, newline="")
-    return survey_csv_scan(spark, str(tmp_path / "survey.csv"), Naming(multiple_choice=("q",)))
+    return survey_csv_scan(spark, str(tmp_path / "survey.csv"), Naming(multiple_choice=("q",)), **options)
 
 
 @pytest.mark.parametrize("n_pieces", [1, 19])
-def test_stray_and_unclosed_quotes_lose_no_row_however_the_file_is_split(spark, tmp_path, n_pieces):
-    texts, rows = zip(*DIRTY_RECORDS)
+@pytest.mark.parametrize("multi_line, more", [(True, LINE_BREAKS), (False, OPEN_QUOTES)])
+def test_stray_quotes_lose_no_row_and_only_single_lines_are_split(spark, tmp_path, multi_line, more, n_pieces):
+    texts, rows = zip(*STRAY_QUOTES[:9], *more, *STRAY_QUOTES[9:])
     with session_settings(spark, {"spark.sql.files.minPartitionNum": n_pieces, "spark.sql.files.openCostInBytes": 1}):
-        assert_same_rows(scan(spark, tmp_path, "".join(texts)), rows)
-        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() >= n_pieces
+        loaded = scan(spark, tmp_path, "\n".join(texts), multi_line=multi_line)
+        assert_same_rows(loaded, filter(None, rows))
+        assert loaded.count() == len(rows) - 1
+        n_tasks = loaded.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks == 1 if multi_line else n_tasks > n_pieces / 2
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_spreadsheet_export_is_read(spark, tmp_path, multi_line):
+    header = '\N{ZERO WIDTH NO-BREAK SPACE}"","location",remarks\r\n'
+    loaded = scan(spark, tmp_path, '"1",A,x\r\n"2",B,"y"\r\n', header, multi_line=multi_line)
+    assert loaded.columns == ["_c0", "location", "remarks"]
+    assert_same_rows(loaded, [(1, "A", "x"), (2, "B", "y")])
+    assert_same_rows(scan(spark, tmp_path, "A,,\n", "location,,\n", multi_line=multi_line), [("A", None, None)])
 
 
 def test_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path):
@@ -53,26 +70,34 @@ def test_columns_are_typed_by_name_and_na_stays_text(spark, tmp_path):
     assert_same_rows(loaded, [("NA", 1, 0, None, None, 'a,\n"b"'), (" x ", None, None, 7.0, None, None)])
 
 
-def test_a_large_file_with_line_breaks_inside_fields_is_read_by_many_tasks(spark, tmp_path, either_limits):
+def test_ids_positions_and_unknown_columns_arrive_as_numbers_but_keys_stay_text(spark, tmp_path):
+    header = "interview_id,survey_round,gps_x,Zone,stalls,owner's share,open,mixed,blank\n"
+    text = "7,25,31,007,3,1,T,1,\n8,,31.5,010,NA,2.5e-1,false,T,\n"
+    loaded = scan(spark, tmp_path, text, header, keys=("Region", "Zone", "Bazaar"))
+    assert " ".join(dict(loaded.dtypes).values()) == "bigint int double string bigint double boolean string string"
+    rows = [(7, 25, 31.0, "007", 3, 1.0, True, "1", None), (8, None, 31.5, "010", None, 0.25, False, "T", None)]
+    assert_same_rows(loaded, rows)
+
+
+def test_a_large_file_with_line_breaks_inside_fields_is_read_once_and_not_copied(spark, tmp_path):
     draw = random.Random(8)
     rows = [(str(number), "x" * 1000 + "".join(draw.choices('a,"\n', k=8))) for number in range(9000)]
     with (tmp_path / "survey.csv").open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("location", "free.text"), *rows])
-    loaded = survey_csv_scan(spark, str(tmp_path / "survey.csv")).withColumn("task", F.spark_partition_id()).toArrow()
-    assert_same_rows(loaded.drop_columns("task"), rows)
-    assert len(loaded["task"].unique()) > 2
+        csv.writer(file, lineterminator="\n").writerows([("location", "remarks"), *rows])
+    with recorded(spark, tmp_path / "log") as recording:
+        assert_same_rows(survey_csv_scan(spark, str(tmp_path / "survey.csv")), rows)
+    assert recording.rows_read < len(rows) + 10 and "WriteFiles" not in "".join(recording.plans)
 
 
 @pytest.mark.parametrize(
     "text, message",
     [
-        ("A,,1\nB,,cheap\n", "survey.csv, line 3: rice_price_unit_ssp should be a number, but is cheap"),
-        ("A,nails, pipe,1\n", "survey.csv, line 2: there are more fields"),
-        ('A,"1\n2\n3\n4",1\n', "survey.csv, line 5: this closes a quoted field of over 3 lines"),
+        ("A,,1\nB,,cheap\n", "survey.csv: rice_price_unit_ssp should be a number, but is cheap"),
+        ("A,nails, pipe,1\n", "survey.csv: the record A,nails, pipe,1 has more fields"),
+        ('A,"never closed,1\nB,,2\n', '(?s)survey.csv: the record A,"never closed.* seems to leave a quote open'),
     ],
 )
-def test_an_unreadable_record_is_reported_with_its_place(spark, tmp_path, monkeypatch, text, message):
-    monkeypatch.setattr(lines, "MAX_RECORD_LINES", 3)
+def test_an_unreadable_record_is_reported_with_its_place(spark, tmp_path, text, message):
     with pytest.raises(PySparkException, match=message):
         scan(spark, tmp_path, text).collect()
 
@@ -80,6 +105,20 @@ def test_an_unreadable_record_is_reported_with_its_place(spark, tmp_path, monkey
 def test_files_must_share_one_header_without_repeats(spark, tmp_path):
     with pytest.raises(SchemaError, match="repeats the columns: q__a"):
         scan(spark, tmp_path, "", "q.a,Q/A\n")
-    (tmp_path / "other.csv").write_text("location\n")
-    with pytest.raises(SchemaError, match="different headers"):
-        survey_csv_scan(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="no header"):
+        scan(spark, tmp_path, "", "")
+    scan(spark, tmp_path, "A,x\n", "location,remarks\n")
+    (tmp_path / "other.csv").write_text("remarks,location\nx,A\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        survey_csv_scan(spark, str(tmp_path)).collect()
+
+
+def test_an_upload_is_read_with_its_inferred_types(spark):
+    texts = ["Town,stalls,a.b,STALLS,,line_no", "NA,+3,1e3,T,,x", "cut,short", '"B, C",-4,.5,False,,']
+    lines = small_frame(spark, [*((1, *line) for line in enumerate(texts)), (2, 1, "no,header")], UPLOAD_LINES)
+    records = typed_upload(lines, 1)
+    assert records.columns == ["line_no", "Town", "stalls", "a.b", "STALLS_4", "_5", "line_no_6"]
+    assert " ".join(dict(records.dtypes).values()) == "int string bigint double boolean boolean string"
+    assert_same_rows(records, [(1, "NA", 3, 1000.0, True, None, "x"), (3, "B, C", -4, 0.5, False, None, None)])
+    with pytest.raises(SchemaError, match="upload 2 has no readable header"):
+        typed_upload(lines, 2)
