@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from marketgauge.plans.geography.areas import area_centroids, county_neighbours, county_score_fill, weak_county_regions
+from marketgauge.plans.geography.areas import (
+    area_centroids,
+    county_neighbours,
+    county_score_fill,
+    spherical_feature_measures,
+    weak_county_regions,
+)
 from marketgauge.plans.geography.outlines import dissolve_boundaries
 from marketgauge.plans.geography.places import (
     county_score_map,
@@ -11,6 +17,7 @@ from marketgauge.plans.geography.places import (
     score_surface,
 )
 from marketgauge.plans.intake.cleaning import cleaned_market_score, cleaning_log_merge
+from marketgauge.plans.intake.column_types import survey_csv_schemas
 from marketgauge.plans.intake.publishing import publish_score_history
 from marketgauge.plans.intake.uploads import score_survey_files, survey_csv_load
 from marketgauge.plans.maps.adapted import adapted_country_maps
@@ -18,7 +25,12 @@ from marketgauge.plans.maps.atlas import survey_to_map_tables
 from marketgauge.plans.maps.base import base_map_layers, neighbour_label_points, state_map_sheets
 from marketgauge.plans.maps.label_layout import map_label_placement
 from marketgauge.plans.maps.legends import map_legends
-from marketgauge.plans.maps.points import market_points, overall_score_map, pillar_score_maps
+from marketgauge.plans.maps.notes import balanced_text_wrap
+from marketgauge.plans.maps.pages import state_score_atlas
+from marketgauge.plans.maps.parts import cropped_polygon_parts
+from marketgauge.plans.maps.points import market_points, overall_score_map, pillar_score_maps, score_fill_colours
+from marketgauge.plans.maps.scale_bars import map_scale_bars
+from marketgauge.plans.maps.wraparound import wraparound_base_map
 from marketgauge.plans.models.fake_risk import fake_interview_risk
 from marketgauge.plans.models.forecast import score_forecast
 from marketgauge.plans.models.imputation import price_imputation
@@ -154,6 +166,7 @@ JOBS_BY_SUBJECT = {
         cleaning_log_merge,
         cleaned_market_score,
         survey_csv_load,
+        survey_csv_schemas,
         score_survey_files,
         publish_score_history,
     ),
@@ -168,6 +181,12 @@ JOBS_BY_SUBJECT = {
         map_legends,
         map_label_placement,
         adapted_country_maps,
+        score_fill_colours,
+        cropped_polygon_parts,
+        map_scale_bars,
+        balanced_text_wrap,
+        wraparound_base_map,
+        state_score_atlas,
     ),
     "quality": (
         survey_column_profile,
@@ -207,6 +226,7 @@ JOBS_BY_SUBJECT = {
     ),
     "geography": (
         area_centroids,
+        spherical_feature_measures,
         county_neighbours,
         dissolve_boundaries,
         weak_county_regions,

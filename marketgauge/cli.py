@@ -10,59 +10,84 @@ from pathlib import Path
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from marketgauge.catalog import JOBS, JOBS_BY_SUBJECT, STREAMS
 from marketgauge.method.overrides import method_with
 from marketgauge.method.pillars import Method
 from marketgauge.method.standard import STANDARD
+from marketgauge.plans.geography.exchange import export_with_receipt
+from marketgauge.plans.intake.column_types import infer_column_types
 from marketgauge.plans.intake.uploads import load_uploads, score_uploads
 from marketgauge.plans.maps.base import BaseMap
+from marketgauge.plans.maps.pages import publish_atlas
 from marketgauge.plans.maps.points import map_scores
+from marketgauge.plans.maps.scale_bars import publish_scale_bars
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle
 from marketgauge.plans.scoring.history import round_score_backfill
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.session import build_session
-from marketgauge.schemas import INTERVIEWS, MARKET, SchemaError
-from marketgauge.sources.csv_files import rename_admin_keys
+from marketgauge.schemas import INTERVIEWS, MARKET, ROUND, SchemaError
+from marketgauge.sources.csv_files import load_locations, load_scores, rename_admin_keys
 from marketgauge.sources.geojson import read_boundary_layer, write_features
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import keyed_by
 from marketgauge.sources.uploads import UploadStore, read_upload_files
+from marketgauge.sources.wkb_tables import import_layer
 from marketgauge.streaming.job import Survey
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a survey, given as CSV or Parquet, and write the score file."""
-    score_survey(spark, options.survey, options.output, options.keys, options.method)
+    score_survey(spark, options.survey, options.output, options.keys, options.method, not options.single_line)
 
 
 def uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of survey CSV files whose headers differ, and score each file on its own."""
     folder, lines = Folder(spark, options.output), read_upload_files(spark, options.files)
     write_table(lines.select("upload_id", "file").distinct(), folder, "upload_files")
+    write_table(infer_column_types(lines), folder, "column_types")
     load_uploads(lines, UploadStore(folder / "uploads"), options.keys, options.method.naming)
     score_uploads(lines, folder, options.method, options.keys)
 
 
 def maps(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a score file and a market list into map layers, as Parquet and as GeoJSON."""
-    folder, style = Folder(spark, options.output), MapStyle(options.home_country)
-    if options.label_rules:
-        style = style.with_rules(spark.read.parquet(options.label_rules))
+    folder, style = Folder(spark, options.output), chosen_style(spark, options)
     base_map = BaseMap(spark.read.parquet(options.boundaries), style) if options.boundaries else None
     weights = options.method.weights
     layers = map_scores(spark, options.scores, options.locations, options.output, style, options.keys, weights)
     if base_map:
         layers |= {"base_map": base_map.publish_layers(folder), "neighbour_labels": base_map.publish_labels(folder)}
+        layers |= publish_scale_bars(base_map.boundaries, folder, style)
     for name, layer in layers.items():
         write_features(layer, folder / "geojson", name)
 
 
+def atlas(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Draw the six maps of every state and survey round as SVG pages. Scores without a round are round 1."""
+    scores = load_scores(spark, options.scores, options.keys)
+    scores = scores if ROUND in scores.columns else scores.withColumn(ROUND, F.lit(1))
+    locations, layers = load_locations(spark, options.locations, options.keys), spark.read.parquet(options.boundaries)
+    folder, style = Folder(spark, options.output), chosen_style(spark, options)
+    publish_atlas(scores, locations, layers, folder, style, options.method.weights)
+
+
 def boundaries(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add one GeoJSON layer to the table of boundaries, replacing that layer only."""
-    layer = read_boundary_layer(spark, options.features, options.layer)
-    write_table(layer, Folder(spark, options.output), "boundaries", ["layer"], merge=True)
+    """Add one layer, as GeoJSON or well-known binary, to the table of boundaries, replacing that layer only."""
+    folder = Folder(spark, options.output)
+    if options.wkb_column:
+        import_layer(spark.read.parquet(options.features), options.layer, folder, options.wkb_column)
+    else:
+        layer = read_boundary_layer(spark, options.features, options.layer)
+        write_table(layer, folder, "boundaries", ["layer"], merge=True)
+
+
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the table of boundaries as well-known binary for a GIS, with a receipt of what loads from it."""
+    folder = Folder(spark, options.output)
+    write_table(export_with_receipt(spark.read.parquet(options.boundaries), folder), folder, "boundaries_wkb_receipt")
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,6 +115,11 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(Folder(spark, options.inbox), max_files=options.max_files, **trigger).awaitTermination()
 
 
+def chosen_style(spark: SparkSession, options: argparse.Namespace) -> MapStyle:
+    style = MapStyle(options.home_country)
+    return style.with_rules(spark.read.parquet(options.label_rules)) if options.label_rules else style
+
+
 def describe_jobs() -> str:
     lines = []
     for subject, jobs in JOBS_BY_SUBJECT.items():
@@ -124,16 +154,20 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--method", type=method_file, default=STANDARD, help="JSON file with changes to the method")
         return sub
 
-    adaptable(score, "survey")
+    sub = adaptable(score, "survey")
+    sub.add_argument("--single-line", action="store_true", help="no CSV field has a line break, so files can be split")
     adaptable(uploads, "files")
 
     sub = adaptable(maps, "scores", "locations")
     sub.add_argument("--boundaries", help="Parquet table of polygons; adds the base map")
-    sub.add_argument("--label-rules", help="Parquet table of replacements for names")
-    sub.add_argument("--home-country", default=DEFAULT_STYLE.home_country, help="the area that gets no label")
+    for sub in (sub, adaptable(atlas, "scores", "locations", "boundaries")):
+        sub.add_argument("--label-rules", help="Parquet table of replacements for names")
+        sub.add_argument("--home-country", default=DEFAULT_STYLE.home_country, help="the area that gets no label")
 
     sub = command(boundaries, "features")
     sub.add_argument("layer", choices=["base", "states", "counties"])
+    sub.add_argument("--wkb-column", help="read a Parquet table with this binary column, instead of GeoJSON")
+    command(export, "boundaries")
 
     sub = adaptable(backfill, "data")
     sub.add_argument("--rounds", nargs=2, type=int, metavar=("FIRST", "LAST"), help="all by default")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marketgauge.functions.aggregates import row_count
 from marketgauge.functions.columns import array_total, fields_of, named
 from marketgauge.functions.geometry import edge_length, perimeter, ring_edges, shape_extent
 from marketgauge.method.standard import WEAK_BELOW
+from marketgauge.functions.sphere import spherical_measures
 from marketgauge.operators.graph import both_directions, connected_components
 from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.laplacian import fill_from_neighbours
@@ -19,7 +22,7 @@ from marketgauge.schemas import COUNTY, TOTAL
 from marketgauge.sources.tables import boundary_layer_scan, read_published_scores, read_spread
 
 
-def measure_areas(boundaries: DataFrame) -> DataFrame:
+def measure_areas(boundaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each feature's numbers of polygons and holes, and its area, perimeter, centroid and extent, or nulls."""
     holes = F.transform("geom", lambda polygon: F.greatest(F.size(polygon) - 1, F.lit(0)))
     has_shape = F.array_size("geom") > 0
@@ -30,7 +33,7 @@ def measure_areas(boundaries: DataFrame) -> DataFrame:
         "perimeter": F.when(has_shape, perimeter("geom")),
     }
     return with_centroid(boundaries).select(
-        "feature_id", "layer", *named(figures), "x", "y", fields_of(shape_extent("geom"))
+        "feature_id", "layer", *keep, *named(figures), "x", "y", fields_of(shape_extent("geom"))
     )
 
 
@@ -39,6 +42,16 @@ def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_areas(read_spread(spark, data_dir, "boundaries"))
 
 
+def measure_on_globe(boundaries: DataFrame) -> DataFrame:
+    """Each feature's ``area_km2``, ``perimeter_km`` and centroid ``x``, ``y`` on the sphere, or nulls."""
+    return boundaries.select("feature_id", "layer", fields_of(spherical_measures("geom")))
+
+
+def spherical_feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every boundary feature on the globe: its size in square kilometres and its true centroid."""
+    return measure_on_globe(read_spread(spark, data_dir, "boundaries")).drop("perimeter_km")
+
+
 def shared_borders(features: DataFrame) -> DataFrame:
     """Each two features that have a ring segment in common, with the number and length of such segments.
 

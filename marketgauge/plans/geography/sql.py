@@ -14,6 +14,32 @@ FROM boundaries LEFT JOIN (
     SELECT feature_id, {AREA} AS area, sum({_LENGTH}) AS perimeter, {CENTROID}, {EXTENT} FROM {EDGES} GROUP BY ALL
 ) m USING (feature_id)"""
 
+_IN_SPACE = "[cos(radians(v.y)) * cos(radians(v.x)), cos(radians(v.y)) * sin(radians(v.x)), sin(radians(v.y))]"
+
+# Each ring is a fan of triangles from its first vertex (Van Oosterom and Strackee, 1983).
+SPHERICAL_FEATURE_MEASURES = f"""
+WITH polygons AS (SELECT feature_id, generate_subscripts(geom, 1) AS part, unnest(geom) AS rings FROM boundaries),
+rings AS (
+    SELECT feature_id, part, generate_subscripts(rings, 1) AS ring_no,
+        unnest([[{_IN_SPACE} FOR v IN ring] FOR ring IN rings]) AS ring
+    FROM polygons),
+arcs AS (
+    SELECT *, [a[i] * (b[i % 3 + 1] - a[i % 3 + 1]) - a[i % 3 + 1] * (b[i] - a[i]) FOR i IN [2, 3, 1]] AS normal,
+        2 * asin(list_distance(a, b) / 2) AS angle,
+        2 * atan2(list_dot_product([o[i] - a[i] FOR i IN [1, 2, 3]], normal),
+            1 + list_dot_product(o, a) + list_dot_product(a, b) + list_dot_product(b, o)) AS excess
+    FROM (SELECT * EXCLUDE ring, ring[1] AS o, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)),
+sums AS (
+    SELECT feature_id, sum(side * excess) AS area,
+        {", ".join(f"sum(side * normal[{i}] * IF(angle = 0, 0, angle / sin(angle))) AS m{i}" for i in (1, 2, 3))}
+    FROM (
+        SELECT *, IF(ring_no = 1, 1, -1) * sign(sum(excess) OVER (PARTITION BY feature_id, part, ring_no)) AS side
+        FROM arcs)
+    GROUP BY ALL)
+SELECT feature_id, layer, area * 6371.0088 ** 2 AS area_km2, IF(area > 0, degrees(atan2(m2, m1)), NULL) AS x,
+    IF(area > 0, degrees(atan2(m3, sqrt(m1 ** 2 + m2 ** 2))), NULL) AS y
+FROM boundaries LEFT JOIN sums USING (feature_id)"""
+
 _COVERING = f"""(
     SELECT x, y, min(feature_id) AS feature_id FROM (
         SELECT x, y, feature_id

@@ -101,11 +101,16 @@ def neighbour_label_points(spark: SparkSession, data_dir: str, output: str | Non
     return base_map.publish_labels(output_folder(spark, output))
 
 
+def sheet_windows(boundaries: DataFrame, style: MapStyle = DEFAULT_STYLE) -> DataFrame:
+    """The ``window`` that each state with vertices gets as its sheet, under the state's feature id as ``sheet_id``."""
+    window = pad_box(shape_extent("geom"), style.margin).alias("window")
+    sheets = select_layers(boundaries, "states").select(F.col("feature_id").alias("sheet_id"), window)
+    return sheets.where("window.xmin IS NOT NULL")
+
+
 def cut_sheets(boundaries: DataFrame, style: MapStyle = DEFAULT_STYLE) -> DataFrame:
     """The countries and counties on each state's sheet, cropped, with the ``share`` of each that is shown."""
-    sheets = select_layers(boundaries, "states").select(
-        F.col("feature_id").alias("window_id"), pad_box(shape_extent("geom"), style.margin).alias("window")
-    )
+    sheets = sheet_windows(boundaries, style).withColumnRenamed("sheet_id", "window_id")
     features = select_layers(boundaries, "base", "counties")
     whole = features.select("feature_id", "layer", polygon_centroid("geom")["area"].alias("whole"))
     pieces = crop_to_boxes(features, sheets).join(whole, "feature_id")

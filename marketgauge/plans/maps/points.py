@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
+from marketgauge.functions.colours import ColourScale
 from marketgauge.functions.columns import nan_to_null, record
 from marketgauge.functions.labels import (
+    FILL_STOPS,
     clean_market_label,
     diverging_scale,
     legend_title,
@@ -17,7 +19,8 @@ from marketgauge.functions.labels import (
     score_label,
 )
 from marketgauge.functions.sphere import is_position, point_coordinates, points_from_xy
-from marketgauge.method.standard import WEIGHTS
+from marketgauge.method.pillars import Method
+from marketgauge.method.standard import STANDARD, WEIGHTS
 from marketgauge.operators.joins import join_on, left_join_to_many, lookup
 from marketgauge.plans.maps.legends import publish_legends, scales_of, single_scheme
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
@@ -29,6 +32,7 @@ from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_locations, read_published_scores, read_spread
 
 ALL_SCALES = scales_of(WEIGHTS)
+SCORE_COLOURS = ColourScale(tuple(FILL_STOPS.values()))
 
 
 def market_positions(locations: DataFrame) -> DataFrame:
@@ -81,6 +85,17 @@ def pillar_unpivot(scores: DataFrame, scales: Mapping[str, float | Column]) -> D
     return scores.select("*", F.inline(F.array(*rows))).drop(*ALL_SCALES)
 
 
+def score_fills(scores: DataFrame, scales: Mapping[str, float | Column] = ALL_SCALES) -> DataFrame:
+    """The rows of ``pillar_unpivot`` with each score's colour as ``fill``; null if it is missing or off its scale."""
+    return SCORE_COLOURS.paint(pillar_unpivot(scores, scales), diverging_scale("score", F.col("max_score")))
+
+
+def score_fill_colours(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
+    """Give every published score the colour that it has on its map, on the red, yellow and teal scale."""
+    fills = score_fills(read_published_scores(spark, data_dir), scales_of(method.weights))
+    return fills.select(*MARKET_ROUND, "metric", "score", "fill")
+
+
 def market_map_table(
     scores: DataFrame,
     locations: DataFrame,
@@ -95,7 +110,8 @@ def market_map_table(
         "outline": missing_score_outline("score"),
         "legend_title": legend_title("metric"),
     }
-    return pillar_unpivot(score_location_left_join(scores, locations, style), scales).withColumns(symbols)
+    points = pillar_unpivot(score_location_left_join(scores, locations, style), scales).withColumns(symbols)
+    return SCORE_COLOURS.paint(points, F.col("fill_pos"))
 
 
 def publish_overall_map(
@@ -104,7 +120,7 @@ def publish_overall_map(
     """Publish ``overall_map``, divided by survey round if the scores have one."""
     parts = [ROUND] if ROUND in scores.columns else []
     table = market_map_table(scores, locations, {TOTAL: scales_of(weights)[TOTAL]}, style)
-    columns = ["x", "y", "score", "map_label", "fill_pos", "outline", "legend_title"]
+    columns = ["x", "y", "score", "map_label", "fill_pos", "fill", "outline", "legend_title"]
     table = points_from_xy(table.select(*parts, *MARKET, *columns))
     return write_table(table.hint("rebalance", *parts), folder, "overall_map", parts).drop("point", "srid")
 
@@ -115,7 +131,7 @@ def publish_pillar_maps(
     """Publish ``pillar_maps``, with a table ``pillar=<name>`` for each pillar."""
     keys = [key for key in MARKET_ROUND if key in scores.columns]
     table = market_map_table(scores, locations, weights, style).withColumnRenamed("metric", "pillar")
-    columns = ["pillar", "x", "y", "score", "max_score", "map_label", "fill_pos", "outline", "legend_title"]
+    columns = ["pillar", "x", "y", "score", "max_score", "map_label", "fill_pos", "fill", "outline", "legend_title"]
     table = points_from_xy(table.select(*keys, *columns))
     return write_table(table, folder, "pillar_maps", ["pillar"]).drop("point", "srid")
 
@@ -124,13 +140,14 @@ def overall_score_map(spark: SparkSession, data_dir: str, output: str | None = N
     """Turn saved scores and market coordinates into the points, labels and fills of each round's overall map."""
     scores, locations = read_published_scores(spark, data_dir), read_locations(spark, data_dir)
     table = publish_overall_map(scores, locations, output_folder(spark, output), read_style(spark, data_dir))
-    return table.drop("legend_title")
+    return table.drop("fill", "legend_title")
 
 
 def pillar_score_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Produce the data of each round's five pillar maps, each pillar on its own colour scale."""
     scores, locations = read_spread(spark, data_dir, "published_scores"), read_locations(spark, data_dir)
-    return publish_pillar_maps(scores, locations, output_folder(spark, output), read_style(spark, data_dir))
+    table = publish_pillar_maps(scores, locations, output_folder(spark, output), read_style(spark, data_dir))
+    return table.drop("fill")
 
 
 def map_scores(

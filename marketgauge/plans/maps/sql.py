@@ -6,8 +6,10 @@ box, and all points are then pressed onto the box, which leaves the same area in
 
 from __future__ import annotations
 
+from numpy.linalg import inv
+
 from marketgauge.plans.scoring.sql import MARKET_SCORE
-from marketgauge.plans.sql import MARKET, PILLARS, PILLAR_WEIGHTS, POSITIONS, SCORES, cells, same
+from marketgauge.plans.sql import CURRENT, MARKET, PILLARS, PILLAR_WEIGHTS, POSITIONS, SCORES, cells, same
 
 EDGES = """(
     WITH polygons AS (SELECT feature_id, generate_subscripts(geom, 1) AS part, unnest(geom) AS rings FROM boundaries),
@@ -126,3 +128,188 @@ SURVEY_TO_MAP_TABLES = f"""
 SELECT {MARKET}, metric, name, x, y, score, fill_pos, outline,
     (x BETWEEN west AND east AND y BETWEEN south AND north) IS TRUE AS on_map
 FROM {_symbols(f"({MARKET_SCORE})", MARKET, f"total_score, {PILLARS}", 1e-9)}, {_MAP_BOX}"""
+
+
+_RGB_TO_XYZ = [(0.4124564, 0.3575761, 0.1804375), (0.2126729, 0.7151522, 0.0721750), (0.0193339, 0.1191920, 0.9503041)]
+
+
+def _with_fill(symbols: str) -> str:
+    """L*, a* and b* are linear in the cube roots of X, Y and Z, so mixing those roots gives the same colour.
+
+    None of the three stops is so dark that the straight foot of the curve matters, and the white cancels out.
+    """
+
+    def times(rows: list, vector: str) -> str:
+        return f"[list_dot_product(row, {vector}) FOR row IN {[list(row) for row in rows]}::DOUBLE[][]]"
+
+    def roots(*channels: int) -> str:
+        linear = f"[IF(c <= 10, c / 255 / 12.92, pow((c / 255 + 0.055) / 1.055, 2.4)) FOR c IN {list(channels)}]"
+        return f"[cbrt(v) FOR v IN {times(_RGB_TO_XYZ, linear)}]"
+
+    return f"""(
+    SELECT * EXCLUDE (mid, far, xyz), IF(fill_pos IS NULL, NULL, '#' || array_to_string([
+        printf('%02X', round(255 * least(1, greatest(0,
+            IF(v <= 0.0031308, 12.92 * v, 1.055 * pow(v, 1 / 2.4) - 0.055))))::INT)
+        FOR v IN {times(inv(_RGB_TO_XYZ).tolist(), "xyz")}], '')) AS fill
+    FROM (
+        SELECT *, [pow(mid[i] + (far[i] - mid[i]) * abs(2 * coalesce(fill_pos, 0) - 1), 3) FOR i IN [1, 2, 3]] AS xyz
+        FROM (
+            SELECT *, {roots(0xFF, 0xFF, 0xBF)} AS mid,
+                IF(fill_pos < 0.5, {roots(0x99, 0x1C, 0x21)}, {roots(0x00, 0x5F, 0x60)}) AS far
+            FROM {symbols})))"""
+
+
+_SCORE_SYMBOLS = _with_fill(f"""(
+    SELECT survey_round, {MARKET}, metric, score, fill_pos, outline, any_value(map_label) AS map_label
+    FROM {_symbols(SCORES, f"survey_round, {MARKET}", f"total_score, {PILLARS}")} GROUP BY ALL)""")
+
+SCORE_FILL_COLOURS = f"SELECT survey_round, {MARKET}, metric, score, fill FROM {_SCORE_SYMBOLS}"
+
+STATE_SCORE_ATLAS = f"""
+SELECT sheet_id, survey_round, metric, s.state, s.county, s.location,
+    (10.6 - (east - west) * squeeze * inches) / 2 + (x - west) * squeeze * inches AS page_x,
+    (6.8 - (north - south) * inches) / 2 + (north - y) * inches AS page_y, fill, outline, map_label
+FROM {_SCORE_SYMBOLS} s JOIN {POSITIONS} p ON {same("s", "p")} JOIN (
+    SELECT *, cos(radians((south + north) / 2)) AS squeeze,
+        least(10.6 / squeeze / (east - west), 6.8 / (north - south)) AS inches
+    FROM {_STATE_BOXES}) ON x BETWEEN west AND east AND y BETWEEN south AND north"""
+
+# The geodesic is followed in space, in steps of 100 m by the leapfrog rule: it bends only along the surface's normal.
+MAP_SCALE_BARS = f"""
+WITH anchors AS (
+    SELECT feature_id AS sheet_id, min(x1) AS x0, min(y1) - 0.1 AS y, max(y1) - min(y1) AS height
+    FROM {EDGES} WHERE layer = 'states' GROUP BY ALL
+    UNION ALL SELECT NULL, min(x1) FILTER (layer = 'counties'), min(y1) FILTER (layer = 'counties') - 0.1,
+        max(y1) FILTER (layer = 'states') - min(y1) FILTER (layer = 'states')
+    FROM {EDGES}),
+starts AS (
+    SELECT *, pow(1 - 1 / 298.257223563, -2) AS k,
+        6378.137 / sqrt(pow(cos(radians(y)), 2) + pow(sin(radians(y)), 2) / k) AS n
+    FROM anchors, unnest([0, 100, 200]) marks(distance_km) WHERE x0 + height IS NOT NULL),
+ends AS (
+    SELECT *, list_reduce([[(step % 3)::DOUBLE] FOR step IN range(distance_km * 30)], lambda s, phase: [CASE
+        WHEN phase[1] <> 1 THEN s[i] + IF(i <= 3, 0.05 * s[i + 3], 0) WHEN i <= 3 THEN s[i]
+        ELSE s[i] - 0.1 * s[i - 3] * IF(i = 6, k, 1) * (s[4] ** 2 + s[5] ** 2 + k * s[6] ** 2)
+            / (s[1] ** 2 + s[2] ** 2 + (k * s[3]) ** 2) END FOR i IN range(1, 7)],
+        [n * cos(radians(y)), 0, n / k * sin(radians(y)), 0, 1, 0]) AS place
+    FROM starts)
+SELECT sheet_id, distance_km, degrees(atan2(place[2], place[1])) AS x_offset, x0 + x_offset AS x, y,
+    y + 0.01 * height AS y_top
+FROM ends"""
+
+# Each text grows from its end, a word at a time; ``best[j]`` is the cheapest setting of all but its first j - 1 words.
+BALANCED_TEXT_WRAP = rf"""
+WITH RECURSIVE texts AS (
+    SELECT 'area' AS text_kind, feature_id AS text_id, coalesce(map_lab, 'Unnamed') AS text
+    FROM boundaries WHERE layer = 'base'
+    UNION ALL SELECT 'remark', interview_id, remarks FROM {CURRENT} WHERE remarks IS NOT NULL),
+settings AS (
+    SELECT text_kind, text_id, regexp_extract_all(text, '[^ \t-\r]+') AS words, len(words) AS todo,
+        [{{'cost': 0::BIGINT, 'shortness': 0::BIGINT, 'n': 0, 'text': NULL::VARCHAR}}] AS best
+    FROM texts
+    UNION ALL SELECT text_kind, text_id, words, todo - 1, list_prepend(list_min([{{
+        'cost': best[j].cost + IF(best[j].n = 0, 0, greatest(20 - length(line), 0) ** 2)::BIGINT,
+        'shortness': -length(line), 'n': best[j].n + 1, 'text': concat_ws(chr(10), line, best[j].text)}}
+        FOR line, j IN list_filter(
+            [array_to_string(words[todo:last], ' ') FOR last IN range(todo, least(todo + 10, len(words) + 1))],
+            lambda line, j: j = 1 OR length(line) <= 20)]), best[:9])
+    FROM settings WHERE todo > 0)
+SELECT text_kind, text_id, coalesce(best[1].text, '') AS wrapped, best[1].n AS n_lines, best[1].cost AS raggedness
+FROM settings WHERE todo = 0"""
+
+
+def by_hemisphere(shift: str) -> str:
+    """The base map by hemisphere after a move east by ``shift``, for layers that did not cross 180° before it.
+
+    The layers stay where they are, and the hemispheres are moved west instead.
+    """
+    halves = f"""(
+        SELECT n, 180 * n - shift AS low, low + 180 AS high, shift - 360 * ceil(n / 2) AS moved,
+            IF(n % 2 = 0, 'east', 'west') AS hemisphere
+        FROM range(-1, 4) halves(n), (SELECT {shift} AS shift) WHERE shift IS NOT NULL)"""
+    whole = f"(SELECT n AS sheet_id, low AS west, -90e0 AS south, high AS east, 90e0 AS north FROM {halves})"
+    boxes = f"""(
+        SELECT n AS sheet_id, greatest(box.west, low) AS west, south, least(box.east, high) AS east, north
+        FROM {_MAP_BOX} box JOIN {halves} ON box.west < high AND low < box.east)"""
+    columns = "sheet_id, feature_id, layer, area, xmin, ymin, xmax, ymax"
+    return f"""
+SELECT layer AS map_layer, feature_id, hemisphere, sum(area) AS area,
+    min(xmin + moved) AS xmin, min(ymin) AS ymin, max(xmax + moved) AS xmax, max(ymax) AS ymax
+FROM (
+    SELECT {columns} FROM {_cropped(boxes, "'base'")}
+    UNION ALL SELECT {columns} FROM {_cropped(whole, "'counties', 'states'")}
+    UNION ALL SELECT sheet_id, NULL, 'box', (east - west) * (north - south), west, south, east, north FROM {boxes})
+JOIN {halves} ON n = sheet_id GROUP BY ALL"""
+
+
+WRAPAROUND_BASE_MAP = by_hemisphere("0e0")
+
+
+def _around(x: str, y: str) -> str:
+    """How far a point on a box lies from its lower left corner, counter-clockwise."""
+    return f"""CASE WHEN abs({y} - south) < 1e-12 THEN {x} - west WHEN abs({x} - east) < 1e-12 THEN w + {y} - south
+        WHEN abs({y} - north) < 1e-12 THEN w + h + east - {x} ELSE 2 * w + h + north - {y} END"""
+
+
+# For rings that only cross a box, without a vertex on it: from where one leaves, the outline follows the box
+# counter-clockwise to the next place where one enters. Rings that stay inside, and a box that no ring enters, are
+# outlines as they are. A hole belongs to the outline that a ray from it crosses an odd number of times.
+CROPPED_POLYGON_PARTS = f"""
+WITH RECURSIVE boxes AS (
+    SELECT *, east - west AS w, north - south AS h
+    FROM (FROM {_STATE_BOXES} UNION ALL SELECT * REPLACE (NULL AS sheet_id) FROM {_MAP_BOX} WHERE west IS NOT NULL)),
+edges AS (
+    SELECT {{'sheet_id': sheet_id, 'feature_id': feature_id, 'part': part}} AS crop, boxes.*,
+        IF(land_side > 0, [x1, y1], [x2, y2]) AS a, IF(land_side > 0, [x2, y2], [x1, y1]) AS b,
+        list_sort([(west - a[1]) / (b[1] - a[1]), (east - a[1]) / (b[1] - a[1])]) AS tx,
+        list_sort([(south - a[2]) / (b[2] - a[2]), (north - a[2]) / (b[2] - a[2])]) AS ty,
+        greatest(0, tx[1], ty[1]) AS t1, least(1, tx[2], ty[2]) AS t2
+    FROM {EDGES}, boxes
+    WHERE (layer = 'base' OR layer = 'counties' AND sheet_id IS NOT NULL) AND [x1, y1] <> [x2, y2]),
+pieces AS (
+    SELECT * REPLACE (IF(t1 = 0, a, [a[i] + t1 * (b[i] - a[i]) FOR i IN [1, 2]]) AS a,
+        IF(t2 = 1, b, [a[i] + t2 * (b[i] - a[i]) FOR i IN [1, 2]]) AS b)
+    FROM edges WHERE t1 < t2),
+detours AS (
+    SELECT crop, west, south, east, north, w, h, b AS exit, start, arg_min(entry, way) AS entry, min(way) AS way
+    FROM (
+        SELECT *, (finish - start + 2 * (w + h)) % (2 * (w + h)) AS way
+        FROM (SELECT *, {_around("b[1]", "b[2]")} AS start FROM pieces WHERE t2 < 1)
+        JOIN (SELECT crop, a AS entry, {_around("a[1]", "a[2]")} AS finish FROM pieces WHERE t1 > 0) USING (crop))
+    GROUP BY ALL
+    UNION ALL SELECT crop, west, south, east, north, w, h, [west, south], 0, [west, south], 2 * (w + h)
+    FROM edges GROUP BY crop, west, south, east, north, w, h
+    HAVING NOT bool_or(t1 < t2 AND t1 > 0) AND count(*) FILTER ((a[2] > south) <> (b[2] > south)
+        AND west < a[1] + (b[1] - a[1]) * (south - a[2]) / (b[2] - a[2])) % 2 = 1),
+segments AS MATERIALIZED (
+    SELECT crop, a, b FROM pieces
+    UNION ALL SELECT crop, unnest(line[:-2]), unnest(line[2:]) FROM (
+        SELECT crop, [exit] || [[[west, south], [east, south], [east, north], [west, north]][n % 4 + 1]
+            FOR n IN range(9) IF (n + 1) // 2 * w + n // 2 * h - start BETWEEN 1e-12 AND way - 1e-12] || [entry] AS line
+        FROM detours)),
+walks AS (
+    SELECT s.crop, s.a AS outline, s.a, s.b FROM segments s JOIN segments p ON s.crop = p.crop AND s.a = p.b
+    WHERE s.a < least(s.b, p.a)
+    UNION ALL SELECT s.crop, outline, s.a, s.b FROM walks JOIN segments s ON s.crop = walks.crop AND s.a = walks.b
+    WHERE s.a > outline),
+rings AS MATERIALIZED (SELECT crop, min(outline) AS outline, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
+    FROM walks GROUP BY crop, a, b),
+outlines AS (
+    SELECT crop, outline, sum((x1 + x2 - 2 * outline[1]) * (y2 - y1)) / 2 AS area,
+        sum(sqrt((x2 - x1) ** 2 + (y2 - y1) ** 2)) AS perimeter, {EXTENT}
+    FROM rings GROUP BY ALL),
+members AS (
+    FROM outlines WHERE area > 0
+    UNION ALL SELECT hole.* REPLACE (rings.outline AS outline)
+    FROM outlines hole JOIN rings ON hole.crop = rings.crop AND hole.outline <> rings.outline
+    WHERE area < 0 AND (y1 > hole.outline[2]) <> (y2 > hole.outline[2])
+        AND hole.outline[1] < x1 + (x2 - x1) * (hole.outline[2] - y1) / (y2 - y1)
+    GROUP BY ALL HAVING count(*) % 2 = 1),
+parts AS (
+    SELECT crop.sheet_id, crop.feature_id, (count(*) - 1)::INT AS n_holes, sum(area) AS area,
+        sum(perimeter) AS perimeter, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax
+    FROM members GROUP BY crop, outline HAVING sum(area) >= 1e-9)
+SELECT sheet_id, feature_id,
+    row_number() OVER (PARTITION BY sheet_id, feature_id ORDER BY area DESC, xmin, ymin)::INT AS part_no,
+    * EXCLUDE (sheet_id, feature_id)
+FROM parts"""

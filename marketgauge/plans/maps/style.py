@@ -13,13 +13,18 @@ from marketgauge.sources.tables import read_table
 
 @dataclass(frozen=True)
 class MapStyle:
-    """The home country, how names are tidied, and the margin around the states, in degrees."""
+    """The home country, how names are tidied, the margin around the states, in degrees, and the scale bar.
+
+    The bar starts ``scale_bar_drop`` degrees below the land, and its height is a share of the states' height.
+    """
 
     home_country: str = "Tavrenia"
     unnamed_area: str = "Unnamed"
     label_width: int = 20
     margin: float = 0.5
     scale_bar_drop: float = 0.1
+    scale_bar_step_km: int = 100
+    scale_bar_height: float = 0.01
     market_replacements: tuple[tuple[str, str], ...] = ()
     country_short_names: dict[str, str] = field(default_factory=dict)
 

@@ -40,7 +40,8 @@ def test_from_survey_and_boundary_files_to_geojson(spark, sample_dir, folder, tm
     extras = ["--boundaries", str(folder / "boundaries"), "--label-rules", f"{sample_dir}/label_rules.parquet"]
     main(["maps", *inputs, *extras, *output])
 
-    assert (folder / "geojson").names() == ["base_map", "neighbour_labels", "overall_map", "pillar_maps"]
+    layers = ["base_map", "neighbour_labels", "overall_map", "pillar_maps", "scale_bar_boxes", "scale_bar_marks"]
+    assert (folder / "geojson").names() == layers
     parts = Path(f"{folder}/geojson/pillar_maps").glob("part-*")
     points = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert {point["geometry"]["type"] for point in points if point["geometry"]} == {"Point"}
@@ -99,7 +100,7 @@ def test_other_keys_an_added_good_and_other_weights_reach_scores_streams_and_map
 def test_a_word_in_a_number_column_ends_with_a_plain_message(spark, folder, tmp_path):
     (tmp_path / "scores.csv").write_text(",".join(MARKET_SCORES.names) + "\nS,C,M,1,2,3,4,5,high\n")
     (tmp_path / "markets.csv").write_text("state,county,location,x,y\n")
-    with pytest.raises(SystemExit, match="scores.csv, line 2: total_score should be a number, but is high"):
+    with pytest.raises(SystemExit, match="scores.csv: total_score should be a number, but is high"):
         main(["maps", f"{tmp_path}/scores.csv", f"{tmp_path}/markets.csv", "--output", str(folder)])
 
 
