@@ -14,7 +14,7 @@ from marketgauge.method.questionnaire import STANDARD_NAMING, Naming
 from marketgauge.method.standard import STANDARD
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.scoring.scorecard import score_markets
-from marketgauge.runtime.files import Folder
+from marketgauge.runtime.files import Folder, unique_name
 from marketgauge.runtime.workspace import materialize, output_folder
 from marketgauge.schemas import MARKET
 from marketgauge.sources.ledger import Ledger
@@ -67,17 +67,20 @@ def score_each_upload(lines: DataFrame, folder: Folder, method: Method, keys: Se
 def score_uploads(
     lines: DataFrame, folder: Folder, method: Method = STANDARD, keys: Sequence[str] = MARKET
 ) -> DataFrame:
-    """Score the uploads, and publish ``upload_scores`` with one CSV folder for each that has any.
+    """Score the uploads, and write one CSV folder for each that has any, in a new folder below ``upload_scores``.
 
-    Every upload that came in loses its earlier scores, even if it has none now; other uploads keep theirs.
+    The table ``upload_score_index`` then gets the ``path`` of each upload's current scores. Every upload that came
+    in loses its earlier entry, even if it has no scores now. The files of other uploads are not touched.
     """
-    scores = materialize(score_each_upload(lines, folder, method, keys))
-    ledger = Ledger(folder / "_scores")
-    stored = ledger.read(ledger.state().get("parts", []), scores.schema)
-    others = stored.join(lines.select("upload_id").distinct(), "upload_id", "left_anti")
-    parts = [ledger.write(scores.unionByName(others), "scores")]
+    scores, run = materialize(score_each_upload(lines, folder, method, keys)), f"upload_scores/{unique_name('run')}"
+    score_csv_sink(scores, folder, run, split_by="upload_id")
+    index = scores.select("upload_id", F.concat(F.lit(f"{run}/upload_id="), "upload_id").alias("path")).distinct()
+
+    ledger = Ledger(folder / "_score_index")
+    stored = ledger.read(ledger.state().get("parts", []), index.schema)
+    parts = [ledger.write(index.union(stored.join(lines.select("upload_id").distinct(), "upload_id", "anti")), "index")]
     ledger.record({"parts": parts})
-    score_csv_sink(ledger.read(parts, scores.schema), folder, "upload_scores", split_by="upload_id")
+    write_table(ledger.read(parts, index.schema), folder, "upload_score_index")
     return scores
 
 

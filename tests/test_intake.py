@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,19 +85,25 @@ def test_lines_are_numbered_per_file_even_when_a_file_is_read_in_pieces(spark, t
     assert_same_rows(files.drop("upload_id"), [(n_lines, n_lines) for n_lines in sizes.values()])
 
 
+def score_folders(spark, folder) -> dict[int, str]:
+    return dict(spark.read.parquet(str(folder / "upload_score_index")).collect())
+
+
 def test_each_upload_is_scored_with_its_own_items(spark, lines, folder):
     scores = score_uploads(lines, folder)
     assert_same_rows(scores.where("upload_id = 2").select("n_rows", "availability"), [(2, 60.0)])
-    assert (folder / "upload_scores").names() == ["upload_id=1", "upload_id=2"]
+    assert score_folders(spark, folder).keys() == {1, 2}
+    assert spark.read.csv(str(folder / score_folders(spark, folder)[2]), header=True).first().availability == "60.0"
     reasons = [(3, "the header lacks a key column"), (4, "the header has no retail price column"), (5, "no header")]
     assert_same_rows(spark.read.parquet(str(folder / "rejected_files")), reasons)
 
 
 def test_a_rerun_withdraws_the_scores_of_an_upload_without_ok_records_and_keeps_the_others(spark, lines, folder):
     score_uploads(lines, folder)
+    before, files = score_folders(spark, folder), set(Path(str(folder)).rglob("*.csv"))
     broken = small_frame(spark, [(2, 0, HEADER), (2, 1, "cut off")], UPLOAD_LINES)
     assert score_uploads(broken, folder).isEmpty()
-    assert (folder / "upload_scores").names() == ["upload_id=1"]
+    assert score_folders(spark, folder) == {1: before[1]} and set(Path(str(folder)).rglob("*.csv")) == files
 
 
 def test_goods_that_the_standard_form_lacks_are_typed_counted_and_stored(spark, folder):
