@@ -1,14 +1,15 @@
 """Place labels beside their points so that none covers another label or a point.
 
-The map is cut into cells that are at least two labels wide and high, and coloured with four colours so that
-cells of one colour never touch. Labels of such cells cannot meet, so all cells of a colour are filled greedily
-at once, each around the labels that the earlier colours placed.
+The map is cut into cells that are a few labels wide and high, and coloured with four colours so that cells of one
+colour never touch. Labels of such cells cannot meet, so all cells of a colour are filled greedily at once, each
+around the labels that the earlier colours placed. The few labels that are far wider than usual go first, on wider
+cells of their own, so that they do not widen the cells of all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marketgauge.operators.joins import join_on
 from marketgauge.operators.revisions import first_per_key
+from marketgauge.runtime.limits import task_count
 from marketgauge.runtime.session import send_with_tasks
-from marketgauge.runtime.workspace import save_step
+from marketgauge.runtime.workspace import loop_tables, save_step
 
 send_with_tasks(__name__)
 
@@ -27,7 +29,14 @@ DIRECTIONS = {"NE": (0, 0), "NW": (1, 0), "SE": (0, 1), "SW": (1, 1)}
 HIDDEN = "hidden"
 # Boxes that overlap by no more than this only touch.
 TOUCHING = 1e-9
-SMALLEST_CELL = 2.0
+# The size of a cell in labels; at least two each way.
+CELL_LABELS = {"x": 2, "y": 6}
+# The usual width is the power of two that this share of the labels stays within.
+USUAL_SHARE = 0.9
+# In a crowd, one of the first few points beside a label is nearly always in its way.
+FIRST_LOOK = 64
+
+Box = tuple[float, float, float, float]
 
 
 def label_box(height: float) -> dict[str, Column]:
@@ -44,40 +53,81 @@ def place_labels(labels: DataFrame, maps: Sequence[str], identity: Sequence[str]
     """
     # A point has room for four labels, and wherever a wider one would fit, so do its four narrowest.
     contenders = first_per_key(labels, [*maps, "x", "y"], "width", *identity, n=len(DIRECTIONS))
-    state = save_step(contenders.select(*maps, *identity, "x", "y", "width", F.lit(HIDDEN).alias("placement")))
-    reach = {"x": 2 * (state.agg(F.max("width")).first()[0] or 0.0), "y": 2 * height}
-
-    def cell(axis: str, shift: int = 0) -> Column:
-        return F.floor((F.col(axis) + shift * reach[axis]) / max(reach[axis], SMALLEST_CELL))
-
-    for colour in product(range(2), repeat=2):
-        nearby = state
-        for axis, parity in zip("xy", colour):
-            nearby = nearby.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(axis, -1), cell(axis, 1))))
-            nearby = nearby.where(F.pmod(f"cell_{axis}", 2) == parity)
-        nearby = nearby.withColumn("own", (F.col("cell_x") == cell("x")) & (F.col("cell_y") == cell("y")))
-        cells = nearby.groupBy(*maps, "cell_x", "cell_y")
-        placed = cells.applyInArrow(lambda rows: _fill_cell(rows, identity, height), state.schema)
-        waiting = state.where((F.pmod(cell("x"), 2) != colour[0]) | (F.pmod(cell("y"), 2) != colour[1]))
-        state = save_step(placed.union(waiting))
-    return join_on(labels, state.drop("x", "y", "width"), [*maps, *identity], "left").fillna({"placement": HIDDEN})
+    with loop_tables(labels.sparkSession) as save:
+        state = save(contenders.select(*maps, *identity, "x", "y", "width", F.lit(HIDDEN).alias("placement")))
+        for widths, colour in product(_width_classes(state), product(range(2), repeat=2)):
+            state = save(_fill_cells(state, maps, identity, widths, height, colour))
+        shown = save_step(state.where(F.col("placement") != HIDDEN).drop("x", "y", "width"))
+    return join_on(labels, shown, [*maps, *identity], "left").fillna({"placement": HIDDEN})
+
+
+def _width_classes(labels: DataFrame) -> list[tuple[float, float]]:
+    """The least and greatest width of each class, the widest first. Beyond twice the usual, each is fourfold."""
+    level = F.ceil(F.log2(F.greatest("width", F.lit(TOUCHING)))).alias("level")
+    levels = sorted(labels.groupBy(level).agg(F.count("*").alias("n"), F.min("width"), F.max("width")).collect())
+    totals = list(accumulate(row.n for row in levels))
+    usual = next((row.level for row, total in zip(levels, totals) if total >= USUAL_SHARE * totals[-1]), 0)
+    classes = {}
+    for level, _, least, greatest in levels:
+        number = max(0, (level - usual) // 2)
+        classes[number] = classes.get(number, (least,))[0], greatest
+    return list(reversed(classes.values()))
+
+
+def _fill_cells(
+    state: DataFrame,
+    maps: Sequence[str],
+    identity: Sequence[str],
+    widths: tuple[float, float],
+    height: float,
+    colour: tuple[int, int],
+) -> DataFrame:
+    """Place the labels of one class in the cells of one colour, each with the points and boxes within its reach."""
+    reach, is_hidden = {"x": max(widths[1], height), "y": height}, F.col("placement") == HIDDEN
+    occupied = {side: F.when(is_hidden, F.col(side[0])).otherwise(at) for side, at in label_box(height).items()}
+
+    def cell(axis: str, coordinate: Column) -> Column:
+        return F.floor(coordinate / (CELL_LABELS[axis] * reach[axis]))
+
+    nearby, is_due = state, F.col("width").between(*widths)
+    for axis, parity in zip("xy", colour):
+        first, last = cell(axis, occupied[f"{axis}min"] - reach[axis]), cell(axis, occupied[f"{axis}max"] + reach[axis])
+        nearby = nearby.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        nearby = nearby.where(F.pmod(f"cell_{axis}", 2) == parity)
+        is_due &= F.pmod(cell(axis, F.col(axis)), 2) == parity
+    is_own = is_due & (F.col("cell_x") == cell("x", F.col("x"))) & (F.col("cell_y") == cell("y", F.col("y")))
+    keys = [*maps, "cell_x", "cell_y"]
+    cells = nearby.withColumn("own", is_own).repartition(task_count(state), *keys).groupBy(*keys)
+    return cells.applyInArrow(lambda rows: _fill_cell(rows, identity, height), state.schema).union(state.where(~is_due))
 
 
 def _fill_cell(rows: pa.Table, identity: Sequence[str], height: float) -> pa.Table:
-    """Give each of the cell's own labels, the narrowest first, its first free box."""
-    rows = rows.sort_by([(name, "ascending") for name in ("width", *identity)])
-    points = np.column_stack([rows["x"], rows["y"]])
-    sizes = np.column_stack([rows["width"], np.full(len(rows), height)])
-    placements = rows["placement"].to_pylist()
-    corners = points - sizes * [DIRECTIONS.get(placement, (np.nan, np.nan)) for placement in placements]
-    for at in np.flatnonzero(rows["own"]):
-        for direction, shift in DIRECTIONS.items():
-            low = points[at] - sizes[at] * shift
-            high = low + sizes[at]
-            covered = np.minimum(points - low, high - points)
-            shared = np.minimum(corners + sizes, high) - np.maximum(corners, low)
-            if not (covered > TOUCHING).all(axis=1).any() and not (shared > TOUCHING).all(axis=1).any():
-                placements[at], corners[at] = direction, low
-                break
-    placed = rows.set_column(rows.column_names.index("placement"), "placement", pa.array(placements))
-    return placed.filter(rows["own"]).drop_columns(["cell_x", "cell_y", "own"])
+    """Give each of the cell's own labels, the narrowest first, its first free box.
+
+    Shown boxes do not overlap, so a cell has few. Of the points, only those beside a label are looked at.
+    """
+    own = rows.filter(rows["own"]).drop_columns(["cell_x", "cell_y", "own"])
+    if not len(own):
+        return own
+    own, by_x = own.sort_by([(name, "ascending") for name in ("width", *identity)]), rows.sort_by("x")
+    xs, ys = by_x["x"].to_numpy(), by_x["y"].to_numpy()
+
+    def box_of(x: float, y: float, width: float, direction: str) -> Box:
+        left, bottom = x - width * DIRECTIONS[direction][0], y - height * DIRECTIONS[direction][1]
+        return left, bottom, left + width, bottom + height
+
+    def is_free(left: float, bottom: float, right: float, top: float) -> bool:
+        beside = ys[xs.searchsorted(left + TOUCHING, "right") : xs.searchsorted(right - TOUCHING)]
+        if any((np.minimum(some - bottom, top - some) > TOUCHING).any() for some in np.split(beside, [FIRST_LOOK])):
+            return False
+        return all(min(min(right, c) - max(left, a), min(top, d) - max(bottom, b)) <= TOUCHING for a, b, c, d in shown)
+
+    def labels(table: pa.Table) -> zip:
+        return zip(*table.select(["x", "y", "width", "placement"]).to_pydict().values())
+
+    shown, placements = [box_of(*label) for label in labels(rows) if label[-1] != HIDDEN], []
+    for *label, _ in labels(own):
+        placements.append(next((each for each in DIRECTIONS if is_free(*box_of(*label, each))), HIDDEN))
+        if placements[-1] != HIDDEN:
+            shown.append(box_of(*label, placements[-1]))
+    return own.set_column(own.column_names.index("placement"), "placement", pa.array(placements))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+from marketgauge.operators.placement import place_labels
 from marketgauge.plans.geography.outlines import dissolve_boundaries
 from marketgauge.plans.intake.publishing import publish_score_history
 from marketgauge.plans.maps.label_layout import lay_out_labels, map_label_placement
@@ -13,6 +14,8 @@ from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import MARKET_LOCATIONS
 from marketgauge.sources.tables import read_published_scores
 from tests.comparing import assert_same_rows
+from tests.conftest import session_settings
+from tests.event_log import recorded
 
 CORNERS = ("NE", "NW", "SE", "SW")
 
@@ -37,21 +40,31 @@ def is_free(label, corner: str, labels) -> bool:
 
 
 def test_shown_labels_are_free_and_hidden_ones_have_no_room(spark):
-    # A crowd where four cells meet, and nine markets on one point of their own.
+    # A crowd where four cells meet, nine markets on one point of their own, and a long name along the crowd.
     draw = random.Random(12)
     points = [(draw.randint(-30, 30) / 100, draw.randint(-20, 20) / 100) for _ in range(120)] + [(5.0, 5.0)] * 9
     rows = [("S", None, "é" * draw.randint(0, 9) + str(number), None, *at) for number, at in enumerate(points)]
-    locations = small_frame(spark, rows, MARKET_LOCATIONS)
+    locations = small_frame(spark, [*rows, ("S", None, "wide" * 40, None, -0.9, 0.205)], MARKET_LOCATIONS)
     scores = locations.selectExpr("state", "county", "location", "explode(array(1, 2)) survey_round", "5D total_score")
     labels = lay_out_labels(scores, locations).collect()
 
-    assert len(labels) == 2 * len(points) and {label.placement for label in labels} == {*CORNERS, "hidden"}
+    assert len(labels) == 2 * len(points) + 2 and {label.placement for label in labels} == {*CORNERS, "hidden"}
     for label in labels:
         free = [corner for corner in CORNERS if is_free(label, corner, labels)]
         assert label.placement in (free or ["hidden"])
     assert_same_rows(lay_out_labels(scores.repartition(5), locations), labels)
 
 
+def test_a_crowd_with_one_very_long_name_is_spread_over_tasks(spark, tmp_path):
+    position = [f"pmod(xxhash64(id, '{axis}'), 2000000) / 1e6 AS {axis}" for axis in "xy"]
+    labels = spark.range(20_000).selectExpr("id", *position, "IF(id = 0, 3D, 0.1D) AS width")
+    settings = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, settings), recorded(spark, tmp_path / "log") as recording:
+        placed = place_labels(labels, [], ["id"], 0.04)
+    assert recording.most_rows_shuffled_to_a_task < 5_000
+    assert placed.count() == 20_000 and 0 < placed.where("placement <> 'hidden'").count() < 1_000
+
+
 def test_the_shown_labels_are_published_with_their_boxes(spark, sample_dir, folder):
     shown = map_label_placement(spark, sample_dir, str(folder)).where("placement <> 'hidden'").collect()
     corners = [f"geom[0][0][{vertex}].{axis}" for vertex in (0, 2) for axis in "xy"]
