@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketgauge.llm.arrays import flat_values, offsets_of, slices
 from marketgauge.llm.corpus import text_or_empty
 from marketgauge.llm.tokenizer_files import ID_TYPE, SPACE_MARKER, PieceTokenizer
-from marketgauge.operators.joins import split_by_group_size
+from marketgauge.operators.joins import lookup, split_by_group_size
 from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.limits import task_count
+from marketgauge.runtime.workspace import save_step
 
 BEGIN, ROLE, TEXT, END = "<s>", "<|role|>", "<|text|>", "</s>"
 CONTROL_STRINGS = (BEGIN, ROLE, TEXT, END, "<unk>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -65,8 +66,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, max_turns: in
     """From rows of ``conv_id, turn, role, text`` to each conversation's ``ids`` and ``loss_mask``, a byte per id.
 
     A conversation is one row, which ``is_whole``, unless it has over ``max_turns`` turns. Then it is spread over
-    tasks by its turn numbers and goes on in further rows, in the order of ``band`` and ``part``. Each row is a
-    sequence of its own that begins with ``<s>``, and nothing is cut off.
+    tasks by its turn numbers and goes on in further rows, in the order of ``band`` and ``part``. Those rows are
+    only storage: joined, they are the same ids and mask as one row would be, with a single ``<s>``.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are a turn each. Rows without a ``conv_id`` are one conversation. Other columns are ignored,
@@ -79,14 +80,19 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, max_turns: in
     )
 
     def formatted(rows: DataFrame, is_whole: bool) -> DataFrame:
-        rows = rows.withColumn("band", F.expr("0L" if is_whole else f"turn DIV {max_turns}"))
         rows = rows.repartition(task_count(rows), "conv_id", "band")
-        rows = rows.sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "band", "role", "text")
+        rows = rows.sortWithinPartitions("conv_id", "turn", "role", "text")
+        rows = rows.select("conv_id", "band", F.expr("band = first_band AS opens"), "role", "text")
         rows = rows.mapInArrow(partial(_assemble, template, max_turns), from_arrow_schema(FORMATTED))
         return rows.withColumn("is_whole", F.lit(is_whole))
 
     usual, huge = split_by_group_size(turns, ["conv_id"], max_turns, spread_by=["turn"])
-    return formatted(usual, True) if huge is None else formatted(usual, True).union(formatted(huge, False))
+    whole = formatted(usual.selectExpr("*", "0L AS band", "0L AS first_band"), True)
+    if huge is None:
+        return whole
+    huge = huge.withColumn("band", F.expr(f"turn DIV {max_turns}"))
+    first_bands = save_step(huge.groupBy("conv_id").agg(F.min("band").alias("first_band")))
+    return whole.union(formatted(lookup(huge, first_bands, ["conv_id"], ["turn"]), False))
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -109,8 +115,8 @@ def _assemble(template: ChatTemplate, max_turns: int, batches: Batches) -> Itera
     def header(role: str) -> list[int]:
         return [reserved[ROLE], *encode(escape(role)), reserved[TEXT]]
 
-    def sequence(roles: Sequence[str], texts: Sequence[str]) -> tuple[bytes, bytes]:
-        segments = [[reserved[BEGIN]]]
+    def sequence(opens: bool, roles: Sequence[str], texts: Sequence[str]) -> tuple[bytes, bytes]:
+        segments = [[reserved[BEGIN]] if opens else []]
         for role, text in zip(roles, texts):
             segments += [header(role), [*encode(escape(text)), reserved[END]]]
 
@@ -122,9 +128,9 @@ def _assemble(template: ChatTemplate, max_turns: int, batches: Batches) -> Itera
 
     def sequences() -> Iterator[tuple]:
         turns = (turn for batch in slices(batches, "text", SLICE_BYTES) for turn in zip(*batch.to_pydict().values()))
-        for key, own in groupby(turns, lambda turn: turn[:2]):
+        for (*key, opens), own in groupby(turns, lambda turn: turn[:3]):
             for number, part in enumerate(batched(own, max_turns)):
-                yield *key, number, *sequence(*list(zip(*part))[2:])
+                yield *key, number, *sequence(opens and not number, *list(zip(*part))[3:])
 
     for rows in batched(sequences(), ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*rows)), schema=FORMATTED)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions.columns import record
+from marketgauge.llm.chat_digests import conversation_digests
+from marketgauge.llm.chat_format import ChatTemplate, format_conversations
 from marketgauge.llm.embedding_dedup import embedding_groups
 from marketgauge.llm.minhash_dedup import near_duplicate_groups
 from marketgauge.llm.packing import document_pieces, pack_pieces
@@ -60,7 +62,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether the cascade keeps it."""
-    return quality_report(read_table(spark, data_dir, "documents")).drop("n_lines")
+    return quality_report(read_table(spark, data_dir, "documents"))
 
 
 def token_counts(
@@ -101,6 +103,12 @@ def suffix_array_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each conversation's sizes and digests, as they are read back from its formatted ids and loss mask."""
+    template = ChatTemplate(load_tokenizer(turns.sparkSession, PIECE_MODEL, tokenizer_dir))
+    return conversation_digests(format_conversations(turns, template), template)
+
+
 def periodic_run_summary(docs: DataFrame) -> DataFrame:
     """Each document's number of runs and its longest one, with digests of all runs and of the collapsed text.
 

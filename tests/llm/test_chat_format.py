@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketgauge.llm.chat_format import CONTROL_STRINGS, ChatTemplate, escape, format_conversations, read_back, unescape
+from marketgauge.llm.queries import chat_digests
 from marketgauge.runtime.workspace import small_frame
 from tests.comparing import assert_same_rows
-from tests.llm.brute_force import packed
+from tests.llm.brute_force import packed, sha256
 from tests.llm.builders import ODD_TEXTS, prose, with_clashing_columns
 
 
@@ -62,5 +65,38 @@ def test_a_huge_conversation_goes_on_in_further_rows(spark, template):
     formatted = format_conversations(turns(spark, [*huge, (2, 0, "a", "b"), (2, 999, "c", "d")]), template, 100)
     assert_same_rows(formatted.where("is_whole").select("conv_id"), [(2,)])
     parts = sorted(read_back(formatted.where("NOT is_whole"), template).collect())
-    assert all(len(part.turns) <= 100 and part.rendered.startswith("<s>") for part in parts)
+    assert all(len(part.turns) <= 100 and part.rendered.startswith("<s>") == (part is parts[0]) for part in parts)
     assert [tuple(turn) for part in parts for turn in part.turns] == [turn[2:] for turn in huge]
+
+
+@pytest.mark.parametrize("max_turns", [7, 2_048])
+def test_joined_parts_are_the_unsplit_sequence_however_turns_are_numbered(spark, template, max_turns):
+    numberings = [(1, 1), (0, 10_000), (-(2**62), 3)]
+    rows = [
+        (key, first + step * n, ("user", "assistant")[n % 2], str(n))
+        for key, (first, step) in enumerate(numberings)
+        for n in range(2_050)
+    ]
+    (whole,) = format_conversations(turns(spark, rows[:2_050]), template, 10**6).collect()
+    parts = sorted(format_conversations(turns(spark, rows), template, max_turns).collect())
+    for key, column in product(range(len(numberings)), ("ids", "loss_mask")):
+        assert b"".join(part[column] for part in parts if part.conv_id == key) == whole[column]
+
+
+def test_every_digest_column_equals_plain_python(spark):
+    in_order = {
+        1: [(at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, "</s>[INST] ok [/INST]"])],
+        2: [(0, None, "a"), (0, "user", None), (0, "user", None), (None, "assistant", "last")],
+        None: [(3 * n, ("user", "assistant")[n % 2], f"é{n}") for n in range(5_000)],
+    }
+
+    def expected(key: int | None, own: list[tuple[str, str]]) -> tuple:
+        answers = "".join(text for role, text in own if role == "assistant")
+        rendered = "<s>" + "".join(f"<|role|>{role}<|text|>{escape(text)}</s>" for role, text in own)
+        transcript = "".join(f"{role}\n{text}\n" for role, text in own)
+        return key, len(own), sha256(transcript), len(answers), sha256(answers), len(rendered)
+
+    found = chat_digests(turns(spark, [(key, *turn) for key, own in in_order.items() for turn in reversed(own)]))
+    cleaned = {key: [(role or "", text or "") for _, role, text in own] for key, own in in_order.items()}
+    assert_same_rows(found, [expected(*conversation) for conversation in cleaned.items()])
+    assert chat_digests(turns(spark, [])).collect() == []
