@@ -1,12 +1,13 @@
 """Quality rules as a short-circuit cascade, in built-in expressions only.
 
-Each rule is timed on a sample, and its rejections there are counted. Rules then run in the order of rejections
-per second, and a document is not shown to the rules after the first that rejects it. The sample decides only
-that order; the verdict is the same in any order, and every document is judged.
+Each rule is timed repeatedly on a sample, and its rejections there are counted. Rules then run in the order of
+rejections per cost, and what a rule measures is computed only for the documents that no earlier one rejects. The
+sample decides only that order; the verdict is the same in any order, and every document is judged.
 """
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,14 +15,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import bind
+from marketgauge.functions.columns import bind, fields_of, record
 from marketgauge.llm.corpus import text_or_empty
 from marketgauge.runtime.workspace import scratch_tables
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
+LETTERS = r"[\p{L}\p{M}]++"
+CUT_LINE = r"(?m)(?:\.\.\.|…)[ \t]*+$"
 WINDOW_WORDS = 5
-SAMPLE_ROWS = 1_000
+SAMPLE_ROWS, TIMING_RUNS = 1_000, 3
+# Costs are rounded to powers of this, so that the noise of a clock does not reorder rules of about equal cost.
+COST_STEP = 4
+# The measures that a report gives for every document.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _words(text: Column) -> Column:
@@ -76,6 +83,8 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_lines": lambda text, words: F.size(_lines(text)),
     "n_dup_lines": lambda text, words: _count_copies(_lines(text)),
     "n_repeat_words": lambda text, words: _count_repeat_words(words),
+    "n_cut_lines": lambda text, words: F.regexp_count(text, F.lit(CUT_LINE)),
+    "n_letters": lambda text, words: F.length(text) - F.length(F.regexp_replace(text, LETTERS, "")),
 }
 
 
@@ -99,7 +108,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Estimate:
-    """What a rule did on the sample: the share of documents that it rejected, and the seconds that it took."""
+    """What a rule did on the sample: the share of documents that it rejected, and the time that it added."""
 
     rule: Rule
     selectivity: float
@@ -116,27 +125,34 @@ RULES = (
     # A sentence or two said again in a short text is no fault, whatever their share.
     Rule("repeated_lines", lambda doc: (doc["n_dup_lines"] >= 5) & (100 * doc["n_dup_lines"] > 30 * doc["n_lines"])),
     Rule("odd_word_length", lambda doc: ~doc["word_chars"].between(2 * doc["n_words"], 15 * doc["n_words"])),
+    Rule("teaser_lines", lambda doc: bind(doc["n_cut_lines"], lambda n: (n >= 5) & (100 * n > 30 * doc["n_lines"]))),
+    Rule("few_letters", lambda doc: 100 * doc["n_letters"] < 25 * doc["word_chars"]),
 )
 
 
-def estimate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Estimate]:
-    """Run each rule alone on a random sample of about ``sample_rows`` documents.
+def estimate_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS, known: Sequence[str] = ()
+) -> list[Estimate]:
+    """Run each rule alone on a random sample of about ``sample_rows`` documents, whose ``known`` measures are free.
 
-    Its cost is its time beyond that of splitting the texts into words, which all rules share. A hundredth of
-    that shared time is the least that is believed.
+    A rule's cost is its least time in ``TIMING_RUNS`` runs beyond that of splitting the texts into words, which all
+    rules share, as a multiple of that shared time. Less than a ``COST_STEP``-th of it cannot be told from noise.
     """
-    share = min(1.0, sample_rows / max(docs.count(), 1))
+    share, idle = min(1.0, sample_rows / max(docs.count(), 1)), Rule("none", lambda doc: F.size(doc.words) < 0)
     with scratch_tables(docs.sparkSession) as save:
-        sample = save(docs.select("text").sample(share, seed=0).repartition(2))
+        sample = docs.select("text").sample(share, seed=0).repartition(2)
+        sample = save(sample.select(fields_of(_with_measures(known, lambda doc: {"text": doc.text, **doc.known}))))
 
         def run(rule: Rule) -> tuple[float, float]:
-            rejected = sample.agg(F.avg(first_rejection([rule]).isNotNull().cast("int")))
+            verdict = first_rejection([rule], {name: F.col(name) for name in known})
+            rejected = sample.agg(F.avg(verdict.isNotNull().cast("int")))
             start = time.perf_counter()
             return rejected.first()[0] or 0.0, time.perf_counter() - start
 
-        shared = min(run(Rule("none", lambda doc: doc["n_words"] < 0))[1] for _ in range(2))
-        runs = [run(rule) for rule in rules]
-    return [Estimate(rule, rate, max(seconds - shared, shared / 100)) for rule, (rate, seconds) in zip(rules, runs)]
+        passes = [[run(rule) for rule in (idle, *rules)] for _ in range(TIMING_RUNS)]
+    (_, shared), *best = map(min, zip(*passes))
+    costs = [COST_STEP ** round(math.log(max(seconds / shared - 1, 1 / COST_STEP), COST_STEP)) for _, seconds in best]
+    return [Estimate(rule, rate, cost) for rule, (rate, _), cost in zip(rules, best, costs)]
 
 
 def cascade_order(estimates: Sequence[Estimate]) -> list[Rule]:
@@ -144,9 +160,22 @@ def cascade_order(estimates: Sequence[Estimate]) -> list[Rule]:
     return [each.rule for each in sorted(estimates, key=lambda each: (-each.selectivity / each.cost, each.cost))]
 
 
-def first_rejection(cascade: Sequence[Rule]) -> Column:
+def first_rejection(cascade: Sequence[Rule], known: Mapping[str, Column] | None = None) -> Column:
     """The name of the first rule that rejects ``text``, or null. Later rules are not evaluated."""
-    return bind(_words(text_or_empty()), lambda words: _first_rejection(cascade, Measures(text_or_empty(), words)))
+    text = text_or_empty()
+    return bind(_words(text), lambda words: _first_rejection(cascade, Measures(text, words, known or {})))
+
+
+def _with_measures(names: Sequence[str], use: Callable[[Measures], Mapping[str, Column]]) -> Column:
+    """A struct of what ``use`` makes of ``text``, whose words and named measures are computed once beforehand."""
+
+    def measure(words: Column) -> Column:
+        def use_known(values: Column) -> Column:
+            return record(**use(Measures(text_or_empty(), words, {name: values[name] for name in names})))
+
+        return bind(record(**{name: Measures(text_or_empty(), words)[name] for name in names}), use_known)
+
+    return bind(_words(text_or_empty()), measure)
 
 
 def _first_rejection(cascade: Sequence[Rule], measures: Measures) -> Column:
@@ -154,28 +183,30 @@ def _first_rejection(cascade: Sequence[Rule], measures: Measures) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows that ``quality_report`` keeps, unchanged. Only the measures that the cascade reaches are computed."""
+    """The rows that ``quality_report`` keeps, unchanged. Only the measures that the cascade reaches are computed.
+
+    Null and blank texts go. Repeated rows, null ids and all other columns stay; an empty table stays empty.
+    """
     return docs.where(first_rejection(cascade_order(estimate_rules(docs, rules, sample_rows))).isNull())
 
 
-def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """For each row: ``doc_id``, all ``MEASURES``, ``base_failed`` by the ``BASE_RULES``, and ``kept`` by ``rules``.
+def quality_report(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS, reported: Sequence[str] = REPORTED
+) -> DataFrame:
+    """For each row: ``doc_id``, the ``reported`` measures, ``base_failed`` by the ``BASE_RULES``, and ``kept``.
+
+    ``kept`` is the verdict of the cascade of ``rules``. They get the reported measures for free; any other measure is
+    computed only for the documents that reach a rule that asks for it.
 
     Words are split at ASCII white space, and lines at line feeds; only lines with a word count. A null or blank
     text has no words and is rejected. Long texts are measured whole. A value on a threshold passes. Rows are
     judged one by one, so repeated rows stay repeated and null ids stay null. Other columns are ignored, and an
     empty table gives no rows.
     """
-    cascade, text = cascade_order(estimate_rules(docs, rules, sample_rows)), text_or_empty()
+    cascade = cascade_order(estimate_rules(docs, rules, sample_rows, reported))
 
-    def measure(words: Column) -> Column:
-        return F.struct(*[Measures(text, words)[name].alias(name) for name in MEASURES])
-
-    measured = docs.select("doc_id", "text", F.inline(F.transform(F.array(_words(text)), measure)))
-    known = Measures(text, _words(text), {name: F.col(name) for name in MEASURES})
-    return measured.select(
-        "doc_id",
-        *MEASURES,
-        _first_rejection(BASE_RULES, known).isNotNull().alias("base_failed"),
-        _first_rejection(cascade, known).isNull().alias("kept"),
-    )
+    def report(doc: Measures) -> dict[str, Column]:
+        base_failed = _first_rejection(BASE_RULES, doc).isNotNull()
+        return {**doc.known, "base_failed": base_failed, "kept": _first_rejection(cascade, doc).isNull()}
+
+    return docs.select("doc_id", fields_of(_with_measures(reported, report)))

@@ -93,6 +93,15 @@ def quality_measures(text: str | None) -> tuple:
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeat_words, base_failed
 
 
+def passes_quality_rules(text: str) -> bool:
+    n_words, word_chars, n_symbols, n_dup_lines, _, base_failed = quality_measures(text)
+    lines = [line for line in text.split("\n") if words_of(line)]
+    n_cut_lines = sum(line.rstrip().endswith(("...", "…")) for line in lines)
+    has_bad_lines = any(n >= 5 and 10 * n > 3 * len(lines) for n in (n_dup_lines, n_cut_lines))
+    is_prose = max(10 * n_symbols, 2 * n_words) <= word_chars <= min(15 * n_words, 4 * sum(map(str.isalpha, text)))
+    return is_prose and not base_failed and not has_bad_lines
+
+
 def exact_personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     def digits(value: str) -> list[int]:
         return [int(character) for character in reversed(value) if character.isdigit()]

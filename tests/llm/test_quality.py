@@ -7,7 +7,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from marketgauge.llm import quality
 from marketgauge.llm.quality import (
+    MEASURES,
     RULES,
     Estimate,
     Rule,
@@ -34,6 +36,10 @@ VERDICTS = [
     ("\n".join([*(prose(3, n) for n in range(12)), *["menu"] * 7]), "repeated_lines"),
     ("\n".join([prose(10, 0), *["menu"] * 5]), None),
     (" ".join("abcdefghijkl"), "odd_word_length"),
+    ("\n".join(prose(3, n) + "… " * (n < 6) for n in range(20)), None),
+    ("\r\n".join(prose(3, n) + "..." * (n < 6) for n in range(19)), "teaser_lines"),
+    (" ".join(f"é{number}00" for number in range(10)), None),
+    (" ".join(f"é{number}000" for number in range(10)), "few_letters"),
 ]
 
 
@@ -43,7 +49,7 @@ def test_measures_equal_plain_counting_row_by_row(spark):
     texts = [*ODD_TEXTS, *noisy, "x " * 5, "x " * 6, "ab c d e f a bc d e f", f"{PHRASE} {prose(40_000, 0)} {PHRASE}"]
     rows = [*enumerate(texts), (None, PHRASE), (0, PHRASE), (0, PHRASE)]
     report = quality_report(documents(spark, rows))
-    assert_same_rows(report.drop("n_lines", "kept"), [(key, *quality_measures(text)) for key, text in rows])
+    assert_same_rows(report.drop("kept"), [(key, *quality_measures(text)) for key, text in rows])
     assert report.where("kept AND base_failed").isEmpty()
 
 
@@ -73,3 +79,27 @@ def test_rules_are_measured_on_the_sample_and_ordered_by_rejections_per_cost(spa
 def test_a_rejected_document_never_reaches_later_rules(spark):
     trap = Rule("trap", lambda doc: F.raise_error(doc.text).isNull())
     assert documents(spark, {1: "short"}).select(first_rejection([RULES[0], trap])).first()[0] == "too_few_words"
+
+
+def test_the_report_measures_nothing_more_once_a_rule_has_rejected(spark, monkeypatch):
+    def trap(text, words):
+        return F.when(F.size(words) < 10, F.raise_error(text)).otherwise(F.size(words))
+
+    def estimates(docs, rules, *_):
+        return [Estimate(rule, 0.1, cost) for rule, cost in zip(rules, (16, 1))]
+
+    monkeypatch.setitem(MEASURES, "trap", trap)
+    monkeypatch.setattr(quality, "estimate_rules", estimates)
+    docs = documents(spark, {1: "short", 2: prose(11, 0), 3: prose(12, 0)}).repartition(2)
+    report = quality_report(docs, [Rule("odd", lambda doc: doc["trap"] % 2 == 1), RULES[0]])
+    assert_same_rows(report.select("doc_id", "kept"), [(1, False), (2, False), (3, True)])
+
+
+def test_a_clearly_dear_rule_yields_to_a_cheap_one_every_time(spark):
+    def busy(doc):
+        return F.array_max(F.transform(F.sequence(F.lit(0), doc["n_words"] + 30_000), lambda n: F.md5(F.hex(n)))) != ""
+
+    rules = [Rule("dear", lambda doc: F.when(busy(doc), doc["n_words"] < 12)), RULES[0]]
+    docs = documents(spark, {number: prose(number, number) for number in range(40)})
+    orders = {tuple(rule.name for rule in cascade_order(estimate_rules(docs, rules))) for _ in range(3)}
+    assert orders == {("too_few_words", "dear")}
