@@ -3,13 +3,16 @@
 Regex, gazetteer and context labelers vote on candidate spans (see ``personal_labelers``). Expectation-
 maximisation estimates from their agreements, over the whole corpus, how reliable each is (Dawid and Skene, 1979).
 The resulting probabilities train a logistic span classifier, which also sees words and shapes that no labeler
-knows (Ratner and others, 2016). Its spans are added to those of the exact formats.
+knows (Ratner and others, 2016). The weight of each vote starts at its labeler's log-odds and is drawn back to them,
+so a kind of span that the corpus lacks is still judged by its votes. The classifier's spans are added to those of
+the exact formats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +25,27 @@ from xxhash import xxh3_64_intdigest
 
 from marketgauge.llm.arrays import slices
 from marketgauge.llm.corpus import text_or_empty, with_text
-from marketgauge.llm.personal_labelers import ANY_EVIDENCE, LABELERS, Candidate, candidates, exact_spans
+from marketgauge.llm.optimise import minimise, sigmoid
+from marketgauge.llm.personal_labelers import ANY_EVIDENCE, LABELERS, Candidate, Gazetteers, candidates, exact_spans
 from marketgauge.runtime.batches import Batches
-from marketgauge.runtime.workspace import scratch_tables
+from marketgauge.runtime.workspace import scratch_tables, small_frame
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+VOTED_COLUMNS = ("votes", "features", "hidden")
+VOTED = ", ".join(f"{name} array<long>" for name in VOTED_COLUMNS)
 N_FEATURES = 1 << 16
 MAX_TRAINING_SPANS = 50_000
 SLICE_BYTES = 8 << 20
 # Before any evidence, a labeler counts as right in this share of so many votes.
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.85, 20
-# The chance that a candidate without any vote is personal data.
-UNVOTED_CHANCE = 0.05
+# The chance that a candidate without any vote is personal data. That is a guess, so it weighs less in training.
+UNVOTED_CHANCE, UNVOTED_WEIGHT = 0.05, 0.25
 # The least probability at which a candidate is reported. Above one half, so that tied votes are not enough.
 DECISION_THRESHOLD = 0.6
-TRAINING_STEPS, LEARNING_RATE, WEIGHT_DECAY = 150, 0.3, 0.1
+# How far weights may stray from where they start: those of words and shapes, and those of votes.
+TEXT_VARIANCE, VOTE_VARIANCE = 1.0, 0.25
+# The first features are the absence of any vote, and then each labeler's vote for and against.
+NO_VOTE, N_VOTE_FEATURES = 0, 1 + 2 * len(LABELERS)
 
 Span = tuple[str, int, int]
 
@@ -47,44 +56,45 @@ class SpanClassifier:
 
     reliabilities: dict[str, float]
     weights: np.ndarray
+    gazetteers: Gazetteers
 
     def spans(self, text: str) -> list[Span]:
         """Those of the exact formats, then the accepted candidates; both by kind and then by start."""
         spans = exact_spans(text)
         for span in list(candidates(text, spans)):
-            if _sigmoid(self.weights[_features(span, _votes(span))].sum()) >= DECISION_THRESHOLD:
+            if sigmoid(self.weights[_features(span, _votes(span, self.gazetteers))].sum()) >= DECISION_THRESHOLD:
                 spans.append((span.kind, span.start, span.end))
         return spans
 
 
-def fit_span_classifier(docs: DataFrame, max_training_spans: int = MAX_TRAINING_SPANS) -> SpanClassifier:
+def fit_span_classifier(
+    docs: DataFrame, max_training_spans: int = MAX_TRAINING_SPANS, gazetteers: Gazetteers = Gazetteers()
+) -> SpanClassifier:
     """Learn from the texts themselves.
 
     Reliabilities come from the counts of all vote patterns, of which there are at most three to the power of
     the number of labelers. The classifier is trained on at most ``max_training_spans`` distinct candidates,
-    drawn by hash.
+    drawn by hash. Every pattern gets the same share of those, so that a rare kind is not crowded out.
     """
     with scratch_tables(docs.sparkSession) as save:
-        texts = docs.select(text_or_empty().alias("text"))
-        voted = texts.mapInArrow(_vote_on_candidates, "votes array<long>, features array<long>")
-        voted = save(voted.groupBy("votes", "features").count())
+        voted = docs.select(text_or_empty().alias("text")).mapInArrow(partial(_vote_on_candidates, gazetteers), VOTED)
+        voted = save(voted.groupBy(*voted.columns).count())
         patterns = voted.groupBy("votes").agg(F.sum("count").alias("n"), F.count("*").alias("n_distinct"))
         patterns = sorted(patterns.collect())
-        draw, n_distinct = F.xxhash64("features"), sum(row.n_distinct for row in patterns)
-        drawn = voted.where(F.pmod(draw, max(n_distinct, 1)) < max_training_spans)
-        sample = drawn.orderBy(draw).limit(max_training_spans).toArrow()
+        sizes = F.broadcast(small_frame(docs.sparkSession, patterns, "votes array<long>, n long, n_distinct long"))
+        rank = F.pmod(F.xxhash64("features"), "n_distinct")
+        drawn = voted.join(sizes, "votes").where(rank * len(patterns) < max_training_spans)
+        sample = drawn.orderBy(rank, "features").limit(max_training_spans).toArrow()
 
     votes = np.array([row.votes for row in patterns]).reshape(-1, len(LABELERS))
     reliabilities = estimate_reliabilities(votes, np.array([row.n for row in patterns]))
-    sample_votes = sample["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS))
-    labels = np.where(sample_votes.any(axis=1), posteriors(sample_votes, reliabilities), UNVOTED_CHANCE)
     by_name = {labeler.__name__: float(value) for labeler, value in zip(LABELERS, reliabilities)}
-    return SpanClassifier(by_name, _train(sample["features"].combine_chunks(), labels))
+    return SpanClassifier(by_name, _train(sample, reliabilities), gazetteers)
 
 
 def posteriors(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """The chance that a span is personal data, for each row of votes by independent labelers."""
-    return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
+    return sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -154,39 +164,54 @@ def _worth_searching(texts: pa.Array) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
-def _votes(span: Candidate) -> list[int]:
-    return [labeler(span) for labeler in LABELERS]
+def _votes(span: Candidate, gazetteers: Gazetteers) -> list[int]:
+    return [labeler(span, gazetteers) for labeler in LABELERS]
 
 
 def _features(span: Candidate, votes: list[int]) -> list[int]:
-    shape = span.value
-    for characters, sign in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-9]", "9")):
-        shape = regex.sub(characters, sign, shape)
-    names = [span.kind, f"{span.kind} shape {shape}", *(f"vote {at} {vote}" for at, vote in enumerate(votes) if vote)]
-    for place, words in (("inside", span.words[:3]), ("before", span.before), ("after", span.after[:1])):
-        names += [f"{span.kind} {place} {word}" for word in words]
-    return sorted({xxh3_64_intdigest(name.encode()) % N_FEATURES for name in names})
+    """The context has two sets of weights: one that corrects the votes, and one that stands in for missing votes.
 
-
-def _vote_on_candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
+    A span's own shape and words only correct: that no labeler knows them is just why a span has no vote.
+    """
+    names = ["any", *(f"before {word}" for word in span.before), *(f"after {word}" for word in span.after[:1])]
+    if any(votes):
+        shape = span.value
+        for characters, sign in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-9]", "9")):
+            shape = regex.sub(characters, sign, shape)
+        names += [f"shape {shape}", *(f"inside {word}" for word in span.words[:3])]
+    hashes = (xxh3_64_intdigest(f"{span.kind} {name}".encode(), any(votes)) for name in names)
+    cast = [1 + 2 * at + (vote < 0) for at, vote in enumerate(votes) if vote] or [NO_VOTE]
+    return cast + sorted({N_VOTE_FEATURES + number % (N_FEATURES - N_VOTE_FEATURES) for number in hashes})
+
+
+def _vote_on_candidates(gazetteers: Gazetteers, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", SLICE_BYTES):
         spans = [span for _, text in _worth_searching(batch["text"]) for span in candidates(text, exact_spans(text))]
         if spans:
-            votes = [_votes(span) for span in spans]
-            yield pa.record_batch({"votes": votes, "features": list(map(_features, spans, votes))})
+            votes = [_votes(span, gazetteers) for span in spans]
+            hidden = [_features(span, []) if any(own) else [] for span, own in zip(spans, votes)]
+            columns = [votes, list(map(_features, spans, votes)), hidden]
+            yield pa.record_batch([pa.array(column, pa.list_(pa.int64())) for column in columns], VOTED_COLUMNS)
+
 
+def _train(sample: pa.Table, reliabilities: np.ndarray) -> np.ndarray:
+    """Logistic regression with the labelers' joint verdict as the label.
 
-def _train(features: pa.ListArray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression on probabilities as labels, by full-batch steps with a rate per weight."""
+    A candidate with votes is shown a second time with them ``hidden``, which teaches the words around it.
+    """
+    votes = sample["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS))
+    labels = np.tile(np.where(votes.any(axis=1), posteriors(votes, reliabilities), UNVOTED_CHANCE), 2)
+    shares = np.tile(np.where(votes.any(axis=1), 1.0, UNVOTED_WEIGHT), 2)
+    features = pa.concat_arrays([sample[name].combine_chunks() for name in ("features", "hidden")])
     columns, rows = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
-    weights, squares = np.zeros(N_FEATURES), np.full(N_FEATURES, 1.0)
-    for _ in range(TRAINING_STEPS):
-        errors = _sigmoid(np.bincount(rows, weights[columns], len(labels))) - labels
-        gradient = np.bincount(columns, errors[rows], N_FEATURES) + WEIGHT_DECAY * weights
-        squares += gradient**2
-        weights -= LEARNING_RATE * gradient / np.sqrt(squares)
-    return weights
 
+    chances = np.append(UNVOTED_CHANCE, np.column_stack([reliabilities, 1 - reliabilities]))
+    prior, variances = np.zeros(N_FEATURES), np.full(N_FEATURES, TEXT_VARIANCE)
+    prior[:N_VOTE_FEATURES], variances[:N_VOTE_FEATURES] = np.log(chances / (1 - chances)), VOTE_VARIANCE
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, pull = np.bincount(rows, weights[columns], len(labels)), (weights - prior) / variances
+        loss = shares @ (np.logaddexp(0, log_odds) - labels * log_odds) + pull @ (weights - prior) / 2
+        return loss, np.bincount(columns, (shares * (sigmoid(log_odds) - labels))[rows], N_FEATURES) + pull
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+    return minimise(objective, prior)

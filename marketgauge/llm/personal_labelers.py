@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import regex
@@ -40,6 +41,29 @@ HARMLESS_CUES = frozenset(
     "version".split()
 )
 
+
+@dataclass(frozen=True)
+class Gazetteers:
+    """The word lists that labelers look in, in lower case. The built-in ones are short: add those of your country."""
+
+    given_names: frozenset[str] = GIVEN_NAMES
+    surnames: frozenset[str] = SURNAMES
+    street_words: frozenset[str] = STREET_WORDS
+    institution_words: frozenset[str] = INSTITUTION_WORDS
+    harmless_cues: frozenset[str] = HARMLESS_CUES
+    personal_cues: Mapping[str, frozenset[str]] = field(default_factory=PERSONAL_CUES.copy)
+
+    def extended(self, personal_cues: Mapping[str, Iterable[str]] | None = None, **lists: Iterable[str]) -> Gazetteers:
+        """With further words, in any case, for the named lists. Personal cues are given by the kind of span."""
+
+        def joined(known: frozenset[str], words: Iterable[str]) -> frozenset[str]:
+            return known.union(map(str.lower, words))
+
+        cues = {kind: joined(self.personal_cues[kind], words) for kind, words in (personal_cues or {}).items()}
+        longer = {name: joined(getattr(self, name), words) for name, words in lists.items()}
+        return replace(self, personal_cues={**self.personal_cues, **cues}, **longer)
+
+
 DIGIT = regex.compile("[0-9]")
 LETTERS = regex.compile(r"\p{L}+")
 
@@ -72,12 +96,13 @@ EXACT_FORMATS = {
 
 # Shapes that may be personal data. They overreach on purpose, and the votes decide.
 CAPITALISED = r"\p{Lu}\p{Ll}{1,20}"
+SALUTATIONS = "|".join(sorted(map(str.capitalize, PERSONAL_CUES["name"])))
 CANDIDATE_SHAPES = {
     "contact": regex.compile(r"\b[\w.]{1,40} ?[(\[]at[)\]] ?[\w-]{1,40}(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]{1,40}){1,4}"),
     "address": regex.compile(rf"\b[0-9]{{1,5}}(?: {CAPITALISED}){{2,4}}\b"),
     "number": regex.compile(r"(?:\b[A-Z]{2}|\(|\b)[0-9](?:[ ()./-]{0,2}[0-9]){6,30}\b"),
     "secret": regex.compile(r"\b(?=\w{0,127}(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[A-Z]{12}))\w{12,128}\b", regex.ASCII),
-    "name": regex.compile(rf"\b{CAPITALISED}(?: {CAPITALISED}){{1,2}}\b"),
+    "name": regex.compile(rf"\b{CAPITALISED}(?= \p{{Lu}})(?<!\b(?:{SALUTATIONS}))(?: {CAPITALISED}){{1,2}}\b"),
 }
 # What a text must hold for any of the above to match, in the syntax of Arrow's much faster matcher.
 ANY_EVIDENCE = r"[0-9@]|[(\[]at[)\]]|[A-Z]{12}|\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
@@ -89,6 +114,7 @@ KNOWN_FORMAT = regex.compile(
 )
 # Decimals, grouped thousands, ranges of years and book numbers.
 PLAIN_FIGURE = regex.compile(r"\d+\.\d+|\d{1,3}(?:[ .]\d{3})+|\(?[12]\d{3} ?[-/] ?[12]\d{3}|97[89](?:-?\d){10}")
+HEXADECIMAL = regex.compile("[0-9a-f]+|[0-9A-F]+")
 
 
 class Candidate(NamedTuple):
@@ -130,42 +156,45 @@ def _vote(personal: object, harmless: object) -> int:
     return bool(personal) - bool(harmless)
 
 
-def by_format(span: Candidate) -> int:
+def by_format(span: Candidate, _: Gazetteers) -> int:
     return _vote(KNOWN_FORMAT.fullmatch(span.value), PLAIN_FIGURE.fullmatch(span.value))
 
 
-def by_randomness(span: Candidate) -> int:
-    """A generated key keeps switching between letters and digits; a word with a number on its end does not."""
-    if span.kind != "secret":
+def by_randomness(span: Candidate, _: Gazetteers) -> int:
+    """A generated key keeps switching between letters and digits; a word with a number on its end does not.
+
+    Hexadecimal digits are as likely a checksum or a commit, so there only the context can tell.
+    """
+    if span.kind != "secret" or HEXADECIMAL.fullmatch(span.value):
         return ABSTAIN
     return _vote(len(span.words) >= 4, regex.fullmatch(r"[A-Za-z][a-z_]{7,}[0-9]{1,4}", span.value))
 
 
-def by_given_name(span: Candidate) -> int:
-    return _vote(span.kind == "name" and GIVEN_NAMES.intersection(span.words[:-1]), False)
+def by_given_name(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(span.kind == "name" and lists.given_names.intersection(span.words[:-1]), False)
 
 
-def by_surname(span: Candidate) -> int:
+def by_surname(span: Candidate, lists: Gazetteers) -> int:
     if span.kind != "name":
         return ABSTAIN
-    return _vote(span.words[-1] in SURNAMES, INSTITUTION_WORDS.intersection(span.words))
+    return _vote(span.words[-1] in lists.surnames, lists.institution_words.intersection(span.words))
 
 
-def by_street(span: Candidate) -> int:
+def by_street(span: Candidate, lists: Gazetteers) -> int:
     if span.kind != "address":
         return ABSTAIN
-    return PERSONAL if STREET_WORDS.intersection(span.words) else HARMLESS
+    return PERSONAL if lists.street_words.intersection(span.words) else HARMLESS
 
 
-def by_personal_context(span: Candidate) -> int:
-    return _vote(PERSONAL_CUES[span.kind].intersection(span.before), False)
+def by_personal_context(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(lists.personal_cues[span.kind].intersection(span.before), False)
 
 
-def by_harmless_context(span: Candidate) -> int:
-    return _vote(False, HARMLESS_CUES.intersection(span.before))
+def by_harmless_context(span: Candidate, lists: Gazetteers) -> int:
+    return _vote(False, lists.harmless_cues.intersection(span.before))
 
 
-LABELERS: tuple[Callable[[Candidate], int], ...] = (
+LABELERS: tuple[Callable[[Candidate, Gazetteers], int], ...] = (
     by_format,
     by_randomness,
     by_given_name,

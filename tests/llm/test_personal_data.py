@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from marketgauge.llm.personal_data import (
     fit_span_classifier,
     redact_personal_data,
 )
-from marketgauge.llm.personal_labelers import LABELERS, candidates, exact_spans
+from marketgauge.llm.personal_labelers import LABELERS, Gazetteers, candidates, exact_spans
+from marketgauge.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import exact_personal_spans
 from tests.llm.builders import ODD_TEXTS, documents, prose
@@ -85,7 +87,7 @@ def test_the_classifier_is_right_on_held_out_texts(classifier):
 
 def test_the_classifier_learns_a_context_that_no_labeler_knows(classifier):
     text = "attended by Zorvan Quillon"
-    assert [any(labeler(span) for labeler in LABELERS) for span in candidates(text, [])] == [False]
+    assert [any(labeler(span, Gazetteers()) for labeler in LABELERS) for span in candidates(text, [])] == [False]
     assert classifier.spans(text) == [("name", 12, len(text))]
 
 
@@ -102,3 +104,51 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark, cl
     redacted = redact_personal_data(docs, classifier)
     expected = {**texts, 1: "é [EMAIL] or call [NUMBER] now", 2: "signed [NAME]"}
     assert_same_rows(redacted, documents(spark, expected))
+
+
+def test_kinds_that_the_corpus_lacks_are_judged_by_their_votes(spark, larger_dir):
+    classifier, digest = fit_span_classifier(read_table(spark, larger_dir, "documents")), "3f2a9c1d" * 5
+    expected = {
+        "my ssn is 123-45-6789": ["123-45-6789"],
+        "call (202) 555-0100": ["(202) 555-0100"],
+        "Dear John Smith, welcome": ["John Smith"],
+        f'token = "{digest}"': [digest],
+        f"commit {digest}": [],
+    }
+    assert {text: [text[start:end] for _, start, end in classifier.spans(text)] for text in expected} == expected
+
+
+def test_further_gazetteers_vote(spark):
+    text, nothing = "met Achieng Odhiambo, simu 0712345678", documents(spark, {})
+    lists = Gazetteers().extended({"number": ["Simu"]}, given_names=["Achieng"])
+    assert fit_span_classifier(nothing).spans(text) == []
+    assert fit_span_classifier(nothing, gazetteers=lists).spans(text) == [("number", 27, 37), ("name", 4, 20)]
+
+
+def unlisted_mention(draw: random.Random, listed_share: float) -> tuple[str, str | None, str]:
+    """A text, the kind of personal data in it, and that span. No cue is listed, and only a share of the values."""
+    is_listed, digits = draw.random() < listed_share, "".join(draw.choices("0123456789", k=9))
+    words = ["".join(draw.choices(["zor", "van", "quil", "eth", "umi", "kra"], k=3)).title() for _ in range(2)]
+    key = "".join(draw.choice("ghkmxz" if is_listed else "abcdef") + digit for digit in digits)
+    kind, cue, span = draw.choice([
+        ("name", "interviewed vendor", f"{draw.choice(['Maria', 'Wei']) if is_listed else words[0]} {words[1]}"),
+        ("number", "taxpayer no", f"{digits[:3]}-{digits[3:5]}-{digits[5:]}" if is_listed else digits),
+        ("secret", "login credential", key),
+        (None, "flooding near", " ".join(words)),
+        (None, "harvested sacks", digits),
+        (None, "file fingerprint", draw.randbytes(9).hex()),
+    ])
+    return f"{prose(6, draw.random())} {cue} {span} {prose(6, span)}", kind, span
+
+
+def test_precision_and_recall_by_kind_on_names_and_cues_outside_the_lists(spark):
+    draw = random.Random(11)
+    classifier = fit_span_classifier(documents(spark, {n: unlisted_mention(draw, 0.75)[0] for n in range(2_000)}))
+    planted, found, right = Counter(), Counter(), Counter()
+    for text, kind, span in (unlisted_mention(draw, 0) for _ in range(600)):
+        spans = [(found_kind, text[start:end]) for found_kind, start, end in classifier.spans(text)]
+        planted[kind] += 1
+        found.update(found_kind for found_kind, _ in spans)
+        right[kind] += (kind, span) in spans
+    figures = {kind: (right[kind] / max(found[kind], 1), right[kind] / planted[kind]) for kind in planted if kind}
+    assert all(precision > 0.95 and recall > 0.8 for precision, recall in figures.values()), figures

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from concurrent.futures import Future
 
@@ -15,7 +16,7 @@ from marketgauge.runtime.workspace import shared_folder
 from marketgauge.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_side_by_side
 from tests.llm import brute_force
-from tests.llm.brute_force import assert_gapless, packed, sha256
+from tests.llm.brute_force import assert_gapless, packed, passes_quality_rules, quality_measures, sha256
 from tests.llm.builders import ODD_TEXTS, documents, edited, prose, untidy
 
 QUERIES = [
@@ -32,7 +33,7 @@ QUERIES = [
 
 
 class Expected:
-    """The leading columns of each query, under its name."""
+    """The columns of each query, under its name; only the places of packed pieces are open."""
 
     def __init__(self, data_dir: str, pieces, words) -> None:
         self.data_dir, self.pieces, self.words = data_dir, pieces, words
@@ -53,10 +54,12 @@ class Expected:
         for key, text in self.texts.items():
             spans = brute_force.exact_personal_spans(text)
             counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
-            yield key, *counts, sha256(",".join(":".join(map(str, span)) for span in spans))
+            secrets = [("secret", *match.span(1)) for match in re.finditer(r'(?i)token = "([0-9a-f]{40})', text)]
+            base, listed = (",".join(":".join(map(str, span)) for span in each) for each in (spans, spans + secrets))
+            yield key, *counts, sha256(base), listed
 
     def quality_verdicts(self):
-        return [(key, *brute_force.quality_measures(text)) for key, text in self.texts.items()]
+        return [(key, *quality_measures(text), passes_quality_rules(text)) for key, text in self.texts.items()]
 
     def token_counts(self):
         counts = {key: len(self.pieces.encode(text)) for key, text in self.texts.items()}
