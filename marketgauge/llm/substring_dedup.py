@@ -1,18 +1,18 @@
-"""Remove runs of words that already appeared earlier in the corpus, found with suffix automata.
+"""Remove runs of words that already appeared earlier in the corpus, found with broadcast suffix automata.
 
-The corpus is its own reference. Its distinct passages are split by anchor into shards of bounded size (see
-``passages``), and each shard becomes a suffix automaton (Blumer and others, 1985). Text is streamed through the
-automaton for its matching statistics: at every word, the longest match that ends there and where it first
-occurs. The automata of the busiest shards are broadcast, up to a fixed number of words, so that much-repeated
-text is matched where it lies. All other shards are built and matched in the task that they are shuffled to.
+The corpus is its own reference. Its distinct passages that may hold a repeat (see ``passages``) are split by anchor
+into shards of bounded size, and each shard becomes an automaton on the executors. The automata are broadcast in
+*waves* of measured size. Every occurrence of a passage is streamed through its shard's automaton for its matching
+statistics, so text that is repeated without end is matched by many tasks. A wave is released before the next.
 """
 
 from __future__ import annotations
 
-import pickle
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -21,44 +21,54 @@ from pyspark.sql import functions as F
 
 from marketgauge.llm.corpus import texts_by_id
 from marketgauge.llm.passages import WORDS, Windows, shared_passages, with_removal
+from marketgauge.llm.suffix_automaton import Automaton, Passage, build_automaton
 from marketgauge.operators.joins import salted_join
-from marketgauge.runtime.batches import Batches, group_offsets, whole_groups
-from marketgauge.runtime.limits import task_count
-from marketgauge.runtime.workspace import save_step, scratch_tables
+from marketgauge.runtime.batches import Batches
+from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, task_count
+from marketgauge.runtime.workspace import output_folder, scratch_tables
 
 SPAN = "doc_id long, start long, end long"
-MAX_BROADCAST_SHARDS = 64
+STREAMED = ("shard", "doc_id", "start", "content")
+# An anchor whose distinct passages hold more words than so many windows gets its shard by its own hash.
+CROWDED_WINDOWS = 16
+LONGEST_STRETCH = 10_000
 
-Passage = tuple[int, int, bytes]
-Span = tuple[int, int, int]
-# For each state: its transitions, suffix link, longest length, and the place where it first ends.
-Automaton = tuple[list[dict[bytes, int]], list[int], list[int], list[int]]
 
+def repeated_word_spans(docs: DataFrame, min_words: int = 20, shard_words: int = 16_000) -> DataFrame:
+    """Overlapping spans (``doc_id``, ``start``, ``end``) that cover each run of ``min_words`` seen before.
 
-def repeated_word_spans(
-    docs: DataFrame, min_words: int = 20, shard_words: int = 8_000, broadcast_words: int = 100_000
-) -> DataFrame:
-    """Overlapping spans (``doc_id``, ``start``, ``end``) that cover each run of ``min_words`` seen before."""
+    A wave holds at most the session's ``MAX_BROADCAST_BYTES``, or else a single shard.
+    """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    windows = Windows(WORDS, min_words, gram=max(1, min(6, min_words // 2)))
-    with scratch_tables(docs.sparkSession) as save:
-        tables = shared_passages(texts_by_id(docs), windows, 16 * shard_words, save)
-        n_shards = (tables[1].agg(F.sum("length")).first()[0] or 0) // shard_words + 1
-        occurrences, reference = (table.withColumn("shard", F.pmod(F.xxhash64("anchor"), n_shards)) for table in tables)
-
-        is_busy = F.col("shard").isin(_busiest_shards(reference, broadcast_words))
-        built = _by_shard(reference.where(is_busy)).mapInArrow(_build_shards, "shard long, automaton binary")
-        automata = docs.sparkSession.sparkContext.broadcast({shard: bytes(blob) for shard, blob in built.collect()})
-        busy = occurrences.where(is_busy).mapInArrow(partial(_match_broadcast, automata, min_words), SPAN)
-
-        # Elsewhere only the first copy of a passage is matched: every later one repeats it as a whole.
-        quiet = _by_shard(reference.where(~is_busy)).mapInArrow(partial(_match_shards, min_words), SPAN)
-        places = occurrences.where(~is_busy).selectExpr("digest", "doc_id", "start", "start + length AS end")
-        firsts = reference.where("copies > 1").selectExpr("digest", "struct(doc_id, start) AS first")
-        copies = salted_join(places, firsts, ["digest"], ["doc_id", "start"], "inner")
-        later_copies = copies.where("struct(doc_id, start) > first").select("doc_id", "start", "end")
-        return save_step(busy.union(quiet)).union(save_step(later_copies))
+    spark, windows = docs.sparkSession, Windows(WORDS, min_words, gram=max(1, min(6, min_words // 2)))
+    spans = str(output_folder(spark, None))
+    with scratch_tables(spark) as save:
+        with scratch_tables(spark) as save_briefly:
+            occurrences, reference = shared_passages(texts_by_id(docs), windows, 8 * shard_words, save_briefly)
+            n_shards = (reference.agg(F.sum("length")).first()[0] or 0) // shard_words + 1
+            shards = save_briefly(_shards_of_anchors(reference, n_shards, min_words, shard_words))
+
+            reference = reference.join(shards, "anchor").select(*STREAMED).repartition(task_count(docs), "shard")
+            reference = reference.sortWithinPartitions(*STREAMED[:3])
+            automata = reference.mapInArrow(partial(_build_shards, min_words), "shard long, automaton binary")
+            automata = save(automata.withColumn("n_bytes", F.length("automaton")))
+
+            per_wave = _shards_per_wave(automata, n_shards)
+            waves, wave = range(math.ceil(n_shards / per_wave)), F.expr(f"shard DIV {per_wave}")
+            stream = salted_join(occurrences, shards, ["anchor"], ["doc_id"], "inner").select(*STREAMED)
+            stream = stream.repartitionByRange(len(waves) * spark.sparkContext.defaultParallelism, "shard", "doc_id")
+            stream = save(stream.withColumn("wave", wave).sortWithinPartitions("wave", *STREAMED[:3]), ["wave"])
+
+        for number in waves:
+            own = automata.where(F.col("shard").between(number * per_wave, (number + 1) * per_wave - 1))
+            sent = spark.sparkContext.broadcast(dict(own.select("shard", "automaton").collect()))
+            passages = stream.where(F.col("wave") == number).select(*STREAMED)
+            try:
+                passages.mapInArrow(partial(_match, sent, min_words), SPAN).write.parquet(f"{spans}/wave={number}")
+            finally:
+                sent.destroy()
+    return spark.read.schema(SPAN).parquet(spans).drop("wave")
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 20, **sizes: int) -> DataFrame:
@@ -77,111 +87,57 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 20, **sizes: int) ->
     )
 
 
-def build_automaton(passages: Iterable[Passage]) -> Automaton:
-    """The suffix automaton of passages (document, start, words) in corpus order, with an empty word after each."""
-    moves, links, lengths, first_ends = [{}], [-1], [0], [0]
-    last = 0
-    for doc_id, start, content in passages:
-        for place, word in enumerate([*content.split(), b""], (doc_id << 32) + start):
-            state, last = last, len(moves)
-            moves.append({})
-            links.append(0)
-            lengths.append(lengths[state] + 1)
-            first_ends.append(place)
-            while state >= 0 and (target := moves[state].setdefault(word, last)) == last:
-                state = links[state]
-            if state < 0:
-                continue
-            if lengths[target] == lengths[state] + 1:
-                links[last] = target
-                continue
-            clone = len(moves)
-            moves.append(moves[target].copy())
-            links.append(links[target])
-            lengths.append(lengths[state] + 1)
-            first_ends.append(first_ends[target])
-            links[target] = links[last] = clone
-            while state >= 0 and moves[state][word] == target:
-                moves[state][word] = clone
-                state = links[state]
-    return moves, links, lengths, first_ends
-
-
-def earlier_matches(automaton: Automaton, passage: Passage, min_words: int) -> Iterator[Span]:
-    """The maximal spans of a passage that are covered by ``min_words`` first found at an earlier place."""
-    moves, links, lengths, first_ends = automaton
-    doc_id, start, content = passage
-    origin = doc_id << 32
-    state = matched = 0
-    span_start = span_end = -1
-    for place, word in enumerate(content.split(), origin + start):
-        while state and word not in moves[state]:
-            state = links[state]
-            matched = lengths[state]
-        state = moves[state].get(word, 0)
-        matched += state > 0
-        if matched < min_words:
-            continue
-        # The last ``min_words`` of the match may occur earlier than all of it does.
-        while lengths[links[state]] >= min_words:
-            state = links[state]
-        if first_ends[state] < place:
-            end = place - origin + 1
-            if end - min_words > span_end:
-                if span_end >= 0:
-                    yield doc_id, span_start, span_end
-                span_start = end - min_words
-            span_end = end
-    if span_end >= 0:
-        yield doc_id, span_start, span_end
-
-
-def _busiest_shards(reference: DataFrame, max_words: int) -> list[int]:
-    """The shards with the most occurrences, as far as they hold at most ``max_words`` together."""
-    shards = reference.groupBy("shard").agg(F.sum("length").alias("n_words"), F.sum("copies").alias("traffic"))
-    busiest = shards.where(F.col("n_words") <= max_words).orderBy(F.desc("traffic"), "shard").take(MAX_BROADCAST_SHARDS)
-    totals = accumulate(shard.n_words for shard in busiest)
-    return [shard.shard for shard, total in zip(busiest, totals) if total <= max_words]
-
+def _shards_of_anchors(reference: DataFrame, n_shards: int, min_words: int, shard_words: int) -> DataFrame:
+    """Anchors that first occur near each other share a shard, so that their passages join up again without overlap."""
+    anchors = reference.groupBy("anchor").agg(F.expr("min(struct(doc_id, start)) AS first"), F.sum("length").alias("n"))
+    home = F.xxhash64("first.doc_id", F.floor(F.col("first.start") * CROWDED_WINDOWS / shard_words))
+    draw = F.when(F.col("n") > CROWDED_WINDOWS * min_words, F.xxhash64("anchor")).otherwise(home)
+    return anchors.select("anchor", F.pmod(draw, n_shards).alias("shard"))
 
-def _by_shard(reference: DataFrame) -> DataFrame:
-    shards = reference.select("shard", "doc_id", "start", "content").repartition(task_count(reference), "shard")
-    return shards.sortWithinPartitions("shard", "doc_id", "start")
 
+def _shards_per_wave(automata: DataFrame, n_shards: int) -> int:
+    """So many consecutive shards that every wave measures within the broadcast limit."""
+    per_wave, limit = n_shards, MAX_BROADCAST_BYTES.of(automata)
+    while per_wave > 1:
+        waves = automata.groupBy(F.expr(f"shard DIV {per_wave}")).agg(F.sum("n_bytes").alias("n_bytes"))
+        if (largest := waves.agg(F.max("n_bytes")).first()[0] or 0) <= limit:
+            break
+        per_wave = max(1, int(0.9 * per_wave * limit / largest))
+    return per_wave
 
-def _passages(batch: pa.RecordBatch) -> list[Passage]:
-    return list(zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("doc_id", "start", "content"))))
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in STREAMED))
 
-def _shards(batches: Batches) -> Iterator[tuple[int, list[Passage]]]:
-    for batch in whole_groups(batches, ["shard"]):
-        passages = _passages(batch)
-        for start, stop in pairwise(group_offsets(batch, ["shard"])):
-            yield batch["shard"][start].as_py(), passages[start:stop]
 
-
-def _span_batches(spans: list[Span]) -> Iterator[pa.RecordBatch]:
-    if spans:
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*spans)], ["doc_id", "start", "end"])
+def _stretches(rows: Iterable[tuple], min_words: int) -> Iterator[Passage]:
+    """Passages in their order, with those joined in which one window follows right on another."""
+    doc_id, start, words = None, 0, []
+    for _, next_id, next_start, content in rows:
+        if next_id == doc_id and next_start == start + len(words) - min_words + 1 and len(words) < LONGEST_STRETCH:
+            words += content.split()[min_words - 1 :]
+            continue
+        if words:
+            yield doc_id, start, words
+        doc_id, start, words = next_id, next_start, content.split()
+    if words:
+        yield doc_id, start, words
 
 
-def _build_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for shard, passages in _shards(batches):
-        yield pa.record_batch({"shard": [shard], "automaton": [pickle.dumps(build_automaton(passages))]})
+def _build_shards(min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for shard, rows in groupby((row for batch in batches for row in _rows(batch)), itemgetter(0)):
+        yield pa.record_batch({"shard": [shard], "automaton": [build_automaton(_stretches(rows, min_words))]})
 
 
-def _match_broadcast(pickled: Broadcast, min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    automata = {}
+def _match(automata: Broadcast, min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Rows come shard by shard, so only one automaton at a time is unpacked."""
+    unpacked = automaton = None
     for batch in batches:
         spans = []
-        for shard, passage in zip(batch["shard"].to_pylist(), _passages(batch)):
-            if shard not in automata:
-                automata[shard] = pickle.loads(pickled.value[shard])
-            spans += earlier_matches(automata[shard], passage, min_words)
-        yield from _span_batches(spans)
-
-
-def _match_shards(min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for _, passages in _shards(batches):
-        automaton = build_automaton(passages)
-        yield from _span_batches([span for each in passages for span in earlier_matches(automaton, each, min_words)])
+        for shard, rows in groupby(_rows(batch), itemgetter(0)):
+            if shard != unpacked:
+                unpacked, automaton = shard, Automaton(automata.value[shard])
+            for stretch in _stretches(rows, min_words):
+                spans += automaton.earlier_matches(stretch, min_words)
+        if spans:
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*spans)], ["doc_id", "start", "end"])
