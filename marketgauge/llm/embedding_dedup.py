@@ -4,13 +4,15 @@ On unit vectors a cosine threshold is a distance. Each of several tables puts a
 a few quantised Gaussian projections, and only vectors that share a bucket have their cosine computed.
 
 The tables do not hold the vectors, but 32 bytes of signs of further projections (Charikar, 2002). These tell
-chance neighbours apart, so a vector is fetched only to the buckets where it may have a link.
+chance neighbours apart, so vectors are fetched once, after all tables, and only to the buckets where they may have
+a link. The number of projections follows the distances in a sample: embeddings often share a common direction.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -28,14 +30,17 @@ from marketgauge.runtime.batches import Batches
 from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
 HASHED = "node long, dimensions int, met long, signs binary, buckets array<long>"
+LINKED = "node long, other long, n_links long"
 BUCKET = ["bucket", "table", "dimensions"]
 # A cell is this many times as wide as the distance at the threshold.
 CELL_WIDTH = 4.0
-# Projections are added until about this many unrelated vectors share a vector's bucket.
-CHANCE_NEIGHBOURS = 32
+# Sending a vector's signs to one table costs about as much as screening them against so many others.
+TABLE_COST = 64
+SAMPLED_VECTORS, MAX_PROJECTIONS = 1_000, 40
 # Factors are rounded to this grid. Their sums are then exact, so every task finds the same bucket for a vector.
 GRID = 2.0**-20
 HASHED_ROWS = 2_048
+RECHECKED_TABLES = 8
 # Every table shuffles a copy of the signs, so only this many are on disk at a time.
 TABLES_PER_PASS = 12
 SIGN_WORDS, WORD_BITS = 4, 64
@@ -57,14 +62,32 @@ class StableHashes:
     _drawn: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
-    def sized_for(cls, n_vectors: int, threshold: float, miss_probability: float, seed: int = 0) -> StableHashes:
-        """Enough tables to miss a pair at the threshold that rarely; closer pairs are missed far less often."""
+    def sized_for(
+        cls,
+        n_vectors: int,
+        threshold: float,
+        miss_probability: float,
+        seed: int = 0,
+        distances: Mapping[float, float] | None = None,
+    ) -> StableHashes:
+        """Enough tables to miss a pair at the threshold that rarely; closer pairs are missed far less often.
+
+        More projections make buckets smaller but need more tables. The cheapest number is chosen for the share of
+        pairs that lie at each of the ``distances``; without these, vectors are taken to be orthogonal.
+        """
         radius = max(math.sqrt(2 - 2 * threshold), 0.01)
         width = CELL_WIDTH * radius
-        near, unrelated = _collision_chance(width / radius), _collision_chance(width / math.sqrt(2))
-        n_projections = max(1, math.ceil(math.log(max(n_vectors, 1) / CHANCE_NEIGHBOURS, 1 / unrelated)))
-        n_tables = math.ceil(math.log(miss_probability) / math.log1p(-(near**n_projections)))
-        return cls(threshold, width, n_projections, n_tables, seed)
+        chances = {_collision_chance(width / apart): share for apart, share in (distances or {math.sqrt(2): 1}).items()}
+
+        def n_tables(n_projections: int) -> int:
+            return math.ceil(math.log(miss_probability) / math.log1p(-(_collision_chance(CELL_WIDTH) ** n_projections)))
+
+        def cost(n_projections: int) -> float:
+            neighbours = n_vectors * sum(share * chance**n_projections for chance, share in chances.items())
+            return n_tables(n_projections) * (TABLE_COST + neighbours)
+
+        n_projections = min(range(1, MAX_PROJECTIONS + 1), key=cost)
+        return cls(threshold, width, n_projections, n_tables(n_projections), seed)
 
     def buckets(self, unit_vectors: np.ndarray, tables: range) -> np.ndarray:
         """The bucket of each vector (row) in each of some tables (column)."""
@@ -140,11 +163,13 @@ def embedding_groups(
     with scratch_tables(embeddings.sparkSession) as save:
         copies = vectors.where(is_usable).groupBy("embedding")
         distinct = save(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        hashes = StableHashes.sized_for(distinct.count(), threshold, (1 - SIGN_SHARE) * miss_probability, seed)
+        n_vectors, table_misses = distinct.count(), (1 - SIGN_SHARE) * miss_probability
+        hashes = StableHashes.sized_for(n_vectors, threshold, table_misses, seed, usual_distances(distinct, n_vectors))
         signs = SignTest.sized_for(threshold, SIGN_SHARE * miss_probability, seed)
         tables = range(hashes.n_tables)
         passes = [tables[at : at + TABLES_PER_PASS] for at in tables[::TABLES_PER_PASS]]
-        found = reduce(DataFrame.union, [_search(distinct, hashes, signs, some, block_rows, save) for some in passes])
+        hopeful = reduce(DataFrame.union, [_search(distinct, hashes, signs, some, block_rows, save) for some in passes])
+        found = save(compare_tiles(hopeful.join(distinct, "node"), BUCKET, partial(_link, hashes), LINKED))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = distinct.join(degrees, "node", "left").join(smallest_reachable(found, save), "node", "left")
         groups = save(groups.where("copies > 1 OR n_links > 0"))
@@ -157,10 +182,22 @@ def embedding_groups(
         return save_step(labelled).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def usual_distances(vectors: DataFrame, n_vectors: int) -> dict[float, float]:
+    """The share of pairs at each distance, in hundredths, among at most ``SAMPLED_VECTORS`` of them as unit vectors."""
+    draw = F.xxhash64("node")
+    sample = vectors.where(F.pmod(draw, max(n_vectors, 1)) < SAMPLED_VECTORS).orderBy(draw).limit(SAMPLED_VECTORS)
+    counts, sample = Counter(), sample.select("embedding").toArrow().combine_chunks()
+    for _, units in (group for batch in sample.to_batches() for group in _by_dimensions(batch)):
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        hundredths, n_pairs = np.unique(np.ceil(100 * np.sqrt(np.maximum(2 - 2 * cosines, 1e-9))), return_counts=True)
+        counts.update(dict(zip(hundredths.tolist(), n_pairs.tolist())))
+    return {hundredths / 100: n / math.comb(len(sample), 2) for hundredths, n in counts.items()}
+
+
 def _search(
     distinct: DataFrame, hashes: StableHashes, signs: SignTest, tables: range, block_rows: int, save: Save
 ) -> DataFrame:
-    """The links that these tables are the first to find, as rows of ``_link``."""
+    """The places in these tables' tiles at which a ``node`` passes the sign test with any other."""
     with scratch_tables(distinct.sparkSession) as save_briefly:
         hashed = save_briefly(distinct.mapInArrow(partial(_hash, hashes, signs, tables), HASHED))
         members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
@@ -168,20 +205,24 @@ def _search(
         # Vectors with the same ``met`` have been compared already, which in the first table none have.
         members = members.withColumn("met", F.when(F.col("table") > 0, F.col("met")).otherwise(F.col("node")))
         tiles = tile_crowded(members, BUCKET, "node", block_rows, save_briefly)
-        hopeful = screen_tiles(tiles, BUCKET, partial(_screen, signs)).drop("met", "signs").join(distinct, "node")
-        return save(compare_tiles(hopeful, BUCKET, partial(_link, hashes), "node long, other long, n_links long"))
+        return save(screen_tiles(tiles, BUCKET, partial(_screen, signs)).drop("met", "signs"))
+
+
+def _by_dimensions(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of each length of ``embedding``, with their unit vectors."""
+    lengths = batch["embedding"].value_lengths().to_numpy()
+    for rows in (batch.filter(lengths == dimensions) for dimensions in np.unique(lengths)):
+        vectors, norms = _with_norms(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
+        yield rows, vectors / norms[:, None]
 
 
 def _hash(hashes: StableHashes, signs: SignTest, tables: range, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in (whole.slice(at, HASHED_ROWS) for whole in batches for at in range(0, len(whole), HASHED_ROWS)):
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for dimensions in np.unique(lengths):
-            rows = batch.filter(lengths == dimensions)
-            vectors, norms = _with_norms(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
-            unit_vectors, places = vectors / norms[:, None], np.arange(len(rows) + 1)
+        for rows, unit_vectors in _by_dimensions(batch):
+            places = np.arange(len(rows) + 1)
             yield pa.record_batch({
                 "node": rows["node"],
-                "dimensions": np.full(len(rows), dimensions, np.int32),
+                "dimensions": np.full(len(rows), unit_vectors.shape[1], np.int32),
                 "met": hashes.buckets(unit_vectors, range(1)).ravel(),
                 "signs": binary_column(signs.signatures(unit_vectors).ravel(), places * SIGN_WORDS),
                 "buckets": list_column(hashes.buckets(unit_vectors, tables).ravel(), places * len(tables)),
@@ -210,7 +251,9 @@ def _link(hashes: StableHashes, batch: pa.RecordBatch, tiles: Iterator[Tile]) ->
         left, right = left[once], right[once] + first_column
 
         # A pair counts only in the first table that brings it together.
-        for earlier in hashes.buckets(vectors / norms[:, None], range(tables[tile.start])).T:
+        units, before = vectors / norms[:, None], range(tables[tile.start])
+        few_at_a_time = (hashes.buckets(units, before[at : at + RECHECKED_TABLES]) for at in before[::RECHECKED_TABLES])
+        for earlier in (column for buckets in few_at_a_time for column in buckets.T):
             apart = earlier[left] != earlier[right]
             left, right = left[apart], right[apart]
             if not len(left):

@@ -10,12 +10,20 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from marketgauge.llm import embedding_dedup
 from marketgauge.llm.components import smallest_reachable
-from marketgauge.llm.embedding_dedup import SignTest, StableHashes, embedding_groups
-from marketgauge.llm.minhash_dedup import MinHash, near_duplicate_groups, surviving_pairs, without_loners
+from marketgauge.llm.embedding_dedup import SignTest, StableHashes, embedding_groups, usual_distances
+from marketgauge.llm.minhash_dedup import (
+    MinHash,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    surviving_pairs,
+    without_loners,
+)
 from marketgauge.llm.tiles import deal_tiles, screen_tiles, tile_crowded
 from marketgauge.runtime.workspace import save_step, small_frame
 from tests.comparing import assert_same_rows
+from tests.conftest import session_settings
 from tests.event_log import recorded
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, documents, edited, numbered, prose, untidy, with_clashing_columns
@@ -130,17 +138,50 @@ def test_vectors_are_linked_and_counted_as_by_comparing_all_pairs(spark):
     assert_same_rows(found, brute_force.embedding_groups(vectors))
 
 
-def test_wide_vectors_are_not_shuffled_once_for_every_table(spark, tmp_path):
+def shuffled_copies_of_wide_vectors(spark, log_folder) -> float:
+    """The bytes that a search shuffles, as a multiple of those of its vectors."""
     draw = np.random.default_rng(5)
     vectors = [vector / np.linalg.norm(vector) for vector in draw.standard_normal((600, 512))]
     vectors += [turned(vector, 0.97, draw) for vector in vectors[:10]]
     rows = [(number, vector.tolist()) for number, vector in enumerate(vectors)]
     table = save_step(small_frame(spark, rows, "vec_id long, embedding array<double>"))
-    with recorded(spark, tmp_path / "events") as run:
+    with recorded(spark, log_folder) as run:
         dropped = embedding_groups(table).where("NOT kept").collect()
     assert_same_rows(dropped, [(600 + number, 1, number, False) for number in range(10)])
-    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in run.tasks)
-    assert shuffled < 5 * np.array(vectors).nbytes
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in run.tasks) / np.array(vectors).nbytes
+
+
+def test_wide_vectors_are_not_shuffled_once_for_every_table(spark, tmp_path):
+    assert shuffled_copies_of_wide_vectors(spark, tmp_path / "events") < 5
+
+
+def test_more_passes_shuffle_no_more_vectors(spark, tmp_path, monkeypatch):
+    shuffled = {}
+    for tables_per_pass in (100, 3):
+        monkeypatch.setattr(embedding_dedup, "TABLES_PER_PASS", tables_per_pass)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            shuffled[tables_per_pass] = shuffled_copies_of_wide_vectors(spark, tmp_path / str(tables_per_pass))
+    assert shuffled[3] < 1.05 * shuffled[100]
+
+
+def test_vectors_with_a_common_direction_keep_their_recall_and_get_small_buckets(spark):
+    draw, n_vectors = np.random.default_rng(8), 100_000
+    vectors = np.array([turned(np.eye(64)[0], math.sqrt(0.7), draw) for _ in range(1_500)])
+    partners = np.array([turned(vector, 0.95, draw) for vector in vectors])
+    table = small_frame(spark, list(enumerate(vectors.tolist())), "node long, embedding array<double>")
+    neighbours = []
+    for distances in (None, usual_distances(table, len(vectors))):
+        hashes = StableHashes.sized_for(n_vectors, 0.95, miss_probability=0.01, distances=distances)
+        buckets, theirs = (hashes.buckets(each, range(hashes.n_tables)) for each in (vectors, partners))
+        assert (buckets == theirs).any(axis=1).mean() > 0.97
+        neighbours.append(n_vectors * (buckets[1:] == buckets[:-1]).mean())
+    assert neighbours[0] > 500 and neighbours[1] < 100
+
+
+def test_dropping_keeps_every_text_without_words_and_all_columns(spark):
+    texts = {1: None, 2: None, 3: "", 4: "", 5: " ", 6: prose(50, 0), 7: prose(50, 0), 8: prose(50, 1)}
+    kept = drop_near_duplicates(documents(spark, untidy(texts)))
+    assert_same_rows(kept, documents(spark, {key: text for key, text in texts.items() if key != 7}))
 
 
 @pytest.mark.parametrize("cosine, least, most", [(0.95, 0.99, 1), (0.99, 1, 1), (0.6, 0, 0.001), (0, 0, 0)])
