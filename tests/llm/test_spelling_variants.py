@@ -16,7 +16,8 @@ from tests.llm.builders import ODD_TEXTS, documents, with_clashing_columns
 
 
 def occurrences(spark, words):
-    return with_clashing_columns(small_frame(spark, [(word, 0, "x") for word in words], "word string, n int, form string"))
+    rows = [(word, 0, "x") for word in words]
+    return with_clashing_columns(small_frame(spark, rows, "word string, n int, form string"))
 
 
 def test_words_are_runs_of_latin_letters_with_only_ascii_in_lower_case(spark):
@@ -29,7 +30,8 @@ def test_words_are_runs_of_latin_letters_with_only_ascii_in_lower_case(spark):
 def test_forms_lead_to_a_root_and_ties_go_to_the_first_word(spark):
     huge = "ab" * 20_000
     counts = {"markets": 625, "market": 125, "marcet": 25, "marcett": 5, "marekt": 5, "markex": 4, "marke": 999}
-    counts |= {"flower": 25, "flowér": 25, "flowzr": 5, "barley": 24, "barlex": 5, huge: 25, huge[1:]: 5, None: 9, "": 9}
+    counts |= {"flower": 25, "flowér": 25, "flowzr": 5, "barley": 24, "barlex": 5}
+    counts |= {huge: 25, huge[1:]: 5, None: 9, "": 9}
     expected = [
         ("markets", None, "markets", 625, 1, None),
         ("market", "markets", "markets", 125, 2, 625),
@@ -59,6 +61,7 @@ def test_anagrams_dense_neighbours_and_a_large_alphabet_equal_making_every_edit(
 
 def test_no_words_and_a_single_letter_give_defined_results(spark):
     assert group_spelling_variants(document_words(documents(spark, {}))).collect() == []
-    assert_same_rows(group_spelling_variants(occurrences(spark, ["aaaaaa"] * 5)), [("aaaaaa", None, "aaaaaa", 5, 0, None)])
+    groups = group_spelling_variants(occurrences(spark, ["aaaaaa"] * 5))
+    assert_same_rows(groups, [("aaaaaa", None, "aaaaaa", 5, 0, None)])
     with pytest.raises(ValueError, match="dominance"):
         group_spelling_variants(occurrences(spark, []), dominance=1)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketgauge.llm import chunk_table
 from marketgauge.llm.arrays import cut_texts, flat_values
 from marketgauge.llm.piece_encoding import decode_pieces, encode_pieces
 from marketgauge.llm.queries import PIECE_MODEL, WORD_MODEL
@@ -64,3 +65,12 @@ def test_only_distinct_misses_are_encoded_and_each_tokenizer_has_its_own_counts(
 
     folded = {1: "a b", 2: "A \n B", 3: "<|endoftext|>", 4: "<|ENDOFTEXT|>"}
     assert check(folded, word_tokenizer, word_library.encode) == 3
+
+
+@pytest.mark.parametrize("limits", [{"MAX_BUCKETS": 2}, {"MAX_TABLE_CHUNKS": 5, "ANSWERED_BYTES": 1}])
+def test_shared_buckets_and_a_full_chunk_table_change_no_id(spark, piece_tokenizer, piece_library, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(chunk_table, name, value)
+    texts = numbered([prose(200, number % 7) for number in range(20)])
+    encoded = chunk_table.encode_by_chunks(documents(spark, texts), piece_tokenizer, block_bytes=2_000)
+    assert_same_rows(encoded, [(key, packed(piece_library.encode(text))) for key, text in texts.items()])

@@ -53,7 +53,8 @@ def model(spark):
     copied = text_with(["harmless", "bystander", "blorp", "blorp"], "copied")
     copies = {-key: edited(copied, 1, key) for key in range(1, 150)}
     labels += [*((key, 1) for key in copies), (None, 1), (0, 0), (1, None), (2, 7), (10**9, 1)]
-    return fit_toxicity_model(documents(spark, untidy(texts | copies)), label_table(spark, labels), max_training_rows=300)
+    docs = documents(spark, untidy(texts | copies))
+    return fit_toxicity_model(docs, label_table(spark, labels), max_training_rows=300)
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 6, 7])
