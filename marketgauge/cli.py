@@ -24,6 +24,7 @@ from marketgauge.plans.maps.pages import publish_atlas
 from marketgauge.plans.maps.points import map_scores
 from marketgauge.plans.maps.scale_bars import publish_scale_bars
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle
+from marketgauge.plans.maps.wraparound import publish_globe_labels, publish_wraparound_map
 from marketgauge.plans.scoring.history import round_score_backfill
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.runtime.files import Folder
@@ -58,8 +59,12 @@ def maps(spark: SparkSession, options: argparse.Namespace) -> None:
     base_map = BaseMap(spark.read.parquet(options.boundaries), style) if options.boundaries else None
     weights = options.method.weights
     layers = map_scores(spark, options.scores, options.locations, options.output, style, options.keys, weights)
-    if base_map:
+    if base_map and options.on_globe:
+        layers["base_map"] = publish_wraparound_map(base_map.boundaries, folder, style)
+        layers["neighbour_labels"] = publish_globe_labels(layers["base_map"], folder, style)
+    elif base_map:
         layers |= {"base_map": base_map.publish_layers(folder), "neighbour_labels": base_map.publish_labels(folder)}
+    if base_map:
         layers |= publish_scale_bars(base_map.boundaries, folder, style)
     for name, layer in layers.items():
         write_features(layer, folder / "geojson", name)
@@ -160,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = adaptable(maps, "scores", "locations")
     sub.add_argument("--boundaries", help="Parquet table of polygons; adds the base map")
+    sub.add_argument("--on-globe", action="store_true", help="crop into valid parts, across 180° too; true centroids")
     for sub in (sub, adaptable(atlas, "scores", "locations", "boundaries")):
         sub.add_argument("--label-rules", help="Parquet table of replacements for names")
         sub.add_argument("--home-country", default=DEFAULT_STYLE.home_country, help="the area that gets no label")

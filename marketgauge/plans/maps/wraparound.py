@@ -1,4 +1,4 @@
-"""The base map of a country anywhere on the globe, also one that lies across the 180° meridian."""
+"""The base map and its labels for a country anywhere on the globe, also one that lies across the 180° meridian."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import constant_array, fields_of, record
+from marketgauge.functions.columns import constant_array, fields_of, named, record
 from marketgauge.functions.geometry import BOX_SIDES, bbox_polygon, land_extent
+from marketgauge.functions.labels import recode_values
+from marketgauge.functions.sphere import spherical_measures
+from marketgauge.functions.wrapping import balanced_wrap
 from marketgauge.operators.arcs import ArcBox, circular_extent, crop_on_globe
 from marketgauge.operators.spatial import crop_to_bbox
-from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle
+from marketgauge.plans.maps.base import filter_neighbours
+from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.workspace import output_folder, small_frame
 from marketgauge.schemas import BOUNDARY_COLUMNS, require_columns
@@ -63,6 +67,29 @@ def wraparound_base_map(spark: SparkSession, data_dir: str, output: str | None =
     return measure_by_hemisphere(publish_wraparound_map(boundaries, output_folder(spark, output)))
 
 
+def publish_globe_labels(layers: DataFrame, folder: Folder, style: MapStyle = DEFAULT_STYLE) -> DataFrame:
+    """Publish ``globe_labels``: the name of each neighbouring area of ``wraparound_layers``, in even lines.
+
+    It stands at the true centroid of what the map shows of the area, also if that lies on both sides of 180°.
+    """
+    texts = {
+        "lab_wrap": balanced_wrap("map_lab", style.label_width)["wrapped"],
+        "short_name": recode_values("map_lab", style.country_short_names),
+    }
+    neighbours = filter_neighbours(layers.where("map_layer = 'base'"), style)
+    attributes = "feature_id", "adm0_name", "iso3", "disp_area", "map_lab"
+    labels = neighbours.select(*attributes, *named(texts), fields_of(spherical_measures("geom")))
+    return write_table(labels.drop("perimeter_km"), folder, "globe_labels")
+
+
+def globe_label_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Label every neighbouring area at the centroid that its cropped shape has on the globe, in even lines."""
+    boundaries, style = read_spread(spark, data_dir, "boundaries"), read_style(spark, data_dir)
+    box = circular_extent(select_layers(boundaries, "states"), style.margin)
+    layers = wraparound_layers(select_layers(boundaries, "base"), box)
+    return publish_globe_labels(layers, output_folder(spark, output), style)
+
+
 def _boxes(sides: Iterable[Sequence[float]]) -> Column:
     box_type = f"struct<{', '.join(f'{side}: double' for side in BOX_SIDES)}>"
     return constant_array([dict(zip(BOX_SIDES, each)) for each in sides], box_type)

@@ -11,6 +11,7 @@ from tests.examples.geography import upload
 SPHERE_KM2 = 4 * pi * 6371.0088**2
 # Along the equator, a geodesic is the equator itself.
 STEP = degrees(100 / 6378.137)
+LONG_NAME = "Free United Isles of  North Thaumaturgislands"
 # Open at the top, with a lake in its right arm.
 U_SHAPE = [ring((0, -9), (9, -9), (9, 3), (5, 3), (5, -5), (2, -5), (2, 3), (0, 3)), rectangle(6, 1, 7, 2)]
 
@@ -78,7 +79,7 @@ EXAMPLES = {
     "balanced_text_wrap": Example(
         {
             "boundaries": [
-                feature(1, "base", map_lab="Free United Isles of  North Thaumaturgislands"),
+                feature(1, "base", map_lab=LONG_NAME),
                 feature(2, "base"),
                 feature(3, "states", map_lab="Left out"),
             ],
@@ -117,6 +118,19 @@ EXAMPLES = {
             ("box", None, "west", 4.5, -180.0, -0.5, -178.5, 2.5),
         ],
     ),
+    "globe_label_points": Example(
+        {
+            "boundaries": [
+                feature(1, "states", [rectangle(135.5, 0.5, -135.5, 89.5)]),
+                feature(2, "base", [rectangle(120, -9, -120, 90)], map_lab=LONG_NAME),
+                feature(3, "base", [rectangle(140, 1, 150, 9)], map_lab="Tavrenia"),
+                feature(4, "base", [rectangle(0, 1, 10, 9)], map_lab="Far side"),
+            ],
+            "label_rules": [{"rule_no": 1, "applies_to": "country", "old_text": LONG_NAME, "new_text": "FUI"}],
+        },
+        "lab_wrap short_name area_km2 y",
+        [("Free United\nIsles of North\nThaumaturgislands", "FUI", SPHERE_KM2 / 8, degrees(atan(1 / sqrt(2))))],
+    ),
     "survey_csv_schemas": Example(
         {
             "survey_csv_lines": [

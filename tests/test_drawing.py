@@ -134,10 +134,15 @@ def test_the_atlas_has_every_page_and_is_replaced_only_whole(spark, folder, monk
     assert not list(atlas.rglob("*.svg"))
 
 
-def test_the_command_draws_scores_that_have_no_survey_round(spark, folder, tmp_path):
+def test_the_commands_draw_and_map_scores_that_have_no_survey_round(spark, folder, tmp_path):
     paths = [tmp_path / f"{name}.parquet" for name in ("scores", "markets", "boundaries")]
     write_rows(paths[0], [{"state": "S", "county": "C", "location": "Corner", "total_score": 1.0}], MARKET_SCORES)
     write_rows(paths[1], LISTINGS, MARKET_LOCATIONS)
-    features(spark, LAYERS[0]).write.parquet(str(paths[2]))
+    features(spark, LAYERS[0], LAYERS[-1]).write.parquet(str(paths[2]))
     main(["atlas", *map(str, paths), "--output", str(folder)])
     assert len(list(Path(str(folder)).glob("atlas/pages/sheet_id=0/survey_round=1/*/*.svg"))) == 6
+
+    main(["maps", *map(str, paths[:2]), "--boundaries", str(paths[2]), "--on-globe", "--output", str(folder)])
+    labels = spark.read.json(str(folder / "geojson" / "neighbour_labels"))
+    assert_same_rows(labels.select("properties.lab_wrap", "geometry.coordinates"), [("Salt & <Pepper>", [-0.25, 0])])
+    assert spark.read.parquet(str(folder / "overall_map")).first().fill == "#9C2324"
