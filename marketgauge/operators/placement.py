@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.operators.joins import join_on
+from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.revisions import first_per_key
 from marketgauge.runtime.limits import task_count
 from marketgauge.runtime.session import send_with_tasks
@@ -55,8 +55,14 @@ def place_labels(labels: DataFrame, maps: Sequence[str], identity: Sequence[str]
     contenders = first_per_key(labels, [*maps, "x", "y"], "width", *identity, n=len(DIRECTIONS))
     with loop_tables(labels.sparkSession) as save:
         state = save(contenders.select(*maps, *identity, "x", "y", "width", F.lit(HIDDEN).alias("placement")))
-        for widths, colour in product(_width_classes(state), product(range(2), repeat=2)):
-            state = save(_fill_cells(state, maps, identity, widths, height, colour))
+        classes, cell = _width_classes(state), [*maps, "cell_x", "cell_y"]
+        for widths, colour in product(classes, product(range(2), repeat=2)):
+            nearby, waiting = _deal_to_cells(state, widths, height, colour)
+            if widths != classes[-1]:
+                nearby = lookup(nearby, nearby.where("own").select(*cell).distinct(), cell, identity, "inner")
+            cells = nearby.repartition(task_count(state), *cell).groupBy(*cell)
+            placed = cells.applyInArrow(lambda rows: _fill_cell(rows, identity, height), state.schema)
+            state = save(placed.union(waiting))
         shown = save_step(state.where(F.col("placement") != HIDDEN).drop("x", "y", "width"))
     return join_on(labels, shown, [*maps, *identity], "left").fillna({"placement": HIDDEN})
 
@@ -74,15 +80,10 @@ def _width_classes(labels: DataFrame) -> list[tuple[float, float]]:
     return list(reversed(classes.values()))
 
 
-def _fill_cells(
-    state: DataFrame,
-    maps: Sequence[str],
-    identity: Sequence[str],
-    widths: tuple[float, float],
-    height: float,
-    colour: tuple[int, int],
-) -> DataFrame:
-    """Place the labels of one class in the cells of one colour, each with the points and boxes within its reach."""
+def _deal_to_cells(
+    state: DataFrame, widths: tuple[float, float], height: float, colour: tuple[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each cell of a colour gets its ``own`` labels of a class, and all within their reach; the other labels wait."""
     reach, is_hidden = {"x": max(widths[1], height), "y": height}, F.col("placement") == HIDDEN
     occupied = {side: F.when(is_hidden, F.col(side[0])).otherwise(at) for side, at in label_box(height).items()}
 
@@ -96,9 +97,7 @@ def _fill_cells(
         nearby = nearby.where(F.pmod(f"cell_{axis}", 2) == parity)
         is_due &= F.pmod(cell(axis, F.col(axis)), 2) == parity
     is_own = is_due & (F.col("cell_x") == cell("x", F.col("x"))) & (F.col("cell_y") == cell("y", F.col("y")))
-    keys = [*maps, "cell_x", "cell_y"]
-    cells = nearby.withColumn("own", is_own).repartition(task_count(state), *keys).groupBy(*keys)
-    return cells.applyInArrow(lambda rows: _fill_cell(rows, identity, height), state.schema).union(state.where(~is_due))
+    return nearby.withColumn("own", is_own), state.where(~is_due)
 
 
 def _fill_cell(rows: pa.Table, identity: Sequence[str], height: float) -> pa.Table:
