@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA --output OUT``.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Null, empty and long texts, repeated rows, empty tables and further
-columns are treated as each operator's docstring says.
+return the columns that they were given, whatever their names. Every stage reads long texts to their end, and gives
+an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -27,27 +27,44 @@ from marketgauge.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or full of symbols; null and empty texts go too."""
+    """Drop documents that are too short, repetitive, cut off or full of symbols; null and empty texts go too.
+
+    A measure exactly on a threshold passes. Rows are judged one by one, so repeated rows and null ids stay.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies. Rows without an id go, as do repeated rows."""
+    """Keep the smallest id of each group of copies and near copies.
+
+    Rows without an id go, and of rows with the same id the greatest text stays. Null and blank texts are copies of
+    nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 200 bytes that occurs twice out of the texts. A document that is emptied stays."""
+    """Cut every string of 200 bytes that occurs twice out of the texts, in all its places.
+
+    A document that is emptied stays, as do null and empty texts. Ids are treated as in the stage before.
+    """
     return without_repeated_bytes(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders such as ``[EMAIL]``. Every row stays."""
+    """Replace personal data by placeholders such as ``[EMAIL]``; spans that overlap get one.
+
+    Every row stays, also a repeated one or one without an id. Null and empty texts are unchanged.
+    """
     return redact_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each piece of a document its ids and its place in a sequence of 2,048 tokens."""
+    """Tokenize, and give each piece of a document its ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece that holds only the end id. Ids are treated as for near duplicates, and other
+    columns are left behind.
+    """
     return pack_documents(docs, load_tokenizer(spark, WORD_MODEL))
 
 
