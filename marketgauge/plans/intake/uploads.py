@@ -15,7 +15,7 @@ from marketgauge.method.standard import STANDARD
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.scoring.scorecard import score_markets
 from marketgauge.runtime.files import Folder, unique_name
-from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.runtime.workspace import collect_small, materialize, output_folder
 from marketgauge.schemas import MARKET
 from marketgauge.sources.ledger import Ledger
 from marketgauge.sources.sinks import score_csv_sink, write_table
@@ -70,7 +70,8 @@ def score_uploads(
     """Score the uploads, and write one CSV folder for each that has any, in a new folder below ``upload_scores``.
 
     The table ``upload_score_index`` then gets the ``path`` of each upload's current scores. Every upload that came
-    in loses its earlier entry, even if it has no scores now. The files of other uploads are not touched.
+    in loses its earlier entry, even if it has no scores now. The files of other uploads are not touched, and an earlier
+    run's folder moves to ``_replaced`` once none of its scores is current.
     """
     scores, run = materialize(score_each_upload(lines, folder, method, keys)), f"upload_scores/{unique_name('run')}"
     score_csv_sink(scores, folder, run, split_by="upload_id")
@@ -80,7 +81,10 @@ def score_uploads(
     stored = ledger.read(ledger.state().get("parts", []), index.schema)
     parts = [ledger.write(index.union(stored.join(lines.select("upload_id").distinct(), "upload_id", "anti")), "index")]
     ledger.record({"parts": parts})
-    write_table(ledger.read(parts, index.schema), folder, "upload_score_index")
+    index = write_table(ledger.read(parts, index.schema), folder, "upload_score_index")
+    current = collect_small(index.select(F.split("path", "/")[1]).distinct(), "the list of runs")
+    for name in set((folder / "upload_scores").names()).difference(*current):
+        (folder / "upload_scores" / name).move_to(folder / "_replaced" / "upload_scores" / name)
     return scores
 
 

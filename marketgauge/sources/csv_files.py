@@ -129,7 +129,7 @@ def _read_records(spark: SparkSession, path: str, multi_line: bool) -> tuple[Dat
     Fields that a record lacks are null. Values beyond the header's end the job, and so does a record of the wrong
     length that spans lines, as a quote that is never closed leaves it.
     """
-    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line, recursiveFileLookup=True)
     header = [name or "" for name in reader.csv(path, header=False).first() or ()]
     names = [_plain_name(name or f"_c{at}") for at, name in enumerate(header)]
     if not names:

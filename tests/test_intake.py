@@ -104,6 +104,8 @@ def test_a_rerun_withdraws_the_scores_of_an_upload_without_ok_records_and_keeps_
     broken = small_frame(spark, [(2, 0, HEADER), (2, 1, "cut off")], UPLOAD_LINES)
     assert score_uploads(broken, folder).isEmpty()
     assert score_folders(spark, folder) == {1: before[1]} and set(Path(str(folder)).rglob("*.csv")) == files
+    score_uploads(lines, folder)
+    assert not (folder / before[1]).exists() and len((folder / "upload_scores").names()) == 1
 
 
 def test_goods_that_the_standard_form_lacks_are_typed_counted_and_stored(spark, folder):
