@@ -208,10 +208,10 @@ def _types_by_value(records: DataFrame, cells: Mapping[str, str]) -> dict[str, s
 def _typed(name: str, cell: str, kind: str) -> str:
     """As SQL text, because a survey has hundreds of columns and each call to the JVM takes its time."""
     if kind == "string":
-        value = f"nullif({cell}, '')"
+        value = cell
     elif kind == "flag":
         flag = f"coalesce(int(try_cast({cell} AS boolean)), try_cast(try_cast({cell} AS double) AS int))"
-        value = _checked(name, cell, flag)
+        value = f"CASE {cell} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {_checked(name, cell, flag)} END"
     else:
         value = _checked(name, cell, f"try_cast({cell} AS {kind})", "a time" if kind == "timestamp" else "a number")
     return f"{f'nanvl({value}, NULL)' if kind == 'double' else value} AS {quoted(name)}"
