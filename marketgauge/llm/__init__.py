@@ -1,7 +1,7 @@
 """Prepare text for language-model training: filter, deduplicate, redact, tokenize, format and pack it.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Operators that judge each text on its own
-(quality, personal data) answer row by row. Those that refer to documents by id first apply
+(quality, personal data, periodic runs, toxicity) answer row by row. Those that refer to documents by id first apply
 ``corpus.one_row_per_id``. Nothing else in the library imports this package.
 """
 
