@@ -8,11 +8,12 @@ table as many files. Without it, every line is a record, and files are split. Th
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketgauge.functions.columns import quoted
 from marketgauge.functions.inference import common_type, fitting_types
@@ -35,9 +36,12 @@ from marketgauge.sources.tables import without_nan_scores
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 OPTION_SEPARATORS = "[./]"
 CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
-# The text of a record that has more or fewer fields than the header. Spark notices that only if it splits them all.
+# The text of a record with an unreadable number, or with more or fewer fields than the header.
 MISFIT = "_misfit"
-READ_OPTIONS = {"escape": '"', "enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MISFIT}
+# NA is read as NaN rather than null, so that it stays as it is in text columns.
+FIELD_OPTIONS = {"escape": '"', "nanValue": "NA"}
+# Spark notices a record's length only if it splits all its fields.
+READ_OPTIONS = {**FIELD_OPTIONS, "columnPruning": False, "columnNameOfCorruptRecord": MISFIT}
 FORM_TYPES = {field.name: field.dataType.simpleString() for field in INTERVIEWS}
 
 
@@ -55,10 +59,16 @@ def survey_csv_scan(
     first of boolean, bigint and double that fits all its values, which takes one more pass, or else stays text, as
     the market's ``keys`` always do. Empty fields are null. ``NA`` is null too, except in a text column.
     """
-    records, cells = _read_records(spark, path, multi_line)
-    types = {name: _type_by_name(name, naming, keys) for name in cells}
-    types |= _types_by_value(records, {name: cell for name, cell in cells.items() if not types[name]})
-    return records.selectExpr(*[_typed(name, cell, types[name]) for name, cell in cells.items()])
+    type_of = partial(_type_by_name, naming, keys)
+    records, cells = _read_records(spark, path, multi_line, lambda name: type_of(name) == "double")
+    inferred = _types_by_value(records, {name: cell for name, cell in cells.items() if not type_of(name)})
+
+    def column(name: str) -> str:
+        kind = type_of(name) or inferred[name]
+        value = cells[name] if type_of(name) == "double" else _converted(name, cells[name], kind)
+        return f"{f'nanvl({value}, NULL)' if kind == 'double' else value} AS {quoted(name)}"
+
+    return records.selectExpr(*map(column, cells))
 
 
 def location_csv_scan(
@@ -123,8 +133,10 @@ def _read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return table if set(MARKET) <= set(table.columns) else rename_admin_keys(table, keys)
 
 
-def _read_records(spark: SparkSession, path: str, multi_line: bool) -> tuple[DataFrame, dict[str, str]]:
-    """The records below the header as text, with their ``file``, and the column that holds each name's cells.
+def _read_records(
+    spark: SparkSession, path: str, multi_line: bool, is_double: Callable[[str], bool] = lambda _: False
+) -> tuple[DataFrame, dict[str, str]]:
+    """The records below the header, and the column that holds each name's cells: as text, unless it ``is_double``.
 
     Fields that a record lacks are null. Values beyond the header's end the job, and so does a record of the wrong
     length that spans lines, as a quote that is never closed leaves it.
@@ -139,15 +151,38 @@ def _read_records(spark: SparkSession, path: str, multi_line: bool) -> tuple[Dat
 
     # Spark holds each file's header against the schema, but a schema cannot have two columns without a name.
     cells, is_checked = [f"c{at}" for at in range(len(names))], header.count("") < 2
-    schema = StructType([StructField(name, StringType()) for name in [*(header if is_checked else cells), MISFIT]])
-    records = reader.csv(path, schema, header=True, enforceSchema=not is_checked)
-    records = records.select("*", "_metadata.file_path").toDF(*cells, MISFIT, "file")
+    doubles = {cell: name for cell, name in zip(cells, names) if is_double(name)}
+    types = [DoubleType() if cell in doubles else StringType() for cell in [*cells, MISFIT]]
+    schema = StructType([*map(StructField, [*(header if is_checked else cells), MISFIT], types)])
+    records = reader.csv(path, schema, header=True, enforceSchema=not is_checked).toDF(*cells, MISFIT)
+    return records.where(f"IF({MISFIT} IS NULL, true, {_is_harmless(cells, doubles)})"), dict(zip(names, cells))
+
+
+def _is_harmless(cells: Sequence[str], doubles: Mapping[str, str]) -> str:
+    """True for a misfit that only lacks fields or has spare empty ones; any other ends the job."""
+    beyond_header = rf"""\\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(cells)}}}[,"]*+\\S"""
+    record = f"'the record ' || left({MISFIT}, 80)"
+    problems = rf"""transform(array({_bad_number(cells, doubles)}), bad_number -> CASE
+        WHEN bad_number IS NULL AND {MISFIT} RLIKE '\\S\\s*\\n\\s*\\S' THEN {record} || ' seems to leave a quote open'
+        WHEN {MISFIT} RLIKE '{beyond_header}' THEN {record} || ' has more fields than the header names'
+        ELSE bad_number END)"""
+    # Spark refuses to read nothing but the misfits, as a count would, so a cell is named too.
+    return f"forall(array_compact({problems}), problem -> isnull(coalesce({_failure('problem')}, {cells[0]})))"
+
+
+def _bad_number(cells: Sequence[str], doubles: Mapping[str, str]) -> str:
+    """A message on the first number that Spark could not read. To learn which, a misfit is parsed both ways."""
 
-    beyond_header = rf"""\\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(names)}}}[,"]*+\\S"""
-    problem = rf"""CASE WHEN {MISFIT} RLIKE '\\S\\s*\\n\\s*\\S' THEN 'seems to leave a quote open'
-        WHEN {MISFIT} RLIKE '{beyond_header}' THEN 'has more fields than the header names' END"""
-    fault = f"raise_error(concat(file, ': the record ', left({MISFIT}, 80), ' ', {problem}))"
-    return records.where(f"IF({problem} IS NULL, true, isnull(coalesce({fault}, c0)))"), dict(zip(names, cells))
+    def parsed(kind: str) -> str:
+        schema = ", ".join(f"{cell} {kind if cell in doubles else 'string'}" for cell in cells)
+        options = ", ".join(_literal(text) for option in FIELD_OPTIONS.items() for text in option)
+        fields = ", ".join(f"fields.{cell}" for cell in doubles)
+        return f"transform(array(from_csv({MISFIT}, '{schema}', map({options}))), fields -> array({fields}))[0]"
+
+    unread = f"zip_with({parsed('string')}, {parsed('double')}, (text, n) -> IF(n IS NULL AND text <> '', text, NULL))"
+    starts = ", ".join(_wrong_value(name, "a number") for name in doubles.values())
+    messages = f"zip_with(array({starts}), {unread}, (start, text) -> start || text)"
+    return f"get(array_compact({messages}), 0)" if doubles else "string(NULL)"
 
 
 def _plain_name(name: str) -> str:
@@ -190,7 +225,7 @@ def _declared(cells: Mapping[str, str], schema: StructType, optional: Sequence[s
     return [f"{value(field.name, field.dataType.simpleString())} AS {field.name}" for field in fields]
 
 
-def _type_by_name(name: str, naming: Naming, keys: Sequence[str]) -> str | None:
+def _type_by_name(naming: Naming, keys: Sequence[str], name: str) -> str | None:
     if name in KEY_ALIASES or name in map(_plain_name, keys) or name.endswith(naming.availability):
         return "string"
     return "double" if naming.is_number(name) else "flag" if naming.is_flag(name) else FORM_TYPES.get(name)
@@ -205,19 +240,29 @@ def _types_by_value(records: DataFrame, cells: Mapping[str, str]) -> dict[str, s
     return {name: types.get(at, "string") for at, name in enumerate(cells)}
 
 
-def _typed(name: str, cell: str, kind: str) -> str:
+def _converted(name: str, cell: str, kind: str) -> str:
     """As SQL text, because a survey has hundreds of columns and each call to the JVM takes its time."""
     if kind == "string":
-        value = cell
-    elif kind == "flag":
+        return cell
+    if kind == "flag":
         flag = f"coalesce(int(try_cast({cell} AS boolean)), try_cast(try_cast({cell} AS double) AS int))"
-        value = f"CASE {cell} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {_checked(name, cell, flag)} END"
-    else:
-        value = _checked(name, cell, f"try_cast({cell} AS {kind})", "a time" if kind == "timestamp" else "a number")
-    return f"{f'nanvl({value}, NULL)' if kind == 'double' else value} AS {quoted(name)}"
+        return f"CASE {cell} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {_checked(name, cell, flag)} END"
+    return _checked(name, cell, f"try_cast({cell} AS {kind})", "a time" if kind == "timestamp" else "a number")
 
 
 def _checked(name: str, cell: str, value: str, wanted: str = "a number") -> str:
     """The value read from a cell, which may be null only if the cell is empty or ``NA``."""
-    problem = re.sub(r"['\\]", r"\\\g<0>", f": {name} should be {wanted}, but is ")
-    return f"coalesce({value}, IF({cell} NOT IN ('', 'NA'), raise_error(concat(file, '{problem}', {cell})), NULL))"
+    return f"coalesce({value}, IF({cell} NOT IN ('', 'NA'), {_failure(_wrong_value(name, wanted), cell)}, NULL))"
+
+
+def _wrong_value(name: str, wanted: str) -> str:
+    return _literal(f"{name} should be {wanted}, but is ")
+
+
+def _failure(*message: str) -> str:
+    """The file's name is looked up only then; as a column, it would be copied into every row."""
+    return f"raise_error(concat(input_file_name(), ': ', {', '.join(message)}))"
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

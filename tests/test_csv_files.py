@@ -93,6 +93,8 @@ def test_a_large_file_with_line_breaks_inside_fields_is_read_once_and_not_copied
     "text, message",
     [
         ("A,,1\nB,,cheap\n", "survey.csv: rice_price_unit_ssp should be a number, but is cheap"),
+        ('A,"two\nlines, ""quoted""","1,5"\n', "survey.csv: rice_price_unit_ssp should be a number, but is 1,5"),
+        ("A,,#N/A,,\n", "survey.csv: rice_price_unit_ssp should be a number, but is #N/A"),
         ("A,nails, pipe,1\n", "survey.csv: the record A,nails, pipe,1 has more fields"),
         ('A,"never closed,1\nB,,2\n', '(?s)survey.csv: the record A,"never closed.* seems to leave a quote open'),
     ],
@@ -102,6 +104,18 @@ def test_an_unreadable_record_is_reported_with_its_place(spark, tmp_path, text,
         scan(spark, tmp_path, text).collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("record, column", [("NA,lots,1,B", "o'il_stock_current"), ('"",2,often,B', "q__a")])
+def test_the_bad_value_is_found_among_files_and_columns(spark, tmp_path, multi_line, record, column):
+    header = "rice_price_unit_ssp,o'il_stock_current,q.a,location\n"
+    (tmp_path / "good.csv").write_text(header + "1,NA,0,A\n2\n")
+    (tmp_path / "bad.csv").write_text(header + "1,2,0,A\n" * 5_000 + record)
+    survey = survey_csv_scan(spark, str(tmp_path), Naming(multiple_choice=("q",)), multi_line=multi_line)
+    assert survey.count() == survey.join(survey.select("location").distinct(), "location", "left").count() == 5_003
+    with pytest.raises(PySparkException, match=f"bad.csv: {column} should be a number"):
+        survey.collect()
+
+
 def test_files_must_share_one_header_without_repeats(spark, tmp_path):
     with pytest.raises(SchemaError, match="repeats the columns: q__a"):
         scan(spark, tmp_path, "", "q.a,Q/A\n")
