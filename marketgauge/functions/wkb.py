@@ -1,7 +1,10 @@
-"""Polygons as two-dimensional well-known binary (WKB, OGC Simple Features), in built-in expressions.
+"""Polygons as well-known binary (WKB, OGC Simple Features), in built-in expressions.
 
 A value starts with a byte for its byte order, a type and a count. A polygon counts rings, each of which is a count
 and that many pairs of doubles. A multipolygon counts whole polygons, each with its own byte order.
+
+Only that plain form is written. Three dialects are read too: ISO types with heights or measures, the extended WKB of
+spatial databases, whose type has flags for those and for an SRID, and GeoPackage values, which have a header in front.
 """
 
 from __future__ import annotations
@@ -12,7 +15,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.columns import bind, consecutive, first_match, record, running_states, with_evaluated
+from marketgauge.functions.columns import (
+    bind,
+    chain_steps,
+    consecutive,
+    first_match,
+    record,
+    running_states,
+    with_evaluated,
+)
+from marketgauge.functions.sphere import WGS84_SRID
 
 POLYGON, MULTI_POLYGON = 3, 6
 BIG_ENDIAN, LITTLE_ENDIAN = b"\0", b"\1"
@@ -20,6 +32,14 @@ HEADER_BYTES, COUNT_BYTES, DOUBLE_BYTES = 9, 4, 8
 # The fields of an IEEE 754 double: a sign above 11 bits of biased exponent, and then the fraction.
 SIGN, NOT_FINITE, BIAS, FRACTION_BITS = 2048, 2047, 1023, 52
 CUT_SHORT, NOT_A_POLYGON, TRAILING_BYTES, OPEN_RING = "cut short", "not a polygon", "bytes after its end", "open ring"
+OTHER_SYSTEM = "another coordinate system"
+# The top bits of an extended type say whether there is an SRID, a measure and a height. ISO adds 1000 to the type
+# for a height and 2000 for a measure instead.
+SRID_BIT, ISO_STEP = 29, 1000
+# A GeoPackage header has two letters, a version, flags and an SRID, and then one of these envelopes.
+PACKAGE_MARK, PACKAGE_FLAGS_AT, PACKAGE_HEADER_BYTES, ENVELOPE_BYTES = b"GP", 3, 8, [0, 32, 48, 48, 64]
+# The SRIDs that say nothing: 0, and -1 as an unsigned number.
+UNDEFINED_SRIDS = (0, 2**32 - 1)
 
 
 def to_wkb(shape: Column, big_endian: Column | bool = False) -> Column:
@@ -52,8 +72,9 @@ def to_wkb(shape: Column, big_endian: Column | bool = False) -> Column:
 def with_decoded_wkb(frame: DataFrame, column: str) -> DataFrame:
     """Add ``geometry_type`` and ``geom``, or else the ``fault`` for which a value cannot be read. Null gives nulls.
 
-    Coordinates come back bit for bit. No damaged value raises an error, nor takes more work than its size suggests.
-    Points, lines, and polygons with heights or an SRID are not polygons here.
+    Coordinates come back bit for bit; heights and measures are left out. A value that names another system than
+    WGS84 longitude and latitude is refused. No damaged value raises an error, nor takes more work than its size
+    suggests.
     """
 
     def read(what: Callable[[_Reader], Column]) -> Column:
@@ -67,7 +88,7 @@ def with_decoded_wkb(frame: DataFrame, column: str) -> DataFrame:
 
     is_open = F.exists(F.flatten("geom"), lambda ring: F.get(ring, 0) != F.get(ring, F.size(ring) - 1))
     frame = frame.withColumn("fault", F.when(is_open, OPEN_RING).otherwise(F.col("fault")))
-    kind = F.when(places[0] == 0, "Polygon").otherwise("MultiPolygon")
+    kind = F.when(places[0] == read(_Reader.origin), "Polygon").otherwise("MultiPolygon")
     results = {"geometry_type": F.when(is_sound, kind), "geom": F.when(is_sound, F.col("geom"))}
     return frame.withColumns(results).drop("_places")
 
@@ -78,39 +99,52 @@ class _Reader:
     def __init__(self, data: Column) -> None:
         self.data, self.size = data, F.length(data)
 
+    def origin(self) -> Column:
+        """Where the geometry starts."""
+        envelope = F.get(F.lit(ENVELOPE_BYTES), F.shiftright(self._package_flags(), 1) % 8)
+        return F.when(self._is_packaged(), PACKAGE_HEADER_BYTES + envelope).otherwise(0).cast("long")
+
     def polygon_places(self) -> Column:
         """Where each polygon starts, and where the last one ends."""
-        origin = F.lit(0).cast("long")
-        is_multiple = self._kind(origin) == MULTI_POLYGON
-        first = F.when(is_multiple, HEADER_BYTES).otherwise(origin)
-        n_polygons = F.when(is_multiple, self._n_parts(origin)).otherwise(1)
-        return self._places(first, n_polygons, lambda at: F.element_at(self._ring_places(at), -1))
+
+        def places(head: Column) -> Column:
+            is_multiple = head["kind"] == MULTI_POLYGON
+            first = F.when(is_multiple, head["end"]).otherwise(head["start"])
+            n_polygons = F.when(is_multiple, self._n_parts(head)).otherwise(1)
+            return self._places(first, n_polygons, lambda at: F.element_at(bind(self._head(at), self._ring_places), -1))
+
+        return chain_steps(self.origin(), self._head, places)
 
     def fault(self, places: Column) -> Column:
         end = F.element_at(places, -1)
-        is_foreign = F.array_contains(consecutive(places, lambda at, _: self._kind(at) != POLYGON), True)
-        is_cut = end.isNull() | (end > self.size)
-        return first_match([(is_foreign, NOT_A_POLYGON), (is_cut, CUT_SHORT), (end < self.size, TRAILING_BYTES)])
+        kinds = consecutive(places, lambda at, _: self._head(at)["kind"])
+        return first_match([
+            (F.exists(kinds, lambda kind: kind != POLYGON), NOT_A_POLYGON),
+            (end.isNull() | (end > self.size), CUT_SHORT),
+            (end < self.size, TRAILING_BYTES),
+            (~self._srid().isin(WGS84_SRID, *UNDEFINED_SRIDS), OTHER_SYSTEM),
+        ])
 
     def shape(self, places: Column) -> Column:
-        return consecutive(places, lambda at, _: self._polygon(at))
+        return consecutive(places, lambda at, _: bind(self._head(at), self._polygon))
 
-    def _polygon(self, at: Column) -> Column:
+    def _polygon(self, head: Column) -> Column:
         def ring(start: Column, end: Column) -> Column:
-            places = F.sequence(start + COUNT_BYTES, end, F.lit(2 * DOUBLE_BYTES))
+            places = F.sequence(start + COUNT_BYTES, end, head["vertex_bytes"])
             return bind(places, lambda bound: consecutive(bound, vertex))
 
         def vertex(start: Column, _: Column) -> Column:
-            digits = F.transform(F.array(start, start + DOUBLE_BYTES), lambda of: self._digits(of, DOUBLE_BYTES, at))
+            places = F.array(start, start + DOUBLE_BYTES)
+            digits = F.transform(places, lambda at: self._digits(at, DOUBLE_BYTES, head["is_little"]))
             return bind(F.transform(digits, _double_of), lambda pair: record(x=pair[0], y=pair[1]))
 
-        return bind(self._ring_places(at), lambda places: consecutive(places, ring))
+        return bind(self._ring_places(head), lambda places: consecutive(places, ring))
 
-    def _ring_places(self, at: Column) -> Column:
+    def _ring_places(self, head: Column) -> Column:
         def after(ring: Column) -> Column:
-            return ring + COUNT_BYTES + 2 * DOUBLE_BYTES * self._count(ring, at)
+            return ring + COUNT_BYTES + head["vertex_bytes"] * self._count(ring, head["is_little"])
 
-        return self._places(at + HEADER_BYTES, self._n_parts(at), after)
+        return self._places(head["end"], self._n_parts(head), after)
 
     def _places(self, first: Column, count: Column, after: Callable[[Column], Column]) -> Column:
         """Where each of ``count`` parts starts, and where the last ends; that is null if so many cannot fit."""
@@ -118,20 +152,47 @@ class _Reader:
         steps = F.array_repeat(F.lit(0), F.when(fits, count).otherwise(1).cast("int"))
         return running_states(steps, first, lambda at, _: F.when(fits, after(at)))
 
-    def _kind(self, at: Column) -> Column:
-        """The type of the geometry at a place; 0 if it does not start with a byte order."""
-        has_order = self._bytes(at, 1).isin(BIG_ENDIAN, LITTLE_ENDIAN)
-        return F.when(~has_order, 0).otherwise(self._count(at + 1, at))
+    def _head(self, at: Column) -> Column:
+        """What the header at a place says, with its ``start`` and ``end``. Without a byte order, the ``kind`` is 0."""
+        order = self._bytes(at, 1)
+
+        def fields(code: Column) -> Column:
+            iso_type = code % (1 << SRID_BIT)
+            extras = F.shiftright(code, SRID_BIT + 1).bitwiseOR(F.floor(iso_type / ISO_STEP))
+            return record(
+                kind=F.when(extras > 3, 0).otherwise(iso_type % ISO_STEP),
+                is_little=order == LITTLE_ENDIAN,
+                vertex_bytes=DOUBLE_BYTES * (2 + F.bit_count(extras)),
+                start=at,
+                end=at + HEADER_BYTES + COUNT_BYTES * F.getbit(code, F.lit(SRID_BIT)),
+            )
+
+        has_order = order.isin(BIG_ENDIAN, LITTLE_ENDIAN)
+        return bind(F.when(~has_order, 0).otherwise(self._count(at + 1, order == LITTLE_ENDIAN)), fields)
+
+    def _srid(self) -> Column:
+        def extended(head: Column) -> Column:
+            return F.when(head["end"] > HEADER_BYTES, self._count(head["end"] - 2 * COUNT_BYTES, head["is_little"]))
+
+        packaged = self._count(F.lit(PACKAGE_FLAGS_AT + 1), self._package_flags() % 2 == 1)
+        return F.when(self._is_packaged(), packaged).otherwise(bind(self._head(F.lit(0)), extended))
+
+    def _is_packaged(self) -> Column:
+        return self._bytes(F.lit(0), len(PACKAGE_MARK)) == PACKAGE_MARK
+
+    def _package_flags(self) -> Column:
+        """The lowest bit is the byte order of the SRID, and the next three choose the envelope."""
+        return _number_of(F.hex(self._bytes(F.lit(PACKAGE_FLAGS_AT), 1))).cast("int")
 
-    def _n_parts(self, at: Column) -> Column:
-        return self._count(at + HEADER_BYTES - COUNT_BYTES, at)
+    def _n_parts(self, head: Column) -> Column:
+        return self._count(head["end"] - COUNT_BYTES, head["is_little"])
 
-    def _count(self, at: Column, header: Column) -> Column:
-        return _number_of(self._digits(at, COUNT_BYTES, header))
+    def _count(self, at: Column, is_little: Column) -> Column:
+        return _number_of(self._digits(at, COUNT_BYTES, is_little))
 
-    def _digits(self, at: Column, n_bytes: int, header: Column) -> Column:
-        """Some bytes of the geometry that starts at ``header``, as hexadecimal digits from the highest down."""
-        return _in_order(F.hex(self._bytes(at, n_bytes)), n_bytes, self._bytes(header, 1) == LITTLE_ENDIAN)
+    def _digits(self, at: Column, n_bytes: int, is_little: Column) -> Column:
+        """Some bytes as hexadecimal digits, from the highest down."""
+        return _in_order(F.hex(self._bytes(at, n_bytes)), n_bytes, is_little)
 
     def _bytes(self, at: Column, n_bytes: int) -> Column:
         return F.when(at + n_bytes <= self.size, F.substring(self.data, (at + 1).cast("int"), n_bytes))

@@ -1,6 +1,7 @@
 """Exchanging boundary layers with a GIS as Parquet tables whose geometry is well-known binary, as in GeoParquet.
 
-``ogr2ogr -f Parquet`` converts a layer of a GeoPackage or a shapefile to such a table.
+``ogr2ogr -f Parquet`` converts a layer of a GeoPackage or a shapefile to such a table. Geometry columns that were
+copied as they are from a GeoPackage or a spatial database load too.
 """
 
 from __future__ import annotations

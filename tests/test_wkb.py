@@ -6,6 +6,7 @@ import math
 import random
 import struct
 import sys
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def test_damaged_values_get_their_reason_and_members_may_differ_in_byte_order(sp
         struct.pack("<BIII", 1, 3, 1, 2**32 - 1): "cut short",
         point: "not a polygon",
         struct.pack("<BII", 1, 6, 1) + point: "not a polygon",
-        struct.pack("<BII", 1, 1003, 0): "not a polygon",
+        struct.pack("<BII", 1, 1002, 0): "not a polygon",
+        struct.pack("<BII", 1, 4003, 0): "not a polygon",
         b"POLYGON ((0 0, 1 0, 0 1, 0 0))": "not a polygon",
         mixed + b"\0": "bytes after its end",
         packed([[LAKE[0][:-1]]], "<"): "open ring",
@@ -79,6 +81,55 @@ def test_damaged_values_get_their_reason_and_members_may_differ_in_byte_order(sp
     assert all((row["geom"] is None) != (row["fault"] is None) for row in decoded(spark, scratched))
 
 
+def in_dialect(shape: list, order: str, code: int, n_extras: int, srid: int | None = None) -> bytes:
+    """With ``code`` added to each type and more numbers after each vertex. Only the outermost type has the SRID."""
+
+    def geometry(kind: int, parts: list[bytes], srid: int | None) -> bytes:
+        numbers = [kind + code] if srid is None else [kind + code + 0x2000_0000, srid]
+        return struct.pack(f"{order}B{len(numbers) + 1}I", order == "<", *numbers, len(parts)) + b"".join(parts)
+
+    def packed_ring(vertices: list) -> bytes:
+        numbers = [number for at in vertices for number in (at["x"], at["y"], *[99.5] * n_extras)]
+        return struct.pack(f"{order}I{len(numbers)}d", len(vertices), *numbers)
+
+    if len(shape) == 1:
+        return geometry(3, [*map(packed_ring, shape[0])], srid)
+    return geometry(6, [in_dialect([rings], order, code, n_extras) for rings in shape], srid)
+
+
+def packaged(value: bytes, order: str, envelope: int, srid: int = 4326) -> bytes:
+    header = struct.pack(f"{order}2sxBi", b"GP", 2 * envelope + (order == "<"), srid)
+    return header + bytes([0, 32, 48, 48, 64][envelope]) + value
+
+
+def test_heights_measures_srids_and_geopackage_headers_leave_the_shape_as_it_is(spark):
+    extras = {0: 0, 1000: 1, 2000: 1, 3000: 2, 0x8000_0000: 1, 0x4000_0000: 1, 0xC000_0000: 2}
+    shapes = {}
+    for shape, order, dialect in product([[LAKE], [LAKE, LAKE[:1]], []], "<>", extras.items()):
+        values = [in_dialect(shape, order, *dialect, srid) for srid in (None, 0, 4326)]
+        values += [packaged(values[0], *header) for header in product("<>", range(5), (-1, 4326))]
+        shapes |= dict.fromkeys(values, shape)
+    assert decoded(spark, list(shapes)) == [
+        {"geometry_type": "Multi" * (len(shape) != 1) + "Polygon", "geom": shape, "fault": None}
+        for shape in shapes.values()
+    ]
+
+
+def test_projected_and_damaged_values_in_a_dialect_get_their_reason(spark):
+    whole = in_dialect([LAKE] * 2, ">", 0x8000_0000, 1, 4326), packaged(in_dialect([LAKE], "<", 3000, 2), "<", 1)
+    faults = {value[:size]: "cut short" for value in whole for size in range(len(value)) if value[:size] != b"G"} | {
+        in_dialect([LAKE], "<", 0, 0, 3857): "another coordinate system",
+        in_dialect([], ">", 0, 0, 32636): "another coordinate system",
+        packaged(packed([LAKE], "<"), ">", 4, 32636): "another coordinate system",
+        packaged(struct.pack("<BIdd", 1, 1, 3.0, 4.0), "<", 0): "not a polygon",
+    }
+    draw = random.Random(9)
+    scratched = [value[:at] + draw.randbytes(1) + value[at + 1 :] for value in whole * 8 for at in range(60)]
+    rows = decoded(spark, [*faults, *scratched])
+    assert [row["fault"] for row in rows[: len(faults)]] == list(faults.values())
+    assert all((row["geom"] is None) != (row["fault"] is None) for row in rows)
+
+
 def test_a_foreign_table_is_loaded_as_a_layer_and_its_bad_values_are_quarantined(spark, folder):
     rows = [(1, "North", packed([LAKE], ">")), (2, "Cut", packed([LAKE], "<")[:-1]), (None, "Bare", None)]
     table = small_frame(spark, rows, "feature_id int, STATE string, `the.geom` binary")
