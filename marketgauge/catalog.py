@@ -30,7 +30,7 @@ from marketgauge.plans.maps.pages import state_score_atlas
 from marketgauge.plans.maps.parts import cropped_polygon_parts
 from marketgauge.plans.maps.points import market_points, overall_score_map, pillar_score_maps, score_fill_colours
 from marketgauge.plans.maps.scale_bars import map_scale_bars
-from marketgauge.plans.maps.wraparound import globe_label_points, wraparound_base_map
+from marketgauge.plans.maps.wraparound import globe_label_points, wraparound_base_map, wraparound_state_sheets
 from marketgauge.plans.models.fake_risk import fake_interview_risk
 from marketgauge.plans.models.forecast import score_forecast
 from marketgauge.plans.models.imputation import price_imputation
@@ -186,6 +186,7 @@ JOBS_BY_SUBJECT = {
         map_scale_bars,
         balanced_text_wrap,
         wraparound_base_map,
+        wraparound_state_sheets,
         globe_label_points,
         state_score_atlas,
     ),

@@ -24,7 +24,7 @@ from marketgauge.plans.maps.pages import publish_atlas
 from marketgauge.plans.maps.points import map_scores
 from marketgauge.plans.maps.scale_bars import publish_scale_bars
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle
-from marketgauge.plans.maps.wraparound import publish_globe_labels, publish_wraparound_map
+from marketgauge.plans.maps.wraparound import around_country, publish_globe_labels, publish_wraparound_map
 from marketgauge.plans.scoring.history import round_score_backfill
 from marketgauge.plans.scoring.markets import score_survey
 from marketgauge.runtime.files import Folder
@@ -62,9 +62,9 @@ def maps(spark: SparkSession, options: argparse.Namespace) -> None:
     if base_map and options.on_globe:
         layers["base_map"] = publish_wraparound_map(base_map.boundaries, folder, style)
         layers["neighbour_labels"] = publish_globe_labels(layers["base_map"], folder, style)
+        layers |= publish_scale_bars(around_country(base_map.boundaries), folder, style)
     elif base_map:
         layers |= {"base_map": base_map.publish_layers(folder), "neighbour_labels": base_map.publish_labels(folder)}
-    if base_map:
         layers |= publish_scale_bars(base_map.boundaries, folder, style)
     for name, layer in layers.items():
         write_features(layer, folder / "geojson", name)
@@ -76,7 +76,7 @@ def atlas(spark: SparkSession, options: argparse.Namespace) -> None:
     scores = scores if ROUND in scores.columns else scores.withColumn(ROUND, F.lit(1))
     locations, layers = load_locations(spark, options.locations, options.keys), spark.read.parquet(options.boundaries)
     folder, style = Folder(spark, options.output), chosen_style(spark, options)
-    publish_atlas(scores, locations, layers, folder, style, options.method.weights)
+    publish_atlas(scores, locations, layers, folder, style, options.method.weights, options.on_globe)
 
 
 def boundaries(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,8 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = adaptable(maps, "scores", "locations")
     sub.add_argument("--boundaries", help="Parquet table of polygons; adds the base map")
-    sub.add_argument("--on-globe", action="store_true", help="crop into valid parts, across 180° too; true centroids")
     for sub in (sub, adaptable(atlas, "scores", "locations", "boundaries")):
+        sub.add_argument("--on-globe", action="store_true", help="for a country anywhere, also across 180°")
         sub.add_argument("--label-rules", help="Parquet table of replacements for names")
         sub.add_argument("--home-country", default=DEFAULT_STYLE.home_country, help="the area that gets no label")
 

@@ -16,9 +16,25 @@ from marketgauge.functions.sphere import turns_between
 TURN = 360.0
 
 
+def whole_turns(x: Column) -> Column:
+    """How often a longitude has passed 180° eastwards; negative if westwards."""
+    return F.floor(x / TURN + 0.5)
+
+
 def wrap_longitude(x: Column) -> Column:
     """The same meridian from -180 up to, but without, 180."""
-    return x - TURN * F.floor(x / TURN + 0.5)
+    return x - TURN * whole_turns(x)
+
+
+def split_window(window: Column) -> Column:
+    """A box on the plane, cut into an array of boxes wherever it passes the antimeridian."""
+
+    def piece(turns: Column) -> Column:
+        west, east = F.greatest(window["xmin"], TURN * (turns - 0.5)), F.least(window["xmax"], TURN * (turns + 0.5))
+        return window.withField("xmin", west).withField("xmax", east)
+
+    pieces = F.transform(F.sequence(whole_turns(window["xmin"]), whole_turns(window["xmax"])), piece)
+    return F.filter(pieces, lambda box: box["xmin"] < box["xmax"])
 
 
 def unroll_polygon(polygon: Column) -> Column:
@@ -48,6 +64,17 @@ def copies_within(polygon: Column, window: Column) -> Column:
     return bind(extent(F.get(polygon, 0)), copies)
 
 
+def longitude_near(x: Column, meridian: float) -> Column:
+    """The same meridian within half a turn of another, which may take it beyond ±180."""
+    return x + TURN * turns_between(F.lit(meridian), x)
+
+
+def shape_near(shape: Column, meridian: float) -> Column:
+    """Each polygon unrolled, and within half a turn of a meridian; one on the far side of the globe is at both ends."""
+    window = record(xmin=F.lit(meridian - TURN / 2), xmax=F.lit(meridian + TURN / 2))
+    return F.flatten(F.transform(F.transform(shape, unroll_polygon), lambda polygon: copies_within(polygon, window)))
+
+
 def _shifted(ring: Column, turns: Column) -> Column:
     return F.transform(ring, lambda at: record(x=at["x"] + TURN * turns, y=at["y"]))
 

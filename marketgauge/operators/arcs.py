@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgauge.functions.antimeridian import TURN, copies_within, unroll_polygon, wrap_longitude
+from marketgauge.functions.antimeridian import TURN, copies_within, shape_near, unroll_polygon, wrap_longitude
 from marketgauge.functions.columns import fields_of, with_evaluated
 from marketgauge.functions.geometry import extent
 from marketgauge.operators.running import max_before, with_running
@@ -64,6 +64,17 @@ def circular_extent(layer: DataFrame, pad: float = 0.0) -> ArcBox | None:
     return ArcBox.spanning(shortest.west - pad, ymin - pad, shortest.east + pad, ymax + pad)
 
 
+def central_meridian(layer: DataFrame) -> float:
+    """The middle of a layer's circular extent, counted on from its western edge; 0 without vertices."""
+    box = circular_extent(layer)
+    return box.west + box.width / 2 if box else 0.0
+
+
+def centred_on(features: DataFrame, meridian: float) -> DataFrame:
+    """Lay each ``geom`` on the plane around a meridian, where longitude has no jump and planar geometry holds."""
+    return with_evaluated(features, "geom", shape_near(F.col("geom"), meridian))
+
+
 def crop_on_globe(features: DataFrame, windows: Column) -> DataFrame:
     """Replace each ``geom`` by its valid parts inside some boxes, which lie within ±180 and do not overlap.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions import svg
+from marketgauge.functions.antimeridian import longitude_near
 from marketgauge.functions.columns import int_array, named, record
 from marketgauge.functions.geometry import bbox_polygon, boxes_meet, clip_shape, point_box
 from marketgauge.functions.labels import (
@@ -27,6 +28,7 @@ from marketgauge.functions.labels import (
 from marketgauge.functions.wrapping import balanced_wrap
 from marketgauge.method.pillars import Method
 from marketgauge.method.standard import STANDARD, WEIGHTS
+from marketgauge.operators.arcs import central_meridian, centred_on
 from marketgauge.operators.joins import join_on
 from marketgauge.operators.revisions import survey_rounds
 from marketgauge.operators.spatial import crop_to_parts, overlap_join, split_polygons
@@ -75,11 +77,13 @@ def publish_atlas(
     folder: Folder,
     style: MapStyle = DEFAULT_STYLE,
     weights: Mapping[str, float] = WEIGHTS,
+    on_globe: bool = False,
 ) -> DataFrame:
     """Publish the folder ``atlas`` by one rename, after checking all inputs, and return its table ``markers``.
 
     It holds the ``pages``, the ``bases`` that they link to, the ``markers`` on each page, and the scored markets
     that are ``off_page``, with the reason. A market is on every sheet whose window holds its position.
+    With ``on_globe``, edges take the shorter way round, and sheets may reach across the 180° meridian.
     """
     spark, scales = scores.sparkSession, scales_of(weights)
     require_columns(scores, [*MARKET_ROUND, *scales], "the score table")
@@ -88,8 +92,10 @@ def publish_atlas(
     scores, boundaries = scores.select(*MARKET_ROUND, *scales), boundaries.select(*BOUNDARY_COLUMNS)
 
     with scratch_tables(spark) as save, publishing(folder, "atlas") as draft:
+        meridian = central_meridian(select_layers(boundaries, "states")) if on_globe else 0.0
+        boundaries = save(centred_on(boundaries, meridian)) if on_globe else boundaries
         sheets, positions = save(sheet_windows(boundaries, style)), save(market_positions(locations))
-        places = save(_places_on_sheets(positions, sheets, style))
+        places = save(_places_on_sheets(positions.withColumn("x", longitude_near(F.col("x"), meridian)), sheets, style))
         _off_page(scores, positions, places).write.parquet(str(draft / "off_page"))
         _markers(scores, places, scales).write.parquet(str(draft / "markers"))
 

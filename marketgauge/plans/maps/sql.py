@@ -244,6 +244,9 @@ JOIN {halves} ON n = sheet_id GROUP BY ALL"""
 
 WRAPAROUND_BASE_MAP = by_hemisphere("0e0")
 
+# For states whose sheets do not reach 180°.
+WRAPAROUND_STATE_SHEETS = f"SELECT * EXCLUDE share FROM ({STATE_MAP_SHEETS})"
+
 
 def _around(x: str, y: str) -> str:
     """How far a point on a box lies from its lower left corner, counter-clockwise."""

@@ -1,4 +1,4 @@
-"""The base map and its labels for a country anywhere on the globe, also one that lies across the 180° meridian."""
+"""The base map, its labels and the state sheets of a country anywhere on the globe, also across the 180° meridian."""
 
 from __future__ import annotations
 
@@ -7,17 +7,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgauge.functions.antimeridian import TURN, split_window, whole_turns, wrap_longitude
 from marketgauge.functions.columns import constant_array, fields_of, named, record
-from marketgauge.functions.geometry import BOX_SIDES, bbox_polygon, land_extent
+from marketgauge.functions.geometry import BOX_SIDES, bbox_polygon, land_extent, map_vertices
 from marketgauge.functions.labels import recode_values
 from marketgauge.functions.sphere import spherical_measures
 from marketgauge.functions.wrapping import balanced_wrap
-from marketgauge.operators.arcs import ArcBox, circular_extent, crop_on_globe
-from marketgauge.operators.spatial import crop_to_bbox
-from marketgauge.plans.maps.base import filter_neighbours
+from marketgauge.operators.arcs import ArcBox, central_meridian, centred_on, circular_extent, crop_on_globe
+from marketgauge.operators.spatial import crop_to_bbox, crop_to_parts, overlap_join, split_polygons
+from marketgauge.plans.maps.base import filter_neighbours, sheet_windows
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.runtime.files import Folder
-from marketgauge.runtime.workspace import output_folder, small_frame
+from marketgauge.runtime.workspace import output_folder, scratch_tables, small_frame
 from marketgauge.schemas import BOUNDARY_COLUMNS, require_columns
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_spread, select_layers
@@ -90,6 +91,40 @@ def globe_label_points(spark: SparkSession, data_dir: str, output: str | None =
     return publish_globe_labels(layers, output_folder(spark, output), style)
 
 
+def around_country(boundaries: DataFrame) -> DataFrame:
+    """All layers on the plane around the states. East of 180°, longitudes run on to 181 and so forth."""
+    return centred_on(boundaries, central_meridian(select_layers(boundaries, "states")))
+
+
+def publish_wraparound_sheets(boundaries: DataFrame, folder: Folder, style: MapStyle = DEFAULT_STYLE) -> DataFrame:
+    """Publish ``wraparound_sheets``: the countries and counties on each state's sheet, with ``area`` and centroid.
+
+    Each ``geom`` is cropped into valid parts and split at 180°. A state on both sides of that meridian gets one sheet
+    around both, and a state beside it sees the land beyond.
+    """
+    require_columns(boundaries, BOUNDARY_COLUMNS, "the boundary table")
+    with scratch_tables(boundaries.sparkSession) as save:
+        layers = save(around_country(boundaries.select("feature_id", "layer", "geom")))
+        sheets = sheet_windows(layers, style).withColumn("window", F.explode(split_window(F.col("window"))))
+        polygons = split_polygons(select_layers(layers, "base", "counties"))
+        parts = crop_to_parts(overlap_join(polygons, sheets, "box", "window"))
+
+        west = F.col("window.xmin")
+        on_globe = map_vertices("geom", lambda at: record(x=at["x"] - TURN * whole_turns(west), y=at["y"]))
+        pieces = parts.groupBy("sheet_id", "feature_id", "layer").agg(
+            F.sum("area").alias("area"),
+            *[(F.sum(F.col(axis) * F.col("area")) / F.sum("area")).alias(axis) for axis in "xy"],
+            F.sort_array(F.flatten(F.collect_list(on_globe))).alias("geom"),
+        )
+        return write_table(pieces.withColumn("x", wrap_longitude(F.col("x"))), folder, "wraparound_sheets")
+
+
+def wraparound_state_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cut a base map for every state, wherever it lies, even across the 180° meridian."""
+    boundaries = read_spread(spark, data_dir, "boundaries")
+    return publish_wraparound_sheets(boundaries, output_folder(spark, output)).drop("geom")
+
+
 def _boxes(sides: Iterable[Sequence[float]]) -> Column:
     box_type = f"struct<{', '.join(f'{side}: double' for side in BOX_SIDES)}>"
     return constant_array([dict(zip(BOX_SIDES, each)) for each in sides], box_type)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketgauge.functions.antimeridian import wrap_longitude
+from marketgauge.functions.geometry import map_vertices
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import INTERVIEWS, MARKET
@@ -124,3 +126,8 @@ def _with_blanks(table: pa.Table, keep: Sequence[str], random: np.random.Generat
         return pc.if_else(draws < (0.001 if is_survey else 0.04), None, column)
 
     return pa.table({name: table[name] if name in keep else blanked(table[name]) for name in table.column_names})
+
+
+def moved_east(layers: DataFrame, degrees: float) -> DataFrame:
+    """The same features further east, with longitudes within ±180 and rings that are not split there."""
+    return layers.withColumn("geom", map_vertices("geom", lambda at: at.withField("x", wrap_longitude(at.x + degrees))))

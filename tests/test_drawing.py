@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.cli import main
+from marketgauge.functions.antimeridian import wrap_longitude
 from marketgauge.functions.colours import ColourScale, lab_of
 from marketgauge.functions.wrapping import balanced_wrap
 from marketgauge.plans.maps import pages
 from marketgauge.plans.maps.points import SCORE_COLOURS, score_fill_colours
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import MARKET_LOCATIONS, MARKET_SCORES, ROUND_SCORES, SchemaError
-from tests.builders import arrow_table, evaluate, features, rectangle, write_rows
+from tests.builders import arrow_table, evaluate, features, moved_east, rectangle, write_rows
 from tests.comparing import assert_same_rows
 from tests.examples import listing, score
 
@@ -134,6 +135,19 @@ def test_the_atlas_has_every_page_and_is_replaced_only_whole(spark, folder, monk
     assert not list(atlas.rglob("*.svg"))
 
 
+def test_a_country_moved_across_the_antimeridian_is_drawn_in_one_piece(spark, folder):
+    scores, shift = spark.createDataFrame(arrow_table(SCORES, ROUND_SCORES)), 179.75
+    listings, layers = spark.createDataFrame(arrow_table(LISTINGS, MARKET_LOCATIONS)), features(spark, *LAYERS)
+    moved = listings.withColumn("x", wrap_longitude(F.col("x") + shift)), moved_east(layers, shift)
+    markers = pages.publish_atlas(scores, *moved, folder, on_globe=True).where("metric = 'total_score'")
+    assert_same_rows(markers.select("sheet_id", "page_x", "page_y"), [(0, 5.3, 3.4), (0, 8.7, 0.0)])
+    assert spark.read.parquet(f"{folder}/atlas/off_page").where("location = 'Far'").first().x == -150.25
+
+    base = drawing(Path(f"{folder}/atlas/bases/sheet_id=0"))[1]
+    (state,) = [attributes["d"] for _, attributes, _ in base if attributes.get("stroke") == pages.STATE_BORDER]
+    assert sorted(state[1:-1].split()) == ["259.20,122.40", "259.20,367.20", "504.00,122.40", "504.00,367.20"]
+
+
 def test_the_commands_draw_and_map_scores_that_have_no_survey_round(spark, folder, tmp_path):
     paths = [tmp_path / f"{name}.parquet" for name in ("scores", "markets", "boundaries")]
     write_rows(paths[0], [{"state": "S", "county": "C", "location": "Corner", "total_score": 1.0}], MARKET_SCORES)

@@ -10,17 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.functions.antimeridian import wrap_longitude
-from marketgauge.functions.columns import record
 from marketgauge.functions.geodesics import geodesic_destination
-from marketgauge.functions.geometry import map_vertices
 from marketgauge.functions.sphere import EARTH_RADIUS_KM, spherical_measures
 from marketgauge.operators.arcs import ArcBox, circular_extent
 from marketgauge.operators.spatial import with_centroid
-from marketgauge.plans.maps.base import BaseMap
-from marketgauge.plans.maps.scale_bars import publish_scale_bars
-from marketgauge.plans.maps.wraparound import publish_wraparound_map, wraparound_layers
+from marketgauge.plans.maps.base import BaseMap, cut_sheets
+from marketgauge.plans.maps.scale_bars import bar_marks, publish_scale_bars
+from marketgauge.plans.maps.wraparound import (
+    around_country,
+    publish_wraparound_map,
+    publish_wraparound_sheets,
+    wraparound_layers,
+)
 from marketgauge.sources.tables import read_table
-from tests.builders import SHAPE, evaluate, features, rectangle, ring
+from tests.builders import SHAPE, evaluate, features, moved_east, rectangle, ring
 from tests.comparing import assert_same_rows
 
 
@@ -114,8 +117,7 @@ def test_a_country_moved_across_the_antimeridian_keeps_its_width_and_areas(spark
     flat = BaseMap(boundaries)
     box = spark.range(1).select(flat.box).first()[0]
     shift = 180 - (box.xmin + box.xmax) / 2
-    moved = map_vertices("geom", lambda at: record(x=wrap_longitude(at["x"] + shift), y=at["y"]))
-    layers = publish_wraparound_map(boundaries.withColumn("geom", moved), folder)
+    layers = publish_wraparound_map(moved_east(boundaries, shift), folder)
 
     edges = (box.xmin + shift, box.xmax + shift - 360, box.xmax - box.xmin, box.ymin, box.ymax)
     assert_same_rows(spark.read.parquet(str(folder / "crop_box")), [edges])
@@ -126,6 +128,34 @@ def test_a_country_moved_across_the_antimeridian_keeps_its_width_and_areas(spark
         assert closed[0] == closed[-1] and all(0 < vertex.x * np.sign(closed[0].x) <= 180 for vertex in closed)
 
 
+def test_sheets_moved_across_the_antimeridian_show_the_same_land(spark, sample_dir, folder):
+    boundaries = read_table(spark, sample_dir, "boundaries")
+    shift = 180 - with_centroid(boundaries).where("layer = 'states' AND area > 0").first().x
+    sheets = publish_wraparound_sheets(moved_east(boundaries, shift), folder)
+    expected = cut_sheets(boundaries).withColumn("x", wrap_longitude(F.col("x") + shift))
+    assert_same_rows(sheets.drop("geom"), expected.drop("share", "geom"))
+    assert_same_rows(with_centroid(sheets.select("geom")).select("area"), sheets.select("area"))
+    rings = [closed for row in sheets.collect() for polygon in row.geom for closed in polygon]
+    assert all(0 < vertex.x * np.sign(closed[0].x) <= 180 for closed in rings for vertex in closed)
+    assert {-180, 180} <= {vertex.x for closed in rings for vertex in closed}
+
+
+def test_a_state_that_is_already_split_has_one_sheet_and_its_bar_starts_in_the_west(spark, folder):
+    layers = features(
+        spark,
+        {"layer": "states", "geom": [[rectangle(179, 0, 180, 1)], [rectangle(-180, 0, -178, 1)]]},
+        {"layer": "base", "geom": [[rectangle(170, -5, -170, 5), rectangle(179.5, 0, -179.5, 1)]]},
+        {"layer": "base", "map_lab": "On the far side", "geom": [[rectangle(-5, -5, 5, 5)]]},
+        {"layer": "counties", "geom": [[rectangle(-180, 0, -178, 1)]]},
+        {"layer": "counties", "geom": []},
+        {"layer": "states"},
+    )
+    sheets = publish_wraparound_sheets(layers, folder).withColumn("geom", F.transform("geom", lambda p: F.size(p)))
+    assert_same_rows(sheets.drop("layer"), [(0, 1, 7.0, -180 + 4 / 7, 0.5, [1, 1]), (0, 3, 2.0, -179.0, 0.5, [1])])
+    assert bar_marks(around_country(layers)).where("distance_km = 0 AND sheet_id = 0").first().x == 179
+    assert publish_wraparound_sheets(layers.where("layer <> 'states'"), folder).isEmpty()
+
+
 def test_land_around_a_pole_is_closed_over_it_and_nothing_is_cropped_without_states(spark):
     cap = [[ring((0, -80), (120, -80), (-120, -80))]]
     layers = wraparound_layers(features(spark, *[{"layer": name, "geom": cap} for name in ("base", "counties")]), None)
