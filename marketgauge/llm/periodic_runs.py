@@ -8,17 +8,20 @@ seed, which is extended on the words themselves. Periods too short for a window
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketgauge.llm.arrays import ODD_MULTIPLIER, list_column, mix, offsets_of, slices, sliding
-from marketgauge.llm.corpus import text_or_empty
+from marketgauge.llm.corpus import text_or_empty, with_text
 from marketgauge.runtime.batches import Batches
 
 RUN_FIELDS = ("start", "length", "period")
@@ -26,6 +29,7 @@ COLLAPSED = "doc_id long, n_words long, runs array<struct<start: long, length: l
 LONGEST_SCANNED_LAG = 8
 SLICE_BYTES = 1 << 20
 PLACE_BITS = np.uint64(32)
+AFTER_WORD = re.compile(r"(?<=\S)(?=\s)", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -80,6 +84,26 @@ def collapse_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFr
     return texts.mapInArrow(partial(_collapse, rule), COLLAPSED)
 
 
+def without_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """The same rows and columns, with the words that ``collapse_periodic_runs`` drops cut out of each text.
+
+    A word goes together with the white space before it, so the line breaks and indents of all others stay. Texts
+    without a run are unchanged, null and empty ones too; long ones are searched whole. Repeated rows and null ids
+    stay, and so do other columns, whatever their names. An empty table gives no rows.
+    """
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array) -> pa.Array:
+        changed = [None] * len(texts)
+        for found in _collapse(rule, [pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})]):
+            looping = found.select(["doc_id", "runs"]).filter(found["runs"].value_lengths().to_numpy() > 0)
+            for row, runs in zip(*looping.to_pydict().values()):
+                changed[row] = _cut_runs(texts[row].as_py(), runs)
+        return pa.array(changed, pa.string())
+
+    return with_text(docs, F.coalesce(shortened(text_or_empty()), "text"))
+
+
 def find_runs(symbols: np.ndarray, offsets: np.ndarray, rule: RunRule) -> np.ndarray:
     """The start, length and period (columns) of all runs, for texts that share no symbol and come longest first."""
     found = [_scan_lag(symbols, lag, rule) for lag in range(1, LONGEST_SCANNED_LAG + 1)]
@@ -142,6 +166,14 @@ def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
     return len(first)
 
 
+def _cut_runs(text: str, runs: list[dict[str, int]]) -> str:
+    pieces = AFTER_WORD.split(text)
+    is_kept = np.ones(len(pieces), bool)
+    for run in runs:
+        is_kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return "".join(compress(pieces, is_kept))
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
     parts = pc.ascii_split_whitespace(texts)
     return _filter_lists(parts, pc.binary_length(parts.values).to_numpy() > 0)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketgauge.llm.periodic_runs import RunRule, collapse_periodic_runs, find_runs
+from marketgauge.llm.periodic_runs import RunRule, collapse_periodic_runs, find_runs, without_periodic_runs
 from marketgauge.llm.queries import periodic_run_summary
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import collapsed, periodic_runs, sha256, words_of
@@ -71,6 +71,19 @@ def test_the_summary_names_the_first_of_the_longest_runs(spark):
     assert periodic_run_summary(documents(spark, {})).collect() == []
 
 
+def test_cutting_runs_keeps_the_layout_and_all_other_rows_and_columns(spark):
+    opening, loop = prose(9_000, 1), prose(30, 2)
+    shortened = {text: text for text in ODD_TEXTS} | {
+        "\tTitle\n\n" + "buy now\n" * 5 + "\n  The end \n": "\tTitle\n\nbuy now\n\n  The end \n",
+        "é\u00a0🙂 " * 6: "é\u00a0🙂 ",
+        "x x x x x x y\n" * 4: "x y\n",
+        f"{opening}\n" + f"{loop}\r\n" * 40: f"{opening}\n{loop}\r\n",
+    }
+    before, after = ([*enumerate(texts), *[(None, text) for text in texts] * 2] for texts in zip(*shortened.items()))
+    assert_same_rows(without_periodic_runs(documents(spark, before)), documents(spark, after))
+    assert without_periodic_runs(documents(spark, {})).collect() == []
+
+
 def test_a_rule_needs_three_repeats():
     with pytest.raises(ValueError, match="at least 3"):
         RunRule(min_repeats=2)
