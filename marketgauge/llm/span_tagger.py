@@ -150,7 +150,10 @@ def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> Posterior:
 
     forward, backward = messages(odds, bonds), messages(odds[::-1], bonds[::-1])[::-1]
     alone, both = forward * backward / odds, bonds * forward[:-1] * backward[1:]
-    return Posterior(alone / (1 + alone), both / (1 + forward[:-1] + backward[1:] + both), np.log1p(forward).sum())
+    # What was cut off still counts here. Otherwise training could gain without bound by raising weights past the cut.
+    excess = sum((values[values > MAX_LOG_ODDS] - MAX_LOG_ODDS).sum() for values in (scores, couplings))
+    log_partition = np.log1p(forward).sum() + excess
+    return Posterior(alone / (1 + alone), both / (1 + forward[:-1] + backward[1:] + both), log_partition)
 
 
 def _chain(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:

@@ -139,3 +139,16 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
         results.append(toxicity_scores(spark, str(folder)).collect())
     assert_same_rows(*results)
     assert {row.doc_id: row.held_out for row in results[0]} == held_out
+
+
+@pytest.mark.parametrize("n_copies", [9, 100, 5_000])
+def test_training_on_tags_that_one_word_decides_does_not_run_away(n_copies):
+    tokens = READER.read(pa.array(["you blorp", "a blorp", "good day"] * n_copies))
+    tagged = tokens.ends - tokens.starts == len("blorp")
+    tagger = SpanTagger.fit(tokens, tagged)
+    assert tagger.marginals(tokens) == pytest.approx(tagged.astype(float), abs=0.05)
+    assert tagger.marginals(READER.read(pa.array(["words that were never seen"]))).max() < 0.05
+
+
+def test_no_tagging_is_likelier_than_certain_however_high_its_score():
+    assert forward_backward(np.array([500.0, 90.0]), np.array([70.0])).log_partition == pytest.approx(660)
