@@ -6,7 +6,11 @@ distances, and the few close pairs have their edit verified.
 
 Not all blocks need to meet. The alphabet is dealt into three *hands*; an edit touches at most two letters, so
 near words spell at least one hand's letters alike. Words are sent to a cell for each hand by that spelling, which
-loses no pair, and only the blocks of one cell are multiplied. A crowded cell is cut into tiles.
+loses no pair, and only the blocks of one cell are multiplied.
+
+A fixed share of any vocabulary has no letter of a hand, or just one, and crowds into a few cells. These are divided
+once more, by the words' *ends*: an edit leaves either the front or the back half of a word as it is. What is still
+crowded after that is cut into tiles.
 """
 
 from __future__ import annotations
@@ -24,12 +28,14 @@ from pyspark.sql import functions as F
 from marketgauge.llm.arrays import offsets_of
 from marketgauge.llm.corpus import text_or_empty
 from marketgauge.llm.tiles import Tile, compare_tiles, tile_crowded
-from marketgauge.operators.joins import salted_join
+from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.runtime.workspace import Save, save_step, scratch_tables
 
 LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 N_HANDS = 3
-CELL = ["hand", "cell"]
+CELL = ["hand", "cell", "end", "part"]
+# Dividing a cell doubles its rows, as does cutting it into tiles of so many blocks.
+UNDIVIDED_BLOCKS = 2
 # The most frequent letters are dealt one by one; all others go to the last hand.
 DEALT_LETTERS = 256
 # Further letters share the columns of a count matrix, which brings words closer and so loses no pair.
@@ -88,11 +94,29 @@ def group_spelling_variants(
 
 def near_words(vocabulary: DataFrame, block_rows: int, save: Save) -> DataFrame:
     """Each two of the distinct, counted words that are one edit apart, once: ``word, n, other, other_n``."""
+    tiles = tile_crowded(cell_members(vocabulary, block_rows, save), CELL, "word", block_rows, save)
+    return compare_tiles(tiles, CELL, _near_in_tiles, "word string, n long, other string, other_n long")
+
+
+def cell_members(vocabulary: DataFrame, block_rows: int, save: Save) -> DataFrame:
+    """Each ``word`` and its ``count`` in three to six cells, so that any two near words share one.
+
+    ``earlier`` lists a word's cells for the hands before this one, and in the part for its back, that for its front.
+    Of all the cells that two words share, they differ in every entry of that list in exactly one.
+    """
     n_cells = 2 * vocabulary.count() // block_rows + 1
     cells = F.array(*[F.pmod(F.xxhash64(spelling), n_cells) for spelling in _spellings_by_hand(vocabulary)])
-    members = vocabulary.select("word", F.col("n").alias("count"), cells.alias("cells"))
-    tiles = tile_crowded(members.select("*", F.posexplode("cells").alias(*CELL)), CELL, "word", block_rows, save)
-    return compare_tiles(tiles, CELL, _near_in_tiles, "word string, n long, other string, other_n long")
+    words = save(vocabulary.select("word", F.col("n").alias("count"), cells.alias("cells")))
+    members = words.select("*", F.posexplode("cells").alias("hand", "cell"))
+
+    sizes = members.groupBy("hand", "cell").agg(F.count("*").alias("n"), F.expr("int(min(length(word)) / 2) AS half"))
+    members = lookup(members, save(sizes.where(F.col("n") > UNDIVIDED_BLOCKS * block_rows)), ["hand", "cell"], ["word"])
+    n_parts = F.ceil(2 * F.col("n") / block_rows)
+    parts = F.array(*[F.pmod(F.xxhash64(end("word", "half")), n_parts) for end in (F.left, F.right)])
+    members = members.withColumn("parts", F.when(F.isnull("n"), F.array(F.lit(0))).otherwise(parts))
+    members = members.select("*", F.posexplode("parts").alias("end", "part"))
+    earlier = F.concat(F.slice("cells", 1, "hand"), F.slice("parts", 1, "end"))
+    return members.select("word", "count", *CELL, earlier.alias("earlier"))
 
 
 def _spellings_by_hand(vocabulary: DataFrame) -> list[Column]:
@@ -110,8 +134,9 @@ def _spellings_by_hand(vocabulary: DataFrame) -> list[Column]:
 
 
 def _near_in_tiles(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
-    words, n, hands = (batch[name].to_numpy(zero_copy_only=False) for name in ("word", "count", "hand"))
-    cells = batch["cells"].flatten().to_numpy().reshape(-1, N_HANDS)
+    words, n = (batch[name].to_numpy(zero_copy_only=False) for name in ("word", "count"))
+    earlier, n_earlier = batch["earlier"].flatten().to_numpy(), batch["earlier"].value_lengths().to_numpy()
+    earlier_starts = offsets_of(n_earlier)
     lengths = np.fromiter(map(len, words), np.int64)
     alphabet, letters = np.unique(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), return_inverse=True)
     starts, n_columns = offsets_of(lengths), min(len(alphabet), COUNT_COLUMNS)
@@ -129,9 +154,9 @@ def _near_in_tiles(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[dic
         theirs, steps = (ours, (0, 1)) if first == second else (dict(blocks(second)), (-1, 0, 1))
         meetings = [(ours[size], theirs[size + step]) for size, step in product(ours, steps) if size + step in theirs]
         for a, b in (pairs for meeting in meetings for pairs in _near_in_blocks(*meeting)):
-            # A pair counts only for the first hand that brings it together.
-            earlier = slice(hands[first.start])
-            is_new = (cells[a, earlier] != cells[b, earlier]).all(axis=1)
+            # A pair counts only in the first cell that brings it together.
+            entries = np.arange(n_earlier[first.start])
+            is_new = np.not_equal(*(earlier[earlier_starts[rows, None] + entries] for rows in (a, b))).all(axis=1)
             if len(a := a[is_new]):
                 yield {"word": words[a], "n": n[a], "other": words[b[is_new]], "other_n": n[b[is_new]]}
 

@@ -8,8 +8,8 @@ from itertools import permutations
 
 import pytest
 
-from marketgauge.llm.spelling_variants import document_words, group_spelling_variants
-from marketgauge.runtime.workspace import small_frame
+from marketgauge.llm.spelling_variants import CELL, cell_members, document_words, group_spelling_variants
+from marketgauge.runtime.workspace import save_step, small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import latin_words, spelling_groups
 from tests.llm.builders import ODD_TEXTS, documents, with_clashing_columns
@@ -59,6 +59,20 @@ def test_anagrams_dense_neighbours_and_a_large_alphabet_equal_making_every_edit(
     assert_same_rows(groups, spelling_groups(words, min_length=1, min_count=1))
 
 
+def test_words_without_the_letters_of_a_hand_do_not_crowd_one_cell_and_keep_their_pairs(spark):
+    # The two long words give y and z a hand each, and so leave all other letters to the third.
+    draw, block_rows = random.Random(5), 64
+    plain = ["".join(draw.choices("abcdefgh", k=draw.choice([6, 7]))) for _ in range(3_000)]
+    plain += [word[:at] + draw.choice(["", "a"]) + word[at + 1 :] for word in plain[:100] for at in range(8)]
+    words = {"y" * 50_000, "z" * 50_000, *(word for word in plain if len(word) >= 6)}
+
+    vocabulary = small_frame(spark, [(word, 1) for word in words], "word string, n long")
+    members = cell_members(vocabulary, block_rows, save_step)
+    assert members.groupBy(*CELL).count().agg({"count": "max"}).first()[0] <= 2 * block_rows
+    groups = group_spelling_variants(occurrences(spark, words), min_count=1, block_rows=block_rows)
+    assert_same_rows(groups.where("length(word) < 9"), spelling_groups([w for w in words if len(w) < 9], min_count=1))
+
+
 def test_no_words_and_a_single_letter_give_defined_results(spark):
     assert group_spelling_variants(document_words(documents(spark, {}))).collect() == []
     groups = group_spelling_variants(occurrences(spark, ["aaaaaa"] * 5))
