@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import PySparkException
@@ -20,6 +21,7 @@ from marketgauge.plans.geography.exchange import export_with_receipt
 from marketgauge.plans.intake.column_types import infer_column_types
 from marketgauge.plans.intake.uploads import load_uploads, score_uploads
 from marketgauge.plans.maps.base import BaseMap
+from marketgauge.plans.maps.national import publish_national_maps
 from marketgauge.plans.maps.pages import publish_atlas
 from marketgauge.plans.maps.points import map_scores
 from marketgauge.plans.maps.scale_bars import publish_scale_bars
@@ -76,7 +78,8 @@ def atlas(spark: SparkSession, options: argparse.Namespace) -> None:
     scores = scores if ROUND in scores.columns else scores.withColumn(ROUND, F.lit(1))
     locations, layers = load_locations(spark, options.locations, options.keys), spark.read.parquet(options.boundaries)
     folder, style = Folder(spark, options.output), chosen_style(spark, options)
-    publish_atlas(scores, locations, layers, folder, style, options.method.weights, options.on_globe)
+    publish = publish_national_maps if options.national else partial(publish_atlas, tidy_labels=options.tidy_labels)
+    publish(scores, locations, layers, folder, style, options.method.weights, options.on_globe)
 
 
 def boundaries(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,7 +168,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = adaptable(maps, "scores", "locations")
     sub.add_argument("--boundaries", help="Parquet table of polygons; adds the base map")
-    for sub in (sub, adaptable(atlas, "scores", "locations", "boundaries")):
+    drawn = adaptable(atlas, "scores", "locations", "boundaries")
+    drawn.add_argument("--national", action="store_true", help="draw the whole country instead of each state")
+    drawn.add_argument("--tidy-labels", action="store_true", help="move or hide labels on state pages too")
+    for sub in (sub, drawn):
         sub.add_argument("--on-globe", action="store_true", help="for a country anywhere, also across 180°")
         sub.add_argument("--label-rules", help="Parquet table of replacements for names")
         sub.add_argument("--home-country", default=DEFAULT_STYLE.home_country, help="the area that gets no label")

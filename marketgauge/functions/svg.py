@@ -12,6 +12,14 @@ END = "</svg>"
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 # XML has no way to write most of these, and the others would break a line.
 UNPRINTABLE = r"[\x00-\x1F￾￿]"
+# The width of a character in ems, on the wide side for sans-serif fonts, and the classes that differ from it.
+USUAL_EMS = 0.64
+EMS_BY_CLASS = {
+    r"[\p{Mn}\p{Me}\p{Cf}]": 0.0,
+    r"[ijlftr .,:;!'()|/-]": 0.42,
+    r"[\p{Lu}&&[^MW]]": 0.79,
+    r"[MWmw@%\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{So}]": 1.0,
+}
 
 Value = Column | str | float
 
@@ -37,6 +45,11 @@ def element(tag: str, content: Column | None = None, **attributes: Value) -> Col
     return F.concat(*[F.lit(part).cast("string") for part in parts])
 
 
+def overlay(file: Column) -> Column:
+    """Another drawing of the same size, laid over what comes before."""
+    return element("image", xlink__href=file, width="100%", height="100%")
+
+
 def escaped(text: Column) -> Column:
     """Any text as the content of an element."""
     for character, entity in ENTITIES.items():
@@ -53,6 +66,16 @@ def text_lines(text: Column, x: Value, y: Value, **attributes: Value) -> Column:
     return element("text", F.array_join(F.transform(F.split(text, "\n"), line), ""), y=y, **attributes)
 
 
+def text_width(text: Column, font_size: float) -> Column:
+    """The room that the widest line of a text needs. It is an estimate, because the viewer chooses the font."""
+
+    def ems(line: Column) -> Column:
+        extras = [F.regexp_count(line, F.lit(kind)) * (width - USUAL_EMS) for kind, width in EMS_BY_CLASS.items()]
+        return F.length(line) * USUAL_EMS + sum(extras)
+
+    return F.array_max(F.transform(F.split(text, "\n"), ems)) * font_size
+
+
 def outline_data(shape: Column, place: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
     """The attribute ``d`` of a path along all rings. ``place`` turns x and y into inches on the page."""
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,13 @@ FIRST_LOOK = 64
 Box = tuple[float, float, float, float]
 
 
+class Room(NamedTuple):
+    """Where labels may stand on every map: within ``bounds``, and off the few boxes that are ``taken``."""
+
+    bounds: Box = (-np.inf, -np.inf, np.inf, np.inf)
+    taken: Sequence[Box] = ()
+
+
 def label_box(height: float) -> dict[str, Column]:
     """The sides of a shown label's box, from its ``x``, ``y``, ``width`` and ``placement``."""
     left = F.col("x") - F.when(F.col("placement").endswith("W"), F.col("width")).otherwise(0)
@@ -46,7 +54,9 @@ def label_box(height: float) -> dict[str, Column]:
     return {"xmin": left, "ymin": bottom, "xmax": left + F.col("width"), "ymax": bottom + height}
 
 
-def place_labels(labels: DataFrame, maps: Sequence[str], identity: Sequence[str], height: float) -> DataFrame:
+def place_labels(
+    labels: DataFrame, maps: Sequence[str], identity: Sequence[str], height: float, room: Room = Room()
+) -> DataFrame:
     """Add a ``placement`` to labels with ``x``, ``y`` and ``width``; one is hidden only if no box of its is free.
 
     Each value of the ``maps`` columns is a map of its own. ``labels`` is read twice.
@@ -61,7 +71,7 @@ def place_labels(labels: DataFrame, maps: Sequence[str], identity: Sequence[str]
             if widths != classes[-1]:
                 nearby = lookup(nearby, nearby.where("own").select(*cell).distinct(), cell, identity, "inner")
             cells = nearby.repartition(task_count(state), *cell).groupBy(*cell)
-            placed = cells.applyInArrow(lambda rows: _fill_cell(rows, identity, height), state.schema)
+            placed = cells.applyInArrow(lambda rows: _fill_cell(rows, identity, height, room), state.schema)
             state = save(placed.union(waiting))
         shown = save_step(state.where(F.col("placement") != HIDDEN).drop("x", "y", "width"))
     return join_on(labels, shown, [*maps, *identity], "left").fillna({"placement": HIDDEN})
@@ -100,7 +110,7 @@ def _deal_to_cells(
     return nearby.withColumn("own", is_own), state.where(~is_due)
 
 
-def _fill_cell(rows: pa.Table, identity: Sequence[str], height: float) -> pa.Table:
+def _fill_cell(rows: pa.Table, identity: Sequence[str], height: float, room: Room) -> pa.Table:
     """Give each of the cell's own labels, the narrowest first, its first free box.
 
     Shown boxes do not overlap, so a cell has few. Of the points, only those beside a label are looked at.
@@ -110,12 +120,15 @@ def _fill_cell(rows: pa.Table, identity: Sequence[str], height: float) -> pa.Tab
         return own
     own, by_x = own.sort_by([(name, "ascending") for name in ("width", *identity)]), rows.sort_by("x")
     xs, ys = by_x["x"].to_numpy(), by_x["y"].to_numpy()
+    xmin, ymin, xmax, ymax = room.bounds
 
     def box_of(x: float, y: float, width: float, direction: str) -> Box:
         left, bottom = x - width * DIRECTIONS[direction][0], y - height * DIRECTIONS[direction][1]
         return left, bottom, left + width, bottom + height
 
     def is_free(left: float, bottom: float, right: float, top: float) -> bool:
+        if left < xmin or bottom < ymin or right > xmax or top > ymax:
+            return False
         beside = ys[xs.searchsorted(left + TOUCHING, "right") : xs.searchsorted(right - TOUCHING)]
         if any((np.minimum(some - bottom, top - some) > TOUCHING).any() for some in np.split(beside, [FIRST_LOOK])):
             return False
@@ -124,7 +137,7 @@ def _fill_cell(rows: pa.Table, identity: Sequence[str], height: float) -> pa.Tab
     def labels(table: pa.Table) -> zip:
         return zip(*table.select(["x", "y", "width", "placement"]).to_pydict().values())
 
-    shown, placements = [box_of(*label) for label in labels(rows) if label[-1] != HIDDEN], []
+    shown, placements = [*room.taken, *(box_of(*label) for label in labels(rows) if label[-1] != HIDDEN)], []
     for *label, _ in labels(own):
         placements.append(next((each for each in DIRECTIONS if is_free(*box_of(*label, each))), HIDDEN))
         if placements[-1] != HIDDEN:

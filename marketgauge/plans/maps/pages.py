@@ -1,74 +1,36 @@
 """From saved scores to finished maps: a printable page for every state, survey round and metric.
 
-Everything on a page is a row with its SVG ``markup`` and its ``depth``, which says what is drawn over what. So
-cropping, projecting and colouring are ordinary Spark work, and a page only comes together in the file writer. The
-pages of a sheet share one drawing of its base map.
+The pages of a sheet share one drawing of its base map. See ``paper`` for what is drawn on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from enum import IntEnum
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgauge.functions import svg
 from marketgauge.functions.antimeridian import longitude_near
-from marketgauge.functions.columns import int_array, named, record
-from marketgauge.functions.geometry import bbox_polygon, boxes_meet, clip_shape, point_box
-from marketgauge.functions.labels import (
-    clean_market_label,
-    format_score,
-    legend_title,
-    missing_score_outline,
-    score_label,
-)
-from marketgauge.functions.wrapping import balanced_wrap
 from marketgauge.method.pillars import Method
 from marketgauge.method.standard import STANDARD, WEIGHTS
 from marketgauge.operators.arcs import central_meridian, centred_on
-from marketgauge.operators.joins import join_on
 from marketgauge.operators.revisions import survey_rounds
-from marketgauge.operators.spatial import crop_to_parts, overlap_join, split_polygons
-from marketgauge.plans.maps.base import filter_disputed, filter_neighbours, sheet_windows
+from marketgauge.plans.maps import paper
+from marketgauge.plans.maps.base import sheet_windows
 from marketgauge.plans.maps.legends import scales_of
-from marketgauge.plans.maps.points import SCORE_COLOURS, market_positions, score_fills
-from marketgauge.plans.maps.scale_bars import bar_boxes, bar_marks
+from marketgauge.plans.maps.page_labels import placed_labels, with_placement
+from marketgauge.plans.maps.paper import PAGE, PAGE_TAGS, Depth, elements_of, on_every_page
+from marketgauge.plans.maps.points import market_positions
+from marketgauge.plans.maps.scale_bars import bar_marks
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.runtime.files import Folder
-from marketgauge.runtime.workspace import Save, output_folder, scratch_tables
-from marketgauge.schemas import BOUNDARY_COLUMNS, MARKET, MARKET_ROUND, ROUND, require_columns
+from marketgauge.runtime.workspace import output_folder, scratch_tables
+from marketgauge.schemas import BOUNDARY_COLUMNS, MARKET_ROUND, ROUND
 from marketgauge.sources.drawings import drawing_files, write_drawings
 from marketgauge.sources.sinks import publishing
 from marketgauge.sources.tables import read_locations, read_published_scores, read_table, select_layers
 
-PAGE = ("sheet_id", ROUND, "metric")
-PAGE_WIDTH, PAGE_HEIGHT = 10.6, 6.8
-# The colours of the base map.
-LAND, DISPUTED_LAND, PAPER, STATE_BORDER, COUNTRY_BORDER, INK = (
-    "#E3E5E6", "#F5F5F5", "#FFFFFF", "#B3B3B3", "#595959", "#000000"
-)
-# In points: the radius of a market, and the left edge, top and width of the legend's ramp.
-MARKER_RADIUS, RAMP_LEFT, RAMP_TOP, RAMP_WIDTH = 4, 24, 42, 120
-RAMP_STEPS = 40
-
-Depth = IntEnum("Depth", "START BASE DISPUTED NAMES COUNTIES STATES BORDERS FRAME BAR MARKERS LABELS LEGEND END")
-
-
-def on_page(x: Column, y: Column) -> tuple[Column, Column]:
-    """Inches from the left and top edge, with the row's ``window`` centred, north up and as large as fits.
-
-    Degrees of longitude are shortened as they are at the window's middle latitude.
-    """
-    window = F.col("window")
-    middle_x, middle_y = ((window[f"{axis}min"] + window[f"{axis}max"]) / 2 for axis in "xy")
-    width, height = (window[f"{axis}max"] - window[f"{axis}min"] for axis in "xy")
-    squeeze = F.cos(F.radians(middle_y))
-    scale = F.least(PAGE_WIDTH / (width * squeeze), PAGE_HEIGHT / height)
-    return PAGE_WIDTH / 2 + (x - middle_x) * squeeze * scale, PAGE_HEIGHT / 2 - (y - middle_y) * scale
-
 
 def publish_atlas(
     scores: DataFrame,
@@ -78,31 +40,38 @@ def publish_atlas(
     style: MapStyle = DEFAULT_STYLE,
     weights: Mapping[str, float] = WEIGHTS,
     on_globe: bool = False,
+    tidy_labels: bool = False,
 ) -> DataFrame:
     """Publish the folder ``atlas`` by one rename, after checking all inputs, and return its table ``markers``.
 
     It holds the ``pages``, the ``bases`` that they link to, the ``markers`` on each page, and the scored markets
     that are ``off_page``, with the reason. A market is on every sheet whose window holds its position.
     With ``on_globe``, edges take the shorter way round, and sheets may reach across the 180° meridian.
+    Every label stands to the right of its marker; with ``tidy_labels``, it takes a free corner or is left out.
     """
     spark, scales = scores.sparkSession, scales_of(weights)
-    require_columns(scores, [*MARKET_ROUND, *scales], "the score table")
-    require_columns(locations, [*MARKET, "x", "y"], "the market list")
-    require_columns(boundaries, BOUNDARY_COLUMNS, "the boundary table")
+    paper.check_inputs(scores, locations, boundaries, scales)
     scores, boundaries = scores.select(*MARKET_ROUND, *scales), boundaries.select(*BOUNDARY_COLUMNS)
 
     with scratch_tables(spark) as save, publishing(folder, "atlas") as draft:
         meridian = central_meridian(select_layers(boundaries, "states")) if on_globe else 0.0
         boundaries = save(centred_on(boundaries, meridian)) if on_globe else boundaries
         sheets, positions = save(sheet_windows(boundaries, style)), save(market_positions(locations))
-        places = save(_places_on_sheets(positions.withColumn("x", longitude_near(F.col("x"), meridian)), sheets, style))
-        _off_page(scores, positions, places).write.parquet(str(draft / "off_page"))
-        _markers(scores, places, scales).write.parquet(str(draft / "markers"))
-
-        write_drawings(_base_elements(boundaries, sheets, style, save), ["sheet_id"], draft / "bases")
+        on_plane = positions.withColumn("x", longitude_near(F.col("x"), meridian))
+        places = save(paper.places_on_sheets(on_plane, sheets, style))
+        paper.markets_off_page(scores, positions, places).write.parquet(str(draft / "off_page"))
+        markers = paper.page_markers(scores, places, scales)
+        markers = with_placement(markers, ["sheet_id", ROUND], save) if tidy_labels else markers
+        markers.write.parquet(str(draft / "markers"))
+
+        marks = save(bar_marks(select_layers(boundaries, "states"), style))
+        bases = paper.base_elements(boundaries, sheets, marks, style, save)
+        write_drawings(bases.union(elements_of(sheets, ["sheet_id"], PAGE_TAGS)), ["sheet_id"], draft / "bases")
         frames = _page_elements(drawing_files(draft / "bases", "sheet_id"), survey_rounds(scores), scales)
-        markers = _marker_elements(spark.read.parquet(str(draft / "markers")))
-        write_drawings(frames.unionByName(markers), PAGE, draft / "pages")
+        markers = spark.read.parquet(str(draft / "markers"))
+        symbols = elements_of(markers, PAGE, {Depth.MARKERS: paper.marker_symbol()})
+        labels = placed_labels(markers, PAGE) if tidy_labels else _labels_to_the_right(markers)
+        write_drawings(frames.union(symbols).union(labels), PAGE, draft / "pages")
     return spark.read.parquet(str(folder / "atlas" / "markers"))
 
 
@@ -115,108 +84,13 @@ def state_score_atlas(
     return publish_atlas(*tables, boundaries, output_folder(spark, output), style, method.weights)
 
 
-def _places_on_sheets(positions: DataFrame, sheets: DataFrame, style: MapStyle) -> DataFrame:
-    x, y = F.col("x"), F.col("y")
-    places = overlap_join(positions.withColumn("spot", point_box(x, y)), sheets, "spot", "window")
-    page_x, page_y = on_page(x, y)
-    columns = {"page_x": page_x, "page_y": page_y, "name": clean_market_label("location", style.market_replacements)}
-    return places.select(*MARKET, "sheet_id", *named(columns))
-
-
-def _off_page(scores: DataFrame, positions: DataFrame, places: DataFrame) -> DataFrame:
-    missing = join_on(scores.select(*MARKET_ROUND), places.select(*MARKET), MARKET, "left_anti")
-    reason = F.when(F.isnull("n_listings"), "not in the market list").when(F.isnull("x"), "no valid position")
-    missing = join_on(missing, positions, MARKET, "left").withColumn("reason", reason.otherwise("outside every sheet"))
-    return missing.select(*MARKET_ROUND, "x", "y", "reason")
-
-
-def _markers(scores: DataFrame, places: DataFrame, scales: Mapping[str, float]) -> DataFrame:
-    symbols = {"outline": missing_score_outline("score"), "map_label": score_label("name", "score")}
-    markers = score_fills(join_on(scores, places, MARKET), scales)
-    return markers.select(*PAGE, *MARKET, "page_x", "page_y", "fill", *named(symbols))
-
-
-def _elements(rows: DataFrame, keys: Sequence[str], markup: Mapping[Depth, Column | str]) -> DataFrame:
-    entries = [record(depth=F.lit(depth.value), markup=F.lit(text)) for depth, text in markup.items()]
-    return rows.select(*keys, F.inline(F.array(*entries)))
-
-
-def _base_elements(boundaries: DataFrame, sheets: DataFrame, style: MapStyle, save: Save) -> DataFrame:
-    def path(fill: svg.Value, stroke: str, width: float) -> Column:
-        return svg.element("path", d=F.col("d"), fill=fill, fill_rule="evenodd", stroke=stroke, stroke_width=width)
-
-    def outlined(rows: DataFrame, shape: Column) -> DataFrame:
-        return rows.withColumn("d", svg.outline_data(shape, on_page)).drop("geom")
-
-    def centred(text: Column, drop: svg.Value, **attributes: svg.Value) -> Column:
-        x, y = map(svg.points, on_page(F.col("x"), F.col("y")))
-        return svg.text_lines(text, x, y + drop, text_anchor="middle", **attributes)
-
-    polygons = split_polygons(select_layers(boundaries, "base", "counties", "states"))
-    parts = save(outlined(crop_to_parts(overlap_join(polygons, sheets, "box", "window")), F.col("geom")))
-    countries, counties, states = (select_layers(parts, layer) for layer in ("base", "counties", "states"))
-    centroid = [(F.sum(F.col(axis) * F.col("area")) / F.sum("area")).alias(axis) for axis in "xy"]
-    names = filter_neighbours(countries, style).groupBy("sheet_id", "window", "feature_id", "map_lab").agg(*centroid)
-    name = centred(balanced_wrap("map_lab", style.label_width)["wrapped"], 0, font_size=8.5, font_weight="bold")
-
-    window, marks = F.col("window"), save(bar_marks(select_layers(boundaries, "states"), style))
-    boxes = outlined(bar_boxes(marks).join(sheets, "sheet_id"), clip_shape("geom", window)).where("d <> ''")
-    marks = marks.join(sheets, "sheet_id").where(boxes_meet(point_box(F.col("x"), F.col("y")), window))
-    sheet = {Depth.START: svg.start(PAGE_WIDTH, PAGE_HEIGHT), Depth.FRAME: path("none", LAND, 3.8), Depth.END: svg.END}
-
-    layers = [
-        (outlined(sheets, bbox_polygon(window)), sheet),
-        (countries, {Depth.BASE: path(LAND, "none", 0), Depth.BORDERS: path("none", COUNTRY_BORDER, 1.3)}),
-        (filter_disputed(countries), {Depth.DISPUTED: path(DISPUTED_LAND, "none", 0)}),
-        (names, {Depth.NAMES: name}),
-        (counties, {Depth.COUNTIES: path(PAPER, LAND, 0.4)}),
-        (states, {Depth.STATES: path("none", STATE_BORDER, 1.1)}),
-        (boxes, {Depth.BAR: path(F.col("fill"), INK, 0.8)}),
-        (marks, {Depth.BAR: centred(F.col("label"), 8, font_size=6)}),
-    ]
-    return reduce(DataFrame.union, [_elements(rows, ["sheet_id"], markup) for rows, markup in layers])
-
-
 def _page_elements(bases: DataFrame, rounds: Sequence[int], scales: Mapping[str, float]) -> DataFrame:
     """What every page has, with or without markets: its sheet's base drawing, and the legend."""
-    metrics = F.array(*[record(metric=F.lit(name), max_score=F.lit(float(top))) for name, top in scales.items()])
-    pages = bases.withColumn(ROUND, F.explode(int_array(rounds))).select("*", F.inline(metrics))
     base_file = F.concat(F.lit("../" * (len(PAGE) + 1) + "bases/"), "file")
-    markup = {
-        Depth.START: svg.start(PAGE_WIDTH, PAGE_HEIGHT),
-        Depth.BASE: svg.element("image", xlink__href=base_file, width="100%", height="100%"),
-        Depth.LEGEND: _legend(bases.sparkSession),
-        Depth.END: svg.END,
-    }
-    return _elements(pages, PAGE, markup)
-
-
-def _legend(spark: SparkSession) -> Column:
-    """A viewer would mix the three stops in sRGB, so the ramp gets many, in the colours that the markets have."""
-    position = F.col("id") / RAMP_STEPS
-    steps = SCORE_COLOURS.paint(spark.range(RAMP_STEPS + 1, numPartitions=1), position)
-    stop = svg.element("stop", offset=position, stop_color=F.col("fill"))
-    stops = "".join(row[0] for row in steps.select(stop).collect())
-
-    def tick(share: float) -> Column:
-        value, x = format_score(share * F.col("max_score")), RAMP_LEFT + share * RAMP_WIDTH
-        return svg.text_lines(value, x, RAMP_TOP + 17, font_size=7, text_anchor="middle")
-
-    return F.concat(
-        svg.element("rect", x=RAMP_LEFT - 10, y=RAMP_TOP - 30, width=RAMP_WIDTH + 22, height=53, fill=PAPER),
-        svg.text_lines(legend_title("metric"), RAMP_LEFT, RAMP_TOP - 16, font_size=10, font_weight="bold"),
-        svg.text_lines(F.format_string("Survey round %s", ROUND), RAMP_LEFT, RAMP_TOP - 6, font_size=7),
-        svg.element("linearGradient", F.lit(stops), id="ramp"),
-        svg.element("rect", x=RAMP_LEFT, y=RAMP_TOP, width=RAMP_WIDTH, height=8, fill="url(#ramp)"),
-        *map(tick, (0.0, 0.5, 1.0)),
-    )
-
-
-def _marker_elements(markers: DataFrame) -> DataFrame:
-    x, y, fill = svg.points(F.col("page_x")), svg.points(F.col("page_y")), F.coalesce("fill", F.lit("none"))
-    halo = {"stroke": PAPER, "stroke_width": 1.5, "stroke_linejoin": "round", "paint_order": "stroke"}
-    markup = {
-        Depth.MARKERS: svg.element("circle", cx=x, cy=y, r=MARKER_RADIUS, fill=fill, stroke=F.col("outline")),
-        Depth.LABELS: svg.text_lines(F.col("map_label"), x + MARKER_RADIUS + 2, y - 1, font_size=6.5, **halo),
-    }
-    return _elements(markers, PAGE, markup)
+    markup = {**PAGE_TAGS, Depth.BASE: svg.overlay(base_file), Depth.LEGEND: paper.legend(bases.sparkSession)}
+    return elements_of(on_every_page(bases, rounds, scales), PAGE, markup)
+
+
+def _labels_to_the_right(markers: DataFrame) -> DataFrame:
+    x, y = svg.points(F.col("page_x")) + paper.MARKER_RADIUS + 2, svg.points(F.col("page_y")) - 1
+    return elements_of(markers, PAGE, {Depth.LABELS: paper.marker_label(F.col("map_label"), x, y)})

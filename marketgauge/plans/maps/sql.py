@@ -165,14 +165,22 @@ _SCORE_SYMBOLS = _with_fill(f"""(
 
 SCORE_FILL_COLOURS = f"SELECT survey_round, {MARKET}, metric, score, fill FROM {_SCORE_SYMBOLS}"
 
-STATE_SCORE_ATLAS = f"""
+
+def _markers_on(boxes: str) -> str:
+    return f"""
 SELECT sheet_id, survey_round, metric, s.state, s.county, s.location,
     (10.6 - (east - west) * squeeze * inches) / 2 + (x - west) * squeeze * inches AS page_x,
     (6.8 - (north - south) * inches) / 2 + (north - y) * inches AS page_y, fill, outline, map_label
 FROM {_SCORE_SYMBOLS} s JOIN {POSITIONS} p ON {same("s", "p")} JOIN (
     SELECT *, cos(radians((south + north) / 2)) AS squeeze,
         least(10.6 / squeeze / (east - west), 6.8 / (north - south)) AS inches
-    FROM {_STATE_BOXES}) ON x BETWEEN west AND east AND y BETWEEN south AND north"""
+    FROM {boxes}) ON x BETWEEN west AND east AND y BETWEEN south AND north"""
+
+
+STATE_SCORE_ATLAS = _markers_on(_STATE_BOXES)
+
+# All of the national maps' markers but the placement of their labels, for which there are many right answers.
+NATIONAL_MARKERS = f"SELECT * EXCLUDE sheet_id FROM ({_markers_on(_MAP_BOX)})"
 
 # The geodesic is followed in space, in steps of 100 m by the leapfrog rule: it bends only along the surface's normal.
 MAP_SCALE_BARS = f"""

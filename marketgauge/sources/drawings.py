@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgauge.functions import svg
+from marketgauge.operators.joins import lookup
 from marketgauge.runtime.files import Folder
-from marketgauge.runtime.limits import task_count
+from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
+from marketgauge.runtime.workspace import scratch_tables
 
 # Of Spark's writers, only that for CSV lets one choose the ending of its files. So set, it writes lines as they are.
 PLAIN_LINES = {"extension": "svg", "sep": "\t", "quote": "", "escape": ""}
@@ -21,10 +24,33 @@ def write_drawings(elements: DataFrame, keys: Sequence[str], folder: Folder) ->
     writer.options(**PLAIN_LINES, maxRecordsPerFile=0, compression="none").csv(str(folder))
 
 
+def write_overlays(elements: DataFrame, keys: Sequence[str], folder: Folder, start_tag: str) -> DataFrame:
+    """Like ``write_drawings`` for drawings of any size: each depth is dealt into transparent files by a hash.
+
+    No file holds much more than ``MAX_GROUP_ROWS`` elements, and equal ones are drawn once. Returns each ``file``
+    below the folder, with its ``keys`` as text and its ``depth``. Stacked by depth, the files are the drawing.
+    """
+    layer, overlay = [*keys, "layer"], [*keys, "layer", "part"]
+    with scratch_tables(elements.sparkSession) as save:
+        elements = save(elements.select(*keys, F.col("depth").alias("layer"), "markup").distinct())
+        parts = save(elements.groupBy(*layer).agg(F.ceil(F.count("*") / MAX_GROUP_ROWS.of(elements)).alias("n_parts")))
+        dealt = lookup(elements, parts, layer, ["markup"]).withColumn("part", F.pmod(F.xxhash64("markup"), "n_parts"))
+        files = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        tags = files.select(*overlay, F.stack(*map(F.lit, (2, -1, start_tag, 1, svg.END))).alias("depth", "markup"))
+        write_drawings(tags.union(dealt.select(*overlay, F.lit(0), "markup")), overlay, folder)
+
+    pattern = "(" + "".join(f"{key}=([^/]+)/" for key in overlay) + "[^/]+)$"
+    found = [F.regexp_extract("path", pattern, at).alias(name) for at, name in enumerate(["file", *keys, "depth"], 1)]
+    return _listing(folder).select(found).withColumn("depth", F.col("depth").cast("int"))
+
+
 def drawing_files(folder: Folder, key: str) -> DataFrame:
     """The integer ``key`` of each drawing in a folder, and its ``file`` below that folder. No file is opened."""
-    files = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True).load(str(folder))
     pattern = f"({key}=(-?[0-9]+)/[^/]+)$"
-    return files.select(
+    return _listing(folder).select(
         F.regexp_extract("path", pattern, 2).cast("long").alias(key), F.regexp_extract("path", pattern, 1).alias("file")
     )
+
+
+def _listing(folder: Folder) -> DataFrame:
+    return folder.spark.read.format("binaryFile").options(recursiveFileLookup=True).load(str(folder))

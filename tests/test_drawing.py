@@ -14,7 +14,7 @@ from marketgauge.cli import main
 from marketgauge.functions.antimeridian import wrap_longitude
 from marketgauge.functions.colours import ColourScale, lab_of
 from marketgauge.functions.wrapping import balanced_wrap
-from marketgauge.plans.maps import pages
+from marketgauge.plans.maps import pages, paper
 from marketgauge.plans.maps.points import SCORE_COLOURS, score_fill_colours
 from marketgauge.runtime.workspace import small_frame
 from marketgauge.schemas import MARKET_LOCATIONS, MARKET_SCORES, ROUND_SCORES, SchemaError
@@ -128,7 +128,7 @@ def test_the_atlas_has_every_page_and_is_replaced_only_whole(spark, folder, monk
     with pytest.raises(SchemaError, match="resilience"):
         pages.publish_atlas(scores.drop("resilience"), *inputs)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(pages, "_base_elements", stop)
+        patch.setattr(paper, "base_elements", stop)
         pages.publish_atlas(scores, *inputs)
     assert set(atlas.rglob("*")) == files
     assert pages.publish_atlas(scores, inputs[0], features(spark), folder).isEmpty()
@@ -144,7 +144,7 @@ def test_a_country_moved_across_the_antimeridian_is_drawn_in_one_piece(spark, fo
     assert spark.read.parquet(f"{folder}/atlas/off_page").where("location = 'Far'").first().x == -150.25
 
     base = drawing(Path(f"{folder}/atlas/bases/sheet_id=0"))[1]
-    (state,) = [attributes["d"] for _, attributes, _ in base if attributes.get("stroke") == pages.STATE_BORDER]
+    (state,) = [attributes["d"] for _, attributes, _ in base if attributes.get("stroke") == paper.STATE_BORDER]
     assert sorted(state[1:-1].split()) == ["259.20,122.40", "259.20,367.20", "504.00,122.40", "504.00,367.20"]
 
 
