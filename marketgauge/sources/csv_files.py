@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -142,7 +142,7 @@ def _read_records(
     length that spans lines, as a quote that is never closed leaves it.
     """
     reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line, recursiveFileLookup=True)
-    header = [name or "" for name in reader.csv(path, header=False).first() or ()]
+    header = _header(reader, path)
     names = [_plain_name(name or f"_c{at}") for at, name in enumerate(header)]
     if not names:
         raise SchemaError(f"the files below {path} have no header")
@@ -150,33 +150,43 @@ def _read_records(
         raise SchemaError(f"the header of {path} repeats the columns: {', '.join(repeated)}")
 
     # Spark holds each file's header against the schema, but a schema cannot have two columns without a name.
-    cells, is_checked = [f"c{at}" for at in range(len(names))], header.count("") < 2
-    doubles = {cell: name for cell, name in zip(cells, names) if is_double(name)}
-    types = [DoubleType() if cell in doubles else StringType() for cell in [*cells, MISFIT]]
-    schema = StructType([*map(StructField, [*(header if is_checked else cells), MISFIT], types)])
-    records = reader.csv(path, schema, header=True, enforceSchema=not is_checked).toDF(*cells, MISFIT)
+    is_checked, doubles = header.count("") < 2, {at: name for at, name in enumerate(names) if is_double(name)}
+    columns = header if is_checked else names
+    types = [DoubleType() if at in doubles else StringType() for at in range(len(names) + 1)]
+    schema = StructType([*map(StructField, [*columns, MISFIT], types)])
+    records = reader.csv(path, schema, header=True, enforceSchema=not is_checked)
+    # Spark moves nothing past a filter that asks for the file's name, so renaming first would copy every row again.
+    cells = list(map(quoted, columns))
     return records.where(f"IF({MISFIT} IS NULL, true, {_is_harmless(cells, doubles)})"), dict(zip(names, cells))
 
 
-def _is_harmless(cells: Sequence[str], doubles: Mapping[str, str]) -> str:
+def _header(reader: DataFrameReader, path: str) -> list[str]:
+    """The names as written. Spark adds their number to blank and repeated ones; only then is a second look needed."""
+    names = reader.csv(path, header=True).columns
+    if any(name.endswith(str(at)) for at, name in enumerate(names)):
+        return [name or "" for name in reader.csv(path, header=False).first()]
+    return names
+
+
+def _is_harmless(cells: Sequence[str], doubles: Mapping[int, str]) -> str:
     """True for a misfit that only lacks fields or has spare empty ones; any other ends the job."""
     beyond_header = rf"""\\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(cells)}}}[,"]*+\\S"""
     record = f"'the record ' || left({MISFIT}, 80)"
-    problems = rf"""transform(array({_bad_number(cells, doubles)}), bad_number -> CASE
+    problems = rf"""transform(array({_bad_number(len(cells), doubles)}), bad_number -> CASE
         WHEN bad_number IS NULL AND {MISFIT} RLIKE '\\S\\s*\\n\\s*\\S' THEN {record} || ' seems to leave a quote open'
         WHEN {MISFIT} RLIKE '{beyond_header}' THEN {record} || ' has more fields than the header names'
         ELSE bad_number END)"""
     # Spark refuses to read nothing but the misfits, as a count would, so a cell is named too.
-    return f"forall(array_compact({problems}), problem -> isnull(coalesce({_failure('problem')}, {cells[0]})))"
+    return f"forall(array_compact({problems}), _problem -> isnull(coalesce({_failure('_problem')}, {cells[0]})))"
 
 
-def _bad_number(cells: Sequence[str], doubles: Mapping[str, str]) -> str:
+def _bad_number(n_cells: int, doubles: Mapping[int, str]) -> str:
     """A message on the first number that Spark could not read. To learn which, a misfit is parsed both ways."""
 
     def parsed(kind: str) -> str:
-        schema = ", ".join(f"{cell} {kind if cell in doubles else 'string'}" for cell in cells)
+        schema = ", ".join(f"c{at} {kind if at in doubles else 'string'}" for at in range(n_cells))
         options = ", ".join(_literal(text) for option in FIELD_OPTIONS.items() for text in option)
-        fields = ", ".join(f"fields.{cell}" for cell in doubles)
+        fields = ", ".join(f"fields.c{at}" for at in doubles)
         return f"transform(array(from_csv({MISFIT}, '{schema}', map({options}))), fields -> array({fields}))[0]"
 
     unread = f"zip_with({parsed('string')}, {parsed('double')}, (text, n) -> IF(n IS NULL AND text <> '', text, NULL))"

@@ -116,6 +116,21 @@ def test_the_bad_value_is_found_among_files_and_columns(spark, tmp_path, multi_l
         survey.collect()
 
 
+def test_a_scan_is_planned_with_one_job_and_copies_each_row_once(spark, tmp_path, capsys):
+    with recorded(spark, tmp_path / "log") as planning:
+        loaded = scan(spark, tmp_path, "A,1,2\n", "Location,q.a,rice_price_unit_ssp\n")
+    loaded.explain()
+    assert len(planning.tasks) == 1 and capsys.readouterr().out.count("Project [") == 1
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_any_name_can_head_a_column(spark, tmp_path, multi_line):
+    header = 'problem,Text,a`b,"it\'s, (x)",adm4,fields\n'
+    loaded = scan(spark, tmp_path, "a,b,c,d,e,f\nshort\n", header, multi_line=multi_line)
+    assert loaded.columns == ["problem", "text", "a`b", "it's, (x)", "adm4", "fields"] and loaded.count() == 2
+    assert_same_rows(loaded, [tuple("abcdef"), ("short", *[None] * 5)])
+
+
 def test_files_must_share_one_header_without_repeats(spark, tmp_path):
     with pytest.raises(SchemaError, match="repeats the columns: q__a"):
         scan(spark, tmp_path, "", "q.a,Q/A\n")
