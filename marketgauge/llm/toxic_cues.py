@@ -3,6 +3,9 @@
 A *cue* is a word or stem that occurs in toxic documents far more often than chance allows. Its occurrences in
 toxic documents are the tagged tokens; everywhere else it stays untagged, which teaches the tagger its harmless uses.
 All labelled documents are counted, and a group of copies about as much as one document.
+
+A toxic document holds at least one toxic token. Where no word of it passes the test, as in a language with few
+examples, the one that comes closest is a cue too.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ WEIGHT_GRID = 2.0**-20
 MIN_LIFT = 10
 # Among words of about the same frequency, so many are expected to pass for a cue by chance at most.
 CHANCE_CUES = 0.5
+# A word that only comes closest needs so many toxic documents, so that one wrong label teaches nothing.
+MIN_SUPPORT = 2
 
 
 def weighted_examples(docs: DataFrame, labels: DataFrame, save: Save) -> DataFrame:
@@ -52,14 +57,17 @@ def weighted_examples(docs: DataFrame, labels: DataFrame, save: Save) -> DataFra
 
 
 def toxic_cues(examples: DataFrame, save: Save) -> DataFrame:
-    """The feature key of every ``cue``, by a likelihood-ratio test on the documents that hold it (Dunning, 1993)."""
+    """The feature key of every possible ``cue``, and the ``margin`` by which it passes the test; negative if it fails.
+
+    The test is on the likelihood ratio of the documents that hold it (Dunning, 1993).
+    """
     counts = examples.select("text", "toxic", "weight").mapInArrow(_count_cues, "cue long, toxic double, n double")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     counts = save(counts.withColumn("band", F.floor(2 * F.log2(F.col("n") + 1)).cast("int")))
     bands = counts.groupBy("band").agg(F.count("*").alias("size"), F.sum("toxic"), F.sum("n")).collect()
     n_toxic, n_all = (sum(band[column] for band in bands) for column in (2, 3))
     if not 0 < n_toxic < n_all:
-        return counts.select("cue").limit(0)
+        return counts.selectExpr("cue", "0D AS margin").limit(0)
 
     def surprise(seen: Column, share: float) -> Column:
         return F.zeroifnull(seen * F.log(seen / (share * F.col("n"))))
@@ -68,14 +76,18 @@ def toxic_cues(examples: DataFrame, save: Save) -> DataFrame:
     bars = constant_array([math.log(band["size"] / CHANCE_CUES) for band in bands], "double")
     bar = F.map_from_arrays(constant_array([band.band for band in bands], "int"), bars)[F.col("band")]
     is_lopsided = toxic * (1 - share) >= MIN_LIFT * share * clean
-    return counts.where(is_lopsided & (surprise(toxic, share) + surprise(clean, 1 - share) >= bar)).select("cue")
+    counts = counts.withColumn("margin", surprise(toxic, share) + surprise(clean, 1 - share) - bar)
+    return counts.where(is_lopsided & ((F.col("margin") >= 0) | (toxic >= MIN_SUPPORT))).select("cue", "margin")
 
 
-def cue_spans(examples: DataFrame, cues: DataFrame) -> DataFrame:
+def cue_spans(examples: DataFrame, cues: DataFrame, save: Save) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of the cues in toxic examples; a token that is two cues is given twice."""
     toxic = examples.where("toxic = 1").select("doc_id", "text")
     places = toxic.mapInArrow(_cue_places, "doc_id long, start long, end long, cue long")
-    return lookup(places, cues, ["cue"], ["doc_id", "start"], "inner").drop("cue")
+    places = save(lookup(places, cues, ["cue"], ["doc_id", "start"], "inner"))
+    needed = places.groupBy("doc_id").agg(F.least(F.max("margin"), F.lit(0.0)).alias("needed"))
+    chosen = places.join(needed, "doc_id").where("margin >= needed").select("cue").distinct()
+    return lookup(places, save(chosen), ["cue"], ["doc_id", "start"], "inner").drop("cue", "margin")
 
 
 def _with_sketches(batches: Batches) -> Iterator[pa.RecordBatch]:

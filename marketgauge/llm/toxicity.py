@@ -60,7 +60,7 @@ def fit_toxicity_model(
     with scratch_tables(docs.sparkSession) as save:
         examples = weighted_examples(docs, labels, save)
         sample = save(_balanced_sample(examples, max_training_rows, max_training_chars))
-        spans = cue_spans(sample, save(toxic_cues(examples, save))) if spans is None else spans
+        spans = cue_spans(sample, save(toxic_cues(examples, save)), save) if spans is None else spans
         tagger = _fit_tagger(sample, spans)
         return ToxicityModel(tagger, _fit_curve(examples, tagger))
 

@@ -14,8 +14,9 @@ import pytest
 
 from marketgauge.llm.queries import toxicity_scores
 from marketgauge.llm.span_tagger import SpanTagger, TokenReader, forward_backward
+from marketgauge.llm.toxic_cues import cue_spans, toxic_cues, weighted_examples
 from marketgauge.llm.toxicity import fit_toxicity_model, score_toxicity
-from marketgauge.runtime.workspace import small_frame
+from marketgauge.runtime.workspace import save_step, small_frame
 from tests.comparing import assert_same_rows
 from tests.conftest import data_dir
 from tests.llm.builders import ODD_TEXTS, documents, edited, prose, untidy, with_clashing_columns
@@ -114,6 +115,26 @@ def test_hand_marked_spans_take_the_place_of_cues(spark):
     assert offending(text, score_toxicity(documents(spark, {1: text}), model).first()) == ["blorp"]
 
 
+def test_toxic_texts_without_a_sure_cue_give_their_closest_word_but_a_wrong_label_gives_none(spark):
+    def filler(key: int) -> str:
+        """Each three texts share a hundred words, in other orders, which puts the bar for rare words high."""
+        return " ".join(f"{key // 3}x{number}" for number in random.Random(key).sample(range(100), 100))
+
+    insults = dict.fromkeys(range(0, 58, 2), "blorp") | dict.fromkeys((58, 60, 62), "blorp turnip")
+    insults |= {64: "zut", 66: "zut", 68: "blorp zut", 70: "innocent"}
+    texts = {key: f"{filler(key)} {insults.get(key, '')}" for key in range(120)}
+    labels = label_table(spark, [(key, int(key in insults)) for key in texts])
+    examples = weighted_examples(documents(spark, texts), labels, save_step)
+    cues = toxic_cues(examples, save_step)
+
+    def tagged(cues) -> set[tuple[int, str]]:
+        return {(key, texts[key][start:end]) for key, start, end in cue_spans(examples, cues, save_step).collect()}
+
+    sure = {(key, "blorp") for key, words in insults.items() if "blorp" in words}
+    assert tagged(cues.where("margin >= 0")) == sure
+    assert tagged(cues) == sure | {(64, "zut"), (66, "zut"), (68, "zut")}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity_model(documents(spark, {}), label_table(spark, []))
     assert score_toxicity(documents(spark, {}), model).collect() == []
