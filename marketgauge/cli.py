@@ -73,7 +73,7 @@ def maps(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def atlas(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Draw each survey round's six maps as SVG pages, by state or for the country. Scores without a round are round 1."""
+    """Draw each survey round's six maps as SVG pages, by state or national. Scores without a round are round 1."""
     scores = load_scores(spark, options.scores, options.keys)
     scores = scores if ROUND in scores.columns else scores.withColumn(ROUND, F.lit(1))
     locations, layers = load_locations(spark, options.locations, options.keys), spark.read.parquet(options.boundaries)
