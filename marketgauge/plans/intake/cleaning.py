@@ -10,12 +10,14 @@ from marketgauge.functions.text import is_plain_number
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.joins import join_on, lookup
 from marketgauge.operators.revisions import first_per_key, latest_revisions
+from marketgauge.operators.sifting import sift
 from marketgauge.plans.scoring.scorecard import score_costly_survey, score_markets
 from marketgauge.runtime.workspace import materialize, output_folder
 from marketgauge.schemas import MARKET, TOTAL
 from marketgauge.sources.sinks import score_csv_sink, write_table
 from marketgauge.sources.tables import read_interviews, read_table
 
+EFFECTIVE = ("applied", "removed")
 QUARANTINED = ("no_interview", "bad_question", "bad_value")
 
 
@@ -40,13 +42,14 @@ def judge_entries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     ]
 
     mentioned = log.groupBy("interview_id").agg(F.bool_or(kind.eqNullSafe("remove")).alias("removed"))
-    existing = materialize(mentioned.join(deliveries.select("interview_id").distinct(), "interview_id"))
+    delivered = deliveries.select("interview_id").distinct()
+    existing = materialize(mentioned.join(delivered.hint("merge"), "interview_id"))
     entries = lookup(log, existing, ["interview_id"], spread_by=["log_id"])
     entries = entries.withColumn("obstacle", first_match(obstacles))
 
     valid = entries.where("obstacle IS NULL")
     last = first_per_key(valid, ["interview_id", "question"], F.desc("logged_at"), F.desc("log_id"))
-    entries = entries.join(last.selectExpr("log_id", "'applied' AS effect"), "log_id", "left")
+    entries = entries.join(last.selectExpr("log_id", "'applied' AS effect").hint("merge"), "log_id", "left")
     return entries.select(*log.columns, F.coalesce("obstacle", "effect", F.lit("superseded")).alias("outcome"))
 
 
@@ -61,8 +64,9 @@ def apply_entries(interviews: DataFrame, judged: DataFrame) -> DataFrame:
         new_value = f"CAST(edits[{numbers[name]}] AS {form.types[name].simpleString()})"
         return f"IF(array_contains(edited, {numbers[name]}), {new_value}, {quoted(name)}) AS {quoted(name)}"
 
-    rows = interviews.join(_edits_per_interview(judged, form), "interview_id", "left")
-    return rows.where("removed IS NOT TRUE").selectExpr(*map(edited, interviews.columns))
+    touched, untouched = sift(interviews, judged.where(F.col("outcome").isin(*EFFECTIVE)), ["interview_id"])
+    rows = touched.join(_edits_per_interview(judged, form).hint("merge"), "interview_id", "left")
+    return untouched.union(rows.where("removed IS NOT TRUE").selectExpr(*map(edited, interviews.columns)))
 
 
 def account_for_entries(deliveries: DataFrame, judged: DataFrame) -> DataFrame:
@@ -72,10 +76,12 @@ def account_for_entries(deliveries: DataFrame, judged: DataFrame) -> DataFrame:
     edits = numeric.select("interview_id", "log_id", "slot", _new_value().cast("double").alias("new_number"))
     # One row per interview first: its deliveries may be countless, but its applied entries are one per answer.
     answers = F.array(*form.numbers).cast("array<double>").alias("numbers")
-    latest = latest_revisions(deliveries.select("interview_id", "revision", answers))
+    edited, _ = sift(deliveries, edits, ["interview_id"])
+    latest = latest_revisions(edited.select("interview_id", "revision", answers))
     old_number = nan_to_null(F.element_at("numbers", F.col("slot"))).alias("old_number")
-    numbers = edits.join(latest, "interview_id").select("log_id", old_number, "new_number")
-    return judged.select("log_id", "interview_id", "outcome").join(numbers, "log_id", "left")
+    # Spark takes an array for a single value when it estimates sizes, and would broadcast the answers.
+    numbers = edits.join(latest.hint("merge"), "interview_id").select("log_id", old_number, "new_number")
+    return judged.select("log_id", "interview_id", "outcome").join(numbers.hint("merge"), "log_id", "left")
 
 
 def cleaning_log_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -111,7 +117,7 @@ def _edits_per_interview(judged: DataFrame, form: Questionnaire) -> DataFrame:
     """Whether an interview is removed, and its new values by column number: at most one for each answer."""
     outcome = F.col("outcome")
     edit = F.when(outcome == "applied", F.struct(_question_number(form.answers), _new_value()))
-    touched = judged.where(outcome.isin("applied", "removed")).groupBy("interview_id")
+    touched = judged.where(outcome.isin(*EFFECTIVE)).groupBy("interview_id")
     return touched.agg(
         F.bool_or(outcome == "removed").alias("removed"), F.map_from_entries(F.collect_list(edit)).alias("edits")
     ).withColumn("edited", F.map_keys("edits"))

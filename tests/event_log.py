@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +21,15 @@ class Recording:
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 
+    def shuffled(self, unit: str) -> int:
+        """The ``Bytes`` or ``Records`` that all tasks wrote to shuffles."""
+        return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in self.tasks)
+
+    def inputs_of(self, node: str) -> list[set[str]]:
+        """The names of the columns that enter each plan node of that kind."""
+        lists = re.findall(rf"^\(\d+\) {node}\b.*\nInput \[\d+\]: (.*)", "\n".join(self.plans), re.MULTILINE)
+        return [set(re.findall(r"(\w+)#", names)) for names in lists]
+
     @property
     def rows_read(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
