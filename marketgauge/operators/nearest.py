@@ -1,22 +1,24 @@
 """Exact nearest neighbours on the globe, at any distance, by branch and bound over nested grid cells.
 
-Every search starts with the cell that holds all targets and repeatedly replaces its cells by their occupied
+Every search starts with the cell that holds all targets and repeatedly replaces its crowded cells by their occupied
 subcells. A cell is given up once enough targets are sure to be nearer than anything in it. Only a handful
-of cells per search survive each step, in a dense town and in an empty desert alike.
+of cells per search survive each step, in a dense town and in an empty desert alike. A cell with few targets is
+a *leaf* and is not divided, so one dense town does not take all searches down to its own fine grid.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgauge.functions.aggregates import row_count
-from marketgauge.functions.columns import int_array, named, row_sum
+from marketgauge.functions.columns import bind, named, record, row_sum
 from marketgauge.functions.sphere import great_circle_km, unit_vector
 from marketgauge.operators.joins import lookup, salted_join
-from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, task_count
+from marketgauge.runtime.limits import MAX_BROADCAST_BYTES, MAX_TILE_ROWS, tasks_to_sort
 from marketgauge.runtime.workspace import loop_tables, materialize, save_step
 
 AXES = ("u", "v", "w")
@@ -26,6 +28,8 @@ STEP_BITS = 2
 # Covers rounding in the bounds, which are distances through the unit sphere; this is about 6 mm.
 SLACK = 1e-9
 CELL_ROW_BYTES = 256
+# The cells that a search weighs in one step take about as much room as this many interviews.
+SEARCH_WEIGHT = 16
 
 
 def nearest_points(origins: DataFrame, targets: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -38,24 +42,25 @@ def nearest_points(origins: DataFrame, targets: DataFrame, keys: Sequence[str],
     targets = materialize(targets)
     # Spark cannot reuse a partitioning by doubles, so a hash of the origin keeps each search in one place.
     search = ["origin", "group", "x", "y"]
-    frontier = _located(origins, keys).withColumns({"origin": F.xxhash64(*search[1:]), "cell": _cell(0)})
-    frontier = frontier.repartition(task_count(origins), "origin")
+    origins = materialize(_located(origins, keys).withColumn("origin", F.xxhash64(*search[1:])))
+    n_tasks, unbounded = tasks_to_sort(origins, SEARCH_WEIGHT), F.lit(float("inf"))
+    root = {"cell": _cell(0), "n": F.lit(0), "nearest": F.lit(0.0), "furthest": unbounded, "reach": unbounded}
+    frontier = origins.withColumns(root).repartition(n_tasks, "origin")
 
-    coarser, is_stored = 0, False
+    levels, leaves = _divide(targets)
     with loop_tables(origins.sparkSession) as save:
-        for bits, n_cells in _useful_levels(targets):
-            cells, parents = _cells(targets, bits, coarser), frontier.withColumnRenamed("cell", "parent")
+        for cells, n_cells in levels:
+            parents = frontier.withColumnRenamed("cell", "parent")
             if n_cells * CELL_ROW_BYTES <= MAX_BROADCAST_BYTES.of(cells):
-                candidates = parents.join(F.broadcast(cells), ["group", "parent"])
+                candidates = _within_reach(parents.join(F.broadcast(cells), ["group", "parent"], "left"), search)
             else:
-                candidates = salted_join(save(parents), cells, ["group", "parent"], ["origin"], "inner")
-                is_stored = True
-            frontier, coarser = _prune(candidates, search, k), bits
-        frontier = save_step(frontier) if is_stored else frontier
+                subcells = salted_join(save(parents), cells, ["group", "parent"], ["origin"], merge=True)
+                candidates = _within_reach(subcells, search).repartition(n_tasks, "origin")
+            frontier = _prune(candidates, search, k)
+        frontier = save_step(frontier.select(*search, "cell"))
 
-    leaves = targets.select("group", _cell(coarser).alias("cell"), F.col("x").alias("to_x"), F.col("y").alias("to_y"))
     found = lookup(frontier, leaves, ["group", "cell"], ["origin"], "inner")
-    found = found.withColumn("distance_km", great_circle_km("x", "y", "to_x", "to_y"))
+    found = found.select(*search, F.inline(_nearest_in_leaf(k)))
     found = found.withColumn("rank", F.rank().over(Window.partitionBy(*search).orderBy("distance_km")))
     return found.where(F.col("rank") <= k).select("group.*", "x", "y", "to_x", "to_y", "distance_km")
 
@@ -69,48 +74,77 @@ def _grid_index(coordinate: str, offset: float) -> Column:
     return F.least(F.floor((F.col(coordinate) + offset) / 360 * 2.0**GRID_BITS), F.lit(2**GRID_BITS - 1))
 
 
-def _cell(bits: int | str) -> Column:
+def _cell(bits: int) -> Column:
     """The cell of a target in the grid with 2 ** bits cells along each axis."""
-    if bits == 0:
-        return F.expr("struct(0L AS column, 0L AS row)")
-    shift = f"{GRID_BITS} - {bits}"
-    return F.expr(f"struct(shiftright(column, {shift}) AS column, shiftright(row, {shift}) AS row)")
+    column, row = (f"shiftright({axis}, {GRID_BITS - bits})" if bits else "0L" for axis in ("column", "row"))
+    return F.expr(f"struct({bits} AS bits, {column} AS column, {row} AS row)")
 
 
-def _useful_levels(targets: DataFrame) -> list[tuple[int, int]]:
-    """The grids to descend through, with their numbers of occupied cells.
+def _divide(targets: DataFrame) -> tuple[list[tuple[DataFrame, int]], DataFrame]:
+    """The cells of each step down with their number, and the leaves with their targets as arrays of ``points``.
 
-    The descent starts at the finest grid in which no group occupies more than a few cells, and ends at the
-    first in which no cell holds more than a few targets.
+    The descent starts at a grid in which no group spans more than a few cells, and follows only crowded cells.
     """
-    levels = targets.withColumn("bits", F.explode(int_array(range(STEP_BITS, GRID_BITS + 1, STEP_BITS))))
-    cells = levels.groupBy("bits", "group", _cell("bits")).count()
-    groups = cells.groupBy("bits", "group").agg(row_count().alias("cells"), F.max("count").alias("fullest"))
-    sizes = groups.groupBy("bits").agg(F.sum("cells"), F.max("cells"), F.max("fullest")).collect()
-
-    chosen: list[tuple[int, int]] = []
-    for bits, n_cells, most_cells, fullest in sorted(sizes):
-        chosen = [*(chosen if most_cells > 4**STEP_BITS else []), (bits, n_cells)]
-        if fullest <= MAX_TILE_ROWS.of(targets):
+    spans = targets.groupBy("group").agg(F.expr("greatest(max(column) - min(column), max(row) - min(row)) AS span"))
+    widest = spans.agg(F.max("span")).first()[0] or 0
+    bits, coarser = min(GRID_BITS - widest.bit_length() + STEP_BITS, GRID_BITS), 0
+    leaf_size, levels, in_leaves = MAX_TILE_ROWS.of(targets), [], []
+    while True:
+        cells = materialize(_cells(targets, bits, coarser))
+        n_cells, fullest = cells.agg(row_count(), F.zeroifnull(F.max("size"))).first()
+        levels.append((cells, n_cells))
+        placed = targets.withColumn("cell", _cell(bits))
+        if fullest <= leaf_size:
+            in_leaves.append(placed.withColumn("size", F.lit(None)))
             break
-    return chosen
+        crowded = cells.where(F.col("size") > leaf_size).select("group", "cell", "size")
+        placed = save_step(lookup(placed, crowded, ["group", "cell"], ["x", "y"]))
+        if bits == GRID_BITS:
+            in_leaves.append(placed)
+            break
+        in_leaves.append(placed.where("size IS NULL"))
+        targets = placed.where("size IS NOT NULL").drop("cell", "size")
+        bits, coarser = min(bits + STEP_BITS, GRID_BITS), bits
+
+    # A cell of the finest grid that is still crowded becomes several arrays.
+    part = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("size") / leaf_size)).alias("part")
+    leaves = reduce(DataFrame.unionByName, in_leaves).groupBy("group", "cell", part)
+    return levels, save_step(leaves.agg(F.collect_list(F.struct("x", "y")).alias("points")).drop("part"))
 
 
 def _cells(targets: DataFrame, bits: int, parent_bits: int) -> DataFrame:
     """Each occupied cell with its parent, its number of targets and the box around their unit vectors."""
     corners = {f"{axis}_{bound.__name__}": bound(axis) for axis in AXES for bound in (F.min, F.max)}
     cells = targets.groupBy("group", _cell(parent_bits).alias("parent"), _cell(bits).alias("cell"))
-    return cells.agg(row_count().alias("n"), *named(corners))
+    return cells.agg(row_count().alias("size"), *named(corners))
 
 
-def _prune(candidates: DataFrame, search: Sequence[str], k: int) -> DataFrame:
+def _within_reach(subcells: DataFrame, search: Sequence[str]) -> DataFrame:
+    """The subcells that a search's ``reach`` still allows, with their bounds. A leaf has none and stays as it is."""
     nearest = row_sum(F.expr(f"pow(greatest({a}_min - {a}, {a} - {a}_max, 0D), 2)") for a in AXES)
     furthest = row_sum(F.expr(f"pow(greatest({a} - {a}_min, {a}_max - {a}), 2)") for a in AXES)
-    candidates = candidates.select(
-        *search, *AXES, "cell", "n", F.sqrt(nearest).alias("nearest"), F.sqrt(furthest).alias("furthest")
-    )
+    own = {"n": F.col("size"), "nearest": F.sqrt(nearest), "furthest": F.sqrt(furthest)}
+    bounds = {name: F.when(F.isnull("size"), F.col(name)).otherwise(value) for name, value in own.items()}
+    candidates = subcells.select(*search, *AXES, "reach", F.coalesce("cell", "parent").alias("cell"), *named(bounds))
+    return candidates.where(f"nearest <= reach + {SLACK}").drop("reach")
+
+
+def _prune(candidates: DataFrame, search: Sequence[str], k: int) -> DataFrame:
     outward = Window.partitionBy(*search).orderBy("furthest")
     enough = F.sum("n").over(outward.rowsBetween(Window.unboundedPreceding, 0)) >= k
     everything = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    candidates = candidates.withColumn("reach", F.min(F.when(enough, F.col("furthest"))).over(everything))
-    return candidates.where(f"reach IS NULL OR nearest <= reach + {SLACK}").select(*search, *AXES, "cell")
+    reach = F.min(F.when(enough, F.col("furthest")).otherwise(float("inf"))).over(everything)
+    return candidates.withColumn("reach", reach).where(f"nearest <= reach + {SLACK}")
+
+
+def _nearest_in_leaf(k: int) -> Column:
+    """The ``k`` of a leaf's ``points`` that are nearest to the row's origin, and any that tie with them."""
+
+    def route(point: Column) -> Column:
+        return record(to_x=point["x"], to_y=point["y"], distance_km=great_circle_km("x", "y", point["x"], point["y"]))
+
+    def shortest(routes: Column) -> Column:
+        longest = F.array_max(F.slice(F.sort_array(routes["distance_km"]), 1, k))
+        return bind(longest, lambda limit: F.filter(routes, lambda each: each["distance_km"] <= limit))
+
+    return bind(F.transform("points", route), shortest)

@@ -5,6 +5,7 @@ Each can be overridden in the session, for example with ``spark.marketgauge.maxG
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ class Limit:
 
 # The most rows of one group that a task may hold; larger groups are split.
 MAX_GROUP_ROWS = Limit(SETTING_PREFIX + "maxGroupRows", 20_000)
+# The rows, of about an interview's size, that a task is given to sort; more rows get more tasks.
+MAX_TASK_ROWS = Limit(SETTING_PREFIX + "maxTaskRows", 200_000)
 # The largest table that is sent to every executor, measured as text.
 MAX_BROADCAST_BYTES = Limit(SETTING_PREFIX + "maxBroadcastBytes", 32 * 1024 * 1024)
 # The most rows on each side of a tile in which rows are compared with each other.
@@ -34,3 +37,8 @@ def task_count(frame: DataFrame) -> int:
     """Partitions for a step that does much work per byte, which adaptive execution would merge too far."""
     spark = frame.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def tasks_to_sort(frame: DataFrame, weight: float = 1) -> int:
+    """Partitions that keep a sort in memory if each row grows to ``weight`` interviews' size. Counts the frame."""
+    return max(task_count(frame), math.ceil(frame.count() * weight / MAX_TASK_ROWS.of(frame)))
