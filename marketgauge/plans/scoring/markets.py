@@ -22,7 +22,7 @@ from marketgauge.operators.summaries import (
     summarise_small_groups,
 )
 from marketgauge.plans.scoring.scorecard import Scorecard, score_markets
-from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
+from marketgauge.runtime.limits import MAX_GROUP_ROWS, tasks_to_sort
 from marketgauge.runtime.workspace import materialize, output_folder, save_step
 from marketgauge.schemas import COUNTY, MARKET, MARKET_ROUND, ROUND, TOTAL
 from marketgauge.sources.csv_files import load_survey, rename_admin_keys
@@ -106,7 +106,8 @@ def score_moving_windows(interviews: DataFrame, width: int = 3, method: Method =
 
     small, large = split_by_group_size(inputs, MARKET, MAX_GROUP_ROWS.of(inputs), inputs.columns)
     measures = {**card.measures, "n_parts": Measure(lambda asked_in: F.size(F.collect_set(asked_in)), "asked_in")}
-    measured = summarise_small_groups(in_windows(small.repartition(task_count(small), *MARKET)), MARKET_ROUND, measures)
+    by_market = small.repartition(tasks_to_sort(inputs, weight=width), *MARKET)
+    measured = summarise_small_groups(in_windows(by_market), MARKET_ROUND, measures)
     if large is not None:
         pooled = summarise_pooled(save_step(large), MARKET_ROUND, card.measures, Pooling(MARKET_ROUND, in_windows))
         measured = measured.unionByName(pooled)
