@@ -18,8 +18,9 @@ from marketgauge.functions.times import interview_minutes
 from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.operators.near_duplicates import count_unshared_hands, with_hands
+from marketgauge.operators.peers import with_summary
 from marketgauge.operators.running import counts_below
-from marketgauge.operators.summaries import Measure, summarise
+from marketgauge.operators.summaries import Measure
 from marketgauge.plans.panel import current_interviews, plausible_prices
 from marketgauge.plans.quality.fieldwork import TIME_SLOT, check_positions, overlapping_slots
 from marketgauge.runtime.workspace import materialize, save_step
@@ -49,7 +50,6 @@ def interview_signals(interviews: DataFrame, locations: DataFrame) -> DataFrame:
     rows = save_step(rows.withColumns(dict(zip(prices, plausible_prices(form)))))
 
     usual = {"usual_prices": Measure(group_median, prices), "usual_answers": Measure(group_mode, answers)}
-    peers = materialize(summarise(rows, MARKET_ROUND, usual))
     own = {
         "minutes": interview_minutes(),
         "price_deviation": _mean_difference(prices, "usual_prices", lambda a, b: F.abs(F.log(a / b))),
@@ -57,11 +57,11 @@ def interview_signals(interviews: DataFrame, locations: DataFrame) -> DataFrame:
     }
     timed = salted_join(rows, overlapping_slots(rows), TIME_SLOT, spread_by=["interview_id"])
     return (
-        lookup(rows, peers, MARKET_ROUND, spread_by=["interview_id"])
+        with_summary(rows.drop("gps_x", "gps_y", "hands"), MARKET_ROUND, usual, spread_by=["interview_id"])
         .select(*IDENTITY, *named(own))
-        .join(timed.select("interview_id", "n"), "interview_id")
-        .join(check_positions(rows, locations), "interview_id")
-        .join(count_unshared_hands(rows, "interview_id"), "interview_id", "left")
+        .join(timed.select("interview_id", "n").hint("merge"), "interview_id")
+        .join(check_positions(rows, locations).hint("merge"), "interview_id")
+        .join(count_unshared_hands(rows, "interview_id").hint("merge"), "interview_id", "left")
         .withColumns({"overlaps_another": F.isnotnull("n"), "copied_parts": N_PARTS - F.zeroifnull("n_unshared")})
         .select(*IDENTITY, *SIGNAL_STEPS)
     )
