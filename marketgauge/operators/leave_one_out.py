@@ -20,9 +20,8 @@ from marketgauge.functions.aggregates import (
     mode_without,
 )
 from marketgauge.functions.columns import as_column, named
-from marketgauge.operators.joins import lookup
-from marketgauge.operators.summaries import Measure, summarise
-from marketgauge.runtime.workspace import save_step
+from marketgauge.operators.peers import with_summary
+from marketgauge.operators.summaries import Measure
 
 # What to keep of a group for each aggregate, and how to read the aggregate off it without one value.
 WITHOUT_ONE = {group_median: (group_middle, median_without), group_mode: (group_leaders, mode_without)}
@@ -46,8 +45,7 @@ def measures_without_each(
             kept[f"{name}_known"] = Measure(F.count, measure.inputs)
             found = F.array(*[_share_without(name, measure, at) for at in range(len(measure.inputs))])
         results[name] = found if measure.is_array else found[0]
-    groups = save_step(summarise(rows, keys, kept))
-    return lookup(rows, groups, keys, spread_by=[identity]).select(identity, *keys, *named(results))
+    return with_summary(rows, keys, kept, spread_by=[identity]).select(identity, *keys, *named(results))
 
 
 def _share_without(name: str, measure: Measure, at: int) -> Column:
