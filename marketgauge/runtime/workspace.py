@@ -80,17 +80,18 @@ def loop_tables(spark: SparkSession) -> Iterator[Save]:
         yield save
 
 
-class _ShuffleFreeing:
-    """Keeps a session's setting on for as long as any of its threads is writing a table."""
+class _WriteSetting:
+    """Keeps a session's setting at a value for as long as any of its threads is writing a table that needs it."""
 
-    def __init__(self) -> None:
+    def __init__(self, name: str, value: str) -> None:
+        self._name, self._value = name, value
         self._lock, self._writers, self._before = Lock(), Counter(), {}
 
     @contextmanager
     def during_write(self, spark: SparkSession) -> Iterator[None]:
         with self._lock:
-            self._before.setdefault(spark, spark.conf.get(FREE_SHUFFLE_FILES))
-            spark.conf.set(FREE_SHUFFLE_FILES, "true")
+            self._before.setdefault(spark, spark.conf.get(self._name))
+            spark.conf.set(self._name, self._value)
             self._writers[spark] += 1
         try:
             yield
@@ -98,10 +99,12 @@ class _ShuffleFreeing:
             with self._lock:
                 self._writers -= Counter([spark])
                 if spark not in self._writers:
-                    spark.conf.set(FREE_SHUFFLE_FILES, self._before.pop(spark))
+                    spark.conf.set(self._name, self._before.pop(spark))
 
 
-_SHUFFLE_FREEING = _ShuffleFreeing()
+_SHUFFLE_FREEING = _WriteSetting(FREE_SHUFFLE_FILES, "true")
+# For a table with few partitions: a task keeps a file open for each, instead of sorting all its rows by partition.
+OPEN_PARTITIONS = _WriteSetting("spark.sql.maxConcurrentOutputFileWriters", "16")
 
 
 def _save_table(folder: Folder, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

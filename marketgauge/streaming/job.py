@@ -16,6 +16,7 @@ from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.method.standard import STANDARD
 from marketgauge.runtime.files import Folder, unique_name
 from marketgauge.runtime.limits import SETTING_PREFIX
+from marketgauge.runtime.workspace import OPEN_PARTITIONS
 from marketgauge.schemas import INTERVIEWS, ITEMS, MARKET, subschema
 from marketgauge.sources.ledger import KeyedTable
 from marketgauge.sources.tables import read_interviews, read_spread
@@ -135,7 +136,8 @@ class StreamJob(ABC):
                 rows = read_spread(self.folder.spark, data_dir, feed.name).select(*feed.schema.names)
                 draft = waiting / unique_name("_draft")
                 batch = F.pmod(F.xxhash64(*feed.arrives_by), n_batches)
-                rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(draft))
+                with OPEN_PARTITIONS.during_write(rows.sparkSession):
+                    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(draft))
                 draft.move_to(waiting / feed.name)
         for number in range(n_batches):
             for feed in self.feeds:
