@@ -21,7 +21,7 @@ from marketgauge.operators.counting import count_values, exact_quantiles, middle
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.summaries import unpack
 from marketgauge.plans.panel import current_interviews, price_panel
-from marketgauge.runtime.limits import task_count
+from marketgauge.runtime.limits import tasks_to_sort
 from marketgauge.runtime.workspace import materialize, output_folder
 from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.sinks import write_table
@@ -33,6 +33,8 @@ PRIOR_CELLS = 0.5
 # A price that is off by more than a factor of three counts as off by three, so that slips do little harm.
 MAX_PREMIUM = round(math.log(3) * UNIT)
 ITEM_ROUND = ["item", ROUND]
+# A cell is sorted twice, which takes about half the room of an interview.
+CELL_WEIGHT = 0.5
 
 
 def impute_prices(interviews: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def impute_prices(interviews: DataFrame) -> DataFrame:
     def cells(rows: DataFrame) -> DataFrame:
         return unpack(rows, "item", form.prices, "observed").withColumn("log", F.floor(F.log("observed") * UNIT))
 
-    by_market = cells(panel.repartition(task_count(panel), *MARKET))
+    by_market = cells(panel.repartition(tasks_to_sort(panel, CELL_WEIGHT * len(form.prices)), *MARKET))
     rows = lookup(by_market, _national_levels(cells(panel)), ITEM_ROUND, spread_by=MARKET, how="inner")
 
     own = F.col("log")
