@@ -18,6 +18,7 @@ from marketgauge.operators.summaries import (
     Measure,
     Pooling,
     measure_by_counting,
+    summarise,
     summarise_pooled,
     summarise_small_groups,
 )
@@ -80,9 +81,19 @@ def documented_method_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_areas(survey: DataFrame, method: Method = ANSWERED_ONLY) -> DataFrame:
-    """Score each county, each state and the country as if all its vendors traded in one market."""
+    """Score each county, each state and the country as if all its vendors traded in one market.
+
+    Counties are many and mostly small, so their values would hardly shrink by counting. Those of states do.
+    """
     card = Scorecard(survey.schema, method.indicators, method.naming)
-    measured = summarise_pooled(survey, AREA, card.measures, Pooling(COUNTY, at_every_area_level))
+
+    def above_counties(states: DataFrame) -> DataFrame:
+        no_county = F.lit(None).cast(survey.schema["county"].dataType)
+        return at_every_area_level(states.withColumn("county", no_county)).where("area_level <> 'county'")
+
+    counties = summarise(survey, COUNTY, card.measures, n_tasks=tasks_to_sort(survey))
+    wider = summarise_pooled(survey, AREA, card.measures, Pooling(["state"], above_counties))
+    measured = counties.withColumn("area_level", F.lit("county")).unionByName(wider.drop("n_parts"))
     return card.scores(card.with_survey_facts(measured, survey), method, keep=[*AREA, "n_rows"])
 
 
