@@ -102,7 +102,12 @@ class _WriteSetting:
                     spark.conf.set(self._name, self._before.pop(spark))
 
 
-_SHUFFLE_FREEING = _WriteSetting(FREE_SHUFFLE_FILES, "true")
+class _ShuffleFreeing(_WriteSetting):
+    def __init__(self) -> None:
+        super().__init__(FREE_SHUFFLE_FILES, "true")
+
+
+_SHUFFLE_FREEING = _ShuffleFreeing()
 # For a table with few partitions: a task keeps a file open for each, instead of sorting all its rows by partition.
 OPEN_PARTITIONS = _WriteSetting("spark.sql.maxConcurrentOutputFileWriters", "16")
 
