@@ -63,6 +63,14 @@ def with_running(
     return join_on(rows, bands, [*keys, "_band"]).withColumns(results).drop("_band", *carried)
 
 
+def with_running_in_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """``with_running`` for groups that each fit into a task. They need no bands, and one shuffle at most."""
+    whole = _windows(keys, order)
+    return rows.withColumns({name: r.combine(F.lit(None), r.over(r.value, *whole)) for name, r in columns.items()})
+
+
 def counts_below(rows: DataFrame, keys: Sequence[str], value: str, name: str, margin: float = 0.0) -> DataFrame:
     """For each distinct ``value`` of a group, the number of its rows that are lower by more than ``margin``.
 

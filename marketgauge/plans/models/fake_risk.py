@@ -15,10 +15,11 @@ from marketgauge.operators.joins import lookup
 from marketgauge.plans.models.regression import LinearModel
 from marketgauge.plans.models.suspects import IDENTITY, N_PARTS, interview_signals
 from marketgauge.plans.panel import current_interviews
-from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.runtime.sizing import sized_for
+from marketgauge.runtime.workspace import output_folder, save_step
 from marketgauge.schemas import MARKET
 from marketgauge.sources.sinks import write_table
-from marketgauge.sources.tables import read_locations, read_table
+from marketgauge.sources.tables import read_interviews, read_locations, read_table
 
 # Yes-or-no warning signs of one interview; a missing signal is a no.
 SIGNS = {
@@ -48,10 +49,10 @@ def agreed_verdicts(calls: DataFrame) -> DataFrame:
 def risk_examples(signals: DataFrame, calls: DataFrame) -> DataFrame:
     """Each interview with its ``FEATURES``, its ``verdict`` if it has one, and whether it is ``held_out``."""
     flags = [f"int(({test}) IS TRUE) AS {name}" for name, test in SIGNS.items()]
-    rows = signs = materialize(signals.selectExpr(*IDENTITY, *flags))
+    rows = signs = save_step(signals.selectExpr(*IDENTITY, *flags))
     for keys, habits in HABITS.items():
         shares = signs.groupBy(*keys).agg(*named({name: F.round(F.avg(sign), 2) for name, sign in habits.items()}))
-        rows = lookup(rows, shares, keys, spread_by=["interview_id"])
+        rows = lookup(rows, save_step(shares), keys, spread_by=["interview_id"])
     held_out = F.pmod(F.xxhash64("interview_id"), HELD_OUT_ONE_IN) == 0
     return rows.join(agreed_verdicts(calls), "interview_id", "left").withColumn("held_out", held_out)
 
@@ -61,8 +62,9 @@ def fake_interview_risk(spark: SparkSession, data_dir: str, output: str | None =
 
     Publishes ``fake_risk_model``, ``fake_risks`` and, for the held-out verdicts, ``fake_risk_errors``.
     """
-    signals = interview_signals(current_interviews(spark, data_dir), read_locations(spark, data_dir))
-    examples = risk_examples(signals, read_table(spark, data_dir, "interview_verdicts"))
+    with sized_for(read_interviews(spark, data_dir)):
+        signals = interview_signals(current_interviews(spark, data_dir), read_locations(spark, data_dir))
+        examples = save_step(risk_examples(signals, read_table(spark, data_dir, "interview_verdicts")))
     patterns = examples.where("verdict IS NOT NULL AND NOT held_out").groupBy(*FEATURES, F.expr("verdict AS label"))
     model = LinearModel.fit(patterns.agg(row_count().alias("weight")), FEATURES, logistic=True)
 

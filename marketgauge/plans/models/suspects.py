@@ -20,6 +20,7 @@ from marketgauge.operators.joins import lookup, salted_join
 from marketgauge.operators.near_duplicates import count_unshared_hands, with_hands
 from marketgauge.operators.peers import with_summary
 from marketgauge.operators.running import counts_below
+from marketgauge.operators.sifting import sift
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.panel import current_interviews, plausible_prices
 from marketgauge.plans.quality.fieldwork import TIME_SLOT, check_positions, overlapping_slots
@@ -55,11 +56,13 @@ def interview_signals(interviews: DataFrame, locations: DataFrame) -> DataFrame:
         "price_deviation": _mean_difference(prices, "usual_prices", lambda a, b: F.abs(F.log(a / b))),
         "answer_deviation": _mean_difference(answers, "usual_answers", lambda a, b: (a != b).cast("int")),
     }
-    timed = salted_join(rows, overlapping_slots(rows), TIME_SLOT, spread_by=["interview_id"])
+    slots = save_step(overlapping_slots(rows))
+    likely, _ = sift(rows.select("interview_id", *TIME_SLOT), slots, TIME_SLOT)
+    overlapping = salted_join(likely, slots, TIME_SLOT, ["interview_id"], "inner", merge=True)
     return (
         with_summary(rows.drop("gps_x", "gps_y", "hands"), MARKET_ROUND, usual, spread_by=["interview_id"])
         .select(*IDENTITY, *named(own))
-        .join(timed.select("interview_id", "n").hint("merge"), "interview_id")
+        .join(overlapping.select("interview_id", "n").hint("merge"), "interview_id", "left")
         .join(check_positions(rows, locations).hint("merge"), "interview_id")
         .join(count_unshared_hands(rows, "interview_id").hint("merge"), "interview_id", "left")
         .withColumns({"overlaps_another": F.isnotnull("n"), "copied_parts": N_PARTS - F.zeroifnull("n_unshared")})

@@ -14,7 +14,7 @@ from marketgauge.functions.times import HOUR, interview_minutes, is_rushed, peri
 from marketgauge.operators.joins import full_join_all, lookup, split_by_group_size
 from marketgauge.operators.nearest import nearest_points
 from marketgauge.operators.revisions import survey_rounds
-from marketgauge.operators.running import max_before, min_after, sum_before, with_running
+from marketgauge.operators.running import max_before, min_after, sum_before, with_running, with_running_in_small_groups
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.plans.panel import current_interviews
 from marketgauge.runtime.limits import MAX_GROUP_ROWS, MAX_TILE_ROWS
@@ -31,9 +31,14 @@ def overlapping_slots(interviews: DataFrame) -> DataFrame:
     In order of start, a slot overlaps another exactly if an earlier one has not ended or the next has begun.
     """
     timed = interviews.where(F.isnotnull("enumerator_id") & interview_minutes().isNotNull())
-    slots = timed.groupBy(*TIME_SLOT).agg(row_count().alias("n"))
+    person, times, n = TIME_SLOT[:1], TIME_SLOT[1:], row_count().alias("n")
     neighbours = {"busy_until": max_before("ended_at"), "next_start": min_after("started_at")}
-    slots = with_running(slots, TIME_SLOT[:1], TIME_SLOT[1:], period_number("started_at", HOUR), neighbours)
+    usual, busy = split_by_group_size(timed.select(*TIME_SLOT), person, MAX_GROUP_ROWS.of(timed), spread_by=times)
+    slots = usual.repartition(*person).groupBy(*TIME_SLOT).agg(n)
+    slots = with_running_in_small_groups(slots, person, times, neighbours)
+    if busy is not None:
+        hour = period_number("started_at", HOUR)
+        slots = slots.unionByName(with_running(busy.groupBy(*TIME_SLOT).agg(n), person, times, hour, neighbours))
     return slots.where("n > 1 OR busy_until > started_at OR next_start < ended_at").select(*TIME_SLOT, "n")
 
 

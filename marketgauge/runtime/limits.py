@@ -42,3 +42,9 @@ def task_count(frame: DataFrame) -> int:
 def tasks_to_sort(frame: DataFrame, weight: float = 1) -> int:
     """Partitions that keep a sort in memory if each row grows to ``weight`` interviews' size. Counts the frame."""
     return max(task_count(frame), math.ceil(frame.count() * weight / MAX_TASK_ROWS.of(frame)))
+
+
+def tasks_for_rows(frame: DataFrame, n_rows: float) -> int:
+    """Tasks, equally many for each core, that keep so many rows of an interview's size in memory."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / MAX_TASK_ROWS.of(frame) / cores))

@@ -30,6 +30,10 @@ class Recording:
         lists = re.findall(rf"^\(\d+\) {node}\b.*\nInput \[\d+\]: (.*)", "\n".join(self.plans), re.MULTILINE)
         return [set(re.findall(r"(\w+)#", names)) for names in lists]
 
+    def partitions_by(self, key: str) -> set[int]:
+        """The numbers of partitions of the shuffles whose last key is that column."""
+        return set(map(int, re.findall(rf"hashpartitioning\([^()]*\b{key}#\d+L?, (\d+)\)", "\n".join(self.plans))))
+
     @property
     def rows_read(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
