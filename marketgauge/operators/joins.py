@@ -106,22 +106,33 @@ def split_by_group_size(
     keys; should two share one, both are taken for as large as they are together, which does no harm.
     Rows that are ``costly`` to compute are stored once if they have to be split.
     """
-    group = F.xxhash64(*keys)
-    large = _large_groups(rows, keys, max_rows)
-    listed = large.take(MAX_LISTED_GROUPS + 1)
+    return split_and_count(rows, keys, max_rows, spread_by, costly)[:2]
+
+
+def split_and_count(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, spread_by: Sequence[str], costly: bool = False
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """``split_by_group_size`` and, from the same pass, the number of rows in the small groups."""
+    group, if_large = F.xxhash64(*keys), F.when(F.col("group_rows") > max_rows, F.col("_group"))
+    totals = _group_sizes(rows, keys).groupBy(if_large.alias("_large")).sum("group_rows")
+    counts = dict(totals.orderBy(F.asc_nulls_first("_large")).take(MAX_LISTED_GROUPS + 2))
+    n_small, listed = counts.pop(None, 0), list(counts.items())
     if not listed:
-        return rows, None
+        return rows, None, n_small
     if len(listed) <= MAX_LISTED_GROUPS:
         sizes = F.map_from_arrays(*[constant_array(column, "bigint") for column in zip(*listed)])
         marked = rows.withColumn("group_rows", sizes[group])
     else:
-        large = materialize(large.withColumnRenamed("_group", "_hash"))
+        large = materialize(_large_groups(rows, keys, max_rows).withColumnRenamed("_group", "_hash"))
         marked = lookup(rows.withColumn("_hash", group), large, ["_hash"], spread_by).drop("_hash")
     marked = save_step(marked) if costly else marked
     is_small = F.col("group_rows").isNull()
-    return marked.where(is_small).drop("group_rows"), marked.where(~is_small)
+    return marked.where(is_small).drop("group_rows"), marked.where(~is_small), n_small
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("_group")).agg(row_count().alias("group_rows"))
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).agg(row_count().alias("group_rows"))
-    return sizes.where(F.col("group_rows") > max_rows)
+    return _group_sizes(rows, keys).where(F.col("group_rows") > max_rows)

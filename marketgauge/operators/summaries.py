@@ -30,8 +30,8 @@ from marketgauge.operators.counting import (
     modes_from_counts,
     quantiles_from_counts,
 )
-from marketgauge.operators.joins import join_on, split_by_group_size
-from marketgauge.runtime.limits import MAX_GROUP_ROWS
+from marketgauge.operators.joins import join_on, split_and_count
+from marketgauge.runtime.limits import MAX_GROUP_ROWS, tasks_for_rows
 from marketgauge.runtime.workspace import save_step
 
 # The aggregates that need their whole group, each with the operator and column that give it from counts.
@@ -90,13 +90,13 @@ def summarise(
 
     The rows of large groups are stored once, and a few passes read their own columns of that table. Say that
     rows are ``costly``, for instance the result of a shuffle, to have those of small groups stored with them.
-    With ``n_tasks``, the small groups are ``gathered`` in that many tasks.
+    The small groups are ``gathered`` in ``n_tasks`` tasks, by default as many as their rows need.
     """
     if not any(measure.needs_whole_group for measure in measures.values()):
         return _aggregate(rows, keys, measures)
     rows, measures = project_inputs(rows, keys, measures)
-    small, large = split_by_group_size(rows, keys, MAX_GROUP_ROWS.of(rows), rows.columns, costly)
-    summary = summarise_small_groups(gathered(small, keys, n_tasks) if n_tasks else small, keys, measures)
+    small, large, n_small = split_and_count(rows, keys, MAX_GROUP_ROWS.of(rows), rows.columns, costly)
+    summary = summarise_small_groups(gathered(small, keys, n_tasks or tasks_for_rows(rows, n_small)), keys, measures)
     if large is None:
         return summary
     large = large if costly else save_step(large)
