@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
-from marketgauge.functions.aggregates import group_median
+from marketgauge.functions.aggregates import group_median, group_mode, row_count
 from marketgauge.operators.summaries import Measure, summarise
 from marketgauge.runtime.limits import MAX_TASK_ROWS
+from marketgauge.runtime.workspace import small_frame
 from tests.conftest import session_settings
 
 
@@ -15,3 +19,20 @@ def test_a_task_gets_no_more_rows_from_a_longer_survey(spark, record, n_groups):
         rows, run = record(lambda: summarise(survey, ["k"], {"median": Measure(group_median, "v")}))
     assert sorted(rows) == [(key, 20, 9.5) for key in range(n_groups)]
     assert run.most_rows_shuffled_to_a_task < 1_000
+
+
+def test_listed_medians_and_modes_equal_sparks_own_and_need_no_window(spark, record):
+    draw = random.Random(3)
+    texts, numbers = [None, "", "a", "a ", "B", "é", '"'], [None, -2.5, 0.1, 7.0, 1.7e308, math.inf, math.nan]
+    kinds = texts, texts, numbers, [None, 1, 2, 5]
+    values = [(draw.randrange(400), *map(draw.choice, kinds)) for _ in range(1_500)]
+    frame = small_frame(spark, values, "k int, a string, b string, x double, n int")
+    measures = {
+        "texts": Measure(group_mode, ["b", "a"]),
+        "number": Measure(group_mode, "n"),
+        "medians": Measure(group_median, ["x", "n"]),
+    }
+    rows, run = record(lambda: summarise(frame, ["k"], measures))
+    expected = frame.groupBy("k").agg(row_count(), *[each.expression() for each in measures.values()]).collect()
+    assert sorted(repr(tuple(row)) for row in rows) == sorted(repr(tuple(row)) for row in expected)
+    assert "Window" not in "".join(run.plans)
