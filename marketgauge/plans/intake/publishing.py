@@ -9,22 +9,29 @@ from marketgauge.method.pillars import Method
 from marketgauge.method.standard import STANDARD
 from marketgauge.operators.joins import lookup
 from marketgauge.operators.revisions import latest_revisions, survey_rounds
+from marketgauge.operators.sifting import sift
 from marketgauge.operators.summaries import Measure
 from marketgauge.plans.intake.cleaning import apply_entries, judge_entries
 from marketgauge.plans.quality.names import suggest_markets
 from marketgauge.plans.scoring.scorecard import Scorecard
-from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.runtime.sizing import sized_for
+from marketgauge.runtime.workspace import materialize, output_folder, save_step
 from marketgauge.schemas import CLEANING_LOG, MARKET, MARKET_ROUND, PILLARS, ROUND, TOTAL, require_columns
 from marketgauge.sources.sinks import write_table
 from marketgauge.sources.tables import read_interviews, read_locations, read_published_scores, read_table
 
 
 def with_repaired_names(interviews: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Move each interview to the market that is suggested for its own, if any, and mark it as ``moved``."""
+    """Move each interview to the market that is suggested for its own, if any, and mark it as ``moved``.
+
+    However long the list of repairs is, only the interviews that it may concern are joined to it, and only once.
+    """
     moved = F.isnotnull("suggested_location")
     names = {key: F.when(moved, F.col(f"suggested_{key}")).otherwise(F.col(key)) for key in ("county", "location")}
-    rows = lookup(interviews, repairs, MARKET, spread_by=["interview_id"])
-    return rows.withColumns({**names, "moved": moved}).select(*interviews.columns, "moved")
+    likely, others = sift(interviews, repairs, MARKET)
+    rows = lookup(likely, repairs, MARKET, spread_by=["interview_id"])
+    rows = save_step(rows.withColumns({**names, "moved": moved}).select(*interviews.columns, "moved"))
+    return others.withColumn("moved", F.lit(False)).union(rows)
 
 
 def publish_score_history(
@@ -46,14 +53,15 @@ def publish_score_history(
     require_columns(published, [*MARKET_ROUND, *PILLARS, TOTAL], "the published scores")
     card = Scorecard(deliveries.schema, method.indicators, method.naming)
 
-    cleaned = apply_entries(latest_revisions(deliveries), materialize(judge_entries(log, deliveries)))
-    card, inputs = card.on_stored_inputs(cleaned, ["interview_id", *MARKET_ROUND])
-    repairs = write_table(suggest_markets(inputs, locations).dropna(subset="distance"), folder, "repaired_markets")
-    n_moved = {"n_moved": Measure(F.count_if, "moved")}
-    measured = card.measure(with_repaired_names(inputs, repairs), scope=[ROUND], extra=n_moved, benchmark=inputs)
-
-    figures = [F.lit("scored").alias("origin"), F.col("n_rows").alias("n_interviews"), "n_moved"]
-    kept = published.where(~F.col(ROUND).isin(survey_rounds(inputs)))
-    kept = kept.select(*MARKET_ROUND, F.lit("kept").alias("origin"), *PILLARS, TOTAL)
-    history = card.scores(measured, method, keep=[*MARKET_ROUND, *figures]).unionByName(kept, allowMissingColumns=True)
-    return write_table(history.hint("rebalance", ROUND), folder, "published_scores.parquet", [ROUND])
+    with sized_for(deliveries):
+        cleaned = apply_entries(latest_revisions(deliveries), materialize(judge_entries(log, deliveries)))
+        card, inputs = card.on_stored_inputs(cleaned, ["interview_id", *MARKET_ROUND])
+        repairs = write_table(suggest_markets(inputs, locations).dropna(subset="distance"), folder, "repaired_markets")
+        n_moved = {"n_moved": Measure(F.count_if, "moved")}
+        measured = card.measure(with_repaired_names(inputs, repairs), scope=[ROUND], extra=n_moved, benchmark=inputs)
+
+        figures = [F.lit("scored").alias("origin"), F.col("n_rows").alias("n_interviews"), "n_moved"]
+        kept = published.where(~F.col(ROUND).isin(survey_rounds(inputs)))
+        kept = kept.select(*MARKET_ROUND, F.lit("kept").alias("origin"), *PILLARS, TOTAL)
+        history = card.scores(measured, method, [*MARKET_ROUND, *figures]).unionByName(kept, allowMissingColumns=True)
+        return write_table(history.hint("rebalance", ROUND), folder, "published_scores.parquet", [ROUND])
