@@ -127,9 +127,9 @@ def _gather_texts(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> tuple[D
         return rows.repartition(n_tasks, *keys), texts
     others = [quoted(name) for name in rows.columns if name not in texts]
     values = f"array({', '.join(map(quoted, texts))})"
-    is_valid = f"is_valid_utf8(concat_ws(' ', {values}))"
-    forms = f"IF({is_valid}, to_json({values}), NULL) AS _json", f"IF({is_valid}, NULL, {values}) AS _broken"
-    moved = rows.selectExpr(*others, *forms).repartition(n_tasks, *keys)
+    broken = f"IF(contains(_json, '\N{REPLACEMENT CHARACTER}'), {values}, NULL) AS _broken"
+    packed = rows.withColumn("_json", F.expr(f"to_json({values})"))
+    moved = packed.selectExpr(*others, "_json", broken).repartition(n_tasks, *keys)
     moved = moved.selectExpr(*others, "coalesce(_broken, from_json(_json, 'array<string>')) AS _texts")
     restored = {name: f"_texts[{at}] AS {quoted(name)}" for at, name in enumerate(texts)}
     return moved.selectExpr(*[restored.get(name, quoted(name)) for name in rows.columns], "_texts"), texts

@@ -19,3 +19,10 @@ def test_a_crowded_sieve_loses_no_row_and_misses_no_key(spark, monkeypatch):
     likely, others = ([row.k for row in side.collect()] for side in sides)
     assert set(wanted) < set(likely) and set(others) == set(keys) - set(likely)
     assert others and len(likely) + len(others) == 2 * len(keys)
+
+
+def test_raw_and_cleaned_answers_reach_their_markets_packed(run_job):
+    rows, run = run_job("cleaned_market_score")
+    assert [row.n_interviews for row in rows] == [30] * 20
+    to_markets = [names for names in run.inputs_of("Exchange") if "_input_0" in names]
+    assert to_markets and not any("rice_available" in names for names in to_markets)
