@@ -11,13 +11,18 @@ from marketgauge.method.questionnaire import Questionnaire
 from marketgauge.operators.summaries import Measure, summarise, unpack
 from marketgauge.plans.models.regression import LinearModel
 from marketgauge.plans.panel import current_interviews, in_round, plausible_prices
-from marketgauge.runtime.workspace import materialize, output_folder
+from marketgauge.runtime.limits import tasks_to_sort
+from marketgauge.runtime.sizing import sized_for
+from marketgauge.runtime.workspace import output_folder, save_step
 from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND
 from marketgauge.sources.sinks import write_table
+from marketgauge.sources.tables import read_interviews
 
 FEATURES = ("unavailable", "limited", "unavailable_so_far", "market_shortages", "running_out", "price_rise")
 # Features are rounded to tenths, so training reads one weighted row per pattern instead of one per example.
 STEPS = 10
+# The row of one item in one market and round, as a share of an interview's size.
+CELL_WEIGHT = 0.25
 
 
 def supply_panel(interviews: DataFrame, form: Questionnaire) -> DataFrame:
@@ -41,8 +46,10 @@ def supply_panel(interviews: DataFrame, form: Questionnaire) -> DataFrame:
 def risk_examples(panel: DataFrame, form: Questionnaire) -> DataFrame:
     """For each market, item and round with a status: ``FEATURES`` from that round and earlier ones only.
 
-    ``actual`` says whether the item was unavailable in the next round.
+    ``actual`` says whether the item was unavailable in the next round. The panel is counted first,
+    because its rows are shuffled as they are but sorted once for each item.
     """
+    panel = panel.repartition(tasks_to_sort(panel, CELL_WEIGHT * len(form.availability)), *MARKET)
     shortages = F.size(F.filter("status", lambda status: status == "unavailable"))
     panel = panel.withColumns(
         {
@@ -78,7 +85,8 @@ def shortage_risk_model(spark: SparkSession, data_dir: str, output: str | None =
     """
     interviews, folder = current_interviews(spark, data_dir), output_folder(spark, output)
     form = Questionnaire(interviews.schema)
-    panel = materialize(supply_panel(interviews, form))
+    with sized_for(read_interviews(spark, data_dir)):
+        panel = save_step(supply_panel(interviews, form))
     base_round = (panel.agg(F.max(ROUND)).first()[0] or 0) - 1
     examples = risk_examples(panel, form)
 
