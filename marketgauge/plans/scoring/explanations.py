@@ -14,8 +14,11 @@ from marketgauge.operators.leave_one_out import measures_without_each
 from marketgauge.operators.summaries import measure_by_counting, summarise
 from marketgauge.plans.panel import current_interviews
 from marketgauge.plans.scoring.scorecard import Scorecard
-from marketgauge.runtime.workspace import materialize
+from marketgauge.runtime.limits import tasks_to_sort
+from marketgauge.runtime.sizing import sized_for
+from marketgauge.runtime.workspace import materialize, save_step
 from marketgauge.schemas import MARKET, MARKET_ROUND, ROUND, TOTAL
+from marketgauge.sources.tables import read_interviews
 
 SAME_TOTAL_WITHIN = 1e-6
 
@@ -35,7 +38,9 @@ def change_drivers(interviews: DataFrame, method: Method = STANDARD) -> DataFram
         "points_before": F.lag("points_after").over(in_order),
         NATIONAL_PRICES: F.zip_with(old_prices, NATIONAL_PRICES, lambda old, new: F.coalesce(old, new)),
     }
-    pairs = card.measure(inputs, scope=[ROUND]).withColumn("points_after", points).withColumns(earlier)
+    not_rated_again = [name for each, name in card.columns.items() if not isinstance(each, PriceLevel)]
+    rated = save_step(card.measure(inputs, scope=[ROUND]).withColumn("points_after", points).drop(*not_rated_again))
+    pairs = rated.repartition(tasks_to_sort(rated), *MARKET).withColumns(earlier)
 
     # From here on the national prices are those of the previous round.
     at_old_prices = [card.points(each) if isinstance(each, PriceLevel) else F.lit(None) for each in method.indicators]
@@ -58,7 +63,8 @@ def change_drivers(interviews: DataFrame, method: Method = STANDARD) -> DataFram
 
 def score_change_drivers(spark: SparkSession, data_dir: str, method: Method = STANDARD) -> DataFrame:
     """Explain why each market's score moved since it was last surveyed, indicator by indicator."""
-    return change_drivers(current_interviews(spark, data_dir), method)
+    with sized_for(read_interviews(spark, data_dir)):
+        return change_drivers(current_interviews(spark, data_dir), method)
 
 
 def influence_of_interviews(interviews: DataFrame, method: Method = STANDARD) -> DataFrame:
