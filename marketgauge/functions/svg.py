@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 POINTS_PER_INCH = 72
 END = "</svg>"
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-# XML has no way to write most of these, and the others would break a line.
-UNPRINTABLE = r"[\x00-\x1F￾￿]"
+# XML has no way to write most of these, and the others would break a line. A line feed starts a new span.
+UNPRINTABLE = r"[\x00-\x09\x0B-\x1F￾￿]"
 # The width of a character in ems, on the wide side for sans-serif fonts, and the classes that differ from it.
 USUAL_EMS = 0.64
 EMS_BY_CLASS = {
@@ -50,20 +50,21 @@ def overlay(file: Column) -> Column:
     return element("image", xlink__href=file, width="100%", height="100%")
 
 
-def escaped(text: Column) -> Column:
-    """Any text as the content of an element."""
+def escaped(text: Column, line_break: Value = " ") -> Column:
+    """Any text as the content of an element, with the markup ``line_break`` between its lines."""
     for character, entity in ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.regexp_replace(text, UNPRINTABLE, " ")
+    return F.replace(F.regexp_replace(text, UNPRINTABLE, " "), F.lit("\n"), F.lit(line_break))
 
 
 def text_lines(text: Column, x: Value, y: Value, **attributes: Value) -> Column:
-    """A text whose first line stands at ``x``, ``y``, and whose other lines follow below it."""
+    """A text whose first line stands at ``x``, ``y``, and whose other lines follow below it.
 
-    def line(words: Column, number: Column) -> Column:
-        return element("tspan", escaped(words), x=x, dy=F.when(number == 0, "0").otherwise("1em"))
-
-    return element("text", F.array_join(F.transform(F.split(text, "\n"), line), ""), y=y, **attributes)
+    The lines are not taken apart, because Spark generates no code for a function that is applied to an array.
+    """
+    next_span = F.concat(F.lit('</tspan><tspan x="'), F.lit(x).cast("string"), F.lit('" dy="1em">'))
+    spans = element("tspan", escaped(text, next_span), x=x, dy="0")
+    return element("text", F.coalesce(spans, F.when(text.isNotNull(), "")), y=y, **attributes)
 
 
 def text_width(text: Column, font_size: float) -> Column:

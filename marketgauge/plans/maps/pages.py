@@ -25,12 +25,17 @@ from marketgauge.plans.maps.points import market_positions
 from marketgauge.plans.maps.scale_bars import bar_marks
 from marketgauge.plans.maps.style import DEFAULT_STYLE, MapStyle, read_style
 from marketgauge.runtime.files import Folder
+from marketgauge.runtime.limits import tasks_for_rows
+from marketgauge.runtime.sizing import sized_for
 from marketgauge.runtime.workspace import output_folder, scratch_tables
 from marketgauge.schemas import BOUNDARY_COLUMNS, MARKET_ROUND, ROUND
 from marketgauge.sources.drawings import drawing_files, write_drawings
 from marketgauge.sources.sinks import publishing
 from marketgauge.sources.tables import read_locations, read_published_scores, read_table, select_layers
 
+# The symbol and the label of one marker, as a share of an interview's size.
+MARKER_WEIGHT = 0.5
+
 
 def publish_atlas(
     scores: DataFrame,
@@ -62,7 +67,8 @@ def publish_atlas(
         paper.markets_off_page(scores, positions, places).write.parquet(str(draft / "off_page"))
         markers = paper.page_markers(scores, places, scales)
         markers = with_placement(markers, ["sheet_id", ROUND], save) if tidy_labels else markers
-        markers.write.parquet(str(draft / "markers"))
+        with sized_for(scores):
+            markers.write.parquet(str(draft / "markers"))
 
         marks = save(bar_marks(select_layers(boundaries, "states"), style))
         bases = paper.base_elements(boundaries, sheets, marks, style, save)
@@ -71,7 +77,9 @@ def publish_atlas(
         markers = spark.read.parquet(str(draft / "markers"))
         symbols = elements_of(markers, PAGE, {Depth.MARKERS: paper.marker_symbol()})
         labels = placed_labels(markers, PAGE) if tidy_labels else _labels_to_the_right(markers)
-        write_drawings(frames.union(symbols).union(labels), PAGE, draft / "pages")
+        load = markers.count() * MARKER_WEIGHT
+        with sized_for(markers, load):
+            write_drawings(frames.union(symbols).union(labels), PAGE, draft / "pages", tasks_for_rows(markers, load))
     return spark.read.parquet(str(folder / "atlas" / "markers"))
 
 
@@ -93,4 +101,5 @@ def _page_elements(bases: DataFrame, rounds: Sequence[int], scales: Mapping[str,
 
 def _labels_to_the_right(markers: DataFrame) -> DataFrame:
     x, y = svg.points(F.col("page_x")) + paper.MARKER_RADIUS + 2, svg.points(F.col("page_y")) - 1
-    return elements_of(markers, PAGE, {Depth.LABELS: paper.marker_label(F.col("map_label"), x, y)})
+    placed = markers.withColumn("label_x", x.cast("string"))
+    return elements_of(placed, PAGE, {Depth.LABELS: paper.marker_label(F.col("map_label"), F.col("label_x"), y)})

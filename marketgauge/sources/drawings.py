@@ -17,10 +17,10 @@ from marketgauge.runtime.workspace import scratch_tables
 PLAIN_LINES = {"extension": "svg", "sep": "\t", "quote": "", "escape": ""}
 
 
-def write_drawings(elements: DataFrame, keys: Sequence[str], folder: Folder) -> None:
+def write_drawings(elements: DataFrame, keys: Sequence[str], folder: Folder, n_tasks: int | None = None) -> None:
     """One file for each value of ``keys``, in folders ``key=value``, with its ``markup`` in the order of ``depth``."""
-    elements = elements.repartition(task_count(elements), *keys).sortWithinPartitions(*keys, "depth", "markup")
-    writer = elements.select(*keys, "markup").write.partitionBy(*keys)
+    elements = elements.repartition(n_tasks or task_count(elements), *keys)
+    writer = elements.sortWithinPartitions(*keys, "depth", "markup").select(*keys, "markup").write.partitionBy(*keys)
     writer.options(**PLAIN_LINES, maxRecordsPerFile=0, compression="none").csv(str(folder))
 
 
