@@ -35,6 +35,12 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def mounted_path(self) -> str | None:
+        """The absolute path by which any program can open this one; None on HDFS, an object store and the like."""
+        file_system, path = self._resolve()
+        uri = file_system.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -12,6 +12,7 @@ from marketgauge.operators.joins import lookup
 from marketgauge.runtime.files import Folder
 from marketgauge.runtime.limits import MAX_GROUP_ROWS, task_count
 from marketgauge.runtime.workspace import scratch_tables
+from marketgauge.sources.mounted_files import write_mounted_files
 
 # Of Spark's writers, only that for CSV lets one choose the ending of its files. So set, it writes lines as they are.
 PLAIN_LINES = {"extension": "svg", "sep": "\t", "quote": "", "escape": ""}
@@ -20,8 +21,11 @@ PLAIN_LINES = {"extension": "svg", "sep": "\t", "quote": "", "escape": ""}
 def write_drawings(elements: DataFrame, keys: Sequence[str], folder: Folder, n_tasks: int | None = None) -> None:
     """One file for each value of ``keys``, in folders ``key=value``, with its ``markup`` in the order of ``depth``."""
     elements = elements.repartition(n_tasks or task_count(elements), *keys)
-    writer = elements.sortWithinPartitions(*keys, "depth", "markup").select(*keys, "markup").write.partitionBy(*keys)
-    writer.options(**PLAIN_LINES, maxRecordsPerFile=0, compression="none").csv(str(folder))
+    lines = elements.sortWithinPartitions(*keys, "depth", "markup").select(*keys, "markup")
+    if folder.mounted_path():
+        write_mounted_files(lines, folder, "drawing.svg")
+    else:
+        lines.write.partitionBy(*keys).options(**PLAIN_LINES, maxRecordsPerFile=0, compression="none").csv(str(folder))
 
 
 def write_overlays(elements: DataFrame, keys: Sequence[str], folder: Folder, start_tag: str) -> DataFrame:

@@ -2,10 +2,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketgauge.functions import svg
+from marketgauge.runtime.files import Folder
 from marketgauge.sources.drawings import write_drawings
+from tests.conftest import session_settings
+
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
 
 
 def test_labels_are_drawn_in_generated_code(spark, record):
@@ -22,3 +27,34 @@ def test_pages_are_sorted_in_as_many_tasks_as_they_need(spark, folder, record):
     _, run = record(lambda: write_drawings(elements, ["page"], folder, n_tasks=9) or spark.range(0))
     assert run.partitions_by("page") == {9}
     assert [path.read_text().split() for path in Path(str(folder)).glob("page=3/*.svg")] == [["43", "23", "3"]]
+
+
+def drawings_in(folder: Path) -> list[tuple[Path, bytes]]:
+    return sorted((file.parent.relative_to(folder), file.read_bytes()) for file in folder.rglob("*.svg"))
+
+
+def test_a_page_on_a_mounted_disk_costs_one_file_and_no_commit(spark, folder, record):
+    elements = spark.range(60).selectExpr("id % 20 AS page", "id AS depth", "string(id) AS markup")
+    _, run = record(lambda: write_drawings(elements, ["page"], folder) or spark.range(0))
+    assert [len(list(page.iterdir())) for page in Path(str(folder)).iterdir() if page.is_dir()] == [1] * 20
+    assert not any("InsertIntoHadoopFsRelation" in plan for plan in run.plans)
+    assert (folder / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        write_drawings(elements, ["page"], folder)
+
+
+def test_drawings_are_the_same_on_a_mounted_disk_and_on_another_file_system(spark, tmp_path):
+    names = F.lit(["total", "../a b%:=", "x{[1]}^\\", None])
+    markup = F.when(F.col("id") % 11 > 0, F.format_string('<text x="%s">É &amp; 🙂</text>', "id"))
+    elements = spark.range(300).selectExpr("id", "id % 3 - 1 AS sheet", "id % 5 AS depth")
+    elements = elements.withColumns({"metric": F.get(names, (F.col("id") % 4).cast("int")), "markup": markup})
+
+    (tmp_path / "store").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drawings.link./store", (tmp_path / "store").as_uri())
+    mounted, other = Folder(spark, f"file://{tmp_path}/my pages"), Folder(spark, "viewfs://drawings/store/pages")
+    assert (mounted.mounted_path(), other.mounted_path()) == (f"{tmp_path}/my pages", None)
+    with session_settings(spark, SMALL_BATCHES):
+        for target in (mounted, other):
+            write_drawings(elements, ["sheet", "metric"], target)
+    drawings = drawings_in(tmp_path / "my pages")
+    assert len(drawings) == 12 and drawings == drawings_in(tmp_path / "store/pages")
